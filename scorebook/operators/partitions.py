@@ -1,0 +1,11 @@
+"""Partitioning for steps whose cost is far greater than the size of their input suggests."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of a file scan. A scan that already does so is not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
