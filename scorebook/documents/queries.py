@@ -6,19 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.documents import census, flatten, validation
-from scorebook.documents.parsing import list_breaches, loadable, parse_documents
-from scorebook.sources.export import DataFolder
-from scorebook.sources.landings import current_files
-
-
-def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest landing of each document."""
-    return current_files(DataFolder(spark, data_dir).landings)
-
-
-def loadable_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed files that a load takes, parsed."""
-    return loadable(parse_documents(landed_files(spark, data_dir)))
+from scorebook.documents.landed import landed_files, loadable_documents
+from scorebook.documents.parsing import list_breaches, parse_documents
 
 
 def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.documents.flatten import roster_rows
-from scorebook.documents.queries import loadable_documents
+from scorebook.documents.landed import loadable_documents
 from scorebook.networks import identities, teammates
 from scorebook.sources.export import open_tables
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.documents import flatten
+from scorebook.documents.landed import landed_files, loadable_documents
 from scorebook.documents.parsing import parse_documents
-from scorebook.documents.queries import landed_files, loadable_documents
 from scorebook.documents.validation import reject_rows
 from scorebook.operators.groups import aggregate
 from scorebook.plans import facts, reloads, sample
