@@ -18,7 +18,7 @@ from scorebook.documents import flatten
 from scorebook.documents.parsing import loadable, parse_documents
 from scorebook.documents.validation import reject_rows
 from scorebook.operators.groups import first_per_group
-from scorebook.sources.archives import current_members, read_zip_files, unpack
+from scorebook.sources.archives import current_members, unpack, unpack_zip_files
 from scorebook.sources.folder import read_folder
 from scorebook.sources.landings import first_files
 from scorebook.tables import (
@@ -77,7 +77,7 @@ def load_zip_files(
     spark: SparkSession, archives: str, location: str, *, limit: int | None = None, with_officials: bool = False
 ) -> LoadReport:
     """Load the ZIP archives at a path, folder or glob into the warehouse at `location`."""
-    files = current_members(unpack(read_zip_files(spark, archives)))
+    files = current_members(unpack_zip_files(spark, archives))
     return load_files(files, Warehouse(spark, location), limit=limit, with_officials=with_officials)
 
 

@@ -22,7 +22,7 @@ from scorebook.plans.end_to_end import load_and_report
 from scorebook.plans.load import TRIAL_FILES, load_archives, load_files, stamped, unseen_players
 from scorebook.plans.revisions import apply_revisions
 from scorebook.sources.archives import ARCHIVE_MEMBERS, unpack
-from scorebook.sources.export import DataFolder
+from scorebook.sources.export import DataFolder, open_tables
 from scorebook.sources.landings import is_document
 from scorebook.tables import INNINGS, MATCH_PLAYERS, MATCH_SOURCES, MATCHES, OFFICIALS, PLAYERS, REJECTS
 from scorebook.warehouse.scratch import new_location, temporary_location, written
@@ -77,12 +77,18 @@ def ingest_into_stored_tables(spark: SparkSession, data_dir: str, location: str
 
 
 def upsert_revised_matches(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Replay the landings in two loads, first versions and then revisions; one row per stored match."""
+    """Replay the landings in two loads, first versions and then revisions; one row per stored match.
+
+    The outcome is compacted, so that not even its files hold a row of a replaced version.
+    """
     landings = DataFolder(spark, data_dir).landings
     first_ids = aggregate(landings, ["file_name"], file_id=F.expr("min_by(file_id, struct(landed_at, file_id))"))
     warehouse = _warehouse(spark, location)
-    apply_revisions(landings.join(first_ids, "file_id", "left_semi"), warehouse)
-    apply_revisions(landings.join(first_ids, "file_id", "left_anti"), warehouse)
+    with temporary_location(spark, "replay") as path:
+        replayed = Warehouse(spark, path)
+        for part in ("left_semi", "left_anti"):
+            apply_revisions(landings.join(first_ids, ["file_name", "file_id"], part), replayed)
+        warehouse.import_tables(replayed)
     return loaded_matches(warehouse).select(
         "file_name", "file_id", "venue", "outcome_winner", "roster_rows", "deliveries", "runs"
     )
@@ -148,13 +154,13 @@ def extract_officials(spark: SparkSession, data_dir: str, location: str | None =
 
 def remove_reloaded_matches(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write the four match tables without the copies of repeated loads; one row per removed match."""
-    return reloads.write_without_copies(DataFolder(spark, data_dir), _warehouse(spark, location), reloads.MATCH_TABLES)
+    return reloads.write_without_copies(open_tables(spark, data_dir), _warehouse(spark, location), reloads.MATCH_TABLES)
 
 
 def publish_delivery_facts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Publish the wide table of deliveries; one row of control totals per year and gender."""
     location = location or new_location(spark, "facts")
-    facts.publish_facts(DataFolder(spark, data_dir), location)
+    facts.publish_facts(open_tables(spark, data_dir), location)
     return aggregate(
         facts.read_facts(spark, location),
         ["year", "gender"],
@@ -171,7 +177,7 @@ def sample_matches(
 ) -> DataFrame:
     """Write a stratified sample of whole matches; one row per chosen match, with its weight."""
     warehouse = _warehouse(spark, location)
-    sample.write_sample(DataFolder(spark, data_dir), warehouse, share, seed)
+    sample.write_sample(open_tables(spark, data_dir), warehouse, share, seed)
     sizes = aggregate(warehouse.deliveries, ["match_id"], deliveries=F.count("*"))
     return (
         warehouse.matches.join(warehouse.read(sample.SAMPLE_WEIGHTS), "match_id")

@@ -1,19 +1,29 @@
-"""Unpack ZIP archives in Spark tasks, in memory, so that no unpacked file is left anywhere."""
+"""Unpack ZIP archives in Spark tasks, in memory, so that no unpacked file is left anywhere.
+
+Both readers give one row per file in an archive, numbered from 1 by its place among all entries.
+An archive counts only if every entry unpacks with the right checksum. Any other gives a single
+row with `entry_number` 0 and no name or content.
+"""
 
 from __future__ import annotations
 
 import io
+import lzma
+import struct
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorebook.operators.partitions import spread
 from scorebook.operators.groups import first_per_group
+from scorebook.operators.partitions import spread
+from scorebook.sources.folder import open_file_system
 from scorebook.sources.landings import is_document
 from scorebook.tables import Table
 
@@ -24,6 +34,8 @@ UNREADABLE_ARCHIVE = "unreadable_archive"
 
 # Members leave a task in batches of about this size, however far an archive expands.
 BATCH_BYTES = 16 << 20
+# A ZIP file is shared out among tasks in slices of at least this many packed bytes.
+SLICE_BYTES = 1 << 20
 
 ARCHIVE_MEMBERS = Table(
     "archive_members",
@@ -38,25 +50,75 @@ ARCHIVE_MEMBERS = Table(
     key=("archive_id", "entry_number"),
 )
 
+Member = tuple[int, str | None, bytes | None]
 
-def read_zip_files(spark: SparkSession, location: str) -> DataFrame:
-    """The .zip files at a path, folder or glob, in the form of the archives table."""
-    return spark.read.load(str(location), format="binaryFile", pathGlobFilter="*.zip").selectExpr(
-        "xxhash64(path) AS archive_id",
-        "substring_index(path, '/', -1) AS archive_name",
-        "modificationTime AS fetched_at",
-        "content",
-    )
+_ARCHIVE_COLUMNS = ["archive_id", "archive_name", "fetched_at"]
+_UNREADABLE: Member = (0, None, None)
+# Damage surfaces as any of these, depending on the codec and on where it lies.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OverflowError, RuntimeError, ValueError)
 
 
 def unpack(archives: DataFrame) -> DataFrame:
-    """One row per file in each archive, numbered from 1 by its place among all entries.
+    """The members of a table of archives, which holds each one's bytes in the column `content`."""
+
+    def members(content: bytes | None) -> Iterable[Member]:
+        stream = io.BytesIO(content)
+        return _members(stream) if _is_sound(stream) else [_UNREADABLE]
+
+    def unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _member_batches(batch, (members(content.as_py()) for content in batch["content"]))
 
-    An archive counts only if every entry unpacks with the right checksum. Any other gives a single
-    row with `entry_number` 0 and no name or content.
+    columns = archives.select(*_ARCHIVE_COLUMNS, "content")
+    return spread(columns, "archive_id").mapInArrow(unpack_batches, ARCHIVE_MEMBERS.ddl)
+
+
+def unpack_zip_files(spark: SparkSession, location: str) -> DataFrame:
+    """The members of the non-empty .zip files at a path, folder or glob.
+
+    Tasks seek to their own slice of an archive's entries, so a single archive of any size keeps
+    all cores busy. A first pass verifies the slices and a second one unpacks them.
     """
-    columns = archives.select("archive_id", "archive_name", "fetched_at", "content")
-    return spread(columns, "archive_id").mapInArrow(_unpack_batches, ARCHIVE_MEMBERS.ddl)
+    cores = spark.sparkContext.defaultParallelism
+    slices = spark.read.load(str(location), format="binaryFile", pathGlobFilter="*.zip").selectExpr(
+        "xxhash64(path) AS archive_id",
+        "substring_index(path, '/', -1) AS archive_name",
+        "modificationTime AS fetched_at",
+        "path",
+        f"least(ceil(length / {SLICE_BYTES}), {2 * cores}) AS slices",
+    ).selectExpr("*", "explode(sequence(0, slices - 1)) AS slice")
+
+    def open_archive(part: dict) -> BinaryIO:
+        files, path = open_file_system(part["path"])
+        if part["slices"] > 1:
+            return io.BufferedReader(files.open_input_file(path), SLICE_BYTES)
+        with files.open_input_file(path) as whole:
+            return io.BytesIO(whole.read())
+
+    def is_sound(part: dict) -> bool:
+        with open_archive(part) as stream:
+            return _is_sound(stream, part["slice"], part["slices"])
+
+    def members(part: dict) -> Iterator[Member]:
+        if part["sound"]:
+            with open_archive(part) as stream:
+                yield from _members(stream, part["slice"], part["slices"])
+        elif part["slice"] == 0:
+            yield _UNREADABLE
+
+    def verify_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("sound", pa.array(map(is_sound, batch.to_pylist()), pa.bool_()))
+
+    def unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _member_batches(batch, map(members, batch.to_pylist()))
+
+    # The rows are tiny but the work behind each is not, so the number of tasks is fixed here.
+    tasks = max(cores, slices.rdd.getNumPartitions())
+    verified = slices.repartition(tasks).mapInArrow(verify_batches, f"{slices.schema.toDDL()}, sound boolean")
+    judged = verified.withColumn("sound", F.bool_and("sound").over(Window.partitionBy("path")))
+    return judged.repartition(tasks).mapInArrow(unpack_batches, ARCHIVE_MEMBERS.ddl)
 
 
 def current_members(members: DataFrame) -> DataFrame:
@@ -77,52 +139,59 @@ def current_members(members: DataFrame) -> DataFrame:
     return first_per_group(files, ["file_name"], newest).drop("entry_number")
 
 
-def _open_verified(content: bytes | None) -> zipfile.ZipFile | None:
-    """The archive, once every entry has passed its checksum; None if it is damaged in any way."""
+def _entries(archive: zipfile.ZipFile, part: int, parts: int) -> list[tuple[int, zipfile.ZipInfo]]:
+    numbered = list(enumerate(archive.infolist(), start=1))
+    return numbered[len(numbered) * part // parts : len(numbered) * (part + 1) // parts]
+
+
+def _is_sound(stream: BinaryIO, part: int = 0, parts: int = 1) -> bool:
+    """Whether a slice of the entries passes its checksums. A failing file system raises, so that the task is retried."""
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        for entry in archive.infolist():
+        size = stream.seek(0, io.SEEK_END)
+        archive = zipfile.ZipFile(stream)
+        for _, entry in _entries(archive, part, parts):
+            if not 0 <= entry.header_offset < size:
+                return False
             with archive.open(entry) as member:
                 while member.read(BATCH_BYTES):
                     pass
-    except MemoryError:
-        raise
-    except Exception:
-        # Damage surfaces as many unrelated error types, depending on the codec and on where it lies.
-        return None
-    return archive
-
-
-def _members(content: bytes | None) -> Iterator[tuple[int, str | None, bytes | None]]:
-    archive = _open_verified(content)
-    if archive is None:
-        yield 0, None, None
-        return
-    for number, entry in enumerate(archive.infolist(), start=1):
+    except _DAMAGE:
+        return False
+    except OSError as error:
+        # Unlike the other codecs, bzip2 has no error type of its own.
+        if "Invalid data stream" not in str(error):
+            raise
+        return False
+    return True
+
+
+def _members(stream: BinaryIO, part: int = 0, parts: int = 1) -> Iterator[Member]:
+    archive = zipfile.ZipFile(stream)
+    for number, entry in _entries(archive, part, parts):
         if not entry.filename.endswith("/"):
             yield number, entry.filename, archive.read(entry)
 
 
-def _unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for archives in batches:
-        members, size = [], 0
-        for row, content in enumerate(archives["content"]):
-            for number, name, unpacked in _members(content.as_py()):
-                members.append((row, number, name, unpacked))
-                size += len(unpacked or b"")
-                if size >= BATCH_BYTES:
-                    yield _member_batch(archives, members)
-                    members, size = [], 0
-        if members:
-            yield _member_batch(archives, members)
-
-
-def _member_batch(archives: pa.RecordBatch, members: list[tuple]) -> pa.RecordBatch:
-    rows, numbers, names, contents = zip(*members)
-    return (
-        archives.drop_columns("content")
-        .take(list(rows))
-        .append_column("entry_number", pa.array(numbers, pa.int32()))
-        .append_column("member_name", pa.array(names, pa.string()))
-        .append_column("content", pa.array(contents, pa.binary()))
-    )
+def _member_batches(archives: pa.RecordBatch, members_by_row: Iterable[Iterable[Member]]) -> Iterator[pa.RecordBatch]:
+    """The members of each row of `archives`, in batches of bounded size."""
+
+    def to_batch(members: list[tuple]) -> pa.RecordBatch:
+        rows, numbers, names, contents = zip(*members)
+        return (
+            archives.select(_ARCHIVE_COLUMNS)
+            .take(list(rows))
+            .append_column("entry_number", pa.array(numbers, pa.int32()))
+            .append_column("member_name", pa.array(names, pa.string()))
+            .append_column("content", pa.array(contents, pa.binary()))
+        )
+
+    waiting, size = [], 0
+    for row, members in enumerate(members_by_row):
+        for number, name, content in members:
+            waiting.append((row, number, name, content))
+            size += len(content or b"")
+            if size >= BATCH_BYTES:
+                yield to_batch(waiting)
+                waiting, size = [], 0
+    if waiting:
+        yield to_batch(waiting)

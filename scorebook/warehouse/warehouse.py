@@ -37,16 +37,13 @@ class Warehouse(TableStore, CoreTables):
         return self.deliveries.selectExpr("coalesce(max(innings_id), 0)").first()[0]
 
     def import_tables(self, source: CoreTables, tables: Iterable[Table] | None = None) -> None:
-        """Fill a new warehouse with all rows of another's tables, unchanged."""
+        """Fill a new warehouse with the current rows of other tables, unchanged.
+
+        From another warehouse this is a compaction: replaced versions and broken-off loads stay behind.
+        """
         self.require_unused()
         self.append({table: source.read(table) for table in tables or source.tables})
 
-    def compact_into(self, location: str) -> Warehouse:
-        """Copy the current rows to a new warehouse, leaving replaced versions and broken-off loads behind."""
-        compacted = Warehouse(self.spark, location)
-        compacted.import_tables(self)
-        return compacted
-
     def require_unused(self) -> None:
         """Raise if anything was loaded here, so that a copy is never mixed with other rows."""
         if self.last_load():

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.session import build_session
 
+# Thousands of tiny jobs gain nothing from an optimising compiler or a large young generation.
+LEAN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xmn192m"
+
 
 def local_session() -> SparkSession:
     """Its time zone is far from UTC, to show that no result depends on it."""
@@ -18,8 +21,7 @@ def local_session() -> SparkSession:
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "2g",
-        # Thousands of tiny jobs gain nothing from the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": LEAN_JVM,
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
