@@ -17,17 +17,11 @@ WRONG_TYPE = "wrong_type"
 # Fits the format, but not the 32-bit column that would store it.
 TOO_LARGE = "too_large"
 
-NO_PROBLEMS = "cast(array() AS array<struct<path: string, problem: string>>)"
-
 # The strings that stand for a boolean, in any letter case.
 FALSE_WORDS = ("0", "f", "n", "no", "off", "false")
 TRUE_WORDS = ("1", "t", "y", "yes", "on", "true")
 
 
-def _problem(path: str, problem: str) -> str:
-    return f"array(named_struct('path', concat_ws('.', {path}), 'problem', '{problem}'))"
-
-
 class Kind(ABC):
     """A kind of JSON value.
 
@@ -38,10 +32,6 @@ class Kind(ABC):
     sql_type: str
     cast_type: str
 
-    @abstractmethod
-    def problems(self, variant: str, path: str, depth: int) -> str:
-        """The (path, problem) list of a variant that is present and not null. `path` lists SQL strings."""
-
     def finish(self, value: str, depth: int) -> str:
         """Turn a value of `cast_type` into one of `sql_type`."""
         return value
@@ -58,8 +48,20 @@ class Scalar(Kind):
     def fits(self, variant: str) -> str:
         """Whether the variant is of this kind; null counts as no."""
 
+    def problem(self, variant: str) -> str:
+        """What is wrong with a variant that is present and not null; null if nothing is."""
+        return f"if({self.fits(variant)}, NULL, '{WRONG_TYPE}')"
+
+
+class Container(Kind):
+    """A list or an object."""
+
+    @abstractmethod
     def problems(self, variant: str, path: str, depth: int) -> str:
-        return f"if({self.fits(variant)}, {NO_PROBLEMS}, {_problem(path, WRONG_TYPE)})"
+        """The (path, problem) list of everything inside the variant; null if it is not this kind of container.
+
+        `path` is a comma-separated list of SQL strings that lead to the variant.
+        """
 
 
 class Text(Scalar):
@@ -120,14 +122,17 @@ class TextOrNumber(WholeNumber):
         return f"if({is_string(value)}, string({value}), {super().finish(value, depth)})"
 
 
-class Integer(Kind):
+class Integer(Scalar):
     """A whole number that is stored in 32 bits."""
 
     sql_type = cast_type = "int"
 
-    def problems(self, variant: str, path: str, depth: int) -> str:
-        by_size = f"if(try_cast({variant} AS int) IS NULL, {_problem(path, TOO_LARGE)}, {NO_PROBLEMS})"
-        return f"if({WholeNumber().fits(variant)}, {by_size}, {_problem(path, WRONG_TYPE)})"
+    def fits(self, variant: str) -> str:
+        return WholeNumber().fits(variant)
+
+    def problem(self, variant: str) -> str:
+        by_size = f"if(try_cast({variant} AS int) IS NULL, '{TOO_LARGE}', NULL)"
+        return f"if({self.fits(variant)}, {by_size}, '{WRONG_TYPE}')"
 
 
 @dataclass(frozen=True)
@@ -142,11 +147,24 @@ class Field:
     def nullable(self) -> bool:
         return not self.required and self.default is None
 
+    @property
+    def is_scalar(self) -> bool:
+        return isinstance(self.kind, Scalar)
+
+    def problem(self, variant: str) -> str:
+        """What is wrong with a scalar in this place, or with a container that could not be opened."""
+        if_absent = f"'{MISSING}'" if self.required else "NULL"
+        if_null = "NULL" if self.nullable else f"'{NULL}'"
+        otherwise = self.kind.problem(variant) if self.is_scalar else f"'{WRONG_TYPE}'"
+        return f"""CASE WHEN {variant} IS NULL THEN {if_absent}
+                        WHEN is_variant_null({variant}) THEN {if_null} ELSE {otherwise} END"""
+
     def problems(self, variant: str, path: str, depth: int) -> str:
-        return f"""CASE
-            WHEN {variant} IS NULL THEN {_problem(path, MISSING) if self.required else NO_PROBLEMS}
-            WHEN is_variant_null({variant}) THEN {NO_PROBLEMS if self.nullable else _problem(path, NULL)}
-            ELSE {self.kind.problems(variant, path, depth)} END"""
+        """The (path, problem) list of a container in this place: those inside it, or else its own."""
+        own = f"array(named_struct('path', concat_ws('.', {path}), 'problem', {self.problem(variant)}))"
+        if not self.required:
+            own = f"if({self.problem(variant)} IS NULL, array(), {own})"
+        return f"coalesce({self.kind.problems(variant, path, depth)}, {own})"
 
     def finish(self, value: str, depth: int) -> str:
         finished = self.kind.finish(value, depth)
@@ -157,7 +175,25 @@ class Field:
         return f"({value} {presence} {self.kind.is_plain(value, depth)})"
 
 
-class ListOf(Kind):
+def _verdict(step: str, field: Field, variant: str) -> str:
+    return f"named_struct('step', {step}, 'problem', {field.problem(variant)})"
+
+
+def _failures(verdicts: str, path: str) -> str:
+    """The (path, problem) list for the verdicts on a container's scalars. Only failures get a path built."""
+    return f"""transform(
+        filter({verdicts}, verdict -> verdict.problem IS NOT NULL),
+        failure -> named_struct('path', concat_ws('.', {path}, failure.step), 'problem', failure.problem))"""
+
+
+def _element_problems(element: Field, loop: str, step: str, variant: str, path: str, depth: int) -> str:
+    """`loop` is the start of a `transform` call, up to the arrow, that defines `step` and `variant`."""
+    if element.is_scalar:
+        return _failures(f"transform({loop} -> {_verdict(step, element, variant)})", path)
+    return f"flatten(transform({loop} -> {element.problems(variant, f'{path}, {step}', depth + 1)}))"
+
+
+class ListOf(Container):
     """A JSON list without nulls."""
 
     def __init__(self, kind: Kind):
@@ -167,9 +203,8 @@ class ListOf(Kind):
 
     def problems(self, variant: str, path: str, depth: int) -> str:
         item, place = f"item{depth}", f"place{depth}"
-        each = self.element.problems(item, f"{path}, string({place})", depth + 1)
-        found = f"transform(try_cast({variant} AS array<variant>), ({item}, {place}) -> {each})"
-        return f"coalesce(flatten({found}), {_problem(path, WRONG_TYPE)})"
+        loop = f"try_cast({variant} AS array<variant>), ({item}, {place})"
+        return _element_problems(self.element, loop, f"string({place})", item, path, depth)
 
     def finish(self, value: str, depth: int) -> str:
         item = f"item{depth}"
@@ -181,7 +216,7 @@ class ListOf(Kind):
         return f"forall({value}, {item} -> {self.element.is_plain(item, depth + 1)})"
 
 
-class MapOf(Kind):
+class MapOf(Container):
     """A JSON object with free keys and no null values."""
 
     def __init__(self, kind: Kind):
@@ -191,9 +226,8 @@ class MapOf(Kind):
 
     def problems(self, variant: str, path: str, depth: int) -> str:
         entry = f"entry{depth}"
-        each = self.element.problems(f"{entry}.value", f"{path}, {entry}.key", depth + 1)
-        found = f"transform(map_entries(try_cast({variant} AS map<string, variant>)), {entry} -> {each})"
-        return f"coalesce(flatten({found}), {_problem(path, WRONG_TYPE)})"
+        loop = f"map_entries(try_cast({variant} AS map<string, variant>)), {entry}"
+        return _element_problems(self.element, loop, f"{entry}.key", f"{entry}.value", path, depth)
 
     def finish(self, value: str, depth: int) -> str:
         item = f"item{depth}"
@@ -204,7 +238,7 @@ class MapOf(Kind):
         return "false"
 
 
-class Record(Kind):
+class Record(Container):
     """A JSON object with declared keys. Any other key is ignored."""
 
     def __init__(self, **fields: Field):
@@ -216,17 +250,28 @@ class Record(Kind):
     def _struct(types: dict[str, str]) -> str:
         return "struct<" + ", ".join(f"`{name}`: {kind}" for name, kind in types.items()) + ">"
 
+    def _parts(self, record: str) -> list[tuple[str, Field, str]]:
+        """The quoted name, declaration and value of each field."""
+        return [(f"'{name}'", field, f"{record}.`{name}`") for name, field in self.fields.items()]
+
     def problems(self, variant: str, path: str, depth: int) -> str:
         record = f"record{depth}"
-        found = ", ".join(
-            field.problems(f"{record}.`{name}`", f"{path}, '{name}'", depth + 1) for name, field in self.fields.items()
-        )
+        verdicts, lists = [], []
+        for name, field, part in self._parts(record):
+            if field.is_scalar:
+                verdicts.append(_verdict(name, field, part))
+            else:
+                lists.append(field.problems(part, f"{path}, {name}", depth + 1))
+        if verdicts:
+            lists.append(_failures(f"array({', '.join(verdicts)})", path))
         opened = f"try_cast({variant} AS {self._struct(dict.fromkeys(self.fields, 'variant'))})"
-        return bind(record, opened, f"if({record} IS NULL, {_problem(path, WRONG_TYPE)}, concat({found}))")
+        return bind(record, opened, f"if({record} IS NULL, NULL, concat({', '.join(lists)}))")
 
     def finish(self, value: str, depth: int) -> str:
-        parts = ", ".join(f"'{name}', {field.finish(f'{value}.`{name}`', depth)}" for name, field in self.fields.items())
-        return f"if({value} IS NULL, NULL, named_struct({parts}))"
+        finished = [(name, part, field.finish(part, depth)) for name, field, part in self._parts(value)]
+        if all(part == done for _, part, done in finished):
+            return value
+        return f"if({value} IS NULL, NULL, named_struct({', '.join(f'{name}, {done}' for name, _, done in finished)}))"
 
     def is_plain(self, value: str, depth: int) -> str:
-        return "(" + " AND ".join(field.is_plain(f"{value}.`{name}`", depth) for name, field in self.fields.items()) + ")"
+        return "(" + " AND ".join(field.is_plain(part, depth) for _, field, part in self._parts(value)) + ")"

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from scorebook.documents.format import INFO, ONE_INNINGS, required
-from scorebook.documents.kinds import NO_PROBLEMS, TOO_LARGE, ListOf
-from scorebook.functions.strict_json import allow_repeated_keys, bind, is_object, parse_typed, parse_variant
+from scorebook.documents.kinds import TOO_LARGE, ListOf
+from scorebook.functions.strict_json import allow_repeated_keys, bind, parse_typed, parse_variant
 
 # Why a file or an innings is not loaded.
 MALFORMED_DOCUMENT = "malformed_document"
@@ -24,6 +24,7 @@ CONSTRAINT_VIOLATION = "constraint_violation"
 INVALID_INNINGS = "invalid_innings"
 
 _ALL_INNINGS = required(ListOf(ONE_INNINGS))
+_RAW_INFO = "coalesce(plain.info, untyped.info)"
 
 
 def registry_id_of(name: str) -> str:
@@ -45,11 +46,10 @@ def parse_documents(files: DataFrame) -> DataFrame:
     - `margin_units`: the keys of `info.outcome.by` in document order.
     - `dropped_innings`: the places, from 1, of the invalid innings of an otherwise sound file.
     """
-    judged = _judge(_convert(_examine(files)))
-    outputs = "reason, valid, info, innings, margin_units, dropped_innings"
     # Spark pushes a filter through a projection by copying the expressions into it, which would
     # parse each document several times. No filter passes through a generator.
-    return judged.selectExpr(*_kept_columns(files), f"inline(array(struct({outputs})))")
+    judged = f"inline(transform(array({_first_reason()}), reason -> {_outcome()}))"
+    return _convert(_examine(files)).selectExpr(*_kept_columns(files), judged)
 
 
 def list_breaches(files: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def list_breaches(files: DataFrame) -> DataFrame:
 
     `info` and each innings are checked if they are objects, whatever else is wrong with the file.
     """
-    found = f"concat(info_problems, coalesce(flatten(checked_innings.problems), {NO_PROBLEMS}))"
+    found = "flatten(array_compact(concat(array(info_problems), coalesce(checked_innings.problems, array()))))"
     return _examine(files).selectExpr(*_kept_columns(files), f"inline({found})").where(f"problem <> '{TOO_LARGE}'")
 
 
@@ -75,33 +75,33 @@ def _fits(problems: str) -> str:
 
 
 def _examine(files: DataFrame) -> DataFrame:
-    """Parse each body and list the problems of its `info` and of each innings that is not plain."""
+    """Parse each body and list the problems of its `info` and, unless they are `plain`, of its innings.
+
+    The problems of a value that is not an object are null.
+    """
     allow_repeated_keys(files.sparkSession)
     typed = parse_typed("body", f"info: variant, innings: {_ALL_INNINGS.kind.sql_type}")
     plain = bind("typed", typed, f"if({_ALL_INNINGS.is_plain('typed.innings', 0)}, typed, NULL)")
     untyped = parse_variant("body", "struct<info: variant, innings: variant>")
-    info_problems = INFO.problems("raw_info", "'info'", 0)
+    info_problems = INFO.problems(_RAW_INFO, "'info'", 0)
     innings_problems = ONE_INNINGS.problems("raw", "'innings', string(place)", 0)
     return (
         files.selectExpr("*", f"{plain} AS plain")
         .selectExpr("*", f"if(plain IS NULL, {untyped}, NULL) AS untyped")
-        .selectExpr("*", "coalesce(plain.info, untyped.info) AS raw_info")
         .selectExpr(
             "*",
-            f"if({is_object('raw_info')}, {info_problems}, {NO_PROBLEMS}) AS info_problems",
-            f"""transform(try_cast(untyped.innings AS array<variant>), (raw, place) -> named_struct(
-                    'raw', raw,
-                    'position', place + 1,
-                    'is_object', {is_object("raw")},
-                    'problems', if({is_object("raw")}, {innings_problems}, {NO_PROBLEMS}))) AS checked_innings""",
+            f"{info_problems} AS info_problems",
+            f"""transform(try_cast(untyped.innings AS array<variant>), (raw, place) ->
+                    named_struct('raw', raw, 'position', place + 1, 'problems', {innings_problems})
+                ) AS checked_innings""",
         )
     )
 
 
 def _convert(examined: DataFrame) -> DataFrame:
     """Give `info` and the valid innings their types and defaults."""
-    valid_innings = f"filter(checked_innings, checked -> checked.is_object AND {_fits('checked.problems')})"
-    info = bind("loose", f"try_cast(raw_info AS {INFO.cast_type})", INFO.finish("loose", 0))
+    valid_innings = f"filter(checked_innings, checked -> {_fits('checked.problems')})"
+    info = bind("loose", f"try_cast({_RAW_INFO} AS {INFO.cast_type})", INFO.finish("loose", 0))
     innings = bind("loose", f"try_cast(checked.raw AS {ONE_INNINGS.cast_type})", ONE_INNINGS.finish("loose", 0))
     return examined.selectExpr(
         "*",
@@ -112,34 +112,37 @@ def _convert(examined: DataFrame) -> DataFrame:
 
 
 def _is_blank(field: str) -> str:
-    text = f"to_json(try_variant_get(raw_info, '$.{field}'))"
+    text = f"to_json(try_variant_get({_RAW_INFO}, '$.{field}'))"
     return f"""coalesce({text} IN ('null', '""', '[]', '{{}}', '0', '0.0', '-0.0', 'false'), true)"""
 
 
-def _judge(converted: DataFrame) -> DataFrame:
-    """Name the first rule that each document breaks."""
+def _first_reason() -> str:
+    """The first rule that a converted document breaks."""
     player_ids = f"transform(flatten(map_values(info.players)), name -> {player_id_of('name')})"
     repeats_a_player = bind("ids", player_ids, "size(array_distinct(ids)) < size(ids)")
-    reason = f"""CASE
+    all_objects = "forall(checked_innings, checked -> checked.problems IS NOT NULL)"
+    return f"""CASE
         WHEN plain IS NULL AND untyped IS NULL THEN '{MALFORMED_DOCUMENT}'
-        WHEN raw_info IS NOT NULL AND NOT {is_object("raw_info")} THEN '{MALFORMED_DOCUMENT}'
+        WHEN {_RAW_INFO} IS NOT NULL AND info_problems IS NULL THEN '{MALFORMED_DOCUMENT}'
         WHEN {_is_blank("teams")} OR {_is_blank("dates")} THEN '{MISSING_TEAMS_OR_DATES}'
         WHEN {_is_blank("match_type")} THEN '{MISSING_MATCH_TYPE}'
         WHEN info IS NULL THEN '{INVALID_INFO}'
-        WHEN untyped.innings IS NOT NULL
-             AND forall(checked_innings, checked -> checked.is_object) IS NOT TRUE THEN '{MALFORMED_DOCUMENT}'
+        WHEN untyped.innings IS NOT NULL AND {all_objects} IS NOT TRUE THEN '{MALFORMED_DOCUMENT}'
         WHEN size(innings) = 0 THEN '{NO_VALID_INNINGS}'
         WHEN overflows OR {repeats_a_player} THEN '{CONSTRAINT_VIOLATION}' END"""
 
+
+def _outcome() -> str:
+    """The struct of the result columns, given the `reason`."""
     # A variant sorts its keys, so the rare margin in several units is looked up in the text again.
     margin_text = "from_json(from_json(from_json(body, 'info string').info, 'outcome string').outcome, 'by string').by"
-    margin_units = f"""if(size(info.outcome.by) > 1,
-                          array_distinct(json_object_keys({margin_text})), map_keys(info.outcome.by))"""
     dropped = f"filter(checked_innings, checked -> NOT {_fits('checked.problems')}).position"
     reached_innings = f"reason IS NULL OR reason IN ('{NO_VALID_INNINGS}', '{CONSTRAINT_VIOLATION}')"
-    return converted.selectExpr("*", f"{reason} AS reason").selectExpr(
-        "*",
-        f"reason IS NULL OR reason = '{CONSTRAINT_VIOLATION}' AS valid",
-        f"{margin_units} AS margin_units",
-        f"coalesce(if({reached_innings}, {dropped}, NULL), array()) AS dropped_innings",
-    )
+    return f"""named_struct(
+        'reason', reason,
+        'valid', reason IS NULL OR reason = '{CONSTRAINT_VIOLATION}',
+        'info', info,
+        'innings', innings,
+        'margin_units', if(size(info.outcome.by) > 1,
+                           array_distinct(json_object_keys({margin_text})), map_keys(info.outcome.by)),
+        'dropped_innings', coalesce(if({reached_innings}, {dropped}, NULL), array()))"""

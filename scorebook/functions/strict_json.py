@@ -55,8 +55,3 @@ def parse_variant(text: str, kind: str = "variant") -> str:
 def is_string(variant: str) -> str:
     """The variant holds a JSON string, the only kind of value that casts to binary."""
     return f"(try_cast({variant} AS binary) IS NOT NULL)"
-
-
-def is_object(variant: str) -> str:
-    """The variant holds a JSON object. Unlike `schema_of_variant`, this does not visit its content."""
-    return f"(try_cast({variant} AS struct<any_key: boolean>) IS NOT NULL)"

@@ -2,57 +2,80 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.groups import aggregate, with_group_totals
 from scorebook.warehouse.scratch import checkpointed
 
-STEPS_PER_CHECKPOINT = 6
-MAX_STEPS = 600
+STEPS_PER_PASS = 6
+# Later passes use plain steps only, which are slower but certain to converge.
+EXTRAPOLATED_PASSES = 10
+MAX_PASSES = 100
 # The links of one source are cut into slices of about this many, so that a hub is not one task's work.
 LINKS_PER_SLICE = 1_000_000
+LINKS_PER_TASK = 1_000_000
 
 
 def solve(nodes: DataFrame, links: DataFrame, converged: Column) -> DataFrame:
     """Repeat value(target) = base + sum of weight * value(source), and return (node, value).
 
-    `nodes` has (node, base, value), with the value to start from; `links` has (source, target,
-    weight). `converged` is an aggregate condition over `value` and the last step's `change`.
+    `nodes` has (node, base, start); `links` has (source, target, weight). `converged` is an
+    aggregate condition over `value` and the size of the last step's `change`.
     """
-    # A weightless link from each node to itself brings in its base and its previous value. A step
+    # A weightless link from each node to itself brings in its base and its earlier values. A step
     # then reads the values only once, so the plan grows by a constant with each step.
-    own_links = nodes.selectExpr("node AS source", "node AS target", "0D AS weight", "double(base) AS base")
+    own_links = nodes.selectExpr("node AS source", "node AS target", "0D AS weight", "base", "start")
     all_links = links.select("source", "target", "weight").unionByName(own_links, allowMissingColumns=True)
-    sliced = (
-        with_group_totals(checkpointed(all_links), ["source"], source_slices=F.ceil(F.count("*") / LINKS_PER_SLICE))
-        .withColumn("slice", F.expr("pmod(xxhash64(target), source_slices)"))
-        .repartition("source", "slice")
-        .persist()
-    )
+    sized = checkpointed(with_group_totals(all_links, ["source"], source_slices=F.ceil(F.count("*") / LINKS_PER_SLICE)))
+    tasks = max(1, math.ceil(sized.count() / LINKS_PER_TASK))
+    sliced = sized.withColumn("slice", F.expr("pmod(xxhash64(target), source_slices)"))
+    sliced = sliced.repartition(tasks, "source", "slice").persist()
     try:
-        # Filling the cache tells the planner the true size of the links and that they need no further shuffle.
+        # Filling the cache tells the planner that the links need no further shuffle.
         sliced.count()
-        slice_counts = sliced.where("base IS NOT NULL").selectExpr("source AS node", "source_slices AS slices")
-        values = nodes.join(slice_counts, "node")
-        for _ in range(MAX_STEPS // STEPS_PER_CHECKPOINT):
-            for _ in range(STEPS_PER_CHECKPOINT):
-                values = _step(values, sliced)
-            values = checkpointed(values)
-            if values.agg(F.coalesce(converged, F.lit(True))).first()[0]:
+        values = sized.where("base IS NOT NULL").selectExpr("source AS node", "source_slices AS slices", "start AS v0")
+        for passes in range(MAX_PASSES):
+            for step in range(STEPS_PER_PASS):
+                values = _step(values, sliced, step)
+            last, before = f"v{STEPS_PER_PASS}", f"v{STEPS_PER_PASS - 1}"
+            values = checkpointed(values).selectExpr("*", f"{last} AS value", f"abs({last} - {before}) AS change")
+            is_done, products = values.agg(F.coalesce(converged, F.lit(True)), _change_products()).first()
+            if is_done:
                 return values.select("node", "value")
+            start = _extrapolated(products) if passes < EXTRAPOLATED_PASSES else "value"
+            values = values.selectExpr("node", "slices", f"{start} AS v0")
     finally:
         sliced.unpersist()
-    raise ArithmeticError(f"the values did not settle within {MAX_STEPS} steps")
-
-
-def _step(values: DataFrame, links: DataFrame) -> DataFrame:
-    offered = values.selectExpr("node AS source", "value", "explode(sequence(0L, slices - 1)) AS slice")
-    new_value = "max(base) + sum(weight * value)"
-    return aggregate(
-        offered.join(links, ["source", "slice"]),
-        [F.expr("target AS node")],
-        value=F.expr(new_value),
-        change=F.expr(f"abs({new_value} - max(value) FILTER (WHERE base IS NOT NULL))"),
-        slices=F.expr("max(source_slices) FILTER (WHERE base IS NOT NULL)"),
-    )
+    raise ArithmeticError(f"the values did not settle within {MAX_PASSES * STEPS_PER_PASS} steps")
+
+
+def _step(values: DataFrame, links: DataFrame, step: int) -> DataFrame:
+    """Add the next value to the columns v0, v1 and so on, which hold those of this pass so far."""
+
+    def own(column: str) -> Column:
+        return F.expr(f"max(if(base IS NULL, NULL, {column}))")
+
+    offered = values.selectExpr("*", "node AS source", "explode(sequence(0L, slices - 1)) AS slice")
+    trail = {f"v{earlier}": own(f"v{earlier}") for earlier in range(step + 1)}
+    trail[f"v{step + 1}"] = F.expr(f"max(base) + sum(weight * v{step})")
+    received = offered.join(links, ["source", "slice"])
+    return aggregate(received, [F.expr("target AS node")], slices=own("source_slices"), **trail)
+
+
+def _change_products() -> Column:
+    """The matrix of inner products between the changes that the steps of a pass made."""
+    changes = [f"(v{step + 1} - v{step})" for step in range(STEPS_PER_PASS)]
+    rows = (", ".join(f"sum({one} * {other})" for other in changes) for one in changes)
+    return F.expr(f"array({', '.join(f'array({row})' for row in rows)})")
+
+
+def _extrapolated(products: list[list[float]]) -> str:
+    """The mix of a pass's values whose changes cancel best. This reduced rank extrapolation about halves the steps."""
+    weights = np.linalg.lstsq(products, np.ones(STEPS_PER_PASS), rcond=1e-12)[0]
+    if weights.sum() <= 0:
+        return "value"
+    return " + ".join(f"{weight}D * v{step}" for step, weight in enumerate(weights / weights.sum(), start=1))

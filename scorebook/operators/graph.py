@@ -11,7 +11,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.groups import aggregate, with_group_totals
+from scorebook.operators.groups import aggregate, join_groups, with_group_totals
 from scorebook.warehouse.folder import escape_glob
 from scorebook.warehouse.scratch import checkpointed, new_location, temporary_location, written
 
@@ -62,11 +62,12 @@ def distances_from(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     folder = new_location(spark, "distances")
     frontier = written(origins.select("member"), f"{folder}/distance=0")
     known = frontier
+    links = memberships.where("circle IS NOT NULL")
     for distance in itertools.count(1):
         if frontier.isEmpty():
             break
-        circles = memberships.join(frontier, "member", "left_semi").select("circle")
-        neighbours = memberships.join(circles, "circle", "left_semi").select("member")
-        reached = written(neighbours.join(known, "member", "left_anti").distinct(), f"{folder}/distance={distance}")
+        circles = links.join(frontier, "member", "left_semi").select("circle").distinct()
+        neighbours = join_groups(links, circles, ["circle"], "left_semi").select("member").distinct()
+        reached = written(neighbours.join(known, "member", "left_anti"), f"{folder}/distance={distance}")
         known, frontier = frontier.union(reached), reached
     return spark.read.schema("member string, distance int").parquet(escape_glob(folder))

@@ -23,7 +23,7 @@ from scorebook.plans.load import TRIAL_FILES, load_archives, load_files, stamped
 from scorebook.plans.revisions import apply_revisions
 from scorebook.sources.archives import ARCHIVE_MEMBERS, unpack
 from scorebook.sources.export import DataFolder, open_tables
-from scorebook.sources.landings import is_document
+from scorebook.sources.landings import distinct_landings, is_document
 from scorebook.tables import INNINGS, MATCH_PLAYERS, MATCH_SOURCES, MATCHES, OFFICIALS, PLAYERS, REJECTS
 from scorebook.warehouse.scratch import new_location, temporary_location, written
 from scorebook.warehouse.warehouse import Warehouse
@@ -87,7 +87,7 @@ def upsert_revised_matches(spark: SparkSession, data_dir: str, location: str | N
     with temporary_location(spark, "replay") as path:
         replayed = Warehouse(spark, path)
         for part in ("left_semi", "left_anti"):
-            apply_revisions(landings.join(first_ids, ["file_name", "file_id"], part), replayed)
+            apply_revisions(distinct_landings(landings).join(first_ids, ["file_name", "file_id"], part), replayed)
         warehouse.import_tables(replayed)
     return loaded_matches(warehouse).select(
         "file_name", "file_id", "venue", "outcome_winner", "roster_rows", "deliveries", "runs"

@@ -32,7 +32,7 @@ def duel_ranks(deliveries: DataFrame) -> DataFrame:
         "weight", F.expr(f"{DAMPING}D * wickets / dismissals")
     )
     # With a base of 1, the largest change bounds every value's relative error. Scaling can double it.
-    nodes = players.selectExpr("node", "1D AS base", f"{1 / (1 - DAMPING)}D AS value")
+    nodes = players.selectExpr("node", "1D AS base", f"{1 / (1 - DAMPING)}D AS start")
     solved = solve(nodes, links, F.max("change") <= SCORE_TOLERANCE / 2)
     total = solved.agg(F.sum("value")).first()[0] or 1.0
     return players.join(solved, "node").select(F.col("node").alias("name"), "wickets", (F.col("value") / total).alias("score"))

@@ -86,6 +86,7 @@ def strengths(matches: DataFrame) -> DataFrame:
     # Each step shrinks the largest change by the opposition's weight, which bounds what is still to come.
     still_to_come = F.max("change") * (OPPOSITION_WEIGHT / (1 - OPPOSITION_WEIGHT))
     average_strength = 0.5 / (1 - OPPOSITION_WEIGHT)
-    nodes = records.selectExpr("node", "won / played AS base", f"won / played + {OPPOSITION_WEIGHT * average_strength}D AS value")
+    nodes = records.selectExpr("node", "won / played AS base")
+    nodes = nodes.withColumn("start", F.col("base") + OPPOSITION_WEIGHT * average_strength)
     solved = solve(nodes, links, still_to_come <= STRENGTH_TOLERANCE * F.min("value"))
     return records.join(solved, "node").selectExpr(*TEAM, "played", "won", "value AS strength")

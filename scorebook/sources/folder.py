@@ -21,27 +21,33 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 log = logging.getLogger(__name__)
 
+BYTES_PER_TASK = 256 << 20
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # A recursive lookup stops Spark from taking a subfolder like year=2019 for a partition.
 _SCAN_OPTIONS = {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
 _SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
-
-# Spark reckons 4 MB for opening a file, which leaves a task only some 30 small documents.
-SCAN_TASKS_MERGED = 64
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_folder(spark: SparkSession, location: str) -> DataFrame:
     """Every document in the folder. The body of a file that is not UTF-8 is null."""
     uri = Folder(spark, location).uri
     files = _top_level(spark.read.format("binaryFile").options(**_SCAN_OPTIONS).load(escape_glob(uri)), uri)
-    tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // SCAN_TASKS_MERGED)
-    overlooked = read_overlooked(spark, location)
-    files = files.coalesce(tasks)
+    listing = _list_documents(uri)
+    if listing:
+        # Spark charges so much for opening a file that its own tasks would hold only a few dozen documents.
+        tasks = sum(entry.size for entry in listing) // BYTES_PER_TASK
+        files = files.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+    overlooked = _read_overlooked(spark, uri, listing)
     return files if overlooked is None else files.unionByName(overlooked)
 
 
 def stream_folder(spark: SparkSession, location: str, files_per_batch: int) -> DataFrame:
     """The folder's documents as a stream, apart from those that `read_overlooked` returns."""
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        # Otherwise every batch starts a task for each of its files, just to look up the file's size.
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
     uri = Folder(spark, location).uri
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     # By default a stream ignores files that are a week older than the newest, as copied ones may be.
@@ -55,55 +61,50 @@ def read_overlooked(spark: SparkSession, location: str) -> DataFrame | None:
     They are rare, so the usual result is None.
     """
     uri = Folder(spark, location).uri
+    return _read_overlooked(spark, uri, _list_documents(uri))
+
+
+def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path for a Hadoop URI, for use in Python tasks."""
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))
+
+
+def _list_documents(uri: str) -> list[fs.FileInfo]:
+    """The names and sizes of the documents; none on a file system that Arrow cannot reach."""
     try:
         files, root = open_file_system(uri)
         listing = files.get_file_info(fs.FileSelector(root))
     except (pa.ArrowException, OSError) as error:
         log.warning("Cannot look for empty or hidden documents in %s: %s", uri, error)
-        return None
-    found = [
-        entry
-        for entry in listing
-        if entry.is_file and entry.base_name.endswith(".json") and (entry.size == 0 or entry.base_name[0] in "._")
-    ]
+        return []
+    return [entry for entry in listing if entry.is_file and entry.base_name.endswith(".json")]
+
+
+def _read_overlooked(spark: SparkSession, uri: str, listing: list[fs.FileInfo]) -> DataFrame | None:
+    found = [entry for entry in listing if entry.size == 0 or entry.base_name[0] in "._"]
     if not found:
         return None
 
     def read_contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = open_file_system(uri)
         for batch in batches:
             for row, name in enumerate(batch["file_name"].to_pylist()):
                 with files.open_input_file(f"{root}/{name}") as stream:
                     yield batch.slice(row, 1).append_column("content", pa.array([stream.read()], pa.binary()))
 
-    names = spark.createDataFrame(
-        pa.table(
-            {
-                "file_name": [entry.base_name for entry in found],
-                "landed_at": pa.array([entry.mtime for entry in found], pa.timestamp("us", "UTC")),
-            }
-        )
-    )
+    times = pa.array([entry.mtime for entry in found], pa.timestamp("us", "UTC"))
+    names = spark.createDataFrame(pa.table({"file_name": [entry.base_name for entry in found], "landed_at": times}))
     if any(entry.size for entry in found):
         return _as_files(names.mapInArrow(read_contents, "file_name string, landed_at timestamp, content binary"))
     return _as_files(names.selectExpr("*", "binary('') AS content"))
 
 
-def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a Hadoop URI, for use in Python tasks."""
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))
-
-
 def _top_level(scan: DataFrame, uri: str) -> DataFrame:
     """Filters on `_metadata` are applied to the listing, so files that fail them are never opened."""
     depth = re.sub(_SCHEME_AND_HOST, "", uri).count("/") + 1
-    return _as_files(
-        scan.where(f"regexp_count(regexp_replace(_metadata.file_path, '{_SCHEME_AND_HOST}', ''), '/') = {depth}")
-        .selectExpr(
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-            "modificationTime AS landed_at",
-            "content",
-        )
-    )
+    is_top_level = f"regexp_count(regexp_replace(_metadata.file_path, '{_SCHEME_AND_HOST}', ''), '/') = {depth}"
+    file_name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+    return _as_files(scan.where(is_top_level).selectExpr(file_name, "modificationTime AS landed_at", "content"))
 
 
 def _as_files(contents: DataFrame) -> DataFrame:
