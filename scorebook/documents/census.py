@@ -70,7 +70,12 @@ def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             files.update(counts.keys())
         # A key may hold half a surrogate pair, which UTF-8 cannot carry.
         rows = [
-            {"path": path.encode(errors="replace").decode(), "json_type": kind, "occurrences": count, "files": files[path, kind]}
+            {
+                "path": path.encode(errors="replace").decode(),
+                "json_type": kind,
+                "occurrences": count,
+                "files": files[path, kind],
+            }
             for (path, kind), count in occurrences.items()
         ]
         if rows:

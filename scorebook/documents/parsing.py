@@ -48,8 +48,8 @@ def parse_documents(files: DataFrame) -> DataFrame:
     """
     # Spark pushes a filter through a projection by copying the expressions into it, which would
     # parse each document several times. No filter passes through a generator.
-    judged = f"inline(transform(array({_first_reason()}), reason -> {_outcome()}))"
-    return _convert(_examine(files)).selectExpr(*_kept_columns(files), judged)
+    outcomes = f"inline(transform(array({_first_reason()}), reason -> {_outcome()}))"
+    return _convert(_examine(files)).selectExpr(*_kept_columns(files), outcomes)
 
 
 def list_breaches(files: DataFrame) -> DataFrame:

@@ -60,4 +60,6 @@ def unusual_matches(deliveries: DataFrame, matches: DataFrame, threshold: float
         ["match_id", "match_type", "deliveries"],
         top=F.expr("max(struct(deviation / spread AS score, signal, share, usual_share))"),
     )
-    return strongest.select("match_id", "match_type", "deliveries", "top.*", (F.col("top.score") >= threshold).alias("is_unusual"))
+    return strongest.select(
+        "match_id", "match_type", "deliveries", "top.*", (F.col("top.score") >= threshold).alias("is_unusual")
+    )

@@ -81,5 +81,8 @@ def first_innings_projection(deliveries: DataFrame, matches: DataFrame, cutoff:
         balls_left=F.expr(f"double(max(scheduled_balls) - sum(if({first_half}, legal_balls, 0)))"),
     ).where("passed_halfway")
     return predict_amount(examples, "final_runs - 2 * halfway_runs", PROJECTION_FEATURES).selectExpr(
-        "match_id", "halfway_runs", "final_runs", "greatest(2 * halfway_runs + prediction, halfway_runs) AS projected_runs"
+        "match_id",
+        "halfway_runs",
+        "final_runs",
+        "greatest(2 * halfway_runs + prediction, halfway_runs) AS projected_runs",
     )

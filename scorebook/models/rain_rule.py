@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import WICKETS_PER_INNINGS, decided_by_rain_rule, played_out, scheduled_balls
 from scorebook.operators.groups import aggregate, first_per_group
-from scorebook.operators.ordered import in_play_order, running_totals
-from scorebook.reports.innings import innings_totals, score_line
+from scorebook.reports.innings import innings_totals, score_line, with_score_so_far
 
 # Both parameters are searched over 0.1, 0.2 and so on, up to this many tenths.
 GRID_TENTHS = 30
@@ -46,14 +45,8 @@ def resource_curves(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     first_innings = deliveries.where("innings_number = 1")
     overs = aggregate(first_innings, ["match_id", "over"], innings_id=F.max("innings_id"), **score_line())
     totals = aggregate(first_innings, ["match_id"], final_runs=F.sum("runs_total"))
-    states = running_totals(
-        overs,
-        in_play_order("match_id"),
-        _limited_overs(matches.where(played_out())).join(totals, "match_id"),
-        scored=F.col("runs"),
-        bowled=F.col("legal_balls"),
-        lost=F.col("wickets"),
-    ).selectExpr(
+    uninterrupted = _limited_overs(matches.where(played_out())).join(totals, "match_id")
+    states = with_score_so_far(overs, uninterrupted).selectExpr(
         "match_type",
         f"round({BALL_STEPS} * (1 - (bowled - legal_balls) / scheduled_balls)) / {BALL_STEPS} AS share_left",
         "lost - wickets AS wickets_lost",

@@ -36,10 +36,12 @@ def similar_batters(deliveries: DataFrame, count: int = 5, min_balls: int = MIN_
 def style_clusters(deliveries: DataFrame, styles: int = 4, min_balls: int = MIN_BALLS, seed: int = 0) -> DataFrame:
     """Each batter's profile and `cluster`, from k-means over the standardised shares."""
     batters = checkpointed(profiles(deliveries, min_balls))
-    spreads = batters.selectExpr(
-        *(f"struct(avg({name}) AS mean, stddev_pop({name}) AS deviation, min({name}) < max({name}) AS varies)" for name in SHARES)
-    ).first()
-    standardised = [(F.col(name) - share.mean) / share.deviation for name, share in zip(SHARES, spreads) if share.varies]
+    summaries = [f"struct(avg({name}), stddev_pop({name}), min({name}) < max({name}))" for name in SHARES]
+    standardised = [
+        (F.col(name) - mean) / deviation
+        for name, (mean, deviation, varies) in zip(SHARES, batters.selectExpr(*summaries).first())
+        if varies
+    ]
     if not standardised:
         return batters.withColumn("cluster", F.lit(0))
     points = batters.withColumn("features", array_to_vector(F.array(*standardised)))

@@ -35,13 +35,17 @@ def predict_amount(examples: DataFrame, amount: str, features: Sequence[str]) ->
     return _fit_and_predict(examples, amount, features, "gaussian", uninformed=0.0)
 
 
-def _fit_and_predict(examples: DataFrame, label: str, features: Sequence[str], family: str, uninformed: float) -> DataFrame:
+def _fit_and_predict(
+    examples: DataFrame, label: str, features: Sequence[str], family: str, uninformed: float
+) -> DataFrame:
     """`label` and `features` are SQL. Reweighted least squares needs only a few passes over the examples."""
     vector = array_to_vector(F.expr(f"array({', '.join(f'double({feature})' for feature in features)})"))
     examples = checkpointed(examples.withColumn("label", F.expr(f"double({label})"))).withColumn("features", vector)
     training, later = examples.where("is_training"), examples.where("NOT is_training")
 
-    seen = training.selectExpr("count(*) AS examples", "avg(label) AS mean", "min(label) < max(label) AS varies").first()
+    seen = training.selectExpr(
+        "count(*) AS examples", "avg(label) AS mean", "min(label) < max(label) AS varies"
+    ).first()
     if seen.examples < EXAMPLES_PER_FEATURE * len(features) or not seen.varies:
         return later.withColumn("prediction", F.lit(seen.mean if seen.examples else uninformed))
     regression = GeneralizedLinearRegression(family=family, regParam=RIDGE_PENALTY, tol=1e-3)

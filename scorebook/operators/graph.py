@@ -31,7 +31,9 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 
         merges = []
         while not edges.isEmpty():
-            both_ways = edges.selectExpr("explode(array(node, other)) AS node", "least(md5(node), md5(other)) AS leader")
+            both_ways = edges.selectExpr(
+                "explode(array(node, other)) AS node", "least(md5(node), md5(other)) AS leader"
+            )
             leaders = written(aggregate(both_ways, ["node"], leader=F.min("leader")), next(paths))
             merges.append(leaders)
             half_renamed = edges.join(leaders, "node").selectExpr("other AS node", "leader AS other")
@@ -49,7 +51,8 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
-    return edges.where("node <> other").selectExpr("least(node, other) AS node", "greatest(node, other) AS other").distinct()
+    undirected = edges.selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
+    return undirected.where("node <> other").distinct()
 
 
 def distances_from(memberships: DataFrame, origins: DataFrame) -> DataFrame:

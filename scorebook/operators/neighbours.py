@@ -46,7 +46,8 @@ def nearest_neighbours(points: DataFrame, key: str, axes: Sequence[str], count:
 
     full_cells = aggregate(grid, cell, size=F.count("*")).where(f"size >= {wanted} OR level = 0")
     around = join_groups(grid.where("is_first"), full_cells, cell)
-    home_cells = aggregate(around, [F.col(f"other_{axis}").alias(axis) for axis in axes], level=F.max("level")).selectExpr(
+    position = [F.col(f"other_{axis}").alias(axis) for axis in axes]
+    home_cells = aggregate(around, position, level=F.max("level")).selectExpr(
         "*", *(f"{_cell(axis)} AS cell_{axis}" for axis in axes), "double('inf') AS bound"
     )
 

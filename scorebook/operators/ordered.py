@@ -35,7 +35,9 @@ def in_play_order(*keys: str) -> Ordering:
     return Ordering(keys, ("innings_id",), f"shiftright(innings_id, {PLAY_BLOCK_BITS})")
 
 
-def running_totals(rows: DataFrame, ordering: Ordering, groups: DataFrame | None = None, **amounts: Column) -> DataFrame:
+def running_totals(
+    rows: DataFrame, ordering: Ordering, groups: DataFrame | None = None, **amounts: Column
+) -> DataFrame:
     """Add each whole amount's sum over the group up to and including the row. A condition counts as 0 or 1.
 
     `groups`, with one row per key, is inner-joined on the way at no further shuffle of `rows`.

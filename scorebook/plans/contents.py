@@ -19,7 +19,9 @@ def table_sizes(tables: CoreTables) -> DataFrame:
     for table in CORE_TABLES:
         rows = tables.read(table)
         columns = ",".join(rows.columns)
-        sizes.append(rows.selectExpr(f"'{table.name}' AS table_name", f"'{columns}' AS column_names", "count(*) AS row_count"))
+        sizes.append(
+            rows.selectExpr(f"'{table.name}' AS table_name", f"'{columns}' AS column_names", "count(*) AS row_count")
+        )
     return reduce(DataFrame.unionByName, sizes)
 
 

@@ -70,7 +70,8 @@ def load_folder(
     spark: SparkSession, folder: str, location: str, *, limit: int | None = None, with_officials: bool = False
 ) -> LoadReport:
     """Load the top-level .json files of `folder` into the warehouse at `location`."""
-    return load_files(read_folder(spark, folder), Warehouse(spark, location), limit=limit, with_officials=with_officials)
+    files = read_folder(spark, folder)
+    return load_files(files, Warehouse(spark, location), limit=limit, with_officials=with_officials)
 
 
 def load_zip_files(
@@ -112,7 +113,11 @@ def store_documents(documents: DataFrame, warehouse: Warehouse, with_officials:
     """Write parsed documents as one load. One with `is_revision` replaces the match of its name."""
     warehouse.create_tables()
     documents = documents.withColumns(
-        {"match_id": flatten.match_id(), "deliveries": flatten.delivery_count(), "slot": F.monotonically_increasing_id()}
+        {
+            "match_id": flatten.match_id(),
+            "deliveries": flatten.delivery_count(),
+            "slot": F.monotonically_increasing_id(),
+        }
     )
     with temporary_location(warehouse.spark, "load") as staging:
         # Once written, the slots can no longer change when a task is retried.

@@ -103,7 +103,9 @@ def archives_to_reports(spark: SparkSession, data_dir: str, location: str | None
         **dict.fromkeys(("total_wins", "runs_scored"), "score"),
         **dict.fromkeys(("win_percentage", "strike_rate"), "rate"),
     }
-    labelled = [rows.withColumnsRenamed(shared_names).selectExpr(f"'{name}' AS report", "*") for name, rows in reports.items()]
+    labelled = [
+        rows.withColumnsRenamed(shared_names).selectExpr(f"'{name}' AS report", "*") for name, rows in reports.items()
+    ]
     return reduce(lambda stacked, rows: stacked.unionByName(rows, allowMissingColumns=True), labelled)
 
 
@@ -144,12 +146,16 @@ def extract_officials(spark: SparkSession, data_dir: str, location: str | None =
     """Write the `officials` table alone; one row per file, official and role."""
     warehouse = _warehouse(spark, location)
     documents = loadable_documents(spark, data_dir).select(
-        "file_name", "file_id", "landed_at", flatten.match_id().alias("match_id"), F.expr("struct(info.officials) AS info")
+        "file_name", "file_id", "landed_at", flatten.match_id().alias("match_id"), F.expr(
+            "struct(info.officials) AS info"
+        )
     )
     with temporary_location(spark, "officials") as path:
         staged = written(documents.hint("rebalance"), path)
         warehouse.append(stamped({OFFICIALS: flatten.official_rows(staged, "match_id"), MATCH_SOURCES: staged}))
-    return warehouse.officials.join(warehouse.read(MATCH_SOURCES), "match_id").select("file_name", "official_name", "role")
+    return warehouse.officials.join(warehouse.read(MATCH_SOURCES), "match_id").select(
+        "file_name", "official_name", "role"
+    )
 
 
 def remove_reloaded_matches(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

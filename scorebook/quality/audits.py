@@ -14,7 +14,9 @@ from scorebook.reports.people import rostered_names
 
 def partial_loads(matches: DataFrame, deliveries: DataFrame, match_players: DataFrame) -> DataFrame:
     """Matches without deliveries or rosters, or with a winner after a single innings."""
-    play = aggregate(deliveries, ["match_id"], deliveries=F.count("*"), innings_count=F.count_distinct("innings_number"))
+    play = aggregate(
+        deliveries, ["match_id"], deliveries=F.count("*"), innings_count=F.count_distinct("innings_number")
+    )
     rosters = aggregate(match_players, ["match_id"], roster_players=F.count_distinct("player_id"))
     counts = ["deliveries", "innings_count", "roster_players"]
     problem = """CASE

@@ -64,4 +64,6 @@ def orphans(tables: CoreTables) -> DataFrame:
             )
         )
 
-    return reduce(DataFrame.unionByName, (check(child, column) for child in CORE_TABLES for column in child.foreign_keys))
+    return reduce(
+        DataFrame.unionByName, (check(child, column) for child in CORE_TABLES for column in child.foreign_keys)
+    )

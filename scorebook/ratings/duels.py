@@ -23,7 +23,9 @@ def duel_ranks(deliveries: DataFrame) -> DataFrame:
     """
     wickets = deliveries.where(is_bowler_wicket()).where("player_out IS NOT NULL")
     duels = checkpointed(
-        aggregate(wickets.selectExpr("player_out AS source", "bowler AS target"), ["source", "target"], wickets=F.count("*"))
+        aggregate(
+            wickets.selectExpr("player_out AS source", "bowler AS target"), ["source", "target"], wickets=F.count("*")
+        )
     )
     players = aggregate(
         duels.selectExpr("stack(2, source, 0L, target, wickets) AS (node, wickets)"), ["node"], wickets=F.sum("wickets")
@@ -35,4 +37,6 @@ def duel_ranks(deliveries: DataFrame) -> DataFrame:
     nodes = players.selectExpr("node", "1D AS base", f"{1 / (1 - DAMPING)}D AS start")
     solved = solve(nodes, links, F.max("change") <= SCORE_TOLERANCE / 2)
     total = solved.agg(F.sum("value")).first()[0] or 1.0
-    return players.join(solved, "node").select(F.col("node").alias("name"), "wickets", (F.col("value") / total).alias("score"))
+    return players.join(solved, "node").select(
+        F.col("node").alias("name"), "wickets", (F.col("value") / total).alias("score")
+    )

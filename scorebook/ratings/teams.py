@@ -28,7 +28,9 @@ TEAM = ["gender", "team"]
 
 def _meetings(matches: DataFrame, *keys: str) -> DataFrame:
     """Matches `played` and `won` by each team against each opponent."""
-    sides = matches.where(has_single_winner()).selectExpr("*", "stack(2, team_1, team_2, team_2, team_1) AS (team, opponent)")
+    sides = matches.where(has_single_winner()).selectExpr(
+        "*", "stack(2, team_1, team_2, team_2, team_1) AS (team, opponent)"
+    )
     return aggregate(sides, [*keys, *TEAM, "opponent"], played=F.count("*"), won=F.count_if(won_by("team")))
 
 
@@ -59,7 +61,8 @@ def _play_quarter(ratings: DataFrame, meetings: DataFrame) -> DataFrame:
     """The ratings after one quarter, with an entry added to the `history` of each team that played."""
     # The two sides of a meeting are the two rows of a window, where each finds the other's rating.
     meeting = Window.partitionBy("gender", F.least("team", "opponent"), F.greatest("team", "opponent"))
-    sides = ratings.join(meetings, TEAM, "left").withColumn("deficit", F.sum("rating").over(meeting) - 2 * F.col("rating"))
+    opponent_rating = F.sum("rating").over(meeting) - F.col("rating")
+    sides = ratings.join(meetings, TEAM, "left").withColumn("deficit", opponent_rating - F.col("rating"))
     moves = aggregate(
         sides,
         [*TEAM, "rating", "history"],

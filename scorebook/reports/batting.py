@@ -103,7 +103,8 @@ def scorecards(deliveries: DataFrame) -> DataFrame:
         how_out=F.expr("max_by(wicket_type, last_id) FILTER (WHERE role = 'out' AND wicket_type IS NOT NULL)"),
     ).where("entrance IS NOT NULL")
     by_entrance = Ordering(INNINGS_KEY, ("innings_id", "role"), in_play_order().block)
-    return running_totals(checkpointed(cards.select("*", "entrance.*").drop("entrance")), by_entrance, batting_order=F.lit(1)).selectExpr(
+    cards = checkpointed(cards.select("*", "entrance.*").drop("entrance"))
+    return running_totals(cards, by_entrance, batting_order=F.lit(1)).selectExpr(
         *INNINGS_KEY, "name", "int(batting_order) AS batting_order", *tallies, "coalesce(how_out, 'not out') AS how_out"
     )
 

@@ -54,7 +54,9 @@ def careers(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
 
 def hat_tricks(deliveries: DataFrame) -> DataFrame:
     """Every run of three or more wickets from a bowler's consecutive deliveries in one match."""
-    balls = deliveries.where(in_regular_play()).select("match_id", "bowler", "innings_id", is_bowler_wicket().alias("took"))
+    balls = deliveries.where(in_regular_play()).select(
+        "match_id", "bowler", "innings_id", is_bowler_wicket().alias("took")
+    )
     # The wickets of one run all follow the same number of wicketless deliveries.
     numbered = running_totals(balls, in_play_order("match_id", "bowler"), wicketless=~F.col("took"))
     runs = aggregate(
@@ -64,7 +66,9 @@ def hat_tricks(deliveries: DataFrame) -> DataFrame:
         last_innings_id=F.max("innings_id"),
         wickets=F.count("*"),
     )
-    return runs.where(f"wickets >= {HAT_TRICK}").select("first_innings_id", "last_innings_id", "match_id", "bowler", "wickets")
+    return runs.where(f"wickets >= {HAT_TRICK}").select(
+        "first_innings_id", "last_innings_id", "match_id", "bowler", "wickets"
+    )
 
 
 def fielding_credits(deliveries: DataFrame) -> DataFrame:
@@ -82,4 +86,6 @@ def fielding_credits(deliveries: DataFrame) -> DataFrame:
         run_outs=F.expr("count_if(wicket_type = 'run out')"),
         credits=F.count("*"),
     )
-    return aggregate(per_match, ["fielder"], **sums("catches", "stumpings", "run_outs"), best_match_credits=F.max("credits"))
+    return aggregate(
+        per_match, ["fielder"], **sums("catches", "stumpings", "run_outs"), best_match_credits=F.max("credits")
+    )

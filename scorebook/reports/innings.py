@@ -56,7 +56,8 @@ def over_progression(deliveries: DataFrame) -> DataFrame:
         total_runs=F.expr("if(is_own, runs, 0)"),
         total_wickets=F.expr("if(is_own, wickets, 0)"),
     )
-    recent = Window.partitionBy(*INNINGS_KEY, "block").orderBy(F.expr("bigint(`over`)")).rangeBetween(1 - RECENT_OVERS, 0)
+    by_number = Window.partitionBy(*INNINGS_KEY, "block").orderBy(F.expr("bigint(`over`)"))
+    recent = by_number.rangeBetween(1 - RECENT_OVERS, 0)
     return (
         totals.withColumn("runs_last_5", F.sum("runs").over(recent))
         .where("is_own")
@@ -76,8 +77,11 @@ def partnerships(deliveries: DataFrame) -> DataFrame:
         F.struct("innings_id", "wicket_type").alias("last_ball"),
     )
     order = in_play_order(*INNINGS_KEY)
-    stands = collapse_stretches(balls, order, ["batter_a", "batter_b"], {"runs": F.sum, "legal_balls": F.sum, "last_ball": F.max})
-    return running_totals(checkpointed(stands), order, partnership_number=F.lit(1), score_at_end=F.col("runs")).selectExpr(
+    stands = collapse_stretches(
+        balls, order, ["batter_a", "batter_b"], {"runs": F.sum, "legal_balls": F.sum, "last_ball": F.max}
+    )
+    numbered = running_totals(checkpointed(stands), order, partnership_number=F.lit(1), score_at_end=F.col("runs"))
+    return numbered.selectExpr(
         *INNINGS_KEY,
         "int(partnership_number) AS partnership_number",
         "batter_a",
@@ -89,16 +93,20 @@ def partnerships(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def chase_states(steps: DataFrame, deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """Add the match's columns and `runs_needed`, `balls_left` and `wickets_left` after each step of a chase.
+def with_score_so_far(steps: DataFrame, matches: DataFrame) -> DataFrame:
+    """Add the match's columns, and the runs `scored`, balls `bowled` and wickets `lost` by the end of each step.
 
-    A step is a ball or an over of a second innings: its match_id, its last innings_id and its `score_line`.
+    A step is a ball or an over of one innings per match: its match_id, last innings_id and `score_line`.
     """
+    amounts = {"scored": F.col("runs"), "bowled": F.col("legal_balls"), "lost": F.col("wickets")}
+    return running_totals(steps, in_play_order("match_id"), matches, **amounts)
+
+
+def chase_states(steps: DataFrame, deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+    """`with_score_so_far` for the steps of second innings, with `runs_needed`, `balls_left` and `wickets_left`."""
     targets = aggregate(deliveries.where("innings_number = 1"), ["match_id"], target=F.sum("runs_total") + 1)
-    chases = matches.where("overs IS NOT NULL").withColumn("scheduled_balls", scheduled_balls()).join(targets, "match_id")
-    return running_totals(
-        steps, in_play_order("match_id"), chases, scored=F.col("runs"), bowled=F.col("legal_balls"), lost=F.col("wickets")
-    ).selectExpr(
+    limited = matches.where("overs IS NOT NULL").withColumn("scheduled_balls", scheduled_balls())
+    return with_score_so_far(steps, limited.join(targets, "match_id")).selectExpr(
         "*",
         "target - scored AS runs_needed",
         "scheduled_balls - bowled AS balls_left",

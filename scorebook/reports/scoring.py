@@ -56,5 +56,7 @@ def extras_conceded(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
         .withColumn("fielding_team", F.expr("CASE team WHEN team_1 THEN team_2 WHEN team_2 THEN team_1 END"))
         .where("fielding_team IS NOT NULL")
     )
-    yearly = aggregate(fielded, [match_year().alias("year"), "gender", "fielding_team"], **sums("deliveries", *EXTRA_KINDS))
+    yearly = aggregate(
+        fielded, [match_year().alias("year"), "gender", "fielding_team"], **sums("deliveries", *EXTRA_KINDS)
+    )
     return yearly.withColumn("extras_per_100", per_hundred(f"({' + '.join(EXTRA_KINDS)})", "deliveries"))

@@ -3,8 +3,9 @@ WITH at_crease AS (
 ),
 cards AS (
     SELECT match_id, innings_number, name,
-        row_number() OVER (PARTITION BY match_id, innings_number ORDER BY min(2 * innings_id::HUGEINT + crease_end))::INT
-            AS batting_order,
+        row_number() OVER (
+            PARTITION BY match_id, innings_number ORDER BY min(2 * innings_id::HUGEINT + crease_end)
+        )::INT AS batting_order,
         coalesce(sum(runs_batter) FILTER (crease_end = 0), 0)::BIGINT AS runs,
         count(*) FILTER (crease_end = 0 AND coalesce(extras_wides, 0) <= 0) AS balls_faced,
         count(*) FILTER (crease_end = 0 AND runs_batter = 4 AND runs_non_boundary IS NOT TRUE) AS fours,

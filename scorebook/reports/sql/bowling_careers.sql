@@ -2,7 +2,8 @@ WITH spells AS (
     SELECT match_type, bowler, match_id, innings_number,
         count(*) FILTER (coalesce(extras_wides, 0) <= 0 AND coalesce(extras_noballs, 0) <= 0) AS balls,
         sum(runs_batter::BIGINT + coalesce(extras_wides, 0) + coalesce(extras_noballs, 0))::BIGINT AS runs,
-        count(*) FILTER (wicket_type IN ('bowled', 'caught', 'caught and bowled', 'lbw', 'stumped', 'hit wicket')) AS taken
+        count(*) FILTER (wicket_type IN ('bowled', 'caught', 'caught and bowled', 'lbw', 'stumped', 'hit wicket'))
+            AS taken
     FROM stored_innings JOIN stored_matches USING (match_id)
     WHERE super_over IS NOT TRUE
     GROUP BY ALL

@@ -2,7 +2,8 @@ WITH bowled AS (
     SELECT match_id, innings_number, bowler, "over", balls_per_over,
         count(*) FILTER (coalesce(extras_wides, 0) <= 0 AND coalesce(extras_noballs, 0) <= 0) AS balls,
         sum(runs_batter::BIGINT + coalesce(extras_wides, 0) + coalesce(extras_noballs, 0)) AS runs,
-        count(*) FILTER (wicket_type IN ('bowled', 'caught', 'caught and bowled', 'lbw', 'stumped', 'hit wicket')) AS taken
+        count(*) FILTER (wicket_type IN ('bowled', 'caught', 'caught and bowled', 'lbw', 'stumped', 'hit wicket'))
+            AS taken
     FROM stored_innings JOIN stored_matches USING (match_id)
     GROUP BY ALL
 )

@@ -55,7 +55,9 @@ Member = tuple[int, str | None, bytes | None]
 _ARCHIVE_COLUMNS = ["archive_id", "archive_name", "fetched_at"]
 _UNREADABLE: Member = (0, None, None)
 # Damage surfaces as any of these, depending on the codec and on where it lies.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OverflowError, RuntimeError, ValueError)
+_DAMAGE = (
+    zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OverflowError, RuntimeError, ValueError
+)
 
 
 def unpack(archives: DataFrame) -> DataFrame:
@@ -80,13 +82,14 @@ def unpack_zip_files(spark: SparkSession, location: str) -> DataFrame:
     all cores busy. A first pass verifies the slices and a second one unpacks them.
     """
     cores = spark.sparkContext.defaultParallelism
-    slices = spark.read.load(str(location), format="binaryFile", pathGlobFilter="*.zip").selectExpr(
+    archives = spark.read.load(str(location), format="binaryFile", pathGlobFilter="*.zip").selectExpr(
         "xxhash64(path) AS archive_id",
         "substring_index(path, '/', -1) AS archive_name",
         "modificationTime AS fetched_at",
         "path",
         f"least(ceil(length / {SLICE_BYTES}), {2 * cores}) AS slices",
-    ).selectExpr("*", "explode(sequence(0, slices - 1)) AS slice")
+    )
+    slices = archives.selectExpr("*", "explode(sequence(0, slices - 1)) AS slice")
 
     def open_archive(part: dict) -> BinaryIO:
         files, path = open_file_system(part["path"])
@@ -117,8 +120,8 @@ def unpack_zip_files(spark: SparkSession, location: str) -> DataFrame:
     # The rows are tiny but the work behind each is not, so the number of tasks is fixed here.
     tasks = max(cores, slices.rdd.getNumPartitions())
     verified = slices.repartition(tasks).mapInArrow(verify_batches, f"{slices.schema.toDDL()}, sound boolean")
-    judged = verified.withColumn("sound", F.bool_and("sound").over(Window.partitionBy("path")))
-    return judged.repartition(tasks).mapInArrow(unpack_batches, ARCHIVE_MEMBERS.ddl)
+    settled = verified.withColumn("sound", F.bool_and("sound").over(Window.partitionBy("path")))
+    return settled.repartition(tasks).mapInArrow(unpack_batches, ARCHIVE_MEMBERS.ddl)
 
 
 def current_members(members: DataFrame) -> DataFrame:
@@ -145,7 +148,7 @@ def _entries(archive: zipfile.ZipFile, part: int, parts: int) -> list[tuple[int,
 
 
 def _is_sound(stream: BinaryIO, part: int = 0, parts: int = 1) -> bool:
-    """Whether a slice of the entries passes its checksums. A failing file system raises, so that the task is retried."""
+    """Whether a slice of the entries passes its checksums. An I/O failure raises, so that the task is retried."""
     try:
         size = stream.seek(0, io.SEEK_END)
         archive = zipfile.ZipFile(stream)

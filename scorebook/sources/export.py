@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.tables import ARCHIVES, CORE_TABLES, LANDINGS, MATCHES, Table
 from scorebook.warehouse.access import CoreTables
-from scorebook.warehouse.folder import escape_glob
+from scorebook.warehouse.folder import Folder, escape_glob
 from scorebook.warehouse.warehouse import Warehouse
 
 
@@ -15,7 +15,8 @@ class DataFolder(CoreTables):
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self._pattern = escape_glob(str(location).rstrip("/"))
+        self.location = str(location).rstrip("/")
+        self._pattern = escape_glob(self.location)
 
     def name_of(self, table: Table) -> str:
         """The five warehouse tables are marked as stored, to tell them from the raw inputs."""
@@ -26,11 +27,14 @@ class DataFolder(CoreTables):
 
     def read_stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream, which goes on with any Parquet file that is added to it."""
+        name = f"{self.name_of(table)}.parquet"
+        if not Folder(self.spark, self.location).exists(name):
+            raise FileNotFoundError(f"{self.location} has no {name}")
         reader = self.spark.readStream.schema(table.ddl)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream accepts a single file only if a pattern names it.
-        return reader.parquet(f"{self._pattern}/{{{self.name_of(table)}.parquet}}")
+        return reader.parquet(f"{self._pattern}/{{{name}}}")
 
     @property
     def landings(self) -> DataFrame:

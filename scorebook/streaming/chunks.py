@@ -49,7 +49,9 @@ def load_in_chunks(
 ) -> LoadReport:
     """Load all files that have arrived since the last run, or resume one that was stopped, and then return."""
     reports: list[LoadReport] = []
-    watch_folder(folder, warehouse, chunk_size, with_officials=with_officials, on_chunk=reports.append).awaitTermination()
+    watch_folder(
+        folder, warehouse, chunk_size, with_officials=with_officials, on_chunk=reports.append
+    ).awaitTermination()
     overlooked = read_overlooked(warehouse.spark, folder)
     if overlooked is not None:
         reports.append(load_files(overlooked, warehouse, with_officials=with_officials))

@@ -80,5 +80,7 @@ def keep_reject_rates(landings: DataFrame, location: str, every: str | None = No
 
 def read_reject_rates(spark: SparkSession, location: str) -> DataFrame:
     """The share of landings that could not be loaded, for each window of `keep_reject_rates`."""
-    windows = aggregate(TableStore(spark, location).read(WINDOW_COUNTS), ["window_start"], **sums("landings", "rejected"))
+    windows = aggregate(
+        TableStore(spark, location).read(WINDOW_COUNTS), ["window_start"], **sums("landings", "rejected")
+    )
     return windows.withColumn("reject_share", F.expr("rejected / landings"))

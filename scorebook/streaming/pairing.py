@@ -10,6 +10,7 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scorebook.streaming.sink import start_loads
@@ -34,13 +35,15 @@ def pair_deliveries(
     arrivals = EARLY_DELIVERIES.conform(deliveries).unionByName(
         ARRIVED_MATCHES.conform(matches.withColumnRenamed("created_at", "match_created_at")), allowMissingColumns=True
     )
-    close_enough = f"abs(unix_micros(created_at) - unix_micros(match_created_at)) <= {max_gap // timedelta(microseconds=1)}"
+    gap = F.abs(F.unix_micros("created_at") - F.unix_micros("match_created_at"))
+    close_enough = gap <= max_gap // timedelta(microseconds=1)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         new_deliveries = EARLY_DELIVERIES.conform(batch.where("innings_id IS NOT NULL"))
         new_matches = ARRIVED_MATCHES.conform(batch.where("innings_id IS NULL")).persist()
         all_matches = new_matches.union(store.read(ARRIVED_MATCHES))
-        pairs = new_deliveries.join(all_matches, "match_id").union(store.read(EARLY_DELIVERIES).join(new_matches, "match_id"))
+        released = store.read(EARLY_DELIVERIES).join(new_matches, "match_id")
+        pairs = new_deliveries.join(all_matches, "match_id").union(released)
         rows = {
             PAIRS: pairs.where(close_enough),
             EARLY_DELIVERIES: new_deliveries.join(all_matches, "match_id", "left_anti").hint("rebalance"),

@@ -65,7 +65,9 @@ def read_win_records(spark: SparkSession, location: str) -> DataFrame:
     return LiveTable(spark, location, WIN_RECORDS).read()
 
 
-def keep_strike_rates(deliveries: DataFrame, matches: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
+def keep_strike_rates(
+    deliveries: DataFrame, matches: DataFrame, location: str, every: str | None = None
+) -> StreamingQuery:
     """Keep every batter's yearly strike rate current from a stream of deliveries and a fixed table of matches."""
     years = matches.select("match_id", match_year().alias("year"))
 

@@ -70,7 +70,9 @@ MATCH = {
             "overs": [
                 {
                     "over": 0,
-                    "deliveries": [_ball("Cat", "Ada", "Dee", 1), _ball("Dee", "Ada", "Cat", 0, 1, extras={"wides": 1})],
+                    "deliveries": [
+                        _ball("Cat", "Ada", "Dee", 1), _ball("Dee", "Ada", "Cat", 0, 1, extras={"wides": 1})
+                    ],
                 }
             ],
         },

@@ -17,7 +17,9 @@ LARGEST = 2**31 - 1
 TEAMS = ("North", "north", "North ", "South", "Île", "unknown", "", "￮", "\U0001f3cf")
 NAMES = ("Ada", "ada", "Ada ", "Bea", "Cat", "Zoë", "", "￮", "\U0001f3cf")
 DAYS = ("2018-12-31", "2019-01-01", "2019-06-15", "2019-12-31", "2020-01-01", "2020-02-29", "2020-06-14", "0001-01-01")
-NOT_DAYS = ("tbc", "", "2019-02-30", "2019-7-4", "2019/05/03", " 2019-05-03", "2019-05-03\n", "0000-01-01", "2019-12-31T1")
+NOT_DAYS = (
+    "tbc", "", "2019-02-30", "2019-7-4", "2019/05/03", " 2019-05-03", "2019-05-03\n", "0000-01-01", "2019-12-31T1"
+)
 MARGINS = (
     *(None, "", "{}", "12", "[1]", "runs", '{"runs": 5', '{"runs": 900} x', "{'runs': 901}", '{"Runs": 902}'),
     *('{"runs": "903"}', '{"runs": 904.0}', '{"runs": true}', '{"runs": null}', '{"runs": -3}', '{"wickets": 4}'),
@@ -41,7 +43,12 @@ def build(seed: int = 1) -> dict[Table, list[dict]]:
     matches += [{**draw.choice(matches[:12]), "match_id": _id(draw), "created_at": START} for _ in range(20)]
     strays = [_match(draw) for _ in range(5)]
     players = [
-        {"player_id": f"p{number}", "player_name": name, "registry_id": draw.choice((None, "", "r")), "created_at": START}
+        {
+            "player_id": f"p{number}",
+            "player_name": name,
+            "registry_id": draw.choice((None, "", "r")),
+            "created_at": START,
+        }
         for number, name in enumerate(NAMES + NAMES[:4])
     ]
     players.append({"player_id": "a1", "player_name": "Old Ada", "registry_id": "a1", "created_at": START})
@@ -168,8 +175,12 @@ def _archives() -> list[dict]:
     revised = changed({"innings.1.overs": []})
     stored = zipped(("twice.json", "first copy"), ("twice.json", MATCH_TEXT), method=zipfile.ZIP_STORED)
     contents = [
-        zipped(("a.json", MATCH_TEXT), ("b.json", MATCH_TEXT), ("README.txt", "notes"), ("old/", ""), ("old/c.json", "")),
-        zipped(("b.json", "{"), ("b.json", revised), ("empty.json", ""), ("é.json", changed({"info.teams": ["North"]}))),
+        zipped(
+            ("a.json", MATCH_TEXT), ("b.json", MATCH_TEXT), ("README.txt", "notes"), ("old/", ""), ("old/c.json", "")
+        ),
+        zipped(
+            ("b.json", "{"), ("b.json", revised), ("empty.json", ""), ("é.json", changed({"info.teams": ["North"]}))
+        ),
         zipped(("latin.json", MATCH_TEXT.replace("Cup", "Cüp").encode("latin-1"))),
         zipped(),
         None,

@@ -18,7 +18,9 @@ def test_cleaned_tables_lack_exactly_the_rows_of_removed_matches(spark, odd_dir,
     cleaned = Warehouse(spark, tmp_path)
     assert len(removed) == 20
     for table in reloads.MATCH_TABLES:
-        kept = [(row["match_id"],) for row in table_rows(odd_dir, f"stored_{table.name}") if row["match_id"] not in removed]
+        kept = [
+            (row["match_id"],) for row in table_rows(odd_dir, f"stored_{table.name}") if row["match_id"] not in removed
+        ]
         assert_rows(cleaned.read(table).select("match_id"), kept)
     assert reloads.find_copies(cleaned).isEmpty()
 
@@ -38,6 +40,8 @@ def test_sample_takes_a_tenth_of_each_stratum_in_whole_matches(spark, data_dir):
     deliveries = dict(tuples(run_sql(data_dir, "SELECT match_id, count(*) FROM stored_innings GROUP BY 1")))
     chosen = queries.sample_matches(spark, data_dir).collect()
     assert len({row.match_id for row in chosen}) == len(chosen)
-    assert Counter((row.gender, row.match_type) for row in chosen) == {key: math.ceil(n / 10) for key, n in sizes.items()}
+    assert Counter((row.gender, row.match_type) for row in chosen) == {
+        key: math.ceil(n / 10) for key, n in sizes.items()
+    }
     assert all(row.deliveries == deliveries.get(row.match_id, 0) for row in chosen)
     assert sum(row.weight for row in chosen) == pytest.approx(sizes.total())

@@ -14,7 +14,16 @@ from scorebook.plans.queries import reject_log
 from scorebook.tables import LANDINGS
 from tests.support import odd_tables, plain_loader
 from tests.support.compare import assert_rows, table_rows
-from tests.support.documents import ABSENT, MATCH_TEXT, WICKET_BALL, changed, files_frame, landing, odd_texts, single_faults
+from tests.support.documents import (
+    ABSENT,
+    MATCH_TEXT,
+    WICKET_BALL,
+    changed,
+    files_frame,
+    landing,
+    odd_texts,
+    single_faults,
+)
 from tests.support.spark import plan_of, settings_changed
 
 REJECTED = {
@@ -45,7 +54,9 @@ def test_each_fault_has_its_reason(spark):
 
 def test_match_row_has_defaults_and_coerced_values(spark):
     loose = changed({"info.overs": "20", "info.toss.uncontested": "YES", "info.teams": ["North"], "info.outcome": {}})
-    columns = ["balls_per_over", "date", "season", "match_type_number", "overs", "toss_uncontested", "team_2", "outcome_by"]
+    columns = [
+        "balls_per_over", "date", "season", "match_type_number", "overs", "toss_uncontested", "team_2", "outcome_by"
+    ]
     assert_rows(
         flatten.match_rows(parsed(spark, MATCH_TEXT, loose)).select(columns),
         [

@@ -32,7 +32,9 @@ def test_folder_load_is_complete_consistent_and_repeatable(spark, odd_dir, tmp_p
     loaded = len(plain_loader.loadable(documents))
     warehouse = Warehouse(spark, tmp_path / "warehouse")
 
-    assert load_folder(spark, folder, warehouse.folder.uri, with_officials=True) == LoadReport(loaded, len(documents) - loaded)
+    assert load_folder(spark, folder, warehouse.folder.uri, with_officials=True) == LoadReport(
+        loaded, len(documents) - loaded
+    )
     assert load_folder(spark, folder, warehouse.folder.uri) == LoadReport(0, len(documents) - loaded, loaded)
 
     assert_rows(digests(warehouse), expected_digests(documents))
@@ -55,7 +57,9 @@ def test_an_empty_folder_gives_empty_tables(spark, tmp_path):
 
 def test_archive_load(spark, data_dir, tmp_path):
     downloads = table_rows(data_dir, "match_archives")
-    assert_rows(queries.ingest_archives(spark, data_dir, tmp_path), expected_digests(plain_loader.current_members(downloads)))
+    assert_rows(
+        queries.ingest_archives(spark, data_dir, tmp_path), expected_digests(plain_loader.current_members(downloads))
+    )
     warehouse = Warehouse(spark, tmp_path)
     assert warehouse.officials.isEmpty()
     assert_rows(
@@ -73,7 +77,14 @@ def expected_members(content):
 
 def test_unpacked_members(spark, data_dir):
     expected = [
-        (row["archive_id"], number, name, plain_loader.is_document(name), len(content), hashlib.sha256(content).hexdigest())
+        (
+            row["archive_id"],
+            number,
+            name,
+            plain_loader.is_document(name),
+            len(content),
+            hashlib.sha256(content).hexdigest(),
+        )
         if number
         else (row["archive_id"], 0, None, None, None, None)
         for row in table_rows(data_dir, "match_archives")
@@ -85,7 +96,11 @@ def test_unpacked_members(spark, data_dir):
 def test_zip_files_are_unpacked_in_slices(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(archives, "SLICE_BYTES", 500)
     monkeypatch.setattr(archives, "BATCH_BYTES", 100)
-    contents = {f"part {row['archive_id']}.zip": row["content"] for row in table_rows(odd_dir, "match_archives") if row["content"]}
+    contents = {
+        f"part {row['archive_id']}.zip": row["content"]
+        for row in table_rows(odd_dir, "match_archives")
+        if row["content"]
+    }
     folder = write_files(tmp_path / "downloads", contents)
     assert_rows(
         archives.unpack_zip_files(spark, folder).select("archive_name", "entry_number", "member_name", "content"),
@@ -121,7 +136,10 @@ def test_load_into_stored_tables_adds_rows_once_with_new_ids(spark, odd_dir, tmp
 
 
 def test_stored_players_stay_and_the_first_file_names_new_ones(spark, data_dir):
-    players = {row["player_id"]: (row["player_name"], row["registry_id"], False) for row in table_rows(data_dir, "stored_players")}
+    players = {
+        row["player_id"]: (row["player_name"], row["registry_id"], False)
+        for row in table_rows(data_dir, "stored_players")
+    }
     for document in plain_loader.loadable(landed(data_dir)).values():
         for player_id, _, name, registry_id in document.roster():
             players.setdefault(player_id, (name, registry_id, True))

@@ -56,7 +56,9 @@ def forecast(spark, folder, query, examples):
 
 def test_chase_model_beats_the_share_of_wins(spark, large_dir):
     training, later = forecast(spark, large_dir, queries.chase_win_probability, CHASES)
-    error, baseline = (((guess - later.chaser_won) ** 2).mean() for guess in (later.prediction, training.chaser_won.mean()))
+    error, baseline = (
+        ((guess - later.chaser_won) ** 2).mean() for guess in (later.prediction, training.chaser_won.mean())
+    )
     assert later.prediction.between(0, 1).all()
     assert error <= 0.75 * baseline
 
@@ -99,7 +101,8 @@ def assert_same_predictions(first, second):
 
 
 def with_later_winners_swapped(matches, since):
-    swapped = f"if(date >= '{since}' AND outcome_winner IN (team_1, team_2), if(outcome_winner = team_1, team_2, team_1), outcome_winner)"
+    loser = "CASE outcome_winner WHEN team_1 THEN team_2 WHEN team_2 THEN team_1 END"
+    swapped = f"if(date >= '{since}', {loser}, outcome_winner)"
     return matches.withColumn("outcome_winner", F.expr(swapped))
 
 
@@ -111,22 +114,31 @@ def with_later_sixes(data, condition):
 
 def test_chase_model_sees_neither_the_outcome_nor_later_overs(spark, sample_dir):
     data = DataFolder(spark, sample_dir)
-    altered = with_later_sixes(data, "innings_number = 2 AND `over` > 5"), with_later_winners_swapped(data.matches, "2020")
+    altered = with_later_sixes(
+        data, "innings_number = 2 AND `over` > 5"
+    ), with_later_winners_swapped(data.matches, "2020")
     assert_same_predictions(
-        *(in_play.chase_win_probability(*tables).where("`over` <= 5").drop("chaser_won") for tables in (altered, (data.deliveries, data.matches)))
+        *(
+            in_play.chase_win_probability(*tables).where("`over` <= 5").drop("chaser_won")
+            for tables in (altered, (data.deliveries, data.matches))
+        )
     )
 
 
 def test_projection_sees_nothing_from_halfway_on(spark, sample_dir):
     data = DataFolder(spark, sample_dir)
     versions = data.deliveries, with_later_sixes(data, "2 * `over` >= overs")
-    assert_same_predictions(*(in_play.first_innings_projection(balls, data.matches).drop("final_runs") for balls in versions))
+    assert_same_predictions(
+        *(in_play.first_innings_projection(balls, data.matches).drop("final_runs") for balls in versions)
+    )
 
 
 def test_expected_runs_see_no_later_runs(spark, sample_dir):
     data = DataFolder(spark, sample_dir)
     versions = data.deliveries, with_later_sixes(data, "true")
-    assert_same_predictions(*(ball_by_ball.expected_runs(balls, data.matches).drop("runs_scored") for balls in versions))
+    assert_same_predictions(
+        *(ball_by_ball.expected_runs(balls, data.matches).drop("runs_scored") for balls in versions)
+    )
 
 
 def test_winner_forecast_sees_no_result_of_its_own_day(spark, odd_dir):
@@ -134,7 +146,10 @@ def test_winner_forecast_sees_no_result_of_its_own_day(spark, odd_dir):
     that_day = data.matches.where("date = '2020-02-29'").select("match_id")
     versions = data.matches, with_later_winners_swapped(data.matches, "2020-02-29")
     assert_same_predictions(
-        *(pre_match.winner_forecast(matches, data.match_players).join(that_day, "match_id").drop("team_1_won") for matches in versions)
+        *(
+            pre_match.winner_forecast(matches, data.match_players).join(that_day, "match_id").drop("team_1_won")
+            for matches in versions
+        )
     )
 
 
@@ -161,7 +176,12 @@ def test_similar_batters_are_the_true_nearest(spark, large_dir):
 def test_neighbours_of_corners_copies_and_a_dense_cluster(spark, size):
     draw = np.random.default_rng(0)
     positions = np.vstack(
-        [[[0, 0], [1, 1], [1, 0], [0.5, 0.5]], np.full((300, 2), 0.25), 0.5 + draw.normal(0, 1e-7, (300, 2)), draw.random((96, 2))]
+        [
+            [[0, 0], [1, 1], [1, 0], [0.5, 0.5]],
+            np.full((300, 2), 0.25),
+            0.5 + draw.normal(0, 1e-7, (300, 2)),
+            draw.random((96, 2)),
+        ]
     )[:size]
     names = [f"point {number}" for number in range(size)]
     points = spark.createDataFrame(pa.table({"name": names, "x": positions[:, 0], "y": positions[:, 1]}))
@@ -191,7 +211,10 @@ def test_a_planted_scoring_error_is_the_most_unusual_match(spark, large_dir):
     data = DataFolder(spark, large_dir)
     planted = data.deliveries.where("`over` = 45").first().match_id
     # A made-up error that no fixed audit can see: the scorer of one match enters every single as a two.
-    doubled = {name: F.expr(f"{name} + int(match_id = '{planted}' AND runs_batter = 1)") for name in ("runs_batter", "runs_total")}
+    doubled = {
+        name: F.expr(f"{name} + int(match_id = '{planted}' AND runs_batter = 1)")
+        for name in ("runs_batter", "runs_total")
+    }
     scored = anomalies.unusual_matches(data.deliveries.withColumns(doubled), data.matches).toArrow().to_pandas()
     top = scored.loc[scored.score.idxmax()]
     assert (top.match_id, top.is_unusual) == (planted, True)

@@ -37,12 +37,16 @@ class Network:
 
 
 def teammates(rosters) -> Network:
-    return Network([(row["player_id"], None if row["team"] is None else (row["match_id"], row["team"])) for row in rosters])
+    return Network(
+        [(row["player_id"], None if row["team"] is None else (row["match_id"], row["team"])) for row in rosters]
+    )
 
 
 def test_teammate_groups(spark, data_dir):
     groups = teammates(table_rows(data_dir, "stored_match_players")).groups()
-    assert_rows(queries.teammate_groups(spark, data_dir), [(player, min(group), len(group)) for player, group in groups.items()])
+    assert_rows(
+        queries.teammate_groups(spark, data_dir), [(player, min(group), len(group)) for player, group in groups.items()]
+    )
 
 
 def test_teammate_distances(spark, data_dir):
@@ -50,7 +54,9 @@ def test_teammate_distances(spark, data_dir):
     caps = Counter(player for player, _ in {(row["player_id"], row["match_id"]) for row in rosters})
     origin = min(caps, key=lambda player: (-caps[player], player))
     distances = teammates(rosters).distances(origin)
-    assert_rows(queries.teammate_distances(spark, data_dir), [(player, origin, distances.get(player)) for player in caps])
+    assert_rows(
+        queries.teammate_distances(spark, data_dir), [(player, origin, distances.get(player)) for player in caps]
+    )
 
 
 def test_identity_clusters(spark, data_dir):
@@ -59,7 +65,13 @@ def test_identity_clusters(spark, data_dir):
         pairs |= {(player_id, name) for player_id, _, name, _ in document.roster()}
     groups = Network(pairs).groups()
     expected = [
-        (player, name, min(groups[player]), len(groups[player]), len({other for key, other in pairs if key in groups[player]}))
+        (
+            player,
+            name,
+            min(groups[player]),
+            len(groups[player]),
+            len({other for key, other in pairs if key in groups[player]}),
+        )
         for player, name in pairs
     ]
     assert_rows(queries.player_identity_clusters(spark, data_dir), expected)

@@ -21,7 +21,9 @@ def results(data_dir):
         sides = match["team_1"], match["team_2"]
         if match["outcome_result"] is None and sides.count(match["outcome_winner"]) == 1:
             for team, opponent in (sides, sides[::-1]):
-                yield match["date"], (match["gender"], team), (match["gender"], opponent), team == match["outcome_winner"]
+                yield match["date"], (match["gender"], team), (
+                    match["gender"], opponent
+                ), team == match["outcome_winner"]
 
 
 def quarter_of(text):
@@ -59,7 +61,9 @@ def test_strengths_solve_their_equations_also_with_sliced_hubs(spark, data_dir,
     exact = np.linalg.solve(equations, [wins[team] / played[team] for team in teams])
 
     found = {row[:2]: row[2:] for row in tuples(queries.team_strengths(spark, data_dir))}
-    assert found == {team: (played[team], wins[team], pytest.approx(value, rel=5e-4)) for team, value in zip(teams, exact)}
+    assert found == {
+        team: (played[team], wins[team], pytest.approx(value, rel=5e-4)) for team, value in zip(teams, exact)
+    }
 
 
 def test_duel_ranks_are_pagerank(spark, data_dir):
@@ -76,8 +80,12 @@ def test_duel_ranks_are_pagerank(spark, data_dir):
     for batter, bowler, count in duels:
         weights[index[bowler], index[batter]] = count
     passed_on = np.where(weights.sum(axis=0) > 0, weights, 1.0)
-    exact = np.linalg.solve(np.eye(len(index)) - 0.85 * passed_on / passed_on.sum(axis=0), np.full(len(index), 0.15 / len(index)))
+    exact = np.linalg.solve(
+        np.eye(len(index)) - 0.85 * passed_on / passed_on.sum(axis=0), np.full(len(index), 0.15 / len(index))
+    )
 
     found = {name: (wickets, score) for name, wickets, score in tuples(queries.player_duel_ranks(spark, data_dir))}
-    assert found == {name: (weights[place].sum(), pytest.approx(exact[place], rel=4e-3)) for name, place in index.items()}
+    assert found == {
+        name: (weights[place].sum(), pytest.approx(exact[place], rel=4e-3)) for name, place in index.items()
+    }
     assert sum(score for _, score in found.values()) == pytest.approx(1)
