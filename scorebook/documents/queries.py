@@ -30,6 +30,11 @@ def document_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return census.field_census(landed_files(spark, data_dir))
 
 
+def find_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that repeat another file's match under a new name, which a load would store twice."""
+    return validation.duplicates(parse_documents(landed_files(spark, data_dir)))
+
+
 def flatten_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `matches` row of each loadable file, with the players of the match joined by |."""
     documents = loadable_documents(spark, data_dir).withColumn("match_id", flatten.match_id())

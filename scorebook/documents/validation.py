@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from scorebook.documents.parsing import INVALID_INNINGS
+from scorebook.documents.parsing import INVALID_INNINGS, loadable
+from scorebook.operators.groups import with_group_totals
+from scorebook.warehouse.scratch import checkpointed
 
 
 def verdicts(documents: DataFrame) -> DataFrame:
@@ -38,3 +41,14 @@ def summary(documents: DataFrame) -> DataFrame:
         "coalesce(sum(size(innings)) FILTER (WHERE reason IS NULL), 0) AS innings_kept",
         "coalesce(sum(size(dropped_innings)) FILTER (WHERE reason IS NULL), 0) AS innings_dropped",
     )
+
+
+def duplicates(documents: DataFrame) -> DataFrame:
+    """The loadable files that hold the same match as a file with an earlier name, their `original`.
+
+    Documents are compared as loaded, so layout, key order and ignored fields make no difference.
+    """
+    fingerprint = "sha2(to_json(struct(info, innings)), 256) AS fingerprint"
+    files = checkpointed(loadable(documents).selectExpr("file_name", fingerprint))
+    grouped = with_group_totals(files, ["fingerprint"], original=F.min("file_name"))
+    return grouped.where("file_name <> original").select("file_name", "original")

@@ -48,6 +48,12 @@ def rain_rule_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return rain_rule.rain_rule_targets(data.deliveries, data.matches)
 
 
+def scoring_resources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of an innings' runs still to come, by match type, balls left and wickets lost."""
+    data = open_tables(spark, data_dir)
+    return rain_rule.resource_table(data.deliveries, data.matches)
+
+
 def unusual_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match with a score for how unlike its peers it is, and a flag for the extreme ones."""
     data = open_tables(spark, data_dir)

@@ -70,6 +70,17 @@ def resource_curves(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     return first_per_group(fits, ["match_type"], [F.desc("explained"), "decay", "wicket_power"]).drop("explained")
 
 
+def resource_table(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+    """The learned curves as a look-up table: the share of runs to come, by percent of balls left and wickets lost."""
+    return (
+        resource_curves(deliveries, matches)
+        .selectExpr("*", "explode(sequence(0, 100, 5)) AS percent_left")
+        .selectExpr("*", f"explode(sequence(0, {WICKETS_PER_INNINGS - 1})) AS wickets_lost")
+        .withColumn("resources", F.expr(_resources("percent_left / 100", "wickets_lost")))
+        .drop(*DEFAULT_CURVE)
+    )
+
+
 def rain_rule_targets(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """For each rain-rule match with two innings: the target by these curves, its winner, and whether the record agrees.
 

@@ -42,10 +42,10 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to an aggregate that has one row per key.
+    """Join rows to a table that has one row per key, in a way that lets Spark split a hot key.
 
-    The join is null-safe. That keeps null keys, and it gives the aggregated side a shuffle of its
-    own, without which adaptive execution cannot split a hot key.
+    Adaptive execution does not split a join that shares its partitioning with the step before or
+    after it. A null-safe join never does, and it keeps null keys as well.
     """
     renamed = {key: f"_group_{key}" for key in keys}
     same_group = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))

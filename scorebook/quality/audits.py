@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.documents.flatten import UNKNOWN_TEAM
 from scorebook.functions.cricket import EXTRA_KINDS, INNINGS_KEY, extras_of, is_legal, played_out
+from scorebook.functions.dates import is_dated
 from scorebook.functions.margins import with_margin
-from scorebook.operators.groups import aggregate, join_groups
+from scorebook.operators.groups import aggregate, join_groups, with_group_totals
 from scorebook.reports.innings import innings_totals
 from scorebook.reports.people import rostered_names
 
@@ -42,12 +46,43 @@ def contradictory_deliveries(deliveries: DataFrame) -> DataFrame:
         "negative_runs": F.least("runs_batter", "runs_extras", "runs_total", *extras) < 0,
         "unknown_player_out": F.expr("player_out NOT IN (batter, non_striker)"),
     }
+    return _breaches(deliveries, rules).select("innings_id", "rule", "match_id")
+
+
+def contradictory_matches(matches: DataFrame) -> DataFrame:
+    """One row per match and rule it breaks. Each of these faults quietly distorts the win records."""
+    rules = {
+        "unusable_date": ~is_dated(),
+        "no_opponent": F.col("team_2").isin(F.col("team_1"), UNKNOWN_TEAM),
+        "winner_not_playing": F.expr("outcome_winner NOT IN (team_1, team_2)"),
+        "toss_winner_not_playing": F.expr("toss_winner NOT IN (team_1, team_2)"),
+        "no_outcome": F.expr("outcome_winner IS NULL AND outcome_result IS NULL"),
+        "two_outcomes": F.expr("outcome_winner IS NOT NULL AND outcome_result IS NOT NULL"),
+    }
+    return _breaches(matches, rules).select("match_id", "rule")
+
+
+def _breaches(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """Each row once for every `rule` that it breaks. Sound rows are dropped before any are multiplied."""
     broken = [F.when(breach, rule) for rule, breach in rules.items()]
-    return (
-        deliveries.where(F.coalesce(*broken).isNotNull())
-        .select("innings_id", F.explode(F.array(*broken)).alias("rule"), "match_id")
-        .where("rule IS NOT NULL")
+    faulty = rows.where(F.coalesce(*broken).isNotNull())
+    return faulty.withColumn("rule", F.explode(F.array(*broken))).where("rule IS NOT NULL")
+
+
+def spelling_variants(matches: DataFrame) -> DataFrame:
+    """Values that differ from a more usual one only in case or white space, and so split a report's groups."""
+    values = matches.selectExpr(
+        """stack(7, 'team', team_1, 'team', team_2, 'gender', gender, 'match_type', match_type, 'venue', venue,
+                 'event_name', event_name, 'toss_decision', toss_decision) AS (field, spelling)"""
+    )
+    spellings = aggregate(values.where("spelling IS NOT NULL"), ["field", "spelling"], uses=F.count("*"))
+    families = with_group_totals(
+        spellings.withColumn("plain", F.expr(r"lower(regexp_replace(spelling, r'\s', ''))")),
+        ["field", "plain"],
+        usual_spelling=F.expr("min_by(spelling, struct(-uses, spelling))"),
+        usual_uses=F.max("uses"),
     )
+    return families.where("spelling <> usual_spelling").drop("plain")
 
 
 def irregular_overs(deliveries: DataFrame, matches: DataFrame) -> DataFrame:

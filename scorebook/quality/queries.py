@@ -34,6 +34,16 @@ def audit_delivery_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.contradictory_deliveries(open_tables(spark, data_dir).deliveries)
 
 
+def audit_match_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches whose date, teams, toss or outcome cannot be right."""
+    return audits.contradictory_matches(open_tables(spark, data_dir).matches)
+
+
+def find_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teams, venues and other labels that are stored in a second spelling."""
+    return audits.spelling_variants(open_tables(spark, data_dir).matches)
+
+
 def audit_over_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overs that are too long, too short or numbered twice."""
     data = open_tables(spark, data_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import INNINGS_KEY, in_regular_play, is_bowler_wicket, is_legal, runs_conceded
 from scorebook.functions.rates import per_over
-from scorebook.operators.groups import aggregate, sums
+from scorebook.operators.groups import aggregate, join_groups, sums
 from scorebook.operators.ordered import in_play_order, running_totals
 
 HAT_TRICK = 3
@@ -25,7 +25,7 @@ def scorecards(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """The bowling figures of every innings. A maiden is a whole over that costs its bowler nothing."""
     overs = aggregate(deliveries, [*INNINGS_KEY, "bowler", "over"], **_figures())
     return aggregate(
-        overs.join(matches, "match_id"),
+        join_groups(overs, matches, ["match_id"]),
         [*INNINGS_KEY, "bowler"],
         **sums("legal_balls", "runs_conceded", "wickets"),
         maidens=F.expr("count_if(legal_balls >= balls_per_over AND runs_conceded = 0)"),

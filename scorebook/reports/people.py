@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import each_side, won_by
 from scorebook.functions.dates import match_day
-from scorebook.operators.groups import aggregate, first_per_group, top_per_group
+from scorebook.operators.groups import aggregate, first_per_group, join_groups, top_per_group
 
 
 def rostered_names(match_players: DataFrame, players: DataFrame) -> DataFrame:
     """The roster rows of stored players, with their names: the only link from deliveries to player ids."""
-    return match_players.join(players, "player_id").select("match_id", "team", "player_id", "player_name")
+    return join_groups(match_players, players, ["player_id"]).select("match_id", "team", "player_id", "player_name")
 
 
 def appearances(match_players: DataFrame, matches: DataFrame, players: DataFrame) -> DataFrame:

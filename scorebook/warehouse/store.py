@@ -47,7 +47,7 @@ class TableStore:
         if not self.folder.exists(table.name):
             return table.empty(self.spark).selectExpr("*", "0L AS load_id")
         last = self.last_load()
-        pending = [_load_id(marker) for marker in self.folder.names("_loads/*.pending")]
+        pending = self._pending_loads()
         conditions = [f"load_id BETWEEN {last.get('first_load_id', 0)} AND {last.get('load_id', 0)}"]
         if pending:
             conditions.append(f"load_id NOT IN ({', '.join(map(str, pending))})")
@@ -67,6 +67,20 @@ class TableStore:
         """Like `append`, but all earlier loads of this location stop counting."""
         self._load(rows, notes, replace=True)
 
+    def obsolete_paths(self, table: Table) -> list[str]:
+        """The folders of replaced and broken-off loads, which can be deleted once older readers are done."""
+        last = self.last_load()
+        pending = self._pending_loads()
+        load_ids = (int(name.partition("=")[2]) for name in self.folder.names(f"{table.name}/load_id=*"))
+        return [
+            self.folder.path(f"{table.name}/load_id={load_id}")
+            for load_id in sorted(load_ids)
+            if load_id < last.get("load_id" if load_id in pending else "first_load_id", 0)
+        ]
+
+    def _pending_loads(self) -> list[int]:
+        return [_load_id(marker) for marker in self.folder.names("_loads/*.pending")]
+
     def _load(self, rows: Mapping[Table, DataFrame], notes: Mapping[str, Any], replace: bool) -> None:
         load_id = _load_id(self.folder.last_name("_loads/[0-9]*")) + 1
         first_load_id = load_id if replace else self.last_load().get("first_load_id", 0)

@@ -23,9 +23,12 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
+def _computed(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _computed(rows).columns)))
 
 
 def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence], ordered: bool = False) -> None:
@@ -40,9 +43,9 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence], orde
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_equals_sql(actual: DataFrame, data_dir: str, statement: str) -> None:
+def assert_equals_sql(actual: DataFrame | pa.Table, data_dir: str, statement: str) -> None:
     """The same columns, types and rows; also the same order, if the statement has one."""
-    found, wanted = actual.toArrow(), run_sql(data_dir, statement)
+    found, wanted = _computed(actual), run_sql(data_dir, statement)
     assert found.schema.names == wanted.schema.names
     assert found.schema.types == wanted.schema.types
     assert_rows(found, tuples(wanted), ordered="\nORDER BY" in statement)

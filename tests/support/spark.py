@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,16 @@ def settings_changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+@contextmanager
+def run_side_by_side(queries: Mapping[str, Callable], spark: SparkSession, folder: str) -> Iterator[dict[str, Future]]:
+    """Each query's future result as an Arrow table. Small queries mostly wait, so several run at once."""
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {name: pool.submit(lambda run: run(spark, folder).toArrow(), query) for name, query in queries.items()}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain(mode=mode)

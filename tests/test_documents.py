@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections import Counter
 from functools import cache
@@ -177,6 +178,14 @@ def test_child_rows(spark, folder, query, rows_of):
     assert_rows(query(spark, folder), expected)
 
 
+def test_duplicates(spark, folder):
+    originals, expected = {}, []
+    for name, document in loadable_in(folder).items():
+        original = originals.setdefault(json.dumps([document.info, document.innings], sort_keys=True), name)
+        expected += [(name, original)] * (name != original)
+    assert_rows(queries.find_duplicate_documents(spark, folder), expected)
+
+
 def values_below(value, path):
     kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
     yield path, kinds.get(type(value), "number")

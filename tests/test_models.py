@@ -207,6 +207,15 @@ def test_rain_rule_mostly_agrees_with_the_record_and_beats_raw_totals(spark, lar
     assert decided.agrees.mean() > max(0.75, (by_raw_totals == decided.recorded_winner).mean())
 
 
+def test_resources_fall_with_every_ball_and_wicket(spark, sample_dir):
+    table = queries.scoring_resources(spark, sample_dir).toArrow().to_pandas()
+    assert set(table.match_type) == {"ODI", "T20"}
+    for _, rows in table.groupby("match_type"):
+        grid = rows.pivot(index="percent_left", columns="wickets_lost", values="resources").to_numpy()
+        assert grid[-1, 0] == pytest.approx(1) and not grid[0].any()
+        assert (np.diff(grid, axis=0) >= 0).all() and (np.diff(grid, axis=1) <= 0).all()
+
+
 def test_a_planted_scoring_error_is_the_most_unusual_match(spark, large_dir):
     data = DataFolder(spark, large_dir)
     planted = data.deliveries.where("`over` = 45").first().match_id

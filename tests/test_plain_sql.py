@@ -7,15 +7,22 @@ import pytest
 from scorebook.catalog import ready_made_queries
 from scorebook.plain_sql import plain_sql
 from tests.support.compare import assert_equals_sql
+from tests.support.spark import run_side_by_side
 
 STATED = {name: query for name, query in ready_made_queries().items() if plain_sql(query)}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_sql(spark, data_dir, name):
-    assert_equals_sql(STATED[name](spark, data_dir), data_dir, plain_sql(STATED[name]))
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def folder(request):
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module")
+def results(spark, folder):
+    with run_side_by_side(STATED, spark, folder) as futures:
+        yield futures
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_sql_on_empty_tables(spark, empty_dir, name):
-    assert_equals_sql(STATED[name](spark, empty_dir), empty_dir, plain_sql(STATED[name]))
+def test_query_equals_its_sql(folder, results, name):
+    assert_equals_sql(results[name].result(), folder, plain_sql(STATED[name]))

@@ -50,6 +50,7 @@ def test_a_failed_load_shows_in_no_table(spark, tmp_path):
     store.append({LEFT: spark.range(7, 8)})
     assert_rows(store.read(LEFT), [(0,), (7,)])
     assert_rows(store.read(RIGHT), [(0,)])
+    assert store.obsolete_paths(LEFT) == [store.folder.path("left/load_id=2")]
 
 
 def test_replacing_hides_earlier_loads_but_not_from_their_readers(spark, tmp_path):
@@ -60,6 +61,7 @@ def test_replacing_hides_earlier_loads_but_not_from_their_readers(spark, tmp_pat
     store.append({LEFT: spark.range(2, 3)})
     assert_rows(store.read(LEFT), [(1,), (2,)])
     assert_rows(earlier, [(0,)])
+    assert store.obsolete_paths(LEFT) == [store.folder.path("left/load_id=1")]
 
 
 def test_foreign_files_are_refused_rather_than_hidden(spark, tmp_path):
