@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorebook.operators.groups import first_per_group
-from scorebook.operators.partitions import spread
+from scorebook.operators.scans import spread
 from scorebook.sources.folder import open_file_system
 from scorebook.sources.landings import is_document
 from scorebook.tables import Table

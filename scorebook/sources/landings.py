@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.groups import first_per_group
+from scorebook.operators.scans import first_per_group_in_place
 
 
 def is_document(name: str = "file_name") -> Column:
@@ -13,9 +14,14 @@ def is_document(name: str = "file_name") -> Column:
     return F.expr(f"endswith({name}, '.json') AND NOT contains({name}, '/')")
 
 
+def latest_landings(landings: DataFrame) -> DataFrame:
+    """The latest landing of each name in a Parquet table of landings."""
+    return first_per_group_in_place(landings, ["file_name"], [F.desc("landed_at"), F.desc("file_id")])
+
+
 def current_files(landings: DataFrame) -> DataFrame:
-    """The latest landing of each document, which is what a load would find in the folder."""
-    return first_per_group(landings.where(is_document()), ["file_name"], [F.desc("landed_at"), F.desc("file_id")])
+    """The `latest_landings` of the documents, which is what a load would find in the folder."""
+    return latest_landings(landings.where(is_document()))
 
 
 def distinct_landings(landings: DataFrame) -> DataFrame:
@@ -28,5 +34,6 @@ def first_files(files: DataFrame, count: int) -> DataFrame:
 
     The last chosen name becomes a plain filter, which lets the scan skip the other files unread.
     """
-    last_name = files.select("file_name").orderBy("file_name").limit(count).agg(F.max("file_name")).first()[0]
+    names = files.select("file_name").where(is_document())
+    last_name = names.orderBy("file_name").limit(count).agg(F.max("file_name")).first()[0]
     return files.where(F.col("file_name") <= F.lit(last_name))

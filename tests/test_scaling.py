@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from scorebook.catalog import ready_made_queries
+from scorebook.operators import scans
 from scorebook.operators.groups import with_group_totals
 from scorebook.operators.ordered import Ordering, collapse_stretches, running_totals
 from scorebook.operators.sampling import stratified_sample
@@ -71,6 +72,20 @@ def test_a_trial_run_opens_only_the_chosen_files(spark, tmp_path):
         assert_rows(first_files(read_folder(spark, folder), 1).select("file_name", "body"), [("a.json", "{}")])
 
 
+@pytest.mark.parametrize("most_bitmaps, in_place", [(scans.MAX_BROADCAST_BITMAPS, True), (1, False)])
+def test_wide_rows_are_chosen_in_place_only_below_the_size_limit(spark, tmp_path, monkeypatch, most_bitmaps, in_place):
+    monkeypatch.setattr(scans, "MAX_BROADCAST_BITMAPS", most_bitmaps)
+    files = spark.sparkContext.defaultParallelism
+    rows = spark.range(40_000 * files, numPartitions=files).selectExpr("hash(id) % 9000 AS key", "id % 5 AS version")
+    rows.selectExpr("*", "concat(key, '/', version) AS body").write.parquet(str(tmp_path / "log"))
+    scan = spark.read.parquet(str(tmp_path / "log")).where("key <> 0")
+
+    latest = scans.first_per_group_in_place(scan, ["key"], [F.desc("version")])
+    expected = [(key, version, f"{key}/{version}") for key, version in tuples(scan.groupBy("key").max("version"))]
+    assert_rows(latest, expected)
+    assert ("BroadcastHashJoin" in plan_of(latest)) == in_place
+
+
 def test_running_totals_equal_a_window_but_split_a_hot_key(skewed):
     totals = running_totals(skewed, IN_BLOCKS, total=F.expr("id % 7 - 3"))
     so_far = Window.partitionBy("key").orderBy("id")
