@@ -11,7 +11,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.documents import flatten
@@ -32,7 +32,7 @@ from scorebook.tables import (
     REPLACED_MATCHES,
     Table,
 )
-from scorebook.warehouse.scratch import temporary_location, written
+from scorebook.warehouse.scratch import staged
 from scorebook.warehouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -119,29 +119,19 @@ def store_documents(documents: DataFrame, warehouse: Warehouse, with_officials:
             "slot": F.monotonically_increasing_id(),
         }
     )
-    with temporary_location(warehouse.spark, "load") as staging:
-        # Once written, the slots can no longer change when a task is retried.
-        staged = written(documents, staging)
-        found = staged.selectExpr(
-            "count_if(reason IS NULL) AS loaded",
-            f"count_if(reason <> '{ALREADY_LOADED}') AS rejected",
-            f"count_if(reason = '{ALREADY_LOADED}') AS already_loaded",
-            "count_if(reason IS NULL AND is_revision) AS revisions",
-            f"max({_TASK}) + 1 AS tasks",
-            f"max({_PLACE_IN_TASK}) + 1 AS files_per_task",
-            "max(deliveries) AS ids_per_file",
-        ).first()
-
+    # Once they are staged, the slots can no longer change when a task is retried.
+    with staged(documents, "load") as parsed:
+        found = _take_stock(parsed)
         highest_id = warehouse.highest_innings_id()
-        rows = {REJECTS: _new_rejects(staged, warehouse)}
+        rows = {REJECTS: _new_rejects(parsed, warehouse)}
         if found.loaded:
             # Each file gets a range of delivery ids of its own, which needs no sort and no shuffle.
             file_number = f"{_TASK} * {found.files_per_task} + {_PLACE_IN_TASK}"
             ids_before = F.expr(f"{highest_id} + ({file_number}) * {found.ids_per_file}")
-            rows |= _match_tables(loadable(staged).withColumn("ids_before", ids_before), warehouse, with_officials)
+            rows |= _match_tables(loadable(parsed).withColumn("ids_before", ids_before), warehouse, with_officials)
             highest_id += found.tasks * found.files_per_task * found.ids_per_file
         if found.revisions:
-            rows[REPLACED_MATCHES] = loadable(staged).where("is_revision").hint("rebalance")
+            rows[REPLACED_MATCHES] = loadable(parsed).where("is_revision").hint("rebalance")
         if found.loaded or found.rejected:
             warehouse.append(stamped(rows), highest_innings_id=highest_id)
 
@@ -162,6 +152,19 @@ def unseen_players(documents: DataFrame, players: DataFrame) -> DataFrame:
     return offered.join(players, "player_id", "left_anti")
 
 
+def _take_stock(documents: DataFrame) -> Row:
+    """The counts for the report, and the sizes from which the delivery ids are laid out."""
+    return documents.selectExpr(
+        "count_if(reason IS NULL) AS loaded",
+        f"count_if(reason <> '{ALREADY_LOADED}') AS rejected",
+        f"count_if(reason = '{ALREADY_LOADED}') AS already_loaded",
+        "count_if(reason IS NULL AND is_revision) AS revisions",
+        f"max({_TASK}) + 1 AS tasks",
+        f"max({_PLACE_IN_TASK}) + 1 AS files_per_task",
+        "max(deliveries) AS ids_per_file",
+    ).first()
+
+
 def _match_tables(accepted: DataFrame, warehouse: Warehouse, with_officials: bool) -> dict[Table, DataFrame]:
     """The rows of the accepted documents. The small tables are rebalanced into files of a useful size."""
     deliveries = flatten.delivery_rows(accepted, "match_id", "ids_before")

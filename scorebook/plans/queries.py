@@ -25,7 +25,7 @@ from scorebook.sources.archives import ARCHIVE_MEMBERS, unpack
 from scorebook.sources.export import DataFolder, open_tables
 from scorebook.sources.landings import distinct_landings, is_document
 from scorebook.tables import INNINGS, MATCH_PLAYERS, MATCH_SOURCES, MATCHES, OFFICIALS, PLAYERS, REJECTS
-from scorebook.warehouse.scratch import new_location, temporary_location, written
+from scorebook.warehouse.scratch import new_location, staged, temporary_location
 from scorebook.warehouse.warehouse import Warehouse
 
 LOAD_COLUMNS = ("file_name", "date", "team_1", "team_2", "roster_rows", "deliveries", "runs", "wickets")
@@ -150,9 +150,8 @@ def extract_officials(spark: SparkSession, data_dir: str, location: str | None =
             "struct(info.officials) AS info"
         )
     )
-    with temporary_location(spark, "officials") as path:
-        staged = written(documents.hint("rebalance"), path)
-        warehouse.append(stamped({OFFICIALS: flatten.official_rows(staged, "match_id"), MATCH_SOURCES: staged}))
+    with staged(documents.hint("rebalance"), "officials") as panels:
+        warehouse.append(stamped({OFFICIALS: flatten.official_rows(panels, "match_id"), MATCH_SOURCES: panels}))
     return warehouse.officials.join(warehouse.read(MATCH_SOURCES), "match_id").select(
         "file_name", "official_name", "role"
     )

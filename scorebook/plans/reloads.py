@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scorebook.operators.groups import aggregate, with_group_totals
 from scorebook.tables import INNINGS, MATCH_PLAYERS, MATCHES, OFFICIALS, Table
 from scorebook.warehouse.access import CoreTables
-from scorebook.warehouse.scratch import temporary_location, written
+from scorebook.warehouse.scratch import staged
 from scorebook.warehouse.warehouse import Warehouse
 
 MATCH_TABLES = (MATCHES, INNINGS, MATCH_PLAYERS, OFFICIALS)
@@ -57,8 +57,7 @@ def write_without_copies(source: CoreTables, target: Warehouse, tables: Iterable
     next load from bringing a removed copy back.
     """
     target.require_unused()
-    with temporary_location(source.spark, "copies") as path:
-        copies = written(find_copies(source), path)
+    with staged(find_copies(source), "copies") as copies:
         rows = {table: source.read(table) for table in tables or source.tables}
         for table in MATCH_TABLES:
             rows[table] = source.read(table).join(copies, "match_id", "left_anti")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from scorebook.operators.sampling import stratified_sample
 from scorebook.tables import INNINGS, MATCHES, Table
 from scorebook.warehouse.access import CoreTables
-from scorebook.warehouse.scratch import temporary_location, written
+from scorebook.warehouse.scratch import staged
 from scorebook.warehouse.warehouse import Warehouse
 
 STRATA = ("gender", "match_type")
@@ -18,7 +18,6 @@ def write_sample(source: CoreTables, target: Warehouse, share: float = 0.1, seed
     """Fill a new warehouse with that share of the matches of each gender and type, and all their deliveries."""
     target.require_unused()
     drawn = stratified_sample(source.matches.select("match_id", *STRATA), STRATA, "match_id", share, seed)
-    with temporary_location(source.spark, "sample") as path:
-        chosen = written(drawn, path)
+    with staged(drawn, "sample") as chosen:
         rows = {table: source.read(table).join(chosen, "match_id", "left_semi") for table in (MATCHES, INNINGS)}
         target.append({**rows, SAMPLE_WEIGHTS: chosen})

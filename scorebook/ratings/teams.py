@@ -11,7 +11,7 @@ from scorebook.functions.cricket import has_single_winner, won_by
 from scorebook.functions.dates import is_dated, match_day
 from scorebook.operators.fixed_point import solve
 from scorebook.operators.groups import aggregate, join_groups, sums
-from scorebook.warehouse.scratch import checkpointed, temporary_location, written
+from scorebook.warehouse.scratch import checkpointed, staged
 
 INITIAL_RATING = 1500
 # A lead of this many points makes a win ten times as likely as a loss.
@@ -40,8 +40,10 @@ def elo_ratings(matches: DataFrame) -> DataFrame:
     All matches of a quarter use the ratings from its start, so a quarter is one parallel step.
     """
     dated = matches.where(is_dated()).withColumn("period", F.year(match_day()) * 4 + F.quarter(match_day()) - 1)
-    with temporary_location(matches.sparkSession, "elo") as path:
-        meetings = written(_meetings(dated, "period").hint("rebalance", "period").sortWithinPartitions("period"), path)
+    # In this order, a quarter's step reads only that quarter's part of the files.
+    by_period = _meetings(dated, "period").hint("rebalance", "period").sortWithinPartitions("period")
+    with staged(by_period, "meetings") as meetings:
+        # Years have four digits, so there are fewer than 40,000 quarters.
         periods = sorted(row.period for row in meetings.select("period").distinct().collect())
         no_history = F.expr("cast(array() AS array<struct<period: int, played: bigint, rating: double>>)")
         ratings = meetings.select(*TEAM).distinct().withColumn("rating", F.lit(float(INITIAL_RATING)))

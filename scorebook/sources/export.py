@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorebook.sources.loads import stream_loaded_rows
 from scorebook.tables import ARCHIVES, CORE_TABLES, LANDINGS, MATCHES, Table
 from scorebook.warehouse.access import CoreTables
 from scorebook.warehouse.folder import Folder, escape_glob
@@ -49,3 +50,9 @@ def open_tables(spark: SparkSession, location: str) -> CoreTables:
     """The five tables at a location, whether it is a warehouse or a data folder."""
     warehouse = Warehouse(spark, location)
     return warehouse if warehouse.folder.exists(MATCHES.name) else DataFolder(spark, location)
+
+
+def open_stream(spark: SparkSession, location: str, table: Table) -> DataFrame:
+    """A table of a warehouse or a data folder, as a stream."""
+    tables = open_tables(spark, location)
+    return stream_loaded_rows(tables, table) if isinstance(tables, Warehouse) else tables.read_stream(table)

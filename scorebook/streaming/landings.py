@@ -11,6 +11,7 @@ from scorebook.operators.groups import aggregate, first_per_group, sums
 from scorebook.sources.landings import distinct_landings, is_document
 from scorebook.streaming.sink import start_loads
 from scorebook.tables import Table
+from scorebook.warehouse.scratch import staged
 from scorebook.warehouse.store import TableStore
 
 WINDOW_LENGTH = "28 days"
@@ -63,21 +64,20 @@ def keep_reject_rates(landings: DataFrame, location: str, every: str | None = No
 
     def load(batch: DataFrame, batch_id: int) -> None:
         unseen = distinct_landings(batch).join(store.read(CHECKED_LANDINGS), list(CHECKED_LANDINGS.key), "left_anti")
-        verdicts = parse_documents(unseen).select("file_name", "file_id", "landed_at", "reason").persist()
-        counts = aggregate(
-            verdicts,
-            [F.window("landed_at", WINDOW_LENGTH, WINDOW_STEP, FIRST_MONDAY)],
-            landings=F.count("*"),
-            rejected=F.count("reason"),
-        ).withColumn("window_start", F.expr("date_from_unix_date(int(unix_seconds(window.start) div 86400))"))
-        try:
-            store.append({WINDOW_COUNTS: counts, CHECKED_LANDINGS: verdicts.hint("rebalance")}, batch_id=batch_id)
-        finally:
-            verdicts.unpersist()
+        checked = parse_documents(unseen).select("file_name", "file_id", "landed_at", "reason")
+        with staged(checked.hint("rebalance"), "verdicts") as verdicts:
+            store.append({WINDOW_COUNTS: _window_counts(verdicts), CHECKED_LANDINGS: verdicts}, batch_id=batch_id)
 
     return start_loads(landings, store, load, every)
 
 
+def _window_counts(verdicts: DataFrame) -> DataFrame:
+    window = F.window("landed_at", WINDOW_LENGTH, WINDOW_STEP, FIRST_MONDAY)
+    counts = aggregate(verdicts, [window], landings=F.count("*"), rejected=F.count("reason"))
+    # Casting the start to a date would use the session's time zone.
+    return counts.withColumn("window_start", F.expr("date_from_unix_date(int(unix_seconds(window.start) div 86400))"))
+
+
 def read_reject_rates(spark: SparkSession, location: str) -> DataFrame:
     """The share of landings that could not be loaded, for each window of `keep_reject_rates`."""
     windows = aggregate(

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scorebook.streaming.sink import start_loads
 from scorebook.tables import Table
+from scorebook.warehouse.scratch import staged
 from scorebook.warehouse.store import TableStore
 
 MAX_GAP = timedelta(hours=1)
@@ -40,21 +41,15 @@ def pair_deliveries(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         new_deliveries = EARLY_DELIVERIES.conform(batch.where("innings_id IS NOT NULL"))
-        new_matches = ARRIVED_MATCHES.conform(batch.where("innings_id IS NULL")).persist()
-        all_matches = new_matches.union(store.read(ARRIVED_MATCHES))
-        released = store.read(EARLY_DELIVERIES).join(new_matches, "match_id")
-        pairs = new_deliveries.join(all_matches, "match_id").union(released)
-        rows = {
-            PAIRS: pairs.where(close_enough),
-            EARLY_DELIVERIES: new_deliveries.join(all_matches, "match_id", "left_anti").hint("rebalance"),
-            ARRIVED_MATCHES: new_matches.hint("rebalance"),
-        }
-        try:
-            # Filling the cache first gives the planner the true size of the matches.
-            new_matches.count()
+        with staged(ARRIVED_MATCHES.conform(batch.where("innings_id IS NULL")), "matches") as new_matches:
+            all_matches = new_matches.union(store.read(ARRIVED_MATCHES))
+            released = store.read(EARLY_DELIVERIES).join(new_matches, "match_id")
+            rows = {
+                PAIRS: new_deliveries.join(all_matches, "match_id").union(released).where(close_enough),
+                EARLY_DELIVERIES: new_deliveries.join(all_matches, "match_id", "left_anti").hint("rebalance"),
+                ARRIVED_MATCHES: new_matches,
+            }
             store.append(rows, batch_id=batch_id)
-        finally:
-            new_matches.unpersist()
 
     return start_loads(arrivals, store, load, every)
 

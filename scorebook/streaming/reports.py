@@ -18,6 +18,7 @@ from scorebook.reports.innings import score_line
 from scorebook.reports.teams import yearly_records
 from scorebook.streaming.sink import LiveTable
 from scorebook.tables import Table
+from scorebook.warehouse.access import CoreTables
 
 RECENT_BALLS = 12
 
@@ -66,17 +67,21 @@ def read_win_records(spark: SparkSession, location: str) -> DataFrame:
 
 
 def keep_strike_rates(
-    deliveries: DataFrame, matches: DataFrame, location: str, every: str | None = None
+    deliveries: DataFrame, tables: CoreTables, location: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep every batter's yearly strike rate current from a stream of deliveries and a fixed table of matches."""
-    years = matches.select("match_id", match_year().alias("year"))
+    """Keep every batter's yearly strike rate current from a stream of deliveries.
+
+    Each batch looks up its matches in `tables` afresh; a delivery whose match is not there is left out.
+    """
+
+    def summarise(batch: DataFrame) -> DataFrame:
+        return batting_by(batch, tables.matches.withColumn("year", match_year()), *STRIKE_RATES.key)
 
     def merge(totals: DataFrame) -> DataFrame:
         merged = aggregate(totals, STRIKE_RATES.key, **sums("balls_faced", "runs_scored"))
         return merged.withColumn("strike_rate", rounded_per_hundred("runs_scored", "balls_faced"))
 
-    table = LiveTable(deliveries.sparkSession, location, STRIKE_RATES)
-    return table.accumulate(deliveries, lambda batch: batting_by(batch, years, *STRIKE_RATES.key), merge, every)
+    return LiveTable(deliveries.sparkSession, location, STRIKE_RATES).accumulate(deliveries, summarise, merge, every)
 
 
 def read_strike_rates(spark: SparkSession, location: str) -> DataFrame:

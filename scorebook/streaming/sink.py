@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scorebook.operators.groups import first_per_group, join_groups
 from scorebook.tables import Table
+from scorebook.warehouse.scratch import staged
 from scorebook.warehouse.store import TableStore
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -77,12 +78,10 @@ class LiveTable:
         """
 
         def load(batch: DataFrame, batch_id: int) -> None:
-            summary = summarise(batch).persist()
-            try:
-                touched = join_groups(self.store.read_with_load_id(self.table), summary, self.table.key, "left_semi")
-                self._store_changes(merge(summary.union(self._latest(touched).select(*summary.columns))), batch_id)
-            finally:
-                summary.unpersist()
+            stored = self.store.read_with_load_id(self.table)
+            with staged(summarise(batch), self.table.name) as summary:
+                touched = self._latest(join_groups(stored, summary, self.table.key, "left_semi"))
+                self._store_changes(merge(summary.union(touched.select(*summary.columns))), batch_id)
 
         return start_loads(stream, self.store, load, every)
 

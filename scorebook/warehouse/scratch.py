@@ -52,3 +52,10 @@ def written(rows: DataFrame, path: str) -> DataFrame:
     """
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+
+
+@contextmanager
+def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """`rows`, `written` to a temporary location."""
+    with temporary_location(rows.sparkSession, label) as path:
+        yield written(rows, path)

@@ -59,6 +59,12 @@ class TableStore:
         marker = self.folder.last_name("_loads/*.json")
         return json.loads(self.folder.read_text(f"_loads/{marker}")) if marker else {}
 
+    def stream_load_ids(self) -> DataFrame:
+        """A stream of the `load_id` of each load, as it becomes complete."""
+        # As a pattern, the path need not exist before the first load.
+        records = f"{escape_glob(self.folder.uri)}/{{_loads}}"
+        return self.spark.readStream.json(records, schema="load_id bigint", pathGlobFilter="*.json")
+
     def append(self, rows: Mapping[Table, DataFrame], **notes: Any) -> None:
         """Add rows to several tables as one load. `notes` are kept for `last_load`."""
         self._load(rows, notes, replace=False)
@@ -78,16 +84,21 @@ class TableStore:
             if load_id < last.get("load_id" if load_id in pending else "first_load_id", 0)
         ]
 
+    def _last_started_load(self) -> int:
+        return _load_id(self.folder.last_name("_loads/[0-9]*"))
+
     def _pending_loads(self) -> list[int]:
         return [_load_id(marker) for marker in self.folder.names("_loads/*.pending")]
 
     def _load(self, rows: Mapping[Table, DataFrame], notes: Mapping[str, Any], replace: bool) -> None:
-        load_id = _load_id(self.folder.last_name("_loads/[0-9]*")) + 1
+        load_id = self._last_started_load() + 1
         first_load_id = load_id if replace else self.last_load().get("first_load_id", 0)
         record = {**notes, "load_id": load_id, "first_load_id": first_load_id}
         marker = f"_loads/{load_id:010d}"
         self.folder.create_text(f"{marker}.pending", json.dumps(record))
         self._write_all(rows, load_id)
+        if self._last_started_load() != load_id:
+            raise RuntimeError(f"another writer has taken over {self.folder.uri}")
         self.folder.rename(f"{marker}.pending", f"{marker}.json")
 
     def _write_all(self, rows: Mapping[Table, DataFrame], load_id: int) -> None:

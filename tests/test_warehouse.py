@@ -64,6 +64,17 @@ def test_replacing_hides_earlier_loads_but_not_from_their_readers(spark, tmp_pat
     assert store.obsolete_paths(LEFT) == [store.folder.path("left/load_id=1")]
 
 
+def test_a_writer_that_was_overtaken_cannot_complete(spark, tmp_path):
+    class Stalled(TableStore):
+        def _write_all(self, rows, load_id):
+            TableStore(spark, tmp_path).append({LEFT: spark.range(1)})
+            super()._write_all(rows, load_id)
+
+    with pytest.raises(RuntimeError, match="another writer"):
+        Stalled(spark, tmp_path).append({LEFT: spark.range(5)})
+    assert_rows(TableStore(spark, tmp_path).read(LEFT), [(0,)])
+
+
 def test_foreign_files_are_refused_rather_than_hidden(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "left"))
     with pytest.raises(ValueError, match="no load wrote"):
