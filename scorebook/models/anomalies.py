@@ -9,7 +9,7 @@ from scorebook.functions.cricket import extras_of, is_bowler_wicket, is_dismissa
 from scorebook.operators.groups import aggregate, with_group_totals
 from scorebook.warehouse.scratch import checkpointed
 
-# A deviation this large happens by chance in fewer than one match in ten thousand.
+# In standard deviations; far beyond what chance gives, even with a dozen signals per match.
 UNUSUAL_SCORE = 4.5
 # Turns the median size of normal deviations into their standard deviation.
 MEDIAN_TO_DEVIATION = 1.4826
@@ -60,6 +60,4 @@ def unusual_matches(deliveries: DataFrame, matches: DataFrame, threshold: float
         ["match_id", "match_type", "deliveries"],
         top=F.expr("max(struct(deviation / spread AS score, signal, share, usual_share))"),
     )
-    return strongest.select(
-        "match_id", "match_type", "deliveries", "top.*", (F.col("top.score") >= threshold).alias("is_unusual")
-    )
+    return strongest.select("*", "top.*").drop("top").withColumn("is_unusual", F.col("score") >= threshold)

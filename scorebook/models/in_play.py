@@ -19,6 +19,7 @@ def _log(amount: str) -> str:
 _PRESSURE = f"({_log('runs_needed')} - {_log('balls_left')})"
 _SHARE_BOWLED = "least(bowled / greatest(scheduled_balls, 1), 1)"
 
+CHASE_STATE = ("runs_needed", "balls_left", "wickets_left", "scheduled_balls", "scored", "bowled")
 CHASE_FEATURES = (
     _PRESSURE,
     f"{_PRESSURE} * {_log('balls_left')}",
@@ -51,11 +52,7 @@ def chase_win_probability(deliveries: DataFrame, matches: DataFrame, cutoff: str
     chasers = innings_totals(second_innings).select("match_id", "team")
     overs = aggregate(second_innings, ["match_id", "over"], innings_id=F.max("innings_id"), **score_line())
     examples = chase_states(overs, deliveries, decided.join(chasers, "match_id")).selectExpr(
-        "match_id",
-        "`over`",
-        "outcome_winner = team AS chaser_won",
-        "is_training",
-        *("runs_needed", "balls_left", "wickets_left", "scheduled_balls", "scored", "bowled"),
+        "match_id", "`over`", "outcome_winner = team AS chaser_won", "is_training", *CHASE_STATE
     )
     return predict_chance(examples, "chaser_won", CHASE_FEATURES).selectExpr(
         "match_id", "`over`", "chaser_won", "prediction AS win_probability"

@@ -31,6 +31,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 
         merges = []
         while not edges.isEmpty():
+            # A hash is both a node's lot in this pass and the merged node's name in the next.
             both_ways = edges.selectExpr(
                 "explode(array(node, other)) AS node", "least(md5(node), md5(other)) AS leader"
             )

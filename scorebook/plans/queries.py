@@ -145,16 +145,12 @@ def merge_new_players(spark: SparkSession, data_dir: str, location: str | None =
 def extract_officials(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write the `officials` table alone; one row per file, official and role."""
     warehouse = _warehouse(spark, location)
-    documents = loadable_documents(spark, data_dir).select(
-        "file_name", "file_id", "landed_at", flatten.match_id().alias("match_id"), F.expr(
-            "struct(info.officials) AS info"
-        )
-    )
-    with staged(documents.hint("rebalance"), "officials") as panels:
+    documents = loadable_documents(spark, data_dir).withColumn("match_id", flatten.match_id())
+    needed = documents.selectExpr("match_id", "file_name", "file_id", "landed_at", "struct(info.officials) AS info")
+    with staged(needed.hint("rebalance"), "officials") as panels:
         warehouse.append(stamped({OFFICIALS: flatten.official_rows(panels, "match_id"), MATCH_SOURCES: panels}))
-    return warehouse.officials.join(warehouse.read(MATCH_SOURCES), "match_id").select(
-        "file_name", "official_name", "role"
-    )
+    named = warehouse.officials.join(warehouse.read(MATCH_SOURCES), "match_id")
+    return named.select("file_name", "official_name", "role")
 
 
 def remove_reloaded_matches(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

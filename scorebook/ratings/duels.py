@@ -22,21 +22,16 @@ def duel_ranks(deliveries: DataFrame) -> DataFrame:
     same factor, so it is enough to scale them to a sum of 1 at the end.
     """
     wickets = deliveries.where(is_bowler_wicket()).where("player_out IS NOT NULL")
-    duels = checkpointed(
-        aggregate(
-            wickets.selectExpr("player_out AS source", "bowler AS target"), ["source", "target"], wickets=F.count("*")
-        )
-    )
+    ends = wickets.selectExpr("player_out AS source", "bowler AS target")
+    duels = checkpointed(aggregate(ends, ["source", "target"], wickets=F.count("*")))
     players = aggregate(
         duels.selectExpr("stack(2, source, 0L, target, wickets) AS (node, wickets)"), ["node"], wickets=F.sum("wickets")
     )
-    links = with_group_totals(duels, ["source"], dismissals=F.sum("wickets")).withColumn(
-        "weight", F.expr(f"{DAMPING}D * wickets / dismissals")
-    )
+    links = with_group_totals(duels, ["source"], dismissals=F.sum("wickets"))
+    links = links.withColumn("weight", DAMPING * F.col("wickets") / F.col("dismissals"))
     # With a base of 1, the largest change bounds every value's relative error. Scaling can double it.
     nodes = players.selectExpr("node", "1D AS base", f"{1 / (1 - DAMPING)}D AS start")
     solved = solve(nodes, links, F.max("change") <= SCORE_TOLERANCE / 2)
     total = solved.agg(F.sum("value")).first()[0] or 1.0
-    return players.join(solved, "node").select(
-        F.col("node").alias("name"), "wickets", (F.col("value") / total).alias("score")
-    )
+    scores = solved.withColumn("score", F.col("value") / total)
+    return players.join(scores, "node").selectExpr("node AS name", "wickets", "score")

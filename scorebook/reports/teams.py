@@ -100,6 +100,10 @@ def biggest_victories(matches: DataFrame, places: int = 10) -> DataFrame:
     return widest.selectExpr(*keys, "place", "match_id", "outcome_winner AS winner", "margin")
 
 
+def _run_rate_where(condition: str) -> Column:
+    return per_over(f"sum(runs) FILTER (WHERE {condition})", f"sum(balls) FILTER (WHERE {condition})")
+
+
 def event_standings(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     """A league table per event, season and gender. A tie, draw or no-result shares the points.
 
@@ -130,8 +134,7 @@ def event_standings(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     rates = aggregate(
         contested.where("NOT outcome_result <=> 'no result'").join(scores, "match_id").select("*", each_side()),
         [*table, "team"],
-        net_run_rate=per_over(*(f"sum({amount}) FILTER (WHERE batting_team = team)" for amount in ("runs", "balls")))
-        - per_over(*(f"sum({amount}) FILTER (WHERE batting_team <> team)" for amount in ("runs", "balls"))),
+        net_run_rate=_run_rate_where("batting_team = team") - _run_rate_where("batting_team <> team"),
     )
     return join_groups(records.join(rates, [*table, "team"], "left"), places, [*table, "points"])
 

@@ -27,6 +27,8 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 # A recursive lookup stops Spark from taking a subfolder like year=2019 for a partition.
 _SCAN_OPTIONS = {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
 _SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
+# Spark takes the first kind for hidden files, and Hadoop cannot open the second.
+_UNSCANNABLE_NAME = "^[._]|:"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -56,7 +58,7 @@ def stream_folder(spark: SparkSession, location: str, files_per_batch: int) -> D
 
 
 def read_overlooked(spark: SparkSession, location: str) -> DataFrame | None:
-    """The documents that Spark's file scans pass over: empty ones and names starting with _ or a dot.
+    """The documents that Spark's file scans cannot read: empty ones, and names like _1.json or a:b.json.
 
     They are rare, so the usual result is None.
     """
@@ -81,7 +83,7 @@ def _list_documents(uri: str) -> list[fs.FileInfo]:
 
 
 def _read_overlooked(spark: SparkSession, uri: str, listing: list[fs.FileInfo]) -> DataFrame | None:
-    found = [entry for entry in listing if entry.size == 0 or entry.base_name[0] in "._"]
+    found = [entry for entry in listing if entry.size == 0 or re.search(_UNSCANNABLE_NAME, entry.base_name)]
     if not found:
         return None
 
@@ -96,7 +98,7 @@ def _read_overlooked(spark: SparkSession, uri: str, listing: list[fs.FileInfo])
     names = spark.createDataFrame(pa.table({"file_name": [entry.base_name for entry in found], "landed_at": times}))
     if any(entry.size for entry in found):
         return _as_files(names.mapInArrow(read_contents, "file_name string, landed_at timestamp, content binary"))
-    return _as_files(names.selectExpr("*", "binary('') AS content"))
+    return _as_files(names.coalesce(1).selectExpr("*", "binary('') AS content"))
 
 
 def _top_level(scan: DataFrame, uri: str) -> DataFrame:
@@ -104,7 +106,8 @@ def _top_level(scan: DataFrame, uri: str) -> DataFrame:
     depth = re.sub(_SCHEME_AND_HOST, "", uri).count("/") + 1
     is_top_level = f"regexp_count(regexp_replace(_metadata.file_path, '{_SCHEME_AND_HOST}', ''), '/') = {depth}"
     file_name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
-    return _as_files(scan.where(is_top_level).selectExpr(file_name, "modificationTime AS landed_at", "content"))
+    named = scan.where(is_top_level).selectExpr(file_name, "modificationTime AS landed_at", "content")
+    return _as_files(named.where(f"file_name NOT RLIKE '{_UNSCANNABLE_NAME}'"))
 
 
 def _as_files(contents: DataFrame) -> DataFrame:

@@ -47,11 +47,13 @@ def watch_folder(
 def load_in_chunks(
     folder: str, warehouse: Warehouse, chunk_size: int = CHUNK_SIZE, *, with_officials: bool = False
 ) -> LoadReport:
-    """Load all files that have arrived since the last run, or resume one that was stopped, and then return."""
+    """Load all files that have arrived since the last run, or resume one that was stopped, and then return.
+
+    The few files that a stream cannot see, such as empty ones, make up a last chunk.
+    """
     reports: list[LoadReport] = []
-    watch_folder(
-        folder, warehouse, chunk_size, with_officials=with_officials, on_chunk=reports.append
-    ).awaitTermination()
+    stream = watch_folder(folder, warehouse, chunk_size, with_officials=with_officials, on_chunk=reports.append)
+    stream.awaitTermination()
     overlooked = read_overlooked(warehouse.spark, folder)
     if overlooked is not None:
         reports.append(load_files(overlooked, warehouse, with_officials=with_officials))

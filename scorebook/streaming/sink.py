@@ -92,8 +92,7 @@ class LiveTable:
         if (batch_id + 1) % BATCHES_PER_SNAPSHOT:
             self.store.append({self.table: changes}, batch_id=batch_id)
         else:
-            newest = self.table.conform(changes).withColumn(
-                "load_id", F.lit(self.store.last_load().get("load_id", 0) + 1)
-            )
+            next_load = self.store.last_load().get("load_id", 0) + 1
+            newest = self.table.conform(changes).withColumn("load_id", F.lit(next_load))
             snapshot = self._latest(newest.unionByName(self.store.read_with_load_id(self.table)))
             self.store.replace({self.table: snapshot}, batch_id=batch_id)

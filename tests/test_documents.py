@@ -27,6 +27,7 @@ from tests.support.documents import (
 )
 from tests.support.spark import plan_of, settings_changed
 
+# Made-up faults, by the reason that each must be given.
 REJECTED = {
     "malformed_document": [MATCH_TEXT[:-1], f"[{MATCH_TEXT}]", changed({"info": None}), changed({"innings.1": 5})],
     "missing_teams_or_dates": [changed({"info": ABSENT}), changed({"info.teams": []}), changed({"info.dates": ABSENT})],

@@ -12,6 +12,7 @@ from scorebook.plans.load import LoadReport, load_files, load_folder, load_zip_f
 from scorebook.plans.revisions import apply_revisions
 from scorebook.quality import constraints
 from scorebook.sources import archives
+from scorebook.sources.folder import read_folder
 from scorebook.streaming.chunks import load_in_chunks
 from scorebook.tables import LANDINGS, MATCH_SOURCES, REJECTS
 from scorebook.warehouse.warehouse import Warehouse
@@ -47,6 +48,13 @@ def test_folder_load_is_complete_consistent_and_repeatable(spark, odd_dir, tmp_p
     assert constraints.null_counts(warehouse).where("null_rows > 0 OR total_rows = 0").isEmpty()
 
 
+def test_any_file_name_is_read_whole_or_in_chunks(spark, tmp_path):
+    names = ["é.json", "at 10:30.json", "back\\slash.json", "two\nlines.json", "#?%.json", ".json"]
+    folder = write_files(tmp_path / "inbox", dict.fromkeys(names, MATCH_TEXT))
+    assert_rows(read_folder(spark, folder).select("file_name", "body"), [(name, MATCH_TEXT) for name in names])
+    assert load_in_chunks(folder, Warehouse(spark, tmp_path / "warehouse")) == LoadReport(loaded=len(names))
+
+
 def test_an_empty_folder_gives_empty_tables(spark, tmp_path):
     folder = write_files(tmp_path / "inbox", {})
     assert load_folder(spark, folder, tmp_path / "whole") == LoadReport()
