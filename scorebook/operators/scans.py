@@ -1,4 +1,4 @@
-"""Operators for file scans whose rows are wide and costly, such as whole documents."""
+"""Choosing among wide rows, such as whole documents, without moving them."""
 
 from __future__ import annotations
 
@@ -13,20 +13,11 @@ from scorebook.operators.groups import aggregate, first_per_group
 MAX_BROADCAST_BITMAPS = 65_536
 
 
-def _cores(scan: DataFrame) -> int:
-    return scan.sparkSession.sparkContext.defaultParallelism
-
-
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a file scan. A scan that already does so is not shuffled."""
-    return scan if scan.rdd.getNumPartitions() >= _cores(scan) else scan.repartition(_cores(scan), key)
-
-
 def first_per_group_in_place(scan: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """`first_per_group` for a Parquet scan, without sorting or shuffling its wide columns.
 
     The winners are chosen from the key and order columns alone, and broadcast as one bit per row.
-    The rows are shuffled after all if that would be too much, or if the scan cannot occupy all cores.
+    The rows are shuffled after all if that would be too much, or if the scan would leave most cores idle.
     """
     located = scan.selectExpr(
         "*",
@@ -35,7 +26,7 @@ def first_per_group_in_place(scan: DataFrame, keys: Sequence[str], order: Sequen
         "bitmap_bucket_number(_metadata.row_index + 1) AS _bitmap",
         "bitmap_bit_position(_metadata.row_index + 1) AS _bit",
     )
-    if scan.rdd.getNumPartitions() < _cores(scan) or not _can_stay_in_place(located):
+    if not _can_stay_in_place(located):
         return first_per_group(scan, keys, order)
 
     # A row's place settles ties, so that a retried task picks the same one of several copies.
@@ -46,6 +37,9 @@ def first_per_group_in_place(scan: DataFrame, keys: Sequence[str], order: Sequen
 
 
 def _can_stay_in_place(located: DataFrame) -> bool:
-    """Splits are counted by their rows, as a file with a single row group has many empty ones."""
+    cores = located.sparkSession.sparkContext.defaultParallelism
+    if located.rdd.getNumPartitions() < cores:
+        return False
+    # A file with few row groups has empty splits, so those with rows are counted as well.
     bitmaps, splits = located.selectExpr("count(DISTINCT _file, _bitmap)", "count(DISTINCT _file, _split)").first()
-    return bitmaps <= MAX_BROADCAST_BITMAPS and 2 * splits > _cores(located)
+    return bitmaps <= MAX_BROADCAST_BITMAPS and 2 * splits > cores

@@ -8,7 +8,7 @@ unparsed, so any load can be repeated. Bad files are recorded in `rejects` and s
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -18,7 +18,7 @@ from scorebook.documents import flatten
 from scorebook.documents.parsing import loadable, parse_documents
 from scorebook.documents.validation import reject_rows
 from scorebook.operators.groups import first_per_group
-from scorebook.sources.archives import current_members, unpack, unpack_zip_files
+from scorebook.sources.archives import UNREADABLE_ARCHIVE, current_members, unpack, unpack_zip_files
 from scorebook.sources.folder import read_folder
 from scorebook.sources.landings import first_files
 from scorebook.tables import (
@@ -47,23 +47,25 @@ _PLACE_IN_TASK = "(slot % shiftleft(1L, 33))"
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What became of the files that a load saw. An unreadable archive counts as one rejected file."""
+    """What became of the files that a load saw, and how many archives it could not open."""
 
     loaded: int = 0
     rejected: int = 0
     already_loaded: int = 0
+    unreadable_archives: int = 0
 
     @property
     def seen(self) -> int:
         return self.loaded + self.rejected + self.already_loaded
 
     def __add__(self, other: LoadReport) -> LoadReport:
-        return LoadReport(
-            self.loaded + other.loaded, self.rejected + other.rejected, self.already_loaded + other.already_loaded
-        )
+        return LoadReport(*map(sum, zip(astuple(self), astuple(other))))
 
     def __str__(self) -> str:
-        return f"loaded {self.loaded} of {self.seen} files ({self.rejected} rejected, {self.already_loaded} known)"
+        return (
+            f"loaded {self.loaded} of {self.seen} files ({self.rejected} rejected, "
+            f"{self.already_loaded} loaded before, {self.unreadable_archives} unreadable archives)"
+        )
 
 
 def load_folder(
@@ -132,10 +134,10 @@ def store_documents(documents: DataFrame, warehouse: Warehouse, with_officials:
             highest_id += found.tasks * found.files_per_task * found.ids_per_file
         if found.revisions:
             rows[REPLACED_MATCHES] = loadable(parsed).where("is_revision").hint("rebalance")
-        if found.loaded or found.rejected:
+        if found.loaded or found.rejected or found.unreadable_archives:
             warehouse.append(stamped(rows), highest_innings_id=highest_id)
 
-    report = LoadReport(found.loaded, found.rejected, found.already_loaded)
+    report = LoadReport(found.loaded, found.rejected, found.already_loaded, found.unreadable_archives)
     log.info("%s: %s", warehouse.folder.uri, report)
     return report
 
@@ -156,7 +158,8 @@ def _take_stock(documents: DataFrame) -> Row:
     """The counts for the report, and the sizes from which the delivery ids are laid out."""
     return documents.selectExpr(
         "count_if(reason IS NULL) AS loaded",
-        f"count_if(reason <> '{ALREADY_LOADED}') AS rejected",
+        f"count_if(reason NOT IN ('{ALREADY_LOADED}', '{UNREADABLE_ARCHIVE}')) AS rejected",
+        f"count_if(reason = '{UNREADABLE_ARCHIVE}') AS unreadable_archives",
         f"count_if(reason = '{ALREADY_LOADED}') AS already_loaded",
         "count_if(reason IS NULL AND is_revision) AS revisions",
         f"max({_TASK}) + 1 AS tasks",

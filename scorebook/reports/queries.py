@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorebook.functions.dates import REPORT_END, REPORT_START
 from scorebook.reports import batting, bowling, estimates, innings, people, scoring, teams
 from scorebook.reports.overview import SEASON_OVERVIEW
 from scorebook.sources.export import open_tables
@@ -14,20 +15,26 @@ def team_win_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.win_records(open_tables(spark, data_dir).matches)
 
 
-def best_team_per_gender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The team with the highest share of wins in 2019, for each gender."""
-    return teams.best_teams(open_tables(spark, data_dir).matches)
+def best_team_per_gender(
+    spark: SparkSession, data_dir: str, start: str = REPORT_START, end: str = REPORT_END
+) -> DataFrame:
+    """The team with the highest share of wins in a period, 2019 by default, for each gender."""
+    return teams.best_teams(open_tables(spark, data_dir).matches, start, end)
 
 
-def best_team_min_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best team of 2019 for each gender, among those with more than one match."""
-    return teams.best_teams(open_tables(spark, data_dir).matches, min_matches=2)
+def best_team_min_matches(
+    spark: SparkSession, data_dir: str, start: str = REPORT_START, end: str = REPORT_END, min_matches: int = 2
+) -> DataFrame:
+    """The best team of a period for each gender, once teams with too few matches are set aside."""
+    return teams.best_teams(open_tables(spark, data_dir).matches, start, end, min_matches)
 
 
-def top_strike_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten batters with the highest strike rates of 2019."""
+def top_strike_rates(
+    spark: SparkSession, data_dir: str, start: str = REPORT_START, end: str = REPORT_END, count: int = 10
+) -> DataFrame:
+    """The batters with the highest strike rates in a period, by default the ten of 2019."""
     data = open_tables(spark, data_dir)
-    return batting.top_strike_rates(data.deliveries, data.matches)
+    return batting.top_strike_rates(data.deliveries, data.matches, start, end, count)
 
 
 def win_records_by_format(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorebook.operators.groups import first_per_group
-from scorebook.operators.scans import spread
 from scorebook.sources.folder import open_file_system
 from scorebook.sources.landings import is_document
 from scorebook.tables import Table
@@ -71,8 +70,7 @@ def unpack(archives: DataFrame) -> DataFrame:
         for batch in batches:
             yield from _member_batches(batch, (members(content.as_py()) for content in batch["content"]))
 
-    columns = archives.select(*_ARCHIVE_COLUMNS, "content")
-    return spread(columns, "archive_id").mapInArrow(unpack_batches, ARCHIVE_MEMBERS.ddl)
+    return archives.select(*_ARCHIVE_COLUMNS, "content").mapInArrow(unpack_batches, ARCHIVE_MEMBERS.ddl)
 
 
 def unpack_zip_files(spark: SparkSession, location: str) -> DataFrame:

@@ -46,13 +46,15 @@ class TableStore:
         """Like `read`, with the number of the load that added each row."""
         if not self.folder.exists(table.name):
             return table.empty(self.spark).selectExpr("*", "0L AS load_id")
+        path = escape_glob(self.folder.path(table.name))
+        if self._is_foreign(table):
+            return self.spark.read.schema(table.ddl).parquet(path).selectExpr("*", "0L AS load_id")
         last = self.last_load()
         pending = self._pending_loads()
         conditions = [f"load_id BETWEEN {last.get('first_load_id', 0)} AND {last.get('load_id', 0)}"]
         if pending:
             conditions.append(f"load_id NOT IN ({', '.join(map(str, pending))})")
-        reader = self.spark.read.schema(f"{table.ddl}, load_id bigint")
-        return reader.parquet(escape_glob(self._checked_path(table))).where(" AND ".join(conditions))
+        return self.spark.read.schema(f"{table.ddl}, load_id bigint").parquet(path).where(" AND ".join(conditions))
 
     def last_load(self) -> dict[str, Any]:
         """The number and notes of the last complete load; empty if there is none."""
@@ -91,6 +93,10 @@ class TableStore:
         return [_load_id(marker) for marker in self.folder.names("_loads/*.pending")]
 
     def _load(self, rows: Mapping[Table, DataFrame], notes: Mapping[str, Any], replace: bool) -> None:
+        for table in rows:
+            # Spark would stop seeing such files once partition folders lay beside them.
+            if self._is_foreign(table):
+                raise ValueError(f"{table.name} holds files that no load wrote; import them into a new location")
         load_id = self._last_started_load() + 1
         first_load_id = load_id if replace else self.last_load().get("first_load_id", 0)
         record = {**notes, "load_id": load_id, "first_load_id": first_load_id}
@@ -107,14 +113,11 @@ class TableStore:
             writes = []
             for table, added in rows.items():
                 write = inheritable_thread_target(self.spark)(table.conform(added).write.parquet)
-                path = f"{self._checked_path(table)}/load_id={load_id}"
+                path = self.folder.path(f"{table.name}/load_id={load_id}")
                 writes.append(pool.submit(write, path, partitionBy=table.partitioned_by or None))
             for write in writes:
                 write.result()
 
-    def _checked_path(self, table: Table) -> str:
-        """Spark ignores files that lie beside partition folders, so such a table is refused."""
-        path = self.folder.path(table.name)
-        if self.folder.last_name(f"{table.name}/*.parquet"):
-            raise ValueError(f"{path} holds files that no load wrote; import them into a new location")
-        return path
+    def _is_foreign(self, table: Table) -> bool:
+        """The table is a plain Parquet folder from elsewhere, which can be read but not added to."""
+        return self.folder.last_name(f"{table.name}/*.parquet") is not None

@@ -21,6 +21,7 @@ def local_session() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.buffer.pageSize": "2m",
         "spark.driver.memory": "2g",
         "spark.driver.extraJavaOptions": LEAN_JVM,

@@ -115,6 +115,8 @@ def test_zip_files_are_unpacked_in_slices(spark, odd_dir, tmp_path, monkeypatch)
         [(name, *member) for name, content in contents.items() for member in expected_members(content)],
     )
     assert load_zip_files(spark, f"{folder}/part 0.zip", tmp_path / "warehouse", limit=1) == LoadReport(loaded=1)
+    rest = LoadReport(loaded=2, rejected=2, already_loaded=1, unreadable_archives=3)
+    assert load_zip_files(spark, folder, tmp_path / "warehouse") == rest
 
 
 def test_trial_run_chooses_before_it_validates(spark, odd_dir):

@@ -75,10 +75,11 @@ def test_a_writer_that_was_overtaken_cannot_complete(spark, tmp_path):
     assert_rows(TableStore(spark, tmp_path).read(LEFT), [(0,)])
 
 
-def test_foreign_files_are_refused_rather_than_hidden(spark, tmp_path):
+def test_a_plain_parquet_table_is_read_but_not_added_to(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "left"))
     with pytest.raises(ValueError, match="no load wrote"):
         TableStore(spark, tmp_path).append({LEFT: spark.range(1)})
+    assert TableStore(spark, tmp_path).read(LEFT).count() == 3
 
 
 def test_an_import_never_mixes_with_other_rows(spark, tmp_path):
