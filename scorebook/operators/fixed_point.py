@@ -17,7 +17,8 @@ EXTRAPOLATED_PASSES = 10
 MAX_PASSES = 100
 # The links of one source are cut into slices of about this many, so that a hub is not one task's work.
 LINKS_PER_SLICE = 1_000_000
-LINKS_PER_TASK = 1_000_000
+MOST_LINKS_PER_TASK = 1_000_000
+FEWEST_LINKS_PER_TASK = 30_000
 
 
 def solve(nodes: DataFrame, links: DataFrame, converged: Column) -> DataFrame:
@@ -31,9 +32,8 @@ def solve(nodes: DataFrame, links: DataFrame, converged: Column) -> DataFrame:
     own_links = nodes.selectExpr("node AS source", "node AS target", "0D AS weight", "base", "start")
     all_links = links.select("source", "target", "weight").unionByName(own_links, allowMissingColumns=True)
     sized = checkpointed(with_group_totals(all_links, ["source"], source_slices=F.ceil(F.count("*") / LINKS_PER_SLICE)))
-    tasks = max(1, math.ceil(sized.count() / LINKS_PER_TASK))
     sliced = sized.withColumn("slice", F.expr("pmod(xxhash64(target), source_slices)"))
-    sliced = sliced.repartition(tasks, "source", "slice").persist()
+    sliced = sliced.repartition(_task_count(sized), "source", "slice").persist()
     try:
         # Filling the cache tells the planner that the links need no further shuffle.
         sliced.count()
@@ -53,6 +53,13 @@ def solve(nodes: DataFrame, links: DataFrame, converged: Column) -> DataFrame:
     raise ArithmeticError(f"the values did not settle within {MAX_PASSES * STEPS_PER_PASS} steps")
 
 
+def _task_count(links: DataFrame) -> int:
+    """Enough tasks to bound their size, and one for every core if there is that much work."""
+    size = links.count()
+    busy_cores = min(links.sparkSession.sparkContext.defaultParallelism, size // FEWEST_LINKS_PER_TASK)
+    return max(1, busy_cores, math.ceil(size / MOST_LINKS_PER_TASK))
+
+
 def _step(values: DataFrame, links: DataFrame, step: int) -> DataFrame:
     """Add the next value to the columns v0, v1 and so on, which hold those of this pass so far."""
 

@@ -56,7 +56,8 @@ def running_totals(
         carries_something = " OR ".join(f"_carried.{name} <> 0" for name in sums)
         blocked = blocked.join(carried.where(carries_something), block_keys, "left")
     else:
-        blocked = blocked.join(carried.join(groups, list(ordering.keys)), block_keys)
+        # Spark overrates the size of a join, and might broadcast the rows instead. They need this shuffle anyway.
+        blocked = blocked.join(carried.join(groups, list(ordering.keys)).hint("shuffle_hash"), block_keys)
 
     so_far = Window.partitionBy(*block_keys).orderBy(*ordering.order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {name: total.over(so_far) + F.expr(f"coalesce(_carried.{name}, 0)") for name, total in sums.items()}

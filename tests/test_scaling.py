@@ -95,6 +95,13 @@ def test_running_totals_equal_a_window_but_split_a_hot_key(skewed):
     assert largest_task_share(totals) < 0.25
 
 
+def test_running_totals_never_broadcast_the_rows_to_attach_groups(spark, skewed):
+    groups = spark.range(10**9).selectExpr("id AS key", "-id AS label")
+    with settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        plan = plan_of(running_totals(skewed, IN_BLOCKS, groups, place=F.lit(1)))
+    assert not re.search(r"BroadcastHashJoin \[key#\w+, _block", plan)
+
+
 def test_group_totals_split_a_hot_key(skewed):
     assert largest_task_share(with_group_totals(skewed, ["key"], size=F.count("*"))) < 0.25
 
