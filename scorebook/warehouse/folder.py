@@ -41,14 +41,17 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create(self, name: str, content: bytes) -> None:
         """Write a new file; fails if there is one of that name."""
         stream = self._files.create(self._hadoop_path(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def create_text(self, name: str, text: str) -> None:
+        self.create(name, text.encode())
+
     def rename(self, name: str, new_name: str) -> None:
         if not self._files.rename(self._hadoop_path(name), self._hadoop_path(new_name)):
             raise OSError(f"could not rename {self.path(name)} to {new_name}")
