@@ -2,16 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.llm import bpe
+from scorebook.llm import bpe, pii, quality, toxicity
 from scorebook.llm.corpus import read_table
+from scorebook.llm.embedding_dedup import near_duplicate_vectors
+from scorebook.llm.line_dedup import remove_repeated_lines
+from scorebook.llm.mixing import Recipe, plan_mix
+from scorebook.llm.near_dedup import Similarity, near_duplicates
 from scorebook.llm.substring_dedup import remove_repeated_passages
 from scorebook.llm.token_counts import count_tokens
+from scorebook.llm.workspace import result_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
+MIX = Recipe(weights=(5, 2, 1), volume=1.5, max_epochs=2)
+
+
+def is_held_out() -> Column:
+    """The fifth of the documents whose labels are kept back for measuring accuracy."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that are not held out."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_file: str = TOKENIZER_FILE) -> DataFrame:
@@ -32,3 +48,58 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages of 50 words or more seen earlier, and a digest of the rest."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the runs of lines that occur earlier in the corpus, and how many lines went."""
+    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, linked at a Jaccard similarity of 0.8 over pairs of words."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), Similarity(shingle_words=2))
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group of near duplicates, at a cosine of 0.93 within its label."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its entities by kind, a digest of their spans, and all spans, with the terms that reveal them."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    kinds = [kind.name for kind in pii.ENTITY_KINDS]
+    return pii.sanitise(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text statistics, and whether the fixed rules and those learned from the labels keep it."""
+    statistics = result_table(quality.text_statistics(read_table(spark, data_dir, "documents")), "text-statistics")
+    rules = quality.learn_quality_rules(statistics, training_labels(spark, data_dir))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return quality.apply_quality_rules(statistics, rules).select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix of one and a half times the corpus takes from each document, with its source's target."""
+    mix = plan_mix(read_table(spark, data_dir, "documents"), MIX)
+    return mix.words_taken().select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, from a model that has seen none of the held-out labels."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity_model(docs, training_labels(spark, data_dir)))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
