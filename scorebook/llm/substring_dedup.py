@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from scorebook.llm.blocks import Lists, Words, hash_pairs, map_blocks, windows
 from scorebook.llm.corpus import texts_of
-from scorebook.llm.workspace import result_table, workspace
+from scorebook.llm.workspace import Stage, result_table, workspace
 from scorebook.operators.groups import aggregate, join_groups
 
 # The periods for which a smallest cover is searched; the search grows steeply beyond them.
@@ -36,74 +36,88 @@ def difference_cover(period: int) -> tuple[int, ...]:
     return next(cover for cover in choices if len({(a - b) % period for a in cover for b in cover}) == period)
 
 
-def repeated_windows(docs: DataFrame, window_words: int = 50, period: int = 31) -> DataFrame:
-    """(doc_id, version, starts): where a document has a window that a document with a smaller id has too.
-
-    Anchors that two documents share are extended to all the windows around them, and those are
-    compared by a 128-bit hash. No step pairs occurrences: each meets only its key's lowest id, so
-    a passage in a third of all documents costs no more per occurrence than any other.
-    """
-    if not 1 <= period <= window_words:
-        raise ValueError("the period must be between 1 and the window's length")
-    texts = texts_of(docs, versioned=True).where("doc_id IS NOT NULL")
-    with workspace(docs.sparkSession, "substrings") as stage:
-        find_anchors = partial(_anchors, window_words - period + 1, period, difference_cover(period))
-        anchors = stage(map_blocks(texts, find_anchors, "doc_id bigint, found array<struct<start int, key bigint>>"))
-        anchors = anchors.select("doc_id", F.inline("found"))
-        shared = join_groups(anchors, _shared_keys(anchors, ["key"]), ["key"], "left_semi")
-        suspects = texts.join(aggregate(shared, ["doc_id"], anchors=F.collect_set("start")), "doc_id")
-
-        schema = "doc_id bigint, version bigint, found array<struct<start int, key bigint, check bigint>>"
-        extended = stage(map_blocks(suspects, partial(_extend, window_words, period), schema))
-        extended = extended.select("doc_id", "version", F.inline("found"))
-        copies = join_groups(extended, _shared_keys(extended, ["key", "check"]), ["key", "check"])
-        later = aggregate(copies.where("doc_id > first_id"), ["doc_id", "version"], starts=F.collect_set("start"))
-        return result_table(later, "repeated-windows")
-
-
 def remove_repeated_passages(docs: DataFrame, window_words: int = 50, period: int = 31) -> DataFrame:
-    """(doc_id, n_words, n_removed, text) for every row, without the words that `repeated_windows` cover.
+    """(doc_id, n_words, n_removed, text) for every row, without the windows of words that a smaller id has too.
+
+    Anchors that two documents share are extended to the windows around them, and those are compared
+    by a 128-bit hash. No step pairs occurrences. Each window is awarded to its smallest id, and a
+    document loses the extended windows that it was not awarded. So a passage in a third of all
+    documents costs no more per occurrence than any other.
 
     `text` is the remaining words with one space between them. Windows are judged on the input, and
     a repeat within one document stays. `period` changes the cost and never the result. A null or
     empty text has no words. Rows with the same id take nothing from each other, and a row with a
     null id neither loses words nor makes others lose any.
     """
-    repeated = repeated_windows(docs, window_words, period)
-    marked = texts_of(docs, versioned=True).join(repeated, ["doc_id", "version"], "left")
-    marked = marked.selectExpr("doc_id", "text", "coalesce(starts, array()) AS starts")
+    if not 1 <= period <= window_words:
+        raise ValueError("the period must be between 1 and the window's length")
+    texts = texts_of(docs)
+    with workspace(docs.sparkSession, "substrings") as stage:
+        anchors = _shared_anchors(texts, window_words - period + 1, period, stage)
+        suspects = texts.join(anchors.hint("shuffle_hash"), "doc_id")
+        schema = "doc_id bigint, found array<struct<key bigint, check bigint>>"
+        extended = map_blocks(suspects, partial(_extend, window_words, period), schema).select("doc_id", F.inline("found"))
+        firsts = aggregate(extended, ["key", "check"], doc_id=F.min("doc_id"))
+        awarded = aggregate(firsts.repartition("doc_id"), ["doc_id"], awarded=F.collect_list("key"))
+        verdicts = result_table(anchors.join(awarded, "doc_id", "left"), "repeated-windows")
+
+    marked = texts.join(verdicts, "doc_id", "left")
+    marked = marked.withColumns({name: F.coalesce(name, F.array()) for name in ("anchors", "awarded")})
     schema = "doc_id bigint, n_words bigint, n_removed bigint, text string"
-    return map_blocks(marked, partial(_cut, window_words), schema)
+    return map_blocks(marked, partial(_cut, window_words, period), schema)
 
 
-def _shared_keys(occurrences: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that occur under several ids, with the lowest of them."""
-    holders = aggregate(occurrences, keys, first_id=F.min("doc_id"), last_id=F.max("doc_id"))
-    return holders.where("first_id < last_id").drop("last_id").hint("shuffle_hash")
+def _shared_anchors(texts: DataFrame, width: int, period: int, keep: Stage) -> DataFrame:
+    """(doc_id, anchors): the covered positions whose next `width` words are an anchor under another id too."""
+    with workspace(texts.sparkSession, "anchors") as stage:
+        find = partial(_anchors, width, period, difference_cover(period))
+        anchors = stage(map_blocks(texts, find, "doc_id bigint, found array<struct<start int, key bigint>>"))
+        anchors = anchors.where("doc_id IS NOT NULL").select("doc_id", F.inline("found"))
+        holders = aggregate(anchors, ["key"], first=F.min("doc_id"), last=F.max("doc_id")).where("first < last")
+        shared = join_groups(anchors, holders.hint("shuffle_hash"), ["key"], "left_semi")
+        return keep(aggregate(shared.repartition("doc_id"), ["doc_id"], anchors=F.collect_set("start")))
 
 
 def _anchors(width: int, period: int, cover: tuple[int, ...], block: pa.RecordBatch) -> dict:
     keys = windows(Words.of(block["text"]).hashes(), width, hash_pairs)
-    covered = np.isin(np.arange(period), cover)[keys.positions % period]
-    return {"doc_id": block["doc_id"], "found": _located(covered, key=keys)}
+    starts = keys.positions.astype(np.int32)
+    covered = np.isin(np.arange(period), cover)[starts % period]
+    found = pa.StructArray.from_arrays([starts[covered], keys.values[covered].view(np.int64)], ["start", "key"])
+    return {"doc_id": block["doc_id"], "found": keys.where(covered).to_arrow(found)}
+
+
+def _is_extended(keys: Lists, period: int, block: pa.RecordBatch) -> np.ndarray:
+    """Which windows start less than a period before a shared anchor, and so contain it."""
+    return _within(keys, Lists.from_arrow(block["anchors"]), 1 - period, 1)
 
 
 def _extend(width: int, period: int, block: pa.RecordBatch) -> dict:
-    """The windows that start less than a period before a shared anchor, and so contain it."""
     words = Words.of(block["text"])
     keys, checks = (windows(words.hashes(seed), width, hash_pairs) for seed in (0, 1))
-    anchored = _within(keys, Lists.from_arrow(block["anchors"]), 1 - period, 1)
-    return {"doc_id": block["doc_id"], "version": block["version"], "found": _located(anchored, key=keys, check=checks)}
+    extended = _is_extended(keys, period, block)
+    lanes = [lane.values[extended].view(np.int64) for lane in (keys, checks)]
+    found = keys.where(extended).to_arrow(pa.StructArray.from_arrays(lanes, ["key", "check"]))
+    return {"doc_id": block["doc_id"], "found": found}
 
 
-def _cut(width: int, block: pa.RecordBatch) -> dict:
-    pieces = pc.ascii_split_whitespace(block["text"])
-    strings = pieces.flatten()
-    words = Lists(np.arange(len(strings)), pc.list_value_length(pieces).to_numpy())
-    words = words.where(pc.binary_length(strings).to_numpy() > 0)
-    kept = words.where(~_within(words, Lists.from_arrow(block["starts"]), 0, width))
-    text = pc.binary_join(kept.to_arrow(strings.take(kept.values)), pa.scalar(" ", strings.type))
-    return {"doc_id": block["doc_id"], "n_words": words.lengths, "n_removed": words.lengths - kept.lengths, "text": text}
+def _cut(width: int, period: int, block: pa.RecordBatch) -> dict:
+    words, awarded = Words.of(block["text"]), Lists.from_arrow(block["awarded"])
+    keys = windows(words.hashes(), width, hash_pairs)
+    lost = _is_extended(keys, period, block)
+    lost[lost] = pc.invert(pc.is_in(_with_owners(keys.where(lost)), _with_owners(awarded))).to_numpy(False)
+    starts = Lists(keys.positions, keys.lengths).where(lost)
+    kept = words.codes.where(~_within(words.codes, starts, 0, width))
+    return {
+        "doc_id": block["doc_id"],
+        "n_words": words.codes.lengths,
+        "n_removed": words.codes.lengths - kept.lengths,
+        "text": pc.binary_join(kept.to_arrow(words.vocabulary.take(kept.values)), pa.scalar(" ", words.vocabulary.type)),
+    }
+
+
+def _with_owners(keys: Lists) -> pa.Array:
+    """Hashes that differ between the rows of a block, so that all rows can be looked up at once."""
+    return pa.array(hash_pairs(keys.owners.view(np.uint64), keys.values.view(np.uint64)))
 
 
 def _within(lists: Lists, marks: Lists, start: int, end: int) -> np.ndarray:
@@ -111,11 +125,3 @@ def _within(lists: Lists, marks: Lists, start: int, end: int) -> np.ndarray:
     base, length, size = lists.offsets[marks.owners], lists.lengths[marks.owners], len(lists.values) + 1
     opened, closed = (np.bincount(base + (marks.values + by).clip(0, length), minlength=size) for by in (start, end))
     return np.cumsum(opened - closed)[:-1] > 0
-
-
-def _located(chosen: np.ndarray, **hashes: Lists) -> pa.Array:
-    """Per document, the start and the hashes of the chosen windows."""
-    layout = next(iter(hashes.values()))
-    columns = [layout.positions.astype(np.int32), *(lane.values.view(np.int64) for lane in hashes.values())]
-    found = pa.StructArray.from_arrays([column[chosen] for column in columns], ["start", *hashes])
-    return layout.where(chosen).to_arrow(found)
