@@ -1,7 +1,7 @@
 """A generative model of noisy, correlated voters, which turns their votes into the probability of a label.
 
-Given the true label, the voters form a tree: each depends on one other, so two voters that mostly
-fire together count as little more than one. The tree (Chow and Liu, 1968) and the firing rates are
+Given the true label, the voters form a forest: each may depend on one other, so two voters that mostly
+fire together count as little more than one. The forest (Chow and Liu, 1968) and the firing rates are
 fitted by expectation-maximisation on the counts of vote patterns.
 """
 
@@ -14,13 +14,15 @@ import numpy as np
 # Before any data: how often a voter fires for each label, and how many rows that belief is worth.
 PRIOR_FIRING = np.array([0.001, 0.2])
 PRIOR_ROWS = 1.0
+# Weaker dependencies are left out. A model that may have them all can explain the votes without the label.
+MIN_CORRELATION = 0.2
 
 
 @dataclass(frozen=True)
 class LabelModel:
     """`firing[v, y, p]` is the chance that voter v fires if the label is y and its parent's vote is p.
 
-    The root has the parent -1. `accuracies` is each voter's chance of being right when it fires, and
+    A root has the parent -1. `accuracies` is each voter's chance of being right when it fires, and
     `correlations` is that between any two voters once the label is known.
     """
 
@@ -41,11 +43,16 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int = 50) -> LabelModel:
-    """Fit to patterns of votes that stand for `counts` rows each. A label is 0 or 1 where known, and else NaN."""
-    chances = np.where(votes.any(axis=1), 0.9, 0.01)
+def fit_label_model(
+    votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, trust: float = 0.0, steps: int = 100
+) -> LabelModel:
+    """Fit to patterns of votes that stand for `counts` rows each. A label is 0 or 1 where known, and else NaN.
+
+    The fit starts from the guess that any vote is probably right, and that guess keeps the share `trust` in each step.
+    """
+    chances = guess = np.where(votes.any(axis=1), 0.95, 0.01)
     for _ in range(steps):
-        chances = np.where(np.isnan(labels), chances, labels)
+        chances = np.where(np.isnan(labels), trust * guess + (1 - trust) * chances, labels)
         model = _most_likely(votes, counts[:, None] * np.column_stack([1 - chances, chances]))
         chances = model.posterior(votes)
     return model
@@ -58,7 +65,11 @@ def _most_likely(votes: np.ndarray, mass: np.ndarray) -> LabelModel:
     joint = np.einsum("ny,nva,nwb->yvwab", mass, states, states, optimize=True) + 1e-12
     totals = joint.sum(axis=(3, 4), keepdims=True)
     independent = joint.sum(axis=4, keepdims=True) * joint.sum(axis=3, keepdims=True) / totals
-    parents = _spanning_tree((joint * np.log(joint / independent)).sum(axis=(0, 3, 4)))
+    covariance = (joint - independent)[..., 1, 1].sum(axis=0)
+    spread = np.sqrt(np.maximum(covariance.diagonal(), 1e-9))
+    correlations = covariance / np.outer(spread, spread)
+    information = (joint * np.log(joint / independent)).sum(axis=(0, 3, 4))
+    parents = _spanning_forest(np.where(abs(correlations) >= MIN_CORRELATION, information, 0))
 
     fired = votes.T @ mass
     overall = (fired + PRIOR_ROWS * PRIOR_FIRING) / (mass.sum(axis=0) + PRIOR_ROWS)
@@ -67,19 +78,17 @@ def _most_likely(votes: np.ndarray, mass: np.ndarray) -> LabelModel:
         np.einsum("ny,nvp->vyp", mass, given) + PRIOR_ROWS
     )
     prior = (mass[:, 1].sum() + 1) / (mass.sum() + 10)
-    covariance = (joint - independent)[..., 1, 1].sum(axis=0)
-    spread = np.sqrt(np.maximum(covariance.diagonal(), 1e-9))
     accuracies = overall[:, 1] * prior / (overall @ [1 - prior, prior])
-    return LabelModel(prior, parents, firing.clip(1e-15, 1 - 1e-15), accuracies, covariance / np.outer(spread, spread))
+    return LabelModel(prior, parents, firing.clip(1e-15, 1 - 1e-15), accuracies, correlations)
 
 
-def _spanning_tree(information: np.ndarray) -> np.ndarray:
-    """The parents in the tree of the greatest mutual information, grown from voter 0."""
+def _spanning_forest(information: np.ndarray) -> np.ndarray:
+    """The parents in the forest of the greatest mutual information."""
     parents, inside = np.full(len(information), -1), np.arange(len(information)) == 0
     while not inside.all():
         outward = np.where(inside[:, None] & ~inside, information, -np.inf)
         parent, child = np.unravel_index(outward.argmax(), outward.shape)
-        parents[child], inside[child] = parent, True
+        parents[child], inside[child] = parent if information[parent, child] > 0 else -1, True
     return parents
 
 

@@ -21,6 +21,9 @@ from scorebook.operators.groups import aggregate, join_groups
 THRESHOLD = 0.5
 # The label model is fitted on the distinct patterns of votes, of which there are at most 2 to this power.
 MOST_VOTERS = 20
+# The log-odds that a lexicon's term adds unless the examples say otherwise, and how much it takes to say so.
+LEXICON_WEIGHT = 8.0
+PENALTY = 0.5
 
 
 @dataclass(frozen=True)
@@ -30,7 +33,7 @@ class Training:
     At most `max_labelled` hand-labelled documents are used, and the classifier is fitted on at most
     `max_examples` documents with at most `max_terms` terms besides those of the lexicons. The label
     model sees the votes on all documents. In it the labelled ones weigh `labelled_share` in all, which
-    ties its hidden label to what the labels mean.
+    ties its hidden label to what the labels mean. Without labels, trust in the voters takes that share.
     """
 
     max_labelled: int = 25_000
@@ -95,7 +98,8 @@ def train_toxicity_model(
         examples = _examples(texts, soft_labels, stage)
 
         terms = sorted({*voters.terms, *_telling_terms(examples, training)})
-        return ToxicityModel(terms, *_fit_logistic(*_presence(examples, terms), len(terms)), voters, label_model)
+        weights, bias = _fit_logistic(*_presence(examples, terms), np.isin(terms, voters.terms))
+        return ToxicityModel(terms, weights, bias, voters, label_model)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -125,27 +129,34 @@ def _presence(examples: DataFrame, terms: Sequence[str]) -> tuple[Lists, np.ndar
 
 
 def _mine_terms(examples: DataFrame, voters: Voters, training: Training) -> list[str]:
-    """Cover the toxic examples that no given lexicon explains, greedily, with terms that few clean ones have.
+    """Terms that enough toxic examples have and few clean ones, counting only examples not otherwise explained.
 
-    A term counts only for examples that are still unexplained. That keeps out the innocent words
+    First comes a greedy cover of what the given lexicons miss. Then come terms that the cover did
+    not need, if no single word explains their examples either. That keeps out the innocent words
     of a toxic text that happens to be copied many times.
     """
     terms = _telling_terms(examples, training)
     found, labels = _presence(examples, terms)
-    unexplained = found.sums(np.isin(terms, voters.terms)[found.values]) == 0
+    given, is_stem = np.isin(terms, voters.terms), np.array([term.endswith("*") for term in terms], bool)
     clean = np.bincount(found.values, 1 - labels[found.owners], len(terms))
+
+    def is_enough(support: np.ndarray) -> np.ndarray:
+        return (support >= training.min_support) & (support >= training.min_precision * (support + clean))
+
     # Of terms that explain as much, a stem reaches further than a word, and a long stem risks less than a short one.
-    preference = np.array([term.endswith("*") * len(term) / 100 for term in terms])
-    mined = []
-    while terms:
-        news = np.bincount(found.values, (labels * unexplained)[found.owners], len(terms))
-        eligible = (news >= training.min_support) & (news >= training.min_precision * (news + clean))
-        if not eligible.any():
-            break
-        best = np.where(eligible, news - 2 * clean + preference, -np.inf).argmax()
-        mined.append(terms[best])
-        unexplained[found.owners[found.values == best]] = False
-    return mined
+    preference = is_stem * np.array([len(term) / 100 for term in terms])
+    mined, unexplained = [], found.sums(given[found.values]) == 0
+    while is_enough(news := np.bincount(found.values, (labels * unexplained)[found.owners], len(terms))).any():
+        mined.append(np.where(is_enough(news), news - 2 * clean + preference, -np.inf).argmax())
+        unexplained[found.owners[found.values == mined[-1]]] = False
+
+    together = np.zeros((len(terms), len(terms)), np.int32)
+    for example in np.flatnonzero(labels):
+        together[np.ix_(found[example], found[example])] += 1
+    supports = together.diagonal().copy()
+    np.fill_diagonal(together, 0)
+    on_their_own = is_enough(supports - together[:, ~is_stem].max(axis=1, initial=0)) & ~is_stem & ~given
+    return [terms[number] for number in dict.fromkeys([*mined, *np.flatnonzero(on_their_own)])]
 
 
 def _fit_to_votes(votes: DataFrame, known: DataFrame, n_voters: int, training: Training) -> tuple[LabelModel, DataFrame]:
@@ -157,28 +168,28 @@ def _fit_to_votes(votes: DataFrame, known: DataFrame, n_voters: int, training: T
     weights = counts.astype(float)
     if labelled.any() and not labelled.all():
         weights[~labelled] *= counts[labelled].sum() / counts[~labelled].sum() * (1 / training.labelled_share - 1)
-    model = fit_label_model(fired, weights, labels.astype(float))
+    model = fit_label_model(fired, weights, labels.astype(float), 0 if labelled.any() else training.labelled_share)
     distinct = np.unique(masks, return_index=True)[1]
     posteriors = pa.table({"votes": masks[distinct], "label": model.posterior(fired[distinct])})
     return model, votes.sparkSession.createDataFrame(posteriors)
 
 
-def _fit_logistic(
-    found: Lists, labels: np.ndarray, n_terms: int, penalty: float = 0.3, steps: int = 400
-) -> tuple[np.ndarray, float]:
-    """Weights and bias for soft labels, by projected RMSProp with an L1 penalty.
+def _fit_logistic(found: Lists, labels: np.ndarray, in_lexicon: np.ndarray, steps: int = 400) -> tuple[np.ndarray, float]:
+    """Weights and bias for soft labels, by projected AdaGrad.
 
-    No weight is negative, so that no amount of harmless text can talk an insult away. One clean
-    example without terms is added, which keeps the score of an empty text defined and low.
+    An L1 penalty draws lexicon terms to `LEXICON_WEIGHT` and all others to 0. No weight is negative,
+    so that no amount of harmless text can talk an insult away. One clean example without terms is
+    added, which keeps the score of an empty text defined and low.
     """
-    weights, squares = np.zeros(n_terms + 1), np.full(n_terms + 1, 1e-8)
-    weights[-1] = np.log((labels.sum() + 0.1) / (len(labels) - labels.sum() + 1))
+    expected = LEXICON_WEIGHT * in_lexicon
+    weights = np.append(expected, np.log((labels.sum() + 0.1) / (len(labels) - labels.sum() + 1)))
+    squares = np.full(len(weights), 1e-8)
     for _ in range(steps):
         errors = sigmoid(weights[-1] + np.bincount(found.owners, weights[found.values], len(labels))) - labels
-        slopes = np.bincount(found.values, errors[found.owners], n_terms) + penalty
-        slopes = np.append(slopes, errors.sum() + sigmoid(weights[-1]))
-        squares = 0.98 * squares + slopes**2
-        weights -= 0.5 * slopes / np.sqrt(squares)
+        slopes = np.bincount(found.values, errors[found.owners], len(expected))
+        slopes = np.append(slopes + PENALTY * np.sign(weights[:-1] - expected), errors.sum() + sigmoid(weights[-1]))
+        squares += slopes**2
+        weights -= slopes / np.sqrt(squares)
         weights[:-1] = np.maximum(weights[:-1], 0)
     return weights[:-1], float(weights[-1])
 

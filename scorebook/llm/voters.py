@@ -1,6 +1,6 @@
 """Cheap, fallible signs of toxicity: lexicons of terms, and patterns.
 
-A term is a run of letters in lower case, or a stem such as `idiot*`, which stands for every word that begins so.
+A term is a run of letters in lower case, or a stem such as `idiot*`, which stands for all longer words that begin so.
 """
 
 from __future__ import annotations
@@ -18,12 +18,12 @@ STEM_LENGTHS = (4, 5, 6, 7)
 
 # Common abusive words, by theme and language.
 SEED_LEXICONS = {
-    "stupidity": ("cretin*", "dimwit*", "dumb", "dumbass", "fool", "halfwit*", "idiot*", "imbecil*", "moron*", "stupid"),
-    "contempt": ("clown", "clowns", "coward*", "jerk", "loser", "losers", "pathetic", "useless", "worthless"),
-    "disgust": ("disgusting", "filth*", "garbage", "repulsive", "scum*", "trash", "vermin", "vile"),
-    "profanity": ("asshole*", "bastard*", "bitch*", "bullshit", "crap", "fuck*", "shit", "shitty", "wanker*"),
+    "stupidity": ("cretin", "dimwit", "dumb", "dumbass", "imbecil*", "idiot", "idiot*", "moron", "moron*", "stupid"),
+    "contempt": ("clown", "clowns", "coward", "jerk", "loser", "losers", "pathetic", "useless", "worthless"),
+    "disgust": ("disgusting", "filth", "filthy", "garbage", "repulsive", "scum", "scum*", "trash", "vermin"),
+    "profanity": ("asshol*", "bastar*", "bitch", "bitch*", "bullshit", "crap", "fuck", "fuck*", "shit", "shitty"),
     "german": ("abschaum", "arschloch", "dummkopf", "scheiße", "trottel", "versager", "vollidiot"),
-    "french": ("abruti*", "connard*", "crétin*", "imbécile", "merde", "ordure", "salaud*"),
+    "french": ("abrut*", "connar*", "crétin", "imbécile", "merde", "ordure", "salaud"),
     "spanish": ("basura", "cabrón", "escoria", "estúpid*", "gilipollas", "imbécil", "mierda"),
 }
 # Common shapes of abuse, in RE2 syntax.
@@ -51,13 +51,13 @@ def find_terms(texts: pa.Array, terms: Sequence[str]) -> Lists:
 
 
 def _words_and_forms(texts: pa.Array) -> tuple[Lists, list[pa.Array]]:
-    """The texts as word codes; and the words, then their stems of each length, which are null for shorter words."""
+    """The texts as word codes; and the words, then their stems of each length, or null if there is none."""
     spaced = pc.replace_substring_regex(texts, r"[^\pL\pM\x00-\x7F]", " ").cast(pa.large_binary())
     words = Words.of(pa.array([text.translate(_LETTERS_ONLY) for text in spaced.to_pylist()], pa.string()))
     whole = pc.utf8_lower(words.vocabulary)
     lengths = pc.utf8_length(whole)
     stems = [
-        pc.if_else(pc.greater_equal(lengths, length), pc.utf8_replace_slice(whole, length, 1 << 30, "*"), None)
+        pc.if_else(pc.greater(lengths, length), pc.utf8_replace_slice(whole, length, 1 << 30, "*"), None)
         for length in STEM_LENGTHS
     ]
     return words.codes, [whole, *stems]
