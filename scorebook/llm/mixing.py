@@ -165,11 +165,16 @@ def _pieces(placed: DataFrame, quotas: DataFrame, recipe: Recipe) -> DataFrame:
     """
     ring_blocks = F.ceil(F.col("source_size") / recipe.block_words)
     first_block = F.pmod(F.xxhash64("source", F.lit(recipe.seed)), ring_blocks)
-    laps = F.sequence(F.lit(0), F.lit(math.ceil(recipe.max_epochs)))
-    start = F.col("ring_end") - F.col("size") - first_block * recipe.block_words + F.col("lap") * F.col("source_size")
-    visits = placed.where("size > 0 AND target > 0").withColumn("lap", F.explode(laps)).withColumn("origin", start)
-    last = F.floor(F.col("source_size") * float(recipe.max_epochs))
-    visits = visits.withColumns({"start": F.expr("greatest(origin, 0)"), "end": F.least(F.expr("origin + size"), last)})
+    visits = (
+        placed.where("size > 0 AND target > 0")
+        .withColumn("place", F.pmod(F.col("ring_end") - F.col("size") - first_block * recipe.block_words, "source_size"))
+        # The document in which the first block starts both opens and closes each epoch.
+        .withColumn("place", F.expr("explode(if(place + size > source_size, array(place, place - source_size), array(place)))"))
+        .withColumn("epoch", F.explode(F.lit(list(range(math.ceil(recipe.max_epochs) or 1)))))
+        .withColumn("origin", F.expr("epoch * source_size + place"))
+        .withColumn("start", F.expr("greatest(origin, epoch * source_size)"))
+        .withColumn("end", F.expr(f"least(origin + size, floor(least(epoch + 1, {recipe.max_epochs}D) * source_size))"))
+    )
     spans = quotas.withColumn("end", F.col("blocks") * recipe.block_words)
     spans = spans.withColumn("start", F.col("end") - F.col("quota") * recipe.block_words)
 
@@ -181,5 +186,5 @@ def _pieces(placed: DataFrame, quotas: DataFrame, recipe: Recipe) -> DataFrame:
     met = in_cells(visits).join(spans, ["source_number", "cell"])
     met = met.withColumns({"start": F.greatest("start", "shard_start"), "end": F.least("end", "shard_end")})
     return met.where("start < end AND cell = start div width").selectExpr(
-        "shard", *_DOCUMENT, "start div source_size AS epoch", "start - origin AS first_word", "end - start AS n_words"
+        "shard", *_DOCUMENT, "epoch", "start - origin AS first_word", "end - start AS n_words"
     )
