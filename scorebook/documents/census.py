@@ -1,82 +1,58 @@
-"""A census of every field path and JSON type in the documents, to reveal format drift."""
+"""A census of every field in the documents, to reveal format drift and what loads ignore."""
 
 from __future__ import annotations
 
-import json
-import sys
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+import itertools
+from functools import reduce
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.functions.strict_json import allow_repeated_keys, parse_variant, scalar_type
 from scorebook.operators.groups import aggregate
-
-# Tasks receive this module's functions whole, so executors need no copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from scorebook.warehouse.scratch import new_location, written
 
 # The keys of these objects are team and player names, and are all written as *.
 NAMED_BY_DATA = ("info.players", "info.registry.people")
-
-_JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+# So many levels are opened in one pass; the format itself has ten below the root.
+LEVELS_PER_PASS = 12
 
 
 def field_census(files: DataFrame) -> DataFrame:
     """Per path, like `innings[].overs[].over`, and JSON type: its values and the files that have one.
 
-    Every body that is one JSON object counts, valid or not. Built-in functions cannot descend to
-    an unknown depth, so tasks walk their documents in Python and only their tallies are shuffled.
+    Every body that is one JSON object counts, valid or not. Values are opened level by level with
+    built-in functions. Whatever lies deeper than one pass reaches is written out for the next, until
+    nothing is left, and only the tallies are shuffled.
     """
-    tallies = files.select("body").mapInArrow(_tally, "path string, json_type string, occurrences bigint, files bigint")
-    return aggregate(tallies, ["path", "json_type"], occurrences=F.sum("occurrences"), files=F.sum("files"))
-
-
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
-def _count_values(body: str | None) -> Counter[tuple[str, str]]:
-    """How often each (path, type) occurs in one document. All values at a path are handled together."""
-    counts: Counter[tuple[str, str]] = Counter()
-    try:
-        root = json.loads(body or "", parse_int=float, parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
-        return counts
-    waiting = [(key, [value]) for key, value in root.items()] if isinstance(root, dict) else []
-    while waiting:
-        path, values = waiting.pop()
-        kinds = Counter(map(type, values))
-        counts.update({(path, _JSON_TYPES[kind]): count for kind, count in kinds.items()})
-        if list in kinds:
-            waiting.append((f"{path}[]", [item for value in values if type(value) is list for item in value]))
-        if dict in kinds:
-            members = defaultdict(list)
-            for value in values:
-                if type(value) is dict:
-                    for key, member in value.items():
-                        members[key].append(member)
-            waiting += [(f"{path}.{'*' if path in NAMED_BY_DATA else key}", found) for key, found in members.items()]
-    return counts
-
-
-def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        occurrences, files = Counter(), Counter()
-        for body in batch["body"]:
-            counts = _count_values(body.as_py())
-            occurrences.update(counts)
-            files.update(counts.keys())
-        # A key may hold half a surrogate pair, which UTF-8 cannot carry.
-        rows = [
-            {
-                "path": path.encode(errors="replace").decode(),
-                "json_type": kind,
-                "occurrences": count,
-                "files": files[path, kind],
-            }
-            for (path, kind), count in occurrences.items()
-        ]
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
+    allow_repeated_keys(files.sparkSession)
+    folder, tallies = new_location(files.sparkSession, "census"), []
+    top_level = f"explode({parse_variant('body', 'map<string, variant>')}) AS (path, value)"
+    values = files.selectExpr("file_name", top_level, "string(NULL) AS json_type")
+    for number in itertools.count():
+        for _ in range(LEVELS_PER_PASS):
+            values = _open_level(values)
+        tally = aggregate(values, ["file_name", "path", "json_type"], occurrences=F.count("*"))
+        tallies.append(written(tally, f"{folder}/tally-{number}"))
+        if tallies[-1].where("json_type IS NULL").isEmpty():
+            break
+        values = written(values.where("json_type IS NULL"), f"{folder}/deeper-{number}")
+    opened = reduce(DataFrame.union, tallies).where("json_type IS NOT NULL")
+    return aggregate(opened, ["path", "json_type"], occurrences=F.sum("occurrences"), files=F.count_distinct("file_name"))
+
+
+def _open_level(values: DataFrame) -> DataFrame:
+    """Give each unopened value its type, and add a row without a type for each value directly inside it."""
+    containers = values.selectExpr(
+        "*", "try_cast(value AS map<string, variant>) AS members", "try_cast(value AS array<variant>) AS items"
+    )
+    kind = f"""CASE WHEN json_type IS NOT NULL THEN json_type WHEN members IS NOT NULL THEN 'object'
+        WHEN items IS NOT NULL THEN 'array' ELSE {scalar_type("value")} END"""
+    return containers.selectExpr(
+        "file_name",
+        f"""inline(concat(array(struct(path, cast(NULL AS variant) AS value, {kind} AS json_type)), coalesce(
+            transform(map_entries(members), member -> struct(
+                concat(path, '.', if(path IN {NAMED_BY_DATA}, '*', member.key)) AS path, member.value, NULL AS json_type)),
+            transform(items, item -> struct(concat(path, '[]') AS path, item AS value, NULL AS json_type)),
+            array())))""",
+    )

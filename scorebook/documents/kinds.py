@@ -9,7 +9,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from scorebook.functions.strict_json import bind, is_string
+from scorebook.functions.strict_json import bind, is_string, true_digits
 
 MISSING = "missing"
 NULL = "null"
@@ -93,7 +93,10 @@ class Flag(Scalar):
 
 
 class WholeNumber(Scalar):
-    """A whole number of any size, a signed string of digits or a boolean; kept as decimal text."""
+    """A whole number of any size, a signed string of digits or a boolean; kept as decimal text.
+
+    The digits of a very long number are looked up in the document's text, the column `body`.
+    """
 
     sql_type = "string"
     cast_type = "variant"
@@ -103,10 +106,10 @@ class WholeNumber(Scalar):
         return f"if({is_string(variant)}, {is_digits}, try_cast({variant} AS double) % 1 = 0)"
 
     def finish(self, value: str, depth: int) -> str:
-        return rf"""coalesce(
-            string(try_cast({value} AS decimal(38))),
-            CASE WHEN {is_string(value)} THEN regexp_replace(string({value}), r'^\+?(-?)0*', '$1')
-                 ELSE format_string('%.0f', try_cast({value} AS double)) END)"""
+        digits = f"string(try_cast({value} AS decimal(38)))"
+        return rf"""if({is_string(value)},
+            coalesce({digits}, regexp_replace(string({value}), r'^\+?(-?)0*', '$1')),
+            coalesce({true_digits(digits, "body")}, format_string('%.0f', try_cast({value} AS double))))"""
 
     def is_plain(self, value: str, depth: int) -> str:
         return "false"

@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame
 
 from scorebook.documents.format import INFO, ONE_INNINGS, required
 from scorebook.documents.kinds import TOO_LARGE, ListOf
-from scorebook.functions.strict_json import allow_repeated_keys, bind, parse_typed, parse_variant
+from scorebook.functions.strict_json import (
+    allow_repeated_keys,
+    bind,
+    may_have_long_integer,
+    parse_typed,
+    parse_variant,
+    with_stand_ins,
+)
 
 # Why a file or an innings is not loaded.
 MALFORMED_DOCUMENT = "malformed_document"
@@ -45,6 +52,7 @@ def parse_documents(files: DataFrame) -> DataFrame:
     - `info`, `innings`: its typed content, without invalid innings; meaningful only if `valid`.
     - `margin_units`: the keys of `info.outcome.by` in document order.
     - `dropped_innings`: the places, from 1, of the invalid innings of an otherwise sound file.
+    - `breaches`: the (path, problem) lists of `info`, and then of each of the dropped innings.
     """
     # Spark pushes a filter through a projection by copying the expressions into it, which would
     # parse each document several times. No filter passes through a generator.
@@ -81,8 +89,9 @@ def _examine(files: DataFrame) -> DataFrame:
     """
     allow_repeated_keys(files.sparkSession)
     typed = parse_typed("body", f"info: variant, innings: {_ALL_INNINGS.kind.sql_type}")
-    plain = bind("typed", typed, f"if({_ALL_INNINGS.is_plain('typed.innings', 0)}, typed, NULL)")
-    untyped = parse_variant("body", "struct<info: variant, innings: variant>")
+    is_plain = f"{_ALL_INNINGS.is_plain('typed.innings', 0)} AND NOT {may_have_long_integer('typed.info')}"
+    plain = bind("typed", typed, f"if({is_plain}, typed, NULL)")
+    untyped = bind("exact", with_stand_ins("body"), parse_variant("exact", "struct<info: variant, innings: variant>"))
     info_problems = INFO.problems(_RAW_INFO, "'info'", 0)
     innings_problems = ONE_INNINGS.problems("raw", "'innings', string(place)", 0)
     return (
@@ -136,8 +145,9 @@ def _outcome() -> str:
     """The struct of the result columns, given the `reason`."""
     # A variant sorts its keys, so the rare margin in several units is looked up in the text again.
     margin_text = "from_json(from_json(from_json(body, 'info string').info, 'outcome string').outcome, 'by string').by"
-    dropped = f"filter(checked_innings, checked -> NOT {_fits('checked.problems')}).position"
     reached_innings = f"reason IS NULL OR reason IN ('{NO_VALID_INNINGS}', '{CONSTRAINT_VIOLATION}')"
+    dropped = f"filter(checked_innings, checked -> ({reached_innings}) AND NOT {_fits('checked.problems')})"
+    problems = f"concat(array(if(reason = '{INVALID_INFO}', info_problems, array())), coalesce({dropped}.problems, array()))"
     return f"""named_struct(
         'reason', reason,
         'valid', reason IS NULL OR reason = '{CONSTRAINT_VIOLATION}',
@@ -145,4 +155,5 @@ def _outcome() -> str:
         'innings', innings,
         'margin_units', if(size(info.outcome.by) > 1,
                            array_distinct(json_object_keys({margin_text})), map_keys(info.outcome.by)),
-        'dropped_innings', coalesce(if({reached_innings}, {dropped}, NULL), array()))"""
+        'dropped_innings', coalesce({dropped}.position, array()),
+        'breaches', transform({problems}, listed -> filter(listed, found -> found.problem <> '{TOO_LARGE}')))"""

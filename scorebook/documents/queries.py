@@ -1,13 +1,14 @@
-"""Ready-made queries over the documents that have landed in a data folder. None writes anything."""
+"""Ready-made queries over the documents that have landed in a data folder. None changes a table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.documents import census, flatten, validation
+from scorebook.documents import census, changes, flatten, targets, validation
 from scorebook.documents.landed import landed_files, loadable_documents
 from scorebook.documents.parsing import list_breaches, parse_documents
+from scorebook.sources.export import DataFolder
 
 
 def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +57,13 @@ def extract_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_all_wickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wicket and fielder, with the second wickets and substitute flags that `innings` lacks."""
     return flatten.wicket_rows(loadable_documents(spark, data_dir), "file_name")
+
+
+def extract_chase_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The official target and allotted overs of each chase, and whether the recorded result fits them."""
+    return targets.chase_targets(landed_files(spark, data_dir))
+
+
+def diff_file_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each corrected version of a file changes in its match, rosters and deliveries."""
+    return changes.revision_changes(DataFolder(spark, data_dir).landings)

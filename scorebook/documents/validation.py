@@ -22,13 +22,18 @@ def verdicts(documents: DataFrame) -> DataFrame:
 
 
 def reject_rows(documents: DataFrame) -> DataFrame:
-    """One row per skipped file, at position 0, and per dropped innings, at its place in the file."""
-    positions = "if(reason IS NULL, dropped_innings, array_prepend(dropped_innings, 0))"
-    return documents.selectExpr("file_name", "file_id", "reason", f"explode({positions}) AS position").selectExpr(
+    """One row per skipped file, at position 0, and per dropped innings, at its place in the file.
+
+    `breaches` lists the failing fields of an invalid `info` or innings, and is otherwise empty.
+    """
+    parts = "inline(arrays_zip(array_prepend(dropped_innings, 0), breaches)) AS (position, breaches)"
+    skipped = documents.selectExpr("file_name", "file_id", "reason", parts).where("position > 0 OR reason IS NOT NULL")
+    return skipped.selectExpr(
         "file_name",
         "file_id",
         "position AS innings_position",
         f"if(position = 0, reason, '{INVALID_INNINGS}') AS reason",
+        "breaches",
     )
 
 

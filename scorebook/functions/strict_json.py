@@ -55,3 +55,36 @@ def parse_variant(text: str, kind: str = "variant") -> str:
 def is_string(variant: str) -> str:
     """The variant holds a JSON string, the only kind of value that casts to binary."""
     return f"(try_cast({variant} AS binary) IS NOT NULL)"
+
+
+def scalar_type(variant: str) -> str:
+    """'null', 'string', 'boolean' or 'number', for a variant that is neither an object nor a list."""
+    return f"""CASE WHEN is_variant_null({variant}) THEN 'null' WHEN {is_string(variant)} THEN 'string'
+        WHEN schema_of_variant({variant}) = 'BOOLEAN' THEN 'boolean' ELSE 'number' END"""
+
+
+def with_stand_ins(text: str) -> str:
+    """The text with a stand-in for each integer of 38 digits or more, which a variant would round or make infinite.
+
+    A stand-in is 10^37 plus the number's place among the text's tokens. So it is still an integer,
+    and still too large for any column.
+    """
+    stand_in = rf"if(token RLIKE r'^-?[1-9]\d{{37,}}\z', concat('1', lpad(place + 1, 37, '0')), token)"
+    replaced = f"array_join(transform({_tokens(text)}, (token, place) -> {stand_in}), '')"
+    return rf"if({text} RLIKE r'\d{{38}}', {replaced}, {text})"
+
+
+def true_digits(digits: str, text: str) -> str:
+    """The digits of a number read from `with_stand_ins(text)`, as `text` has them."""
+    place = rf"nullif(try_cast(regexp_extract({digits}, r'^10{{28}}(\d{{9}})\z') AS int), 0)"
+    return f"if({place} IS NULL, {digits}, try_element_at({_tokens(text)}, {place}))"
+
+
+def may_have_long_integer(variant: str) -> str:
+    """False if the variant surely holds no integer that needs a stand-in."""
+    return rf"coalesce(to_json({variant}) RLIKE r'\dE\d\d|Infinity|\d{{38}}', false)"
+
+
+def _tokens(text: str) -> str:
+    """The whole text, cut into strings, numbers and what lies between them."""
+    return rf"""regexp_extract_all({text}, r'(?s)"(?:[^"\\]++|\\.?)*+"?|[-+.\deE]++|[^-+.\deE"]++', 0)"""

@@ -9,37 +9,57 @@ from pyspark.sql import functions as F
 
 from scorebook.operators.groups import aggregate, first_per_group
 
-# A bitmap takes 4 KB and covers up to 32,768 rows of one file, so this many are at most 256 MB.
-MAX_BROADCAST_BITMAPS = 65_536
+# At one bit per row this is enough for four billion documents, or some 200 TB, in any usual number of files.
+MAX_BROADCAST_BYTES = 512 << 20
 
 
-def first_per_group_in_place(scan: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def first_per_group_in_place(
+    scan: DataFrame, keys: Sequence[str], order: Sequence[Column | str], spread: bool = True
+) -> DataFrame:
     """`first_per_group` for a Parquet scan, without sorting or shuffling its wide columns.
 
-    The winners are chosen from the key and order columns alone, and broadcast as one bit per row.
-    The rows are shuffled after all if that would be too much, or if the scan would leave most cores idle.
+    The winners are chosen from the key and order columns alone, and sent back as one bit per row,
+    by a broadcast if they fit. With `spread`, a scan that would leave most cores idle is small
+    enough to be shuffled whole instead.
     """
-    located = scan.selectExpr(
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if spread and scan.rdd.getNumPartitions() < cores:
+        return first_per_group(scan, keys, order)
+    located = _located(scan)
+    size, splits = _measure(located)
+    # A file with few row groups has empty splits, so those with rows are counted as well.
+    if spread and 2 * splits <= cores:
+        return first_per_group(scan, keys, order)
+    return _marked(located, keys, order, size).where("_is_first").select(*scan.columns)
+
+
+def all_but_first_in_place(scan: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The rows that `first_per_group_in_place` leaves."""
+    located = _located(scan)
+    return _marked(located, keys, order, _measure(located)[0]).where("NOT _is_first").select(*scan.columns)
+
+
+def _located(scan: DataFrame) -> DataFrame:
+    return scan.selectExpr(
         "*",
         "_metadata.file_path AS _file",
         "_metadata.file_block_start AS _split",
         "bitmap_bucket_number(_metadata.row_index + 1) AS _bitmap",
         "bitmap_bit_position(_metadata.row_index + 1) AS _bit",
     )
-    if not _can_stay_in_place(located):
-        return first_per_group(scan, keys, order)
 
-    # A row's place settles ties, so that a retried task picks the same one of several copies.
-    winners = first_per_group(located, keys, [*order, "_file", "_bitmap", "_bit"])
-    bitmaps = aggregate(winners, ["_file", "_bitmap"], _bits=F.bitmap_construct_agg("_bit"))
-    is_winner = "getbit(int(conv(hex(substring(_bits, _bit div 8 + 1, 1)), 16, 10)), _bit % 8) = 1"
-    return located.join(F.broadcast(bitmaps), ["_file", "_bitmap"]).where(is_winner).select(*scan.columns)
 
+def _measure(located: DataFrame) -> tuple[int, int]:
+    """A bound on the bytes of all bitmaps with their keys, and the number of splits that have rows."""
+    parts = aggregate(located, ["_file", "_split", "_bitmap"], size=F.expr("max(_bit) div 8 + octet_length(_file) + 64"))
+    return tuple(parts.selectExpr("coalesce(sum(size), 0)", "count(DISTINCT _file, _split)").first())
 
-def _can_stay_in_place(located: DataFrame) -> bool:
-    cores = located.sparkSession.sparkContext.defaultParallelism
-    if located.rdd.getNumPartitions() < cores:
-        return False
-    # A file with few row groups has empty splits, so those with rows are counted as well.
-    bitmaps, splits = located.selectExpr("count(DISTINCT _file, _bitmap)", "count(DISTINCT _file, _split)").first()
-    return bitmaps <= MAX_BROADCAST_BITMAPS and 2 * splits > cores
+
+def _marked(located: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int) -> DataFrame:
+    # A row's place settles ties, so that a retried task picks the same one of several copies.
+    winners = first_per_group(located, keys, [*order, "_file", "_bitmap", "_bit"])
+    used_part = F.expr("substring(bitmap_construct_agg(_bit), 1, max(_bit) div 8 + 1)")
+    bitmaps = aggregate(winners, ["_file", "_bitmap"], _bits=used_part)
+    marked = located.join(F.broadcast(bitmaps) if size <= MAX_BROADCAST_BYTES else bitmaps, ["_file", "_bitmap"], "left")
+    bit = F.expr("getbit(int(conv(hex(substring(_bits, _bit div 8 + 1, 1)), 16, 10)), _bit % 8)")
+    return marked.withColumn("_is_first", bit.eqNullSafe(1))

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.groups import aggregate
+from scorebook.operators.groups import aggregate, sums
 from scorebook.tables import CORE_TABLES, MATCH_SOURCES
 from scorebook.warehouse.access import CoreTables
 from scorebook.warehouse.warehouse import Warehouse
@@ -43,3 +43,18 @@ def loaded_matches(warehouse: Warehouse) -> DataFrame:
         .join(play, "match_id", "left")
         .fillna(0, ["roster_rows", "deliveries", "runs", "wickets"])
     )
+
+
+def season_totals(tables: CoreTables, earlier: CoreTables) -> DataFrame:
+    """Per season and gender: the matches, those that `earlier` lacks, and their deliveries, runs and roster rows."""
+    rostered = tables.match_players.join(tables.players, "player_id", "left_semi")
+    rosters = aggregate(rostered, ["match_id"], roster_rows=F.count("*"))
+    play = aggregate(tables.deliveries, ["match_id"], deliveries=F.count("*"), runs=F.sum("runs_total"))
+    matches = tables.matches.join(earlier.matches.selectExpr("match_id", "true AS is_old"), "match_id", "left")
+    return aggregate(
+        matches.join(rosters, "match_id", "left").join(play, "match_id", "left"),
+        ["season", "gender"],
+        match_count=F.count("*"),
+        new_matches=F.count_if(F.isnull("is_old")),
+        **sums("deliveries", "runs", "roster_rows"),
+    ).fillna(0)

@@ -8,6 +8,7 @@ unparsed, so any load can be repeated. Bad files are recorded in `rejects` and s
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from datetime import datetime, timezone
 
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 from scorebook.documents import flatten
 from scorebook.documents.parsing import loadable, parse_documents
 from scorebook.documents.validation import reject_rows
-from scorebook.operators.groups import first_per_group
-from scorebook.sources.archives import UNREADABLE_ARCHIVE, current_members, unpack, unpack_zip_files
+from scorebook.operators.groups import first_per_group, join_groups
+from scorebook.operators.scans import first_per_group_in_place
+from scorebook.sources.archives import UNREADABLE_ARCHIVE, current_members, list_members, zip_files
 from scorebook.sources.folder import read_folder
 from scorebook.sources.landings import first_files
 from scorebook.tables import (
@@ -32,6 +34,9 @@ from scorebook.tables import (
     REPLACED_MATCHES,
     Table,
 )
+from scorebook.warehouse.folder import escape_glob
+from scorebook.warehouse.lookup import look_up
+from scorebook.warehouse.plain import PlainTables
 from scorebook.warehouse.scratch import staged
 from scorebook.warehouse.warehouse import Warehouse
 
@@ -76,32 +81,59 @@ def load_folder(
     return load_files(files, Warehouse(spark, location), limit=limit, with_officials=with_officials)
 
 
+def load_zip_file(spark: SparkSession, path: str, location: str, *, with_officials: bool = False) -> LoadReport:
+    """Load one ZIP file, shared out among tasks. If it is missing or unreadable, this raises and loads nothing."""
+    archive = zip_files(spark, escape_glob(str(path)), pattern="*")
+    members = list_members(archive)
+    if archive.isEmpty() or not members.where("entry_number = 0").isEmpty():
+        raise ValueError(f"{path} is not a readable ZIP file")
+    files = current_members(archive, members=members)
+    return load_files(files, Warehouse(spark, location), with_officials=with_officials)
+
+
 def load_zip_files(
     spark: SparkSession, archives: str, location: str, *, limit: int | None = None, with_officials: bool = False
 ) -> LoadReport:
-    """Load the ZIP archives at a path, folder or glob into the warehouse at `location`."""
-    files = current_members(unpack_zip_files(spark, archives))
-    return load_files(files, Warehouse(spark, location), limit=limit, with_officials=with_officials)
+    """Load the ZIP archives at a path, folder or glob into the warehouse at `location`, recording unreadable ones."""
+    files = current_members(zip_files(spark, archives), limit)
+    return load_files(files, Warehouse(spark, location), with_officials=with_officials)
 
 
 def load_archives(archives: DataFrame, warehouse: Warehouse, *, with_officials: bool = False) -> LoadReport:
     """Load a table of downloaded archives. A document in several of them is taken from the latest."""
-    return load_files(current_members(unpack(archives)), warehouse, with_officials=with_officials)
+    return load_files(current_members(archives), warehouse, with_officials=with_officials)
+
+
+def append_archives(archives: DataFrame, location: str, *, with_officials: bool = False) -> LoadReport:
+    """Append the new matches of archives, in place, to the plain tables that another tool wrote at `location`.
+
+    A match's id follows from its file name, so `matches` itself tells which files were appended before.
+    """
+    tables = PlainTables(archives.sparkSession, location)
+    known = tables.matches.selectExpr("match_id", "true AS is_known").distinct()
+    files = current_members(archives).withColumn("match_id", flatten.match_id())
+    return store_documents(parse_unknown(files.join(known, "match_id", "left")), tables, with_officials=with_officials)
 
 
 def load_files(
-    files: DataFrame, warehouse: Warehouse, *, limit: int | None = None, with_officials: bool = False
+    files: DataFrame,
+    warehouse: Warehouse,
+    *,
+    limit: int | None = None,
+    with_officials: bool = False,
+    is_chunk: bool = False,
 ) -> LoadReport:
     """Load (file_id, file_name, landed_at, body) rows with distinct names.
 
     `limit` makes it a trial run of the first files by name, chosen before they are validated.
-    The `officials` table is filled only on request.
+    The `officials` table is filled only on request. A chunk is one of many small loads: it looks up
+    its own names and players instead of scanning all that are stored.
     """
     if limit is not None:
         files = first_files(files, limit)
-    known = warehouse.read(MATCH_SOURCES).selectExpr("file_name", "true AS is_known")
-    documents = parse_unknown(files.join(known, "file_name", "left"))
-    return store_documents(documents.withColumn("is_revision", F.lit(False)), warehouse, with_officials)
+    known = look_up(warehouse, MATCH_SOURCES, ["file_name"], files) if is_chunk else warehouse.read(MATCH_SOURCES)
+    marked = files.join(known.selectExpr("file_name", "true AS is_known").distinct(), "file_name", "left")
+    return store_documents(parse_unknown(marked), warehouse, with_officials=with_officials, is_chunk=is_chunk)
 
 
 def parse_unknown(files: DataFrame) -> DataFrame:
@@ -111,8 +143,14 @@ def parse_unknown(files: DataFrame) -> DataFrame:
     return documents.withColumn("reason", F.expr(f"if(is_known, '{ALREADY_LOADED}', coalesce({skipped}, reason))"))
 
 
-def store_documents(documents: DataFrame, warehouse: Warehouse, with_officials: bool) -> LoadReport:
-    """Write parsed documents as one load. One with `is_revision` replaces the match of its name."""
+def store_documents(
+    documents: DataFrame, warehouse: Warehouse | PlainTables, *, with_officials: bool, is_chunk: bool = False
+) -> LoadReport:
+    """Write parsed documents as one load.
+
+    With a column `is_revision` they are landings, whose names may repeat. The last loadable one of
+    each name is then stored, and where that column is true it replaces the match of its name.
+    """
     warehouse.create_tables()
     documents = documents.withColumns(
         {
@@ -121,23 +159,36 @@ def store_documents(documents: DataFrame, warehouse: Warehouse, with_officials:
             "slot": F.monotonically_increasing_id(),
         }
     )
+
+    def stored(table: Table, offered: DataFrame) -> DataFrame:
+        return look_up(warehouse, table, table.key, offered) if is_chunk else warehouse.read(table)
+
     # Once they are staged, the slots can no longer change when a task is retried.
     with staged(documents, "load") as parsed:
-        found = _take_stock(parsed)
-        highest_id = warehouse.highest_innings_id()
-        rows = {REJECTS: _new_rejects(parsed, warehouse)}
-        if found.loaded:
+        found, accepted, rows = _take_stock(parsed), loadable(parsed), {}
+        loaded, highest_id, spelling_order = found.loadable, warehouse.highest_innings_id(), ["file_name"]
+        if found.faulty:
+            rows[REJECTS] = new_rejects(parsed, stored(REJECTS, parsed))
+        if loaded and "is_revision" in parsed.columns:
+            spelling_order = ["landed_at", "file_id"]
+            accepted = first_per_group_in_place(accepted, ["file_name"], [*map(F.desc, spelling_order)], spread=False)
+            loaded, revisions = accepted.selectExpr("count(*)", "count_if(is_revision)").first()
+            if revisions:
+                rows[REPLACED_MATCHES] = accepted.where("is_revision").hint("rebalance")
+        if loaded:
+            known_players = stored(PLAYERS, flatten.roster_rows(loadable(parsed)))
+            rows[PLAYERS] = unseen_players(loadable(parsed), known_players, spelling_order)
             # Each file gets a range of delivery ids of its own, which needs no sort and no shuffle.
             file_number = f"{_TASK} * {found.files_per_task} + {_PLACE_IN_TASK}"
             ids_before = F.expr(f"{highest_id} + ({file_number}) * {found.ids_per_file}")
-            rows |= _match_tables(loadable(parsed).withColumn("ids_before", ids_before), warehouse, with_officials)
+            rows |= _match_tables(accepted.withColumn("ids_before", ids_before))
+            if with_officials:
+                rows[OFFICIALS] = _new_officials(accepted, stored(OFFICIALS, accepted))
             highest_id += found.tasks * found.files_per_task * found.ids_per_file
-        if found.revisions:
-            rows[REPLACED_MATCHES] = loadable(parsed).where("is_revision").hint("rebalance")
-        if found.loaded or found.rejected or found.unreadable_archives:
+        if rows:
             warehouse.append(stamped(rows), highest_innings_id=highest_id)
 
-    report = LoadReport(found.loaded, found.rejected, found.already_loaded, found.unreadable_archives)
+    report = LoadReport(loaded, found.rejected, found.already_loaded, found.unreadable_archives)
     log.info("%s: %s", warehouse.folder.uri, report)
     return report
 
@@ -148,42 +199,45 @@ def stamped(rows: dict[Table, DataFrame]) -> dict[Table, DataFrame]:
     return {table: added.withColumn("created_at", now) for table, added in rows.items()}
 
 
-def unseen_players(documents: DataFrame, players: DataFrame) -> DataFrame:
-    """The rostered players whose id is not in `players`, spelt as in the first file by name."""
-    offered = first_per_group(flatten.roster_rows(documents, "file_name"), ["player_id"], ["file_name"])
+def unseen_players(documents: DataFrame, players: DataFrame, order: Sequence[str] = ("file_name",)) -> DataFrame:
+    """The rostered players whose id is not in `players`, spelt as in the first document in `order`."""
+    offered = first_per_group(flatten.roster_rows(documents, *order), ["player_id"], order)
     return offered.join(players, "player_id", "left_anti")
 
 
+def new_rejects(documents: DataFrame, rejects: DataFrame) -> DataFrame:
+    """A bad file is tried again by every load, as it may have been mended, but recorded only once."""
+    found = reject_rows(documents).where(f"reason <> '{ALREADY_LOADED}'").dropDuplicates(list(REJECTS.key))
+    return join_groups(found, rejects, REJECTS.key, "left_anti")
+
+
 def _take_stock(documents: DataFrame) -> Row:
     """The counts for the report, and the sizes from which the delivery ids are laid out."""
     return documents.selectExpr(
-        "count_if(reason IS NULL) AS loaded",
+        "count_if(reason IS NULL) AS loadable",
         f"count_if(reason NOT IN ('{ALREADY_LOADED}', '{UNREADABLE_ARCHIVE}')) AS rejected",
         f"count_if(reason = '{UNREADABLE_ARCHIVE}') AS unreadable_archives",
         f"count_if(reason = '{ALREADY_LOADED}') AS already_loaded",
-        "count_if(reason IS NULL AND is_revision) AS revisions",
+        f"count_if(reason <> '{ALREADY_LOADED}' OR size(dropped_innings) > 0) AS faulty",
         f"max({_TASK}) + 1 AS tasks",
         f"max({_PLACE_IN_TASK}) + 1 AS files_per_task",
         "max(deliveries) AS ids_per_file",
     ).first()
 
 
-def _match_tables(accepted: DataFrame, warehouse: Warehouse, with_officials: bool) -> dict[Table, DataFrame]:
+def _match_tables(accepted: DataFrame) -> dict[Table, DataFrame]:
     """The rows of the accepted documents. The small tables are rebalanced into files of a useful size."""
     deliveries = flatten.delivery_rows(accepted, "match_id", "ids_before")
-    rows = {
+    return {
         INNINGS: deliveries.withColumn("innings_id", F.expr("ids_before + delivery_number")),
         MATCHES: flatten.match_rows(accepted, "match_id").hint("rebalance").sortWithinPartitions("date"),
-        PLAYERS: unseen_players(accepted, warehouse.players),
         MATCH_PLAYERS: flatten.roster_rows(accepted, "match_id").hint("rebalance"),
         MATCH_SOURCES: accepted.hint("rebalance"),
     }
-    if with_officials:
-        rows[OFFICIALS] = flatten.official_rows(accepted, "match_id").hint("rebalance")
-    return rows
 
 
-def _new_rejects(documents: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """A bad file is tried again by every load, as it may have been mended, but recorded only once."""
-    found = reject_rows(documents).where(f"reason <> '{ALREADY_LOADED}'")
-    return found.subtract(warehouse.read(REJECTS).select(*found.columns))
+def _new_officials(accepted: DataFrame, officials: DataFrame) -> DataFrame:
+    """Officials may have been extracted ahead of their match. Those of a revised match are replaced with it."""
+    if "is_revision" in accepted.columns:
+        officials = officials.join(accepted.where("is_revision"), "match_id", "left_anti")
+    return flatten.official_rows(accepted, "match_id").join(officials, list(OFFICIALS.key), "left_anti").hint("rebalance")

@@ -1,7 +1,8 @@
 """Ready-made runs of the writing jobs over a data folder, each returning what it wrote, read back.
 
 The data folder is never changed. Output goes to `location`, or else to a new folder in the
-cluster's shared space, which makes each of these a safe rehearsal of its job.
+cluster's shared space, which makes each of these a safe rehearsal of its job. The loads and extracts
+can be run again on a used location, and then add only what is new.
 """
 
 from __future__ import annotations
@@ -14,18 +15,18 @@ from pyspark.sql import functions as F
 from scorebook.documents import flatten
 from scorebook.documents.landed import landed_files, loadable_documents
 from scorebook.documents.parsing import parse_documents
-from scorebook.documents.validation import reject_rows
 from scorebook.operators.groups import aggregate
-from scorebook.plans import facts, reloads, sample
+from scorebook.operators.scans import all_but_first_in_place, first_per_group_in_place
+from scorebook.plans import facts, quarantine, reloads, sample
 from scorebook.plans.contents import loaded_matches, table_sizes
 from scorebook.plans.end_to_end import load_and_report
-from scorebook.plans.load import TRIAL_FILES, load_archives, load_files, stamped, unseen_players
+from scorebook.plans.load import TRIAL_FILES, load_archives, load_files, new_rejects, stamped, unseen_players
 from scorebook.plans.revisions import apply_revisions
-from scorebook.sources.archives import ARCHIVE_MEMBERS, unpack
+from scorebook.sources.archives import ARCHIVE_MEMBERS, list_members, unpack
 from scorebook.sources.export import DataFolder, open_tables
-from scorebook.sources.landings import distinct_landings, is_document
-from scorebook.tables import INNINGS, MATCH_PLAYERS, MATCH_SOURCES, MATCHES, OFFICIALS, PLAYERS, REJECTS
-from scorebook.warehouse.scratch import new_location, staged, temporary_location
+from scorebook.sources.landings import is_document
+from scorebook.tables import INNINGS, MATCH_PLAYERS, MATCH_SOURCES, MATCHES, OFFICIALS, PLAYERS, REJECTS, Table
+from scorebook.warehouse.scratch import checkpointed, new_location
 from scorebook.warehouse.warehouse import Warehouse
 
 LOAD_COLUMNS = ("file_name", "date", "team_1", "team_2", "roster_rows", "deliveries", "runs", "wickets")
@@ -35,10 +36,17 @@ def _warehouse(spark: SparkSession, location: str | None) -> Warehouse:
     return Warehouse(spark, location or new_location(spark, "warehouse"))
 
 
+def _taken_over(data: DataFolder, location: str | None, *tables: Table) -> Warehouse:
+    """A warehouse that began as a copy of the stored tables. A used location is taken as it is."""
+    warehouse = _warehouse(data.spark, location)
+    if not warehouse.last_load():
+        warehouse.import_tables(data, tables)
+    return warehouse
+
+
 def create_tables(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Take over a warehouse that lacks `officials`, initialise it twice, and list its tables."""
-    warehouse = _warehouse(spark, location)
-    warehouse.import_tables(DataFolder(spark, data_dir), (MATCHES, INNINGS, PLAYERS, MATCH_PLAYERS))
+    warehouse = _taken_over(DataFolder(spark, data_dir), location, MATCHES, INNINGS, PLAYERS, MATCH_PLAYERS)
     warehouse.create_tables()
     warehouse.create_tables()
     return table_sizes(warehouse)
@@ -65,8 +73,7 @@ def ingest_trial_run(
 def ingest_into_stored_tables(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the landed files into a copy of the stored tables, twice, and show how each table grew."""
     data = DataFolder(spark, data_dir)
-    warehouse = _warehouse(spark, location)
-    warehouse.import_tables(data)
+    warehouse = _taken_over(data, location)
     files = landed_files(spark, data_dir)
     load_files(files, warehouse)
     load_files(files, warehouse)
@@ -76,19 +83,21 @@ def ingest_into_stored_tables(spark: SparkSession, data_dir: str, location: str
     )
 
 
-def upsert_revised_matches(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Replay the landings in two loads, first versions and then revisions; one row per stored match.
-
-    The outcome is compacted, so that not even its files hold a row of a replaced version.
-    """
-    landings = DataFolder(spark, data_dir).landings
-    first_ids = aggregate(landings, ["file_name"], file_id=F.expr("min_by(file_id, struct(landed_at, file_id))"))
+def ingest_with_breach_records(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Load the landed files; one row per failing field of each skipped file or innings, read from the warehouse."""
     warehouse = _warehouse(spark, location)
-    with temporary_location(spark, "replay") as path:
-        replayed = Warehouse(spark, path)
-        for part in ("left_semi", "left_anti"):
-            apply_revisions(distinct_landings(landings).join(first_ids, ["file_name", "file_id"], part), replayed)
-        warehouse.import_tables(replayed)
+    load_files(landed_files(spark, data_dir), warehouse)
+    loaded = warehouse.read(MATCH_SOURCES).select("file_name", "match_id")
+    return warehouse.read(REJECTS).join(loaded, "file_name", "left").selectExpr(
+        "file_name", "innings_position", "reason", "inline_outer(breaches)", "match_id IS NOT NULL AS file_loaded"
+    )
+
+
+def upsert_revised_matches(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Replay the landings in two loads, first versions and then revisions; one row per stored match."""
+    warehouse, landings = _warehouse(spark, location), DataFolder(spark, data_dir).landings
+    for choose in (first_per_group_in_place, all_but_first_in_place):
+        apply_revisions(choose(landings, ["file_name"], ["landed_at", "file_id"]), warehouse)
     return loaded_matches(warehouse).select(
         "file_name", "file_id", "venue", "outcome_winner", "roster_rows", "deliveries", "runs"
     )
@@ -111,8 +120,9 @@ def archives_to_reports(spark: SparkSession, data_dir: str, location: str | None
 
 def unpack_archives(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write the members of all archives to a table; one row per member or unreadable archive."""
-    warehouse = _warehouse(spark, location)
-    warehouse.append({ARCHIVE_MEMBERS: unpack(DataFolder(spark, data_dir).archives)})
+    warehouse, archives = _warehouse(spark, location), DataFolder(spark, data_dir).archives
+    unseen = list_members(archives).join(warehouse.read(ARCHIVE_MEMBERS), list(ARCHIVE_MEMBERS.key), "left_anti")
+    warehouse.append({ARCHIVE_MEMBERS: unpack(archives, unseen)})
     return warehouse.read(ARCHIVE_MEMBERS).select(
         "archive_id",
         "entry_number",
@@ -126,31 +136,48 @@ def unpack_archives(spark: SparkSession, data_dir: str, location: str | None = N
 def reject_log(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write the `rejects` table alone: every file and innings that a load skips, with the reason."""
     warehouse = _warehouse(spark, location)
-    rejects = reject_rows(parse_documents(landed_files(spark, data_dir)))
-    warehouse.append(stamped({REJECTS: rejects.hint("rebalance")}))
+    documents = parse_documents(landed_files(spark, data_dir))
+    warehouse.append(stamped({REJECTS: new_rejects(documents, warehouse.read(REJECTS))}))
     return warehouse.read(REJECTS).select("file_name", "innings_position", "reason")
 
 
 def merge_new_players(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Add the unseen players of the landed files to a copy of `players`; stored rows never change."""
+    data = DataFolder(spark, data_dir)
     warehouse = _warehouse(spark, location)
-    warehouse.import_tables(DataFolder(spark, data_dir), [PLAYERS])
-    import_id = warehouse.last_load()["load_id"]
+    warehouse.append({PLAYERS: data.players.join(warehouse.players, "player_id", "left_anti")})
     warehouse.append(stamped({PLAYERS: unseen_players(loadable_documents(spark, data_dir), warehouse.players)}))
-    return warehouse.read_with_load_id(PLAYERS).selectExpr(
-        "player_id", "player_name", "registry_id", f"load_id > {import_id} AS is_new"
-    )
+    marked = warehouse.players.join(data.players.selectExpr("player_id", "true AS was_stored"), "player_id", "left")
+    return marked.selectExpr("player_id", "player_name", "registry_id", "was_stored IS NULL AS is_new")
 
 
 def extract_officials(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write the `officials` table alone; one row per file, official and role."""
     warehouse = _warehouse(spark, location)
     documents = loadable_documents(spark, data_dir).withColumn("match_id", flatten.match_id())
-    needed = documents.selectExpr("match_id", "file_name", "file_id", "landed_at", "struct(info.officials) AS info")
-    with staged(needed.hint("rebalance"), "officials") as panels:
-        warehouse.append(stamped({OFFICIALS: flatten.official_rows(panels, "match_id"), MATCH_SOURCES: panels}))
-    named = warehouse.officials.join(warehouse.read(MATCH_SOURCES), "match_id")
-    return named.select("file_name", "official_name", "role")
+    duties, key = checkpointed(flatten.official_rows(documents, "match_id", "file_name")), list(OFFICIALS.key)
+    warehouse.append(stamped({OFFICIALS: duties.join(warehouse.officials, key, "left_anti").hint("rebalance")}))
+    return warehouse.officials.join(duties, key).select("file_name", "official_name", "role")
+
+
+def enforce_constraints(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Write tables that keep every declared constraint; one row per row that had to be quarantined."""
+    warehouse = _warehouse(spark, location)
+    quarantine.enforce_constraints(open_tables(spark, data_dir), warehouse)
+
+    def listed(table: Table) -> DataFrame:
+        def first_of(*names: str) -> str:
+            return f"string({next((name for name in names if name in table.columns), 'NULL')})"
+
+        return warehouse.read(quarantine.QUARANTINE[table]).selectExpr(
+            f"'{table.name}' AS table_name",
+            f"{first_of('match_id')} AS match_id",
+            f"{first_of('innings_id', 'player_id', 'official_name')} AS item",
+            f"{first_of('team', 'role')} AS detail",
+            "reason",
+        )
+
+    return reduce(DataFrame.union, map(listed, quarantine.QUARANTINE))
 
 
 def remove_reloaded_matches(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from scorebook.operators.groups import first_per_group
 from scorebook.plans.load import LoadReport, parse_unknown, store_documents
-from scorebook.sources.landings import distinct_landings
+from scorebook.sources.landings import is_document
 from scorebook.tables import MATCH_SOURCES
 from scorebook.warehouse.warehouse import Warehouse
 
@@ -17,10 +15,13 @@ def apply_revisions(landings: DataFrame, warehouse: Warehouse, *, with_officials
 
     A revised match keeps its id, and its old rows vanish from all tables at the moment the new
     ones appear. A broken revision is recorded and leaves the last good one in place. Landings no
-    newer than the stored one are skipped, so loads may be repeated or applied in any order.
+    newer than the stored one are skipped, so loads may be repeated.
+
+    Landings are parsed where they lie and compete by name and time alone. Unseen players and rejects
+    are taken from all of them, so the tables do not depend on how the landings are cut into loads.
     """
     stored = warehouse.read(MATCH_SOURCES).selectExpr("file_name", "struct(landed_at, file_id) AS stored_version")
-    compared = distinct_landings(landings).join(stored, "file_name", "left")
+    compared = landings.where(is_document()).join(stored, "file_name", "left")
     documents = parse_unknown(
         compared.selectExpr(
             *landings.columns,
@@ -28,7 +29,4 @@ def apply_revisions(landings: DataFrame, warehouse: Warehouse, *, with_officials
             "stored_version IS NOT NULL AS is_revision",
         )
     )
-    # The loadable landings of a name compete; each other one is a group of its own, to be recorded.
-    contests = documents.withColumn("contest", F.expr("if(reason IS NULL, NULL, file_id)"))
-    latest = first_per_group(contests, ["file_name", "contest"], [F.desc("landed_at"), F.desc("file_id")])
-    return store_documents(latest, warehouse, with_officials)
+    return store_documents(documents, warehouse, with_officials=with_officials)

@@ -1,6 +1,7 @@
 """Reports on batters. Deliveries hold names, not ids, so namesakes merge unless stated otherwise.
 
-Deliveries are always summed per match first, so that only those sums meet `matches` in a join.
+Reports over all matches sum the deliveries per match first, so that only those sums meet `matches`
+in a join. A report on one period drops the other deliveries before it sums anything.
 """
 
 from __future__ import annotations
@@ -41,8 +42,9 @@ def top_strike_rates(
     deliveries: DataFrame, matches: DataFrame, start: str = REPORT_START, end: str = REPORT_END, count: int = 10
 ) -> DataFrame:
     """The batters with the most runs per 100 balls faced in the period, however few balls that was."""
+    in_period = deliveries.join(matches.where(played_between(start, end)), "match_id", "left_semi")
     return (
-        batting_by(deliveries, matches.where(played_between(start, end)), "batter")
+        aggregate(in_period, ["batter"], **batting_line())
         .withColumn("strike_rate", rounded_per_hundred("runs_scored", "balls_faced"))
         .orderBy(F.desc_nulls_last("strike_rate"), "batter")
         .limit(count)

@@ -1,8 +1,9 @@
 """Unpack ZIP archives in Spark tasks, in memory, so that no unpacked file is left anywhere.
 
-Both readers give one row per file in an archive, numbered from 1 by its place among all entries.
-An archive counts only if every entry unpacks with the right checksum. Any other gives a single
-row with `entry_number` 0 and no name or content.
+Archives come as rows that hold their bytes in `content`, or as the rows of `zip_files`. Their files
+are numbered from 1 by their place among all entries. An archive counts only if every entry unpacks
+with the right checksum, so a first pass verifies and lists the entries. Only names leave that pass,
+and the second unpacks just the entries that were chosen by them.
 """
 
 from __future__ import annotations
@@ -18,13 +19,14 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.operators.groups import first_per_group
+from scorebook.operators.groups import aggregate, first_per_group
 from scorebook.sources.folder import open_file_system
-from scorebook.sources.landings import is_document
+from scorebook.sources.landings import first_files, is_document
 from scorebook.tables import Table
+from scorebook.warehouse.scratch import checkpointed
 
 # Tasks receive this module's functions whole, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -49,128 +51,139 @@ ARCHIVE_MEMBERS = Table(
     key=("archive_id", "entry_number"),
 )
 
-Member = tuple[int, str | None, bytes | None]
+Member = tuple[int, str, bytes]
 
 _ARCHIVE_COLUMNS = ["archive_id", "archive_name", "fetched_at"]
-_UNREADABLE: Member = (0, None, None)
 # Damage surfaces as any of these, depending on the codec and on where it lies.
 _DAMAGE = (
     zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OverflowError, RuntimeError, ValueError
 )
 
 
-def unpack(archives: DataFrame) -> DataFrame:
-    """The members of a table of archives, which holds each one's bytes in the column `content`."""
+def zip_files(spark: SparkSession, location: str, pattern: str = "*.zip") -> DataFrame:
+    """The non-empty archives at a path, folder or glob, as one row for each slice of their entries.
 
-    def members(content: bytes | None) -> Iterable[Member]:
-        stream = io.BytesIO(content)
-        return _members(stream) if _is_sound(stream) else [_UNREADABLE]
-
-    def unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _member_batches(batch, (members(content.as_py()) for content in batch["content"]))
-
-    return archives.select(*_ARCHIVE_COLUMNS, "content").mapInArrow(unpack_batches, ARCHIVE_MEMBERS.ddl)
-
-
-def unpack_zip_files(spark: SparkSession, location: str) -> DataFrame:
-    """The members of the non-empty .zip files at a path, folder or glob.
-
-    Tasks seek to their own slice of an archive's entries, so a single archive of any size keeps
-    all cores busy. A first pass verifies the slices and a second one unpacks them.
+    Tasks seek to their own slice, so a single archive of any size keeps all cores busy.
     """
-    cores = spark.sparkContext.defaultParallelism
-    archives = spark.read.load(str(location), format="binaryFile", pathGlobFilter="*.zip").selectExpr(
+    archives = spark.read.load(str(location), format="binaryFile", pathGlobFilter=pattern).selectExpr(
         "xxhash64(path) AS archive_id",
         "substring_index(path, '/', -1) AS archive_name",
         "modificationTime AS fetched_at",
         "path",
-        f"least(ceil(length / {SLICE_BYTES}), {2 * cores}) AS slices",
+        f"least(ceil(length / {SLICE_BYTES}), {2 * spark.sparkContext.defaultParallelism}) AS slices",
     )
-    slices = archives.selectExpr("*", "explode(sequence(0, slices - 1)) AS slice")
-
-    def open_archive(part: dict) -> BinaryIO:
-        files, path = open_file_system(part["path"])
-        if part["slices"] > 1:
-            return io.BufferedReader(files.open_input_file(path), SLICE_BYTES)
-        with files.open_input_file(path) as whole:
-            return io.BytesIO(whole.read())
-
-    def is_sound(part: dict) -> bool:
-        with open_archive(part) as stream:
-            return _is_sound(stream, part["slice"], part["slices"])
-
-    def members(part: dict) -> Iterator[Member]:
-        if part["sound"]:
-            with open_archive(part) as stream:
-                yield from _members(stream, part["slice"], part["slices"])
-        elif part["slice"] == 0:
-            yield _UNREADABLE
-
-    def verify_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("sound", pa.array(map(is_sound, batch.to_pylist()), pa.bool_()))
-
-    def unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _member_batches(batch, map(members, batch.to_pylist()))
-
-    # The rows are tiny but the work behind each is not, so the number of tasks is fixed here.
-    tasks = max(cores, slices.rdd.getNumPartitions())
-    verified = slices.repartition(tasks).mapInArrow(verify_batches, f"{slices.schema.toDDL()}, sound boolean")
-    settled = verified.withColumn("sound", F.bool_and("sound").over(Window.partitionBy("path")))
-    return settled.repartition(tasks).mapInArrow(unpack_batches, ARCHIVE_MEMBERS.ddl)
-
-
-def current_members(members: DataFrame) -> DataFrame:
-    """The latest version of each document as a file to load, and one row per unreadable archive.
-
-    `file_id` is the archive's id. An unreadable archive is named `<id>/<name>` and marked in the
-    column `skipped`, so that a load can record it without unpacking everything a second time.
+    return archives.selectExpr("*", "explode(sequence(0, slices - 1)) AS slice")
+
+
+def list_members(archives: DataFrame) -> DataFrame:
+    """The files of the archives, without content. An unreadable archive gives one nameless row with `entry_number` 0."""
+    parts = _parts(archives)
+    described = parts.select(*_ARCHIVE_COLUMNS, "slice").schema.toDDL()
+    verified = _spread(parts, archives).mapInArrow(_verify, f"{described}, entry_number int, member_name string")
+    listing = checkpointed(verified)
+    unreadable = listing.where("entry_number = 0").withColumn("slice", F.lit(0)).distinct()
+    if "path" in archives.columns:
+        return listing.join(unreadable, "archive_id", "left_anti").unionByName(unreadable)
+    return listing
+
+
+def unpack(archives: DataFrame, members: DataFrame | None = None) -> DataFrame:
+    """The given rows of `list_members`, or else all of them, with their content."""
+    members = list_members(archives) if members is None else members
+    wanted = aggregate(members.where("entry_number > 0"), ["archive_id", "slice"], wanted=F.collect_set("entry_number"))
+    parts = _spread(_parts(archives).join(wanted, ["archive_id", "slice"]), archives)
+    unreadable = members.where("entry_number = 0").withColumn("content", F.lit(None))
+    return parts.mapInArrow(_unpack_wanted, ARCHIVE_MEMBERS.ddl).union(ARCHIVE_MEMBERS.conform(unreadable))
+
+
+def current_members(archives: DataFrame, limit: int | None = None, members: DataFrame | None = None) -> DataFrame:
+    """The latest version of each document, or of the first `limit` by name, as a file to load.
+
+    `file_id` is the archive's id. Each unreadable archive gives a row too, named `<id>/<name>` and
+    marked in the column `skipped`, so that a load can record it.
     """
-    files = members.where(is_document("member_name") | (F.col("entry_number") == 0)).selectExpr(
+    members = list_members(archives) if members is None else members
+    documents = members.where(is_document("member_name")).withColumn("file_name", F.col("member_name"))
+    newest = [F.desc("fetched_at"), F.desc("archive_id"), F.desc("entry_number")]
+    latest = first_per_group(documents if limit is None else first_files(documents, limit), ["file_name"], newest)
+    return unpack(archives, latest.drop("file_name").union(members.where("entry_number = 0"))).selectExpr(
         "archive_id AS file_id",
         "coalesce(member_name, concat(archive_id, '/', archive_name)) AS file_name",
         "fetched_at AS landed_at",
         "try_validate_utf8(string(content)) AS body",
         f"if(entry_number = 0, '{UNREADABLE_ARCHIVE}', NULL) AS skipped",
-        "entry_number",
     )
-    newest = [F.desc("landed_at"), F.desc("file_id"), F.desc("entry_number")]
-    return first_per_group(files, ["file_name"], newest).drop("entry_number")
 
 
-def _entries(archive: zipfile.ZipFile, part: int, parts: int) -> list[tuple[int, zipfile.ZipInfo]]:
-    numbered = list(enumerate(archive.infolist(), start=1))
-    return numbered[len(numbered) * part // parts : len(numbered) * (part + 1) // parts]
+def _parts(archives: DataFrame) -> DataFrame:
+    if "path" in archives.columns:
+        return archives
+    return archives.selectExpr(*_ARCHIVE_COLUMNS, "content", "1L AS slices", "0L AS slice")
+
+
+def _spread(parts: DataFrame, archives: DataFrame) -> DataFrame:
+    """The rows are small for the work behind them, so the number of tasks is fixed here. Large tables stay as they are."""
+    cores, splits = archives.sparkSession.sparkContext.defaultParallelism, archives.rdd.getNumPartitions()
+    return parts.repartition(max(cores, splits)) if "path" in archives.columns or splits < cores else parts
+
 
+def _open(batch: pa.RecordBatch, row: int) -> BinaryIO:
+    if "content" in batch.schema.names:
+        return io.BytesIO(batch["content"][row].as_py())
+    files, path = open_file_system(batch["path"][row].as_py())
+    if batch["slices"][row].as_py() > 1:
+        return io.BufferedReader(files.open_input_file(path), SLICE_BYTES)
+    with files.open_input_file(path) as whole:
+        return io.BytesIO(whole.read())
 
-def _is_sound(stream: BinaryIO, part: int = 0, parts: int = 1) -> bool:
-    """Whether a slice of the entries passes its checksums. An I/O failure raises, so that the task is retried."""
+
+def _verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(len(batch)):
+            with _open(batch, row) as stream:
+                names = _verified_names(stream, batch["slice"][row].as_py(), batch["slices"][row].as_py())
+            names = {0: None} if names is None else names
+            yield (
+                batch.select([*_ARCHIVE_COLUMNS, "slice"])
+                .take(pa.repeat(row, len(names)))
+                .append_column("entry_number", pa.array(names.keys(), pa.int32()))
+                .append_column("member_name", pa.array(names.values(), pa.string()))
+            )
+
+
+def _verified_names(stream: BinaryIO, part: int, parts: int) -> dict[int, str] | None:
+    """The files in a slice of the entries, or None if one fails its checksum. An I/O failure raises, for a retry."""
     try:
         size = stream.seek(0, io.SEEK_END)
         archive = zipfile.ZipFile(stream)
-        for _, entry in _entries(archive, part, parts):
+        numbered = list(enumerate(archive.infolist(), start=1))
+        entries = numbered[len(numbered) * part // parts : len(numbered) * (part + 1) // parts]
+        for _, entry in entries:
             if not 0 <= entry.header_offset < size:
-                return False
+                return None
             with archive.open(entry) as member:
                 while member.read(BATCH_BYTES):
                     pass
     except _DAMAGE:
-        return False
+        return None
     except OSError as error:
         # Unlike the other codecs, bzip2 has no error type of its own.
         if "Invalid data stream" not in str(error):
             raise
-        return False
-    return True
+        return None
+    return {number: entry.filename for number, entry in entries if not entry.filename.endswith("/")}
+
 
+def _unpack_wanted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def members(batch: pa.RecordBatch, row: int) -> Iterator[Member]:
+        with _open(batch, row) as stream:
+            archive = zipfile.ZipFile(stream)
+            for number in sorted(batch["wanted"][row].as_py()):
+                entry = archive.infolist()[number - 1]
+                yield number, entry.filename, archive.read(entry)
 
-def _members(stream: BinaryIO, part: int = 0, parts: int = 1) -> Iterator[Member]:
-    archive = zipfile.ZipFile(stream)
-    for number, entry in _entries(archive, part, parts):
-        if not entry.filename.endswith("/"):
-            yield number, entry.filename, archive.read(entry)
+    for batch in batches:
+        yield from _member_batches(batch, (members(batch, row) for row in range(len(batch))))
 
 
 def _member_batches(archives: pa.RecordBatch, members_by_row: Iterable[Iterable[Member]]) -> Iterator[pa.RecordBatch]:

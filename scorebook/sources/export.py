@@ -52,7 +52,7 @@ def open_tables(spark: SparkSession, location: str) -> CoreTables:
     return warehouse if warehouse.folder.exists(MATCHES.name) else DataFolder(spark, location)
 
 
-def open_stream(spark: SparkSession, location: str, table: Table) -> DataFrame:
-    """A table of a warehouse or a data folder, as a stream."""
+def open_stream(spark: SparkSession, location: str, table: Table, *, live: bool) -> DataFrame:
+    """A table of a warehouse or a data folder, as a stream. It must be `live` for a job that goes on for good."""
     tables = open_tables(spark, location)
-    return stream_loaded_rows(tables, table) if isinstance(tables, Warehouse) else tables.read_stream(table)
+    return stream_loaded_rows(tables, table, live) if isinstance(tables, Warehouse) else tables.read_stream(table)

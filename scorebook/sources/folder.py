@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import re
 import sys
 from collections.abc import Iterable, Iterator
@@ -12,16 +11,17 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorebook.tables import LANDINGS
 from scorebook.warehouse.folder import Folder, escape_glob
+from scorebook.warehouse.scratch import checkpointed
 
 # Tasks receive this module's functions whole, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-log = logging.getLogger(__name__)
-
-BYTES_PER_TASK = 256 << 20
+BYTES_PER_TASK = 128 << 20
+LISTED_PER_BATCH = 10_000
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # A recursive lookup stops Spark from taking a subfolder like year=2019 for a partition.
@@ -33,20 +33,34 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_folder(spark: SparkSession, location: str) -> DataFrame:
-    """Every document in the folder. The body of a file that is not UTF-8 is null."""
+    """Every document in the folder. The body of a file that is not UTF-8 is null.
+
+    The top level is listed once, by an executor, into shared storage. A listing that fails is an error.
+    """
+    return read_listed(checkpointed(_list_documents(spark, location)), location)
+
+
+def read_listed(listing: DataFrame, location: str) -> DataFrame:
+    """The documents of a (file_name, landed_at, size) listing. Files that a later filter rules out are never opened."""
+    spark = listing.sparkSession
     uri = Folder(spark, location).uri
-    files = _top_level(spark.read.format("binaryFile").options(**_SCAN_OPTIONS).load(escape_glob(uri)), uri)
-    listing = _list_documents(uri)
-    if listing:
-        # Spark charges so much for opening a file that its own tasks would hold only a few dozen documents.
-        tasks = sum(entry.size for entry in listing) // BYTES_PER_TASK
-        files = files.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
-    overlooked = _read_overlooked(spark, uri, listing)
-    return files if overlooked is None else files.unionByName(overlooked)
+
+    @F.arrow_udf("binary")
+    def content_of(names: pa.Array) -> pa.Array:
+        files, root = open_file_system(uri)
+
+        def read(name: str) -> bytes:
+            with files.open_input_file(f"{root}/{name}") as stream:
+                return stream.read()
+
+        return pa.array(map(read, names.to_pylist()), pa.binary())
+
+    tasks = max((listing.select(F.sum("size")).first()[0] or 0) // BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return _as_files(listing.repartition(tasks, "file_name").withColumn("content", content_of("file_name")))
 
 
 def stream_folder(spark: SparkSession, location: str, files_per_batch: int) -> DataFrame:
-    """The folder's documents as a stream, apart from those that `read_overlooked` returns."""
+    """The folder's documents as a stream, apart from those that `list_overlooked` names."""
     if spark.conf.get(_LISTING_TASKS, None) is None:
         # Otherwise every batch starts a task for each of its files, just to look up the file's size.
         spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
@@ -57,13 +71,9 @@ def stream_folder(spark: SparkSession, location: str, files_per_batch: int) -> D
     return _top_level(reader.load(escape_glob(uri)), uri)
 
 
-def read_overlooked(spark: SparkSession, location: str) -> DataFrame | None:
-    """The documents that Spark's file scans cannot read: empty ones, and names like _1.json or a:b.json.
-
-    They are rare, so the usual result is None.
-    """
-    uri = Folder(spark, location).uri
-    return _read_overlooked(spark, uri, _list_documents(uri))
+def list_overlooked(spark: SparkSession, location: str) -> DataFrame:
+    """A listing of the documents that Spark's file scans cannot read: empty ones, and names like _1.json or a:b.json."""
+    return _list_documents(spark, location).where(f"size = 0 OR file_name RLIKE '{_UNSCANNABLE_NAME}'")
 
 
 def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
@@ -71,34 +81,22 @@ def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))
 
 
-def _list_documents(uri: str) -> list[fs.FileInfo]:
-    """The names and sizes of the documents; none on a file system that Arrow cannot reach."""
-    try:
-        files, root = open_file_system(uri)
-        listing = files.get_file_info(fs.FileSelector(root))
-    except (pa.ArrowException, OSError) as error:
-        log.warning("Cannot look for empty or hidden documents in %s: %s", uri, error)
-        return []
-    return [entry for entry in listing if entry.is_file and entry.base_name.endswith(".json")]
-
-
-def _read_overlooked(spark: SparkSession, uri: str, listing: list[fs.FileInfo]) -> DataFrame | None:
-    found = [entry for entry in listing if entry.size == 0 or re.search(_UNSCANNABLE_NAME, entry.base_name)]
-    if not found:
-        return None
+def _list_documents(spark: SparkSession, location: str) -> DataFrame:
+    uri = Folder(spark, location).uri
+    schema = pa.schema({"file_name": pa.string(), "landed_at": pa.timestamp("us", "UTC"), "size": pa.int64()})
 
-    def read_contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_batches(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = open_file_system(uri)
-        for batch in batches:
-            for row, name in enumerate(batch["file_name"].to_pylist()):
-                with files.open_input_file(f"{root}/{name}") as stream:
-                    yield batch.slice(row, 1).append_column("content", pa.array([stream.read()], pa.binary()))
-
-    times = pa.array([entry.mtime for entry in found], pa.timestamp("us", "UTC"))
-    names = spark.createDataFrame(pa.table({"file_name": [entry.base_name for entry in found], "landed_at": times}))
-    if any(entry.size for entry in found):
-        return _as_files(names.mapInArrow(read_contents, "file_name string, landed_at timestamp, content binary"))
-    return _as_files(names.coalesce(1).selectExpr("*", "binary('') AS content"))
+        entries = files.get_file_info(fs.FileSelector(root))
+        for start in range(0, len(entries), LISTED_PER_BATCH):
+            found = [
+                {"file_name": entry.base_name, "landed_at": entry.mtime, "size": entry.size}
+                for entry in entries[start : start + LISTED_PER_BATCH]
+                if entry.is_file and entry.base_name.endswith(".json")
+            ]
+            yield pa.RecordBatch.from_pylist(found, schema)
+
+    return spark.range(1, numPartitions=1).mapInArrow(list_batches, "file_name string, landed_at timestamp, size bigint")
 
 
 def _top_level(scan: DataFrame, uri: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.groups import first_per_group
 from scorebook.operators.scans import first_per_group_in_place
 
 
@@ -24,11 +23,6 @@ def current_files(landings: DataFrame) -> DataFrame:
     return latest_landings(landings.where(is_document()))
 
 
-def distinct_landings(landings: DataFrame) -> DataFrame:
-    """Every landing of a document, once. Rows with the same `file_id` are copies."""
-    return first_per_group(landings.where(is_document()), ["file_name", "file_id"], ["landed_at"])
-
-
 def first_files(files: DataFrame, count: int) -> DataFrame:
     """The first `count` files by name, whatever they hold.
 

@@ -6,12 +6,17 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scorebook.plans.load import LoadReport, load_files
-from scorebook.sources.folder import read_overlooked, stream_folder
+from scorebook.sources.folder import list_overlooked, read_listed, stream_folder
+from scorebook.sources.landings import first_files
 from scorebook.streaming.sink import start_batches
+from scorebook.tables import MATCH_SOURCES, REJECTS
 from scorebook.warehouse.folder import Folder
+from scorebook.warehouse.lookup import look_up
+from scorebook.warehouse.scratch import staged
 from scorebook.warehouse.warehouse import Warehouse
 
 CHUNK_SIZE = 100
@@ -31,30 +36,52 @@ def watch_folder(
     Every chunk is one load, so finished chunks survive a failure and no match is ever seen in
     part. After a restart Spark offers the unfinished chunk again, and the load skips what it has.
     Files must be moved into the folder whole. Choose chunks large enough to keep the cluster busy.
+
+    Spark's file stream overlooks some files, such as empty ones and _1.json. Those are loaded in
+    chunks of their own: at the start, and with an interval also whenever the stream has caught up.
     """
+    spark = warehouse.spark
 
-    def load_chunk(files: DataFrame, _batch_id: int) -> None:
-        report = load_files(files, warehouse, with_officials=with_officials)
+    def load_chunk(files: DataFrame) -> LoadReport:
+        report = load_files(files, warehouse, with_officials=with_officials, is_chunk=True)
         if on_chunk:
             on_chunk(report)
+        return report
+
+    def load_overlooked() -> None:
+        with staged(list_overlooked(spark, folder), "overlooked") as listing:
+            if listing.isEmpty():
+                return
+            for table, columns in ((MATCH_SOURCES, ["file_name"]), (REJECTS, REJECTS.key)):
+                listing = listing.join(look_up(warehouse, table, columns, listing), "file_name", "left_anti")
+            waiting = listing
+            while not waiting.isEmpty():
+                chunk = first_files(waiting, chunk_size)
+                load_chunk(read_listed(chunk, folder))
+                waiting = listing.where(F.col("file_name") > chunk.select(F.max("file_name")).first()[0])
+
+    def handle(files: DataFrame, _batch_id: int) -> None:
+        seen = 0 if every and files.isEmpty() else load_chunk(files).seen
+        if every and seen < chunk_size:
+            load_overlooked()
 
     warehouse.create_tables()
-    folder_key = hashlib.sha256(Folder(warehouse.spark, folder).uri.encode()).hexdigest()
-    checkpoint = warehouse.folder.path(f"_checkpoints/{folder_key}")
-    return start_batches(stream_folder(warehouse.spark, folder, chunk_size), checkpoint, load_chunk, every)
+    load_overlooked()
+    files = stream_folder(spark, folder, chunk_size)
+    if every:
+        # A clock without rows makes Spark run a batch in each interval, even if it sees no new file.
+        clock = spark.readStream.format("rate").load().where("value < 0")
+        files = files.unionByName(clock.select(), allowMissingColumns=True)
+    folder_key = hashlib.sha256(Folder(spark, folder).uri.encode()).hexdigest()
+    checkpoint = warehouse.folder.path(f"_checkpoints/{folder_key}{'-timed' if every else ''}")
+    return start_batches(files, checkpoint, handle, every)
 
 
 def load_in_chunks(
     folder: str, warehouse: Warehouse, chunk_size: int = CHUNK_SIZE, *, with_officials: bool = False
 ) -> LoadReport:
-    """Load all files that have arrived since the last run, or resume one that was stopped, and then return.
-
-    The few files that a stream cannot see, such as empty ones, make up a last chunk.
-    """
+    """Load all files that have arrived since the last run, or resume one that was stopped, and then return."""
     reports: list[LoadReport] = []
     stream = watch_folder(folder, warehouse, chunk_size, with_officials=with_officials, on_chunk=reports.append)
     stream.awaitTermination()
-    overlooked = read_overlooked(warehouse.spark, folder)
-    if overlooked is not None:
-        reports.append(load_files(overlooked, warehouse, with_officials=with_officials))
     return sum(reports, LoadReport())

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scorebook.documents.parsing import parse_documents
-from scorebook.operators.groups import aggregate, first_per_group, sums
-from scorebook.sources.landings import distinct_landings, is_document
-from scorebook.streaming.sink import start_loads
+from scorebook.operators.groups import aggregate
+from scorebook.sources.landings import is_document
+from scorebook.streaming.sink import LiveTable, start_loads
 from scorebook.tables import Table
-from scorebook.warehouse.scratch import staged
 from scorebook.warehouse.store import TableStore
 
 WINDOW_LENGTH = "28 days"
@@ -25,17 +24,15 @@ FILE_VERSIONS = Table(
     key=("file_name", "body_sha256"),
 )
 
-CHECKED_LANDINGS = Table("checked_landings", {"file_name": "string", "file_id": "bigint"}, key=("file_name", "file_id"))
-
-# What each batch added to each window.
-WINDOW_COUNTS = Table("window_counts", {"window_start": "string", "landings": "bigint", "rejected": "bigint"})
+WINDOW_COUNTS = Table(
+    "window_counts", {"window_start": "string", "landings": "bigint", "rejected": "bigint"}, key=("window_start",)
+)
 
 
 def keep_file_versions(landings: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Append each distinct version of a document, with its body, to a table exactly once.
 
-    The table's own key columns are the memory of what was seen. Copies within a batch are dropped
-    before the shuffle, so a file that lands over and over does not crowd one task.
+    Spark's state store remembers the name and digest of each version, and never a body.
     """
     store = TableStore(landings.sparkSession, location)
     versions = landings.where(is_document() & F.col("body").isNotNull()).selectExpr(
@@ -43,11 +40,9 @@ def keep_file_versions(landings: DataFrame, location: str, every: str | None = N
     )
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        distinct = first_per_group(batch, FILE_VERSIONS.key, ["size_bytes"])
-        unseen = distinct.join(store.read(FILE_VERSIONS), list(FILE_VERSIONS.key), "left_anti")
-        store.append({FILE_VERSIONS: unseen}, batch_id=batch_id)
+        store.append({FILE_VERSIONS: batch}, batch_id=batch_id)
 
-    return start_loads(versions, store, load, every)
+    return start_loads(versions.dropDuplicates(list(FILE_VERSIONS.key)), store, load, every)
 
 
 def read_file_versions(spark: SparkSession, location: str) -> DataFrame:
@@ -58,29 +53,17 @@ def read_file_versions(spark: SparkSession, location: str) -> DataFrame:
 def keep_reject_rates(landings: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Validate each landing as it arrives, and count it in the four-week windows that start on Mondays, UTC.
 
-    Copies of a landing are dropped before they are parsed, whichever batch brings them.
+    Bodies are parsed where they lie. Only the verdicts are shuffled, to drop copies of a landing
+    whichever batch brings them.
     """
-    store = TableStore(landings.sparkSession, location)
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        unseen = distinct_landings(batch).join(store.read(CHECKED_LANDINGS), list(CHECKED_LANDINGS.key), "left_anti")
-        checked = parse_documents(unseen).select("file_name", "file_id", "landed_at", "reason")
-        with staged(checked.hint("rebalance"), "verdicts") as verdicts:
-            store.append({WINDOW_COUNTS: _window_counts(verdicts), CHECKED_LANDINGS: verdicts}, batch_id=batch_id)
-
-    return start_loads(landings, store, load, every)
-
-
-def _window_counts(verdicts: DataFrame) -> DataFrame:
+    verdicts = parse_documents(landings.where(is_document())).select("file_id", "landed_at", "reason")
     window = F.window("landed_at", WINDOW_LENGTH, WINDOW_STEP, FIRST_MONDAY)
-    counts = aggregate(verdicts, [window], landings=F.count("*"), rejected=F.count("reason"))
+    counts = aggregate(verdicts.dropDuplicates(["file_id"]), [window], landings=F.count("*"), rejected=F.count("reason"))
     # Casting the start to a date would use the session's time zone.
-    return counts.withColumn("window_start", F.expr("date_from_unix_date(int(unix_seconds(window.start) div 86400))"))
+    counts = counts.withColumn("window_start", F.expr("date_from_unix_date(int(unix_seconds(window.start) div 86400))"))
+    return LiveTable(landings.sparkSession, location, WINDOW_COUNTS).follow(counts, every)
 
 
 def read_reject_rates(spark: SparkSession, location: str) -> DataFrame:
     """The share of landings that could not be loaded, for each window of `keep_reject_rates`."""
-    windows = aggregate(
-        TableStore(spark, location).read(WINDOW_COUNTS), ["window_start"], **sums("landings", "rejected")
-    )
-    return windows.withColumn("reject_share", F.expr("rejected / landings"))
+    return LiveTable(spark, location, WINDOW_COUNTS).read().withColumn("reject_share", F.expr("rejected / landings"))

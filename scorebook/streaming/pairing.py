@@ -2,7 +2,7 @@
 
 Spark's own stream-stream join either drops late rows or keeps every delivery in its state for
 good. A match arrives only once, so a delivery has to wait only until its match has come. This job
-therefore keeps just the matches and the deliveries that came before theirs, in tables.
+therefore keeps just the matches, which it looks up by key, and the deliveries that are still waiting.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scorebook.streaming.sink import start_loads
 from scorebook.tables import Table
+from scorebook.warehouse.lookup import look_up
 from scorebook.warehouse.scratch import staged
 from scorebook.warehouse.store import TableStore
 
@@ -42,14 +43,20 @@ def pair_deliveries(
     def load(batch: DataFrame, batch_id: int) -> None:
         new_deliveries = EARLY_DELIVERIES.conform(batch.where("innings_id IS NOT NULL"))
         with staged(ARRIVED_MATCHES.conform(batch.where("innings_id IS NULL")), "matches") as new_matches:
-            all_matches = new_matches.union(store.read(ARRIVED_MATCHES))
-            released = store.read(EARLY_DELIVERIES).join(new_matches, "match_id")
+            earlier_matches = look_up(store, ARRIVED_MATCHES, list(ARRIVED_MATCHES.columns), new_deliveries)
+            all_matches, waiting = new_matches.union(earlier_matches), read_waiting(store.spark, location)
+            released = waiting.join(new_matches, "match_id")
+            early, since = new_deliveries.join(all_matches, "match_id", "left_anti"), _waiting_since(store)
+            if not released.isEmpty():
+                # This load starts the waiting table afresh, without the rows that it releases.
+                early = early.unionByName(waiting.join(new_matches, "match_id", "left_anti"))
+                since = store.last_load()["load_id"] + 1
             rows = {
                 PAIRS: new_deliveries.join(all_matches, "match_id").union(released).where(close_enough),
-                EARLY_DELIVERIES: new_deliveries.join(all_matches, "match_id", "left_anti").hint("rebalance"),
+                EARLY_DELIVERIES: early.hint("rebalance"),
                 ARRIVED_MATCHES: new_matches,
             }
-            store.append(rows, batch_id=batch_id)
+            store.append(rows, batch_id=batch_id, waiting_since=since)
 
     return start_loads(arrivals, store, load, every)
 
@@ -57,3 +64,13 @@ def pair_deliveries(
 def read_pairs(spark: SparkSession, location: str) -> DataFrame:
     """The pairs that `pair_deliveries` has found."""
     return TableStore(spark, location).read(PAIRS)
+
+
+def read_waiting(spark: SparkSession, location: str) -> DataFrame:
+    """The deliveries whose match `pair_deliveries` has not seen yet."""
+    store = TableStore(spark, location)
+    return store.read_with_load_id(EARLY_DELIVERIES).where(F.col("load_id") >= _waiting_since(store)).drop("load_id")
+
+
+def _waiting_since(store: TableStore) -> int:
+    return store.last_load().get("waiting_since", 0)

@@ -11,49 +11,53 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.sources.export import open_stream, open_tables
 from scorebook.streaming import landings, pairing, reports
-from scorebook.tables import INNINGS, LANDINGS, MATCHES
+from scorebook.tables import INNINGS, LANDINGS, MATCHES, Table
 from scorebook.warehouse.scratch import new_location
 
 
+def _arrived(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    return open_stream(spark, data_dir, table, live=False)
+
+
 def stream_win_records(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The team win records, kept current as matches are loaded."""
     location = location or new_location(spark, "win-records")
-    reports.keep_win_records(open_stream(spark, data_dir, MATCHES), location).awaitTermination()
+    reports.keep_win_records(_arrived(spark, data_dir, MATCHES), location).awaitTermination()
     return reports.read_win_records(spark, location)
 
 
 def stream_strike_rates(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Every batter's yearly strike rate, kept current as deliveries are loaded."""
     location = location or new_location(spark, "strike-rates")
-    deliveries = open_stream(spark, data_dir, INNINGS)
-    reports.keep_strike_rates(deliveries, open_tables(spark, data_dir), location).awaitTermination()
+    deliveries = _arrived(spark, data_dir, INNINGS)
+    reports.keep_strike_rates(deliveries, open_tables(spark, data_dir).matches, location).awaitTermination()
     return reports.read_strike_rates(spark, location)
 
 
 def stream_live_scores(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """A live scoreboard of every innings."""
     location = location or new_location(spark, "live-scores")
-    reports.keep_live_scores(open_stream(spark, data_dir, INNINGS), location).awaitTermination()
+    reports.keep_live_scores(_arrived(spark, data_dir, INNINGS), location).awaitTermination()
     return reports.read_live_scores(spark, location)
 
 
 def stream_distinct_file_versions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Each distinct version of a landed document, once."""
     location = location or new_location(spark, "file-versions")
-    landings.keep_file_versions(open_stream(spark, data_dir, LANDINGS), location).awaitTermination()
+    landings.keep_file_versions(_arrived(spark, data_dir, LANDINGS), location).awaitTermination()
     return landings.read_file_versions(spark, location).drop("body")
 
 
 def stream_reject_rates(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The share of landings that cannot be loaded, over sliding four-week windows."""
     location = location or new_location(spark, "reject-rates")
-    landings.keep_reject_rates(open_stream(spark, data_dir, LANDINGS), location).awaitTermination()
+    landings.keep_reject_rates(_arrived(spark, data_dir, LANDINGS), location).awaitTermination()
     return landings.read_reject_rates(spark, location)
 
 
 def stream_match_delivery_join(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Each new delivery paired with its match, if the two were loaded within an hour of each other."""
     location = location or new_location(spark, "paired-deliveries")
-    deliveries, matches = open_stream(spark, data_dir, INNINGS), open_stream(spark, data_dir, MATCHES)
+    deliveries, matches = _arrived(spark, data_dir, INNINGS), _arrived(spark, data_dir, MATCHES)
     pairing.pair_deliveries(deliveries, matches, location).awaitTermination()
     return pairing.read_pairs(spark, location)

@@ -5,20 +5,22 @@ None has a watermark: a match may be loaded years after it was played, and must
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
-from scorebook.functions.cricket import INNINGS_KEY
+from scorebook.functions.cricket import INNINGS_KEY, is_dismissal, is_legal
 from scorebook.functions.dates import match_year
 from scorebook.functions.rates import rounded_per_hundred
-from scorebook.operators.groups import aggregate, sums, top_per_group
-from scorebook.reports.batting import batting_by
-from scorebook.reports.innings import score_line
+from scorebook.operators.groups import aggregate
+from scorebook.reports.batting import batting_line
 from scorebook.reports.teams import yearly_records
 from scorebook.streaming.sink import LiveTable
 from scorebook.tables import Table
-from scorebook.warehouse.access import CoreTables
 
 RECENT_BALLS = 12
 
@@ -67,21 +69,17 @@ def read_win_records(spark: SparkSession, location: str) -> DataFrame:
 
 
 def keep_strike_rates(
-    deliveries: DataFrame, tables: CoreTables, location: str, every: str | None = None
+    deliveries: DataFrame, matches: DataFrame, location: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep every batter's yearly strike rate current from a stream of deliveries.
 
-    Each batch looks up its matches in `tables` afresh; a delivery whose match is not there is left out.
+    `matches` is a fixed table, and a delivery whose match is not in it is left out. So where new
+    matches keep coming, run the job again after each load instead of giving it an interval.
     """
-
-    def summarise(batch: DataFrame) -> DataFrame:
-        return batting_by(batch, tables.matches.withColumn("year", match_year()), *STRIKE_RATES.key)
-
-    def merge(totals: DataFrame) -> DataFrame:
-        merged = aggregate(totals, STRIKE_RATES.key, **sums("balls_faced", "runs_scored"))
-        return merged.withColumn("strike_rate", rounded_per_hundred("runs_scored", "balls_faced"))
-
-    return LiveTable(deliveries.sparkSession, location, STRIKE_RATES).accumulate(deliveries, summarise, merge, every)
+    dated = deliveries.join(matches.select("match_id", match_year().alias("year")), "match_id")
+    totals = aggregate(dated, STRIKE_RATES.key, **batting_line())
+    rates = totals.withColumn("strike_rate", rounded_per_hundred("runs_scored", "balls_faced"))
+    return LiveTable(deliveries.sparkSession, location, STRIKE_RATES).follow(rates, every)
 
 
 def read_strike_rates(spark: SparkSession, location: str) -> DataFrame:
@@ -92,20 +90,35 @@ def read_strike_rates(spark: SparkSession, location: str) -> DataFrame:
 def keep_live_scores(deliveries: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Keep a scoreboard of every innings current from deliveries that may arrive in any order.
 
-    An innings' state is its totals and its twelve latest balls, however long it lasts.
+    An innings' state is its totals and its twelve latest balls, however long it lasts. Tasks reduce
+    their deliveries to that much before the shuffle, so a huge innings does not crowd one task.
     """
-
-    def summarise(batch: DataFrame) -> DataFrame:
-        latest = top_per_group(batch, INNINGS_KEY, [F.desc("innings_id")], RECENT_BALLS)
-        ball = F.struct("innings_id", "team", "over", "ball", "batter", "bowler", "runs_total")
-        last_balls = aggregate(latest, INNINGS_KEY, last_balls=F.collect_list(ball))
-        return aggregate(batch, INNINGS_KEY, **score_line()).join(last_balls, list(INNINGS_KEY))
-
-    def merge(scores: DataFrame) -> DataFrame:
-        last_balls = F.expr(f"slice(sort_array(flatten(collect_list(last_balls)), false), 1, {RECENT_BALLS})")
-        return aggregate(scores, INNINGS_KEY, **sums("runs", "wickets", "legal_balls"), last_balls=last_balls)
-
-    return LiveTable(deliveries.sparkSession, location, LIVE_SCORES).accumulate(deliveries, summarise, merge, every)
+    key, totals, recent = list(INNINGS_KEY), ["runs", "wickets", "legal_balls"], RECENT_BALLS
+    ball = ["innings_id", "team", "over", "ball", "batter", "bowler", "runs_total"]
+    state_schema = ", ".join(f"{name} {LIVE_SCORES.columns[name]}" for name in (*totals, "last_balls"))
+
+    def reduce(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The latest balls of each innings, the very latest of which carries the totals of all."""
+        for frame in frames:
+            innings = frame.sort_values("innings_id", ascending=False).groupby(key)
+            frame[totals] = innings[totals].transform("sum").where(innings.cumcount() == 0, 0)
+            yield frame.loc[innings.head(recent).index]
+
+    def update(innings: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        *sums, balls = state.getOption or (0, 0, 0, [])
+        for frame in frames:
+            sums = [total + int(frame[name].sum()) for total, name in zip(sums, totals)]
+            arrived = zip(*(frame[name].tolist() for name in ball))
+            balls = sorted([*map(tuple, balls), *arrived], reverse=True)[:recent]
+        state.update((*sums, balls))
+        score = [*innings, *sums, [dict(zip(ball, bowled)) for bowled in balls]]
+        yield pd.DataFrame([score], columns=[*key, *totals, "last_balls"])
+
+    amounts = (F.col("runs_total"), is_dismissal(), is_legal())
+    counted = deliveries.select(*key, *ball, *(amount.cast("bigint").alias(name) for amount, name in zip(amounts, totals)))
+    by_innings = counted.mapInPandas(reduce, counted.schema).groupBy(key)
+    scores = by_innings.applyInPandasWithState(update, LIVE_SCORES.ddl, state_schema, "update", "NoTimeout")
+    return LiveTable(deliveries.sparkSession, location, LIVE_SCORES).follow(scores, every)
 
 
 def read_live_scores(spark: SparkSession, location: str) -> DataFrame:

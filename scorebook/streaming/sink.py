@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scorebook.operators.groups import first_per_group, join_groups
+from scorebook.operators.groups import first_per_group
 from scorebook.tables import Table
-from scorebook.warehouse.scratch import staged
 from scorebook.warehouse.store import TableStore
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -61,30 +60,9 @@ class LiveTable:
         return self._latest(self.store.read_with_load_id(self.table))
 
     def follow(self, aggregated: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Store the updates of a streaming aggregation, whose state Spark keeps."""
+        """Store the updates of a stateful stream, whose state Spark keeps."""
         return start_loads(aggregated, self.store, self._store_changes, every, "update")
 
-    def accumulate(
-        self,
-        stream: DataFrame,
-        summarise: Callable[[DataFrame], DataFrame],
-        merge: Callable[[DataFrame], DataFrame],
-        every: str | None = None,
-    ) -> StreamingQuery:
-        """Summarise each batch to one row per key, and `merge` those with the stored rows of the same keys.
-
-        The table itself is the state. Both steps are ordinary batch queries, so they may
-        pre-aggregate, join and rank, and adaptive execution splits their hot keys.
-        """
-
-        def load(batch: DataFrame, batch_id: int) -> None:
-            stored = self.store.read_with_load_id(self.table)
-            with staged(summarise(batch), self.table.name) as summary:
-                touched = self._latest(join_groups(stored, summary, self.table.key, "left_semi"))
-                self._store_changes(merge(summary.union(touched.select(*summary.columns))), batch_id)
-
-        return start_loads(stream, self.store, load, every)
-
     def _latest(self, versions: DataFrame) -> DataFrame:
         return first_per_group(versions, self.table.key, [F.desc("load_id")]).select(*self.table.columns)
 

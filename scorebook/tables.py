@@ -140,7 +140,7 @@ MATCH_SOURCES = Table(
     key=("match_id",),
 )
 
-# What loads skipped. Position 0 stands for a whole file or archive.
+# What loads skipped, with the fields that break the format. Position 0 stands for a whole file or archive.
 REJECTS = Table(
     "rejects",
     {
@@ -148,8 +148,10 @@ REJECTS = Table(
         "file_id": "bigint",
         "innings_position": "int",
         "reason": "string",
+        "breaches": "array<struct<path: string, problem: string>>",
         "created_at": "timestamp",
     },
+    key=("file_name", "file_id", "innings_position", "reason"),
 )
 
 # Matches whose rows from all earlier loads no longer count.

@@ -1,0 +1,62 @@
+"""Looking up a few keys in a table of many loads, at a cost that hardly grows with their number.
+
+Every 16 loads, their lookup columns are copied into one sorted Parquet table; so are every 16 of
+those copies, and so on. A lookup then opens a few dozen folders at most, and its keys become a
+filter with which Parquet skips all pages but theirs. The copies are a cache and may be deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from scorebook.tables import Table
+from scorebook.warehouse.folder import escape_glob
+from scorebook.warehouse.store import TableStore
+
+LOADS_PER_COPY = 16
+# More keys than this are not collected; they would touch most pages anyway.
+MOST_KEYS = 20_000
+
+
+def look_up(store: TableStore, table: Table, columns: Sequence[str], wanted: DataFrame) -> DataFrame:
+    """`columns` of at least those stored rows whose first column, a string, has a value that `wanted` has.
+
+    The table must only ever have been appended to.
+    """
+    part, key = Table(table.name, {name: table.columns[name] for name in columns}), columns[0]
+    last = store.last_load().get("load_id", 0)
+    keys = wanted.select(key).dropna().distinct().take(MOST_KEYS + 1) if last else []
+    if not last or len(keys) > MOST_KEYS:
+        return store.read(table).select(*columns)
+
+    folders = []
+    while last:
+        loads = 1
+        while last % (loads * LOADS_PER_COPY) == 0:
+            loads *= LOADS_PER_COPY
+        folders += _folders(store, part, last, loads)
+        last -= loads
+    values = ", ".join(f"string(X'{value.encode().hex()}')" for (value,) in keys)
+    return _read(store, part, folders).where(f"`{key}` IN ({values})" if keys else "false")
+
+
+def _folders(store: TableStore, part: Table, last: int, loads: int) -> list[str]:
+    """The folder, if any, that has the rows of so many loads up to `last`. A missing copy is made first."""
+    if loads == 1:
+        name = f"{part.name}/load_id={last}"
+        return [name] if store.is_complete(last) and store.folder.exists(name) else []
+    name = f"_lookups/{part.name}/{'-'.join(part.columns)}/{last - loads + 1}-{last}"
+    if not store.folder.exists(name):
+        step, draft = loads // LOADS_PER_COPY, f"{name}.{uuid.uuid4().hex}"
+        parts = [folder for end in range(last, last - loads, -step) for folder in _folders(store, part, end, step)]
+        _read(store, part, parts).orderBy(*part.columns).write.parquet(store.folder.path(draft))
+        store.folder.rename(draft, name)
+    return [name]
+
+
+def _read(store: TableStore, part: Table, folders: list[str]) -> DataFrame:
+    paths = [escape_glob(store.folder.path(name)) for name in folders]
+    return store.spark.read.schema(part.ddl).parquet(*paths) if paths else part.empty(store.spark)

@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from scorebook.tables import Table
 from scorebook.warehouse.folder import Folder, escape_glob
 
-
-def _load_id(marker: str | None) -> int:
-    return int(marker.partition(".")[0]) if marker else 0
+# The record of a load, from its number and its state.
+MARKER = "_loads/{:010d}.{}"
 
 
 class TableStore:
@@ -32,10 +31,12 @@ class TableStore:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = Folder(spark, location)
+        self._started = 0
 
     def create(self, tables: Iterable[Table]) -> None:
         """Give each missing table an empty Parquet file with its schema. Others stay as they are."""
-        missing = [table for table in tables if not self.folder.last_name(f"{table.name}/*")]
+        uncertain = (table for table in tables if not self.folder.exists(f"{table.name}/load_id=0"))
+        missing = [table for table in uncertain if not self.folder.last_name(f"{table.name}/*")]
         self._write_all({table: table.empty(self.spark) for table in missing}, load_id=0)
 
     def read(self, table: Table) -> DataFrame:
@@ -47,10 +48,10 @@ class TableStore:
         if not self.folder.exists(table.name):
             return table.empty(self.spark).selectExpr("*", "0L AS load_id")
         path = escape_glob(self.folder.path(table.name))
-        if self._is_foreign(table):
-            return self.spark.read.schema(table.ddl).parquet(path).selectExpr("*", "0L AS load_id")
+        if self.is_plain(table):
+            return table.conform(self.spark.read.schema(table.ddl).parquet(path)).selectExpr("*", "0L AS load_id")
         last = self.last_load()
-        pending = self._pending_loads()
+        pending = self.pending_loads()
         conditions = [f"load_id BETWEEN {last.get('first_load_id', 0)} AND {last.get('load_id', 0)}"]
         if pending:
             conditions.append(f"load_id NOT IN ({', '.join(map(str, pending))})")
@@ -58,14 +59,21 @@ class TableStore:
 
     def last_load(self) -> dict[str, Any]:
         """The number and notes of the last complete load; empty if there is none."""
-        marker = self.folder.last_name("_loads/*.json")
-        return json.loads(self.folder.read_text(f"_loads/{marker}")) if marker else {}
+        last = next(filter(self.is_complete, range(self._last_started_load(), 0, -1)), None)
+        return json.loads(self.folder.read_text(MARKER.format(last, "json"))) if last else {}
+
+    def is_complete(self, load_id: int) -> bool:
+        return self.folder.exists(MARKER.format(load_id, "json"))
+
+    def pending_loads(self) -> list[int]:
+        """The loads that are under way or broke off."""
+        return [int(name.partition(".")[0]) for name in self.folder.names("_loads/*.pending")]
 
-    def stream_load_ids(self) -> DataFrame:
-        """A stream of the `load_id` of each load, as it becomes complete."""
-        # As a pattern, the path need not exist before the first load.
-        records = f"{escape_glob(self.folder.uri)}/{{_loads}}"
-        return self.spark.readStream.json(records, schema="load_id bigint", pathGlobFilter="*.json")
+    def is_plain(self, table: Table) -> bool:
+        """The table has data, in whatever layout, but none from a load. It can be read here but not added to."""
+        if self.folder.exists(f"{table.name}/load_id=0") or self.folder.last_name(f"{table.name}/load_id=*"):
+            return False
+        return self.folder.last_name(f"{table.name}/[^_.]*") is not None
 
     def append(self, rows: Mapping[Table, DataFrame], **notes: Any) -> None:
         """Add rows to several tables as one load. `notes` are kept for `last_load`."""
@@ -78,7 +86,7 @@ class TableStore:
     def obsolete_paths(self, table: Table) -> list[str]:
         """The folders of replaced and broken-off loads, which can be deleted once older readers are done."""
         last = self.last_load()
-        pending = self._pending_loads()
+        pending = self.pending_loads()
         load_ids = (int(name.partition("=")[2]) for name in self.folder.names(f"{table.name}/load_id=*"))
         return [
             self.folder.path(f"{table.name}/load_id={load_id}")
@@ -87,25 +95,25 @@ class TableStore:
         ]
 
     def _last_started_load(self) -> int:
-        return _load_id(self.folder.last_name("_loads/[0-9]*"))
-
-    def _pending_loads(self) -> list[int]:
-        return [_load_id(marker) for marker in self.folder.names("_loads/*.pending")]
+        """Loads are numbered without gaps, so the records are listed only once and then followed."""
+        self._started = self._started or int((self.folder.last_name("_loads/[0-9]*") or "0").partition(".")[0])
+        while any(self.folder.exists(MARKER.format(self._started + 1, state)) for state in ("pending", "json")):
+            self._started += 1
+        return self._started
 
     def _load(self, rows: Mapping[Table, DataFrame], notes: Mapping[str, Any], replace: bool) -> None:
         for table in rows:
             # Spark would stop seeing such files once partition folders lay beside them.
-            if self._is_foreign(table):
-                raise ValueError(f"{table.name} holds files that no load wrote; import them into a new location")
+            if self.is_plain(table):
+                raise ValueError(f"{table.name} holds files that no load wrote; append to them as plain tables")
         load_id = self._last_started_load() + 1
         first_load_id = load_id if replace else self.last_load().get("first_load_id", 0)
         record = {**notes, "load_id": load_id, "first_load_id": first_load_id}
-        marker = f"_loads/{load_id:010d}"
-        self.folder.create_text(f"{marker}.pending", json.dumps(record))
+        self.folder.create_text(MARKER.format(load_id, "pending"), json.dumps(record))
         self._write_all(rows, load_id)
         if self._last_started_load() != load_id:
             raise RuntimeError(f"another writer has taken over {self.folder.uri}")
-        self.folder.rename(f"{marker}.pending", f"{marker}.json")
+        self.folder.rename(MARKER.format(load_id, "pending"), MARKER.format(load_id, "json"))
 
     def _write_all(self, rows: Mapping[Table, DataFrame], load_id: int) -> None:
         """Write the tables side by side, so that the small ones do not leave the cluster idle."""
@@ -117,7 +125,3 @@ class TableStore:
                 writes.append(pool.submit(write, path, partitionBy=table.partitioned_by or None))
             for write in writes:
                 write.result()
-
-    def _is_foreign(self, table: Table) -> bool:
-        """The table is a plain Parquet folder from elsewhere, which can be read but not added to."""
-        return self.folder.last_name(f"{table.name}/*.parquet") is not None

@@ -86,6 +86,7 @@ WICKET_BALL = "innings.0.overs.0.deliveries.3"
 _ODD_VALUES = (
     *("null", "true", "false", "0", "1", "2", "-7", "1.0", "2.5", "1e0", "3e2", "1e400", "-0.0"),
     *("2147483647", "2147483648", "-2147483649", "123456789012345678901234567890"),
+    *(str(10**37 + 5), str(10**40 + 1), str(-(10**400)), f'"{10**37 + 5}"', f'"\\" {10**40}"'),
     *('""', '"x"', '"3"', '"+03"', '"-0"', '" 3"', '"3\\n"', '"3.0"', '"٣"', '"9999999999"', f'"{"7" * 45}"'),
     *('"ON"', '"off"', '"Y"', '"true"', '"yes "', '"{}"', '"Île \\"A\\""'),
     *("[]", "[null]", '["x"]', "[1]", "[{}]", "[[]]", "{}", '{"k": null}', '{"k": 1}', '{"k": ["x"]}', '{"k": {}}'),

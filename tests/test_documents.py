@@ -11,8 +11,9 @@ import pytest
 
 from scorebook.documents import flatten, queries
 from scorebook.documents.parsing import list_breaches, parse_documents
-from scorebook.plans.queries import reject_log
-from scorebook.tables import LANDINGS
+from scorebook.documents.targets import chase_targets
+from scorebook.plans.queries import ingest_with_breach_records, reject_log
+from scorebook.tables import INNINGS, LANDINGS, MATCHES
 from tests.support import odd_tables, plain_loader
 from tests.support.compare import assert_rows, table_rows
 from tests.support.documents import (
@@ -206,3 +207,69 @@ def test_field_census(spark, folder):
         occurrences.update(found)
         files.update(set(found))
     assert_rows(queries.document_field_census(spark, folder), [(*key, occurrences[key], files[key]) for key in files])
+
+
+def test_a_load_records_the_failing_fields(spark, folder):
+    expected = []
+    for name, document in documents_in(folder).items():
+        for position, reason in document.rejects():
+            inside = {"invalid_info": "info.", "invalid_innings": f"innings.{position - 1}."}.get(reason, "nowhere")
+            breaches = [breach for breach in document.breaches if breach[0].startswith(inside)] or [(None, None)]
+            expected += [(name, position, reason, *breach, not document.reason) for breach in breaches]
+    assert_rows(ingest_with_breach_records(spark, folder), expected)
+
+
+def rows_by_key(document: plain_loader.Document) -> dict[tuple, dict]:
+    rows = {("match", ""): {name: document.match().get(name) for name in MATCHES.columns}}
+    for player_id, *values in document.roster():
+        rows["roster", player_id] = dict(zip(("team", "player_name", "registry_id"), values))
+    places = Counter()
+    for _, number, *values in document.deliveries():
+        places[number] += 1
+        rows["delivery", f"{number}:{places[number]}"] = dict(zip(list(INNINGS.columns)[3:], values))
+    return rows
+
+
+def test_changes_between_versions(spark, sample_dir, tmp_path):
+    def text(value):
+        return value if value is None or isinstance(value, str) else json.dumps(value)
+
+    made_up = [landing(-number, "often.json", body, number % 97) for number, body in enumerate(single_faults()[::7], 1)]
+    landings, latest, expected = table_rows(sample_dir, "match_files") + made_up + made_up[:50], {}, []
+    for row in plain_loader.in_landing_order(landings):
+        document, name, file_id = plain_loader.Document(row["body"]), row["file_name"], row["file_id"]
+        if document.reason:
+            continue
+        previous_id, old = latest.get(name, (None, {}))
+        latest[name] = file_id, (new := rows_by_key(document))
+        for key in old.keys() | new.keys() if old else [("match", "")]:
+            if key in old and key in new:
+                cells = [(column, text(was), text(new[key][column])) for column, was in old[key].items()]
+                expected += [(file_id, *key, cell[0], name, previous_id, "changed", *cell[1:]) for cell in cells if cell[1] != cell[2]]
+            else:
+                expected.append((file_id, *key, "", name, previous_id, "added" if key in new else "removed", None, None))
+    assert {row[6] for row in expected} == {"added", "removed", "changed"}
+    assert_rows(queries.diff_file_revisions(spark, odd_tables.write_folder(tmp_path, {LANDINGS: landings})), expected)
+
+
+def test_chase_targets(spark):
+    """South makes 2 runs, and North is the recorded winner."""
+    changes = [
+        {"innings.1.target": {"overs": 34.2, "runs": 187}, "info.outcome.method": "D/L"},
+        {"innings.1.target": {"overs": "20", "runs": "+3"}, "info.outcome": {"result": "tie"}},
+        {"innings.1.target": {"overs": 50, "runs": 2.0}, "innings.0.team": 5, "innings.0.target": {"runs": 9}},
+        {"innings.1.target": {"overs": True, "runs": True}, "innings.1.overs": []},
+        {"innings.1.target": {"runs": 9}, "info.toss": ABSENT},
+        *({"innings.1.target": odd} for odd in (None, 5, [5], {}, {"runs": None}, {"runs": 2.5}, {"runs": 2**31})),
+    ]
+    bodies = {str(number): changed(change) for number, change in enumerate(changes)}
+    bodies["1"] = bodies["1"].replace("target", "t\\u0061rget")
+    assert_rows(
+        chase_targets(files_frame(spark, bodies)),
+        [
+            ("0", 2, "South", 187, 34.2, True, "D/L", 2, "lost", True),
+            ("1", 2, "South", 3, None, None, None, 2, "tied", True),
+            ("2", 1, "South", 2, 50.0, False, None, 2, "won", False),
+            ("3", 2, "South", 1, None, None, None, 0, "tied", False),
+        ],
+    )

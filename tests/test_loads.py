@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
+from queue import Queue
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PythonException, StreamingQueryException
 
+from scorebook.documents.landed import landed_files
 from scorebook.plans import queries
-from scorebook.plans.load import LoadReport, load_files, load_folder, load_zip_files
+from scorebook.plans.load import LoadReport, load_files, load_folder, load_zip_file, load_zip_files
 from scorebook.plans.revisions import apply_revisions
 from scorebook.quality import constraints
 from scorebook.sources import archives
 from scorebook.sources.folder import read_folder
-from scorebook.streaming.chunks import load_in_chunks
+from scorebook.streaming.chunks import load_in_chunks, watch_folder
 from scorebook.tables import LANDINGS, MATCH_SOURCES, REJECTS
 from scorebook.warehouse.warehouse import Warehouse
 from tests.support import plain_loader
 from tests.support.compare import assert_rows, table_rows, tuples
-from tests.support.documents import MATCH_TEXT, changed, files_frame, frame, landing
+from tests.support.documents import MATCH_TEXT, changed, files_frame, frame, landing, zipped
 from tests.support.warehouses import InterruptedWarehouse, digests, expected_digests, write_files
 
 
@@ -111,7 +114,7 @@ def test_zip_files_are_unpacked_in_slices(spark, odd_dir, tmp_path, monkeypatch)
     }
     folder = write_files(tmp_path / "downloads", contents)
     assert_rows(
-        archives.unpack_zip_files(spark, folder).select("archive_name", "entry_number", "member_name", "content"),
+        archives.unpack(archives.zip_files(spark, folder)).drop("archive_id", "fetched_at"),
         [(name, *member) for name, content in contents.items() for member in expected_members(content)],
     )
     assert load_zip_files(spark, f"{folder}/part 0.zip", tmp_path / "warehouse", limit=1) == LoadReport(loaded=1)
@@ -229,3 +232,62 @@ def test_chunked_load_resumes_in_the_middle_of_a_chunk(spark, tmp_path):
     assert load_in_chunks(folder, warehouse, chunk_size=3) == LoadReport(loaded=3, rejected=2)
     documents = {name: plain_loader.Document(body) for name, body in (bodies | arrivals).items()}
     assert_rows(digests(warehouse), expected_digests(documents))
+
+
+def test_a_watched_folder_picks_up_the_files_that_spark_overlooks(spark, tmp_path):
+    folder, reports = write_files(tmp_path / "inbox", {"_1.json": MATCH_TEXT, "_2.json": "{", "3.json": ""}), Queue()
+    stream = watch_folder(folder, Warehouse(spark, tmp_path / "warehouse"), 2, every="1 second", on_chunk=reports.put)
+    try:
+        assert [reports.get(timeout=120) for _ in range(2)] == [LoadReport(loaded=1, rejected=1), LoadReport(rejected=1)]
+        (tmp_path / "whole").write_text(MATCH_TEXT)
+        (tmp_path / "whole").rename(tmp_path / "inbox" / "_4.json")
+        assert reports.get(timeout=120) == LoadReport(loaded=1)
+    finally:
+        stream.stop()
+
+
+def test_a_folder_that_cannot_be_listed_is_an_error(spark, tmp_path):
+    with pytest.raises(PythonException, match="FileNotFoundError"):
+        load_folder(spark, tmp_path / "absent", tmp_path / "warehouse")
+
+
+@pytest.mark.parametrize("name", ["absent.zip", "empty.zip", "cut.zip"])
+def test_one_zip_file_that_cannot_be_read_loads_nothing(spark, tmp_path, name):
+    write_files(tmp_path, {"empty.zip": b"", "cut.zip": zipped(("a.json", MATCH_TEXT))[:-9]})
+    with pytest.raises(Exception, match="PATH_NOT_FOUND|not a readable ZIP"):
+        load_zip_file(spark, tmp_path / name, tmp_path / "warehouse")
+    assert not (tmp_path / "warehouse").exists()
+
+
+def test_writing_queries_can_run_again_on_a_used_location(spark, odd_dir, tmp_path):
+    def run_twice(query):
+        warehouse, outcomes = Warehouse(spark, tmp_path / query.__name__), []
+        for _ in range(2):
+            result = query(spark, odd_dir, warehouse.folder.uri).toArrow()
+            outcomes.append((result, [warehouse.read(table).count() for table in warehouse.tables]))
+        assert_rows(outcomes[1][0], tuples(outcomes[0][0]))
+        assert outcomes[1][1] == outcomes[0][1]
+
+    extracts = [queries.extract_officials, queries.reject_log, queries.unpack_archives]
+    copies = [queries.merge_new_players, queries.create_tables, queries.ingest_into_stored_tables]
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(run_twice, extracts + copies))
+
+
+def test_a_load_after_extracting_officials_takes_every_file(spark, odd_dir, tmp_path):
+    officials, warehouse = queries.extract_officials(spark, odd_dir, tmp_path).count(), Warehouse(spark, tmp_path)
+    load_files(landed_files(spark, odd_dir), warehouse, with_officials=True)
+    assert_rows(digests(warehouse), expected_digests(landed(odd_dir)))
+    assert warehouse.officials.count() == officials
+
+
+@pytest.mark.parametrize("cuts", [[0, 3], [0, 1, 2, 3]])
+def test_players_and_rejects_do_not_depend_on_how_versions_are_batched(spark, tmp_path, cuts):
+    middle = changed({"info.players.North": ["Eve"], "innings.0.team": 5})
+    versions = [landing(number, "a.json", body) for number, body in enumerate([MATCH_TEXT, middle, MATCH_TEXT])]
+    warehouse = Warehouse(spark, tmp_path)
+    for start, end in zip(cuts, cuts[1:]):
+        apply_revisions(frame(spark, LANDINGS, versions[start:end] * 2), warehouse)
+    assert_rows(warehouse.players.select("player_name"), [("Ada",), ("Bea",), ("Cat",), ("Dee",), ("Eve",)])
+    assert_rows(warehouse.read(REJECTS).select("file_id", "innings_position"), [(1, 1)])
+    assert_rows(warehouse.read(MATCH_SOURCES).select("file_id"), [(2,)])

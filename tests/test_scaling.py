@@ -14,8 +14,13 @@ from scorebook.operators.groups import with_group_totals
 from scorebook.operators.ordered import Ordering, collapse_stretches, running_totals
 from scorebook.operators.sampling import stratified_sample
 from scorebook.reports import queries
+from scorebook.sources.archives import current_members
+from scorebook.sources.export import DataFolder
 from scorebook.sources.folder import read_folder
 from scorebook.sources.landings import first_files
+from scorebook.tables import Table
+from scorebook.warehouse import lookup
+from scorebook.warehouse.store import MARKER, TableStore
 from tests.support.compare import assert_rows, tuples
 from tests.support.spark import plan_of, settings_changed
 from tests.support.warehouses import write_files
@@ -68,13 +73,40 @@ def test_scans_read_only_what_a_report_needs(spark, sample_dir):
 
 def test_a_trial_run_opens_only_the_chosen_files(spark, tmp_path):
     folder = write_files(tmp_path, {"a.json": "{}", "b.json": "long enough", "sub/a.json": "long enough"})
-    with settings_changed(spark, {"spark.sql.sources.binaryFile.maxLength": "2"}):
-        assert_rows(first_files(read_folder(spark, folder), 1).select("file_name", "body"), [("a.json", "{}")])
+    files = read_folder(spark, folder)
+    (tmp_path / "b.json").unlink()
+    assert_rows(first_files(files, 1).select("file_name", "body"), [("a.json", "{}")])
 
 
-@pytest.mark.parametrize("most_bitmaps, in_place", [(scans.MAX_BROADCAST_BITMAPS, True), (1, False)])
-def test_wide_rows_are_chosen_in_place_only_below_the_size_limit(spark, tmp_path, monkeypatch, most_bitmaps, in_place):
-    monkeypatch.setattr(scans, "MAX_BROADCAST_BITMAPS", most_bitmaps)
+def test_the_period_is_chosen_before_deliveries_are_summed(spark, sample_dir):
+    plan = plan_of(queries.top_strike_rates(spark, sample_dir))
+    assert plan.rindex("HashAggregate") < plan.index("LeftSemi")
+
+
+def test_archive_members_are_unpacked_after_the_last_shuffle(spark, sample_dir):
+    plan = plan_of(current_members(DataFolder(spark, sample_dir).archives))
+    assert plan.count("MapInArrow") == 1 and plan.index("MapInArrow") < plan.index("Exchange")
+
+
+def test_a_lookup_opens_few_folders_and_pushes_its_keys_down(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookup, "LOADS_PER_COPY", 3)
+    store, names = TableStore(spark, tmp_path), Table("names", {"name": "string"})
+    for load in range(1, 14):
+        if load in (2, 13):
+            store.folder.create_text(MARKER.format(load, "pending"), "{}")
+            spark.sql("SELECT 'lost' AS name").write.parquet(store.folder.path(f"names/load_id={load}"))
+        else:
+            store.append({names: spark.range(1, numPartitions=1).select(F.lit(f"it's {load}").alias("name"))})
+    wanted = spark.createDataFrame([("it's 1",), ("it's 12",), ("lost",), (None,)], "name string")
+    found = lookup.look_up(store, names, ["name"], wanted)
+    assert_rows(found, [("it's 1",), ("it's 12",)])
+    assert {path.split("/")[-2] for path in found.inputFiles()} == {"1-9", "10-12"}
+    assert "PushedFilters: [In(name" in plan_of(found)
+
+
+@pytest.mark.parametrize("most_bytes, in_place", [(scans.MAX_BROADCAST_BYTES, True), (1, False)])
+def test_wide_rows_are_chosen_in_place_only_below_the_size_limit(spark, tmp_path, monkeypatch, most_bytes, in_place):
+    monkeypatch.setattr(scans, "MAX_BROADCAST_BYTES", most_bytes)
     files = spark.sparkContext.defaultParallelism
     rows = spark.range(40_000 * files, numPartitions=files).selectExpr("hash(id) % 9000 AS key", "id % 5 AS version")
     rows.selectExpr("*", "concat(key, '/', version) AS body").write.parquet(str(tmp_path / "log"))
@@ -83,7 +115,9 @@ def test_wide_rows_are_chosen_in_place_only_below_the_size_limit(spark, tmp_path
     latest = scans.first_per_group_in_place(scan, ["key"], [F.desc("version")])
     expected = [(key, version, f"{key}/{version}") for key, version in tuples(scan.groupBy("key").max("version"))]
     assert_rows(latest, expected)
-    assert ("BroadcastHashJoin" in plan_of(latest)) == in_place
+    plan = plan_of(latest)
+    assert ("BroadcastHashJoin" in plan) == in_place
+    assert "body" not in plan[plan.rindex("WindowGroupLimit") :]
 
 
 def test_running_totals_equal_a_window_but_split_a_hot_key(skewed):
