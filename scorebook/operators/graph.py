@@ -7,13 +7,15 @@ pairs within a circle. A row with a null circle links its member to nobody.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.groups import aggregate, join_groups, with_group_totals
+from scorebook.operators.groups import aggregate, with_group_totals
 from scorebook.warehouse.folder import escape_glob
-from scorebook.warehouse.scratch import checkpointed, new_location, temporary_location, written
+from scorebook.warehouse.scratch import checkpointed, new_location, staged, temporary_location, written
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -60,18 +62,35 @@ def distances_from(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     """(member, distance) for every member that a chain of circles joins to one of the `origins`.
 
     A breadth-first search without a limit on depth. A member's neighbours are at most one step
-    nearer than the member is, so each step needs only the two before it to know who is new.
+    nearer than the member is, so each step needs only the two before it to know who is new. The
+    memberships are partitioned once by member and once by circle; after that only frontiers move.
     """
     spark = memberships.sparkSession
     folder = new_location(spark, "distances")
     frontier = written(origins.select("member"), f"{folder}/distance=0")
     known = frontier
-    links = memberships.where("circle IS NOT NULL")
-    for distance in itertools.count(1):
-        if frontier.isEmpty():
-            break
-        circles = links.join(frontier, "member", "left_semi").select("circle").distinct()
-        neighbours = join_groups(links, circles, ["circle"], "left_semi").select("member").distinct()
-        reached = written(neighbours.join(known, "member", "left_anti"), f"{folder}/distance={distance}")
-        known, frontier = frontier.union(reached), reached
+    with (
+        staged(memberships.where("circle IS NOT NULL").distinct(), "links") as links,
+        _kept_partitioned(links, "member") as by_member,
+        _kept_partitioned(links, "circle") as by_circle,
+    ):
+        for distance in itertools.count(1):
+            if frontier.isEmpty():
+                break
+            circles = by_member.join(frontier, "member", "left_semi").select("circle").distinct()
+            neighbours = by_circle.join(circles, "circle", "left_semi").select("member").distinct()
+            reached = written(neighbours.join(known, "member", "left_anti"), f"{folder}/distance={distance}")
+            known, frontier = frontier.union(reached), reached
     return spark.read.schema("member string, distance int").parquet(escape_glob(folder))
+
+
+@contextmanager
+def _kept_partitioned(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """`rows` cached in the layout that a join on `key` needs. A lost part is rebuilt from the written table."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cached = rows.repartition(partitions, key).sortWithinPartitions(key).persist()
+    try:
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
