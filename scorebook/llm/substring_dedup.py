@@ -56,7 +56,8 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50, period: in
         anchors = _shared_anchors(texts, window_words - period + 1, period, stage)
         suspects = texts.join(anchors.hint("shuffle_hash"), "doc_id")
         schema = "doc_id bigint, found array<struct<key bigint, check bigint>>"
-        extended = map_blocks(suspects, partial(_extend, window_words, period), schema).select("doc_id", F.inline("found"))
+        extended = map_blocks(suspects, partial(_extend, window_words, period), schema)
+        extended = extended.select("doc_id", F.inline("found"))
         firsts = aggregate(extended, ["key", "check"], doc_id=F.min("doc_id"))
         awarded = aggregate(firsts.repartition("doc_id"), ["doc_id"], awarded=F.collect_list("key"))
         verdicts = result_table(anchors.join(awarded, "doc_id", "left"), "repeated-windows")
@@ -111,7 +112,7 @@ def _cut(width: int, period: int, block: pa.RecordBatch) -> dict:
         "doc_id": block["doc_id"],
         "n_words": words.codes.lengths,
         "n_removed": words.codes.lengths - kept.lengths,
-        "text": pc.binary_join(kept.to_arrow(words.vocabulary.take(kept.values)), pa.scalar(" ", words.vocabulary.type)),
+        "text": pc.binary_join(kept.to_arrow(words.vocabulary.cast(pa.string()).take(kept.values)), " "),
     }
 
 
