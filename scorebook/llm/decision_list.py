@@ -1,7 +1,8 @@
-"""Decision lists learned by sequential covering with reduced-error pruning (Cohen, "Fast effective rule induction", 1995)."""
+"""Decision lists learned by sequential covering with reduced-error pruning (Cohen, 1995)."""
 
 from __future__ import annotations
 
+import itertools
 import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -75,7 +76,8 @@ def _grow(rows: pd.DataFrame, bad: pd.Series) -> Rule:
     """Add the condition with the highest FOIL gain until only rejected rows are covered, or nothing gains."""
     rule = ()
     while not bad.all():
-        cuts = (_best_cut(name, rows[name].to_numpy(), bad.to_numpy(), above) for name in rows for above in (True, False))
+        sides = itertools.product(rows, (True, False))
+        cuts = (_best_cut(name, rows[name].to_numpy(), bad.to_numpy(), above) for name, above in sides)
         gain, _, condition = max(cuts, key=lambda cut: cut[:2])
         if gain <= 0:
             break

@@ -31,7 +31,7 @@ _USABLE = """vec_id IS NOT NULL AND label IS NOT NULL
 
 
 def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93, cell_size: int = 4096) -> DataFrame:
-    """(vec_id, n_links, component_id, kept) for every (vec_id, embedding, label) row; a component keeps its smallest id.
+    """(vec_id, n_links, component_id, kept) per (vec_id, embedding, label) row; a component keeps its smallest id.
 
     Rows are linked if their labels and lengths are equal and their cosine, in double precision,
     reaches `min_cosine`. Equal vectors are collapsed first, and tasks return counts and spanning
@@ -185,7 +185,8 @@ def _list_pairs(cells: list[_Cell], pairs: Iterable[tuple]) -> Iterator[pa.Recor
 
 def _summarise(cells: list[_Cell], pairs: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
     """One row per linked point: its links here, copies counted, and one id of its group here."""
-    ids, points, copies = (np.concatenate([getattr(cell, name) for cell in cells]) for name in ("ids", "points", "copies"))
+    columns = zip(*((cell.ids, cell.points, cell.copies) for cell in cells))
+    ids, points, copies = map(np.concatenate, columns)
     order = np.argsort(ids, kind="stable")
     ids, points, copies, place = ids[order], points[order], copies[order], np.argsort(order)
     n_links, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))

@@ -47,7 +47,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
     marked = rows.join(repeated_runs(docs).hint("shuffle_hash"), _DOCUMENT, "left").select("row", "row.text", "runs")
     long_enough = f"""filter(coalesce(runs, array()), run -> run.n_lines >= {min_lines}
         AND length(array_join(slice(lines, run.line + 1, run.n_lines), '')) >= {min_chars})"""
-    removed = f"array_distinct(flatten(transform({long_enough}, run -> sequence(run.line, run.line + run.n_lines - 1))))"
+    covered = "run -> sequence(run.line, run.line + run.n_lines - 1)"
+    removed = f"array_distinct(flatten(transform({long_enough}, {covered})))"
     rest = "array_join(transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i]), '\\n')"
     cut = marked.withColumn("lines", F.split(whole_text(), "\n")).withColumn("removed", F.expr(removed))
     results = {
@@ -72,7 +73,8 @@ def _repeated_stretches(docs: DataFrame, stage: Stage) -> DataFrame:
     ids = stage(repeated.select("digest", F.monotonically_increasing_id().alias("item")))
 
     found = join_groups(lines, ids, ["digest"]).drop("digest")
-    found = found.withColumn("gaps", F.col("line") - F.dense_rank().over(Window.partitionBy(*_DOCUMENT).orderBy("line")))
+    down_the_text = Window.partitionBy(*_DOCUMENT).orderBy("line")
+    found = found.withColumn("gaps", F.col("line") - F.dense_rank().over(down_the_text))
     items = F.sort_array(F.collect_set(F.struct("line", "item"))).getField("item")
     stretches = aggregate(found, [*_DOCUMENT, "gaps"], first_line=F.min("line"), items=items).drop("gaps")
     return stage(stretches.orderBy(*_DOCUMENT, "first_line").withColumn("sequence", F.monotonically_increasing_id()))

@@ -137,7 +137,8 @@ def _quotas(sources: DataFrame, total: float, recipe: Recipe) -> DataFrame:
     """
     sources = sources.where("target > 0")
     n_blocks, slack = round(total / recipe.block_words), sources.count() / 2 + 1
-    shards = F.slice(F.sequence(F.lit(0), F.lit(n_blocks // recipe.shard_blocks)), 1, -(-n_blocks // recipe.shard_blocks))
+    n_shards = math.ceil(n_blocks / recipe.shard_blocks)
+    shards = F.slice(F.sequence(F.lit(0), F.lit(n_shards)), 1, n_shards)
     house = F.least((F.col("shard").cast("bigint") + 1) * recipe.shard_blocks, F.lit(n_blocks))
     supply = F.ceil(F.col("source_size") * float(recipe.max_epochs) / recipe.block_words)
 
@@ -167,9 +168,9 @@ def _pieces(placed: DataFrame, quotas: DataFrame, recipe: Recipe) -> DataFrame:
     first_block = F.pmod(F.xxhash64("source", F.lit(recipe.seed)), ring_blocks)
     visits = (
         placed.where("size > 0 AND target > 0")
-        .withColumn("place", F.pmod(F.col("ring_end") - F.col("size") - first_block * recipe.block_words, "source_size"))
+        .withColumn("place", F.pmod(F.expr("ring_end - size") - first_block * recipe.block_words, "source_size"))
         # The document in which the first block starts both opens and closes each epoch.
-        .withColumn("place", F.expr("explode(if(place + size > source_size, array(place, place - source_size), array(place)))"))
+        .withColumn("place", F.expr("explode(filter(array(place, place - source_size), at -> at + size > 0))"))
         .withColumn("epoch", F.explode(F.lit(list(range(math.ceil(recipe.max_epochs) or 1)))))
         .withColumn("origin", F.expr("epoch * source_size + place"))
         .withColumn("start", F.expr("greatest(origin, epoch * source_size)"))
@@ -180,7 +181,8 @@ def _pieces(placed: DataFrame, quotas: DataFrame, recipe: Recipe) -> DataFrame:
 
     def in_cells(stretches: DataFrame) -> DataFrame:
         sized = stretches.withColumn("width", F.ceil(F.col("share") * recipe.shard_blocks) * recipe.block_words)
-        return sized.where("start < end").withColumn("cell", F.expr("explode(sequence(start div width, (end - 1) div width))"))
+        cells = F.expr("explode(sequence(start div width, (end - 1) div width))")
+        return sized.where("start < end").withColumn("cell", cells)
 
     spans = in_cells(spans).selectExpr("source_number", "cell", "shard", "start AS shard_start", "end AS shard_end")
     met = in_cells(visits).join(spans, ["source_number", "cell"])

@@ -65,7 +65,8 @@ class Similarity:
         ids, known, asks, answers = (
             members[name].to_numpy(zero_copy_only=False) for name in ("doc_id", "component", "asks", "answers")
         )
-        sets = _Overlaps(shingle_sets(Words.of(pc.ascii_lower(members["text"])).codes, self.shingle_words, number_pairs))
+        words = Words.of(pc.ascii_lower(members["text"]))
+        sets = _Overlaps(shingle_sets(words.codes, self.shingle_words, number_pairs))
         buckets = _Overlaps(Lists.from_arrow(members["buckets"]))
         _, firsts, groups = np.unique(known, return_index=True, return_inverse=True)
         labels, waiting = firsts[groups], answers.copy()

@@ -120,7 +120,10 @@ def _located(texts: DataFrame, patterns: list[str]) -> DataFrame:
     Spark has no function that lists where matches lie, so the lengths of matches and gaps are summed up.
     """
     found = [
-        F.arrays_zip(F.transform(F.split("text", pattern), F.length).alias("gap"), _matches("text", pattern).alias("value"))
+        F.arrays_zip(
+            F.transform(F.split("text", pattern), F.length).alias("gap"),
+            _matches(F.col("text"), pattern).alias("value"),
+        )
         for pattern in patterns
     ]
     pieces = texts.select("text_key", F.posexplode(F.array(*found)).alias("priority", "pieces"))

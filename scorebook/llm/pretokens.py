@@ -105,7 +105,8 @@ class PreTokenizer:
             if place % 2:
                 pretokens.append(f"{SPECIAL_MARK}{self.library.token_to_id(part)}")
             elif part:
-                pieces = self.library.pre_tokenizer.pre_tokenize_str(normaliser.normalize_str(part) if normaliser else part)
+                normal = normaliser.normalize_str(part) if normaliser else part
+                pieces = self.library.pre_tokenizer.pre_tokenize_str(normal)
                 pretokens += [piece for piece, _ in pieces]
         return " ".join(pretokens)
 

@@ -89,7 +89,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     statistics = result_table(quality.text_statistics(read_table(spark, data_dir, "documents")), "text-statistics")
     rules = quality.learn_quality_rules(statistics, training_labels(spark, data_dir))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return quality.apply_quality_rules(statistics, rules).select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+    judged = quality.apply_quality_rules(statistics, rules)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ _VALUE_BITS = 48
 
 
 def shingle_sets(words: Lists, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Lists:
-    """Per text, its distinct runs of `width` words in order of value. A shorter text is one shingle, an empty one none."""
+    """Per text, its distinct runs of `width` words, sorted. A shorter text is one shingle, and an empty one none."""
     lengths = np.where(words.lengths > 0, np.maximum(words.lengths, width), 0)
     padded = Lists(np.zeros(lengths.sum(), words.values.dtype), lengths)
     padded.values[ranges(padded.offsets[:-1], words.lengths)] = words.values + 1

@@ -27,7 +27,7 @@ def suffix_array(sequences: DataFrame, stage: Stage) -> DataFrame:
     suffix's rank after each step that it needed, and sorts as the suffix does.
     """
     along = Window.partitionBy("sequence").orderBy("position")
-    suffixes = sequences.select("sequence", F.size("items").alias("length"), F.posexplode("items").alias("position", "rank"))
+    suffixes = sequences.selectExpr("sequence", "size(items) AS length", "posexplode(items) AS (position, rank)")
     suffixes = suffixes.withColumns(
         {"remaining": F.expr("length - position"), "ranks": F.array("rank"), "before": F.lag("rank").over(along)}
     )
@@ -115,7 +115,7 @@ def _walk_block(entries: pd.DataFrame) -> pd.DataFrame:
 
 
 def _deepest_intervals(age: list[int], lcp: list[int]) -> list[int]:
-    """A bottom-up walk of the LCP intervals. When two join, the later of their earliest suffixes has found its match."""
+    """Walk the LCP intervals bottom-up. When two join, the later of their earliest suffixes has found its match."""
     longest, unfinished = [0] * len(age), []
     for earliest, depth_after in enumerate([*lcp[1:], 0]):
         while unfinished and unfinished[-1][0] >= depth_after:

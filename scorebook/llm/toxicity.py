@@ -159,7 +159,9 @@ def _mine_terms(examples: DataFrame, voters: Voters, training: Training) -> list
     return [terms[number] for number in dict.fromkeys([*mined, *np.flatnonzero(on_their_own)])]
 
 
-def _fit_to_votes(votes: DataFrame, known: DataFrame, n_voters: int, training: Training) -> tuple[LabelModel, DataFrame]:
+def _fit_to_votes(
+    votes: DataFrame, known: DataFrame, n_voters: int, training: Training
+) -> tuple[LabelModel, DataFrame]:
     """The label model of all votes, and the posterior `label` of each pattern of `votes`."""
     patterns = votes.join(F.broadcast(known), "doc_id", "left").groupBy("votes", "label").count().toArrow()
     patterns = patterns.sort_by([("votes", "ascending"), ("label", "ascending")])
@@ -174,7 +176,9 @@ def _fit_to_votes(votes: DataFrame, known: DataFrame, n_voters: int, training: T
     return model, votes.sparkSession.createDataFrame(posteriors)
 
 
-def _fit_logistic(found: Lists, labels: np.ndarray, in_lexicon: np.ndarray, steps: int = 400) -> tuple[np.ndarray, float]:
+def _fit_logistic(
+    found: Lists, labels: np.ndarray, in_lexicon: np.ndarray, steps: int = 400
+) -> tuple[np.ndarray, float]:
     """Weights and bias for soft labels, by projected AdaGrad.
 
     An L1 penalty draws lexicon terms to `LEXICON_WEIGHT` and all others to 0. No weight is negative,

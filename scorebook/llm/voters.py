@@ -28,7 +28,7 @@ SEED_LEXICONS = {
 }
 # Common shapes of abuse, in RE2 syntax.
 SEED_PATTERNS = {
-    "name_calling": r"(?i)\byou(?:'re| are)?(?: such| so)?(?: an?)? (?:idiot|moron|loser|stupid|ugly|pathetic|worthless)",
+    "name_calling": r"(?i)\byou('re| are)?( such| so)?( an?)? (idiot|moron|loser|stupid|ugly|pathetic|worthless)",
     "threat": r"(?i)\b(?:kill|hurt|beat|destroy|hate) (?:you|yourself)\b",
     "dismissal": r"(?i)\b(?:shut up|go to hell|get lost|drop dead|nobody likes you)\b",
     "masked_profanity": r"(?i)\b(?:f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|a[*$]{2}hole)",

@@ -62,7 +62,8 @@ def test_suffix_array_and_common_prefixes(spark):
 def test_maximal_runs_whatever_the_blocks(spark, block_suffixes):
     chance, texts = random.Random(block_suffixes), {}
     for doc_id in range(60):
-        texts[doc_id] = "\n".join(chance.choices(["a", "b", "", f"only {doc_id}"], [9, 6, 1, 1], k=chance.randint(1, 16)))
+        lines = chance.choices(["a", "b", "", f"only {doc_id}"], [9, 6, 1, 1], k=chance.randint(1, 16))
+        texts[doc_id] = "\n".join(lines)
     expected = [
         (doc_id, line, length)
         for doc_id, lengths in earlier_matches(texts).items()

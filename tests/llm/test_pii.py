@@ -28,7 +28,8 @@ def is_valid(kind: str, value: str) -> bool:
     if kind == "ip":
         return all(int(part) <= 255 for part in value.split("."))
     if kind == "card":
-        return 14 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+        checksum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+        return 14 <= len(digits) <= 19 and checksum % 10 == 0
     return kind == "email" or 10 <= len(digits) <= 15
 
 
@@ -44,7 +45,7 @@ def entity_spans(text: str | None) -> list[dict]:
 
 def test_entities_in_odd_and_random_texts(spark):
     chance = random.Random(7)
-    parts = ["a", "B_", "@", ".", "-", "+", " ", "(", "0", "1", "25", "256", "0007", "4111 1111 1111 1111", "1.2.3", "😀", "\n"]
+    parts = [*"a@.-+ (01😀\n", "B_", "25", "256", "0007", "4111 1111 1111 1111", "1.2.3"]
     texts = [None, "", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.1.1.1", "+4111111111111111@x.y", "1.2.3.4@5.6.7.8"]
     texts += ["".join(chance.choices(parts, k=40)) for _ in range(1500)]
     rows = [*enumerate(texts), (2, texts[2]), (2, "x@y.z"), (None, "+1 (555) 010-0199")]
@@ -67,7 +68,8 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     found = {doc_id: (spans, text) for doc_id, spans, text in tuples(sanitise(corpus(spark, enumerate(texts))))}
     assert all(found[doc_id] == ([], texts[doc_id]) for doc_id in [*range(200), 206])
     assert found[202][1] == "😀 Qui* of [REMOVED] is here: [EMAIL], day 2"
-    assert [tuple(span.values()) for span in found[202][0]] == [("generalised", 2, 14), ("removed", 18, 23), ("email", 33, 58)]
+    spans = [tuple(span.values()) for span in found[202][0]]
+    assert spans == [("generalised", 2, 14), ("removed", 18, 23), ("email", 33, 58)]
     assert found[205][1] == "a lone Wobbleton at [EMAIL]"
     assert found[207][1] == "copied Yonderby [IP]"
 

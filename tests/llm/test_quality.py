@@ -52,7 +52,8 @@ def test_conjunctions_are_recovered_from_noisy_labels_and_run_in_spark(spark):
 def test_without_usable_labels_only_the_fixed_rules_apply(spark, labels):
     text = " ".join(invented_words(random.Random(10), 80))
     statistics = quality.text_statistics(corpus(spark, [(1, text), (2, text.upper()), (3, None)]))
-    judged = quality.apply_quality_rules(statistics, quality.learn_quality_rules(statistics, frame(spark, labels, LABELS)))
+    rules = quality.learn_quality_rules(statistics, frame(spark, labels, LABELS))
+    judged = quality.apply_quality_rules(statistics, rules)
     assert_rows(judged.select("doc_id", "kept"), [(1, True), (2, True), (3, False)])
 
 
@@ -69,5 +70,6 @@ def test_query_on_realistic_documents(spark, large_dir):
     verdicts = tuples(found.select(["doc_id", "base_failed", "kept"]))
     assert not any(failed and kept for _, failed, kept in verdicts)
     judged = {doc_id: kept for doc_id, failed, kept in verdicts if not failed and zlib.crc32(b"%d" % doc_id) % 5 == 0}
-    right = [judged[row["doc_id"]] == row["quality"] for row in table_rows(large_dir, "labels") if row["doc_id"] in judged]
+    labels = table_rows(large_dir, "labels")
+    right = [judged[row["doc_id"]] == row["quality"] for row in labels if row["doc_id"] in judged]
     assert np.mean(right) > 0.99

@@ -38,10 +38,11 @@ def test_accuracies_and_correlations_are_found_without_labels():
 def abusive_corpus(insults: list[str]) -> list[tuple]:
     """Every seventh text has one to three insults."""
     chance = random.Random(11)
-    return [
-        (doc_id, " ".join(invented_words(chance, 40) + chance.choices(insults, k=chance.randint(1, 3) * (doc_id % 7 == 0))))
+    texts = [
+        invented_words(chance, 40) + chance.choices(insults, k=chance.randint(1, 3) * (doc_id % 7 == 0))
         for doc_id in range(700)
     ]
+    return list(enumerate(map(" ".join, texts)))
 
 
 def test_without_labels_the_given_voters_teach_the_classifier(spark):
@@ -53,7 +54,8 @@ def test_without_labels_the_given_voters_teach_the_classifier(spark):
 
 def test_unknown_insults_are_mined_and_found_in_odd_texts(spark):
     rows = abusive_corpus(["idiot", "grobnak", "grobnakke", "grobnaks", "Fluxwit"])
-    labels = [(doc_id, int(doc_id % 7 == 0)) for doc_id in range(300)] + [(0, 1), (1, 1), (2, None), (None, 1), (9999, 1)]
+    labels = [(doc_id, int(doc_id % 7 == 0)) for doc_id in range(300)]
+    labels += [(0, 1), (1, 1), (2, None), (None, 1), (9999, 1)]
     training = corpus(spark, [*rows, rows[7], (14, None), (None, "idiot"), (800, "")])
     model = train_toxicity_model(training, frame(spark, labels, LABELS))
     harmless = " ".join(invented_words(random.Random(12), 700_000))
