@@ -1,18 +1,25 @@
-"""Matches whose mix of deliveries is unlike that of their peers: leads to scoring errors."""
+"""Matches whose mix, order or sharing of deliveries is unlike that of their peers: leads to scoring errors."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.cricket import extras_of, is_bowler_wicket, is_dismissal
-from scorebook.operators.groups import aggregate, with_group_totals
-from scorebook.warehouse.scratch import checkpointed
+from scorebook.functions.cricket import INNINGS_KEY, extras_of, is_bowler_wicket, is_dismissal
+from scorebook.operators.groups import aggregate, join_groups, sums, with_group_totals
+from scorebook.warehouse.scratch import checkpointed, staged
 
-# In standard deviations; far beyond what chance gives, even with a dozen signals per match.
+# In standard deviations; far beyond what chance gives, even with many signals per match.
 UNUSUAL_SCORE = 4.5
 # Turns the median size of normal deviations into their standard deviation.
 MEDIAN_TO_DEVIATION = 1.4826
+# Overs of dots and singles repeat by chance. One with this many higher scores, between the same players, hardly does.
+TELLING_OVER_SCORES = 2
+
+# With the team in the key, two innings stored under one number are still told apart.
+_INNINGS = [*INNINGS_KEY, "team"]
 
 
 def _signals() -> dict[str, Column]:
@@ -33,25 +40,61 @@ def _signals() -> dict[str, Column]:
     }
 
 
+def _pattern_counts(pieces: DataFrame) -> DataFrame:
+    """Per match, the deliveries that show each pattern of order or of concentration on one player."""
+    totals = {**sums("deliveries", "scoring"), "content": F.bit_xor("content")}
+    overs = aggregate(pieces, [*_INNINGS, "over", "bowler"], **totals)
+    next_overs = overs.select(*_INNINGS, "bowler", F.expr("`over` + 1L AS `over`"))
+    telling = overs.where(F.col("scoring") >= TELLING_OVER_SCORES)
+    equal_overs = aggregate(telling, [*_INNINGS, "content"], **sums("deliveries"), times=F.count("*"))
+    dismissed = pieces.where("player_out IS NOT NULL").withColumn("batter", F.col("player_out"))
+    exits = aggregate(dismissed, [*_INNINGS, "batter"], out_at=F.min("last_id"))
+
+    def busiest(role: str) -> DataFrame:
+        per_player = aggregate(pieces, [*_INNINGS, role], **sums("deliveries"))
+        return aggregate(per_player, _INNINGS, deliveries=F.max("deliveries"))
+
+    patterns = {
+        "bowler_in_consecutive_overs": overs.join(next_overs, next_overs.columns, "left_semi"),
+        "copied_overs": equal_overs.where("times > 1"),
+        "batting_after_dismissal": join_groups(pieces, exits, [*_INNINGS, "batter"]).where("last_id > out_at"),
+        "busiest_bowler": busiest("bowler"),
+        "busiest_batter": busiest("batter"),
+    }
+    found = [rows.select("match_id", "deliveries", F.lit(name).alias("pattern")) for name, rows in patterns.items()]
+    return reduce(DataFrame.union, found).groupBy("match_id").pivot("pattern", list(patterns)).sum("deliveries")
+
+
 def unusual_matches(deliveries: DataFrame, matches: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
     """Each match with the `signal` in which it departs most from its match type, and by how many deviations.
 
-    Shares are compared on the arcsine scale, where chance has the same spread for rare and common
+    A signal is the share of deliveries of some kind or in some pattern. Its deviation is the root of the
+    binomial likelihood-ratio statistic, for which chance has the same spread for rare and common
     events and for short and long matches. Real matches vary more than chance alone, so that
     spread is widened to the peers' own, measured by a median that the outliers cannot move.
     """
     signals = _signals()
-    counts = aggregate(
-        deliveries, ["match_id"], deliveries=F.count("*"), **{name: F.count_if(test) for name, test in signals.items()}
+    # The only pass over the deliveries leaves a few rows per over.
+    pieces = aggregate(
+        deliveries,
+        [*_INNINGS, "over", "bowler", "batter", F.when(is_dismissal(), F.col("player_out")).alias("player_out")],
+        deliveries=F.count("*"),
+        scoring=F.count_if(F.col("runs_total") > 1),
+        last_id=F.max("innings_id"),
+        content=F.bit_xor(F.xxhash64("ball", "batter", "bowler", "non_striker", "runs_batter", "runs_total")),
+        **{name: F.count_if(test) for name, test in signals.items()},
     )
-    typed = checkpointed(counts.join(matches.select("match_id", "match_type"), "match_id"))
-    observed = typed.unpivot(["match_id", "match_type", "deliveries"], list(signals), "signal", "hits")
+    with staged(pieces, "over-pieces") as pieces:
+        counts = aggregate(pieces, ["match_id"], **sums("deliveries", *signals))
+        counts = counts.join(_pattern_counts(pieces), "match_id").fillna(0)
+        typed = checkpointed(counts.join(matches.select("match_id", "match_type"), "match_id"))
+    observed = typed.unpivot(["match_id", "match_type", "deliveries"], None, "signal", "hits")
 
     peers = ["match_type", "signal"]
+    surprise = """if(hits > 0, hits * ln(share / usual_share), 0)
+        + if(hits < deliveries, (deliveries - hits) * ln((1 - share) / (1 - usual_share)), 0)"""
     deviations = with_group_totals(observed, peers, usual_share=F.expr("sum(hits) / sum(deliveries)")).selectExpr(
-        "*",
-        "hits / deliveries AS share",
-        "2 * sqrt(deliveries) * abs(asin(sqrt(hits / deliveries)) - asin(sqrt(usual_share))) AS deviation",
+        "*", "hits / deliveries AS share", f"sqrt(2 * greatest({surprise}, 0)) AS deviation"
     )
     spread = F.expr(f"greatest(1, {MEDIAN_TO_DEVIATION}D * percentile_approx(deviation, 0.5, 1000))")
     scored = with_group_totals(deviations, peers, spread=spread)

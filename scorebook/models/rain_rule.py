@@ -82,38 +82,45 @@ def resource_table(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def rain_rule_targets(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """For each rain-rule match with two innings: the target by these curves, its winner, and whether the record agrees.
+    """Every rain-rule match with its par score by these curves, its winner by that, and whether the record agrees.
 
     The tables do not say when play stopped or how many overs were then allotted, so each innings
-    is taken as cut off where it ended. The par score is the first total, scaled by the ratio of the
-    resources used.
+    is taken as cut off where it ended. `par_score` is what the chasers needed at that moment to be
+    level: the first total, scaled by the ratio of the resources used. A match that cannot be decided
+    has no verdict, and says why in `undecided_because`.
     """
-    shortened = _limited_overs(matches.where(decided_by_rain_rule()))
+    rained = matches.where(decided_by_rain_rule()).withColumn("scheduled_balls", scheduled_balls())
+    played = deliveries.where("innings_number IN (1, 2)").join(rained, "match_id", "left_semi")
+    used = 1 - F.expr(_resources("1 - legal_balls / scheduled_balls", "wickets"))
     innings = (
-        innings_totals(deliveries.where("innings_number IN (1, 2)"))
-        .join(shortened, "match_id")
+        rained.join(innings_totals(played), "match_id", "left")
         .join(resource_curves(deliveries, matches), "match_type", "left")
         .fillna(DEFAULT_CURVE)
-        .withColumn("resources", 1 - F.expr(_resources("1 - legal_balls / scheduled_balls", "wickets")))
+        .withColumn("resources", F.when(F.col("scheduled_balls") > 0, used))
     )
     sides = {
         f"{side}_{column}": F.expr(f"max({column}) FILTER (WHERE innings_number = {number})")
         for number, side in enumerate(("first", "second"), start=1)
         for column in ("team", "runs", "resources")
     }
+    obstacle = """CASE WHEN scheduled_balls > 0 IS NOT TRUE THEN 'no_limit_on_overs'
+        WHEN first_resources > 0 IS NOT TRUE THEN 'no_first_innings'
+        WHEN second_resources IS NULL THEN 'no_second_innings' END"""
+    par = "if(undecided_because IS NULL, floor(first_runs * (second_resources / first_resources)), NULL)"
     winner = "CASE WHEN second_runs > par_score THEN second_team WHEN second_runs < par_score THEN first_team END"
     return (
-        aggregate(innings, ["match_id", "match_type", "outcome_winner"], **sides)
-        .where("first_resources > 0 AND second_resources IS NOT NULL")
-        .withColumn("par_score", F.expr("floor(first_runs * (second_resources / first_resources))"))
+        aggregate(innings, ["match_id", "match_type", "outcome_winner", "scheduled_balls"], **sides)
+        .withColumn("undecided_because", F.expr(obstacle))
+        .withColumn("par_score", F.expr(par))
         .selectExpr(
             "match_id",
             "match_type",
             *sides,
             "par_score",
-            "par_score + 1 AS revised_target",
+            "second_runs - par_score AS runs_above_par",
             f"{winner} AS model_winner",
             "outcome_winner AS recorded_winner",
-            f"{winner} <=> outcome_winner AS agrees",
+            f"if(undecided_because IS NULL, {winner} <=> outcome_winner, NULL) AS agrees",
+            "undecided_because",
         )
     )

@@ -15,9 +15,9 @@ from scorebook.warehouse.scratch import checkpointed
 # Models learn from the matches before this day and are applied to the rest.
 TRAINING_CUTOFF = "2020-01-01"
 
-# With fewer examples than this for each feature, the mean predicts better than a regression.
-EXAMPLES_PER_FEATURE = 5
+# The ridge penalty has a fixed part, and a prior that is worth this many examples and so fades as they grow.
 RIDGE_PENALTY = 1e-3
+PRIOR_EXAMPLES = 1
 
 
 def split_by_date(matches: DataFrame, cutoff: str) -> DataFrame:
@@ -46,7 +46,8 @@ def _fit_and_predict(
     seen = training.selectExpr(
         "count(*) AS examples", "avg(label) AS mean", "min(label) < max(label) AS varies"
     ).first()
-    if seen.examples < EXAMPLES_PER_FEATURE * len(features) or not seen.varies:
+    if not seen.varies:
         return later.withColumn("prediction", F.lit(seen.mean if seen.examples else uninformed))
-    regression = GeneralizedLinearRegression(family=family, regParam=RIDGE_PENALTY, tol=1e-3)
+    penalty = RIDGE_PENALTY + PRIOR_EXAMPLES / seen.examples
+    regression = GeneralizedLinearRegression(family=family, regParam=penalty, tol=1e-3)
     return regression.fit(training).transform(later)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorebook.models import anomalies, ball_by_ball, in_play, pre_match, queries
+from scorebook.models.training import predict_amount, predict_chance
 from scorebook.operators.neighbours import nearest_neighbours
 from scorebook.sources.export import DataFolder
 from tests.support.compare import assert_rows, run_sql, tuples
@@ -200,7 +201,7 @@ def test_styles_are_compact_clusters(spark, large_dir):
 
 
 def test_rain_rule_mostly_agrees_with_the_record_and_beats_raw_totals(spark, large_dir):
-    decided = queries.rain_rule_targets(spark, large_dir).toArrow().to_pandas()
+    decided = queries.rain_rule_targets(spark, large_dir).where("undecided_because IS NULL").toArrow().to_pandas()
     by_raw_totals = decided.second_team.where(decided.second_runs > decided.first_runs, decided.first_team)
     assert len(decided) > 50 and decided.match_id.is_unique
     assert decided.second_resources.between(0, 1).all()
@@ -229,3 +230,39 @@ def test_a_planted_scoring_error_is_the_most_unusual_match(spark, large_dir):
     assert (top.match_id, top.is_unusual) == (planted, True)
     assert top.signal in ("singles", "twos_and_threes")
     assert scored.is_unusual.mean() < 0.02
+
+
+def test_errors_of_order_and_of_who_plays_are_flagged(spark, large_dir):
+    data = DataFolder(spark, large_dir)
+    balls = data.deliveries.where("innings_number = 1").toArrow().to_pandas().sort_values("innings_id")
+    usual = anomalies.unusual_matches(data.deliveries, data.matches)
+    usual = usual.where("score < 3 AND deliveries BETWEEN 230 AND 260")
+    one_bowler, bats_on, copied = (row.match_id for row in usual.orderBy("match_id").take(3))
+    # Made-up errors that leave every count and total plausible.
+    first_out = balls[balls.match_id == bats_on].dropna(subset="player_out").iloc[0]
+    lively_over = balls[balls.match_id == copied].query("runs_total > 1").over.mode()[0]
+    later = F.col("innings_id").between(int(first_out.innings_id) + 1, int(first_out.innings_id) + 12)
+    copy = data.deliveries.where(f"match_id = '{copied}' AND innings_number = 1 AND `over` = {lively_over}")
+    altered = data.deliveries.union(copy.withColumn("over", F.lit(21))).withColumns(
+        {
+            "bowler": F.expr(f"if(match_id = '{one_bowler}', 'Tireless', bowler)"),
+            "batter": F.when(later, first_out.player_out).otherwise(F.col("batter")),
+        }
+    )
+    scored = anomalies.unusual_matches(altered, data.matches)
+    flagged = dict(tuples(scored.where("is_unusual").select("match_id", "signal")))
+    assert flagged[one_bowler] in ("bowler_in_consecutive_overs", "busiest_bowler")
+    assert (flagged[bats_on], flagged[copied]) == ("batting_after_dismissal", "copied_overs")
+
+
+def test_every_rain_rule_match_has_a_verdict_or_a_reason(spark, data_dir):
+    found = queries.rain_rule_targets(spark, data_dir)
+    rained = run_sql(data_dir, "SELECT match_id, true FROM stored_matches WHERE contains(outcome_method, 'D/L')")
+    assert_rows(found.selectExpr("match_id", "isnull(agrees) <> isnull(undecided_because)"), tuples(rained))
+
+
+@pytest.mark.parametrize("predict, label", [(predict_chance, "id % 3 = 2"), (predict_amount, "id % 3")])
+def test_three_examples_are_enough_for_a_fitted_model(spark, predict, label):
+    examples = spark.range(6).withColumn("is_training", F.col("id") < 3)
+    low, middle, high = (row.prediction for row in predict(examples, label, ["id % 3", "0"]).orderBy("id").collect())
+    assert low < middle < high
