@@ -38,7 +38,8 @@ def field_census(files: DataFrame) -> DataFrame:
             break
         values = written(values.where("json_type IS NULL"), f"{folder}/deeper-{number}")
     opened = reduce(DataFrame.union, tallies).where("json_type IS NOT NULL")
-    return aggregate(opened, ["path", "json_type"], occurrences=F.sum("occurrences"), files=F.count_distinct("file_name"))
+    totals = {"occurrences": F.sum("occurrences"), "files": F.count_distinct("file_name")}
+    return aggregate(opened, ["path", "json_type"], **totals)
 
 
 def _open_level(values: DataFrame) -> DataFrame:
@@ -52,7 +53,8 @@ def _open_level(values: DataFrame) -> DataFrame:
         "file_name",
         f"""inline(concat(array(struct(path, cast(NULL AS variant) AS value, {kind} AS json_type)), coalesce(
             transform(map_entries(members), member -> struct(
-                concat(path, '.', if(path IN {NAMED_BY_DATA}, '*', member.key)) AS path, member.value, NULL AS json_type)),
+                concat(path, '.', if(path IN {NAMED_BY_DATA}, '*', member.key)) AS path,
+                member.value, NULL AS json_type)),
             transform(items, item -> struct(concat(path, '[]') AS path, item AS value, NULL AS json_type)),
             array())))""",
     )

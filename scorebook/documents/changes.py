@@ -26,14 +26,15 @@ def revision_changes(landings: DataFrame) -> DataFrame:
     versions = written(parsed.withColumn("content", content), f"{folder}/parsed")
     steps = written(_steps(versions), f"{folder}/steps")
 
-    altered = steps.where("content <> previous.content").selectExpr("file_id AS step", "previous.file_id AS previous_file_id")
+    altered = steps.where("content <> previous.content")
+    altered = altered.selectExpr("file_id AS step", "previous.file_id AS previous_file_id")
     sides = altered.selectExpr("*", "explode(map(step, true, previous_file_id, false)) AS (file_id, is_new)")
     compared = first_per_group_in_place(versions, ["file_id"], [], spread=False).join(sides, "file_id")
     rows = _section_rows(compared, "step", "file_name", "previous_file_id", "is_new")
     keys = ["step", "section", "row_key", "file_name", "previous_file_id"]
-    both = aggregate(rows, keys, old=F.max(F.expr("if(is_new, NULL, cells)")), new=F.max(F.expr("if(is_new, cells, NULL)")))
+    old, new = F.expr("max(cells) FILTER (WHERE NOT is_new)"), F.expr("max(cells) FILTER (WHERE is_new)")
+    both = aggregate(rows, keys, old=old, new=new)
 
-    nothing = "'', string(NULL), string(NULL)"
     differences = both.where("NOT old <=> new").selectExpr(
         *keys,
         "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change",
@@ -42,7 +43,7 @@ def revision_changes(landings: DataFrame) -> DataFrame:
     )
     changes = differences.selectExpr(*keys, "change", "coalesce(name, '') AS column_name", "was", "now")
     firsts = steps.where("previous IS NULL").selectExpr(
-        "file_id", "'match'", "''", "file_name", "bigint(NULL)", "'added'", *nothing.split(", ")
+        "file_id", "'match'", "''", "file_name", "bigint(NULL)", "'added'", "''", "string(NULL)", "string(NULL)"
     )
     return changes.union(firsts).selectExpr(
         "step AS file_id",
@@ -59,7 +60,8 @@ def _steps(versions: DataFrame) -> DataFrame:
     distinct = versions.select("file_name", *order, "content").distinct()
     dated = distinct.withColumn("day", F.floor(F.unix_seconds("landed_at") / 86400))
     days = aggregate(dated, ["file_name", "day"], last=F.max(version))
-    carried = days.select("file_name", "day", F.lag("last").over(Window.partitionBy("file_name").orderBy("day")).alias("carried"))
+    day_before = F.lag("last").over(Window.partitionBy("file_name").orderBy("day"))
+    carried = days.select("file_name", "day", day_before.alias("carried"))
     within_day = F.lag(version).over(Window.partitionBy("file_name", "day").orderBy(*order))
     return dated.join(carried, ["file_name", "day"]).withColumn("previous", F.coalesce(within_day, "carried"))
 

@@ -147,7 +147,8 @@ def _outcome() -> str:
     margin_text = "from_json(from_json(from_json(body, 'info string').info, 'outcome string').outcome, 'by string').by"
     reached_innings = f"reason IS NULL OR reason IN ('{NO_VALID_INNINGS}', '{CONSTRAINT_VIOLATION}')"
     dropped = f"filter(checked_innings, checked -> ({reached_innings}) AND NOT {_fits('checked.problems')})"
-    problems = f"concat(array(if(reason = '{INVALID_INFO}', info_problems, array())), coalesce({dropped}.problems, array()))"
+    of_info = f"if(reason = '{INVALID_INFO}', info_problems, array())"
+    problems = f"concat(array({of_info}), coalesce({dropped}.problems, array()))"
     return f"""named_struct(
         'reason', reason,
         'valid', reason IS NULL OR reason = '{CONSTRAINT_VIOLATION}',

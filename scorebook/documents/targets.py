@@ -18,7 +18,8 @@ def chase_targets(files: DataFrame) -> DataFrame:
     # A key can be spelt with escapes, so only a text with neither the word nor an escape is surely without one.
     candidates = files.where(r"contains(body, 'target') OR contains(body, r'\u')")
     stated = parse_variant("body", "struct<innings: array<struct<target: variant>>>")
-    documents = loadable(parse_documents(candidates.selectExpr("file_name", "body", f"{stated}.innings.target AS targets")))
+    with_targets = candidates.selectExpr("file_name", "body", f"{stated}.innings.target AS targets")
+    documents = loadable(parse_documents(with_targets))
     of_valid_innings = "filter(targets, (target, place) -> NOT array_contains(dropped_innings, place + 1))"
     chases = documents.selectExpr(
         "file_name",

@@ -51,7 +51,8 @@ def _located(scan: DataFrame) -> DataFrame:
 
 def _measure(located: DataFrame) -> tuple[int, int]:
     """A bound on the bytes of all bitmaps with their keys, and the number of splits that have rows."""
-    parts = aggregate(located, ["_file", "_split", "_bitmap"], size=F.expr("max(_bit) div 8 + octet_length(_file) + 64"))
+    size = F.expr("max(_bit) div 8 + octet_length(_file) + 64")
+    parts = aggregate(located, ["_file", "_split", "_bitmap"], size=size)
     return tuple(parts.selectExpr("coalesce(sum(size), 0)", "count(DISTINCT _file, _split)").first())
 
 
@@ -60,6 +61,7 @@ def _marked(located: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     winners = first_per_group(located, keys, [*order, "_file", "_bitmap", "_bit"])
     used_part = F.expr("substring(bitmap_construct_agg(_bit), 1, max(_bit) div 8 + 1)")
     bitmaps = aggregate(winners, ["_file", "_bitmap"], _bits=used_part)
-    marked = located.join(F.broadcast(bitmaps) if size <= MAX_BROADCAST_BYTES else bitmaps, ["_file", "_bitmap"], "left")
+    bitmaps = F.broadcast(bitmaps) if size <= MAX_BROADCAST_BYTES else bitmaps
+    marked = located.join(bitmaps, ["_file", "_bitmap"], "left")
     bit = F.expr("getbit(int(conv(hex(substring(_bits, _bit div 8 + 1, 1)), 16, 10)), _bit % 8)")
     return marked.withColumn("_is_first", bit.eqNullSafe(1))

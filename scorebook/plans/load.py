@@ -240,4 +240,5 @@ def _new_officials(accepted: DataFrame, officials: DataFrame) -> DataFrame:
     """Officials may have been extracted ahead of their match. Those of a revised match are replaced with it."""
     if "is_revision" in accepted.columns:
         officials = officials.join(accepted.where("is_revision"), "match_id", "left_anti")
-    return flatten.official_rows(accepted, "match_id").join(officials, list(OFFICIALS.key), "left_anti").hint("rebalance")
+    duties = flatten.official_rows(accepted, "match_id")
+    return duties.join(officials, list(OFFICIALS.key), "left_anti").hint("rebalance")

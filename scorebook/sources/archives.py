@@ -76,7 +76,7 @@ def zip_files(spark: SparkSession, location: str, pattern: str = "*.zip") -> Dat
 
 
 def list_members(archives: DataFrame) -> DataFrame:
-    """The files of the archives, without content. An unreadable archive gives one nameless row with `entry_number` 0."""
+    """The files of the archives, without content. An unreadable archive gives one nameless row, numbered 0."""
     parts = _parts(archives)
     described = parts.select(*_ARCHIVE_COLUMNS, "slice").schema.toDDL()
     verified = _spread(parts, archives).mapInArrow(_verify, f"{described}, entry_number int, member_name string")
@@ -122,7 +122,7 @@ def _parts(archives: DataFrame) -> DataFrame:
 
 
 def _spread(parts: DataFrame, archives: DataFrame) -> DataFrame:
-    """The rows are small for the work behind them, so the number of tasks is fixed here. Large tables stay as they are."""
+    """Few rows can stand for much work, so the number of tasks is fixed here. Large tables stay as they are."""
     cores, splits = archives.sparkSession.sparkContext.defaultParallelism, archives.rdd.getNumPartitions()
     return parts.repartition(max(cores, splits)) if "path" in archives.columns or splits < cores else parts
 

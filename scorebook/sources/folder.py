@@ -55,7 +55,8 @@ def read_listed(listing: DataFrame, location: str) -> DataFrame:
 
         return pa.array(map(read, names.to_pylist()), pa.binary())
 
-    tasks = max((listing.select(F.sum("size")).first()[0] or 0) // BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    size = listing.select(F.sum("size")).first()[0] or 0
+    tasks = max(size // BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
     return _as_files(listing.repartition(tasks, "file_name").withColumn("content", content_of("file_name")))
 
 
@@ -72,7 +73,7 @@ def stream_folder(spark: SparkSession, location: str, files_per_batch: int) -> D
 
 
 def list_overlooked(spark: SparkSession, location: str) -> DataFrame:
-    """A listing of the documents that Spark's file scans cannot read: empty ones, and names like _1.json or a:b.json."""
+    """The listing of the documents that Spark's scans cannot read: empty ones, and names like _1.json or a:b.json."""
     return _list_documents(spark, location).where(f"size = 0 OR file_name RLIKE '{_UNSCANNABLE_NAME}'")
 
 
@@ -96,7 +97,8 @@ def _list_documents(spark: SparkSession, location: str) -> DataFrame:
             ]
             yield pa.RecordBatch.from_pylist(found, schema)
 
-    return spark.range(1, numPartitions=1).mapInArrow(list_batches, "file_name string, landed_at timestamp, size bigint")
+    one_task = spark.range(1, numPartitions=1)
+    return one_task.mapInArrow(list_batches, "file_name string, landed_at timestamp, size bigint")
 
 
 def _top_level(scan: DataFrame, uri: str) -> DataFrame:

@@ -58,7 +58,8 @@ def keep_reject_rates(landings: DataFrame, location: str, every: str | None = No
     """
     verdicts = parse_documents(landings.where(is_document())).select("file_id", "landed_at", "reason")
     window = F.window("landed_at", WINDOW_LENGTH, WINDOW_STEP, FIRST_MONDAY)
-    counts = aggregate(verdicts.dropDuplicates(["file_id"]), [window], landings=F.count("*"), rejected=F.count("reason"))
+    distinct = verdicts.dropDuplicates(["file_id"])
+    counts = aggregate(distinct, [window], landings=F.count("*"), rejected=F.count("reason"))
     # Casting the start to a date would use the session's time zone.
     counts = counts.withColumn("window_start", F.expr("date_from_unix_date(int(unix_seconds(window.start) div 86400))"))
     return LiveTable(landings.sparkSession, location, WINDOW_COUNTS).follow(counts, every)

@@ -115,7 +115,8 @@ def keep_live_scores(deliveries: DataFrame, location: str, every: str | None = N
         yield pd.DataFrame([score], columns=[*key, *totals, "last_balls"])
 
     amounts = (F.col("runs_total"), is_dismissal(), is_legal())
-    counted = deliveries.select(*key, *ball, *(amount.cast("bigint").alias(name) for amount, name in zip(amounts, totals)))
+    counts = [amount.cast("bigint").alias(name) for amount, name in zip(amounts, totals)]
+    counted = deliveries.select(*key, *ball, *counts)
     by_innings = counted.mapInPandas(reduce, counted.schema).groupBy(key)
     scores = by_innings.applyInPandasWithState(update, LIVE_SCORES.ddl, state_schema, "update", "NoTimeout")
     return LiveTable(deliveries.sparkSession, location, LIVE_SCORES).follow(scores, every)

@@ -245,9 +245,11 @@ def test_changes_between_versions(spark, sample_dir, tmp_path):
         for key in old.keys() | new.keys() if old else [("match", "")]:
             if key in old and key in new:
                 cells = [(column, text(was), text(new[key][column])) for column, was in old[key].items()]
-                expected += [(file_id, *key, cell[0], name, previous_id, "changed", *cell[1:]) for cell in cells if cell[1] != cell[2]]
+                for column, was, now in cells:
+                    expected += [(file_id, *key, column, name, previous_id, "changed", was, now)] * (was != now)
             else:
-                expected.append((file_id, *key, "", name, previous_id, "added" if key in new else "removed", None, None))
+                change = "added" if key in new else "removed"
+                expected.append((file_id, *key, "", name, previous_id, change, None, None))
     assert {row[6] for row in expected} == {"added", "removed", "changed"}
     assert_rows(queries.diff_file_revisions(spark, odd_tables.write_folder(tmp_path, {LANDINGS: landings})), expected)
 

@@ -238,7 +238,8 @@ def test_a_watched_folder_picks_up_the_files_that_spark_overlooks(spark, tmp_pat
     folder, reports = write_files(tmp_path / "inbox", {"_1.json": MATCH_TEXT, "_2.json": "{", "3.json": ""}), Queue()
     stream = watch_folder(folder, Warehouse(spark, tmp_path / "warehouse"), 2, every="1 second", on_chunk=reports.put)
     try:
-        assert [reports.get(timeout=120) for _ in range(2)] == [LoadReport(loaded=1, rejected=1), LoadReport(rejected=1)]
+        assert reports.get(timeout=120) == LoadReport(loaded=1, rejected=1)
+        assert reports.get(timeout=120) == LoadReport(rejected=1)
         (tmp_path / "whole").write_text(MATCH_TEXT)
         (tmp_path / "whole").rename(tmp_path / "inbox" / "_4.json")
         assert reports.get(timeout=120) == LoadReport(loaded=1)

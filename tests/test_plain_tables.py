@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -41,12 +40,17 @@ def test_an_append_that_broke_off_is_completed_and_touches_no_stored_file(spark,
         return {name: (rows.dtypes, rows.count()) for name, rows in tables.items()}
 
     content = zipped(("a.json", MATCH_TEXT), ("b.json", MATCH_TEXT), ("c.json", "{"))
-    archives = frame(spark, ARCHIVES, [{"archive_id": 1, "archive_name": "a.zip", "fetched_at": START, "content": content}])
+    download = {"archive_id": 1, "archive_name": "a.zip", "fetched_at": START, "content": content}
+    archives = frame(spark, ARCHIVES, [download])
     before, files = contents(), {path: path.stat().st_mtime_ns for path in location.rglob("*.parquet")}
 
     with monkeypatch.context() as patch:
         append = PlainTables.append
-        patch.setattr(PlainTables, "append", lambda self, rows, **_: append(self, {t: rows[t] for t in rows.keys() - {MATCHES}}))
+
+        def stop_before_matches(self, rows, **_):
+            append(self, {table: added for table, added in rows.items() if table is not MATCHES})
+
+        patch.setattr(PlainTables, "append", stop_before_matches)
         append_archives(archives, location)
     assert append_archives(archives, location) == LoadReport(loaded=2, rejected=1)
     assert append_archives(archives, location) == LoadReport(rejected=1, already_loaded=2)
@@ -56,7 +60,7 @@ def test_an_append_that_broke_off_is_completed_and_touches_no_stored_file(spark,
     added = {"matches": 2, "innings": 12, "players": new_players, "match_players": 8, "officials": 0}
     assert contents() == {name: (types, count + added[name]) for name, (types, count) in before.items()}
     assert files == {path: path.stat().st_mtime_ns for path in files}
-    assert Counter(tuples(tables.players.where("player_id IN ('a1', 'Bea', 'c3', 'Dee')").select("player_id"))).total() == 4
+    assert tables.players.where("player_id IN ('a1', 'Bea', 'c3', 'Dee')").count() == 4
     assert constraints.key_violations(tables).where("table_name IN ('matches', 'innings', 'players')").isEmpty()
 
 
