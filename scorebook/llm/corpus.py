@@ -46,5 +46,10 @@ def known_labels(labels: DataFrame, column: str) -> DataFrame:
 
 
 def training_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
-    """At most `size` rows, drawn by a seeded hash of `doc_id` so that reruns agree."""
-    return rows.orderBy(F.xxhash64("doc_id", F.lit(seed)), *rows.columns).limit(size)
+    """At most `size` rows, drawn by a seeded hash of `doc_id` so that reruns agree.
+
+    Only about twice that many pass a first filter on the hash, so the final cut stays small at any scale.
+    """
+    lot = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 1)
+    likely = rows.where(lot / 2.0**63 <= (2 * size + 100) / max(rows.count(), 1))
+    return likely.orderBy(lot, *rows.columns).limit(size)
