@@ -15,8 +15,10 @@ from scorebook.documents.parsing import list_breaches, parse_documents
 from scorebook.documents.validation import verdicts
 from scorebook.plans.contents import table_sizes
 from scorebook.plans.end_to_end import standard_reports
-from scorebook.plans.load import TRIAL_FILES, load_folder, load_zip_files
+from scorebook.plans.load import TRIAL_FILES, append_archives, load_folder, load_zip_files
+from scorebook.plans.quarantine import enforce_constraints
 from scorebook.session import build_session
+from scorebook.sources.archives import zip_files
 from scorebook.sources.export import open_tables
 from scorebook.sources.folder import read_folder
 from scorebook.streaming.chunks import CHUNK_SIZE, load_in_chunks
@@ -59,6 +61,11 @@ def _load_zip(spark: SparkSession, options: argparse.Namespace) -> None:
     print(load_zip_files(spark, options.source, options.warehouse, **_load_options(options)))
 
 
+def _append_zip(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append the matches of ZIP archives, in place, to plain Parquet tables that another tool wrote."""
+    print(append_archives(zip_files(spark, options.source), options.tables))
+
+
 def _load_options(options: argparse.Namespace) -> dict:
     return {"limit": options.trial, "with_officials": options.officials}
 
@@ -76,6 +83,11 @@ def _copy(spark: SparkSession, options: argparse.Namespace) -> None:
     Warehouse(spark, options.warehouse).import_tables(open_tables(spark, options.source))
 
 
+def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fill a new warehouse with the rows that keep all constraints, and quarantine the others beside them."""
+    enforce_constraints(open_tables(spark, options.source), Warehouse(spark, options.warehouse))
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check one document or a folder of them, without loading anything."""
     if options.source.endswith(".json"):
@@ -124,7 +136,9 @@ def _parser() -> argparse.ArgumentParser:
         extent.add_argument("--trial", const=TRIAL_FILES, help="load only the first files (%(const)s)", **count)
         if run is _load_folder:
             extent.add_argument("--chunks", const=CHUNK_SIZE, help="load so many at a time (%(const)s)", **count)
+    command("append-zip", _append_zip, "source", "tables")
     command("copy", _copy, "source", "warehouse")
+    command("clean", _clean, "source", "warehouse")
 
     validate = command("validate", _validate, "source")
     validate.add_argument("--breaches", action="store_true", help="list every breach instead of verdicts")
