@@ -46,7 +46,7 @@ class Similarity:
     block_documents: int = 512
 
     def sketch(self, block: pa.RecordBatch) -> dict:
-        sets = shingle_sets(Words.of(pc.ascii_lower(block["text"])).hashes(), self.shingle_words, hash_pairs)
+        sets = self._hashed_sets(block)
         keys = band_keys(fast_sketches(sets, self.bands * self.band_rows, self.seed), self.bands)
         return {
             "doc_id": block["doc_id"],
@@ -55,6 +55,14 @@ class Similarity:
             "buckets": Lists(keys.ravel(), np.full(len(block), self.bands)).to_arrow(),
         }
 
+    def shingle_holders(self, block: pa.RecordBatch) -> dict:
+        """How many rows of each cluster have each shingle, and the first of them."""
+        sets = self._hashed_sets(block)
+        held = pa.table(block.select(["cluster", "row"]).take(sets.owners))
+        held = held.append_column("shingle", pa.array(sets.values.view(np.int64)))
+        counts = held.group_by(["cluster", "shingle"], use_threads=False).aggregate([("row", "min"), ("row", "count")])
+        return dict(counts.rename_columns({"row_min": "row", "row_count": "times"}).to_pandas())
+
     def verify(self, members: pa.Table) -> pa.Table:
         """A spanning forest of the links between `asks` and `answers` members that share a bucket.
 
@@ -81,6 +89,9 @@ class Similarity:
         news = known != known[labels]
         return pa.table({"node": ids[news], "other": ids[labels[news]]})
 
+    def _hashed_sets(self, block: pa.RecordBatch) -> Lists:
+        return shingle_sets(Words.of(pc.ascii_lower(block["text"])).hashes(), self.shingle_words, hash_pairs)
+
 
 class _Overlaps:
     """Sizes of the intersections of one set with several others."""
@@ -120,7 +131,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
         memberships = _cluster_memberships(originals.selectExpr("other AS doc_id", "buckets"), stage)
         members = stage(texts.join(memberships.hint("shuffle_hash"), "doc_id"))
-        links = _verified_links(members, similarity, stage).union(copies.select("node", "other"))
+        sizes = aggregate(linkable, ["doc_id"], n_shingles=F.max("n_shingles"))
+        links = _verified_links(members, sizes, similarity, stage).union(copies.select("node", "other"))
 
         components = smallest_reachable(links, stage).withColumnRenamed("node", "doc_id")
         placed = sketched.join(components, "doc_id", "left")
@@ -144,44 +156,63 @@ def _cluster_memberships(originals: DataFrame, stage: Stage) -> DataFrame:
     return aggregate(placed, ["doc_id", "cluster"], buckets=F.flatten(F.collect_list("buckets")))
 
 
-def _verified_links(members: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
+def _verified_links(members: DataFrame, sizes: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
     """Links that connect all that the similar pairs within buckets connect.
 
     A large cluster is cut into blocks, which are verified on their own, each with the scouts. That
     joins up a group of near copies of any size in linear work. What then remains outside the
-    cluster's main component is verified against every block, so no link depends on the cut.
+    cluster's main component is verified against all it could match, so no link depends on the cut.
     """
     weight = F.greatest(F.octet_length("text") / similarity.block_bytes, F.lit(1 / similarity.block_documents))
     members = members.withColumn("weight", weight)
-    sizes = stage(aggregate(members, ["cluster"], n_blocks=F.ceil(F.sum("weight"))).where("n_blocks > 1"))
+    large = stage(aggregate(members, ["cluster"], n_blocks=F.ceil(F.sum("weight"))).where("n_blocks > 1"))
     alone = {"component": F.col("doc_id"), "asks": F.lit(True), "answers": F.lit(True)}
-    if sizes.isEmpty():
+    if large.isEmpty():
         return _verify(members.withColumns(alone), ["cluster"], similarity)
 
-    sized = join_groups(members, sizes, ["cluster"], "left")
+    sized = join_groups(members, large, ["cluster"], "left")
     split = sized.where("n_blocks IS NOT NULL")
     scouts = top_per_group(split, ["cluster"], [F.xxhash64("doc_id")], SCOUTS).drop("place")
     seats = sized.withColumn("block", _block_of("n_blocks")).unionByName(scouts.withColumn("block", _each("n_blocks")))
     links = stage(_verify(seats.withColumns(alone), ["cluster", "block"], similarity))
 
     found = smallest_reachable(links, stage).withColumnRenamed("node", "doc_id")
-    split = stage(split.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
-    return links.union(_links_of_strays(split, similarity, stage))
+    split = split.drop("n_blocks").join(sizes, "doc_id").join(found, "doc_id", "left")
+    split = split.withColumns({"component": F.coalesce("component", "doc_id"), "row": F.monotonically_increasing_id()})
+    return links.union(_links_of_strays(stage(_with_slack(stage(split), similarity)), similarity, stage))
 
 
 def _links_of_strays(members: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
-    """Verify each block of the members outside their cluster's main component against each block of the cluster."""
+    """Verify the members outside their cluster's main component, block against block, with all who could match them.
+
+    Two documents can match only if their slacks add up to 0 or more. So texts that share a template
+    but have too much of their own are ruled out here, however many they are.
+    """
     weights = aggregate(members, ["cluster", "component"], weight=F.sum("weight"))
     main = first_per_group(weights, ["cluster"], [F.desc("weight"), "component"]).drop("weight")
-    strays = stage(join_groups(members, main, ["cluster", "component"], "left_anti"))
-    strays = with_group_totals(strays, ["cluster"], n_stray_blocks=F.ceil(F.sum("weight")))
-    strays = stage(strays)
-    hosts = join_groups(members, strays.select("cluster", "n_stray_blocks").distinct(), ["cluster"])
-
-    asking = strays.withColumn("block", _each("n_blocks")).withColumn("stray_block", _block_of("n_stray_blocks"))
-    answering = hosts.withColumn("block", _block_of("n_blocks")).withColumn("stray_block", _each("n_stray_blocks"))
-    seats = asking.withColumn("asks", F.lit(True)).unionByName(answering.withColumn("asks", F.lit(False)))
-    return _verify(seats.withColumn("answers", ~F.col("asks")), ["cluster", "block", "stray_block"], similarity)
+    hopeful = with_group_totals(members, ["cluster"], most=F.max("slack")).where("slack + most >= 0").drop("most")
+    strays = join_groups(hopeful, main, ["cluster", "component"], "left_anti")
+    strays, side = stage(strays.withColumn("is_eager", F.col("slack") >= 0)), ["cluster", "is_eager"]
+
+    demand = aggregate(strays, side, most=F.max("slack"), n_stray_blocks=F.ceil(F.sum("weight")))
+    hosts = stage(join_groups(members, demand, ["cluster"]).where("slack + most >= 0").drop("most"))
+    grid = aggregate(hosts, side, n_blocks=F.ceil(F.sum("weight")), n_stray_blocks=F.max("n_stray_blocks"))
+    asking = join_groups(strays, grid, side).withColumn("block", _each("n_blocks"))
+    answering = join_groups(hosts.drop("n_stray_blocks"), grid, side).withColumn("stray_block", _each("n_stray_blocks"))
+    seats = asking.withColumns({"stray_block": _block_of("n_stray_blocks"), "asks": F.lit(True)}).unionByName(
+        answering.withColumns({"block": _block_of("n_blocks"), "asks": F.lit(False)})
+    )
+    return _verify(seats.withColumn("answers", ~F.col("asks")), [*side, "block", "stray_block"], similarity)
+
+
+def _with_slack(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add `slack`: a member's part of the difference that a link allows, less the shingles that no other one has."""
+    schema = "cluster bigint, shingle bigint, row bigint, times bigint"
+    holders = map_blocks(members.select("cluster", "row", "text"), similarity.shingle_holders, schema)
+    alone = aggregate(holders, ["cluster", "shingle"], row=F.min("row"), times=F.sum("times")).where("times = 1")
+    counted = members.join(aggregate(alone, ["row"], n_own=F.count("*")), "row", "left")
+    slack = (100 - similarity.percent) * F.col("n_shingles") - (100 + similarity.percent) * F.zeroifnull("n_own")
+    return counted.withColumn("slack", slack).drop("n_own")
 
 
 def _block_of(count: str) -> Column:

@@ -9,7 +9,7 @@ import re
 import numpy as np
 import pytest
 
-from scorebook.llm import queries
+from scorebook.llm import near_dedup, queries
 from scorebook.llm.blocks import Lists, scramble
 from scorebook.llm.components import smallest_reachable as spark_components
 from scorebook.llm.near_dedup import Similarity, near_duplicates
@@ -75,6 +75,20 @@ def test_no_link_is_lost_when_clusters_are_cut_into_small_blocks(spark):
     assert_rows(near_duplicates(corpus(spark, rows), Similarity(2, block_documents=16)), brute_force(rows, 2))
 
 
+def test_a_hot_bucket_of_texts_with_one_template_is_not_compared_pair_by_pair(spark, monkeypatch):
+    seated, verify = [], near_dedup._verify
+
+    def counted(seats, *arguments):
+        seated.append(seats.count())
+        return verify(seats, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_verify", counted)
+    template = " ".join(invented_words(random.Random(14), 85))
+    rows = [(doc_id, template + "".join(f" own{doc_id}x{place}" for place in range(15))) for doc_id in range(600)]
+    assert near_duplicates(corpus(spark, rows), Similarity(2, block_documents=32)).where("kept").count() == 600
+    assert seated[0] < 5 * 600 and seated[1] == 0
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(node, node + 1) for node in range(100)] + [(500, leaf) for leaf in range(200, 300)]
     with workspace(spark, "test") as stage:
