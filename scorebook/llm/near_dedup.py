@@ -186,7 +186,8 @@ def _links_of_strays(members: DataFrame, similarity: Similarity, stage: Stage) -
     """Verify the members outside their cluster's main component, block against block, with all who could match them.
 
     Two documents can match only if their slacks add up to 0 or more. So texts that share a template
-    but have too much of their own are ruled out here, however many they are.
+    but have too much of their own are ruled out here, however many they are. Strays with slack to
+    spare, the *eager* ones, get blocks of their own, because only they can match those without any.
     """
     weights = aggregate(members, ["cluster", "component"], weight=F.sum("weight"))
     main = first_per_group(weights, ["cluster"], [F.desc("weight"), "component"]).drop("weight")
@@ -196,7 +197,7 @@ def _links_of_strays(members: DataFrame, similarity: Similarity, stage: Stage) -
 
     demand = aggregate(strays, side, most=F.max("slack"), n_stray_blocks=F.ceil(F.sum("weight")))
     hosts = stage(join_groups(members, demand, ["cluster"]).where("slack + most >= 0").drop("most"))
-    grid = aggregate(hosts, side, n_blocks=F.ceil(F.sum("weight")), n_stray_blocks=F.max("n_stray_blocks"))
+    grid = stage(aggregate(hosts, side, n_blocks=F.ceil(F.sum("weight")), n_stray_blocks=F.max("n_stray_blocks")))
     asking = join_groups(strays, grid, side).withColumn("block", _each("n_blocks"))
     answering = join_groups(hosts.drop("n_stray_blocks"), grid, side).withColumn("stray_block", _each("n_stray_blocks"))
     seats = asking.withColumns({"stray_block": _block_of("n_stray_blocks"), "asks": F.lit(True)}).unionByName(

@@ -59,7 +59,8 @@ def test_unknown_insults_are_mined_and_found_in_odd_texts(spark):
     training = corpus(spark, [*rows, rows[7], (14, None), (None, "idiot"), (800, "")])
     model = train_toxicity_model(training, frame(spark, labels, LABELS))
     harmless = " ".join(invented_words(random.Random(12), 700_000))
-    verdicts = [(None, 0), ("", 0), (harmless, 0), (f"{harmless} fluxwit", 1), ("“GROBNAKKEST”!!", 1), ("x,Idiot$$$", 1)]
+    verdicts = [(None, 0), ("", 0), (harmless, 0), (f"{harmless} fluxwit", 1)]
+    verdicts += [("“GROBNAKKEST”!!", 1), ("x,Idiot$$$", 1)]
     scored = score_toxicity(corpus(spark, [(toxic, text) for text, toxic in verdicts]), model)
     assert_rows(scored.selectExpr("doc_id = predicted AND score BETWEEN 0 AND 1"), [(True,)] * len(verdicts))
 
