@@ -2,15 +2,16 @@
 
 A load parses each new file once into a staging table, and then writes all warehouse tables from
 that, side by side, as one all-or-nothing step. A file whose name is already loaded is skipped
-unparsed, so any load can be repeated. Bad files are recorded in `rejects` and stop nothing.
+unread, so any load can be repeated. Bad files are recorded in `rejects` and stop nothing.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,8 @@ from scorebook.documents.parsing import loadable, parse_documents
 from scorebook.documents.validation import reject_rows
 from scorebook.operators.groups import first_per_group, join_groups
 from scorebook.operators.scans import first_per_group_in_place
-from scorebook.sources.archives import UNREADABLE_ARCHIVE, current_members, list_members, zip_files
-from scorebook.sources.folder import read_folder
+from scorebook.sources.archives import latest_members, list_members, read_members, zip_files
+from scorebook.sources.folder import list_folder, read_listed
 from scorebook.sources.landings import first_files
 from scorebook.tables import (
     INNINGS,
@@ -44,6 +45,7 @@ log = logging.getLogger(__name__)
 
 TRIAL_FILES = 10
 ALREADY_LOADED = "already_loaded"
+UNREADABLE_ARCHIVE = "unreadable_archive"
 
 # The two parts of monotonically_increasing_id: the task, and the row's place within it.
 _TASK = "shiftright(slot, 33)"
@@ -77,8 +79,9 @@ def load_folder(
     spark: SparkSession, folder: str, location: str, *, limit: int | None = None, with_officials: bool = False
 ) -> LoadReport:
     """Load the top-level .json files of `folder` into the warehouse at `location`."""
-    files = read_folder(spark, folder)
-    return load_files(files, Warehouse(spark, location), limit=limit, with_officials=with_officials)
+    warehouse, read = Warehouse(spark, location), partial(read_listed, location=folder)
+    documents = _parse_listed(list_folder(spark, folder), read, warehouse.read(MATCH_SOURCES), limit)
+    return store_documents(documents, warehouse, with_officials=with_officials)
 
 
 def load_zip_file(spark: SparkSession, path: str, location: str, *, with_officials: bool = False) -> LoadReport:
@@ -87,21 +90,20 @@ def load_zip_file(spark: SparkSession, path: str, location: str, *, with_officia
     members = list_members(archive)
     if archive.isEmpty() or not members.where("entry_number = 0").isEmpty():
         raise ValueError(f"{path} is not a readable ZIP file")
-    files = current_members(archive, members=members)
-    return load_files(files, Warehouse(spark, location), with_officials=with_officials)
+    return _load_members(archive, members, Warehouse(spark, location), with_officials)
 
 
 def load_zip_files(
     spark: SparkSession, archives: str, location: str, *, limit: int | None = None, with_officials: bool = False
 ) -> LoadReport:
     """Load the ZIP archives at a path, folder or glob into the warehouse at `location`, recording unreadable ones."""
-    files = current_members(zip_files(spark, archives), limit)
-    return load_files(files, Warehouse(spark, location), with_officials=with_officials)
+    found = zip_files(spark, archives)
+    return _load_members(found, list_members(found), Warehouse(spark, location), with_officials, limit)
 
 
 def load_archives(archives: DataFrame, warehouse: Warehouse, *, with_officials: bool = False) -> LoadReport:
     """Load a table of downloaded archives. A document in several of them is taken from the latest."""
-    return load_files(current_members(archives), warehouse, with_officials=with_officials)
+    return _load_members(archives, list_members(archives), warehouse, with_officials)
 
 
 def append_archives(archives: DataFrame, location: str, *, with_officials: bool = False) -> LoadReport:
@@ -110,9 +112,7 @@ def append_archives(archives: DataFrame, location: str, *, with_officials: bool
     A match's id follows from its file name, so `matches` itself tells which files were appended before.
     """
     tables = PlainTables(archives.sparkSession, location)
-    known = tables.matches.selectExpr("match_id", "true AS is_known").distinct()
-    files = current_members(archives).withColumn("match_id", flatten.match_id())
-    return store_documents(parse_unknown(files.join(known, "match_id", "left")), tables, with_officials=with_officials)
+    return _load_members(archives, list_members(archives), tables, with_officials)
 
 
 def load_files(
@@ -137,10 +137,9 @@ def load_files(
 
 
 def parse_unknown(files: DataFrame) -> DataFrame:
-    """Parse the files, apart from those with `is_known` true or a reason in the optional `skipped`."""
+    """Parse the files, apart from those with `is_known` true."""
     documents = parse_documents(files.withColumn("body", F.expr("if(is_known, NULL, body)")))
-    skipped = "skipped" if "skipped" in files.columns else "NULL"
-    return documents.withColumn("reason", F.expr(f"if(is_known, '{ALREADY_LOADED}', coalesce({skipped}, reason))"))
+    return documents.withColumn("reason", F.expr(f"if(is_known, '{ALREADY_LOADED}', reason)"))
 
 
 def store_documents(
@@ -211,6 +210,36 @@ def new_rejects(documents: DataFrame, rejects: DataFrame) -> DataFrame:
     return join_groups(found, rejects, REJECTS.key, "left_anti")
 
 
+def _load_members(
+    archives: DataFrame,
+    members: DataFrame,
+    target: Warehouse | PlainTables,
+    with_officials: bool,
+    limit: int | None = None,
+) -> LoadReport:
+    loaded = target.read(MATCHES if isinstance(target, PlainTables) else MATCH_SOURCES)
+    documents = _parse_listed(latest_members(members), partial(read_members, archives), loaded, limit)
+    unreadable = members.where("entry_number = 0").selectExpr(
+        "concat(archive_id, '/', archive_name) AS file_name", "archive_id AS file_id"
+    )
+    documents = _with_unparsed(documents, unreadable, UNREADABLE_ARCHIVE)
+    return store_documents(documents, target, with_officials=with_officials)
+
+
+def _parse_listed(
+    listing: DataFrame, read: Callable[[DataFrame], DataFrame], loaded: DataFrame, limit: int | None
+) -> DataFrame:
+    """Read and parse the listed files whose match is not `loaded`. Only names take part in that join."""
+    named = (listing if limit is None else first_files(listing, limit)).withColumn("match_id", flatten.match_id())
+    documents = parse_documents(read(named.join(loaded, "match_id", "left_anti")))
+    return _with_unparsed(documents, named.join(loaded, "match_id", "left_semi").select("file_name"), ALREADY_LOADED)
+
+
+def _with_unparsed(documents: DataFrame, files: DataFrame, reason: str) -> DataFrame:
+    verdict = {"reason": F.lit(reason), "dropped_innings": F.array(), "breaches": F.array(F.array())}
+    return documents.unionByName(files.withColumns(verdict), allowMissingColumns=True)
+
+
 def _take_stock(documents: DataFrame) -> Row:
     """The counts for the report, and the sizes from which the delivery ids are laid out."""
     return documents.selectExpr(

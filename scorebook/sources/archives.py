@@ -24,15 +24,13 @@ from pyspark.sql import functions as F
 
 from scorebook.operators.groups import aggregate, first_per_group
 from scorebook.sources.folder import open_file_system
-from scorebook.sources.landings import first_files, is_document
+from scorebook.sources.landings import is_document
 from scorebook.tables import Table
 from scorebook.warehouse.scratch import checkpointed
 
 # Tasks receive this module's functions whole, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-UNREADABLE_ARCHIVE = "unreadable_archive"
-
 # Members leave a task in batches of about this size, however far an archive expands.
 BATCH_BYTES = 16 << 20
 # A ZIP file is shared out among tasks in slices of at least this many packed bytes.
@@ -87,34 +85,36 @@ def list_members(archives: DataFrame) -> DataFrame:
     return listing
 
 
+def latest_members(members: DataFrame) -> DataFrame:
+    """The latest version of each document among the rows of `list_members`, with its `file_name`."""
+    documents = members.where(is_document("member_name")).withColumn("file_name", F.col("member_name"))
+    newest = [F.desc("fetched_at"), F.desc("archive_id"), F.desc("entry_number")]
+    return first_per_group(documents, ["file_name"], newest)
+
+
 def unpack(archives: DataFrame, members: DataFrame | None = None) -> DataFrame:
     """The given rows of `list_members`, or else all of them, with their content."""
     members = list_members(archives) if members is None else members
-    wanted = aggregate(members.where("entry_number > 0"), ["archive_id", "slice"], wanted=F.collect_set("entry_number"))
-    parts = _spread(_parts(archives).join(wanted, ["archive_id", "slice"]), archives)
     unreadable = members.where("entry_number = 0").withColumn("content", F.lit(None))
-    return parts.mapInArrow(_unpack_wanted, ARCHIVE_MEMBERS.ddl).union(ARCHIVE_MEMBERS.conform(unreadable))
-
+    return _contents(archives, members.where("entry_number > 0")).union(ARCHIVE_MEMBERS.conform(unreadable))
 
-def current_members(archives: DataFrame, limit: int | None = None, members: DataFrame | None = None) -> DataFrame:
-    """The latest version of each document, or of the first `limit` by name, as a file to load.
 
-    `file_id` is the archive's id. Each unreadable archive gives a row too, named `<id>/<name>` and
-    marked in the column `skipped`, so that a load can record it.
-    """
-    members = list_members(archives) if members is None else members
-    documents = members.where(is_document("member_name")).withColumn("file_name", F.col("member_name"))
-    newest = [F.desc("fetched_at"), F.desc("archive_id"), F.desc("entry_number")]
-    latest = first_per_group(documents if limit is None else first_files(documents, limit), ["file_name"], newest)
-    return unpack(archives, latest.drop("file_name").union(members.where("entry_number = 0"))).selectExpr(
+def read_members(archives: DataFrame, members: DataFrame) -> DataFrame:
+    """The given members of readable archives as files to load. `file_id` is the archive's id."""
+    return _contents(archives, members).selectExpr(
         "archive_id AS file_id",
-        "coalesce(member_name, concat(archive_id, '/', archive_name)) AS file_name",
+        "member_name AS file_name",
         "fetched_at AS landed_at",
         "try_validate_utf8(string(content)) AS body",
-        f"if(entry_number = 0, '{UNREADABLE_ARCHIVE}', NULL) AS skipped",
     )
 
 
+def _contents(archives: DataFrame, members: DataFrame) -> DataFrame:
+    wanted = aggregate(members, ["archive_id", "slice"], wanted=F.collect_set("entry_number"))
+    parts = _spread(_parts(archives).join(wanted, ["archive_id", "slice"]), archives)
+    return parts.mapInArrow(_unpack_wanted, ARCHIVE_MEMBERS.ddl)
+
+
 def _parts(archives: DataFrame) -> DataFrame:
     if "path" in archives.columns:
         return archives

@@ -33,15 +33,20 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_folder(spark: SparkSession, location: str) -> DataFrame:
-    """Every document in the folder. The body of a file that is not UTF-8 is null.
+    """Every document in the folder. The body of a file that is not UTF-8 is null."""
+    return read_listed(list_folder(spark, location), location)
+
+
+def list_folder(spark: SparkSession, location: str) -> DataFrame:
+    """(file_name, landed_at, size) of every document.
 
     The top level is listed once, by an executor, into shared storage. A listing that fails is an error.
     """
-    return read_listed(checkpointed(_list_documents(spark, location)), location)
+    return checkpointed(_list_documents(spark, location))
 
 
 def read_listed(listing: DataFrame, location: str) -> DataFrame:
-    """The documents of a (file_name, landed_at, size) listing. Files that a later filter rules out are never opened."""
+    """The documents of a listing. Files that a later filter rules out are never opened."""
     spark = listing.sparkSession
     uri = Folder(spark, location).uri
 

@@ -14,7 +14,7 @@ from scorebook.operators.groups import with_group_totals
 from scorebook.operators.ordered import Ordering, collapse_stretches, running_totals
 from scorebook.operators.sampling import stratified_sample
 from scorebook.reports import queries
-from scorebook.sources.archives import current_members
+from scorebook.sources.archives import latest_members, list_members, read_members
 from scorebook.sources.export import DataFolder
 from scorebook.sources.folder import read_folder
 from scorebook.sources.landings import first_files
@@ -84,7 +84,8 @@ def test_the_period_is_chosen_before_deliveries_are_summed(spark, sample_dir):
 
 
 def test_archive_members_are_unpacked_after_the_last_shuffle(spark, sample_dir):
-    plan = plan_of(current_members(DataFolder(spark, sample_dir).archives))
+    archives = DataFolder(spark, sample_dir).archives
+    plan = plan_of(read_members(archives, latest_members(list_members(archives))))
     assert plan.count("MapInArrow") == 1 and plan.index("MapInArrow") < plan.index("Exchange")
 
 
