@@ -8,9 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.strict_json import allow_repeated_keys, parse_variant, scalar_type
+from scorebook.functions.strict_json import allow_repeated_keys, bind, parse_variant, scalar_type
 from scorebook.operators.groups import aggregate
-from scorebook.warehouse.scratch import new_location, written
+from scorebook.warehouse.scratch import checkpointed, temporary_location, written
 
 # The keys of these objects are team and player names, and are all written as *.
 NAMED_BY_DATA = ("info.players", "info.registry.people")
@@ -21,40 +21,42 @@ LEVELS_PER_PASS = 12
 def field_census(files: DataFrame) -> DataFrame:
     """Per path, like `innings[].overs[].over`, and JSON type: its values and the files that have one.
 
-    Every body that is one JSON object counts, valid or not. Values are opened level by level with
-    built-in functions. Whatever lies deeper than one pass reaches is written out for the next, until
-    nothing is left, and only the tallies are shuffled.
+    Every body that is one JSON object counts, valid or not. A row holds all of a file's values at one
+    path, and rows are opened level by level with built-in functions. Whatever lies deeper than one
+    pass reaches is written out for the next, until nothing is left. Only the tallies are shuffled.
     """
     allow_repeated_keys(files.sparkSession)
-    folder, tallies = new_location(files.sparkSession, "census"), []
-    top_level = f"explode({parse_variant('body', 'map<string, variant>')}) AS (path, value)"
-    values = files.selectExpr("file_name", top_level, "string(NULL) AS json_type")
-    for number in itertools.count():
-        for _ in range(LEVELS_PER_PASS):
-            values = _open_level(values)
-        tally = aggregate(values, ["file_name", "path", "json_type"], occurrences=F.count("*"))
-        tallies.append(written(tally, f"{folder}/tally-{number}"))
-        if tallies[-1].where("json_type IS NULL").isEmpty():
-            break
-        values = written(values.where("json_type IS NULL"), f"{folder}/deeper-{number}")
-    opened = reduce(DataFrame.union, tallies).where("json_type IS NOT NULL")
-    totals = {"occurrences": F.sum("occurrences"), "files": F.count_distinct("file_name")}
-    return aggregate(opened, ["path", "json_type"], **totals)
-
-
-def _open_level(values: DataFrame) -> DataFrame:
-    """Give each unopened value its type, and add a row without a type for each value directly inside it."""
-    containers = values.selectExpr(
-        "*", "try_cast(value AS map<string, variant>) AS members", "try_cast(value AS array<variant>) AS items"
-    )
-    kind = f"""CASE WHEN json_type IS NOT NULL THEN json_type WHEN members IS NOT NULL THEN 'object'
-        WHEN items IS NOT NULL THEN 'array' ELSE {scalar_type("value")} END"""
-    return containers.selectExpr(
-        "file_name",
-        f"""inline(concat(array(struct(path, cast(NULL AS variant) AS value, {kind} AS json_type)), coalesce(
-            transform(map_entries(members), member -> struct(
-                concat(path, '.', if(path IN {NAMED_BY_DATA}, '*', member.key)) AS path,
-                member.value, NULL AS json_type)),
-            transform(items, item -> struct(concat(path, '[]') AS path, item AS value, NULL AS json_type)),
-            array())))""",
-    )
+    top_level = files.selectExpr("file_name", f"explode({parse_variant('body', 'map<string, variant>')})")
+    paths = top_level.selectExpr("file_name", "key AS path", "array(value) AS unopened", "array() AS types")
+    tallies = []
+    with temporary_location(files.sparkSession, "census") as folder:
+        for number in itertools.count():
+            for _ in range(LEVELS_PER_PASS):
+                paths = _open_level(paths)
+            tallies.append(written(paths.select("file_name", "path", F.inline_outer("types")), f"{folder}/{number}"))
+            if tallies[-1].where("json_type IS NULL").isEmpty():
+                break
+            paths = written(paths.where("unopened IS NOT NULL"), f"{folder}/{number}-deeper")
+        opened = reduce(DataFrame.union, tallies).where("json_type IS NOT NULL")
+        totals = {"occurrences": F.sum("occurrences"), "files": F.count_distinct("file_name")}
+        return checkpointed(aggregate(opened, ["path", "json_type"], **totals))
+
+
+def _open_level(paths: DataFrame) -> DataFrame:
+    """Count the `types` of each row's unopened values, and add an unopened row for each path directly below."""
+    members, items = "try_cast(value AS map<string, variant>)", "try_cast(value AS array<variant>)"
+    opened = f"transform(unopened, value -> struct(value, {members} AS members, {items} AS items))"
+    kinds = f"""transform(opened, one -> CASE WHEN one.members IS NOT NULL THEN 'object'
+        WHEN one.items IS NOT NULL THEN 'array' ELSE {scalar_type("one.value")} END)"""
+    counts = """transform(array_distinct(kinds), json_type ->
+        struct(json_type, size(kinds) - size(array_remove(kinds, json_type)) AS occurrences))"""
+    by_key = f"""transform(array_distinct(flatten(transform(objects, one -> map_keys(one)))), key -> struct(
+        concat(path, '.', if(path IN {NAMED_BY_DATA}, '*', key)) AS path,
+        array_compact(transform(objects, one -> try_element_at(one, key))) AS unopened, NULL AS types))"""
+    in_lists = "struct(concat(path, '[]') AS path, flatten(array_compact(opened.items)) AS unopened, NULL AS types)"
+    rows = f"""concat(
+        array(struct(path, cast(NULL AS array<variant>) AS unopened, {bind("kinds", kinds, counts)} AS types)),
+        {bind("objects", "array_compact(opened.members)", by_key)},
+        filter(array({in_lists}), below -> size(below.unopened) > 0))"""
+    unchanged = "array(struct(path, unopened, types))"
+    return paths.selectExpr("file_name", f"inline(if(unopened IS NULL, {unchanged}, {bind('opened', opened, rows)}))")

@@ -10,7 +10,7 @@ from scorebook.documents.parsing import loadable, parse_documents
 from scorebook.operators.groups import aggregate
 from scorebook.operators.scans import first_per_group_in_place
 from scorebook.sources.landings import is_document
-from scorebook.warehouse.scratch import new_location, written
+from scorebook.warehouse.scratch import checkpointed, staged
 
 
 def revision_changes(landings: DataFrame) -> DataFrame:
@@ -20,12 +20,14 @@ def revision_changes(landings: DataFrame) -> DataFrame:
     for each column that differs, with both values as text. A first version is one added match.
     Each landing is parsed once, where it lies, and only versions that really differ are taken apart.
     """
-    folder = new_location(landings.sparkSession, "versions")
     parsed = loadable(parse_documents(landings.where(is_document())))
     content = F.expr("sha2(to_json(struct(info, margin_units, innings)), 256)")
-    versions = written(parsed.withColumn("content", content), f"{folder}/parsed")
-    steps = written(_steps(versions), f"{folder}/steps")
+    with staged(parsed.withColumn("content", content), "versions") as versions:
+        with staged(_steps(versions), "steps") as steps:
+            return checkpointed(_changes(versions, steps))
 
+
+def _changes(versions: DataFrame, steps: DataFrame) -> DataFrame:
     altered = steps.where("content <> previous.content")
     altered = altered.selectExpr("file_id AS step", "previous.file_id AS previous_file_id")
     sides = altered.selectExpr("*", "explode(map(step, true, previous_file_id, false)) AS (file_id, is_new)")
