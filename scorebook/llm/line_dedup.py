@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorebook.functions.strict_json import bind
 from scorebook.llm.corpus import texts_of, version, whole_text
 from scorebook.llm.suffix_array import longest_earlier_matches
 from scorebook.llm.workspace import Stage, result_table, workspace
 from scorebook.operators.groups import aggregate, join_groups
 
 _DOCUMENT = ["doc_id", "version"]
+_RESULTS = ["text", "n_lines", "n_removed_lines"]
 
 
 def repeated_runs(docs: DataFrame, block_suffixes: int = 1 << 16) -> DataFrame:
@@ -50,13 +52,11 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
     covered = "run -> sequence(run.line, run.line + run.n_lines - 1)"
     removed = f"array_distinct(flatten(transform({long_enough}, {covered})))"
     rest = "array_join(transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i]), '\\n')"
-    cut = marked.withColumn("lines", F.split(whole_text(), "\n")).withColumn("removed", F.expr(removed))
-    results = {
-        "text": F.expr(f"if(size(removed) = 0, text, {rest})"),
-        "n_lines": F.expr("if(text IS NULL, 0L, size(lines))"),
-        "n_removed_lines": F.size("removed").cast("bigint"),
-    }
-    columns = {name: F.col("row").getField(name) for name in docs.columns} | results
+    outcome = f"struct(if(size(removed) = 0, text, {rest}), if(text IS NULL, 0L, size(lines)), bigint(size(removed)))"
+    outcome = bind("lines", "split(whole, '\\n')", bind("removed", removed, outcome))
+    # Bound inside a generator, the text is split only once, whatever filters Spark moves around later.
+    cut = marked.withColumn("whole", whole_text()).select("row", F.inline(F.array(F.expr(outcome))).alias(*_RESULTS))
+    columns = {name: F.col("row").getField(name) for name in docs.columns} | {name: F.col(name) for name in _RESULTS}
     return cut.select(*(column.alias(name) for name, column in columns.items()))
 
 
