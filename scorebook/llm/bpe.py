@@ -40,6 +40,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     Special strings inside a text become their tokens. A null or empty text has no ids. Rows are
     encoded where they lie and on their own, so repeated rows and null ids are like any others.
+    Long texts are encoded whole, other columns are ignored, and no rows give no rows.
     """
     tokenizer = shared_tokenizer(docs.sparkSession, tokenizer_file)
     return map_blocks(texts_of(docs), partial(_encode_block, tokenizer), _ENCODED)

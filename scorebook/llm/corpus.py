@@ -1,7 +1,8 @@
 """The tables of a corpus folder, and the conventions that all operators share for documents.
 
 Operators read `doc_id` and `text` and ignore other columns, whatever their names. A null text is an
-empty one. Should an id occur with several texts, each of them is a document of its own.
+empty one, a text of any length is taken whole, and a table without rows gives a result without rows.
+Each operator says how it treats null and repeated ids.
 """
 
 from __future__ import annotations

@@ -39,7 +39,8 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93, cell_si
 
     A row links with nothing if its id, label or vector is null, or if the vector is empty, zero, or
     has a null or non-finite component. Repeated rows link with each other, and rows with the same id
-    share a component. A row with a null id has no component and is kept.
+    share a component. A row with a null id has no component and is kept. Other columns are ignored,
+    and no rows give no rows.
     """
     rows = vectors.select("vec_id", *_VECTOR)
     with workspace(vectors.sparkSession, "embeddings") as stage:

@@ -43,7 +43,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
     A null text stays null and has no lines; a text that loses all its lines becomes empty. Equal
     rows get equal results and take nothing from each other. Of different texts under one id, a hash
     decides which is earlier. Rows with a null id are left alone. Other columns pass through, unless
-    they have one of the two new names.
+    they have one of the two new names. Long texts are searched whole, and no rows give no rows.
     """
     rows = docs.select(F.struct("*").alias("row"), "doc_id", version().alias("version"))
     marked = rows.join(repeated_runs(docs).hint("shuffle_hash"), _DOCUMENT, "left").select("row", "row.text", "runs")

@@ -74,7 +74,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
 
     Null and wordless texts have size 0 and are never taken. A null source is a source, and a null id
     an id. Rows that agree in id, text and source are one document with the words of them all. The plan
-    depends on the rows and the seed alone, not on their order or partitioning.
+    depends on the rows and the seed alone, not on their order or partitioning: equal quotients go to
+    the earlier source. A long text spans many blocks, other columns are ignored, and no rows give no rows.
     """
     weights = list(recipe.weights.values() if isinstance(recipe.weights, Mapping) else recipe.weights)
     if not weights or min(*weights, recipe.volume, recipe.max_epochs) < 0:

@@ -119,7 +119,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
     A null or wordless text has no shingles and no links. Rows with the same id count as one
     document that has the links of all of them. A row with a null id has no links and no component,
-    and is kept.
+    and is kept. Long texts count whole, other columns are ignored, and no rows give no rows.
     """
     texts = texts_of(docs)
     with workspace(docs.sparkSession, "near-duplicates") as stage:

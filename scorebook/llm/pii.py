@@ -86,7 +86,8 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
     `removed`. Documents without entities are left alone.
 
     A null text is an empty one. Results depend on texts alone, so null and repeated ids are like
-    any others, and each row counts in the probabilities.
+    any others, and each row counts in the probabilities. Long texts are searched whole, other columns
+    are ignored, and no rows give no rows.
     """
     texts = texts_of(docs).withColumn("text_key", F.unhex(F.md5("text")))
     with workspace(docs.sparkSession, "personal-data") as stage:

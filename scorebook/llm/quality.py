@@ -50,7 +50,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     `n_plain_words` and `n_numeric_words`: words in capitals, of letters only, and with a digit.
 
     A null or empty text has zeros throughout and fails as too short. Rows are measured on their
-    own, so repeated rows and null ids are like any others.
+    own, so repeated rows and null ids are like any others. Long texts are measured whole, other
+    columns are ignored, and no rows give no rows.
     """
     counts = map_blocks(texts_of(docs), _count, ", ".join(f"{name} bigint" for name in ("doc_id", *_COUNTS)))
     ratios = {name: F.coalesce(F.try_divide(part, whole), F.lit(0.0)) for name, (part, whole) in RATIOS.items()}

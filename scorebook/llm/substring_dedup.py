@@ -47,7 +47,8 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50, period: in
     `text` is the remaining words with one space between them. Windows are judged on the input, and
     a repeat within one document stays. `period` changes the cost and never the result. A null or
     empty text has no words. Rows with the same id take nothing from each other, and a row with a
-    null id neither loses words nor makes others lose any.
+    null id neither loses words nor makes others lose any. Long texts are searched whole, other
+    columns are ignored, and no rows give no rows.
     """
     if not 1 <= period <= window_words:
         raise ValueError("the period must be between 1 and the window's length")

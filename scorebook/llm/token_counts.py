@@ -30,7 +30,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, broadcast_pretokens: int
     shuffle. That setting moves work between the two joins and never changes a count.
 
     A null or empty text has 0 bytes and 0 tokens. Repeated rows and null ids are counted like any
-    other row, and no rows give no rows.
+    other row. Long texts are counted whole, other columns are ignored, and no rows give no rows.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
     tokenizer = shared_tokenizer(spark, tokenizer_file)

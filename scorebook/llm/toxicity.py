@@ -103,7 +103,11 @@ def train_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """`docs` with `score` and `predicted`, which replace columns of those names. Every row is scored on its own."""
+    """`docs` with `score` and `predicted`, which replace columns of those names. A score of just 0.5 is toxic.
+
+    Every row is scored by its whole text alone, so repeated rows and null ids are like any others. A
+    null or empty text gets the lowest score, and no rows give no rows.
+    """
     scored = docs.withColumn("score", model.score_column())
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 

@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from scorebook.llm import quality, queries
+from scorebook.llm.__main__ import main
 from scorebook.llm.decision_list import learn_decision_list
 from tests.llm.support import corpus, frame, invented_words, words_of
 from tests.support.compare import assert_rows, table_rows, tuples
@@ -73,3 +74,8 @@ def test_query_on_realistic_documents(spark, large_dir):
     labels = table_rows(large_dir, "labels")
     right = [judged[row["doc_id"]] == row["quality"] for row in labels if row["doc_id"] in judged]
     assert np.mean(right) > 0.99
+
+
+def test_the_command_line_writes_a_query(spark, sample_dir, tmp_path):
+    main(["quality_rules", sample_dir, str(tmp_path / "verdicts")], spark)
+    assert len(pd.read_parquet(tmp_path / "verdicts")) == len(table_rows(sample_dir, "documents"))
