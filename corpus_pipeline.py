@@ -1,7 +1,11 @@
 """From raw documents to a tokenised training mix.
 
 Each stage takes (spark, docs, data_dir) and works on all that the stage before it kept. All but the
-last return the columns of `documents`.
+last return the columns of `documents`, and drop any others.
+
+Texts are taken whole, and no rows give no rows. A null in any column passes through the first three
+stages; mixing takes a null source for a source and leaves out null and empty texts. Repeated rows
+share one fate. Where documents tie, the smaller id stays.
 """
 
 from __future__ import annotations
