@@ -9,5 +9,8 @@ from importlib import resources
 
 def plain_sql(query: Callable) -> str | None:
     """The text of `sql/<query name>.sql` beside the query's module, or None if SQL cannot state it."""
-    statement = resources.files(sys.modules[query.__module__].__package__) / "sql" / f"{query.__name__}.sql"
+    package = sys.modules[query.__module__].__package__
+    if not package:
+        return None
+    statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
