@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from scorebook.llm.workspace import Stage
 from scorebook.operators.groups import aggregate, join_groups, with_group_totals
 
+_HASHED_EVERY = 3
+
 
 def smallest_reachable(links: DataFrame, stage: Stage) -> DataFrame:
     """(node, component) for every id in the (node, other) rows that is linked to another one.
 
-    In each pass every node merges into a neighbour. Passes take turns: by smallest id, which settles
-    stars of any size at once, and by a fresh hash, which shortens any chain by a constant share.
+    In each pass every node merges into a neighbour. Two passes in three go by smallest id, which settles
+    stars of any size at once. The third goes by a fresh hash, which shortens any chain by a constant share.
     """
     edges, merges = stage(_distinct(links)), []
     for number in itertools.count():
@@ -24,7 +26,8 @@ def smallest_reachable(links: DataFrame, stage: Stage) -> DataFrame:
             break
         ends = edges.selectExpr("explode(array(node, other)) AS node", "array(node, other) AS options")
         ends = ends.select("node", F.explode("options").alias("option"))
-        choice = F.min_by("option", F.xxhash64("option", F.lit(number))) if number % 2 else F.min("option")
+        by_hash = F.min_by("option", F.xxhash64("option", F.lit(number)))
+        choice = F.min("option") if (number + 1) % _HASHED_EVERY else by_hash
         merges.append(stage(aggregate(ends, ["node"], component=choice)))
         for _ in range(2):
             edges = join_groups(edges, merges[-1], ["node"]).selectExpr("other AS node", "component AS other")
@@ -36,8 +39,11 @@ def smallest_reachable(links: DataFrame, stage: Stage) -> DataFrame:
     for merge in reversed(merges):
         followed = join_groups(merge, final.toDF("component", "last"), ["component"], "left")
         final = followed.selectExpr("node", "coalesce(last, component) AS component")
+    if number < _HASHED_EVERY:
+        return stage(final)
+    # After a pass by hash, a group may be named after any of its members.
     named = with_group_totals(stage(final), ["component"], smallest=F.min("node"))
-    return named.selectExpr("node", "smallest AS component")
+    return stage(named.selectExpr("node", "smallest AS component"))
 
 
 def _distinct(edges: DataFrame) -> DataFrame:

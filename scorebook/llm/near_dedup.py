@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.llm.blocks import Lists, Words, hash_pairs, map_blocks, number_pairs
+from scorebook.llm.blocks import Lists, Words, block_slices, hash_pairs, map_blocks, number_pairs
 from scorebook.llm.components import merge_labels, smallest_reachable
 from scorebook.llm.corpus import texts_of
 from scorebook.llm.sketches import band_keys, fast_sketches, shingle_sets
@@ -46,7 +46,7 @@ class Similarity:
     block_documents: int = 512
 
     def sketch(self, block: pa.RecordBatch) -> dict:
-        sets = self._hashed_sets(block)
+        sets = self.hashed_sets(block["text"])
         keys = band_keys(fast_sketches(sets, self.bands * self.band_rows, self.seed), self.bands)
         return {
             "doc_id": block["doc_id"],
@@ -57,22 +57,20 @@ class Similarity:
 
     def shingle_holders(self, block: pa.RecordBatch) -> dict:
         """How many rows of each cluster have each shingle, and the first of them."""
-        sets = self._hashed_sets(block)
+        sets = self.hashed_sets(block["text"])
         held = pa.table(block.select(["cluster", "row"]).take(sets.owners))
         held = held.append_column("shingle", pa.array(sets.values.view(np.int64)))
         counts = held.group_by(["cluster", "shingle"], use_threads=False).aggregate([("row", "min"), ("row", "count")])
         return dict(counts.rename_columns({"row_min": "row", "row_count": "times"}).to_pandas())
 
     def verify(self, members: pa.Table) -> pa.Table:
-        """A spanning forest of the links between `asks` and `answers` members that share a bucket.
+        """A forest over the components that links join, among `asks` and `answers` members that share a bucket.
 
         Shingles are numbered here and not hashed, so the verdicts are exact. Members of the same
         `component`, as given or as found so far, need no comparison.
         """
         members = members.combine_chunks().to_batches()[0]
-        ids, known, asks, answers = (
-            members[name].to_numpy(zero_copy_only=False) for name in ("doc_id", "component", "asks", "answers")
-        )
+        known, asks, answers = (members[name].to_numpy(False) for name in ("component", "asks", "answers"))
         words = Words.of(pc.ascii_lower(members["text"]))
         sets = _Overlaps(shingle_sets(words.codes, self.shingle_words, number_pairs))
         buckets = _Overlaps(Lists.from_arrow(members["buckets"]))
@@ -87,10 +85,10 @@ class Similarity:
                 linked = others[100 * common >= self.percent * (sets.sizes[one] + sets.sizes[others] - common)]
                 merge_labels(labels, linked, np.full(len(linked), one))
         news = known != known[labels]
-        return pa.table({"node": ids[news], "other": ids[labels[news]]})
+        return pa.table({"node": known[news], "other": known[labels[news]]})
 
-    def _hashed_sets(self, block: pa.RecordBatch) -> Lists:
-        return shingle_sets(Words.of(pc.ascii_lower(block["text"])).hashes(), self.shingle_words, hash_pairs)
+    def hashed_sets(self, texts: pa.Array) -> Lists:
+        return shingle_sets(Words.of(pc.ascii_lower(texts)).hashes(), self.shingle_words, hash_pairs)
 
 
 class _Overlaps:
@@ -131,10 +129,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
         memberships = _cluster_memberships(originals.selectExpr("other AS doc_id", "buckets"), stage)
         members = stage(texts.join(memberships.hint("shuffle_hash"), "doc_id"))
-        sizes = aggregate(linkable, ["doc_id"], n_shingles=F.max("n_shingles"))
-        links = _verified_links(members, sizes, similarity, stage).union(copies.select("node", "other"))
-
-        components = smallest_reachable(links, stage).withColumnRenamed("node", "doc_id")
+        components = _components(members, copies.select("node", "other"), similarity, stage)
         placed = sketched.join(components, "doc_id", "left")
         placed = placed.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
         return result_table(placed.withColumn("kept", F.expr("doc_id <=> component_id")), "near-duplicates")
@@ -152,12 +147,13 @@ def _cluster_memberships(originals: DataFrame, stage: Stage) -> DataFrame:
     shared = join_groups(entries, pivots.hint("shuffle_hash"), ["bucket"])
     shared = stage(aggregate(shared, ["doc_id", "pivot"], buckets=F.collect_set("bucket")))
     clusters = aggregate(shared, ["doc_id"], cluster=F.min("pivot")).withColumnRenamed("doc_id", "pivot")
-    placed = join_groups(shared, clusters, ["pivot"])
+    # Partitioned by document alone, the result can meet the texts without another shuffle.
+    placed = join_groups(shared, clusters, ["pivot"]).repartition("doc_id")
     return aggregate(placed, ["doc_id", "cluster"], buckets=F.flatten(F.collect_list("buckets")))
 
 
-def _verified_links(members: DataFrame, sizes: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
-    """Links that connect all that the similar pairs within buckets connect.
+def _components(members: DataFrame, copies: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
+    """(doc_id, component) by the links of exact `copies` and of the similar pairs within buckets.
 
     A large cluster is cut into blocks, which are verified on their own, each with the scouts. That
     joins up a group of near copies of any size in linear work. What then remains outside the
@@ -167,19 +163,22 @@ def _verified_links(members: DataFrame, sizes: DataFrame, similarity: Similarity
     members = members.withColumn("weight", weight)
     large = stage(aggregate(members, ["cluster"], n_blocks=F.ceil(F.sum("weight"))).where("n_blocks > 1"))
     alone = {"component": F.col("doc_id"), "asks": F.lit(True), "answers": F.lit(True)}
-    if large.isEmpty():
-        return _verify(members.withColumns(alone), ["cluster"], similarity)
-
     sized = join_groups(members, large, ["cluster"], "left")
-    split = sized.where("n_blocks IS NOT NULL")
+    split = join_groups(members, large, ["cluster"])
     scouts = top_per_group(split, ["cluster"], [F.xxhash64("doc_id")], SCOUTS).drop("place")
     seats = sized.withColumn("block", _block_of("n_blocks")).unionByName(scouts.withColumn("block", _each("n_blocks")))
-    links = stage(_verify(seats.withColumns(alone), ["cluster", "block"], similarity))
+    links = _verify(seats.withColumns(alone), ["cluster", "block"], similarity)
+    found = smallest_reachable(links.union(copies), stage).withColumnRenamed("node", "doc_id")
+    if large.isEmpty():
+        return found
 
-    found = smallest_reachable(links, stage).withColumnRenamed("node", "doc_id")
-    split = split.drop("n_blocks").join(sizes, "doc_id").join(found, "doc_id", "left")
+    split = split.drop("n_blocks").join(found, "doc_id", "left")
     split = split.withColumns({"component": F.coalesce("component", "doc_id"), "row": F.monotonically_increasing_id()})
-    return links.union(_links_of_strays(stage(_with_slack(stage(split), similarity)), similarity, stage))
+    bridges = _links_of_strays(stage(_with_slack(stage(split), similarity)), similarity, stage)
+    merged = smallest_reachable(bridges, stage)
+    moved = join_groups(found, merged.toDF("component", "final"), ["component"], "left")
+    newly_linked = merged.toDF("doc_id", "component").join(found, "doc_id", "left_anti")
+    return moved.select("doc_id", F.coalesce("final", "component").alias("component")).union(newly_linked)
 
 
 def _links_of_strays(members: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
@@ -208,11 +207,16 @@ def _links_of_strays(members: DataFrame, similarity: Similarity, stage: Stage) -
 
 def _with_slack(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Add `slack`: a member's part of the difference that a link allows, less the shingles that no other one has."""
+
+    @F.arrow_udf("bigint")
+    def n_shingles(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([similarity.hashed_sets(texts[part]).lengths for part in block_slices(texts)]))
+
     schema = "cluster bigint, shingle bigint, row bigint, times bigint"
     holders = map_blocks(members.select("cluster", "row", "text"), similarity.shingle_holders, schema)
     alone = aggregate(holders, ["cluster", "shingle"], row=F.min("row"), times=F.sum("times")).where("times = 1")
     counted = members.join(aggregate(alone, ["row"], n_own=F.count("*")), "row", "left")
-    slack = (100 - similarity.percent) * F.col("n_shingles") - (100 + similarity.percent) * F.zeroifnull("n_own")
+    slack = (100 - similarity.percent) * n_shingles("text") - (100 + similarity.percent) * F.zeroifnull("n_own")
     return counted.withColumn("slack", slack).drop("n_own")
 
 
