@@ -29,12 +29,16 @@ def distance(cosine):
 
 @dataclass(frozen=True)
 class Level:
-    """Per node: the point at its centre, how far its points lie from there, and its children in the next level."""
+    """Per node: the point at its centre, how far its points lie from there, and its children in the next level.
+
+    `node_of` has the node of each point.
+    """
 
     centres: np.ndarray
     radii: np.ndarray
     first_child: np.ndarray
     n_children: np.ndarray
+    node_of: np.ndarray
 
 
 class CoverTree:
@@ -49,11 +53,11 @@ class CoverTree:
                 centre_of = np.arange(len(points))
             else:
                 self._cover(node_of, centre_of, gaps, radius)
-            children, node_of = np.unique(node_of * len(points) + centre_of, return_inverse=True)
+            children, child_of = np.unique(node_of * len(points) + centre_of, return_inverse=True)
             counts = np.bincount(children // len(points))
-            self.levels.append(Level(centres, radii, np.cumsum(counts) - counts, counts))
-            centres = children % len(points)
-        self.levels.append(Level(centres, *np.zeros((3, len(centres)), int)))
+            self.levels.append(Level(centres, radii, np.cumsum(counts) - counts, counts, node_of))
+            centres, node_of = children % len(points), child_of
+        self.levels.append(Level(centres, *np.zeros((3, len(centres)), int), node_of))
 
     def _cover(self, node_of: np.ndarray, centre_of: np.ndarray, gaps: np.ndarray, radius: float) -> None:
         """Within each node, make new centres of points beyond `radius` from their centre, until none is left."""
@@ -69,32 +73,44 @@ class CoverTree:
                     centre_of[covered], gaps[covered], uncovered[place + near] = centre, distance(cosines[near]), False
 
 
-def close_pairs(one: CoverTree, other: CoverTree, min_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """Batches of (points of `one`, points of `other`, cosines) for all pairs that reach `min_cosine`.
+def close_nodes(one: CoverTree, other: CoverTree, min_cosine: float, in_bulk: bool = True) -> Iterator[tuple]:
+    """Batches of (depth, nodes of `one`, nodes of `other`, cosines of their centres) that cover each close pair once.
 
     Two nodes are dropped, with all below them, if their centres are further apart than the
-    threshold's distance and both covering radii. If the trees are the same, each pair of different
-    points comes once.
+    threshold's distance and both covering radii. With `in_bulk` they are reported as soon as the same
+    bounds show all their pairs to be close, and otherwise as leaves. If the trees are the same, a
+    node that is paired with itself stands for the pairs of its different points.
     """
-    reach, root = distance(min_cosine) + SLACK, np.zeros(1, int)
+    limit, root = distance(min_cosine), np.zeros(1, int)
 
-    def descend(depth: int, left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        below, other_below = one.levels[depth + 1], other.levels[depth + 1]
+    def descend(depth: int, left: np.ndarray, right: np.ndarray) -> Iterator[tuple]:
+        radii, other_radii = one.levels[depth + 1].radii, other.levels[depth + 1].radii
+        at_leaves = depth == len(RADII)
         for left_nodes, right_nodes, cosines in _child_pairs(one, other, depth, left, right):
-            bound = reach + below.radii[left_nodes] + other_below.radii[right_nodes]
-            at_leaves = depth == len(RADII)
+            bound = limit + SLACK + radii[left_nodes] + other_radii[right_nodes]
             alive = cosines >= (min_cosine if at_leaves else 1 - bound**2 / 2)
             if one is other:
                 alive &= left_nodes < right_nodes if at_leaves else left_nodes <= right_nodes
-            survivors = [np.broadcast_to(nodes, alive.shape)[alive] for nodes in (left_nodes, right_nodes)]
-            if at_leaves:
-                yield below.centres[survivors[0]], other_below.centres[survivors[1]], cosines[alive]
-            elif alive.any():
-                yield from descend(depth + 1, *survivors)
+            lefts, rights, cosines = (part[alive] for part in np.broadcast_arrays(left_nodes, right_nodes, cosines))
+            furthest = distance(cosines) + radii[lefts] + other_radii[rights]
+            settled = at_leaves | (in_bulk & (furthest <= limit - SLACK))
+            if settled.any():
+                yield depth + 1, lefts[settled], rights[settled], cosines[settled]
+            if not settled.all():
+                yield from descend(depth + 1, lefts[~settled], rights[~settled])
 
     return descend(0, root, root)
 
 
+def close_pairs(one: CoverTree, other: CoverTree, min_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Batches of (points of `one`, points of `other`, cosines) for all pairs that reach `min_cosine`.
+
+    If the trees are the same, each pair of different points comes once.
+    """
+    for depth, left, right, cosines in close_nodes(one, other, min_cosine, in_bulk=False):
+        yield one.levels[depth].centres[left], other.levels[depth].centres[right], cosines
+
+
 def _child_pairs(one: CoverTree, other: CoverTree, depth: int, left: np.ndarray, right: np.ndarray) -> Iterator[tuple]:
     """Bounded batches of the pairs of children of these pairs of nodes, with the cosines of their centres."""
     level, other_level = one.levels[depth], other.levels[depth]

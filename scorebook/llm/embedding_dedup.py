@@ -3,6 +3,9 @@
 The top of the hierarchy lives in Spark. A label's vectors are split around nested centres until each
 *cell* fits in a task, and pairs of nodes descend with it, dropped as soon as their covering balls
 are out of reach. Each surviving pair of cells is one dual traversal of the two cells' cover trees.
+Balls that lie wholly within reach of each other are linked in bulk, so a large group of close copies
+is never compared pair by pair.
+
 How much is pruned depends on the data's intrinsic dimension: on uniform noise in many dimensions no
 exact method can skip much, and work grows with the square of a label's size, in bounded tasks.
 """
@@ -10,6 +13,7 @@ exact method can skip much, and work grows with the square of a label's size, in
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
@@ -18,12 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.llm.components import merge_labels, smallest_reachable
-from scorebook.llm.cover_tree import SLACK, CoverTree, close_pairs, distance
+from scorebook.llm.cover_tree import SLACK, CoverTree, close_nodes, close_pairs, distance
 from scorebook.llm.workspace import Stage, result_table, supply_library, workspace
 from scorebook.operators.groups import aggregate, join_groups, top_per_group
 
 # The most children of a node that Spark splits.
 FANOUT = 16
+# If so many of the centres drawn for a node lie together, they mark a group of close copies.
+HUB_CENTRES = 3
 
 _VECTOR = ["label", "embedding"]
 _USABLE = """vec_id IS NOT NULL AND label IS NOT NULL
@@ -45,8 +51,10 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93, cell_si
     rows = vectors.select("vec_id", *_VECTOR)
     with workspace(vectors.sparkSession, "embeddings") as stage:
         points = _distinct_points(rows, stage)
+        hierarchy = _split_into_cells(points, min_cosine, cell_size, stage, in_bulk=True)
         schema = "point bigint, n_links bigint, node bigint, other bigint"
-        found = stage(_traverse_cells(points, min_cosine, cell_size, stage, _summarise, schema))
+        traversed = hierarchy.traverse(partial(_summarise, min_cosine), schema)
+        found = stage(traversed.unionByName(hierarchy.bulk_links()))
         degrees = points.join(aggregate(found, ["point"], n_links=F.sum("n_links")), "point", "left")
         degrees = degrees.selectExpr(*_VECTOR, "vec_id AS other", "coalesce(n_links, 0) + copies - 1 AS n_links")
         linked = stage(join_groups(rows.where(_USABLE), degrees, _VECTOR).drop(*_VECTOR))
@@ -65,9 +73,9 @@ def similar_pairs(vectors: DataFrame, min_cosine: float = 0.93, cell_size: int =
     A vector goes by the smallest id that has it, and the smaller id comes first.
     """
     with workspace(vectors.sparkSession, "embeddings") as stage:
-        points = _distinct_points(vectors, stage)
+        hierarchy = _split_into_cells(_distinct_points(vectors, stage), min_cosine, cell_size, stage, in_bulk=False)
         schema = "vec_id bigint, other_id bigint, cosine double"
-        return result_table(_traverse_cells(points, min_cosine, cell_size, stage, _list_pairs, schema), "similar-pairs")
+        return result_table(hierarchy.traverse(partial(_list_pairs, min_cosine), schema), "similar-pairs")
 
 
 def _distinct_points(rows: DataFrame, stage: Stage) -> DataFrame:
@@ -86,48 +94,94 @@ def _distance(one: Column | str, other: Column | str) -> Column:
     return F.aggregate(F.zip_with(one, other, lambda a, b: a - b), F.lit(0.0), lambda total, x: total + x * x, F.sqrt)
 
 
-def _traverse_cells(
-    points: DataFrame, min_cosine: float, cell_size: int, stage: Stage, report: Callable, schema: str
-) -> DataFrame:
-    """What `report` makes of the close pairs of each pair of cells that the hierarchy cannot rule out."""
+@dataclass(frozen=True)
+class _Hierarchy:
+    """The part of the tree that Spark holds.
+
+    `placed`: the points with the `node` of their cell. `members`: the points with each `node` below their root.
+    `undecided`: the (one, other) cells that must be traversed. `linked`: the (one, other) nodes with only close pairs.
+    """
+
+    placed: DataFrame
+    members: DataFrame
+    undecided: DataFrame
+    linked: DataFrame
+
+    def traverse(self, report: Callable, schema: str) -> DataFrame:
+        """What `report` makes of each undecided pair of cells."""
+        supply_library(self.placed.sparkSession)
+        member = F.struct("vec_id", "point", "copies", "embedding")
+        cells = aggregate(self.placed, ["node"], members=F.sort_array(F.collect_list(member)))
+        pairs = self.undecided.selectExpr("one.node AS one", "other.node AS other")
+        halves = join_groups(pairs, cells.toDF("one", "members"), ["one"])
+        tiles = join_groups(halves, cells.toDF("other", "other_members"), ["other"])
+        tiles = tiles.selectExpr("members", "if(one = other, NULL, other_members) AS other_members")
+        return tiles.mapInArrow(partial(_report_tiles, report), schema)
+
+    def bulk_links(self) -> DataFrame:
+        """(point, n_links, node, other): the links that points have through linked nodes, and a forest over them."""
+        different = self.linked.where("one.node <> other.node")
+        both_ways = self.linked.union(different.select("other", "one"))
+        totals = {"partners": F.sum("other.n_rows"), "with_itself": F.expr("any(one.node = other.node)")}
+        counted = join_groups(self.members, aggregate(both_ways, ["one.node", "one.first_id"], **totals), ["node"])
+        counted = counted.selectExpr(
+            "point", "partners - if(with_itself, copies, 0) AS n_links", "vec_id AS node", "first_id AS other"
+        )
+        bridges = different.selectExpr("one.first_id AS node", "other.first_id AS other")
+        return counted.unionByName(bridges, allowMissingColumns=True)
+
+
+def _split_into_cells(points: DataFrame, min_cosine: float, cell_size: int, stage: Stage, in_bulk: bool) -> _Hierarchy:
+    """Split nodes until each fits in a cell, and let the pairs of nodes descend until their bounds decide them."""
     if not -1 <= min_cosine <= 1 or cell_size < 1:
         raise ValueError("the cosine must be from -1 to 1, and cells must hold something")
-    supply_library(points.sparkSession)
-    placed, pairs = _split_into_cells(points, float(distance(min_cosine)) + SLACK, cell_size, stage)
-    member = F.struct("vec_id", "point", "copies", "embedding")
-    cells = aggregate(placed, ["node"], members=F.sort_array(F.collect_list(member)))
-    halves = join_groups(pairs, cells.toDF("one", "members"), ["one"])
-    tiles = join_groups(halves, cells.toDF("other", "other_members"), ["other"])
-    tiles = tiles.selectExpr("members", "if(one = other, NULL, other_members) AS other_members")
-    return tiles.mapInArrow(partial(_traverse, min_cosine, report), schema)
-
-
-def _split_into_cells(points: DataFrame, reach: float, cell_size: int, stage: Stage) -> tuple[DataFrame, DataFrame]:
-    """The points with the `node` of their cell, and the (one, other) pairs of cells that are within reach."""
+    limit = float(distance(min_cosine))
+    reach, sure_reach = limit + SLACK, limit - SLACK if in_bulk else -SLACK
+    totals = {"size": F.count("*"), "n_rows": F.sum("copies"), "first_id": F.min("vec_id")}
     crowd = points.withColumn("node", F.to_json(F.struct("label", F.size("embedding"))))
-    nodes = stage(aggregate(crowd, ["node"], size=F.count("*")))
-    root = F.expr("named_struct('node', node, 'centre', CAST(NULL AS array<double>), 'radius', 2D)")
-    pairs, settled = nodes.select(root.alias("one"), root.alias("other")), []
-    while not (large := nodes.where(F.col("size") > cell_size).select("node", "size")).isEmpty():
+    nodes = stage(aggregate(crowd, ["node"], **totals, centre=F.lit(None).cast("array<double>"), radius=F.lit(2.0)))
+    pairs = nodes.select(_ball().alias("one"), _ball().alias("other"))
+    settled, members, linked = [], crowd.limit(0), pairs.limit(0)
+    while not (large := nodes.where(F.col("size") > cell_size).select("node", "size", "radius")).isEmpty():
         settled.append(join_groups(crowd, large, ["node"], "left_anti"))
-        crowd = stage(_split(join_groups(crowd, large, ["node"]), cell_size))
+        crowd = stage(_split(join_groups(crowd, large, ["node"]), cell_size, sure_reach / 2))
         centre = F.first("centre", ignorenulls=True)
-        nodes = stage(aggregate(crowd, ["parent", "node"], size=F.count("*"), centre=centre, radius=F.max("gap")))
-        pairs, crowd = stage(_descend(pairs, nodes, reach)), crowd.drop("parent", "centre", "gap")
-    return reduce(DataFrame.unionByName, settled, crowd), pairs.selectExpr("one.node AS one", "other.node AS other")
+        nodes = stage(aggregate(crowd, ["parent", "node"], **totals, centre=centre, radius=F.max("gap")))
+        judged, crowd = stage(_descend(pairs, nodes, reach, sure_reach)), crowd.drop("parent", "centre", "gap")
+        pairs, members = judged.where("NOT all_close").drop("all_close"), members.unionByName(crowd)
+        linked = linked.unionByName(judged.where("all_close").drop("all_close"))
+    return _Hierarchy(reduce(DataFrame.unionByName, settled, crowd), members, pairs, linked)
 
 
-def _split(crowd: DataFrame, cell_size: int) -> DataFrame:
-    """Move each point to the child with the nearest centre.
+def _ball() -> Column:
+    return F.struct("node", "centre", "radius", "n_rows", "first_id")
 
-    The centres are a node's first points in a hashed order, so a centre stays one in its child.
-    Distances count as tied within the slack and are then told apart by a hash, which splits even
-    vectors that all point the same way.
+
+def _draw_centres(crowd: DataFrame, cell_size: int, hub_radius: float) -> DataFrame:
+    """(node, hub, centres): a node's first points in a hashed order, so that a centre stays one in its child.
+
+    If several lie within `hub_radius` of one, and the node is wider than that, that one replaces them as the `hub`.
     """
-    crowd = crowd.withColumn("unit", _unit("embedding"))
     firsts = top_per_group(crowd, ["node"], [F.xxhash64("embedding"), "point"], FANOUT)
     firsts = firsts.where(F.col("place") <= F.ceil(2 * F.col("size") / cell_size))
-    centres = aggregate(firsts, ["node"], centres=F.collect_list(F.struct("place", "point", "unit")))
+    centres = F.sort_array(F.collect_list(F.struct("place", "point", "unit")))
+
+    def around(centre: Column) -> Column:
+        return F.filter("centres", lambda other: _distance(centre["unit"], other["unit"]) <= hub_radius)
+
+    hubs = F.filter("centres", lambda centre: F.size(around(centre)) >= HUB_CENTRES)
+    drawn = aggregate(firsts, ["node"], centres=centres, radius=F.max("radius"))
+    drawn = drawn.withColumn("hub", F.when(F.col("radius") > hub_radius, F.get(hubs, 0)))
+    return drawn.select("node", "hub", F.array_except("centres", around(F.col("hub"))).alias("centres"))
+
+
+def _split(crowd: DataFrame, cell_size: int, hub_radius: float) -> DataFrame:
+    """Move each point to a child: that of the hub if it is within `hub_radius`, and else that of the nearest centre.
+
+    Distances count as tied within the slack and are then told apart by a hash, which splits even
+    vectors that all point the same way. If the hub has replaced all centres, the rest form a child without one.
+    """
+    crowd = crowd.withColumn("unit", _unit("embedding"))
 
     def option(centre: Column) -> Column:
         gap, is_centre = _distance("unit", centre["unit"]), F.col("point") == centre["point"]
@@ -135,26 +189,32 @@ def _split(crowd: DataFrame, cell_size: int) -> DataFrame:
         order = F.when(is_centre, -1.0).otherwise(gap + jitter)
         return F.struct(order.alias("order"), centre["place"].alias("place"), gap.alias("gap"))
 
-    moved = join_groups(crowd, centres, ["node"]).withColumn("best", F.array_min(F.transform("centres", option)))
+    to_hub = F.when(_distance("unit", "hub.unit") <= hub_radius, option(F.col("hub")))
+    moved = join_groups(crowd, _draw_centres(crowd, cell_size, hub_radius), ["node"])
+    moved = moved.withColumn("best", F.coalesce(to_hub, F.array_min(F.transform("centres", option))))
     return moved.select(
-        *(name for name in crowd.columns if name not in ("node", "size", "unit")),
+        *(name for name in crowd.columns if name not in ("node", "size", "radius", "unit")),
         F.col("node").alias("parent"),
-        F.concat_ws("/", "node", "best.place").alias("node"),
+        F.concat_ws("/", "node", F.zeroifnull("best.place")).alias("node"),
         F.when(F.col("best.order") < 0, F.col("unit")).alias("centre"),
         "best.gap",
     )
 
 
-def _descend(pairs: DataFrame, nodes: DataFrame, reach: float) -> DataFrame:
-    """Replace the nodes that were split by their children, and keep the pairs whose balls are within reach."""
-    children = nodes.select("parent", F.struct("node", "centre", "radius").alias("child"))
+def _descend(pairs: DataFrame, nodes: DataFrame, reach: float, sure_reach: float) -> DataFrame:
+    """Replace the nodes that were split by their children, and keep the pairs whose balls are within reach.
+
+    A pair is `all_close` if even the far sides of its balls are within `sure_reach`.
+    """
+    children = nodes.select("parent", _ball().alias("child"))
     pairs = pairs.withColumn("twins", F.expr("one.node = other.node"))
     for side in ("one", "other"):
         pairs = join_groups(pairs.withColumn("parent", F.col(f"{side}.node")), children, ["parent"], "left")
         pairs = pairs.withColumn(side, F.coalesce("child", side)).drop("parent", "child")
-    apart = _distance("one.centre", "other.centre") - F.col("one.radius") - F.col("other.radius")
-    in_reach = F.coalesce(apart <= reach, F.lit(True))
-    return pairs.where(in_reach & F.expr("NOT twins OR one.node <= other.node")).drop("twins")
+    apart, radii = _distance("one.centre", "other.centre"), F.col("one.radius") + F.col("other.radius")
+    in_reach = F.coalesce(apart - radii <= reach, F.lit(True))
+    kept = pairs.where(in_reach & F.expr("NOT twins OR one.node <= other.node"))
+    return kept.select("one", "other", F.coalesce(apart + radii <= sure_reach, F.lit(False)).alias("all_close"))
 
 
 class _Cell:
@@ -165,35 +225,48 @@ class _Cell:
         vectors = members.field("embedding").flatten().to_numpy().astype(np.float64).reshape(len(members), -1)
         vectors /= np.abs(vectors).max(axis=1, keepdims=True)
         self.tree = CoverTree(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+        self.rows_per_node = [np.bincount(level.node_of, self.copies).astype(np.int64) for level in self.tree.levels]
 
 
-def _traverse(min_cosine: float, report: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _report_tiles(report: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     recent: dict[int, _Cell] = {}
     for batch in batches:
         for tile in zip(batch["members"], batch["other_members"]):
             # Consecutive tiles mostly share a cell, whose tree is then built only once.
             sides = {side.values.field("point")[0].as_py(): side.values for side in tile if side.is_valid}
             recent = {first: recent.get(first) or _Cell(members) for first, members in sides.items()}
-            cells = list(recent.values())
-            yield from report(cells, close_pairs(cells[0].tree, cells[-1].tree, min_cosine))
+            yield from report(list(recent.values()))
 
 
-def _list_pairs(cells: list[_Cell], pairs: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
-    for left, right, cosines in pairs:
+def _list_pairs(min_cosine: float, cells: list[_Cell]) -> Iterator[pa.RecordBatch]:
+    for left, right, cosines in close_pairs(cells[0].tree, cells[-1].tree, min_cosine):
         ids = np.sort([cells[0].ids[left], cells[-1].ids[right]], axis=0)
         yield pa.record_batch({"vec_id": ids[0], "other_id": ids[1], "cosine": cosines})
 
 
-def _summarise(cells: list[_Cell], pairs: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+def _summarise(min_cosine: float, cells: list[_Cell]) -> Iterator[pa.RecordBatch]:
     """One row per linked point: its links here, copies counted, and one id of its group here."""
     columns = zip(*((cell.ids, cell.points, cell.copies) for cell in cells))
     ids, points, copies = map(np.concatenate, columns)
     order = np.argsort(ids, kind="stable")
     ids, points, copies, place = ids[order], points[order], copies[order], np.argsort(order)
     n_links, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for left, right, _ in pairs:
-        left, right = place[left], place[right + len(ids) - len(cells[-1].ids)]
-        np.add.at(n_links, left, copies[right])
-        np.add.at(n_links, right, copies[left])
-        merge_labels(labels, left, right)
+    one, other = cells[0], cells[-1]
+    places = {one: place[: len(one.ids)], other: place[-len(other.ids) :]}
+
+    def credit(cell: _Cell, depth: int, nodes: np.ndarray, partners: np.ndarray) -> np.ndarray:
+        """Give the points of these nodes their partners and join them to their centres, whose places are returned."""
+        level, at = cell.tree.levels[depth], places[cell]
+        gained = np.bincount(nodes, partners, len(level.centres)).astype(np.int64)[level.node_of]
+        n_links[at] += gained
+        merge_labels(labels, at[gained > 0], at[level.centres[level.node_of[gained > 0]]])
+        return at[level.centres[nodes]]
+
+    for depth, left, right, _ in close_nodes(one.tree, other.tree, min_cosine):
+        twins = (left == right) & (one is other)
+        left_centres = credit(one, depth, left, other.rows_per_node[depth][right])
+        right_centres = credit(other, depth, right, one.rows_per_node[depth][left] * ~twins)
+        merge_labels(labels, left_centres, right_centres)
+        if twins.any():
+            n_links[places[one]] -= one.copies * np.isin(one.tree.levels[depth].node_of, left[twins])
     yield pa.record_batch({"point": points, "n_links": n_links, "node": ids, "other": ids[labels]}).filter(n_links > 0)

@@ -7,8 +7,8 @@ import math
 import numpy as np
 import pytest
 
-from scorebook.llm import cover_tree, queries
-from scorebook.llm.cover_tree import RADII, CoverTree, close_pairs
+from scorebook.llm import cover_tree, embedding_dedup, queries
+from scorebook.llm.cover_tree import RADII, CoverTree, close_nodes, close_pairs
 from scorebook.llm.embedding_dedup import near_duplicate_vectors, similar_pairs
 from tests.llm.support import corpus, smallest_reachable
 from tests.support.compare import assert_rows, table_rows
@@ -103,6 +103,32 @@ def test_a_hot_label_split_into_many_cells(spark):
     assert_rows(similar_pairs(corpus(spark, rows, SCHEMA), cell_size=50), pairs)
 
 
+def close_copies(count: int, seed: int) -> np.ndarray:
+    vectors = 1 + np.random.default_rng(seed).normal(size=(count, 32)) * 0.03
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def test_two_trees_of_close_copies_are_linked_as_one_pair_of_nodes():
+    found = list(close_nodes(CoverTree(close_copies(500, 1)), CoverTree(close_copies(500, 2)), 0.93))
+    assert [len(left) for _, left, _, _ in found] == [1]
+
+
+def test_a_hot_group_of_close_copies_is_not_compared_cell_by_cell(spark, monkeypatch):
+    tiles, traverse = [], embedding_dedup._Hierarchy.traverse
+
+    def counted(hierarchy, *arguments):
+        tiles.append(hierarchy.undecided.count())
+        return traverse(hierarchy, *arguments)
+
+    monkeypatch.setattr(embedding_dedup._Hierarchy, "traverse", counted)
+    fringe = 1 + np.random.default_rng(4).normal(size=(12, 32)) * 0.38
+    vectors = [*close_copies(600, 3).tolist(), *close_copies(40, 3).tolist(), *fringe.tolist()]
+    rows = [(vec_id, vector, 1) for vec_id, vector in enumerate(vectors)]
+    assert_rows(near_duplicate_vectors(corpus(spark, rows, SCHEMA), cell_size=40), brute_force(rows))
+    fewest_cells = 600 // 40
+    assert tiles[0] < fewest_cells * (fewest_cells + 1) / 2
+
+
 def test_no_vectors(spark):
     assert_rows(near_duplicate_vectors(corpus(spark, [], SCHEMA)), [])
 
