@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.llm.workspace import Stage
@@ -19,19 +19,18 @@ def smallest_reachable(links: DataFrame, stage: Stage) -> DataFrame:
 
     In each pass every node merges into a neighbour. Two passes in three go by smallest id, which settles
     stars of any size at once. The third goes by a fresh hash, which shortens any chain by a constant share.
+    Links only ever get fewer, and repeated ones fold in the map side of a pass, so no shuffle is spent on them.
     """
-    edges, merges = stage(_distinct(links)), []
+    edges, merges = stage(links.select("node", "other").where("node <> other")), []
     for number in itertools.count():
         if edges.isEmpty():
             break
-        ends = edges.selectExpr("explode(array(node, other)) AS node", "array(node, other) AS options")
-        ends = ends.select("node", F.explode("options").alias("option"))
-        by_hash = F.min_by("option", F.xxhash64("option", F.lit(number)))
-        choice = F.min("option") if (number + 1) % _HASHED_EVERY else by_hash
-        merges.append(stage(aggregate(ends, ["node"], component=choice)))
+        better = F.when(_rank("node", number) < _rank("other", number), F.col("node")).otherwise(F.col("other"))
+        ends = edges.select(F.explode(F.array("node", "other")).alias("node"), better.alias("option"))
+        merges.append(stage(aggregate(ends, ["node"], component=F.min_by("option", _rank("option", number)))))
         for _ in range(2):
             edges = join_groups(edges, merges[-1], ["node"]).selectExpr("other AS node", "component AS other")
-        edges = stage(_distinct(edges))
+        edges = stage(edges.where("node <> other"))
 
     if len(merges) <= 1:
         return merges[0] if merges else edges.toDF("node", "component")
@@ -46,9 +45,9 @@ def smallest_reachable(links: DataFrame, stage: Stage) -> DataFrame:
     return stage(named.selectExpr("node", "smallest AS component"))
 
 
-def _distinct(edges: DataFrame) -> DataFrame:
-    ordered = edges.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
-    return ordered.where("node <> other").distinct()
+def _rank(node: str, number: int) -> Column:
+    """The order in which pass `number` prefers nodes."""
+    return F.col(node) if (number + 1) % _HASHED_EVERY else F.xxhash64(node, F.lit(number))
 
 
 def merge_labels(labels: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
