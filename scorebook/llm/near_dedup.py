@@ -14,7 +14,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.llm.blocks import Lists, Words, block_slices, hash_pairs, map_blocks, number_pairs
@@ -22,7 +22,7 @@ from scorebook.llm.components import merge_labels, smallest_reachable
 from scorebook.llm.corpus import texts_of
 from scorebook.llm.sketches import band_keys, fast_sketches, shingle_sets
 from scorebook.llm.workspace import Stage, result_table, workspace
-from scorebook.operators.groups import aggregate, first_per_group, join_groups, top_per_group, with_group_totals
+from scorebook.operators.groups import aggregate, join_groups, top_per_group
 
 # So many documents of a split cluster visit all of its blocks, to tie together what the blocks find.
 SCOUTS = 8
@@ -124,8 +124,10 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         schema = "doc_id bigint, n_shingles bigint, fingerprint binary, buckets array<bigint>"
         sketched = stage(map_blocks(texts, similarity.sketch, schema))
         linkable = sketched.where("doc_id IS NOT NULL AND n_shingles > 0")
-        originals = stage(aggregate(linkable, ["fingerprint"], other=F.min("doc_id"), buckets=F.first("buckets")))
-        copies = join_groups(linkable.selectExpr("doc_id AS node", "fingerprint"), originals, ["fingerprint"])
+        holders = {"other": F.min("doc_id"), "last": F.max("doc_id")}
+        originals = stage(aggregate(linkable, ["fingerprint"], **holders, buckets=F.first("buckets")))
+        copied = originals.where("other < last").select("fingerprint", "other")
+        copies = join_groups(linkable.selectExpr("doc_id AS node", "fingerprint"), copied, ["fingerprint"])
 
         memberships = _cluster_memberships(originals.selectExpr("other AS doc_id", "buckets"), stage)
         members = stage(texts.join(memberships.hint("shuffle_hash"), "doc_id"))
@@ -145,8 +147,9 @@ def _cluster_memberships(originals: DataFrame, stage: Stage) -> DataFrame:
     entries = originals.select("doc_id", F.explode("buckets").alias("bucket"))
     pivots = aggregate(entries, ["bucket"], pivot=F.min("doc_id"), last=F.max("doc_id")).where("pivot < last")
     shared = join_groups(entries, pivots.hint("shuffle_hash"), ["bucket"])
-    shared = stage(aggregate(shared, ["doc_id", "pivot"], buckets=F.collect_set("bucket")))
-    clusters = aggregate(shared, ["doc_id"], cluster=F.min("pivot")).withColumnRenamed("doc_id", "pivot")
+    shared = aggregate(shared.repartition("doc_id"), ["doc_id", "pivot"], buckets=F.collect_set("bucket"))
+    shared = stage(shared.withColumn("smallest", F.min("pivot").over(Window.partitionBy("doc_id"))))
+    clusters = shared.where("doc_id = pivot").selectExpr("pivot", "smallest AS cluster")
     # Partitioned by document alone, the result can meet the texts without another shuffle.
     placed = join_groups(shared, clusters, ["pivot"]).repartition("doc_id")
     return aggregate(placed, ["doc_id", "cluster"], buckets=F.flatten(F.collect_list("buckets")))
@@ -188,11 +191,12 @@ def _links_of_strays(members: DataFrame, similarity: Similarity, stage: Stage) -
     but have too much of their own are ruled out here, however many they are. Strays with slack to
     spare, the *eager* ones, get blocks of their own, because only they can match those without any.
     """
-    weights = aggregate(members, ["cluster", "component"], weight=F.sum("weight"))
-    main = first_per_group(weights, ["cluster"], [F.desc("weight"), "component"]).drop("weight")
-    hopeful = with_group_totals(members, ["cluster"], most=F.max("slack")).where("slack + most >= 0").drop("most")
-    strays = join_groups(hopeful, main, ["cluster", "component"], "left_anti")
-    strays, side = stage(strays.withColumn("is_eager", F.col("slack") >= 0)), ["cluster", "is_eager"]
+    # The main component goes by whole counts, so a task that is run again chooses the same one.
+    sizes = aggregate(members, ["cluster", "component"], size=F.count("*"), most=F.max("slack"))
+    leaders = aggregate(sizes, ["cluster"], main=F.max(F.struct("size", "component")), most=F.max("most"))
+    strays = join_groups(members, leaders, ["cluster"]).where("component <> main.component AND slack + most >= 0")
+    strays = stage(strays.drop("main", "most").withColumn("is_eager", F.col("slack") >= 0))
+    side = ["cluster", "is_eager"]
 
     demand = aggregate(strays, side, most=F.max("slack"), n_stray_blocks=F.ceil(F.sum("weight")))
     hosts = stage(join_groups(members, demand, ["cluster"]).where("slack + most >= 0").drop("most"))
