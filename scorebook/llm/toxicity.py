@@ -31,14 +31,14 @@ class Training:
     """How much is learned, and from how much.
 
     At most `max_labelled` hand-labelled documents are used, and the classifier is fitted on at most
-    `max_examples` documents with at most `max_terms` terms besides those of the lexicons. The label
-    model sees the votes on all documents. In it the labelled ones weigh `labelled_share` in all, which
-    ties its hidden label to what the labels mean. Without labels, trust in the voters takes that share.
+    `max_examples` documents. Copies of a text are one example. Every term counts that `min_support`
+    different texts have, if a share of `min_precision` of them is toxic. The label model sees the votes
+    on all documents. In it the labelled ones weigh `labelled_share` in all, which ties its hidden
+    label to what the labels mean. Without labels, trust in the voters takes that share.
     """
 
     max_labelled: int = 25_000
     max_examples: int = 40_000
-    max_terms: int = 2_000
     mined_lexicons: int = 4
     min_support: int = 3
     min_precision: float = 0.75
@@ -98,7 +98,7 @@ def train_toxicity_model(
         examples = _examples(texts, soft_labels, stage)
 
         terms = sorted({*voters.terms, *_telling_terms(examples, training)})
-        weights, bias = _fit_logistic(*_presence(examples, terms), np.isin(terms, voters.terms))
+        weights, bias = _fit_logistic(*_presence(examples, terms), _in_lexicons(terms, voters))
         return ToxicityModel(terms, weights, bias, voters, label_model)
 
 
@@ -113,16 +113,25 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _examples(texts: DataFrame, labels: DataFrame, stage: Stage) -> DataFrame:
-    """One (doc_id, text, label) row per label. The labels are a bounded sample, so they are broadcast."""
-    return stage(aggregate(texts.join(F.broadcast(labels), "doc_id"), ["doc_id", "label"], text=F.max("text")))
+    """One (text, doc_id, label) row per distinct labelled text, with the smallest id and mean label of its copies.
+
+    The labels are a bounded sample, so they are broadcast.
+    """
+    labelled = aggregate(texts.join(F.broadcast(labels), "doc_id"), ["doc_id", "label"], text=F.max("text"))
+    return stage(aggregate(labelled, ["text"], doc_id=F.min("doc_id"), label=F.round(F.avg("label"), 9)))
+
+
+def _in_lexicons(terms: Sequence[str], voters: Voters) -> np.ndarray:
+    known = set(voters.terms)
+    return np.array([term in known for term in terms], bool)
 
 
 def _telling_terms(examples: DataFrame, training: Training) -> list[str]:
-    """The terms that occur mostly in toxic examples, from the best supported."""
+    """All terms that occur mostly in toxic examples, from the best supported."""
     counts = map_blocks(examples, _count_terms, "term string, n_texts bigint, toxic double")
     counts = aggregate(counts, ["term"], n_texts=F.sum("n_texts"), toxic=F.round(F.sum("toxic"), 6))
     telling = counts.where(f"n_texts >= {training.min_support} AND toxic >= {training.min_precision} * n_texts")
-    return [row.term for row in telling.orderBy(F.desc("toxic"), "term").limit(training.max_terms).collect()]
+    return [row.term for row in telling.orderBy(F.desc("toxic"), "term").collect()]
 
 
 def _presence(examples: DataFrame, terms: Sequence[str]) -> tuple[Lists, np.ndarray]:
@@ -137,11 +146,11 @@ def _mine_terms(examples: DataFrame, voters: Voters, training: Training) -> list
 
     First comes a greedy cover of what the given lexicons miss. Then come terms that the cover did
     not need, if no single word explains their examples either. That keeps out the innocent words
-    of a toxic text that happens to be copied many times.
+    of a toxic text that happens to have many near copies.
     """
     terms = _telling_terms(examples, training)
     found, labels = _presence(examples, terms)
-    given, is_stem = np.isin(terms, voters.terms), np.array([term.endswith("*") for term in terms], bool)
+    given, is_stem = _in_lexicons(terms, voters), np.array([term.endswith("*") for term in terms], bool)
     clean = np.bincount(found.values, 1 - labels[found.owners], len(terms))
 
     def is_enough(support: np.ndarray) -> np.ndarray:
@@ -154,15 +163,33 @@ def _mine_terms(examples: DataFrame, voters: Voters, training: Training) -> list
         mined.append(np.where(is_enough(news), news - 2 * clean + preference, -np.inf).argmax())
         unexplained[found.owners[found.values == mined[-1]]] = False
 
-    together = np.zeros((len(terms), len(terms)), np.int32)
-    for example in np.flatnonzero(labels):
-        together[np.ix_(found[example], found[example])] += 1
-    supports = together.diagonal().copy()
-    np.fill_diagonal(together, 0)
-    on_their_own = is_enough(supports - together[:, ~is_stem].max(axis=1, initial=0)) & ~is_stem & ~given
+    toxic_words = found.where(~is_stem[found.values] & (labels > 0)[found.owners])
+    on_their_own = is_enough(_own_support(examples.sparkSession, toxic_words, labels, len(terms))) & ~is_stem & ~given
     return [terms[number] for number in dict.fromkeys([*mined, *np.flatnonzero(on_their_own)])]
 
 
+def _own_support(spark: SparkSession, found: Lists, labels: np.ndarray, n_terms: int) -> np.ndarray:
+    """Per term, the sum of its examples' labels, less the largest part that it shares with one other term.
+
+    Spark groups the examples by term and tallies one term's companions at a time, so no table of all pairs is built.
+    """
+
+    @F.arrow_udf("double")
+    def unshared(terms: pa.Array, holders: pa.Array) -> pa.Array:
+        supports, examples = [], Lists.from_arrow(holders)
+        for number, term in enumerate(terms.to_pylist()):
+            met = found.take(examples[number])
+            together = np.bincount(met.values, np.repeat(labels[examples[number]], met.lengths))
+            supports.append(together[term] - np.delete(together, term).max(initial=0))
+        return pa.array(supports, pa.float64())
+
+    meetings = spark.createDataFrame(pa.table({"term": found.values, "example": found.owners}))
+    meetings = meetings.repartition(spark.sparkContext.defaultParallelism, "term")
+    per_term = aggregate(meetings, ["term"], holders=F.sort_array(F.collect_list("example")))
+    table = per_term.select("term", unshared("term", "holders").alias("support")).toArrow()
+    return np.bincount(table["term"].to_numpy(), table["support"].to_numpy(), n_terms)
+
+
 def _fit_to_votes(
     votes: DataFrame, known: DataFrame, n_voters: int, training: Training
 ) -> tuple[LabelModel, DataFrame]:

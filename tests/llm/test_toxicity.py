@@ -6,6 +6,7 @@ The abusive texts here are made up for the tests.
 from __future__ import annotations
 
 import random
+import string
 
 import numpy as np
 import pandas as pd
@@ -65,6 +66,20 @@ def test_unknown_insults_are_mined_and_found_in_odd_texts(spark):
     assert_rows(scored.selectExpr("doc_id = predicted AND score BETWEEN 0 AND 1"), [(True,)] * len(verdicts))
 
 
+@pytest.mark.parametrize("exact", [True, False])
+def test_copies_of_a_long_toxic_text_push_out_no_insult(spark, exact):
+    chance = random.Random(14)
+    innocent = ["".join(chance.choices(string.ascii_lowercase, k=9)) for _ in range(900)]
+    rows = abusive_corpus(["grobnak", "fluxwit", "snarfel"])
+    copies = [(1000 + n, " ".join([*innocent, "idiot", "" if exact else str(n)])) for n in range(60)]
+    labels = [(doc_id, int(doc_id % 7 == 0)) for doc_id in range(300)] + [(doc_id, 1) for doc_id, _ in copies]
+    model = train_toxicity_model(corpus(spark, rows + copies), frame(spark, labels, LABELS))
+    scored = score_toxicity(corpus(spark, rows[300:]), model)
+    assert_rows(scored.where("predicted = 1").select("doc_id"), [(doc_id,) for doc_id in range(301, 700, 7)])
+    assert set(innocent) & set(model.terms) == (set() if exact else set(innocent))
+    assert not set(innocent) & set(model.voters.terms)
+
+
 def test_no_documents(spark):
     model = train_toxicity_model(corpus(spark, []), frame(spark, [(1, 1)], LABELS))
     assert_rows(score_toxicity(corpus(spark, []), model), [])
