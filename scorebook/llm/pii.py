@@ -65,13 +65,14 @@ ENTITY_KINDS = (
 class Disclosure:
     """When a term gives an entity away.
 
-    It must disclose more than `max_share` of the entity's information. To tell that from chance, the
-    two must meet in `min_texts` different texts, whose PMI adds up to `min_evidence_bits`. A term's
+    It must disclose more than `max_share` of the entity's information. Any rare word does so by
+    chance beside a rare entity, so there must also be evidence of a tie. Either the term is part of
+    the entity, like the name in an address, or their PMI, added up over the different texts in which
+    they meet, reaches `min_evidence_bits` and is more than one chance meeting can give. A term's
     generalisation is its first `stem_chars` characters, which stand for all terms that begin so.
     """
 
     max_share: float = 0.9
-    min_texts: int = 3
     min_evidence_bits: float = 20.0
     stem_chars: int = 3
 
@@ -156,30 +157,44 @@ def _with_terms(texts: DataFrame, disclosure: Disclosure) -> DataFrame:
     return terms.withColumn("terms", F.array_union("text", general)).drop("text")
 
 
+def _spaced(words: Column) -> Column:
+    return F.concat(F.lit(" "), words, F.lit(" "))
+
+
+def _is_part(term: Column, disclosure: Disclosure) -> Column:
+    """The term lies within an entity's `parts`. A few characters do so by chance, so they must be a whole part."""
+    sought = F.when(F.length(term) > disclosure.stem_chars, F.replace(term, F.lit("*"))).otherwise(_spaced(term))
+    return F.contains("parts", sought)
+
+
 def _revealing_terms(
     texts: DataFrame, suspects: DataFrame, entities: DataFrame, disclosure: Disclosure, stage: Stage
 ) -> DataFrame:
     """(text_key, term) for the terms and generalisations of a text that give away one of its entities."""
     holders = entities.select("text_key", "kind", F.lower("value").alias("value")).distinct()
     signature = F.struct(*(F.bit_xor(F.xxhash64(F.lit(lane), "text_key")) for lane in range(2)))
-    spread = aggregate(holders, ["kind", "value"], n_texts=F.count("*"), entity=signature)
-    spread = spread.where(F.col("n_texts") >= disclosure.min_texts)
+    holders = join_groups(holders, aggregate(holders, ["kind", "value"], entity=signature), ["kind", "value"])
     # Entities found in exactly the same texts have the same statistics, so a copied address list counts as one.
-    holders = join_groups(holders, spread, ["kind", "value"]).select("text_key", "entity").distinct()
-    holders = stage(holders.join(_with_terms(suspects, disclosure), "text_key"))
-    meetings = holders.select("text_key", "entity", "copies", F.explode("terms").alias("term"))
-
-    together = aggregate(meetings, ["entity", "term"], n_both=F.sum("copies"), n_texts=F.count("*"))
+    parts = F.concat_ws(" ", F.array_union(*(_matches(F.col("value"), run) for run in (_TERM, "[a-z]+|[0-9]+"))))
+    holders = aggregate(holders, ["text_key", "entity"], parts=_spaced(F.array_join(F.collect_list(parts), " ")))
+    holders = holders.join(_with_terms(suspects, disclosure), "text_key")
+    terms = F.transform("terms", lambda term: F.struct(term.alias("term"), _is_part(term, disclosure).alias("is_part")))
+    holders = stage(holders.select("text_key", "entity", "copies", terms.alias("terms")))
+    meetings = holders.select("text_key", "entity", "copies", F.inline("terms"))
+
+    together = aggregate(
+        meetings, ["entity", "term"], n_both=F.sum("copies"), n_texts=F.count("*"), is_part=F.bool_or("is_part")
+    )
     per_entity = aggregate(holders, ["entity"], n_entity=F.sum("copies"))
     all_terms = _with_terms(texts.select("text"), disclosure).select(F.explode_outer("terms").alias("term"))
-    counts = join_groups(together.where(F.col("n_texts") >= disclosure.min_texts), per_entity, ["entity"])
+    counts = join_groups(together, per_entity, ["entity"])
     counts = join_groups(counts, aggregate(all_terms, ["term"], n_term=F.count("*")), ["term"])
 
     information = F.log2(texts.count() / F.col("n_entity"))
     mutual = information + F.log2(F.col("n_both") / F.col("n_term"))
-    risky = counts.where(
-        (mutual > disclosure.max_share * information) & (mutual * F.col("n_texts") >= disclosure.min_evidence_bits)
-    )
+    evidence = mutual * F.col("n_texts")
+    beyond_chance = F.col("is_part") | ((evidence >= disclosure.min_evidence_bits) & (evidence > information))
+    risky = counts.where((mutual > disclosure.max_share * information) & beyond_chance)
     return join_groups(meetings, risky, ["entity", "term"], "left_semi").select("text_key", "term").distinct()
 
 

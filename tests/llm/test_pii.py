@@ -74,6 +74,20 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     assert found[207][1] == "copied Yonderby [IP]"
 
 
+def test_entities_of_one_or_two_texts_are_protected(spark):
+    cases = [
+        ("Reenorin met Wobbleton: reenorin.02@example.test", "Ree* met Wobbleton: [EMAIL]"),
+        ("Zzyzx, for example: jzzyzx7@example.test", "[REMOVED], for example: [EMAIL]"),
+        ("the 0199 of +1 (555) 010-0199", "the [REMOVED] of [PHONE]"),
+        ("Reedwhistle is at 10.0.0.3", "Ree* is at [IP]"),
+        ("10.0.0.3 is Reedwhistle", "[IP] is Ree*"),
+        *[("Reeveley of Yonderby: reeveley@example.test", "Ree* of Yonderby: [EMAIL]")] * 1000,
+    ]
+    cases += [(f"for example the reel of day {number % 90} is at hand",) * 2 for number in range(2000)]
+    found = sanitise(corpus(spark, enumerate(text for text, _ in cases)))
+    assert_rows(found.select("doc_id", "text"), list(enumerate(clean for _, clean in cases)))
+
+
 def test_no_documents(spark):
     assert_rows(sanitise(corpus(spark, [])), [])
 
