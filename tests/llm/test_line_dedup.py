@@ -35,7 +35,9 @@ def brute_force(rows: list[tuple], min_lines: int = 1, min_chars: int = 10) -> l
     for doc_id, text in rows:
         lines = [] if text is None else text.split("\n")
         runs = [range(start, start + length) for start, length in enumerate(matches[doc_id]) if length >= min_lines]
-        removed = {place for run in runs if len("".join(lines[run.start : run.stop])) >= min_chars for place in run}
+        contents = {run: "".join(lines[run.start : run.stop]) for run in runs}
+        surplus = [run for run, chars in contents.items() if len(chars) >= min_chars or any(map(str.isalnum, chars))]
+        removed = {place for run in surplus for place in run}
         rest = "\n".join(line for place, line in enumerate(lines) if place not in removed)
         results.append((doc_id, len(lines), len(removed), text and rest))
     return results
@@ -86,6 +88,16 @@ def test_odd_rows(spark, limits):
     assert_rows(cleaned.where("row = 'extra' AND runs = 'extra'").select(RESULT), brute_force(rows, *limits))
 
 
+def test_short_lines_go_unless_they_have_no_letter_or_digit(spark):
+    lines = {"Read on.": 1, "ß": 1, "完": 1, "7": 1, "-" * 10: 1, "": 0, " ": 0, "}": 0, "_-_": 0}
+    rows, expected = [(0, "\n".join(lines))], [(0, len(lines), 0, "\n".join(lines))]
+    for doc_id, (line, goes) in enumerate(lines.items(), 1):
+        text = f"above {doc_id}\n{line}\nbelow {doc_id}"
+        rows.append((doc_id, text))
+        expected.append((doc_id, 3, goes, f"above {doc_id}\nbelow {doc_id}" if goes else text))
+    assert_rows(remove_repeated_lines(corpus(spark, rows)).select(RESULT), expected)
+
+
 def test_one_line_thousands_of_times(spark):
     cleaned = remove_repeated_lines(corpus(spark, [(1, "\n".join(["la"] * 4000))]))
     assert_rows(cleaned.select(RESULT), [(1, 4000, 3999, "la")])
