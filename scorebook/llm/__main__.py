@@ -21,6 +21,9 @@ QUERIES = (
     queries.quality_rules,
     queries.toxicity_scores,
     queries.source_mix,
+    queries.periodic_runs,
+    queries.language_id,
+    queries.phrase_collocations,
 )
 
 

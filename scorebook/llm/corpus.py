@@ -7,15 +7,19 @@ Each operator says how it treats null and repeated ids.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorebook.operators.groups import aggregate
+from scorebook.operators.groups import aggregate, top_per_group
 from scorebook.warehouse.folder import escape_glob
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_EARLY_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`<name>.parquet` of a corpus folder: `documents`, `labels` or `embeddings`."""
@@ -54,3 +58,17 @@ def training_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     lot = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 1)
     likely = rows.where(lot / 2.0**63 <= (2 * size + 100) / max(rows.count(), 1))
     return likely.orderBy(lot, *rows.columns).limit(size)
+
+
+def first_of_each(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], places: int) -> DataFrame:
+    """`top_per_group` for any number of places and a total order, without sending a whole group to one task.
+
+    Spark cuts a group before the shuffle only up to a thousand places or so. Beyond that, salted parts
+    of the group are cut first.
+    """
+    spark = rows.sparkSession
+    if places > int(spark.conf.get(_EARLY_LIMIT)):
+        salt = F.pmod(F.xxhash64(*rows.columns), spark.sparkContext.defaultParallelism)
+        early_place = F.row_number().over(Window.partitionBy(*keys, salt).orderBy(*order))
+        rows = rows.withColumn("early_place", early_place).where(F.col("early_place") <= places).drop("early_place")
+    return top_per_group(rows, keys, order, places)

@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.llm import bpe, pii, quality, toxicity
+from scorebook.llm.collocations import mine_collocations
 from scorebook.llm.corpus import read_table
 from scorebook.llm.embedding_dedup import near_duplicate_vectors
+from scorebook.llm.language_id import identify_languages, train_language_model
 from scorebook.llm.line_dedup import remove_repeated_lines
 from scorebook.llm.mixing import Recipe, plan_mix
 from scorebook.llm.near_dedup import Similarity, near_duplicates
+from scorebook.llm.periodic_runs import run_report
 from scorebook.llm.substring_dedup import remove_repeated_passages
 from scorebook.llm.token_counts import count_tokens
 from scorebook.llm.workspace import result_table
@@ -20,9 +23,9 @@ CONTEXT_TOKENS = 2048
 MIX = Recipe(weights=(5, 2, 1), volume=1.5, max_epochs=2)
 
 
-def is_held_out() -> Column:
-    """The fifth of the documents whose labels are kept back for measuring accuracy."""
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+def is_held_out(folds: int = 5, fold: int = 0) -> Column:
+    """The documents, one in `folds`, whose labels are kept back for measuring accuracy."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +107,20 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     scored = toxicity.score_toxicity(docs, toxicity.train_toxicity_model(docs, training_labels(spark, data_dir)))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's loops of words: how many, the strongest, and digests of all and of the text without them."""
+    return run_report(read_table(spark, data_dir, "documents"))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language and family, from a model that has seen none of the held-out quarter."""
+    docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(folds=4, fold=2)
+    predicted = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "family")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two or three words, with the counts behind their scores."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
