@@ -1,8 +1,7 @@
 """Pair a stream of deliveries with a stream of matches, whichever arrives first and however late.
 
-Spark's own stream-stream join either drops late rows or keeps every delivery in its state for
-good. A match arrives only once, so a delivery has to wait only until its match has come. This job
-therefore keeps just the matches, which it looks up by key, and the deliveries that are still waiting.
+This is Spark's stream-stream join. A watermark would drop late rows, so there is none, and the state
+store keeps the few columns that the join needs of every row. On large data, choose its RocksDB provider.
 """
 
 from __future__ import annotations
@@ -13,10 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scorebook.streaming.sink import start_loads
+from scorebook.streaming.sink import CHECKPOINT, start_loads
 from scorebook.tables import Table
-from scorebook.warehouse.lookup import look_up
-from scorebook.warehouse.scratch import staged
 from scorebook.warehouse.store import TableStore
 
 MAX_GAP = timedelta(hours=1)
@@ -25,8 +22,6 @@ _DELIVERY_COLUMNS = {"innings_id": "bigint", "match_id": "string", "batter": "st
 _MATCH_COLUMNS = {"match_id": "string", "date": "string", "gender": "string"}
 
 PAIRS = Table("paired_deliveries", {**_DELIVERY_COLUMNS, **_MATCH_COLUMNS}, key=("innings_id",))
-ARRIVED_MATCHES = Table("arrived_matches", {**_MATCH_COLUMNS, "match_created_at": "timestamp"}, key=("match_id",))
-EARLY_DELIVERIES = Table("early_deliveries", {**_DELIVERY_COLUMNS, "created_at": "timestamp"}, key=("innings_id",))
 
 
 def pair_deliveries(
@@ -34,31 +29,14 @@ def pair_deliveries(
 ) -> StreamingQuery:
     """Append each delivery once, with its match's date and gender, if the two were stamped within `max_gap`."""
     store = TableStore(deliveries.sparkSession, location)
-    arrivals = EARLY_DELIVERIES.conform(deliveries).unionByName(
-        ARRIVED_MATCHES.conform(matches.withColumnRenamed("created_at", "match_created_at")), allowMissingColumns=True
-    )
+    matches = matches.select(*_MATCH_COLUMNS, F.col("created_at").alias("match_created_at"))
     gap = F.abs(F.unix_micros("created_at") - F.unix_micros("match_created_at"))
-    close_enough = gap <= max_gap // timedelta(microseconds=1)
+    pairs = deliveries.select(*_DELIVERY_COLUMNS, "created_at").join(matches, "match_id")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        new_deliveries = EARLY_DELIVERIES.conform(batch.where("innings_id IS NOT NULL"))
-        with staged(ARRIVED_MATCHES.conform(batch.where("innings_id IS NULL")), "matches") as new_matches:
-            earlier_matches = look_up(store, ARRIVED_MATCHES, list(ARRIVED_MATCHES.columns), new_deliveries)
-            all_matches, waiting = new_matches.union(earlier_matches), read_waiting(store.spark, location)
-            released = waiting.join(new_matches, "match_id")
-            early, since = new_deliveries.join(all_matches, "match_id", "left_anti"), _waiting_since(store)
-            if not released.isEmpty():
-                # This load starts the waiting table afresh, without the rows that it releases.
-                early = early.unionByName(waiting.join(new_matches, "match_id", "left_anti"))
-                since = store.last_load()["load_id"] + 1
-            rows = {
-                PAIRS: new_deliveries.join(all_matches, "match_id").union(released).where(close_enough),
-                EARLY_DELIVERIES: early.hint("rebalance"),
-                ARRIVED_MATCHES: new_matches,
-            }
-            store.append(rows, batch_id=batch_id, waiting_since=since)
-
-    return start_loads(arrivals, store, load, every)
+        store.append({PAIRS: batch}, batch_id=batch_id)
+
+    return start_loads(pairs.where(gap <= max_gap // timedelta(microseconds=1)), store, load, every)
 
 
 def read_pairs(spark: SparkSession, location: str) -> DataFrame:
@@ -67,10 +45,9 @@ def read_pairs(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_waiting(spark: SparkSession, location: str) -> DataFrame:
-    """The deliveries whose match `pair_deliveries` has not seen yet."""
-    store = TableStore(spark, location)
-    return store.read_with_load_id(EARLY_DELIVERIES).where(F.col("load_id") >= _waiting_since(store)).drop("load_id")
-
-
-def _waiting_since(store: TableStore) -> int:
-    return store.last_load().get("waiting_since", 0)
+    """The deliveries whose match `pair_deliveries` has not seen yet, read from the join's state."""
+    checkpoint = TableStore(spark, location).folder.path(CHECKPOINT)
+    deliveries, matches = (
+        spark.read.load(checkpoint, "statestore", joinSide=side).select("value.*") for side in ("left", "right")
+    )
+    return deliveries.join(matches, "match_id", "left_anti")

@@ -5,13 +5,10 @@ None has a watermark: a match may be loaded years after it was played, and must
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from scorebook.functions.cricket import INNINGS_KEY, is_dismissal, is_legal
 from scorebook.functions.dates import match_year
@@ -90,35 +87,19 @@ def read_strike_rates(spark: SparkSession, location: str) -> DataFrame:
 def keep_live_scores(deliveries: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Keep a scoreboard of every innings current from deliveries that may arrive in any order.
 
-    An innings' state is its totals and its twelve latest balls, however long it lasts. Tasks reduce
-    their deliveries to that much before the shuffle, so a huge innings does not crowd one task.
+    This is one streaming aggregate in the JVM. An innings' state is its totals and its twelve latest
+    balls, however long it lasts, and tasks reduce their deliveries to that much before the shuffle.
     """
-    key, totals, recent = list(INNINGS_KEY), ["runs", "wickets", "legal_balls"], RECENT_BALLS
-    ball = ["innings_id", "team", "over", "ball", "batter", "bowler", "runs_total"]
-    state_schema = ", ".join(f"{name} {LIVE_SCORES.columns[name]}" for name in (*totals, "last_balls"))
-
-    def reduce(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """The latest balls of each innings, the very latest of which carries the totals of all."""
-        for frame in frames:
-            innings = frame.sort_values("innings_id", ascending=False).groupby(key)
-            frame[totals] = innings[totals].transform("sum").where(innings.cumcount() == 0, 0)
-            yield frame.loc[innings.head(recent).index]
-
-    def update(innings: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        *sums, balls = state.getOption or (0, 0, 0, [])
-        for frame in frames:
-            sums = [total + int(frame[name].sum()) for total, name in zip(sums, totals)]
-            arrived = zip(*(frame[name].tolist() for name in ball))
-            balls = sorted([*map(tuple, balls), *arrived], reverse=True)[:recent]
-        state.update((*sums, balls))
-        score = [*innings, *sums, [dict(zip(ball, bowled)) for bowled in balls]]
-        yield pd.DataFrame([score], columns=[*key, *totals, "last_balls"])
-
-    amounts = (F.col("runs_total"), is_dismissal(), is_legal())
-    counts = [amount.cast("bigint").alias(name) for amount, name in zip(amounts, totals)]
-    counted = deliveries.select(*key, *ball, *counts)
-    by_innings = counted.mapInPandas(reduce, counted.schema).groupBy(key)
-    scores = by_innings.applyInPandasWithState(update, LIVE_SCORES.ddl, state_schema, "update", "NoTimeout")
+    ball = F.struct("innings_id", "team", "over", "ball", "batter", "bowler", "runs_total")
+    scores = aggregate(
+        deliveries,
+        INNINGS_KEY,
+        runs=F.sum("runs_total"),
+        wickets=F.count_if(is_dismissal()),
+        legal_balls=F.count_if(is_legal()),
+        # Spark's bounded heap of the largest values, which it has not yet added to `functions`.
+        last_balls=InternalFunction.collect_top_k(ball, RECENT_BALLS, False),
+    )
     return LiveTable(deliveries.sparkSession, location, LIVE_SCORES).follow(scores, every)
 
 

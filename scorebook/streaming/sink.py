@@ -19,6 +19,7 @@ from scorebook.warehouse.store import TableStore
 BatchHandler = Callable[[DataFrame, int], None]
 
 BATCHES_PER_SNAPSHOT = 50
+CHECKPOINT = "_checkpoint"
 
 
 def start_batches(
@@ -41,7 +42,7 @@ def start_loads(
             # Spark saves the state of a batch only if its rows are computed.
             batch.write.format("noop").mode("append").save()
 
-    return start_batches(stream, store.folder.path("_checkpoint"), handle, every, output_mode)
+    return start_batches(stream, store.folder.path(CHECKPOINT), handle, every, output_mode)
 
 
 class LiveTable:
