@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions.strict_json import bind
-from scorebook.llm.corpus import texts_of, version, whole_text
+from scorebook.llm.corpus import WORD, texts_of, version, whole_text
 from scorebook.llm.suffix_array import longest_earlier_matches
 from scorebook.llm.workspace import Stage, result_table, workspace
 from scorebook.operators.groups import aggregate, join_groups
@@ -33,12 +33,12 @@ def repeated_runs(docs: DataFrame, block_suffixes: int = 1 << 16) -> DataFrame:
         return result_table(runs.where("size(runs) > 0"), "line-runs")
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 10) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     """`docs` with the `repeated_runs` cut from `text`, and with `n_lines` and `n_removed_lines`.
 
     Lines end at \\n and are compared exactly. A run goes if it has at least `min_lines` lines. One
-    without a letter or digit must also have `min_chars` characters, so a blank line or a lone bracket
-    goes only as part of a longer repeat. The first copy of every line stays.
+    of nothing but white space stays, so a blank line goes only as part of a repeat that has a word.
+    The first copy of every line stays.
 
     A null text stays null and has no lines; a text that loses all its lines becomes empty. Equal
     rows get equal results and take nothing from each other. Of different texts under one id, a hash
@@ -48,8 +48,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
     rows = docs.select(F.struct("*").alias("row"), "doc_id", version().alias("version"))
     marked = rows.join(repeated_runs(docs).hint("shuffle_hash"), _DOCUMENT, "left").select("row", "row.text", "runs")
     content = "array_join(slice(lines, run.line + 1, run.n_lines), '')"
-    surplus = rf"""filter(coalesce(runs, array()), run -> run.n_lines >= {min_lines}
-        AND (length({content}) >= {min_chars} OR {content} RLIKE r'[\p{{L}}\p{{N}}]'))"""
+    surplus = f"filter(coalesce(runs, array()), run -> run.n_lines >= {min_lines} AND {content} RLIKE r'{WORD}')"
     covered = "run -> sequence(run.line, run.line + run.n_lines - 1)"
     removed = f"array_distinct(flatten(transform({surplus}, {covered})))"
     rest = "array_join(transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i]), '\\n')"

@@ -6,6 +6,9 @@ suffix is a (sequence, position), and is *earlier* than another in that order.
 
 from __future__ import annotations
 
+import itertools
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -14,6 +17,8 @@ from pyspark.sql import functions as F
 from scorebook.llm.workspace import Stage, numbered, supply_library
 from scorebook.operators.groups import aggregate, join_groups
 
+BLOCKS_PER_MERGE = 16
+
 _ALONG_SEQUENCE = ("sequence", "position")
 _ENTRY = "index bigint, head bigint, sequence bigint, position int, lcp int, longest int, open boolean"
 
@@ -45,7 +50,7 @@ def suffix_array(sequences: DataFrame, stage: Stage) -> DataFrame:
     return numbered(distinct.select("ranks", "earliest.*"), ["ranks"], "index", stage)
 
 
-def with_common_prefixes(suffixes: DataFrame, sequences: DataFrame) -> DataFrame:
+def with_common_prefixes(suffixes: DataFrame, sequences: DataFrame, stage: Stage) -> DataFrame:
     """(index, head, sequence, position, lcp): each suffix's first item and its common prefix with the one before.
 
     Equal ranks settle the length to within a factor of two. Items are compared only where the two
@@ -53,43 +58,62 @@ def with_common_prefixes(suffixes: DataFrame, sequences: DataFrame) -> DataFrame
     (Kärkkäinen, Manzini and Puglisi, 2009), which keeps the comparisons within O(n log n).
     """
     previous = suffixes.select((F.col("index") + 1).alias("index"), F.struct("*").alias("other"))
-    their_items = sequences.selectExpr("sequence AS other_sequence", "items AS other_items")
-    neighbours = (
+    neighbours = stage(
         suffixes.join(previous, "index", "left")
         .withColumn("steps", F.expr("coalesce(size(filter(zip_with(ranks, other.ranks, (a, b) -> a = b), x -> x)), 0)"))
         .withColumn("known", F.expr("shiftleft(1, steps) div 2"))
-        .withColumn("doubtful", F.expr("least(shiftleft(1, steps) - 1, remaining, other.remaining) - known"))
-        .join(their_items, F.col("other.sequence") == F.col("other_sequence"), "left")
-        .join(sequences.select("sequence", "items"), "sequence")
+        .selectExpr(
+            "index",
+            "ranks[0] AS head",
+            *_ALONG_SEQUENCE,
+            *(f"other.{name} AS other_{name}" for name in _ALONG_SEQUENCE),
+            "known",
+            "least(shiftleft(1, steps) - 1, remaining, other.remaining) - known AS doubtful",
+            "(before = other.before) IS NOT TRUE AS is_irreducible",
+        )
     )
-    agreeing = """zip_with(
-        slice(items, position + known + 1, doubtful), slice(other_items, other.position + known + 1, doubtful),
-        (a, b) -> a = b)"""
-    end = F.expr(f"""position + known + CASE
-        WHEN doubtful = 0 THEN 0
-        WHEN before = other.before THEN NULL
-        ELSE array_position(array_append({agreeing}, false), false) - 1 END""")
-    ends = neighbours.select("index", F.col("ranks")[0].alias("head"), *_ALONG_SEQUENCE, end.alias("end"))
+    compared = _compare_items(neighbours.where("doubtful > 0 AND is_irreducible"), sequences)
+    end = F.expr("position + known + if(doubtful = 0, 0, agreeing)").alias("end")
+    ends = neighbours.join(compared, "index", "left").select("index", "head", *_ALONG_SEQUENCE, end)
     carried = F.last("end", ignorenulls=True).over(Window.partitionBy("sequence").orderBy("position"))
     return ends.withColumn("lcp", (carried - F.col("position")).cast("int")).drop("end")
 
 
+def _compare_items(neighbours: DataFrame, sequences: DataFrame) -> DataFrame:
+    """(index, agreeing): how many of the `doubtful` items after the `known` ones two neighbours have in common.
+
+    The requests for a sequence's items meet it in one row, so it travels once, and only slices travel on.
+    """
+    sides = "stack(2, sequence, position, other_sequence, other_position) AS (sequence, position)"
+    request = F.expr("struct(index, position + known + 1 AS start, doubtful)")
+    requests = neighbours.selectExpr("index", "known", "doubtful", sides)
+    asked = sequences.join(aggregate(requests, ["sequence"], requests=F.collect_list(request)), "sequence")
+    slices = asked.selectExpr("inline(transform(requests, r -> (r.index, slice(items, r.start, r.doubtful) AS part)))")
+    first_difference = "array_position(array_append(zip_with(both[0], both[1], (a, b) -> a = b), false), false)"
+    paired = aggregate(slices, ["index"], both=F.collect_list("part"))
+    return paired.selectExpr("index", f"{first_difference} - 1 AS agreeing")
+
+
 def longest_earlier_matches(sequences: DataFrame, stage: Stage, block_suffixes: int = 1 << 16) -> DataFrame:
     """`sequences` with `matches`: per position, the most items from there on that also start at an earlier suffix.
 
     That is the depth of the deepest LCP interval in which a suffix is not the earliest. Tasks walk
     the intervals of blocks of the suffix array. Of the intervals that cross a block's border only
-    the earliest suffixes go on, to a second walk together with those of the same first item.
+    the earliest suffixes go on, at most two for each depth, to a walk over several blocks, and so on up.
     """
     supply_library(sequences.sparkSession)
-    entries = with_common_prefixes(suffix_array(sequences, stage), sequences)
-    blocks = entries.withColumn("block", F.expr(f"index div {block_suffixes}")).groupBy("block")
-    walked = stage(blocks.applyInPandas(_walk_block, _ENTRY))
-
-    ends = aggregate(walked.where("open"), ["head"], first=F.min("index"), last=F.max("index"))
-    crossing = ends.where(f"first div {block_suffixes} < last div {block_suffixes}")
-    across = walked.where("open").join(crossing, "head", "left_semi").groupBy("head").applyInPandas(_walk_block, _ENTRY)
-    longest = aggregate(walked.unionByName(across).repartition("sequence"), _ALONG_SEQUENCE, longest=F.max("longest"))
+    suffixes = suffix_array(sequences, stage)
+    entries, n_suffixes, walks = with_common_prefixes(suffixes, sequences, stage), suffixes.count(), []
+    for level in itertools.count():
+        span = block_suffixes * BLOCKS_PER_MERGE**level
+        blocks = entries.withColumn("block", F.expr(f"index div {span}")).groupBy("block")
+        walks.append(stage(blocks.applyInPandas(_walk_block, _ENTRY)))
+        entries = walks[-1].where("open")
+        if span >= n_suffixes:
+            break
+
+    walked = reduce(DataFrame.unionByName, walks)
+    longest = aggregate(walked.repartition("sequence"), _ALONG_SEQUENCE, longest=F.max("longest"))
     firsts = aggregate(longest, ["sequence"], firsts=F.sort_array(F.collect_list(F.struct("position", "longest"))))
     # A sequence's distinct suffixes are its longest ones. Any other suffix occurs earlier as a whole.
     matches = F.expr("transform(items, (item, i) -> coalesce(get(firsts, i).longest, size(items) - i))")

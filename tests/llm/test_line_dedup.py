@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from functools import partial
 from os.path import commonprefix
 
 import pytest
@@ -12,8 +13,9 @@ from scorebook.llm import queries
 from scorebook.llm.line_dedup import remove_repeated_lines, repeated_runs
 from scorebook.llm.suffix_array import suffix_array, with_common_prefixes
 from scorebook.llm.workspace import workspace
-from tests.llm.support import corpus, frame
+from tests.llm.support import corpus, frame, words_of
 from tests.support.compare import assert_rows, table_rows
+from tests.support.spark import shuffled_bytes
 
 RESULT = ["doc_id", "n_lines", "n_removed_lines", "text"]
 
@@ -30,14 +32,12 @@ def earlier_matches(texts: dict[int, str]) -> dict[int, list[int]]:
     return matches
 
 
-def brute_force(rows: list[tuple], min_lines: int = 1, min_chars: int = 10) -> list[tuple]:
+def brute_force(rows: list[tuple], min_lines: int = 1) -> list[tuple]:
     matches, results = earlier_matches({doc_id: text or "" for doc_id, text in rows if doc_id is not None}), []
     for doc_id, text in rows:
         lines = [] if text is None else text.split("\n")
         runs = [range(start, start + length) for start, length in enumerate(matches[doc_id]) if length >= min_lines]
-        contents = {run: "".join(lines[run.start : run.stop]) for run in runs}
-        surplus = [run for run, chars in contents.items() if len(chars) >= min_chars or any(map(str.isalnum, chars))]
-        removed = {place for run in surplus for place in run}
+        removed = {place for run in runs if words_of("".join(lines[run.start : run.stop])) for place in run}
         rest = "\n".join(line for place, line in enumerate(lines) if place not in removed)
         results.append((doc_id, len(lines), len(removed), text and rest))
     return results
@@ -57,7 +57,7 @@ def test_suffix_array_and_common_prefixes(spark):
     ]
     rows = frame(spark, enumerate(sequences), "sequence bigint, items array<bigint>")
     with workspace(spark, "test") as stage:
-        assert_rows(with_common_prefixes(suffix_array(rows, stage), rows), expected)
+        assert_rows(with_common_prefixes(suffix_array(rows, stage), rows, stage), expected)
 
 
 @pytest.mark.parametrize("block_suffixes", [7, 60])
@@ -76,20 +76,20 @@ def test_maximal_runs_whatever_the_blocks(spark, block_suffixes):
     assert_rows(runs.selectExpr("doc_id", "inline(runs)"), expected)
 
 
-@pytest.mark.parametrize("limits", [(1, 10), (2, 1)])
-def test_odd_rows(spark, limits):
+@pytest.mark.parametrize("min_lines", [1, 2])
+def test_odd_rows(spark, min_lines):
     notice = "all rights reserved\n\n}"
     rows = [(1, None), (2, None), (3, ""), (4, ""), (5, "\n\n\n"), (None, notice), (6, f"title\n{notice}")]
     rows += [(6, f"title\n{notice}"), (7, notice), (8, f"other\n{notice}\nend\n}}"), (9, "all rights reserved\r\n}")]
     rows += [(10, "x" * 200_000), (-1, "x" * 200_000), (11, "said it twice\nbetween\nsaid it twice")]
     docs = corpus(spark, rows)
-    cleaned = remove_repeated_lines(docs, *limits)
+    cleaned = remove_repeated_lines(docs, min_lines)
     assert cleaned.columns == [*docs.columns, "n_lines", "n_removed_lines"]
-    assert_rows(cleaned.where("row = 'extra' AND runs = 'extra'").select(RESULT), brute_force(rows, *limits))
+    assert_rows(cleaned.where("row = 'extra' AND runs = 'extra'").select(RESULT), brute_force(rows, min_lines))
 
 
-def test_short_lines_go_unless_they_have_no_letter_or_digit(spark):
-    lines = {"Read on.": 1, "ß": 1, "完": 1, "7": 1, "-" * 10: 1, "": 0, " ": 0, "}": 0, "_-_": 0}
+def test_lines_go_however_short_unless_they_are_blank(spark):
+    lines = {"Read on.": 1, "ß": 1, "完": 1, "7": 1, "-" * 10: 1, "": 0, " ": 0, " " * 99: 0, "}": 1, "* * *": 1}
     rows, expected = [(0, "\n".join(lines))], [(0, len(lines), 0, "\n".join(lines))]
     for doc_id, (line, goes) in enumerate(lines.items(), 1):
         text = f"above {doc_id}\n{line}\nbelow {doc_id}"
@@ -103,6 +103,16 @@ def test_one_line_thousands_of_times(spark):
     assert_rows(cleaned.select(RESULT), [(1, 4000, 3999, "la")])
 
 
+def test_twice_the_lines_in_a_copied_text_shuffle_about_twice_as_much(spark):
+    def remove_copy(n_lines: int) -> None:
+        text = "\n".join(f"line {number}" for number in range(n_lines))
+        cleaned = remove_repeated_lines(corpus(spark, [(1, text), (2, text)]))
+        assert_rows(cleaned.select(RESULT), [(1, n_lines, 0, text), (2, n_lines, n_lines, "")])
+
+    smaller, larger = (shuffled_bytes(spark, partial(remove_copy, n_lines)) for n_lines in (50_000, 100_000))
+    assert larger < 2.4 * smaller
+
+
 def test_no_documents(spark):
     assert_rows(remove_repeated_lines(corpus(spark, [])), [])
 
