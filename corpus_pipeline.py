@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.llm import bpe, toxicity
-from scorebook.llm.corpus import WORD, read_table
+from scorebook.llm.corpus import WORD, read_table, texts_of, whole_text
 from scorebook.llm.line_dedup import remove_repeated_lines
 from scorebook.llm.mixing import plan_mix
 from scorebook.llm.near_dedup import near_duplicates
 from scorebook.llm.queries import MIX, TOKENIZER_FILE, training_labels
-from scorebook.llm.workspace import result_table, workspace
+from scorebook.llm.workspace import Stage, result_table, workspace
+from scorebook.operators.scans import LOCATION, located, only_rows
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -39,11 +40,29 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates. Wordless texts and null ids are in no group, and stay."""
-    surplus = near_duplicates(docs).where("NOT kept").select("doc_id")
+    """Keep the smallest id of each group of near duplicates. Wordless texts and null ids are in no group, and stay.
+
+    Line dedup cuts from a near copy the very lines that it shares with its original. So a document
+    that lost lines takes part with both texts, its present one and its uncut one, and has the links of both.
+    """
+    with workspace(spark, "uncut-texts") as stage:
+        texts = texts_of(docs).union(_uncut_texts(docs, read_table(spark, data_dir, "documents"), stage))
+        surplus = near_duplicates(texts).where("NOT kept").select("doc_id")
     return docs.select(*DOCUMENT_COLUMNS).join(surplus.hint("shuffle_hash"), "doc_id", "left_anti")
 
 
+def _uncut_texts(docs: DataFrame, documents: DataFrame, stage: Stage) -> DataFrame:
+    """The (doc_id, text) of those `documents` that have all the lines of their row in `docs`, and more.
+
+    Only hashes of lines are joined; the texts are then picked in their scan.
+    """
+    lines = F.transform(F.split(whole_text(), "\n"), lambda line: F.hash(line))
+    uncut = located(documents).select("doc_id", *LOCATION, lines.alias("all_lines"))
+    both = uncut.join(docs.select("doc_id", lines.alias("lines")).distinct(), "doc_id")
+    was_cut = "size(lines) < size(all_lines) AND size(array_except(lines, all_lines)) = 0"
+    return texts_of(only_rows(documents, stage(both.where(was_cut).select(*LOCATION))))
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document as often as the mix takes it: never, once or twice. Wordless texts are never taken."""
     docs = docs.select(*DOCUMENT_COLUMNS)

@@ -5,6 +5,7 @@ The abusive text here is made up for the tests.
 
 from __future__ import annotations
 
+import itertools
 import random
 from collections import Counter
 
@@ -12,7 +13,7 @@ import pytest
 
 import corpus_pipeline
 from scorebook.llm.workspace import workspace
-from tests.llm.support import corpus, invented_words
+from tests.llm.support import corpus, invented_words, smallest_reachable, words_of
 from tests.support.compare import table_rows, tuples
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -31,7 +32,7 @@ def run_stages(spark, rows: list[tuple], data_dir: str) -> dict[str, list[tuple]
 @pytest.fixture(scope="module")
 def texts() -> dict:
     chance = random.Random(13)
-    story, other, long_text = (" ".join(invented_words(chance, count)) for count in (200, 50, 3000))
+    story, other, long_text = (" ".join(invented_words(chance, count)) for count in (200, 50, 300_000))
     return {
         -1: f"{other} you pathetic idiot",
         -9: f"{story}\nshared footer line",
@@ -59,6 +60,31 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, texts):
     assert all(n_tokens == len(token_ids) > 0 for _, n_tokens, *_, token_ids in results["bpe_round_trip"])
 
 
+def test_near_copies_go_although_line_dedup_has_cut_what_they_share(spark, tmp_path):
+    chance, texts = random.Random(15), []
+    for _ in range(40):
+        lines = [invented_words(chance, 40) for _ in range(12)]
+        for n_edits in (0, 1, 3, 40):
+            edited = [list(line) for line in lines]
+            for _ in range(n_edits):
+                chance.choice(edited)[chance.randrange(40)] = f"edit{len(texts)}"
+            texts.append("\n".join(map(" ".join, edited)))
+    sets = [set(zip(*(words_of(text)[start:] for start in range(5)))) for text in texts]
+    pairs = itertools.combinations(range(len(texts)), 2)
+    links = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    distinct = set(smallest_reachable(range(len(texts)), links).values())
+
+    docs = corpus(spark, [(number, text, "xx", "web", len(text)) for number, text in enumerate(texts)], SCHEMA)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    with workspace(spark, "test") as stage:
+        cut = stage(corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path)))
+        kept = tuples(corpus_pipeline.drop_near_duplicates(spark, cut, str(tmp_path)))
+        assert len(distinct) == 80 and set(kept) == {row for row in tuples(cut) if row[0] in distinct}
+
+    unrelated = corpus(spark, [(number, f"text {number}", None, None, None) for number in range(4)], SCHEMA)
+    assert corpus_pipeline.drop_near_duplicates(spark, unrelated, str(tmp_path)).count() == 4
+
+
 def test_no_documents(spark, sample_dir):
     assert not any(run_stages(spark, [], sample_dir).values())
 
