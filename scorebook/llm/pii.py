@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.llm.corpus import texts_of
-from scorebook.llm.workspace import Stage, result_table, workspace
-from scorebook.operators.groups import aggregate, join_groups
+from scorebook.llm.workspace import result_table, workspace
+from scorebook.operators.groups import aggregate, join_groups, with_group_totals
 
 GENERALISED, REMOVED = "generalised", "removed"
+# Terms that agree in so many first characters count as one, which bounds the fragments of an entity.
+PART_CHARS = 64
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 _OCTET = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
@@ -70,11 +72,15 @@ class Disclosure:
     the entity, like the name in an address, or their PMI, added up over the different texts in which
     they meet, reaches `min_evidence_bits` and is more than one chance meeting can give. A term's
     generalisation is its first `stem_chars` characters, which stand for all terms that begin so.
+
+    With `everywhere`, a term that has the second kind of evidence is also hidden in texts without its
+    entity. That suits a deduplicated corpus: near copies make all their rarer words look like evidence.
     """
 
     max_share: float = 0.9
     min_evidence_bits: float = 20.0
     stem_chars: int = 3
+    everywhere: bool = False
 
 
 def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
@@ -84,7 +90,7 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
     kind. The entity kinds are matched apart, leftmost first, and so may overlap each other; a match
     that fails its test is dropped. In a document that holds an entity, each term that gives it away
     is `generalised` if its generalisation gives away none of that document's entities, and else
-    `removed`. Documents without entities are left alone.
+    `removed`. By default, documents without entities are left alone.
 
     A null text is an empty one. Results depend on texts alone, so null and repeated ids are like
     any others, and each row counts in the probabilities. Long texts are searched whole, other columns
@@ -93,9 +99,21 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
     texts = texts_of(docs).withColumn("text_key", F.unhex(F.md5("text")))
     with workspace(docs.sparkSession, "personal-data") as stage:
         suspects = texts.where(_has_entity(F.col("text")))
-        suspects = stage(aggregate(suspects, ["text_key"], text=F.first("text"), copies=F.count("*")))
+        suspects = aggregate(suspects, ["text_key"], text=F.first("text"), copies=F.count("*"))
+        suspects = stage(suspects.withColumn("width", F.size(F.array_distinct(_matches(F.col("text"), _TERM)))))
         entities = stage(_entity_mentions(suspects))
-        revealing = stage(_revealing_terms(texts, suspects, entities, disclosure, stage))
+        holders = stage(_entity_groups(suspects, entities))
+        together = _co_occurrences(holders, _term_rows(suspects, disclosure, "text_key", "copies"), disclosure)
+        risky = stage(_disclosures(texts, together, disclosure))
+
+        revealing = join_groups(holders.select("text_key", "entity").distinct(), risky, ["entity"])
+        revealing = revealing.select("text_key", "term")
+        if disclosure.everywhere:
+            proven = risky.where("is_proven").select("term").distinct()
+            revealing = revealing.union(join_groups(_term_rows(texts, disclosure, "text_key"), proven, ["term"]))
+        revealing = stage(revealing.distinct())
+        if disclosure.everywhere:
+            suspects = join_groups(texts, revealing, ["text_key"], "left_semi").dropDuplicates(["text_key"])
         mentions = entities.unionByName(_term_mentions(suspects, revealing, disclosure))
         found = result_table(_as_spans(mentions), "personal-data")
 
@@ -146,56 +164,90 @@ def _entity_mentions(suspects: DataFrame) -> DataFrame:
     return valid.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
 
 
+def _as_term(word: Column) -> Column:
+    return F.substring(F.lower(word), 1, PART_CHARS)
+
+
 def _generalisation(term: Column, disclosure: Disclosure) -> Column:
     return F.concat(F.substring(term, 1, disclosure.stem_chars), F.lit("*"))
 
 
-def _with_terms(texts: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """Swap `text` for `terms`: its distinct terms in lower case, and their generalisations."""
-    terms = texts.withColumn("text", F.transform(F.array_distinct(_matches(F.col("text"), _TERM)), F.lower))
+def _term_rows(texts: DataFrame, disclosure: Disclosure, *keep: str) -> DataFrame:
+    """One row for each distinct `term` of a text, in lower case, and for each of their generalisations."""
+    terms = texts.withColumn("text", F.transform(F.array_distinct(_matches(F.col("text"), _TERM)), _as_term))
     general = F.transform("text", lambda term: _generalisation(term, disclosure))
-    return terms.withColumn("terms", F.array_union("text", general)).drop("text")
+    return terms.select(*keep, F.explode_outer(F.array_union("text", general)).alias("term"))
+
+
+def _fragments(value: Column, disclosure: Disclosure) -> Column:
+    """The terms and generalisations that lie within an entity, up to `PART_CHARS` characters long.
+
+    A few characters do so by chance, so a term that short must be a whole part of the entity.
+    """
+    stem = disclosure.stem_chars
 
+    def of_part(part: Column) -> Column:
+        def starting_at(start: Column) -> Column:
+            lengths = F.sequence(F.lit(stem), F.least(F.length(part) - start + 1, F.lit(PART_CHARS)))
+            return F.transform(lengths, lambda n: F.concat_ws("", F.substr(part, start, n), F.when(n == stem, "*")))
 
-def _spaced(words: Column) -> Column:
-    return F.concat(F.lit(" "), words, F.lit(" "))
+        inside = F.flatten(F.transform(F.sequence(F.lit(1), F.length(part) - stem + 1), starting_at))
+        whole = F.array(F.substr(part, F.lit(1), F.lit(PART_CHARS)).cast("string"))
+        return F.when(F.length(part) < stem, whole).otherwise(F.concat(whole, inside))
 
+    # Entities are ASCII, and bytes can be cut without counting the characters before the cut.
+    parts = F.array_union(*(_matches(value, run) for run in (_TERM, "[a-z]+|[0-9]+"))).cast("array<binary>")
+    return F.array_distinct(F.flatten(F.transform(parts, of_part)))
 
-def _is_part(term: Column, disclosure: Disclosure) -> Column:
-    """The term lies within an entity's `parts`. A few characters do so by chance, so they must be a whole part."""
-    sought = F.when(F.length(term) > disclosure.stem_chars, F.replace(term, F.lit("*"))).otherwise(_spaced(term))
-    return F.contains("parts", sought)
 
+def _entity_groups(suspects: DataFrame, entities: DataFrame) -> DataFrame:
+    """(text_key, copies, value, entity, n_entity, widest): who holds each entity, how many do, and the widest of them.
 
-def _revealing_terms(
-    texts: DataFrame, suspects: DataFrame, entities: DataFrame, disclosure: Disclosure, stage: Stage
-) -> DataFrame:
-    """(text_key, term) for the terms and generalisations of a text that give away one of its entities."""
+    Entities found in exactly the same texts have the same statistics, so a copied address list counts as one.
+    """
     holders = entities.select("text_key", "kind", F.lower("value").alias("value")).distinct()
-    signature = F.struct(*(F.bit_xor(F.xxhash64(F.lit(lane), "text_key")) for lane in range(2)))
-    holders = join_groups(holders, aggregate(holders, ["kind", "value"], entity=signature), ["kind", "value"])
-    # Entities found in exactly the same texts have the same statistics, so a copied address list counts as one.
-    parts = F.concat_ws(" ", F.array_union(*(_matches(F.col("value"), run) for run in (_TERM, "[a-z]+|[0-9]+"))))
-    holders = aggregate(holders, ["text_key", "entity"], parts=_spaced(F.array_join(F.collect_list(parts), " ")))
-    holders = holders.join(_with_terms(suspects, disclosure), "text_key")
-    terms = F.transform("terms", lambda term: F.struct(term.alias("term"), _is_part(term, disclosure).alias("is_part")))
-    holders = stage(holders.select("text_key", "entity", "copies", terms.alias("terms")))
-    meetings = holders.select("text_key", "entity", "copies", F.inline("terms"))
-
-    together = aggregate(
-        meetings, ["entity", "term"], n_both=F.sum("copies"), n_texts=F.count("*"), is_part=F.bool_or("is_part")
+    holders = holders.join(suspects.select("text_key", "copies", "width"), "text_key")
+    return with_group_totals(
+        holders,
+        ["kind", "value"],
+        entity=F.struct(*(F.bit_xor(F.xxhash64(F.lit(lane), "text_key")) for lane in range(2))),
+        n_entity=F.sum("copies"),
+        widest=F.max(F.struct("width", "text_key"))["text_key"],
     )
-    per_entity = aggregate(holders, ["entity"], n_entity=F.sum("copies"))
-    all_terms = _with_terms(texts.select("text"), disclosure).select(F.explode_outer("terms").alias("term"))
-    counts = join_groups(together, per_entity, ["entity"])
-    counts = join_groups(counts, aggregate(all_terms, ["term"], n_term=F.count("*")), ["term"])
 
+
+def _co_occurrences(holders: DataFrame, terms: DataFrame, disclosure: Disclosure) -> DataFrame:
+    """(entity, n_entity, term, n_both, n_texts, is_part) for every pair that could have evidence of a tie.
+
+    Such a term is a part of the entity, or else meets it in two texts, of which one is not its widest.
+    So the widest text is only asked about these candidates, and a long list of entities is never
+    joined to all of its own terms.
+    """
+    about = ["entity", "n_entity", "widest"]
+    narrower = holders.where("text_key <> widest").select("text_key", *about).distinct().join(terms, "text_key")
+    parts = holders.where("text_key = widest").withColumn("term", F.explode(_fragments(F.col("value"), disclosure)))
+    parts = parts.selectExpr(*about, "term", "true AS is_part")
+    candidates = aggregate(
+        narrower.unionByName(parts, allowMissingColumns=True),
+        [*about, "term"],
+        n_both=F.sum("copies"),
+        n_texts=F.count("copies"),
+        is_part=F.count("is_part") > 0,
+    )
+    asked = join_groups(candidates, terms.withColumnRenamed("text_key", "widest"), ["widest", "term"], "left")
+    totals = {"n_both": "zeroifnull(n_both) + zeroifnull(copies)", "n_texts": "n_texts + int(copies IS NOT NULL)"}
+    return asked.withColumns({name: F.expr(total) for name, total in totals.items()}).where("n_texts > 0")
+
+
+def _disclosures(texts: DataFrame, together: DataFrame, disclosure: Disclosure) -> DataFrame:
+    """(entity, term, is_proven) where the term gives the entity away. Proof is evidence from meetings alone."""
+    counts = join_groups(together, aggregate(_term_rows(texts, disclosure), ["term"], n_term=F.count("*")), ["term"])
     information = F.log2(texts.count() / F.col("n_entity"))
     mutual = information + F.log2(F.col("n_both") / F.col("n_term"))
     evidence = mutual * F.col("n_texts")
-    beyond_chance = F.col("is_part") | ((evidence >= disclosure.min_evidence_bits) & (evidence > information))
-    risky = counts.where((mutual > disclosure.max_share * information) & beyond_chance)
-    return join_groups(meetings, risky, ["entity", "term"], "left_semi").select("text_key", "term").distinct()
+    judged = counts.withColumn("is_proven", (evidence >= disclosure.min_evidence_bits) & (evidence > information))
+    risky = judged.where(mutual > disclosure.max_share * information).where("is_part OR is_proven")
+    return risky.select("entity", "term", "is_proven")
 
 
 def _term_mentions(suspects: DataFrame, revealing: DataFrame, disclosure: Disclosure) -> DataFrame:
@@ -203,7 +255,7 @@ def _term_mentions(suspects: DataFrame, revealing: DataFrame, disclosure: Disclo
     verdicts = revealing.withColumn("stem", _generalisation(F.col("term"), disclosure))
     verdicts = verdicts.join(stems, ["text_key", "stem"], "left")
     located = _located(suspects.join(revealing, "text_key", "left_semi"), [_TERM])
-    mentions = located.withColumn("term", F.lower("value")).join(verdicts, ["text_key", "term"])
+    mentions = located.withColumn("term", _as_term(F.col("value"))).join(verdicts, ["text_key", "term"])
     generalises = F.col("stem_reveals").isNull() & (F.length("value") > disclosure.stem_chars)
     return mentions.select(
         "text_key",

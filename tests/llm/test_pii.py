@@ -6,14 +6,19 @@ All addresses, numbers and names here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter, defaultdict
+from functools import partial
+
+import pytest
 
 from scorebook.llm import queries
-from scorebook.llm.pii import sanitise
+from scorebook.llm.pii import Disclosure, sanitise
 from tests.llm.support import corpus
 from tests.support.compare import assert_rows, table_rows, tuples
-from tests.support.spark import plan_of
+from tests.support.spark import plan_of, shuffled_bytes
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -43,6 +48,64 @@ def entity_spans(text: str | None) -> list[dict]:
     return sorted(found, key=lambda span: span["start"])
 
 
+def revealing_terms(texts: list[str], rule: Disclosure) -> dict[str, set]:
+    """Per text, the terms and generalisations to hide, by scoring every entity against every term."""
+    copies, holders, values, revealing = Counter(texts), defaultdict(set), defaultdict(list), defaultdict(set)
+    words = {text: re.findall(r"[^\W_]+", text.lower()) for text in copies}
+    terms = {text: {*words[text], *(f"{word[:3]}*" for word in words[text])} for text in copies}
+    for text in copies:
+        for span in entity_spans(text):
+            holders[span["kind"], text[span["start"] : span["end"]].lower()].add(text)
+    for (_, value), held_by in holders.items():
+        values[frozenset(held_by)].append(value)
+    n_term = Counter(term for text in texts for term in terms[text])
+    for held_by, group in values.items():
+        parts = [part for run in ("[a-z0-9]+", "[a-z]+|[0-9]+") for part in re.findall(run, " ".join(group))]
+        information = math.log2(len(texts) / sum(copies[text] for text in held_by))
+        for term in set().union(*(terms[text] for text in held_by)):
+            met_in = [text for text in held_by if term in terms[text]]
+            mutual = information + math.log2(sum(copies[text] for text in met_in) / n_term[term])
+            is_part = term.strip("*") in " ".join(parts) if len(term) > 3 else term in parts
+            is_proven = information < mutual * len(met_in) >= rule.min_evidence_bits
+            if mutual > rule.max_share * information and (is_part or is_proven):
+                for text in copies if is_proven and rule.everywhere else met_in:
+                    revealing[text].add(term)
+    return revealing
+
+
+@pytest.mark.parametrize("rule", [Disclosure(0.83, 12), Disclosure(0.61, 9, everywhere=True)])
+def test_added_spans_of_random_corpora(spark, rule):
+    chance, texts = random.Random(rule.min_evidence_bits), []
+    names = ["".join(chance.choices("abcdeé", k=chance.randint(2, 7))) for _ in range(150)]
+    for _ in range(250):
+        words = chance.choices(["the", "of", "7", *names[:20]], k=4)
+        for person in chance.sample(range(len(names) - 1), chance.choice([0, 1, 1, 1, 2, 6])):
+            facts = [f"x{names[person]}{person}@h.test", f"10.0.0.{person}", names[person].title(), names[person + 1]]
+            words += chance.sample([*facts, str(person)], chance.randint(1, 4))
+        texts += [" ".join(words)] * chance.choice([1, 1, 1, 3])
+
+    revealing, expected = revealing_terms(texts, rule), []
+    for doc_id, text in enumerate(texts):
+        for word in re.finditer(r"[^\W_]+", text):
+            inside = any(span["start"] < word.end() and word.start() < span["end"] for span in entity_spans(text))
+            if word[0].lower() in revealing[text] and not inside:
+                generalises = len(word[0]) > 3 and f"{word[0][:3].lower()}*" not in revealing[text]
+                expected.append((doc_id, "generalised" if generalises else "removed", *word.span()))
+    assert min(Counter(row[1] for row in expected)[kind] for kind in ("generalised", "removed")) > 10
+    spans = sanitise(corpus(spark, enumerate(texts)), rule).selectExpr("doc_id", "inline(spans)")
+    assert_rows(spans.where("kind IN ('generalised', 'removed')"), expected)
+
+
+def test_a_list_of_twice_the_addresses_shuffles_about_twice_as_much(spark):
+    def sanitise_list(length: int) -> None:
+        addresses = [f"member{number}@example.test" for number in range(length)]
+        texts = [" ".join(addresses), *(f"write to {address}" for address in addresses)]
+        assert_rows(sanitise(corpus(spark, enumerate(texts))).selectExpr("sum(size(spans))"), [(2 * length,)])
+
+    smaller, larger = (shuffled_bytes(spark, partial(sanitise_list, length)) for length in (10_000, 20_000))
+    assert larger < 2.4 * smaller
+
+
 def test_entities_in_odd_and_random_texts(spark):
     chance = random.Random(7)
     parts = [*"a@.-+ (01😀\n", "B_", "25", "256", "0007", "4111 1111 1111 1111", "1.2.3"]
