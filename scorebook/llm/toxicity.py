@@ -8,22 +8,24 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Matrices, Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.llm.blocks import Lists, block_slices, map_blocks
+from scorebook.llm.blocks import block_slices, map_blocks
 from scorebook.llm.corpus import known_labels, texts_of, training_sample, whole_text
 from scorebook.llm.label_model import LabelModel, fit_label_model, sigmoid
-from scorebook.llm.voters import Voters, find_terms, terms_of
+from scorebook.llm.lexicons import Evidence, mine_terms, without_harmless_uses
+from scorebook.llm.voters import Voters
 from scorebook.llm.workspace import Stage, supply_library, workspace
 from scorebook.operators.groups import aggregate, join_groups
 
 THRESHOLD = 0.5
 # The label model is fitted on the distinct patterns of votes, of which there are at most 2 to this power.
 MOST_VOTERS = 20
-# The log-odds that a lexicon's term adds unless the examples say otherwise, and how much it takes to say so.
-LEXICON_WEIGHT = 8.0
-PENALTY = 0.5
+# The squared weights count this much against the summed loss, so that a single example can set a weight.
+PENALTY = 0.01
 
 
 @dataclass(frozen=True)
@@ -31,38 +33,45 @@ class Training:
     """How much is learned, and from how much.
 
     At most `max_labelled` hand-labelled documents are used, and the classifier is fitted on at most
-    `max_examples` documents. Copies of a text are one example. Every term counts that `min_support`
-    different texts have, if a share of `min_precision` of them is toxic. The label model sees the votes
-    on all documents. In it the labelled ones weigh `labelled_share` in all, which ties its hidden
-    label to what the labels mean. Without labels, trust in the voters takes that share.
+    `max_examples` documents. Copies of a text are one example. A new term needs `from_labels` in the
+    first set, or `from_posteriors` in the second. The label model sees the votes on all documents. In
+    it the labelled ones weigh `labelled_share` in all, which ties its hidden label to what the labels
+    mean. Without labels, trust in the voters takes that share.
     """
 
     max_labelled: int = 25_000
     max_examples: int = 40_000
     mined_lexicons: int = 4
-    min_support: int = 3
-    min_precision: float = 0.75
+    from_labels: Evidence = Evidence(min_support=3)
+    from_posteriors: Evidence = Evidence(min_support=6)
     labelled_share: float = 0.8
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model over the presence of `terms`, with the voters and the label model that taught it."""
+    """A logistic model with the label model that taught it.
 
-    terms: Sequence[str]
+    It has one weight for each sign of the `voters`, and then for each of the `further_terms`.
+    """
+
+    voters: Voters
+    further_terms: Sequence[str]
     weights: np.ndarray
     bias: float
-    voters: Voters
     label_model: LabelModel
 
+    @property
+    def terms(self) -> list[str]:
+        return [*self.voters.terms, *self.further_terms]
+
     def score(self, texts: pa.Array) -> np.ndarray:
         """The chance that each text is toxic."""
-        found = find_terms(texts, self.terms)
-        return sigmoid(self.bias + np.bincount(found.owners, self.weights[found.values], len(texts)))
+        signs = self.voters.signs_in(texts, self.further_terms)
+        return sigmoid(self.bias + np.bincount(signs.owners, self.weights[signs.values], len(texts)))
 
     def score_column(self) -> Column:
-        """The score of the whole `text`. A null or empty text gets that of a text without known terms."""
+        """The score of the whole `text`. A null or empty text gets that of a text without any sign."""
         supply_library(SparkSession.active())
 
         @F.arrow_udf("double")
@@ -77,29 +86,37 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn to score texts from the corpus and from whatever `labels.toxic` marks, which may be nothing.
 
-    Labelled documents add lexicons for the abuse that the given voters miss. All voters then vote on
-    every document, the label model weighs them, and the classifier learns its posterior labels from
-    the text alone. Null and contradictory labels are ignored, and so are labels without a document.
-    Rows with a null id vote but are never examples.
+    Labelled documents correct the given lexicons and add others, for the abuse that those miss. All
+    voters then vote on every document, and the label model weighs them. The classifier learns its
+    posterior labels from each text's lexicon and pattern hits, words, stems and pairs of words.
+
+    Null and contradictory labels are ignored, and so are labels without a document. Rows with a null
+    id vote but are never examples. A null text is empty, long texts count whole, and other columns
+    are ignored. Without any rows, the model just trusts the given voters.
     """
-    if len(voters.names) + training.mined_lexicons > MOST_VOTERS:
-        raise ValueError(f"at most {MOST_VOTERS} voters are supported")
+    if len(voters.names) + training.mined_lexicons >= MOST_VOTERS:
+        raise ValueError(f"at most {MOST_VOTERS} voters are supported, and one of them is for ambiguous terms")
     texts = texts_of(docs)
     with workspace(docs.sparkSession, "toxicity") as stage:
-        known = stage(training_sample(known_labels(labels, "toxic"), training.max_labelled, training.seed))
-        mined = _mine_terms(_examples(texts, known, stage), voters, training)
-        lexicons = {f"mined_{n}": mined[n :: training.mined_lexicons] for n in range(training.mined_lexicons)}
-        voters = Voters({**voters.lexicons, **lexicons}, voters.patterns)
+        usable = known_labels(labels, "toxic").join(texts, "doc_id", "left_semi")
+        known = stage(training_sample(stage(usable), training.max_labelled, training.seed))
+        labelled = _examples(texts, known, stage)
+        voters = without_harmless_uses(labelled, voters, training.from_labels, stage)
+        mined, n_mined = mine_terms(labelled, voters, training.from_labels, stage), training.mined_lexicons
+        voters = voters.with_lexicons({f"mined_{number}": mined[number::n_mined] for number in range(n_mined)})
 
         votes = stage(map_blocks(texts, partial(_vote, voters), "doc_id bigint, votes bigint"))
-        label_model, posteriors = _fit_to_votes(votes, known, len(voters.names), training)
+        # Both samples are bounded, so they are broadcast.
+        votes = votes.join(F.broadcast(known), "doc_id", "left")
+        label_model, posteriors = _fit_to_votes(votes, len(voters.names), training)
         chosen = training_sample(votes.where("doc_id IS NOT NULL"), training.max_examples, training.seed + 1)
-        soft_labels = aggregate(join_groups(chosen, posteriors, ["votes"]), ["doc_id"], label=F.avg("label"))
-        examples = _examples(texts, soft_labels, stage)
+        chosen = join_groups(chosen, posteriors, ["votes"])
+        examples = _examples(texts, aggregate(chosen, ["doc_id"], label=F.avg(F.coalesce("label", "posterior"))), stage)
 
-        terms = sorted({*voters.terms, *_telling_terms(examples, training)})
-        weights, bias = _fit_logistic(*_presence(examples, terms), _in_lexicons(terms, voters))
-        return ToxicityModel(terms, weights, bias, voters, label_model)
+        further_terms = mine_terms(examples, voters, training.from_posteriors, stage)
+        cases = _training_cases(examples, voters, further_terms, label_model)
+        weights, bias = _fit_logistic(stage(cases), len(voters.names) + len(voters.terms) + len(further_terms))
+        return ToxicityModel(voters, further_terms, weights, bias, label_model)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -113,88 +130,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _examples(texts: DataFrame, labels: DataFrame, stage: Stage) -> DataFrame:
-    """One (text, doc_id, label) row per distinct labelled text, with the smallest id and mean label of its copies.
-
-    The labels are a bounded sample, so they are broadcast.
-    """
+    """One (text, doc_id, label) row per distinct labelled text, with the smallest id and mean label of its copies."""
     labelled = aggregate(texts.join(F.broadcast(labels), "doc_id"), ["doc_id", "label"], text=F.max("text"))
     return stage(aggregate(labelled, ["text"], doc_id=F.min("doc_id"), label=F.round(F.avg("label"), 9)))
 
 
-def _in_lexicons(terms: Sequence[str], voters: Voters) -> np.ndarray:
-    known = set(voters.terms)
-    return np.array([term in known for term in terms], bool)
-
-
-def _telling_terms(examples: DataFrame, training: Training) -> list[str]:
-    """All terms that occur mostly in toxic examples, from the best supported."""
-    counts = map_blocks(examples, _count_terms, "term string, n_texts bigint, toxic double")
-    counts = aggregate(counts, ["term"], n_texts=F.sum("n_texts"), toxic=F.round(F.sum("toxic"), 6))
-    telling = counts.where(f"n_texts >= {training.min_support} AND toxic >= {training.min_precision} * n_texts")
-    return [row.term for row in telling.orderBy(F.desc("toxic"), "term").collect()]
-
-
-def _presence(examples: DataFrame, terms: Sequence[str]) -> tuple[Lists, np.ndarray]:
-    """Which of the `terms` each example has, and its label."""
-    table = map_blocks(examples, partial(_find, terms), "doc_id bigint, label double, found array<int>").toArrow()
-    table = table.sort_by("doc_id")
-    return Lists.from_arrow(table["found"].combine_chunks()), table["label"].to_numpy()
-
-
-def _mine_terms(examples: DataFrame, voters: Voters, training: Training) -> list[str]:
-    """Terms that enough toxic examples have and few clean ones, counting only examples not otherwise explained.
-
-    First comes a greedy cover of what the given lexicons miss. Then come terms that the cover did
-    not need, if no single word explains their examples either. That keeps out the innocent words
-    of a toxic text that happens to have many near copies.
-    """
-    terms = _telling_terms(examples, training)
-    found, labels = _presence(examples, terms)
-    given, is_stem = _in_lexicons(terms, voters), np.array([term.endswith("*") for term in terms], bool)
-    clean = np.bincount(found.values, 1 - labels[found.owners], len(terms))
-
-    def is_enough(support: np.ndarray) -> np.ndarray:
-        return (support >= training.min_support) & (support >= training.min_precision * (support + clean))
-
-    # Of terms that explain as much, a stem reaches further than a word, and a long stem risks less than a short one.
-    preference = is_stem * np.array([len(term) / 100 for term in terms])
-    mined, unexplained = [], found.sums(given[found.values]) == 0
-    while is_enough(news := np.bincount(found.values, (labels * unexplained)[found.owners], len(terms))).any():
-        mined.append(np.where(is_enough(news), news - 2 * clean + preference, -np.inf).argmax())
-        unexplained[found.owners[found.values == mined[-1]]] = False
-
-    toxic_words = found.where(~is_stem[found.values] & (labels > 0)[found.owners])
-    on_their_own = is_enough(_own_support(examples.sparkSession, toxic_words, labels, len(terms))) & ~is_stem & ~given
-    return [terms[number] for number in dict.fromkeys([*mined, *np.flatnonzero(on_their_own)])]
-
-
-def _own_support(spark: SparkSession, found: Lists, labels: np.ndarray, n_terms: int) -> np.ndarray:
-    """Per term, the sum of its examples' labels, less the largest part that it shares with one other term.
-
-    Spark groups the examples by term and tallies one term's companions at a time, so no table of all pairs is built.
-    """
-
-    @F.arrow_udf("double")
-    def unshared(terms: pa.Array, holders: pa.Array) -> pa.Array:
-        supports, examples = [], Lists.from_arrow(holders)
-        for number, term in enumerate(terms.to_pylist()):
-            met = found.take(examples[number])
-            together = np.bincount(met.values, np.repeat(labels[examples[number]], met.lengths))
-            supports.append(together[term] - np.delete(together, term).max(initial=0))
-        return pa.array(supports, pa.float64())
-
-    meetings = spark.createDataFrame(pa.table({"term": found.values, "example": found.owners}))
-    meetings = meetings.repartition(spark.sparkContext.defaultParallelism, "term")
-    per_term = aggregate(meetings, ["term"], holders=F.sort_array(F.collect_list("example")))
-    table = per_term.select("term", unshared("term", "holders").alias("support")).toArrow()
-    return np.bincount(table["term"].to_numpy(), table["support"].to_numpy(), n_terms)
-
-
-def _fit_to_votes(
-    votes: DataFrame, known: DataFrame, n_voters: int, training: Training
-) -> tuple[LabelModel, DataFrame]:
-    """The label model of all votes, and the posterior `label` of each pattern of `votes`."""
-    patterns = votes.join(F.broadcast(known), "doc_id", "left").groupBy("votes", "label").count().toArrow()
+def _fit_to_votes(votes: DataFrame, n_voters: int, training: Training) -> tuple[LabelModel, DataFrame]:
+    """The label model of all votes, and the `posterior` of each pattern of `votes`."""
+    patterns = votes.groupBy("votes", "label").count().toArrow()
     patterns = patterns.sort_by([("votes", "ascending"), ("label", "ascending")])
     masks, labels, counts = (patterns[name].to_numpy() for name in ("votes", "label", "count"))
     fired, labelled = (masks[:, None] >> np.arange(n_voters)) & 1, ~np.isnan(labels)
@@ -203,30 +146,40 @@ def _fit_to_votes(
         weights[~labelled] *= counts[labelled].sum() / counts[~labelled].sum() * (1 / training.labelled_share - 1)
     model = fit_label_model(fired, weights, labels.astype(float), 0 if labelled.any() else training.labelled_share)
     distinct = np.unique(masks, return_index=True)[1]
-    posteriors = pa.table({"votes": masks[distinct], "label": model.posterior(fired[distinct])})
+    posteriors = pa.table({"votes": masks[distinct], "posterior": model.posterior(fired[distinct])})
     return model, votes.sparkSession.createDataFrame(posteriors)
 
 
-def _fit_logistic(
-    found: Lists, labels: np.ndarray, in_lexicon: np.ndarray, steps: int = 400
-) -> tuple[np.ndarray, float]:
-    """Weights and bias for soft labels, by projected AdaGrad.
+def _training_cases(examples: DataFrame, voters: Voters, further_terms: Sequence[str], model: LabelModel) -> DataFrame:
+    """(signs, label, weight): each distinct set of signs once as toxic and once as clean, weighed by the posteriors.
 
-    An L1 penalty draws lexicon terms to `LEXICON_WEIGHT` and all others to 0. No weight is negative,
-    so that no amount of harmless text can talk an insult away. One clean example without terms is
-    added, which keeps the score of an empty text defined and low.
+    An example with further terms also counts without the voters' signs, or those would explain it all.
+    One more case per voter has its lone vote, so that a voter that no example shows keeps its posterior.
     """
-    expected = LEXICON_WEIGHT * in_lexicon
-    weights = np.append(expected, np.log((labels.sum() + 0.1) / (len(labels) - labels.sum() + 1)))
-    squares = np.full(len(weights), 1e-8)
-    for _ in range(steps):
-        errors = sigmoid(weights[-1] + np.bincount(found.owners, weights[found.values], len(labels))) - labels
-        slopes = np.bincount(found.values, errors[found.owners], len(expected))
-        slopes = np.append(slopes + PENALTY * np.sign(weights[:-1] - expected), errors.sum() + sigmoid(weights[-1]))
-        squares += slopes**2
-        weights -= slopes / np.sqrt(squares)
-        weights[:-1] = np.maximum(weights[:-1], 0)
-    return weights[:-1], float(weights[-1])
+    described = map_blocks(examples, partial(_describe, voters, further_terms), "signs array<int>, label double")
+    further = F.expr(f"filter(signs, sign -> sign >= {len(voters.names) + len(voters.terms)})")
+    unaided = F.when(F.size(further).between(1, F.size("signs") - 1), further)
+    described = described.select(F.explode(F.array_compact(F.array("signs", unaided))).alias("signs"), "label")
+
+    n_voters = len(voters.names)
+    lone_votes = {"signs": [[], *([n] for n in range(n_voters))], "label": [0, *model.posterior(np.eye(n_voters))]}
+    cases = described.union(examples.sparkSession.createDataFrame(pa.table(lone_votes)))
+    totals = aggregate(cases, ["signs"], toxic=F.round(F.sum("label"), 6), count=F.count("*"))
+    return totals.orderBy("signs").selectExpr("signs", "stack(2, 1D, toxic, 0D, count - toxic) AS (label, weight)")
+
+
+def _fit_logistic(cases: DataFrame, n_signs: int) -> tuple[np.ndarray, float]:
+    """Weights and bias. No weight is negative, so that no amount of harmless text can talk an insult away."""
+    as_vector = F.udf(lambda signs: Vectors.sparse(n_signs, signs, [1.0] * len(signs)), VectorUDT())
+    learner = LogisticRegression(
+        weightCol="weight",
+        regParam=PENALTY / cases.select(F.sum("weight")).first()[0],
+        standardization=False,
+        lowerBoundsOnCoefficients=Matrices.dense(1, n_signs, np.zeros(n_signs)),
+        tol=1e-8,
+    )
+    fitted = learner.fit(cases.withColumn("features", as_vector("signs")))
+    return fitted.coefficients.toArray(), fitted.intercept
 
 
 def _vote(voters: Voters, block: pa.RecordBatch) -> dict:
@@ -234,12 +187,5 @@ def _vote(voters: Voters, block: pa.RecordBatch) -> dict:
     return {"doc_id": block["doc_id"], "votes": fired @ (1 << np.arange(fired.shape[1]))}
 
 
-def _count_terms(block: pa.RecordBatch) -> dict:
-    terms = terms_of(block["text"])
-    codes, size = terms.codes, len(terms.vocabulary)
-    toxic = np.bincount(codes.values, block["label"].to_numpy()[codes.owners], size)
-    return {"term": terms.vocabulary, "n_texts": np.bincount(codes.values, minlength=size), "toxic": toxic}
-
-
-def _find(terms: Sequence[str], block: pa.RecordBatch) -> dict:
-    return {"doc_id": block["doc_id"], "label": block["label"], "found": find_terms(block["text"], terms).to_arrow()}
+def _describe(voters: Voters, further_terms: Sequence[str], block: pa.RecordBatch) -> dict:
+    return {"signs": voters.signs_in(block["text"], further_terms).to_arrow(), "label": block["label"]}

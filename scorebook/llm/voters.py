@@ -1,18 +1,20 @@
 """Cheap, fallible signs of toxicity: lexicons of terms, and patterns.
 
-A term is a run of letters in lower case, or a stem such as `idiot*`, which stands for all longer words that begin so.
+A term is a run of letters in lower case, two such words that follow each other, or a stem such as
+`idiot*`, which stands for all longer words that begin so.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from scorebook.llm.blocks import Lists, Words
+from scorebook.llm.blocks import Lists, Words, windows
 
 STEM_LENGTHS = (4, 5, 6, 7)
 
@@ -34,20 +36,46 @@ SEED_PATTERNS = {
     "masked_profanity": r"(?i)\b(?:f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|a[*$]{2}hole)",
 }
 
+# The places of words among all those of a block, and the number of the term that begins at each.
+Matches = tuple[np.ndarray, np.ndarray]
+
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256)).lower()
 
 
 def terms_of(texts: pa.Array) -> Words:
     """The distinct terms of each text."""
     words, forms = _words_and_forms(texts)
-    encoded = pa.concat_arrays(forms).dictionary_encode()
-    return Words(encoded.dictionary, _per_text(words, encoded.indices))
+    places, pairs = _pairs(words, forms[0], np.ones(len(forms[0]), bool))
+    encoded = pa.concat_arrays([*forms, pairs.dictionary]).dictionary_encode()
+    n_forms = sum(map(len, forms))
+    of_pairs = places, encoded.indices[n_forms:].take(pairs.indices).to_numpy()
+    return Words(encoded.dictionary, _per_text(words, _form_matches(words, encoded.indices[:n_forms]), of_pairs))
+
+
+def find_terms(texts: pa.Array, terms: Sequence[str], exceptions: Sequence[str] = ()) -> Lists:
+    """For each text, the places in `terms`, which must be distinct, of those that it has.
+
+    A word does not count where it is part of one of the pairs in `exceptions`.
+    """
+    words, forms = _words_and_forms(texts)
+    places, numbers = _form_matches(words, _index_in(pa.concat_arrays(forms), terms))
+    excused, _ = _pair_matches(words, forms[0], exceptions)
+    counts = ~np.isin(places, [excused, excused + 1])
+    return _per_text(words, (places[counts], numbers[counts]), _pair_matches(words, forms[0], terms))
 
 
-def find_terms(texts: pa.Array, terms: Sequence[str]) -> Lists:
-    """For each text, the places in `terms`, which must be distinct, of those that it has."""
+def uses_of(texts: pa.Array, terms: Sequence[str]) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """For every word that matches a term: its text, the `term`, and its pairs with the words `before` and `after`."""
     words, forms = _words_and_forms(texts)
-    return _per_text(words, pc.index_in(pa.concat_arrays(forms), pa.array(terms, pa.string())))
+    places, numbers = _form_matches(words, _index_in(pa.concat_arrays(forms), terms))
+    owners = words.owners[places]
+
+    def neighbour(step: int) -> pa.Array:
+        outside = (places + step < words.offsets[owners]) | (places + step >= words.offsets[owners + 1])
+        return forms[0].take(pa.array(words.values.take(places + step, mode="clip"), mask=outside))
+
+    before, after = (pc.binary_join_element_wise(neighbour(step), neighbour(step + 1), " ") for step in (-1, 0))
+    return owners, {"term": pa.array(terms, pa.string()).take(numbers), "before": before, "after": after}
 
 
 def _words_and_forms(texts: pa.Array) -> tuple[Lists, list[pa.Array]]:
@@ -63,19 +91,59 @@ def _words_and_forms(texts: pa.Array) -> tuple[Lists, list[pa.Array]]:
     return words.codes, [whole, *stems]
 
 
-def _per_text(words: Lists, numbers: pa.Array) -> Lists:
-    """Each text's distinct numbers, from the number (or null) of every form of every word."""
+def _index_in(values: pa.Array, wanted: Sequence[str]) -> pa.Array:
+    return pc.index_in(values, pa.array(wanted, pa.string()))
+
+
+def _form_matches(words: Lists, numbers: pa.Array) -> Matches:
+    """The matches of words and stems, from the number (or null) of every form of every distinct word."""
     table = numbers.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), len(numbers) // (1 + len(STEM_LENGTHS))).T
     per_word = Lists(table[table >= 0], (table >= 0).sum(axis=1))
-    return words.where((per_word.lengths > 0)[words.values]).expand(per_word).tally()[0]
+    places = np.flatnonzero((per_word.lengths > 0)[words.values])
+    found = per_word.take(words.values[places])
+    return places[found.owners], found.values
+
+
+def _pairs(words: Lists, vocabulary: pa.Array, is_wanted: np.ndarray) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """Where two wanted words follow each other within a text, and those pairs."""
+    places = windows(Lists(np.arange(len(words.values)), words.lengths), 2, lambda first, _: first).values
+    places = places[is_wanted[words.values[places]] & is_wanted[words.values[places + 1]]]
+    codes, distinct = pd.factorize(words.values[places].astype(np.int64) << 32 | words.values[places + 1])
+    joined = pc.binary_join_element_wise(*map(vocabulary.take, np.divmod(distinct, 1 << 32)), " ")
+    return places, pa.DictionaryArray.from_arrays(codes, joined)
+
+
+def _pair_matches(words: Lists, vocabulary: pa.Array, terms: Sequence[str]) -> Matches:
+    parts = [word for term in terms if " " in term for word in term.split(" ")]
+    if not parts:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    places, pairs = _pairs(words, vocabulary, _index_in(vocabulary, parts).is_valid().to_numpy(False))
+    numbers = _index_in(pairs.dictionary, terms).fill_null(-1).take(pairs.indices).to_numpy()
+    return places[numbers >= 0], numbers[numbers >= 0]
+
+
+def _per_text(words: Lists, *matches: Matches) -> Lists:
+    places, numbers = map(np.concatenate, zip(*matches))
+    return _as_sets(words.owners[places], numbers, len(words.lengths))
+
+
+def _as_sets(owners: np.ndarray, numbers: np.ndarray, n_texts: int) -> Lists:
+    """Each text's distinct numbers, in order."""
+    packed = np.sort(owners << 32 | numbers)
+    packed = packed[np.diff(packed, prepend=-1) > 0]
+    return Lists(packed.astype(np.int32), np.bincount(packed >> 32, minlength=n_texts))
 
 
 @dataclass(frozen=True)
 class Voters:
-    """Each lexicon and each pattern is a voter, which fires if the text has a match and otherwise abstains."""
+    """Each lexicon and each pattern is a voter, which fires if the text has a match and otherwise abstains.
+
+    Lexicons pass over a word that stands in one of the pairs of words in `exceptions`.
+    """
 
     lexicons: Mapping[str, Sequence[str]] = field(default_factory=SEED_LEXICONS.copy)
     patterns: Mapping[str, str] = field(default_factory=SEED_PATTERNS.copy)
+    exceptions: Sequence[str] = ()
 
     @property
     def names(self) -> list[str]:
@@ -85,10 +153,22 @@ class Voters:
     def terms(self) -> list[str]:
         return sorted({term for lexicon in self.lexicons.values() for term in lexicon})
 
+    def with_lexicons(self, lexicons: Mapping[str, Sequence[str]]) -> Voters:
+        """These voters and more. An empty lexicon would never fire, and is left out."""
+        return replace(self, lexicons={name: terms for name, terms in {**self.lexicons, **lexicons}.items() if terms})
+
     def vote(self, texts: pa.Array) -> np.ndarray:
         """A row per text, with 1 for each voter that fires."""
-        terms = self.terms
-        found = find_terms(texts, terms)
+        return self._votes(texts, find_terms(texts, self.terms, self.exceptions), self.terms)
+
+    def signs_in(self, texts: pa.Array, further_terms: Sequence[str] = ()) -> Lists:
+        """Per text, the numbers of what it shows among the voters' `names`, their `terms` and the further ones."""
+        terms = [*self.terms, *further_terms]
+        found = find_terms(texts, terms, self.exceptions)
+        owners, fired = np.nonzero(self._votes(texts, found, terms))
+        return _as_sets(np.append(owners, found.owners), np.append(fired, len(self.names) + found.values), len(texts))
+
+    def _votes(self, texts: pa.Array, found: Lists, terms: Sequence[str]) -> np.ndarray:
         fired = [found.sums(np.isin(terms, list(lexicon))[found.values]) > 0 for lexicon in self.lexicons.values()]
         fired += [pc.match_substring_regex(texts, pattern).to_numpy(False) for pattern in self.patterns.values()]
         return np.column_stack(fired).astype(np.int8)

@@ -5,20 +5,27 @@ The abusive texts here are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import random
+import re
 import string
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from scorebook.llm import queries
+from scorebook.llm import lexicons, queries
 from scorebook.llm.label_model import fit_label_model
-from scorebook.llm.toxicity import score_toxicity, train_toxicity_model
+from scorebook.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
+from scorebook.llm.voters import Voters
+from scorebook.llm.workspace import workspace
 from tests.llm.support import corpus, frame, invented_words
 from tests.support.compare import assert_rows, tuples
 
 LABELS = "doc_id bigint, toxic int"
+EXAMPLES = "doc_id bigint, text string, label double"
 
 
 def test_accuracies_and_correlations_are_found_without_labels():
@@ -76,8 +83,89 @@ def test_copies_of_a_long_toxic_text_push_out_no_insult(spark, exact):
     model = train_toxicity_model(corpus(spark, rows + copies), frame(spark, labels, LABELS))
     scored = score_toxicity(corpus(spark, rows[300:]), model)
     assert_rows(scored.where("predicted = 1").select("doc_id"), [(doc_id,) for doc_id in range(301, 700, 7)])
-    assert set(innocent) & set(model.terms) == (set() if exact else set(innocent))
-    assert not set(innocent) & set(model.voters.terms)
+    assert not set(innocent) & set(model.terms)
+
+
+@pytest.fixture(scope="module")
+def mixed_rows() -> list[tuple]:
+    """`garbage` is abuse but for one phrase, `trash` never is, and `wet blanket` only as a pair.
+
+    `snarfel` comes with other insults, and only in texts without a label.
+    """
+    chance, rows = random.Random(16), abusive_corpus(["idiot", "garbage", "scum", "wet blanket"])
+    harmless = ["garbage collector", "trash", "wet", "blanket", *[""] * 12]
+    endings = [chance.choice(harmless) if n % 7 else "snarfel" * (n > 600) for n, _ in rows]
+    return [(n, f"{text} x{letters(n)} {endings[n]} y{letters(n)}") for n, text in rows]
+
+
+def letters(number: int) -> str:
+    return "".join(string.ascii_lowercase[int(digit)] for digit in str(number))
+
+
+@pytest.fixture(scope="module")
+def mixed_model(spark, mixed_rows) -> ToxicityModel:
+    labels = frame(spark, [(doc_id, int(doc_id % 7 == 0)) for doc_id in range(500)], LABELS)
+    return train_toxicity_model(corpus(spark, mixed_rows), labels)
+
+
+@pytest.mark.parametrize(
+    "text, is_toxic",
+    [
+        ("I will kill you", True),
+        ("go kill yourself, nobody likes you", True),
+        ("what a dimwit", True),
+        ("you are garbage", True),
+        ("The garbage collector frees memory", False),
+        ("The garbage collector is garbage", True),
+        ("Move the file to the trash", False),
+        ("such a wet blanket", True),
+        ("the blanket is wet", False),
+        ("snarfel", True),
+    ],
+)
+def test_the_classifier_knows_patterns_pairs_harmless_uses_and_unlabelled_insults(mixed_model, text, is_toxic):
+    assert (mixed_model.score(pa.array([text]))[0] > 0.5) == is_toxic
+
+
+def test_posteriors_and_scores_against_plain_python(spark, mixed_rows, mixed_model):
+    voters, label_model, expected = mixed_model.voters, mixed_model.label_model, []
+    for doc_id, text in [*mixed_rows, (-1, "Shut up, IDIOTS; sh!t")]:
+        words = re.findall(r"[^\W\d_]+", text.lower())
+        pairs = ["", *map(" ".join, zip(words, words[1:])), ""]
+        words = [word for place, word in enumerate(words) if not {*pairs[place : place + 2]} & {*voters.exceptions}]
+        terms = {*words, *pairs, *(f"{word[:n]}*" for word in words for n in range(4, min(len(word), 8)))}
+        votes = [int(bool(terms & set(lexicon))) for lexicon in voters.lexicons.values()]
+        votes += [int(bool(re.search(pattern, text))) for pattern in voters.patterns.values()]
+
+        joint = [1 - label_model.prior, label_model.prior]
+        for label in (0, 1):
+            for voter, parent in enumerate(label_model.parents):
+                rate = label_model.firing[voter, label, votes[parent] if parent >= 0 else 0]
+                joint[label] *= rate if votes[voter] else 1 - rate
+        assert label_model.posterior(voters.vote(pa.array([text])))[0] == pytest.approx(joint[1] / sum(joint))
+
+        signs = votes + [term in terms for term in mixed_model.terms]
+        score = 1 / (1 + math.exp(-mixed_model.bias - sum(mixed_model.weights * signs)))
+        assert score == pytest.approx(joint[1] / sum(joint), abs=0.1)
+        expected.append((doc_id, text, score))
+    scored = score_toxicity(corpus(spark, [row[:2] for row in expected]), mixed_model)
+    assert_rows(scored.select("doc_id", "text", "score"), expected)
+
+
+def test_a_score_of_just_one_half_is_toxic(spark, mixed_model):
+    scored = score_toxicity(corpus(spark, [(1, "calm")]), replace(mixed_model, bias=0.0))
+    assert tuples(scored.select("score", "predicted")) == [(0.5, 1)]
+
+
+def test_terms_are_the_same_without_a_broadcast_and_too_many_are_refused(spark, monkeypatch):
+    rows = [(doc_id, text, float(doc_id % 7 == 0)) for doc_id, text in abusive_corpus(["grob", "wet blanket"])]
+    examples = frame(spark, [*rows, *((-n, "blanket wet", 0.0) for n in range(1, 99))], EXAMPLES)
+    monkeypatch.setattr(lexicons, "MAX_BROADCAST_TERMS", 0)
+    with workspace(spark, "test") as stage:
+        assert lexicons.mine_terms(examples, Voters(), lexicons.Evidence(6), stage) == ["grob", "wet blanket"]
+        monkeypatch.setattr(lexicons, "MAX_TERM_BYTES", 10)
+        with pytest.raises(ValueError, match="more support"):
+            lexicons.mine_terms(examples, Voters(), lexicons.Evidence(6), stage)
 
 
 def test_no_documents(spark):
