@@ -6,15 +6,17 @@ import argparse
 import logging
 import posixpath
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scorebook.catalog import ready_made_queries
 from scorebook.documents.parsing import list_breaches, parse_documents
 from scorebook.documents.validation import verdicts
 from scorebook.plans.contents import table_sizes
 from scorebook.plans.end_to_end import standard_reports
+from scorebook.plans.export import export_documents, left_out_matches
+from scorebook.plans.faults import current_faults, fault_history
 from scorebook.plans.load import TRIAL_FILES, append_archives, load_folder, load_zip_files
 from scorebook.plans.quarantine import enforce_constraints
 from scorebook.session import build_session
@@ -40,10 +42,16 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _init(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Create the tables that a warehouse lacks."""
-    warehouse = Warehouse(spark, options.warehouse)
+    """Create the tables that a warehouse lacks, and show where other readers find them."""
+    warehouse = _laid_out(spark, options)
     warehouse.create_tables()
-    table_sizes(warehouse).drop("column_names").show()
+    for table in table_sizes(warehouse).collect():
+        print(f"{table.table_name:16}{table.row_count:>16,} rows  {warehouse.locations()[table.table_name]}")
+
+
+def _laid_out(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    chosen = {name: count for name in ("match_buckets", "key_buckets") if (count := getattr(options, name)) is not None}
+    return Warehouse(spark, options.warehouse, replace(Warehouse(spark, options.warehouse).layout, **chosen))
 
 
 def _load_folder(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -80,7 +88,7 @@ def _run_all(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _copy(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fill a new warehouse from exported tables, or compactly from another warehouse."""
-    Warehouse(spark, options.warehouse).import_tables(open_tables(spark, options.source))
+    _laid_out(spark, options).import_tables(open_tables(spark, options.source))
 
 
 def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -90,13 +98,24 @@ def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check one document or a folder of them, without loading anything."""
-    if options.source.endswith(".json"):
-        folder, name = posixpath.split(options.source)
-        files = read_folder(spark, folder or ".").where(F.col("file_name") == name)
-    else:
-        files = read_folder(spark, options.source)
-    files = files.select("file_name", "body")
-    _deliver(list_breaches(files) if options.breaches else verdicts(parse_documents(files)), options)
+
+    def check(files: DataFrame) -> DataFrame:
+        files = files.select("file_name", "body")
+        return list_breaches(files) if options.breaches else verdicts(parse_documents(files))
+
+    folder, name = posixpath.split(options.source) if options.source.endswith(".json") else (options.source, None)
+    _deliver(read_folder(spark, folder or ".", check, only=name), options)
+
+
+def _faults(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show what is wrong with each file that is rejected now."""
+    _deliver((fault_history if options.history else current_faults)(Warehouse(spark, options.warehouse)), options)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the stored matches to a folder as JSON documents, and show those that lack deliveries."""
+    print(export_documents(open_tables(spark, options.source), options.folder))
+    left_out_matches(spark, options.folder).show(SHOWN_ROWS, truncate=False)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -127,7 +146,9 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(positional)
         return added
 
-    command("init", _init, "warehouse")
+    for creating in (command("init", _init, "warehouse"), command("copy", _copy, "source", "warehouse")):
+        creating.add_argument("--match-buckets", type=int, help="the buckets of matches and innings, or 0 for none")
+        creating.add_argument("--key-buckets", type=int, help="the partitions of the tables that loads look keys up in")
     for name, run in (("load-folder", _load_folder), ("load-zip", _load_zip), ("run-all", _run_all)):
         load = command(name, run, "source", "warehouse")
         load.add_argument("--officials", action="store_true", help="also fill the officials table")
@@ -137,14 +158,16 @@ def _parser() -> argparse.ArgumentParser:
         if run is _load_folder:
             extent.add_argument("--chunks", const=CHUNK_SIZE, help="load so many at a time (%(const)s)", **count)
     command("append-zip", _append_zip, "source", "tables")
-    command("copy", _copy, "source", "warehouse")
     command("clean", _clean, "source", "warehouse")
+    command("export", _export, "source", "folder")
 
     validate = command("validate", _validate, "source")
     validate.add_argument("--breaches", action="store_true", help="list every breach instead of verdicts")
     query = command("query", _query, "source")
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
-    for reading in (validate, query, command("sql", _sql, "source", "text")):
+    faults = command("faults", _faults, "warehouse")
+    faults.add_argument("--history", action="store_true", help="also list the faults that are past, with their status")
+    for reading in (validate, query, faults, command("sql", _sql, "source", "text")):
         reading.add_argument("--output", help="write all rows to this new Parquet folder instead of showing some")
     commands.add_parser("list", help="List the ready-made queries.")
     return parser

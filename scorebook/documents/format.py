@@ -11,6 +11,7 @@ from scorebook.documents.kinds import Field, Flag, Integer, Kind, ListOf, MapOf,
 
 TEXT, INTEGER, FLAG = Text(), Integer(), Flag()
 TEXTS = ListOf(TEXT)
+MARGIN = MapOf(WholeNumber())
 
 
 def required(kind: Kind) -> Field:
@@ -48,7 +49,7 @@ INFO = Record(
     outcome=required(
         Record(
             winner=optional(TEXT),
-            by=optional(MapOf(WholeNumber())),
+            by=optional(MARGIN),
             method=optional(TEXT),
             result=optional(TEXT),
             eliminator=optional(TEXT),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.documents.flatten import OFFICIAL_ROLES
 from scorebook.documents.parsing import INVALID_INNINGS, loadable
 from scorebook.operators.groups import with_group_totals
 from scorebook.warehouse.scratch import checkpointed
@@ -21,16 +22,32 @@ def verdicts(documents: DataFrame) -> DataFrame:
     )
 
 
-def reject_rows(documents: DataFrame) -> DataFrame:
+def inventories(documents: DataFrame) -> DataFrame:
+    """Each file's numbers of people, innings, overs, deliveries, wickets and runs, and the last batter."""
+    officials = " + ".join(f"zeroifnull(array_size(info.officials.{role}s))" for role in OFFICIAL_ROLES)
+    return documents.withColumn("balls", F.expr("flatten(flatten(innings.overs).deliveries)")).selectExpr(
+        "file_name",
+        "bigint(size(flatten(map_values(info.players)))) AS roster_entries",
+        f"bigint({officials}) AS official_entries",
+        "bigint(size(innings)) AS innings_entries",
+        "bigint(size(flatten(innings.overs))) AS over_entries",
+        "bigint(size(balls)) AS deliveries",
+        "bigint(size(flatten(array_compact(balls.wickets)))) AS wickets",
+        "aggregate(balls, 0L, (runs, ball) -> runs + ball.runs.total) AS runs",
+        "try_element_at(balls, -1).batter AS last_batter",
+    )
+
+
+def reject_rows(documents: DataFrame, *keep: str) -> DataFrame:
     """One row per skipped file, at position 0, and per dropped innings, at its place in the file.
 
     `breaches` lists the failing fields of an invalid `info` or innings, and is otherwise empty.
     """
     parts = "inline(arrays_zip(array_prepend(dropped_innings, 0), breaches)) AS (position, breaches)"
-    skipped = documents.selectExpr("file_name", "file_id", "reason", parts).where("position > 0 OR reason IS NOT NULL")
+    skipped = documents.selectExpr("file_name", *keep, "reason", parts).where("position > 0 OR reason IS NOT NULL")
     return skipped.selectExpr(
         "file_name",
-        "file_id",
+        *keep,
         "position AS innings_position",
         f"if(position = 0, reason, '{INVALID_INNINGS}') AS reason",
         "breaches",

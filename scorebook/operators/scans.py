@@ -2,15 +2,57 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.groups import aggregate, first_per_group
+from scorebook.warehouse.scratch import staged
 
 # At one bit per row this is enough for four billion documents, or some 200 TB, in any usual number of files.
 MAX_BROADCAST_BYTES = 512 << 20
+# So many rows in each of a few splits are worth sharing out among the idle cores.
+ROWS_WORTH_SPREADING = 500
+# The columns that tell a row of a scan from all others, and with them the split that reads it.
+PLACE = ("_file", "_bitmap", "_bit")
+LOCATION = (*PLACE, "_split")
+
+
+@contextmanager
+def as_scan(rows: DataFrame) -> Iterator[DataFrame]:
+    """`rows` themselves if they are rows of a Parquet table, and else a temporary copy that is one."""
+    try:
+        rows.select(rows.metadataColumn("_metadata")["row_index"])
+        scan = nullcontext(rows)
+    except AnalysisException:
+        scan = staged(rows, "scan")
+    with scan as table:
+        yield table
+
+
+def located(scan: DataFrame) -> DataFrame:
+    """The rows of a Parquet scan with their `LOCATION`."""
+    return scan.selectExpr(
+        "*",
+        "_metadata.file_path AS _file",
+        "_metadata.file_block_start AS _split",
+        "bitmap_bucket_number(_metadata.row_index + 1) AS _bitmap",
+        "bitmap_bit_position(_metadata.row_index + 1) AS _bit",
+    )
+
+
+def only_rows(scan: DataFrame, places: DataFrame) -> DataFrame:
+    """The rows of a scan whose `LOCATION` is among the `places`.
+
+    They reach the scan as one bit per row, by a broadcast if they fit. The chosen rows are shuffled
+    only if they are many and yet lie in so few splits that most cores would be idle.
+    """
+    cores, (size, splits, count) = scan.sparkSession.sparkContext.defaultParallelism, _measure(places)
+    chosen = _marked(located(scan), places, size).where("_is_chosen").select(*scan.columns)
+    return chosen.repartition(cores) if 2 * splits <= cores and count > ROWS_WORTH_SPREADING * splits else chosen
 
 
 def first_per_group_in_place(
@@ -25,43 +67,38 @@ def first_per_group_in_place(
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if spread and scan.rdd.getNumPartitions() < cores:
         return first_per_group(scan, keys, order)
-    located = _located(scan)
-    size, splits = _measure(located)
+    rows = located(scan)
+    size, splits, _ = _measure(rows)
     # A file with few row groups has empty splits, so those with rows are counted as well.
     if spread and 2 * splits <= cores:
         return first_per_group(scan, keys, order)
-    return _marked(located, keys, order, size).where("_is_first").select(*scan.columns)
+    return _marked(rows, _firsts(rows, keys, order), size).where("_is_chosen").select(*scan.columns)
 
 
 def all_but_first_in_place(scan: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The rows that `first_per_group_in_place` leaves."""
-    located = _located(scan)
-    return _marked(located, keys, order, _measure(located)[0]).where("NOT _is_first").select(*scan.columns)
+    rows = located(scan)
+    return _marked(rows, _firsts(rows, keys, order), _measure(rows)[0]).where("NOT _is_chosen").select(*scan.columns)
 
 
-def _located(scan: DataFrame) -> DataFrame:
-    return scan.selectExpr(
-        "*",
-        "_metadata.file_path AS _file",
-        "_metadata.file_block_start AS _split",
-        "bitmap_bucket_number(_metadata.row_index + 1) AS _bitmap",
-        "bitmap_bit_position(_metadata.row_index + 1) AS _bit",
-    )
+def _firsts(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """A row's place settles ties, so that a retried task picks the same one of several copies."""
+    return first_per_group(rows, keys, [*order, *PLACE])
 
 
-def _measure(located: DataFrame) -> tuple[int, int]:
-    """A bound on the bytes of all bitmaps with their keys, and the number of splits that have rows."""
+def _measure(places: DataFrame) -> tuple[int, int, int]:
+    """A bound on the bytes of all bitmaps with their keys, the number of splits that have rows, and that of rows."""
     size = F.expr("max(_bit) div 8 + octet_length(_file) + 64")
-    parts = aggregate(located, ["_file", "_split", "_bitmap"], size=size)
-    return tuple(parts.selectExpr("coalesce(sum(size), 0)", "count(DISTINCT _file, _split)").first())
+    parts = aggregate(places, ["_file", "_split", "_bitmap"], size=size, count=F.count("*"))
+    totals = parts.selectExpr("zeroifnull(sum(size))", "count(DISTINCT _file, _split)", "zeroifnull(sum(count))")
+    return tuple(totals.first())
 
 
-def _marked(located: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int) -> DataFrame:
-    # A row's place settles ties, so that a retried task picks the same one of several copies.
-    winners = first_per_group(located, keys, [*order, "_file", "_bitmap", "_bit"])
+def _marked(rows: DataFrame, places: DataFrame, size: int) -> DataFrame:
     used_part = F.expr("substring(bitmap_construct_agg(_bit), 1, max(_bit) div 8 + 1)")
-    bitmaps = aggregate(winners, ["_file", "_bitmap"], _bits=used_part)
+    bitmaps = aggregate(places, ["_file", "_bitmap"], _bits=used_part).toDF("_in_file", "_number", "_bits")
     bitmaps = F.broadcast(bitmaps) if size <= MAX_BROADCAST_BYTES else bitmaps
-    marked = located.join(bitmaps, ["_file", "_bitmap"], "left")
+    # Joined by a condition and not by names, the rows keep their metadata, and can be chosen among again.
+    marked = rows.join(bitmaps, F.expr("_file = _in_file AND _bitmap = _number"), "left")
     bit = F.expr("getbit(int(conv(hex(substring(_bits, _bit div 8 + 1, 1)), 16, 10)), _bit % 8)")
-    return marked.withColumn("_is_first", bit.eqNullSafe(1))
+    return marked.withColumn("_is_chosen", bit.eqNullSafe(1))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.groups import aggregate, sums
-from scorebook.tables import CORE_TABLES, MATCH_SOURCES
+from scorebook.tables import CORE_TABLES, MATCH_SOURCES, REJECTS
 from scorebook.warehouse.access import CoreTables
 from scorebook.warehouse.warehouse import Warehouse
 
@@ -26,8 +26,8 @@ def table_sizes(tables: CoreTables) -> DataFrame:
 
 
 def loaded_matches(warehouse: Warehouse) -> DataFrame:
-    """Each loaded match with its file and its numbers of roster rows, deliveries, runs and wickets."""
-    sources = warehouse.read(MATCH_SOURCES).select("match_id", "file_name", "file_id")
+    """Each loaded match with its file, its load and its numbers of roster rows, deliveries, runs and wickets."""
+    sources = warehouse.read_with_load_id(MATCH_SOURCES).select("match_id", "file_name", "file_id", "load_id")
     rostered = warehouse.match_players.join(warehouse.players, "player_id")
     rosters = aggregate(rostered, ["match_id"], roster_rows=F.count("*"))
     play = aggregate(
@@ -45,6 +45,15 @@ def loaded_matches(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def file_outcomes(warehouse: Warehouse) -> DataFrame:
+    """Each file name that loads have examined: how many of its versions they rejected, and what they took, if any."""
+    rejects = warehouse.read(REJECTS).where("innings_position = 0")
+    rejected = aggregate(rejects, ["file_name"], rejected_versions=F.count("*"))
+    loaded = loaded_matches(warehouse).select("file_name", "load_id", "roster_rows", "deliveries", "runs")
+    outcomes = loaded.join(rejected, "file_name", "full")
+    return outcomes.fillna(0, ["roster_rows", "deliveries", "runs", "rejected_versions"])
+
+
 def season_totals(tables: CoreTables, earlier: CoreTables) -> DataFrame:
     """Per season and gender: the matches, those that `earlier` lacks, and their deliveries, runs and roster rows."""
     rostered = tables.match_players.join(tables.players, "player_id", "left_semi")

@@ -1,29 +1,29 @@
 """Load match documents into a warehouse.
 
-A load parses each new file once into a staging table, and then writes all warehouse tables from
-that, side by side, as one all-or-nothing step. A file whose name is already loaded is skipped
-unread, so any load can be repeated. Bad files are recorded in `rejects` and stop nothing.
+A load chooses its files by name, parses each of them once into a staging table, and then writes all
+warehouse tables from that, side by side, as one all-or-nothing step. A file whose name is already
+loaded is skipped, so any load can be repeated. Bad files are recorded in `rejects` and stop nothing.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import astuple, dataclass
 from datetime import datetime, timezone
-from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.documents import flatten
 from scorebook.documents.parsing import loadable, parse_documents
-from scorebook.documents.validation import reject_rows
-from scorebook.operators.groups import first_per_group, join_groups
-from scorebook.operators.scans import first_per_group_in_place
+from scorebook.operators.groups import first_per_group
+from scorebook.operators.scans import PLACE, as_scan, first_per_group_in_place, located, only_rows
+from scorebook.plans.faults import new_rejects, newly_rejected_files
 from scorebook.sources.archives import latest_members, list_members, read_members, zip_files
-from scorebook.sources.folder import list_folder, read_listed
-from scorebook.sources.landings import first_files
+from scorebook.sources.folder import listed, pages_of, read_page
+from scorebook.sources.landings import LANDING_ORDER, first_files, is_document, newest_first, with_digest
 from scorebook.tables import (
     INNINGS,
     MATCH_PLAYERS,
@@ -31,25 +31,38 @@ from scorebook.tables import (
     MATCHES,
     OFFICIALS,
     PLAYERS,
+    REJECTED_FILES,
     REJECTS,
     REPLACED_MATCHES,
     Table,
 )
 from scorebook.warehouse.folder import escape_glob
-from scorebook.warehouse.lookup import look_up
 from scorebook.warehouse.plain import PlainTables
-from scorebook.warehouse.scratch import staged
+from scorebook.warehouse.scratch import staged, temporary_location, written
 from scorebook.warehouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 TRIAL_FILES = 10
-ALREADY_LOADED = "already_loaded"
 UNREADABLE_ARCHIVE = "unreadable_archive"
 
 # The two parts of monotonically_increasing_id: the task, and the row's place within it.
-_TASK = "shiftright(slot, 33)"
-_PLACE_IN_TASK = "(slot % shiftleft(1L, 33))"
+_PLACE_BITS = 33
+_TASK = f"shiftright(slot, {_PLACE_BITS})"
+_PLACE_IN_TASK = f"(slot % shiftleft(1L, {_PLACE_BITS}))"
+# What is counted while documents are staged, and the sizes from which the delivery ids are laid out.
+_COUNTS = {
+    "loadable": "count_if(reason IS NULL)",
+    "unloadable": "count(reason)",
+    "unreadable_archives": f"count_if(reason = '{UNREADABLE_ARCHIVE}')",
+    "faulty": "count_if(reason IS NOT NULL OR size(dropped_innings) > 0)",
+    "rostered": "sum(if(reason IS NULL, size(flatten(map_values(info.players))), 0))",
+}
+_SIZES = {
+    "tasks": f"max({_TASK}) + 1",
+    "files_per_task": f"max({_PLACE_IN_TASK}) + 1",
+    "ids_per_file": "max(deliveries)",
+}
 
 
 @dataclass(frozen=True)
@@ -79,9 +92,27 @@ def load_folder(
     spark: SparkSession, folder: str, location: str, *, limit: int | None = None, with_officials: bool = False
 ) -> LoadReport:
     """Load the top-level .json files of `folder` into the warehouse at `location`."""
-    warehouse, read = Warehouse(spark, location), partial(read_listed, location=folder)
-    documents = _parse_listed(list_folder(spark, folder), read, warehouse.read(MATCH_SOURCES), limit)
-    return store_documents(documents, warehouse, with_officials=with_officials)
+    with listed(spark, folder) as listing:
+        chosen = listing if limit is None else first_files(listing, limit)
+        return load_listed(chosen, folder, Warehouse(spark, location), with_officials=with_officials)
+
+
+def load_listed(listing: DataFrame, folder: str, warehouse: Warehouse, *, with_officials: bool = False) -> LoadReport:
+    """Load the listed files of a folder. Those whose name is loaded are not opened."""
+    warehouse.prepare()
+    seen, unloaded = listing.count(), 0
+    if not seen:
+        return LoadReport()
+
+    def parsed_pages() -> Iterator[DataFrame]:
+        nonlocal unloaded
+        known = warehouse.rows_for(MATCH_SOURCES, listing, seen)
+        for page in filter(len, pages_of(listing.join(known, "file_name", "left_anti"), seen)):
+            unloaded += len(page)
+            yield parse_documents(read_page(warehouse.spark, page, folder))
+
+    report = store_documents(parsed_pages(), warehouse, with_officials=with_officials)
+    return _reported(report, seen - unloaded, warehouse)
 
 
 def load_zip_file(spark: SparkSession, path: str, location: str, *, with_officials: bool = False) -> LoadReport:
@@ -116,80 +147,79 @@ def append_archives(archives: DataFrame, location: str, *, with_officials: bool
 
 
 def load_files(
-    files: DataFrame,
-    warehouse: Warehouse,
-    *,
-    limit: int | None = None,
-    with_officials: bool = False,
-    is_chunk: bool = False,
+    landings: DataFrame, warehouse: Warehouse, *, limit: int | None = None, with_officials: bool = False
 ) -> LoadReport:
-    """Load (file_id, file_name, landed_at, body) rows with distinct names.
+    """Load the latest of each document's (file_id, file_name, landed_at, body) rows.
 
     `limit` makes it a trial run of the first files by name, chosen before they are validated.
-    The `officials` table is filled only on request. A chunk is one of many small loads: it looks up
-    its own names and players instead of scanning all that are stored.
+    The `officials` table is filled only on request.
     """
-    if limit is not None:
-        files = first_files(files, limit)
-    known = look_up(warehouse, MATCH_SOURCES, ["file_name"], files) if is_chunk else warehouse.read(MATCH_SOURCES)
-    marked = files.join(known.selectExpr("file_name", "true AS is_known").distinct(), "file_name", "left")
-    return store_documents(parse_unknown(marked), warehouse, with_officials=with_officials, is_chunk=is_chunk)
 
+    def judge(places: DataFrame) -> DataFrame:
+        latest = first_per_group(places, ["file_name"], [*newest_first(), *PLACE])
+        known = warehouse.read(MATCH_SOURCES).selectExpr("file_name", "true AS is_known")
+        return latest.join(known, "file_name", "left")
 
-def parse_unknown(files: DataFrame) -> DataFrame:
-    """Parse the files, apart from those with `is_known` true."""
-    documents = parse_documents(files.withColumn("body", F.expr("if(is_known, NULL, body)")))
-    return documents.withColumn("reason", F.expr(f"if(is_known, '{ALREADY_LOADED}', reason)"))
+    chosen = landings if limit is None else first_files(landings, limit)
+    return load_landings(chosen, judge, warehouse, with_officials=with_officials)
 
 
-def store_documents(
-    documents: DataFrame, warehouse: Warehouse | PlainTables, *, with_officials: bool, is_chunk: bool = False
+def load_landings(
+    landings: DataFrame, judge: Callable[[DataFrame], DataFrame], warehouse: Warehouse, **options: bool
 ) -> LoadReport:
-    """Write parsed documents as one load.
+    """Store the landed documents that `judge` returns, apart from those to which it adds a true `is_known`.
 
-    With a column `is_revision` they are landings, whose names may repeat. The last loadable one of
-    each name is then stored, and where that column is true it replaces the match of its name.
+    It sees the landings without their bodies, and its choice is applied in the scan. So bodies are
+    parsed where they lie, and one that is skipped takes part in no join.
     """
-    warehouse.create_tables()
-    documents = documents.withColumns(
-        {
-            "match_id": flatten.match_id(),
-            "deliveries": flatten.delivery_count(),
-            "slot": F.monotonically_increasing_id(),
-        }
-    )
+    warehouse.prepare()
+    documents = landings.where(is_document())
+    with as_scan(documents) as scan, staged(judge(located(scan).drop("body")), "landings") as judged:
+        files = with_digest(only_rows(scan, judged.where("is_known IS NOT TRUE")))
+        report = store_documents([parse_documents(files)], warehouse, **options)
+        return _reported(report, judged.where("is_known").count(), warehouse)
+
 
-    def stored(table: Table, offered: DataFrame) -> DataFrame:
-        return look_up(warehouse, table, table.key, offered) if is_chunk else warehouse.read(table)
-
-    # Once they are staged, the slots can no longer change when a task is retried.
-    with staged(documents, "load") as parsed:
-        found, accepted, rows = _take_stock(parsed), loadable(parsed), {}
-        loaded, highest_id, spelling_order = found.loadable, warehouse.highest_innings_id(), ["file_name"]
-        if found.faulty:
-            rows[REJECTS] = new_rejects(parsed, stored(REJECTS, parsed))
-        if loaded and "is_revision" in parsed.columns:
-            spelling_order = ["landed_at", "file_id"]
-            accepted = first_per_group_in_place(accepted, ["file_name"], [*map(F.desc, spelling_order)], spread=False)
-            loaded, revisions = accepted.selectExpr("count(*)", "count_if(is_revision)").first()
-            if revisions:
-                rows[REPLACED_MATCHES] = accepted.where("is_revision").hint("rebalance")
+def store_documents(
+    parts: Iterable[DataFrame], warehouse: Warehouse | PlainTables, *, with_officials: bool, revise: bool = False
+) -> LoadReport:
+    """Write parsed documents, which may come in several parts, to a prepared warehouse as one load.
+
+    To `revise` they are landings, whose names may repeat or be loaded. The last loadable one of each
+    name is then stored, in place of the match of that name.
+    """
+    with temporary_location(warehouse.spark, "load") as scratch:
+        parsed, found = _stage(parts, f"{scratch}/documents")
+        loaded, highest_id, rows = found["loadable"], warehouse.highest_innings_id(), {}
+        if found["faulty"]:
+            faulty = parsed.where("reason IS NOT NULL OR size(dropped_innings) > 0")
+            rows[REJECTS] = new_rejects(faulty, warehouse.rows_for(REJECTS, faulty, found["faulty"]))
+            if found["unloadable"]:
+                earlier = warehouse.rows_for(REJECTED_FILES, faulty, found["faulty"])
+                latest = first_per_group(parsed, ["file_name"], newest_first()) if revise else parsed
+                rows[REJECTED_FILES] = newly_rejected_files(latest, earlier)
         if loaded:
-            known_players = stored(PLAYERS, flatten.roster_rows(loadable(parsed)))
-            rows[PLAYERS] = unseen_players(loadable(parsed), known_players, spelling_order)
+            accepted = loadable(parsed)
+            known_players = warehouse.rows_for(PLAYERS, flatten.roster_rows(accepted), found["rostered"])
+            rows[PLAYERS] = unseen_players(accepted, known_players, LANDING_ORDER if revise else ["file_name"])
+            if revise:
+                accepted = first_per_group_in_place(accepted, ["file_name"], newest_first(), spread=False)
+                stored = accepted.select("match_id").join(warehouse.read(MATCH_SOURCES), "match_id", "left_semi")
+                loaded, replaced = accepted.count(), written(stored.hint("rebalance"), f"{scratch}/replaced")
+                if not replaced.isEmpty():
+                    rows[REPLACED_MATCHES] = replaced
             # Each file gets a range of delivery ids of its own, which needs no sort and no shuffle.
-            file_number = f"{_TASK} * {found.files_per_task} + {_PLACE_IN_TASK}"
-            ids_before = F.expr(f"{highest_id} + ({file_number}) * {found.ids_per_file}")
+            file_number = f"{_TASK} * {found['files_per_task']} + {_PLACE_IN_TASK}"
+            ids_before = F.expr(f"{highest_id} + ({file_number}) * {found['ids_per_file']}")
             rows |= _match_tables(accepted.withColumn("ids_before", ids_before))
             if with_officials:
-                rows[OFFICIALS] = _new_officials(accepted, stored(OFFICIALS, accepted))
-            highest_id += found.tasks * found.files_per_task * found.ids_per_file
+                known_officials = warehouse.rows_for(OFFICIALS, accepted, loaded)
+                rows[OFFICIALS] = _new_officials(accepted, known_officials, rows.get(REPLACED_MATCHES))
+            highest_id += found["tasks"] * found["files_per_task"] * found["ids_per_file"]
         if rows:
             warehouse.append(stamped(rows), highest_innings_id=highest_id)
-
-    report = LoadReport(loaded, found.rejected, found.already_loaded, found.unreadable_archives)
-    log.info("%s: %s", warehouse.folder.uri, report)
-    return report
+    unreadable = found["unreadable_archives"]
+    return LoadReport(loaded, found["unloadable"] - unreadable, unreadable_archives=unreadable)
 
 
 def stamped(rows: dict[Table, DataFrame]) -> dict[Table, DataFrame]:
@@ -204,10 +234,10 @@ def unseen_players(documents: DataFrame, players: DataFrame, order: Sequence[str
     return offered.join(players, "player_id", "left_anti")
 
 
-def new_rejects(documents: DataFrame, rejects: DataFrame) -> DataFrame:
-    """A bad file is tried again by every load, as it may have been mended, but recorded only once."""
-    found = reject_rows(documents).where(f"reason <> '{ALREADY_LOADED}'").dropDuplicates(list(REJECTS.key))
-    return join_groups(found, rejects, REJECTS.key, "left_anti")
+def _reported(report: LoadReport, already_loaded: int, target: Warehouse | PlainTables) -> LoadReport:
+    report += LoadReport(already_loaded=already_loaded)
+    log.info("%s: %s", target.folder.uri, report)
+    return report
 
 
 def _load_members(
@@ -217,57 +247,56 @@ def _load_members(
     with_officials: bool,
     limit: int | None = None,
 ) -> LoadReport:
-    loaded = target.read(MATCHES if isinstance(target, PlainTables) else MATCH_SOURCES)
-    documents = _parse_listed(latest_members(members), partial(read_members, archives), loaded, limit)
+    """Unpack and store the latest members whose match is not loaded. Only names take part in that join."""
+    target.prepare()
+    loaded, latest = target.read(MATCHES if isinstance(target, PlainTables) else MATCH_SOURCES), latest_members(members)
+    named = (latest if limit is None else first_files(latest, limit)).withColumn("match_id", flatten.match_id())
+    already_loaded = named.join(loaded, "match_id", "left_semi").count()
     unreadable = members.where("entry_number = 0").selectExpr(
-        "concat(archive_id, '/', archive_name) AS file_name", "archive_id AS file_id"
+        "concat(archive_id, '/', archive_name) AS file_name",
+        "archive_id AS file_id",
+        "fetched_at AS landed_at",
+        f"'{UNREADABLE_ARCHIVE}' AS reason",
+        "array() AS dropped_innings",
+        "array(array()) AS breaches",
     )
-    documents = _with_unparsed(documents, unreadable, UNREADABLE_ARCHIVE)
-    return store_documents(documents, target, with_officials=with_officials)
+    documents = parse_documents(read_members(archives, named.join(loaded, "match_id", "left_anti")))
+    documents = documents.unionByName(unreadable, allowMissingColumns=True)
+    return _reported(store_documents([documents], target, with_officials=with_officials), already_loaded, target)
 
 
-def _parse_listed(
-    listing: DataFrame, read: Callable[[DataFrame], DataFrame], loaded: DataFrame, limit: int | None
-) -> DataFrame:
-    """Read and parse the listed files whose match is not `loaded`. Only names take part in that join."""
-    named = (listing if limit is None else first_files(listing, limit)).withColumn("match_id", flatten.match_id())
-    documents = parse_documents(read(named.join(loaded, "match_id", "left_anti")))
-    return _with_unparsed(documents, named.join(loaded, "match_id", "left_semi").select("file_name"), ALREADY_LOADED)
+def _stage(parts: Iterable[DataFrame], path: str) -> tuple[DataFrame | None, Counter]:
+    """Write the documents with their ids, and take stock of them on the way.
 
-
-def _with_unparsed(documents: DataFrame, files: DataFrame, reason: str) -> DataFrame:
-    verdict = {"reason": F.lit(reason), "dropped_innings": F.array(), "breaches": F.array(F.array())}
-    return documents.unionByName(files.withColumns(verdict), allowMissingColumns=True)
-
-
-def _take_stock(documents: DataFrame) -> Row:
-    """The counts for the report, and the sizes from which the delivery ids are laid out."""
-    return documents.selectExpr(
-        "count_if(reason IS NULL) AS loadable",
-        f"count_if(reason NOT IN ('{ALREADY_LOADED}', '{UNREADABLE_ARCHIVE}')) AS rejected",
-        f"count_if(reason = '{UNREADABLE_ARCHIVE}') AS unreadable_archives",
-        f"count_if(reason = '{ALREADY_LOADED}') AS already_loaded",
-        f"count_if(reason <> '{ALREADY_LOADED}' OR size(dropped_innings) > 0) AS faulty",
-        f"max({_TASK}) + 1 AS tasks",
-        f"max({_PLACE_IN_TASK}) + 1 AS files_per_task",
-        "max(deliveries) AS ids_per_file",
-    ).first()
+    Once they are written, the slots can no longer change when a task is retried.
+    """
+    documents, found = None, Counter()
+    for part in parts:
+        slot = F.monotonically_increasing_id() + (found["tasks"] << _PLACE_BITS)
+        ids = {"match_id": flatten.match_id(), "deliveries": flatten.delivery_count(), "slot": slot}
+        documents, stock = part.withColumns(ids), Observation()
+        measures = (F.expr(f"{measure} AS {name}") for name, measure in (_COUNTS | _SIZES).items())
+        documents.observe(stock, *measures).write.parquet(path, "append")
+        for name, value in stock.get.items():
+            found[name] = (sum if name in _COUNTS else max)([found[name], value or 0])
+    if documents is None:
+        return None, found
+    return documents.sparkSession.read.schema(documents.schema).parquet(escape_glob(path)), found
 
 
 def _match_tables(accepted: DataFrame) -> dict[Table, DataFrame]:
-    """The rows of the accepted documents. The small tables are rebalanced into files of a useful size."""
+    """The rows of the accepted documents. The rosters are rebalanced into files of a useful size."""
     deliveries = flatten.delivery_rows(accepted, "match_id", "ids_before")
     return {
         INNINGS: deliveries.withColumn("innings_id", F.expr("ids_before + delivery_number")),
-        MATCHES: flatten.match_rows(accepted, "match_id").hint("rebalance").sortWithinPartitions("date"),
+        MATCHES: flatten.match_rows(accepted, "match_id"),
         MATCH_PLAYERS: flatten.roster_rows(accepted, "match_id").hint("rebalance"),
-        MATCH_SOURCES: accepted.hint("rebalance"),
+        MATCH_SOURCES: accepted,
     }
 
 
-def _new_officials(accepted: DataFrame, officials: DataFrame) -> DataFrame:
+def _new_officials(accepted: DataFrame, officials: DataFrame, replaced: DataFrame | None) -> DataFrame:
     """Officials may have been extracted ahead of their match. Those of a revised match are replaced with it."""
-    if "is_revision" in accepted.columns:
-        officials = officials.join(accepted.where("is_revision"), "match_id", "left_anti")
-    duties = flatten.official_rows(accepted, "match_id")
-    return duties.join(officials, list(OFFICIALS.key), "left_anti").hint("rebalance")
+    if replaced is not None:
+        officials = officials.join(replaced, "match_id", "left_anti")
+    return flatten.official_rows(accepted, "match_id").join(officials, list(OFFICIALS.key), "left_anti")

@@ -15,17 +15,31 @@ from pyspark.sql import functions as F
 from scorebook.documents import flatten
 from scorebook.documents.landed import landed_files, loadable_documents
 from scorebook.documents.parsing import parse_documents
+from scorebook.documents.validation import inventories
 from scorebook.operators.groups import aggregate
 from scorebook.operators.scans import all_but_first_in_place, first_per_group_in_place
 from scorebook.plans import facts, quarantine, reloads, sample
 from scorebook.plans.contents import loaded_matches, table_sizes
 from scorebook.plans.end_to_end import load_and_report
-from scorebook.plans.load import TRIAL_FILES, load_archives, load_files, new_rejects, stamped, unseen_players
+from scorebook.plans.export import export_documents
+from scorebook.plans.faults import new_rejects
+from scorebook.plans.load import TRIAL_FILES, load_archives, load_files, stamped, unseen_players
 from scorebook.plans.revisions import apply_revisions
-from scorebook.sources.archives import ARCHIVE_MEMBERS, list_members, unpack
+from scorebook.sources.archives import list_members, unpack
 from scorebook.sources.export import DataFolder, open_tables
-from scorebook.sources.landings import is_document
-from scorebook.tables import INNINGS, MATCH_PLAYERS, MATCH_SOURCES, MATCHES, OFFICIALS, PLAYERS, REJECTS, Table
+from scorebook.sources.folder import read_folder
+from scorebook.sources.landings import LANDING_ORDER, is_document, with_digest
+from scorebook.tables import (
+    ARCHIVE_MEMBERS,
+    INNINGS,
+    MATCH_PLAYERS,
+    MATCH_SOURCES,
+    MATCHES,
+    OFFICIALS,
+    PLAYERS,
+    REJECTS,
+    Table,
+)
 from scorebook.warehouse.scratch import checkpointed, new_location
 from scorebook.warehouse.warehouse import Warehouse
 
@@ -33,7 +47,9 @@ LOAD_COLUMNS = ("file_name", "date", "team_1", "team_2", "roster_rows", "deliver
 
 
 def _warehouse(spark: SparkSession, location: str | None) -> Warehouse:
-    return Warehouse(spark, location or new_location(spark, "warehouse"))
+    warehouse = Warehouse(spark, location or new_location(spark, "warehouse"))
+    warehouse.finish_last_load()
+    return warehouse
 
 
 def _taken_over(data: DataFolder, location: str | None, *tables: Table) -> Warehouse:
@@ -64,7 +80,7 @@ def ingest_trial_run(
 ) -> DataFrame:
     """Load only the first few files to prove the set-up; one row per chosen file, loaded or not."""
     warehouse = _warehouse(spark, location)
-    load_files(landed_files(spark, data_dir), warehouse, limit=file_count)
+    load_files(DataFolder(spark, data_dir).landings, warehouse, limit=file_count)
     loaded = loaded_matches(warehouse).selectExpr("file_name", "true AS loaded", "roster_rows", "deliveries")
     rejected = warehouse.read(REJECTS).where("innings_position = 0")
     return loaded.union(rejected.selectExpr("file_name", "false", "0L", "0L"))
@@ -74,9 +90,8 @@ def ingest_into_stored_tables(spark: SparkSession, data_dir: str, location: str
     """Load the landed files into a copy of the stored tables, twice, and show how each table grew."""
     data = DataFolder(spark, data_dir)
     warehouse = _taken_over(data, location)
-    files = landed_files(spark, data_dir)
-    load_files(files, warehouse)
-    load_files(files, warehouse)
+    load_files(data.landings, warehouse)
+    load_files(data.landings, warehouse)
     before = table_sizes(data).selectExpr("table_name", "row_count AS rows_before")
     return before.join(table_sizes(warehouse), "table_name").selectExpr(
         "table_name", "rows_before", "row_count - rows_before AS rows_added", "row_count AS rows_after"
@@ -86,7 +101,7 @@ def ingest_into_stored_tables(spark: SparkSession, data_dir: str, location: str
 def ingest_with_breach_records(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the landed files; one row per failing field of each skipped file or innings, read from the warehouse."""
     warehouse = _warehouse(spark, location)
-    load_files(landed_files(spark, data_dir), warehouse)
+    load_files(DataFolder(spark, data_dir).landings, warehouse)
     loaded = warehouse.read(MATCH_SOURCES).select("file_name", "match_id")
     return warehouse.read(REJECTS).join(loaded, "file_name", "left").selectExpr(
         "file_name", "innings_position", "reason", "inline_outer(breaches)", "match_id IS NOT NULL AS file_loaded"
@@ -96,8 +111,8 @@ def ingest_with_breach_records(spark: SparkSession, data_dir: str, location: str
 def upsert_revised_matches(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Replay the landings in two loads, first versions and then revisions; one row per stored match."""
     warehouse, landings = _warehouse(spark, location), DataFolder(spark, data_dir).landings
-    for choose in (first_per_group_in_place, all_but_first_in_place):
-        apply_revisions(choose(landings, ["file_name"], ["landed_at", "file_id"]), warehouse)
+    apply_revisions(first_per_group_in_place(landings, ["file_name"], LANDING_ORDER, spread=False), warehouse)
+    apply_revisions(all_but_first_in_place(landings, ["file_name"], LANDING_ORDER), warehouse)
     return loaded_matches(warehouse).select(
         "file_name", "file_id", "venue", "outcome_winner", "roster_rows", "deliveries", "runs"
     )
@@ -136,7 +151,7 @@ def unpack_archives(spark: SparkSession, data_dir: str, location: str | None = N
 def reject_log(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write the `rejects` table alone: every file and innings that a load skips, with the reason."""
     warehouse = _warehouse(spark, location)
-    documents = parse_documents(landed_files(spark, data_dir))
+    documents = parse_documents(with_digest(landed_files(spark, data_dir)))
     warehouse.append(stamped({REJECTS: new_rejects(documents, warehouse.read(REJECTS))}))
     return warehouse.read(REJECTS).select("file_name", "innings_position", "reason")
 
@@ -200,6 +215,14 @@ def publish_delivery_facts(spark: SparkSession, data_dir: str, location: str | N
     )
 
 
+def export_match_documents(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Rebuild a JSON document for each stored match with deliveries; one row per file, counted by parsing it again."""
+    location = location or new_location(spark, "export")
+    export_documents(open_tables(spark, data_dir), location)
+    counted = read_folder(spark, location, lambda files: inventories(parse_documents(files)))
+    return counted.withColumn("file_name", F.expr("url_decode(replace(file_name, '+', '%2B'))"))
+
+
 def sample_matches(
     spark: SparkSession, data_dir: str, location: str | None = None, share: float = 0.1, seed: int = 0
 ) -> DataFrame:

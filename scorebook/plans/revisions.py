@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from scorebook.plans.load import LoadReport, parse_unknown, store_documents
-from scorebook.sources.landings import is_document
+from scorebook.plans.load import LoadReport, load_landings
 from scorebook.tables import MATCH_SOURCES
 from scorebook.warehouse.warehouse import Warehouse
 
@@ -13,20 +12,17 @@ from scorebook.warehouse.warehouse import Warehouse
 def apply_revisions(landings: DataFrame, warehouse: Warehouse, *, with_officials: bool = False) -> LoadReport:
     """Store the last loadable landing of each name, in place of whatever an earlier one stored.
 
-    A revised match keeps its id, and its old rows vanish from all tables at the moment the new
-    ones appear. A broken revision is recorded and leaves the last good one in place. Landings no
+    A revised match keeps its id, and the load that adds its new rows takes the old ones out of all
+    tables. A broken revision is recorded and leaves the last good one in place. Landings no
     newer than the stored one are skipped, so loads may be repeated.
 
     Landings are parsed where they lie and compete by name and time alone. Unseen players and rejects
     are taken from all of them, so the tables do not depend on how the landings are cut into loads.
     """
-    stored = warehouse.read(MATCH_SOURCES).selectExpr("file_name", "struct(landed_at, file_id) AS stored_version")
-    compared = landings.where(is_document()).join(stored, "file_name", "left")
-    documents = parse_unknown(
-        compared.selectExpr(
-            *landings.columns,
-            "struct(landed_at, file_id) <= stored_version AS is_known",
-            "stored_version IS NOT NULL AS is_revision",
-        )
-    )
-    return store_documents(documents, warehouse, with_officials=with_officials)
+
+    def judge(places: DataFrame) -> DataFrame:
+        stored = warehouse.read(MATCH_SOURCES).selectExpr("file_name", "struct(landed_at, file_id) AS stored_version")
+        compared = places.join(stored, "file_name", "left")
+        return compared.selectExpr(*places.columns, "struct(landed_at, file_id) <= stored_version AS is_known")
+
+    return load_landings(landings, judge, warehouse, with_officials=with_officials, revise=True)

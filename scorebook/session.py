@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     # Ball-by-ball data packs some twenty times, so few bytes can still be a task's worth of work.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # With no cached listings, the views of a warehouse can use its buckets and still see other sessions' loads.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,21 +1,18 @@
 """Unpack ZIP archives in Spark tasks, in memory, so that no unpacked file is left anywhere.
 
-Archives come as rows that hold their bytes in `content`, or as the rows of `zip_files`. Their files
-are numbered from 1 by their place among all entries. An archive counts only if every entry unpacks
-with the right checksum, so a first pass verifies and lists the entries. Only names leave that pass,
-and the second unpacks just the entries that were chosen by them.
+Archives come as rows that hold their bytes in `content`, or as the rows of `zip_files`, which may be
+of any size and are read through `scorebook.sources.entries`. Their files are numbered from 1 by their
+place among all entries. An archive counts only if every entry unpacks with the right checksum, so a
+first pass verifies and lists the entries. Only names leave that pass, and the second unpacks just the
+entries that were chosen by them.
 """
 
 from __future__ import annotations
 
 import io
-import lzma
-import struct
 import sys
 import zipfile
-import zlib
-from collections.abc import Iterable, Iterator
-from typing import BinaryIO
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -23,66 +20,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.operators.groups import aggregate, first_per_group
-from scorebook.sources.folder import open_file_system
-from scorebook.sources.landings import is_document
-from scorebook.tables import Table
-from scorebook.warehouse.scratch import checkpointed
+from scorebook.sources.entries import (
+    ARCHIVE_COLUMNS,
+    BUFFER_BYTES,
+    MEMBER_COLUMNS,
+    damage_as_bad_zip,
+    in_batches,
+    list_entries,
+    read_entries,
+)
+from scorebook.sources.landings import as_files, is_document
+from scorebook.tables import ARCHIVE_MEMBERS, Table
+from scorebook.warehouse.scratch import new_location, written
 
 # Tasks receive this module's functions whole, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Members leave a task in batches of about this size, however far an archive expands.
-BATCH_BYTES = 16 << 20
-# A ZIP file is shared out among tasks in slices of at least this many packed bytes.
-SLICE_BYTES = 1 << 20
-
-ARCHIVE_MEMBERS = Table(
-    "archive_members",
-    {
-        "archive_id": "bigint",
-        "archive_name": "string",
-        "fetched_at": "timestamp",
-        "entry_number": "int",
-        "member_name": "string",
-        "content": "binary",
-    },
-    key=("archive_id", "entry_number"),
-)
-
-Member = tuple[int, str, bytes]
-
-_ARCHIVE_COLUMNS = ["archive_id", "archive_name", "fetched_at"]
-# Damage surfaces as any of these, depending on the codec and on where it lies.
-_DAMAGE = (
-    zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OverflowError, RuntimeError, ValueError
-)
+_MEMBER_NAMES = Table("member_names", {name: ARCHIVE_MEMBERS.columns[name] for name in MEMBER_COLUMNS})
 
 
 def zip_files(spark: SparkSession, location: str, pattern: str = "*.zip") -> DataFrame:
-    """The non-empty archives at a path, folder or glob, as one row for each slice of their entries.
-
-    Tasks seek to their own slice, so a single archive of any size keeps all cores busy.
-    """
-    archives = spark.read.load(str(location), format="binaryFile", pathGlobFilter=pattern).selectExpr(
+    """The non-empty archives at a path, folder or glob, each as a row with its `path`."""
+    return spark.read.load(str(location), format="binaryFile", pathGlobFilter=pattern).selectExpr(
         "xxhash64(path) AS archive_id",
         "substring_index(path, '/', -1) AS archive_name",
         "modificationTime AS fetched_at",
         "path",
-        f"least(ceil(length / {SLICE_BYTES}), {2 * spark.sparkContext.defaultParallelism}) AS slices",
     )
-    return archives.selectExpr("*", "explode(sequence(0, slices - 1)) AS slice")
 
 
 def list_members(archives: DataFrame) -> DataFrame:
     """The files of the archives, without content. An unreadable archive gives one nameless row, numbered 0."""
-    parts = _parts(archives)
-    described = parts.select(*_ARCHIVE_COLUMNS, "slice").schema.toDDL()
-    verified = _spread(parts, archives).mapInArrow(_verify, f"{described}, entry_number int, member_name string")
-    listing = checkpointed(verified)
-    unreadable = listing.where("entry_number = 0").withColumn("slice", F.lit(0)).distinct()
     if "path" in archives.columns:
-        return listing.join(unreadable, "archive_id", "left_anti").unionByName(unreadable)
-    return listing
+        return list_entries(archives)
+    listing = _map_archives(archives.select(*ARCHIVE_COLUMNS, "content"), archives, _verified_names, _MEMBER_NAMES)
+    return written(listing, new_location(archives.sparkSession, "members"))
 
 
 def latest_members(members: DataFrame) -> DataFrame:
@@ -101,111 +73,48 @@ def unpack(archives: DataFrame, members: DataFrame | None = None) -> DataFrame:
 
 def read_members(archives: DataFrame, members: DataFrame) -> DataFrame:
     """The given members of readable archives as files to load. `file_id` is the archive's id."""
-    return _contents(archives, members).selectExpr(
-        "archive_id AS file_id",
-        "member_name AS file_name",
-        "fetched_at AS landed_at",
-        "try_validate_utf8(string(content)) AS body",
-    )
+    names = {"archive_id": "file_id", "member_name": "file_name", "fetched_at": "landed_at"}
+    return as_files(_contents(archives, members).withColumnsRenamed(names))
 
 
 def _contents(archives: DataFrame, members: DataFrame) -> DataFrame:
-    wanted = aggregate(members, ["archive_id", "slice"], wanted=F.collect_set("entry_number"))
-    parts = _spread(_parts(archives).join(wanted, ["archive_id", "slice"]), archives)
-    return parts.mapInArrow(_unpack_wanted, ARCHIVE_MEMBERS.ddl)
+    if "path" in archives.columns:
+        return read_entries(members)
+    wanted = aggregate(members, ["archive_id"], wanted=F.collect_set("entry_number"))
+    chosen = archives.select(*ARCHIVE_COLUMNS, "content").join(wanted, "archive_id")
+    return _map_archives(chosen, archives, _wanted_members, ARCHIVE_MEMBERS)
 
 
-def _parts(archives: DataFrame) -> DataFrame:
-    if "path" in archives.columns:
-        return archives
-    return archives.selectExpr(*_ARCHIVE_COLUMNS, "content", "1L AS slices", "0L AS slice")
-
-
-def _spread(parts: DataFrame, archives: DataFrame) -> DataFrame:
-    """Few rows can stand for much work, so the number of tasks is fixed here. Large tables stay as they are."""
-    cores, splits = archives.sparkSession.sparkContext.defaultParallelism, archives.rdd.getNumPartitions()
-    return parts.repartition(max(cores, splits)) if "path" in archives.columns or splits < cores else parts
-
-
-def _open(batch: pa.RecordBatch, row: int) -> BinaryIO:
-    if "content" in batch.schema.names:
-        return io.BytesIO(batch["content"][row].as_py())
-    files, path = open_file_system(batch["path"][row].as_py())
-    if batch["slices"][row].as_py() > 1:
-        return io.BufferedReader(files.open_input_file(path), SLICE_BYTES)
-    with files.open_input_file(path) as whole:
-        return io.BytesIO(whole.read())
-
-
-def _verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in range(len(batch)):
-            with _open(batch, row) as stream:
-                names = _verified_names(stream, batch["slice"][row].as_py(), batch["slices"][row].as_py())
-            names = {0: None} if names is None else names
-            yield (
-                batch.select([*_ARCHIVE_COLUMNS, "slice"])
-                .take(pa.repeat(row, len(names)))
-                .append_column("entry_number", pa.array(names.keys(), pa.int32()))
-                .append_column("member_name", pa.array(names.values(), pa.string()))
-            )
-
-
-def _verified_names(stream: BinaryIO, part: int, parts: int) -> dict[int, str] | None:
-    """The files in a slice of the entries, or None if one fails its checksum. An I/O failure raises, for a retry."""
+def _map_archives(rows: DataFrame, source: DataFrame, work: Callable[[dict], Iterable], result: Table) -> DataFrame:
+    """The members that `work` finds in each row. A `source` of few splits can hold much work, and is shared out."""
+    schema, cores = result.arrow_schema, rows.sparkSession.sparkContext.defaultParallelism
+
+    def members(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for place in range(len(batch)):
+                (row,) = batch.slice(place, 1).to_pylist()
+                yield from ({name: row[name] for name in ARCHIVE_COLUMNS} | member for member in work(row))
+
+    shared_out = rows.repartition(cores) if source.rdd.getNumPartitions() < cores else rows
+    return shared_out.mapInArrow(lambda batches: in_batches(members(batches), schema), result.ddl)
+
+
+def _verified_names(row: dict) -> list[dict]:
     try:
-        size = stream.seek(0, io.SEEK_END)
-        archive = zipfile.ZipFile(stream)
-        numbered = list(enumerate(archive.infolist(), start=1))
-        entries = numbered[len(numbered) * part // parts : len(numbered) * (part + 1) // parts]
-        for _, entry in entries:
-            if not 0 <= entry.header_offset < size:
-                return None
-            with archive.open(entry) as member:
-                while member.read(BATCH_BYTES):
-                    pass
-    except _DAMAGE:
-        return None
-    except OSError as error:
-        # Unlike the other codecs, bzip2 has no error type of its own.
-        if "Invalid data stream" not in str(error):
-            raise
-        return None
-    return {number: entry.filename for number, entry in entries if not entry.filename.endswith("/")}
-
-
-def _unpack_wanted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def members(batch: pa.RecordBatch, row: int) -> Iterator[Member]:
-        with _open(batch, row) as stream:
-            archive = zipfile.ZipFile(stream)
-            for number in sorted(batch["wanted"][row].as_py()):
-                entry = archive.infolist()[number - 1]
-                yield number, entry.filename, archive.read(entry)
-
-    for batch in batches:
-        yield from _member_batches(batch, (members(batch, row) for row in range(len(batch))))
-
-
-def _member_batches(archives: pa.RecordBatch, members_by_row: Iterable[Iterable[Member]]) -> Iterator[pa.RecordBatch]:
-    """The members of each row of `archives`, in batches of bounded size."""
-
-    def to_batch(members: list[tuple]) -> pa.RecordBatch:
-        rows, numbers, names, contents = zip(*members)
-        return (
-            archives.select(_ARCHIVE_COLUMNS)
-            .take(list(rows))
-            .append_column("entry_number", pa.array(numbers, pa.int32()))
-            .append_column("member_name", pa.array(names, pa.string()))
-            .append_column("content", pa.array(contents, pa.binary()))
-        )
-
-    waiting, size = [], 0
-    for row, members in enumerate(members_by_row):
-        for number, name, content in members:
-            waiting.append((row, number, name, content))
-            size += len(content or b"")
-            if size >= BATCH_BYTES:
-                yield to_batch(waiting)
-                waiting, size = [], 0
-    if waiting:
-        yield to_batch(waiting)
+        with damage_as_bad_zip():
+            archive = zipfile.ZipFile(io.BytesIO(row["content"]))
+            for entry in archive.infolist():
+                with archive.open(entry) as member:
+                    while member.read(BUFFER_BYTES):
+                        pass
+    except zipfile.BadZipFile:
+        return [{"entry_number": 0}]
+    names = enumerate(archive.namelist(), start=1)
+    return [{"entry_number": number, "member_name": name} for number, name in names if not name.endswith("/")]
+
+
+def _wanted_members(row: dict) -> Iterator[dict]:
+    archive = zipfile.ZipFile(io.BytesIO(row["content"]))
+    for number in sorted(row["wanted"]):
+        entry = archive.infolist()[number - 1]
+        yield {"entry_number": number, "member_name": entry.filename, "content": archive.read(entry)}

@@ -1,119 +1,150 @@
-"""Read the top-level .json files of a folder, each one whole, as a table or as a stream."""
+"""List and read the top-level .json files of a folder, a page of names at a time.
+
+Given a folder, Spark's own scan would hold the status of every file at once. Here the listing is
+written to a table while it is being read, jobs choose from that table by joins, and each page of the
+chosen names becomes one scan. So no process holds more than a page, however large the folder is.
+"""
 
 from __future__ import annotations
 
+import itertools
+import os
 import re
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.tables import LANDINGS
-from scorebook.warehouse.folder import Folder, escape_glob
-from scorebook.warehouse.scratch import checkpointed
+from scorebook.sources.landings import as_files
+from scorebook.tables import Table
+from scorebook.warehouse.folder import LITERAL_PATHS, Folder, escape_glob
+from scorebook.warehouse.scratch import new_location, temporary_location
 
 # Tasks receive this module's functions whole, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BYTES_PER_TASK = 128 << 20
-LISTED_PER_BATCH = 10_000
+FILES_PER_PAGE = 100_000
+
+# A file's name, time and size together stand for one version of it.
+LISTING = Table("listing", {"file_name": "string", "landed_at": "timestamp", "size": "bigint"}, key=("file_name",))
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# A recursive lookup stops Spark from taking a subfolder like year=2019 for a partition.
-_SCAN_OPTIONS = {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
-_SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
 # Spark takes the first kind for hidden files, and Hadoop cannot open the second.
 _UNSCANNABLE_NAME = "^[._]|:"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def read_folder(spark: SparkSession, location: str) -> DataFrame:
-    """Every document in the folder. The body of a file that is not UTF-8 is null."""
-    return read_listed(list_folder(spark, location), location)
-
-
-def list_folder(spark: SparkSession, location: str) -> DataFrame:
-    """(file_name, landed_at, size) of every document.
-
-    The top level is listed once, by an executor, into shared storage. A listing that fails is an error.
+@contextmanager
+def listed(spark: SparkSession, location: str) -> Iterator[DataFrame]:
+    """The `LISTING` of the folder's documents, in a temporary table. A folder that cannot be listed is an error."""
+    entries = _entries(Folder(spark, location))
+    with temporary_location(spark, "listing") as path:
+        table = Folder(spark, path)
+        for number in itertools.count():
+            page = [dict(zip(LISTING.columns, entry)) for entry in itertools.islice(entries, FILES_PER_PAGE)]
+            table.create_parquet(f"page-{number}.parquet", pa.Table.from_pylist(page, LISTING.arrow_schema))
+            if len(page) < FILES_PER_PAGE:
+                break
+        yield spark.read.schema(LISTING.ddl).parquet(escape_glob(path))
+
+
+def pages_of(listing: DataFrame, most_files: int) -> Iterator[pa.Table]:
+    """The rows of a listing, of which there are `most_files` at most, one page after the other."""
+    listing, spark = LISTING.conform(listing), listing.sparkSession
+    if most_files <= FILES_PER_PAGE:
+        yield listing.toArrow()
+        return
+    with temporary_location(spark, "pages") as path:
+        listing.hint("rebalance").write.option("maxRecordsPerFile", FILES_PER_PAGE).parquet(path)
+        for name in Folder(spark, path).names("*.parquet"):
+            yield spark.read.schema(LISTING.ddl).parquet(f"{escape_glob(path)}/{name}").toArrow()
+
+
+def read_page(spark: SparkSession, page: pa.Table, location: str) -> DataFrame:
+    """The documents on a page of the listing, each one whole. A file that has gone since is left out.
+
+    Spark reads them in the JVM. Only those that it cannot open, such as _1.json or a:b.json, go through Python.
     """
-    return checkpointed(_list_documents(spark, location))
-
+    folder, filled = Folder(spark, location), page.filter(pc.field("size") > 0)
+    names = [name for name in filled["file_name"].to_pylist() if not re.search(_UNSCANNABLE_NAME, name)]
+    try:
+        contents = _scan(spark, folder, names)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        names = list(filter(folder.exists, names))
+        contents = _scan(spark, folder, names)
+    if len(names) < len(filled):
+        others = spark.createDataFrame(filled.filter(~pc.field("file_name").isin(pa.array(names, pa.string()))))
+        contents = contents.unionByName(_read_in_python(others, folder.uri))
+    if len(filled) < len(page):
+        empty = spark.createDataFrame(page.filter(pc.field("size") == 0))
+        contents = contents.unionByName(empty.selectExpr("file_name", "landed_at", "X'' AS content").coalesce(1))
+    return as_files(contents.withColumn("file_id", F.lit(None)))
+
+
+def read_folder(
+    spark: SparkSession, location: str, work: Callable[[DataFrame], DataFrame], only: str | None = None
+) -> DataFrame:
+    """What `work` makes of the folder's documents, page by page, or of the `only` one of that name."""
+    path = new_location(spark, "documents")
+    with listed(spark, location) as listing:
+        chosen = listing if only is None else listing.where(F.col("file_name") == only)
+        for page in pages_of(chosen, chosen.count()):
+            results = work(read_page(spark, page, location))
+            results.write.parquet(path, "append")
+    return spark.read.schema(results.schema).parquet(escape_glob(path))
 
-def read_listed(listing: DataFrame, location: str) -> DataFrame:
-    """The documents of a listing. Files that a later filter rules out are never opened."""
-    spark = listing.sparkSession
-    uri = Folder(spark, location).uri
 
-    @F.arrow_udf("binary")
-    def content_of(names: pa.Array) -> pa.Array:
-        files, root = open_file_system(uri)
-
-        def read(name: str) -> bytes:
-            with files.open_input_file(f"{root}/{name}") as stream:
-                return stream.read()
+def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path for a Hadoop URI, for use in Python tasks."""
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))
 
-        return pa.array(map(read, names.to_pylist()), pa.binary())
 
-    size = listing.select(F.sum("size")).first()[0] or 0
-    tasks = max(size // BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
-    return _as_files(listing.repartition(tasks, "file_name").withColumn("content", content_of("file_name")))
+def _entries(folder: Folder) -> Iterator[tuple[str, int, int]]:
+    """The name, time in microseconds and size of each document, through the file system's own cursor."""
+    if not folder.uri.startswith("file:"):
+        yield from (entry for entry in folder.files() if entry[0].endswith(".json"))
+        return
+    # For a mounted folder Hadoop has no cursor and would fetch all entries at once.
+    with os.scandir(folder.uri.removeprefix("file:")) as cursor:
+        for entry in cursor:
+            if entry.name.endswith(".json") and entry.is_file():
+                try:
+                    status = entry.stat()
+                except FileNotFoundError:
+                    continue
+                yield entry.name, status.st_mtime_ns // 1000, status.st_size
 
 
-def stream_folder(spark: SparkSession, location: str, files_per_batch: int) -> DataFrame:
-    """The folder's documents as a stream, apart from those that `list_overlooked` names."""
+def _scan(spark: SparkSession, folder: Folder, names: Sequence[str]) -> DataFrame:
     if spark.conf.get(_LISTING_TASKS, None) is None:
-        # Otherwise every batch starts a task for each of its files, just to look up the file's size.
+        # Otherwise a scan starts a task for each of its files, just to look up the file's size.
         spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    uri = Folder(spark, location).uri
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    # By default a stream ignores files that are a week older than the newest, as copied ones may be.
-    reader = reader.options(**_SCAN_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _top_level(reader.load(escape_glob(uri)), uri)
-
+    scan = spark.read.load([*map(folder.path, names)], "binaryFile", ignoreMissingFiles=True, **LITERAL_PATHS)
+    return scan.selectExpr("substring_index(path, '/', -1) AS file_name", "modificationTime AS landed_at", "content")
 
-def list_overlooked(spark: SparkSession, location: str) -> DataFrame:
-    """The listing of the documents that Spark's scans cannot read: empty ones, and names like _1.json or a:b.json."""
-    return _list_documents(spark, location).where(f"size = 0 OR file_name RLIKE '{_UNSCANNABLE_NAME}'")
 
+def _read_in_python(listing: DataFrame, uri: str) -> DataFrame:
+    @F.arrow_udf("binary")
+    def content_of(names: pa.Array) -> pa.Array:
+        files, root = open_file_system(uri)
 
-def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a Hadoop URI, for use in Python tasks."""
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))
-
+        def read(name: str) -> bytes | None:
+            try:
+                with files.open_input_file(f"{root}/{name}") as stream:
+                    return stream.read()
+            except FileNotFoundError:
+                return None
 
-def _list_documents(spark: SparkSession, location: str) -> DataFrame:
-    uri = Folder(spark, location).uri
-    schema = pa.schema({"file_name": pa.string(), "landed_at": pa.timestamp("us", "UTC"), "size": pa.int64()})
+        return pa.array(map(read, names.to_pylist()), pa.binary())
 
-    def list_batches(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = open_file_system(uri)
-        entries = files.get_file_info(fs.FileSelector(root))
-        for start in range(0, len(entries), LISTED_PER_BATCH):
-            found = [
-                {"file_name": entry.base_name, "landed_at": entry.mtime, "size": entry.size}
-                for entry in entries[start : start + LISTED_PER_BATCH]
-                if entry.is_file and entry.base_name.endswith(".json")
-            ]
-            yield pa.RecordBatch.from_pylist(found, schema)
-
-    one_task = spark.range(1, numPartitions=1)
-    return one_task.mapInArrow(list_batches, "file_name string, landed_at timestamp, size bigint")
-
-
-def _top_level(scan: DataFrame, uri: str) -> DataFrame:
-    """Filters on `_metadata` are applied to the listing, so files that fail them are never opened."""
-    depth = re.sub(_SCHEME_AND_HOST, "", uri).count("/") + 1
-    is_top_level = f"regexp_count(regexp_replace(_metadata.file_path, '{_SCHEME_AND_HOST}', ''), '/') = {depth}"
-    file_name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
-    named = scan.where(is_top_level).selectExpr(file_name, "modificationTime AS landed_at", "content")
-    return _as_files(named.where(f"file_name NOT RLIKE '{_UNSCANNABLE_NAME}'"))
-
-
-def _as_files(contents: DataFrame) -> DataFrame:
-    return LANDINGS.conform(contents.selectExpr("*", "NULL AS file_id", "try_validate_utf8(string(content)) AS body"))
+    content = content_of.asNondeterministic()("file_name").alias("content")
+    return listing.select("file_name", "landed_at", content).where("content IS NOT NULL")

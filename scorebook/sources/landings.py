@@ -7,15 +7,33 @@ from pyspark.sql import functions as F
 
 from scorebook.operators.scans import first_per_group_in_place
 
+LANDING_ORDER = ("landed_at", "file_id")
+
+
+def newest_first() -> list[Column]:
+    return [F.desc(name) for name in LANDING_ORDER]
+
 
 def is_document(name: str = "file_name") -> Column:
     """The path in column `name` is that of a match document: a top-level file ending in .json."""
     return F.expr(f"endswith({name}, '.json') AND NOT contains({name}, '/')")
 
 
-def latest_landings(landings: DataFrame) -> DataFrame:
+def with_digest(files: DataFrame, content: str = "body") -> DataFrame:
+    """Add `body_sha256`, which tells the versions of a file apart. A null body counts as an empty one."""
+    return files.withColumn("body_sha256", F.expr(f"sha2(coalesce(binary({content}), X''), 256)"))
+
+
+def as_files(contents: DataFrame) -> DataFrame:
+    """Turn the bytes in `content` into a `body`, which is null unless they are UTF-8, and their digest."""
+    body = "try_validate_utf8(string(content)) AS body"
+    digested = with_digest(contents, "content")
+    return digested.selectExpr("bigint(file_id) AS file_id", "file_name", "landed_at", "body_sha256", body)
+
+
+def latest_landings(landings: DataFrame, spread: bool = True) -> DataFrame:
     """The latest landing of each name in a Parquet table of landings."""
-    return first_per_group_in_place(landings, ["file_name"], [F.desc("landed_at"), F.desc("file_id")])
+    return first_per_group_in_place(landings, ["file_name"], newest_first(), spread)
 
 
 def current_files(landings: DataFrame) -> DataFrame:
@@ -28,6 +46,6 @@ def first_files(files: DataFrame, count: int) -> DataFrame:
 
     The last chosen name becomes a plain filter, which lets the scan skip the other files unread.
     """
-    names = files.select("file_name").where(is_document())
+    names = files.select("file_name").where(is_document()).distinct()
     last_name = names.orderBy("file_name").limit(count).agg(F.max("file_name")).first()[0]
     return files.where(F.col("file_name") <= F.lit(last_name))

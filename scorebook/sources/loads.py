@@ -1,80 +1,33 @@
-"""Follow a warehouse table as a Parquet file stream of the rows that its complete loads add."""
+"""Follow a warehouse table as a Parquet file stream of the rows that its loads add."""
 
 from __future__ import annotations
 
-import time
-
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.sources.folder import open_file_system
 from scorebook.tables import REPLACED_MATCHES, Table
 from scorebook.warehouse.folder import escape_glob
-from scorebook.warehouse.store import MARKER
 from scorebook.warehouse.warehouse import Warehouse
 
 REVISED = "a load has replaced matches, which a stream cannot take back; start again from a compact copy"
-# A live stream fails if a load that it has met stays undecided for this long. It can be restarted.
-LONGEST_WAIT_SECONDS = 24 * 3600
 
 
-def stream_loaded_rows(warehouse: Warehouse, table: Table, live: bool = False) -> DataFrame:
-    """The rows of the loads that are complete now or, if `live`, of all later ones too.
+def stream_loaded_rows(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The rows of all loads, present and future. Only complete ones reach a table's folder, so nothing waits.
 
-    A live stream also meets the files of a load that is under way, and then waits for its outcome.
     A table without load records is followed file by file. A load that revises matches is an error.
     """
-    reader, path = warehouse.spark.readStream, escape_glob(warehouse.folder.path(table.name))
     if warehouse.is_plain(table):
-        return reader.schema(table.ddl).parquet(path).select(*table.columns)
-    if not warehouse.read_with_load_id(REPLACED_MATCHES).isEmpty():
+        path = escape_glob(warehouse.folder.path(table.name))
+        return warehouse.spark.readStream.schema(table.ddl).parquet(path).select(*table.columns)
+    if warehouse.folder.exists(REPLACED_MATCHES.name):
         raise ValueError(REVISED)
 
-    numbers = "*" if live else _numbers_up_to(warehouse.last_load().get("load_id", 0))
-    rows = reader.schema(table.ddl).parquet(f"{path}/load_id={numbers}")
-    load_id = F.expr("bigint(substring_index(substring_index(_metadata.file_path, '=', -1), '/', 1))")
-    counts = _completes(warehouse.folder.uri, load_id) if live else ~load_id.isin(warehouse.pending_loads())
-    return rows.where(counts)
-
-
-def _numbers_up_to(last: int) -> str:
-    """A short glob for the decimal numbers from 0 to `last`."""
-    digits = str(last)
-    shorter = ["?" * length for length in range(1, len(digits))]
-    smaller = [
-        f"{digits[:place]}[0-{int(digit) - 1}]{'?' * (len(digits) - place - 1)}"
-        for place, digit in enumerate(digits)
-        if digit != "0"
-    ]
-    return f"{{{','.join([*shorter, *smaller, digits])}}}"
-
-
-def _completes(uri: str, load_id: Column) -> Column:
-    """Whether a row's load counts. A load has broken off for good once a later one has started."""
-    marker, replaced, revised, patience = MARKER, REPLACED_MATCHES.name, REVISED, LONGEST_WAIT_SECONDS
-
-    def outcome(number: int) -> bool:
-        files, root = open_file_system(uri)
-
-        def exists(*names: str) -> bool:
-            return any(files.get_file_info(f"{root}/{name}").type != fs.FileType.NotFound for name in names)
-
-        for _ in range(patience):
-            overtaken = exists(marker.format(number + 1, "pending"), marker.format(number + 1, "json"))
-            if exists(marker.format(number, "json")):
-                if exists(f"{replaced}/load_id={number}"):
-                    raise ValueError(revised)
-                return True
-            if overtaken:
-                return False
-            time.sleep(1)
-        raise TimeoutError(f"load {number} of {uri} has neither completed nor been followed by another")
-
-    @F.arrow_udf("boolean")
-    def completes(numbers: pa.Array) -> pa.Array:
-        return pc.is_in(numbers, pa.array(filter(outcome, pc.unique(numbers).to_pylist()), pa.int64()))
+    def follow(name: str) -> DataFrame:
+        pattern = f"{escape_glob(warehouse.folder.path(name))}/load_id=*"
+        return warehouse.spark.readStream.schema(table.ddl).parquet(pattern, recursiveFileLookup=True)
 
-    return completes.asNondeterministic()(load_id)
+    # A revision publishes its list of matches first, so the batch that would see its rows fails on that list.
+    # Spark moves no other filter past a condition on the partition id.
+    alarm = F.assert_true(F.spark_partition_id() < 0, REVISED).isNotNull()
+    return follow(table.name).union(follow(REPLACED_MATCHES.name).where(alarm))

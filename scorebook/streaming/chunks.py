@@ -6,17 +6,14 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scorebook.plans.load import LoadReport, load_files
-from scorebook.sources.folder import list_overlooked, read_listed, stream_folder
-from scorebook.sources.landings import first_files
+from scorebook.plans.load import LoadReport, load_listed
+from scorebook.sources.folder import listed
+from scorebook.sources.manifest import Manifest
 from scorebook.streaming.sink import start_batches
-from scorebook.tables import MATCH_SOURCES, REJECTS
+from scorebook.tables import MATCH_SOURCES
 from scorebook.warehouse.folder import Folder
-from scorebook.warehouse.lookup import look_up
-from scorebook.warehouse.scratch import staged
 from scorebook.warehouse.warehouse import Warehouse
 
 CHUNK_SIZE = 100
@@ -31,56 +28,44 @@ def watch_folder(
     every: str | None = None,
     on_chunk: Callable[[LoadReport], None] | None = None,
 ) -> StreamingQuery:
-    """Start a stream that loads the folder's new files, `chunk_size` at a time.
+    """Start a stream that loads the folder's new and changed files, `chunk_size` at a time.
 
     Every chunk is one load, so finished chunks survive a failure and no match is ever seen in
     part. After a restart Spark offers the unfinished chunk again, and the load skips what it has.
-    Files must be moved into the folder whole. Choose chunks large enough to keep the cluster busy.
+    A rejected file is tried again whenever its time or size has changed, so it can be mended in
+    place. A name that is loaded is never read again. Choose chunks large enough to keep the cluster busy.
 
-    Spark's file stream overlooks some files, such as empty ones and _1.json. Those are loaded in
-    chunks of their own: at the start, and with an interval also whenever the stream has caught up.
+    The folder is surveyed at the start and, given an interval, whenever the stream has caught up.
     """
     spark = warehouse.spark
+    folder_key = hashlib.sha256(Folder(spark, folder).uri.encode()).hexdigest()
+    manifest = Manifest(spark, warehouse.folder.path(f"_watched/{folder_key}"), chunk_size)
 
-    def load_chunk(files: DataFrame) -> LoadReport:
-        report = load_files(files, warehouse, with_officials=with_officials, is_chunk=True)
-        if on_chunk:
-            on_chunk(report)
-        return report
-
-    def load_overlooked() -> None:
-        with staged(list_overlooked(spark, folder), "overlooked") as listing:
-            if listing.isEmpty():
-                return
-            for table, columns in ((MATCH_SOURCES, ["file_name"]), (REJECTS, REJECTS.key)):
-                listing = listing.join(look_up(warehouse, table, columns, listing), "file_name", "left_anti")
-            waiting = listing
-            while not waiting.isEmpty():
-                chunk = first_files(waiting, chunk_size)
-                load_chunk(read_listed(chunk, folder))
-                waiting = listing.where(F.col("file_name") > chunk.select(F.max("file_name")).first()[0])
+    def survey() -> None:
+        with listed(spark, folder) as listing:
+            unloaded = listing.join(warehouse.read(MATCH_SOURCES), "file_name", "left_anti")
+            # In this order the names of a chunk share a partition or two of the tables that they are looked up in.
+            manifest.add_new_versions(unloaded, warehouse.layout.key_bucket("file_name"))
 
-    def handle(files: DataFrame, _batch_id: int) -> None:
-        seen = 0 if every and files.isEmpty() else load_chunk(files).seen
-        if every and seen < chunk_size:
-            load_overlooked()
+    def handle(versions: DataFrame, _batch_id: int) -> None:
+        report = load_listed(versions, folder, warehouse, with_officials=with_officials)
+        if report.seen and on_chunk:
+            on_chunk(report)
+        if every and not report.seen:
+            survey()
 
-    warehouse.create_tables()
-    load_overlooked()
-    files = stream_folder(spark, folder, chunk_size)
-    if every:
-        # A clock without rows makes Spark run a batch in each interval, even if it sees no new file.
-        clock = spark.readStream.format("rate").load().where("value < 0")
-        files = files.unionByName(clock.select(), allowMissingColumns=True)
-    folder_key = hashlib.sha256(Folder(spark, folder).uri.encode()).hexdigest()
-    checkpoint = warehouse.folder.path(f"_checkpoints/{folder_key}{'-timed' if every else ''}")
-    return start_batches(files, checkpoint, handle, every)
+    warehouse.prepare()
+    survey()
+    # A clock without rows makes Spark run a batch in each interval, even if the manifest has nothing new.
+    clock = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1).where("false")
+    versions = manifest.stream().unionByName(clock.select(), allowMissingColumns=True)
+    return start_batches(versions, manifest.folder.path("_checkpoint"), handle, every)
 
 
 def load_in_chunks(
     folder: str, warehouse: Warehouse, chunk_size: int = CHUNK_SIZE, *, with_officials: bool = False
 ) -> LoadReport:
-    """Load all files that have arrived since the last run, or resume one that was stopped, and then return."""
+    """Load all files that have arrived or changed since the last run, or resume one that was stopped, and return."""
     reports: list[LoadReport] = []
     stream = watch_folder(folder, warehouse, chunk_size, with_officials=with_officials, on_chunk=reports.append)
     stream.awaitTermination()

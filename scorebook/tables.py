@@ -5,12 +5,18 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's declaration. Parquet enforces none of it; `scorebook.quality` checks it."""
+    """A table's declaration. Parquet enforces none of its constraints; `scorebook.quality` checks them.
+
+    The last four fields say how a warehouse lays out the table's files.
+    """
 
     name: str
     columns: Mapping[str, str]
@@ -18,15 +24,26 @@ class Table:
     required: tuple[str, ...] = ()
     foreign_keys: Mapping[str, Table] = field(default_factory=dict)
     partitioned_by: tuple[str, ...] = ()
+    bucketed_by: str | None = None
+    sorted_by: str | None = None
+    looked_up_by: str | None = None
 
     @property
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
+    @property
+    def arrow_schema(self) -> pa.Schema:
+        return to_arrow_schema(StructType.fromDDL(self.ddl))
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns of `rows`, in the declared order and types."""
         return rows.selectExpr(*(f"cast(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
 
+    def in_order(self, rows: DataFrame) -> DataFrame:
+        """If the table is sorted, `rows` in files of a useful size whose statistics let scans skip parts of them."""
+        return rows.hint("rebalance").sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a form that lets the optimiser drop joins against them."""
         nulls = ", ".join(f"cast(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items())
@@ -66,6 +83,8 @@ MATCHES = Table(
     },
     key=("match_id",),
     required=("gender", "match_type", "season", "team_type", "team_1", "team_2", "toss_winner", "toss_decision"),
+    bucketed_by="match_id",
+    sorted_by="date",
 )
 
 # One row per delivery. Rising innings_id is the order of play.
@@ -101,6 +120,7 @@ INNINGS = Table(
     key=("innings_id",),
     required=("team", "batter", "bowler", "non_striker"),
     foreign_keys={"match_id": MATCHES},
+    bucketed_by="match_id",
 )
 
 PLAYERS = Table(
@@ -108,6 +128,7 @@ PLAYERS = Table(
     {"player_id": "string", "player_name": "string", "registry_id": "string", "created_at": "timestamp"},
     key=("player_id",),
     required=("player_name",),
+    looked_up_by="player_id",
 )
 
 MATCH_PLAYERS = Table(
@@ -123,38 +144,44 @@ OFFICIALS = Table(
     {"match_id": "string", "official_name": "string", "role": "string", "created_at": "timestamp"},
     key=("match_id", "official_name", "role"),
     foreign_keys={"match_id": MATCHES},
+    looked_up_by="match_id",
 )
 
 CORE_TABLES = (MATCHES, INNINGS, PLAYERS, MATCH_PLAYERS, OFFICIALS)
 
+_FILE_VERSION = {"file_name": "string", "file_id": "bigint", "landed_at": "timestamp", "body_sha256": "string"}
+
 # The file, and the version of it, that each match was loaded from.
 MATCH_SOURCES = Table(
     "match_sources",
-    {
-        "match_id": "string",
-        "file_name": "string",
-        "file_id": "bigint",
-        "landed_at": "timestamp",
-        "created_at": "timestamp",
-    },
+    {"match_id": "string", **_FILE_VERSION, "created_at": "timestamp"},
     key=("match_id",),
+    looked_up_by="file_name",
 )
 
 # What loads skipped, with the fields that break the format. Position 0 stands for a whole file or archive.
 REJECTS = Table(
     "rejects",
     {
-        "file_name": "string",
-        "file_id": "bigint",
+        **_FILE_VERSION,
         "innings_position": "int",
         "reason": "string",
         "breaches": "array<struct<path: string, problem: string>>",
         "created_at": "timestamp",
     },
-    key=("file_name", "file_id", "innings_position", "reason"),
+    key=("file_name", "body_sha256", "innings_position"),
+    looked_up_by="file_name",
+)
+
+# One row each time a load rejects another version of a file than it did the last time.
+REJECTED_FILES = Table(
+    "rejected_files",
+    {**_FILE_VERSION, "created_at": "timestamp"},
+    key=("file_name", "created_at"),
+    looked_up_by="file_name",
 )
 
-# Matches whose rows from all earlier loads no longer count.
+# The matches whose earlier rows a load has taken out.
 REPLACED_MATCHES = Table("replaced_matches", {"match_id": "string"})
 
 # One row each time a file lands in the input folder.
@@ -169,3 +196,17 @@ ARCHIVES = Table(
     {"archive_id": "bigint", "archive_name": "string", "fetched_at": "timestamp", "content": "binary"},
     key=("archive_id",),
 )
+
+# One row per file in an archive.
+ARCHIVE_MEMBERS = Table(
+    "archive_members",
+    {
+        "archive_id": "bigint",
+        "archive_name": "string",
+        "fetched_at": "timestamp",
+        "entry_number": "int",
+        "member_name": "string",
+        "content": "binary",
+    },
+    key=("archive_id", "entry_number"),
+)

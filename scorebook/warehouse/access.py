@@ -19,6 +19,10 @@ class CoreTables(ABC):
     def read(self, table: Table) -> DataFrame:
         """The table's rows, with its declared columns."""
 
+    def rows_for(self, table: Table, offered: DataFrame, most_keys: int) -> DataFrame:
+        """At least those of the table's rows whose `looked_up_by` column has one of the `most_keys` offered values."""
+        return self.read(table)
+
     def name_of(self, table: Table) -> str:
         """What the table is called here."""
         return table.name

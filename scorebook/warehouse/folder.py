@@ -6,8 +6,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
+# The option with which Spark takes paths as they are, and not as patterns.
+LITERAL_PATHS = {"__globPaths__": "false"}
+
 
 class Folder:
     """A folder on a Hadoop file system. Names are relative to it."""
@@ -34,6 +39,14 @@ class Folder:
         count = len(matches)
         return matches[count - 1].getPath().getName() if count else None
 
+    def files(self) -> Iterator[tuple[str, int, int]]:
+        """The name, time in microseconds and size of each top-level file, fetched in the file system's own pages."""
+        cursor = self._files.listStatusIterator(self._path_class(self.uri))
+        while cursor.hasNext():
+            status = cursor.next()
+            if status.isFile():
+                yield status.getPath().getName(), 1000 * status.getModificationTime(), status.getLen()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop_path(name))
         try:
@@ -52,8 +65,15 @@ class Folder:
     def create_text(self, name: str, text: str) -> None:
         self.create(name, text.encode())
 
+    def create_parquet(self, name: str, table: pa.Table) -> None:
+        content = pa.BufferOutputStream()
+        pq.write_table(table, content)
+        self.create(name, content.getvalue().to_pybytes())
+
     def rename(self, name: str, new_name: str) -> None:
-        if not self._files.rename(self._hadoop_path(name), self._hadoop_path(new_name)):
+        target = self._hadoop_path(new_name)
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._hadoop_path(name), target):
             raise OSError(f"could not rename {self.path(name)} to {new_name}")
 
     @contextmanager

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.tables import CORE_TABLES, MATCH_SOURCES, MATCHES, Table
+from scorebook.tables import CORE_TABLES, MATCH_SOURCES, MATCHES, REJECTED_FILES, Table
 from scorebook.warehouse.access import CoreTables
 from scorebook.warehouse.folder import Folder, escape_glob
 
@@ -35,7 +35,7 @@ class PlainTables(CoreTables):
     def has(self, table: Table) -> bool:
         return self.folder.last_name(f"{table.name}/[^_.]*") is not None
 
-    def create_tables(self) -> None:
+    def prepare(self) -> None:
         """Create those of the five tables that are absent."""
         self.append({table: table.empty(self.spark) for table in CORE_TABLES if not self.has(table)})
 
@@ -43,9 +43,10 @@ class PlainTables(CoreTables):
         return self.deliveries.selectExpr("coalesce(max(innings_id), 0)").first()[0]
 
     def append(self, rows: Mapping[Table, DataFrame], **_notes: Any) -> None:
-        """Add rows in the columns, types and partitions that each table has. Notes and match sources are not kept."""
-        for table in sorted(rows.keys() - {MATCH_SOURCES}, key=lambda table: (table is MATCHES, table.name)):
-            added = table.conform(rows[table])
+        """Add rows in the columns, types and partitions that each table has. Notes and file versions are not kept."""
+        kept = rows.keys() - {MATCH_SOURCES, REJECTED_FILES}
+        for table in sorted(kept, key=lambda table: (table is MATCHES, table.name)):
+            added = table.in_order(table.conform(rows[table]))
             if self.has(table):
                 if MATCHES in table.foreign_keys.values():
                     offered = rows.get(MATCHES, added).select("match_id")

@@ -1,17 +1,20 @@
-"""Parquet tables that grow by numbered loads, each of which counts wholly or not at all.
+"""Parquet tables that grow by numbered loads, each of which is written aside and published only when whole.
 
-    <location>/<table>/load_id=7/part-*.parquet    the rows that load 7 added to a table
-    <location>/_loads/0000000007.json              load 7 is complete (.pending until then)
+    <location>/_drafts/7/<table>/                  the rows of load 7 while they are being written
+    <location>/<table>/load_id=7/                  the same folder, once all tables of the load are written
+    <location>/_replaced/7/<table>/                the files that load 7 rewrote
+    <location>/_loads/0000000007.json              the record of load 7 (.pending and then .ready before that)
 
-Readers filter on the partition column `load_id`, so they never see a load that is under way or
-was interrupted, and a retry is simply the next load. No file is ever changed or removed. A
-location takes one writer at a time and any number of readers.
+So a table's folder never holds rows of a load that is under way or was interrupted, and a retry is
+simply the next load. No file is ever changed or deleted. A location takes one writer at a time and
+any number of readers.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -23,6 +26,7 @@ from scorebook.warehouse.folder import Folder, escape_glob
 
 # The record of a load, from its number and its state.
 MARKER = "_loads/{:010d}.{}"
+PENDING, READY, COMPLETE = STATES = ("pending", "ready", "json")
 
 
 class TableStore:
@@ -35,39 +39,33 @@ class TableStore:
 
     def create(self, tables: Iterable[Table]) -> None:
         """Give each missing table an empty Parquet file with its schema. Others stay as they are."""
-        uncertain = (table for table in tables if not self.folder.exists(f"{table.name}/load_id=0"))
-        missing = [table for table in uncertain if not self.folder.last_name(f"{table.name}/*")]
-        self._write_all({table: table.empty(self.spark) for table in missing}, load_id=0)
+        self.finish_last_load()
+        for table in tables:
+            if not (self.folder.exists(f"{table.name}/load_id=0") or self.folder.last_name(f"{table.name}/*")):
+                draft = f"_drafts/{uuid.uuid4().hex}"
+                self.folder.create_parquet(f"{draft}/{self._empty_file(table)}", table.arrow_schema.empty_table())
+                self.folder.rename(draft, f"{table.name}/load_id=0")
 
     def read(self, table: Table) -> DataFrame:
         """The rows of all complete loads; none if nothing was ever written to the table."""
         return self.read_with_load_id(table).select(*table.columns)
 
     def read_with_load_id(self, table: Table) -> DataFrame:
-        """Like `read`, with the number of the load that added each row."""
+        """Like `read`, with the number of the load that wrote each row."""
         if not self.folder.exists(table.name):
             return table.empty(self.spark).selectExpr("*", "0L AS load_id")
         path = escape_glob(self.folder.path(table.name))
         if self.is_plain(table):
             return table.conform(self.spark.read.schema(table.ddl).parquet(path)).selectExpr("*", "0L AS load_id")
         last = self.last_load()
-        pending = self.pending_loads()
-        conditions = [f"load_id BETWEEN {last.get('first_load_id', 0)} AND {last.get('load_id', 0)}"]
-        if pending:
-            conditions.append(f"load_id NOT IN ({', '.join(map(str, pending))})")
-        return self.spark.read.schema(f"{table.ddl}, load_id bigint").parquet(path).where(" AND ".join(conditions))
+        rows = self.spark.read.schema(f"{self._as_stored(table).ddl}, load_id bigint").parquet(path)
+        return rows.where(f"load_id BETWEEN {last.get('first_load_id', 0)} AND {last.get('load_id', 0)}")
 
     def last_load(self) -> dict[str, Any]:
         """The number and notes of the last complete load; empty if there is none."""
-        last = next(filter(self.is_complete, range(self._last_started_load(), 0, -1)), None)
-        return json.loads(self.folder.read_text(MARKER.format(last, "json"))) if last else {}
-
-    def is_complete(self, load_id: int) -> bool:
-        return self.folder.exists(MARKER.format(load_id, "json"))
-
-    def pending_loads(self) -> list[int]:
-        """The loads that are under way or broke off."""
-        return [int(name.partition(".")[0]) for name in self.folder.names("_loads/*.pending")]
+        records = (MARKER.format(load_id, COMPLETE) for load_id in range(self._last_started_load(), 0, -1))
+        last = next(filter(self.folder.exists, records), None)
+        return json.loads(self.folder.read_text(last)) if last else {}
 
     def is_plain(self, table: Table) -> bool:
         """The table has data, in whatever layout, but none from a load. It can be read here but not added to."""
@@ -76,52 +74,91 @@ class TableStore:
         return self.folder.last_name(f"{table.name}/[^_.]*") is not None
 
     def append(self, rows: Mapping[Table, DataFrame], **notes: Any) -> None:
-        """Add rows to several tables as one load. `notes` are kept for `last_load`."""
-        self._load(rows, notes, replace=False)
+        """Add rows to several tables as one load, published in this order. `notes` are kept for `last_load`."""
+        self._load(rows, notes)
 
     def replace(self, rows: Mapping[Table, DataFrame], **notes: Any) -> None:
-        """Like `append`, but all earlier loads of this location stop counting."""
-        self._load(rows, notes, replace=True)
+        """Like `append`, but `read` leaves out all earlier loads of this location."""
+        self._load(rows, notes, is_fresh_start=True)
+
+    def finish_last_load(self) -> None:
+        """Publish the rest of a load whose writer stopped after it had written everything."""
+        if self.folder.exists(MARKER.format(self._last_started_load(), READY)):
+            self._publish(self._started)
 
     def obsolete_paths(self, table: Table) -> list[str]:
-        """The folders of replaced and broken-off loads, which can be deleted once older readers are done."""
+        """The folders of replaced rows and broken-off loads, which can be deleted once older readers are done."""
         last = self.last_load()
-        pending = self.pending_loads()
-        load_ids = (int(name.partition("=")[2]) for name in self.folder.names(f"{table.name}/load_id=*"))
-        return [
-            self.folder.path(f"{table.name}/load_id={load_id}")
-            for load_id in sorted(load_ids)
-            if load_id < last.get("load_id" if load_id in pending else "first_load_id", 0)
+        published = sorted(int(name.partition("=")[2]) for name in self.folder.names(f"{table.name}/load_id=*"))
+        pending = (int(name.partition(".")[0]) for name in self.folder.names(f"_loads/*.{PENDING}"))
+        names = [
+            *(f"{table.name}/load_id={number}" for number in published if number < last.get("first_load_id", 0)),
+            *(f"_drafts/{number}/{table.name}" for number in pending if number < last.get("load_id", 0)),
+            *(f"_replaced/{number}/{table.name}" for number in self.folder.names("_replaced/*")),
         ]
+        return [self.folder.path(name) for name in names if self.folder.exists(name)]
+
+    def _as_stored(self, table: Table) -> Table:
+        """The table with any columns that only serve to lay out its files."""
+        return table
+
+    def _empty_file(self, table: Table) -> str:
+        """A name that fits the table's partitions, and that Spark takes for bucket 0 if it has buckets."""
+        return "".join(f"{column}=0/" for column in self._as_stored(table).partitioned_by) + "part-empty_00000.parquet"
 
     def _last_started_load(self) -> int:
         """Loads are numbered without gaps, so the records are listed only once and then followed."""
         self._started = self._started or int((self.folder.last_name("_loads/[0-9]*") or "0").partition(".")[0])
-        while any(self.folder.exists(MARKER.format(self._started + 1, state)) for state in ("pending", "json")):
+        while any(self.folder.exists(MARKER.format(self._started + 1, state)) for state in STATES):
             self._started += 1
         return self._started
 
-    def _load(self, rows: Mapping[Table, DataFrame], notes: Mapping[str, Any], replace: bool) -> None:
+    def _load(
+        self,
+        rows: Mapping[Table, DataFrame],
+        notes: Mapping[str, Any],
+        is_fresh_start: bool = False,
+        rewritten_files: Sequence[str] = (),
+    ) -> None:
         for table in rows:
             # Spark would stop seeing such files once partition folders lay beside them.
             if self.is_plain(table):
                 raise ValueError(f"{table.name} holds files that no load wrote; append to them as plain tables")
+        self.finish_last_load()
         load_id = self._last_started_load() + 1
-        first_load_id = load_id if replace else self.last_load().get("first_load_id", 0)
-        record = {**notes, "load_id": load_id, "first_load_id": first_load_id}
-        self.folder.create_text(MARKER.format(load_id, "pending"), json.dumps(record))
+        record = {
+            **notes,
+            "load_id": load_id,
+            "first_load_id": load_id if is_fresh_start else self.last_load().get("first_load_id", 0),
+            "tables": [table.name for table in rows],
+            "rewritten_files": rewritten_files,
+        }
+        self.folder.create_text(MARKER.format(load_id, PENDING), json.dumps(record))
         self._write_all(rows, load_id)
         if self._last_started_load() != load_id:
             raise RuntimeError(f"another writer has taken over {self.folder.uri}")
-        self.folder.rename(MARKER.format(load_id, "pending"), MARKER.format(load_id, "json"))
+        self.folder.rename(MARKER.format(load_id, PENDING), MARKER.format(load_id, READY))
+        self._publish(load_id)
 
     def _write_all(self, rows: Mapping[Table, DataFrame], load_id: int) -> None:
-        """Write the tables side by side, so that the small ones do not leave the cluster idle."""
+        """Write the drafts side by side, so that the small tables do not leave the cluster idle."""
         with ThreadPoolExecutor() as pool:
             writes = []
             for table, added in rows.items():
-                write = inheritable_thread_target(self.spark)(table.conform(added).write.parquet)
-                path = self.folder.path(f"{table.name}/load_id={load_id}")
-                writes.append(pool.submit(write, path, partitionBy=table.partitioned_by or None))
+                path = self.folder.path(f"_drafts/{load_id}/{table.name}")
+                writes.append(pool.submit(inheritable_thread_target(self.spark)(self._write), table, added, path))
             for write in writes:
                 write.result()
+
+    def _write(self, table: Table, rows: DataFrame, path: str) -> None:
+        table.in_order(table.conform(rows)).write.parquet(path, partitionBy=table.partitioned_by or None)
+
+    def _publish(self, load_id: int) -> None:
+        """Old files leave before new ones come, so that no row ever shows twice. Moves that were made are skipped."""
+        record = json.loads(self.folder.read_text(MARKER.format(load_id, READY)))
+        moves = {name: f"_replaced/{load_id}/{name}" for name in record["rewritten_files"]}
+        moves |= {f"_drafts/{load_id}/{name}": f"{name}/load_id={load_id}" for name in record["tables"]}
+        for name, new_name in moves.items():
+            if not self.folder.exists(new_name):
+                self.folder.rename(name, new_name)
+        self.folder.rename(MARKER.format(load_id, READY), MARKER.format(load_id, COMPLETE))

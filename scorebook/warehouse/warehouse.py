@@ -2,49 +2,158 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from dataclasses import replace
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.tables import CORE_TABLES, MATCH_SOURCES, REJECTS, REPLACED_MATCHES, Table
+from scorebook.tables import CORE_TABLES, MATCH_SOURCES, MATCHES, REJECTED_FILES, REJECTS, REPLACED_MATCHES, Table
 from scorebook.warehouse.access import CoreTables
+from scorebook.warehouse.database import Database
+from scorebook.warehouse.folder import LITERAL_PATHS
+from scorebook.warehouse.layout import KEY_BUCKET, Layout
 from scorebook.warehouse.store import TableStore
 
+# The hashes of up to so many keys are broadcast for a lookup. More would leave no partition to skip.
+MAX_PROBE_KEYS = 1_000_000
+
 
 class Warehouse(TableStore, CoreTables):
-    """The warehouse at one location."""
+    """The warehouse at one location. A `layout` may be given for a new one.
+
+    Each table's folder holds exactly its current rows, so any Parquet reader can use it in place.
+    """
+
+    tables = (*CORE_TABLES, MATCH_SOURCES, REJECTS, REJECTED_FILES)
+
+    def __init__(self, spark: SparkSession, location: str, layout: Layout | None = None):
+        super().__init__(spark, location)
+        self._wanted_layout, self._stored_layout = layout or Layout.default(spark), None
+        if layout and layout != self.layout:
+            raise ValueError(f"{self.folder.uri} has {self.layout}; copy it to change that")
+
+    @property
+    def layout(self) -> Layout:
+        self._stored_layout = self._stored_layout or Layout.stored_in(self.folder)
+        return self._stored_layout or self._wanted_layout
 
-    tables = (*CORE_TABLES, MATCH_SOURCES, REJECTS)
+    @property
+    def database(self) -> Database:
+        return Database(self.spark, self.folder, self.layout.match_buckets)
 
     def create_tables(self) -> None:
+        """Create those of the five tables that are absent, and make all five known to Spark SQL by name."""
+        self.prepare()
+        self.register_views()
+
+    def prepare(self) -> None:
         """Create those of the five tables that are absent. Raises if one cannot be written."""
+        self._fix_layout()
         self.create(CORE_TABLES)
 
+    def register_views(self) -> None:
+        """Open the five tables under their names, without changing any. Later loads show there by themselves."""
+        for table in CORE_TABLES:
+            if self._has_loads(table):
+                self.database.create_view(table)
+            else:
+                self.read(table).createOrReplaceTempView(table.name)
+
+    def locations(self) -> dict[str, str]:
+        """The Parquet folder of each of the five tables, for readers outside Spark."""
+        return {table.name: self.folder.path(table.name) for table in CORE_TABLES}
+
     def read(self, table: Table) -> DataFrame:
-        """A table's current rows, which leave out every row of a match version that was replaced."""
-        rows = self.read_with_load_id(table)
-        if "match_id" in table.columns and self.folder.exists(REPLACED_MATCHES.name):
-            replaced = self.read_with_load_id(REPLACED_MATCHES).toDF("replaced_id", "replaced_by_load")
-            rows = rows.join(replaced, F.expr("match_id = replaced_id AND load_id < replaced_by_load"), "left_anti")
-        return rows.select(*table.columns)
+        """A table's current rows. Bucketed ones come through the catalog, which tells Spark about their buckets."""
+        if self.database.is_bucketed(table) and self._has_loads(table):
+            return self.spark.table(self.database.register(table))
+        return super().read(table)
+
+    def rows_for(self, table: Table, offered: DataFrame, most_keys: int) -> DataFrame:
+        """A semi-join on the key's bucket and hash, from which Spark prunes the table's partitions as it runs."""
+        if most_keys > MAX_PROBE_KEYS or not self._has_loads(table):
+            return self.read(table)
+        key = table.looked_up_by
+        key_hash = F.xxhash64(key).alias("_key_hash")
+        # This drops null keys. It has to be a comparison, as Spark prunes only by a side that has one.
+        probe = offered.where(F.col(key) >= "").select(self.layout.key_bucket(key).alias(KEY_BUCKET), key_hash)
+        stored = self.read_with_load_id(table).select("*", key_hash)
+        return stored.join(F.broadcast(probe), probe.columns, "left_semi").select(*table.columns)
+
+    def append(self, rows: Mapping[Table, DataFrame], **notes: Any) -> None:
+        """Add rows as one load, with `matches` published last, so that no match shows before its rows.
+
+        The matches in `rows[REPLACED_MATCHES]` lose all their stored rows. Just the files that hold
+        any are rewritten, as part of this load.
+        """
+        self._fix_layout()
+        self.finish_last_load()
+        rows, rewritten = dict(rows), []
+        if REPLACED_MATCHES in rows:
+            replaced = rows[REPLACED_MATCHES].select("match_id")
+            for table, names in self._files_holding(replaced).items():
+                old = self.spark.read.options(**LITERAL_PATHS).schema(table.ddl).parquet(*map(self.folder.path, names))
+                rest = old.join(replaced, "match_id", "left_anti")
+                rows[table] = table.conform(rows[table]).unionByName(rest) if table in rows else rest
+                rewritten += names
+        order = sorted(rows, key=lambda one: (one is not REPLACED_MATCHES, one is MATCHES, len(one.foreign_keys)))
+        self._load({table: rows[table] for table in order}, notes, rewritten_files=rewritten)
 
     def highest_innings_id(self) -> int:
         """No stored delivery has a higher id. Loads note it, so only imported tables are scanned."""
         noted = self.last_load().get("highest_innings_id")
         if noted is not None:
             return noted
-        return self.deliveries.selectExpr("coalesce(max(innings_id), 0)").first()[0]
+        return self.deliveries.selectExpr("coalesce(max(innings_id), 0)").first()[0] if self.last_load() else 0
 
     def import_tables(self, source: CoreTables, tables: Iterable[Table] | None = None) -> None:
         """Fill a new warehouse with the current rows of other tables, unchanged.
 
-        From another warehouse this is a compaction: replaced versions and broken-off loads stay behind.
+        From another warehouse this is a compaction: the small files of many loads become a few large ones.
         """
         self.require_unused()
         self.append({table: source.read(table) for table in tables or source.tables})
 
     def require_unused(self) -> None:
         """Raise if anything was loaded here, so that a copy is never mixed with other rows."""
+        self.finish_last_load()
         if self.last_load():
             raise ValueError(f"{self.folder.uri} already holds data")
+
+    def _fix_layout(self) -> None:
+        if self.layout is not self._stored_layout:
+            self.layout.store_in(self.folder)
+
+    def _has_loads(self, table: Table) -> bool:
+        return self.folder.exists(table.name) and not self.is_plain(table)
+
+    def _files_holding(self, matches: DataFrame) -> dict[Table, list[str]]:
+        """The files with rows of these matches, by table and beginning with `matches`. Only `match_id` is read."""
+        tables = {table.name: table for table in self.tables if "match_id" in table.columns and self._has_loads(table)}
+        if not tables:
+            return {}
+        reader = self.spark.read.options(**LITERAL_PATHS, recursiveFileLookup=True).schema("match_id string")
+        name = F.regexp_extract("_metadata.file_path", r".*/(\w+/load_id=.*)", 1)
+        located = reader.parquet(*map(self.folder.path, tables)).select("match_id", name.alias("name"))
+        names = [row.name for row in located.join(matches, "match_id", "left_semi").select("name").distinct().collect()]
+        by_table = {table: [name for name in names if name.startswith(f"{table.name}/")] for table in tables.values()}
+        return {table: found for table, found in by_table.items() if found}
+
+    def _as_stored(self, table: Table) -> Table:
+        if not table.looked_up_by:
+            return table
+        return replace(table, columns={**table.columns, KEY_BUCKET: "int"}, partitioned_by=(KEY_BUCKET,))
+
+    def _write(self, table: Table, rows: DataFrame, path: str) -> None:
+        if self.database.is_bucketed(table):
+            return self.database.write_buckets(table, table.conform(rows), path)
+        if table.looked_up_by:
+            rows = rows.withColumn(KEY_BUCKET, self.layout.key_bucket(table.looked_up_by)).hint("rebalance", KEY_BUCKET)
+        return super()._write(self._as_stored(table), rows, path)
+
+    def _publish(self, load_id: int) -> None:
+        super()._publish(load_id)
+        for table in CORE_TABLES:
+            self.database.refresh(table)

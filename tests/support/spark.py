@@ -57,3 +57,35 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain(mode=mode)
     return text.getvalue()
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, once the block has ended, has the formatted plan of every query that ran in it."""
+
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return _as_list(spark, spark._jsparkSession.sharedState().statusStore().executionsList())
+
+    before, plans = max((run.executionId() for run in executions()), default=-1), []
+    with settings_changed(spark, {"spark.sql.ui.explainMode": "formatted"}):
+        yield plans
+    plans += [run.physicalPlanDescription() for run in executions() if run.executionId() > before]
+
+
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How much `work` shuffles when nothing is small enough for Spark to broadcast it."""
+
+    def so_far() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        executors = _as_list(spark, spark._jsc.sc().statusStore().executorList(True))
+        return sum(executor.totalShuffleWrite() for executor in executors)
+
+    before = so_far()
+    with settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        work()
+    return so_far() - before
+
+
+def _as_list(spark: SparkSession, scala_sequence) -> list:
+    return list(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(scala_sequence))

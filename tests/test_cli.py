@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from scorebook.cli import main
+from scorebook.warehouse.warehouse import Warehouse
 from tests.support.compare import assert_rows
 from tests.support.documents import MATCH_TEXT, changed, zipped
 from tests.support.warehouses import write_files
@@ -39,5 +40,14 @@ def test_validate_and_try_out_a_folder(run, tmp_path):
     assert "loaded 1 of 1 files" in run("load-folder", folder, tmp_path / "warehouse", "--trial", 1)
 
 
+def test_faults_of_a_chunked_load_and_the_export_of_its_matches(spark, run, tmp_path):
+    folder = write_files(tmp_path / "inbox", {"a.json": MATCH_TEXT, "b.json": changed({"info.city": 5})})
+    assert f"{tmp_path}/warehouse/innings" in run("init", tmp_path / "warehouse", "--match-buckets", 2)
+    assert "loaded 1 of 2 files" in run("load-folder", folder, tmp_path / "warehouse", "--chunks")
+    assert Warehouse(spark, tmp_path / "warehouse").layout.match_buckets == 2
+    assert "info.city" in run("faults", tmp_path / "warehouse")
+    assert "wrote 1 documents" in run("export", tmp_path / "warehouse", tmp_path / "documents")
+
+
 def test_list_describes_the_queries(run):
     assert "team_win_records" in run("list")

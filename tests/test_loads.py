@@ -4,25 +4,23 @@ from __future__ import annotations
 
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
-from queue import Queue
 
 import pytest
-from pyspark.errors import PythonException, StreamingQueryException
 
 from scorebook.documents.landed import landed_files
 from scorebook.plans import queries
 from scorebook.plans.load import LoadReport, load_files, load_folder, load_zip_file, load_zip_files
 from scorebook.plans.revisions import apply_revisions
 from scorebook.quality import constraints
-from scorebook.sources import archives
+from scorebook.sources import archives, entries
 from scorebook.sources.folder import read_folder
-from scorebook.streaming.chunks import load_in_chunks, watch_folder
+from scorebook.streaming.chunks import load_in_chunks
 from scorebook.tables import LANDINGS, MATCH_SOURCES, REJECTS
 from scorebook.warehouse.warehouse import Warehouse
 from tests.support import plain_loader
 from tests.support.compare import assert_rows, table_rows, tuples
 from tests.support.documents import MATCH_TEXT, changed, files_frame, frame, landing, zipped
-from tests.support.warehouses import InterruptedWarehouse, digests, expected_digests, write_files
+from tests.support.warehouses import digests, expected_digests, write_files
 
 
 def landed(data_dir):
@@ -54,7 +52,8 @@ def test_folder_load_is_complete_consistent_and_repeatable(spark, odd_dir, tmp_p
 def test_any_file_name_is_read_whole_or_in_chunks(spark, tmp_path):
     names = ["é.json", "at 10:30.json", "back\\slash.json", "two\nlines.json", "#?%.json", ".json"]
     folder = write_files(tmp_path / "inbox", dict.fromkeys(names, MATCH_TEXT))
-    assert_rows(read_folder(spark, folder).select("file_name", "body"), [(name, MATCH_TEXT) for name in names])
+    bodies = read_folder(spark, folder, lambda files: files.select("file_name", "body"))
+    assert_rows(bodies, [(name, MATCH_TEXT) for name in names])
     assert load_in_chunks(folder, Warehouse(spark, tmp_path / "warehouse")) == LoadReport(loaded=len(names))
 
 
@@ -80,10 +79,10 @@ def test_archive_load(spark, data_dir, tmp_path):
 
 
 def expected_members(content):
-    entries = plain_loader.entries(content)
-    if entries is None:
+    members = plain_loader.entries(content)
+    if members is None:
         return [(0, None, None)]
-    return [(number, name, unpacked) for number, (name, unpacked) in enumerate(entries, 1) if not name.endswith("/")]
+    return [(number, name, unpacked) for number, (name, unpacked) in enumerate(members, 1) if not name.endswith("/")]
 
 
 def test_unpacked_members(spark, data_dir):
@@ -105,8 +104,8 @@ def test_unpacked_members(spark, data_dir):
 
 
 def test_zip_files_are_unpacked_in_slices(spark, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(archives, "SLICE_BYTES", 500)
-    monkeypatch.setattr(archives, "BATCH_BYTES", 100)
+    monkeypatch.setattr(entries, "BYTES_PER_TASK", 4000)
+    monkeypatch.setattr(entries, "BATCH_BYTES", 100)
     contents = {
         f"part {row['archive_id']}.zip": row["content"]
         for row in table_rows(odd_dir, "match_archives")
@@ -218,37 +217,8 @@ def test_delivery_ids_rise_in_play_order_across_loads(spark, tmp_path):
     assert [ball[1:] for ball in balls] == [(1, 1), (1, 2), (1, 3), (1, 4), (2, 1), (2, 2)] * 3
 
 
-def test_chunked_load_resumes_in_the_middle_of_a_chunk(spark, tmp_path):
-    bodies = {f"{number}.json": changed({"info.dates": [f"day {number}"]}) for number in range(5)}
-    folder, location = write_files(tmp_path / "inbox", bodies), tmp_path / "warehouse"
-    warehouse = Warehouse(spark, location)
-
-    with pytest.raises(StreamingQueryException, match="interrupted"):
-        load_in_chunks(folder, InterruptedWarehouse(spark, location, failing_load=2), chunk_size=3)
-    assert (warehouse.matches.count(), warehouse.deliveries.count()) == (3, 18)
-
-    arrivals = {"cut.json": "{", "empty.json": "", "_late.json": MATCH_TEXT}
-    write_files(tmp_path / "inbox", {**arrivals, "old/1.json": MATCH_TEXT})
-    assert load_in_chunks(folder, warehouse, chunk_size=3) == LoadReport(loaded=3, rejected=2)
-    documents = {name: plain_loader.Document(body) for name, body in (bodies | arrivals).items()}
-    assert_rows(digests(warehouse), expected_digests(documents))
-
-
-def test_a_watched_folder_picks_up_the_files_that_spark_overlooks(spark, tmp_path):
-    folder, reports = write_files(tmp_path / "inbox", {"_1.json": MATCH_TEXT, "_2.json": "{", "3.json": ""}), Queue()
-    stream = watch_folder(folder, Warehouse(spark, tmp_path / "warehouse"), 2, every="1 second", on_chunk=reports.put)
-    try:
-        assert reports.get(timeout=120) == LoadReport(loaded=1, rejected=1)
-        assert reports.get(timeout=120) == LoadReport(rejected=1)
-        (tmp_path / "whole").write_text(MATCH_TEXT)
-        (tmp_path / "whole").rename(tmp_path / "inbox" / "_4.json")
-        assert reports.get(timeout=120) == LoadReport(loaded=1)
-    finally:
-        stream.stop()
-
-
 def test_a_folder_that_cannot_be_listed_is_an_error(spark, tmp_path):
-    with pytest.raises(PythonException, match="FileNotFoundError"):
+    with pytest.raises(FileNotFoundError):
         load_folder(spark, tmp_path / "absent", tmp_path / "warehouse")
 
 

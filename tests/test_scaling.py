@@ -13,16 +13,21 @@ from scorebook.operators import scans
 from scorebook.operators.groups import with_group_totals
 from scorebook.operators.ordered import Ordering, collapse_stretches, running_totals
 from scorebook.operators.sampling import stratified_sample
+from scorebook.plain_sql import plain_sql
+from scorebook.plans.load import load_files
+from scorebook.plans.queries import upsert_revised_matches
+from scorebook.plans.revisions import apply_revisions
 from scorebook.reports import queries
 from scorebook.sources.archives import latest_members, list_members, read_members
 from scorebook.sources.export import DataFolder
-from scorebook.sources.folder import read_folder
+from scorebook.sources.folder import listed, read_page
 from scorebook.sources.landings import first_files
-from scorebook.tables import Table
-from scorebook.warehouse import lookup
-from scorebook.warehouse.store import MARKER, TableStore
-from tests.support.compare import assert_rows, tuples
-from tests.support.spark import plan_of, settings_changed
+from scorebook.tables import MATCH_SOURCES
+from scorebook.warehouse import warehouse as warehouses
+from scorebook.warehouse.layout import Layout
+from scorebook.warehouse.warehouse import Warehouse
+from tests.support.compare import assert_equals_sql, assert_rows, tuples
+from tests.support.spark import executed_plans, plan_of, settings_changed
 from tests.support.warehouses import write_files
 
 # Makes small tables behave like ones that are too large to broadcast or to merge into one task.
@@ -58,6 +63,11 @@ def largest_task_share(rows) -> float:
     return tasks.value_counts(normalize=True).max()
 
 
+def exchanged_columns(plans: list[str]) -> set[str]:
+    inputs = re.findall(r"Exchange\nInput \[\d+\]: (.*)", "\n".join(plans))
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
 @pytest.mark.parametrize("name", TABLE_QUERIES)
 def test_no_plan_needs_a_broadcast_a_cross_join_or_python(spark, odd_dir, name):
     assert not re.search("Broadcast|Cartesian|Python|Arrow|Pandas", plan_of(TABLE_QUERIES[name](spark, odd_dir)))
@@ -73,9 +83,10 @@ def test_scans_read_only_what_a_report_needs(spark, sample_dir):
 
 def test_a_trial_run_opens_only_the_chosen_files(spark, tmp_path):
     folder = write_files(tmp_path, {"a.json": "{}", "b.json": "long enough", "sub/a.json": "long enough"})
-    files = read_folder(spark, folder)
-    (tmp_path / "b.json").unlink()
-    assert_rows(first_files(files, 1).select("file_name", "body"), [("a.json", "{}")])
+    with listed(spark, folder) as listing:
+        files = read_page(spark, first_files(listing, 1).toArrow(), folder)
+    assert [path.rpartition("/")[2] for path in files.inputFiles()] == ["a.json"]
+    assert_rows(files.select("file_name", "body"), [("a.json", "{}")])
 
 
 def test_the_period_is_chosen_before_deliveries_are_summed(spark, sample_dir):
@@ -89,20 +100,53 @@ def test_archive_members_are_unpacked_after_the_last_shuffle(spark, sample_dir):
     assert plan.count("MapInArrow") == 1 and plan.index("MapInArrow") < plan.index("Exchange")
 
 
-def test_a_lookup_opens_few_folders_and_pushes_its_keys_down(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(lookup, "LOADS_PER_COPY", 3)
-    store, names = TableStore(spark, tmp_path), Table("names", {"name": "string"})
-    for load in range(1, 14):
-        if load in (2, 13):
-            store.folder.create_text(MARKER.format(load, "pending"), "{}")
-            spark.sql("SELECT 'lost' AS name").write.parquet(store.folder.path(f"names/load_id={load}"))
-        else:
-            store.append({names: spark.range(1, numPartitions=1).select(F.lit(f"it's {load}").alias("name"))})
-    wanted = spark.createDataFrame([("it's 1",), ("it's 12",), ("lost",), (None,)], "name string")
-    found = lookup.look_up(store, names, ["name"], wanted)
-    assert_rows(found, [("it's 1",), ("it's 12",)])
-    assert {path.split("/")[-2] for path in found.inputFiles()} == {"1-9", "10-12"}
-    assert "PushedFilters: [In(name" in plan_of(found)
+def test_a_lookup_opens_only_the_partitions_of_its_keys(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, tmp_path)
+    for load in range(2):
+        names = spark.range(500 * load, 500 * (load + 1)).selectExpr("string(id) AS file_name")
+        warehouse.append({MATCH_SOURCES: MATCH_SOURCES.empty(spark).unionByName(names, allowMissingColumns=True)})
+    offered = spark.createDataFrame([("7",), ("777",), ("new",), (None,)], "file_name string")
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouses, "MAX_PROBE_KEYS", 3)
+        everything = warehouse.rows_for(MATCH_SOURCES, offered, most_keys=4)
+        assert everything.count() == 1000 and "Broadcast" not in plan_of(everything)
+
+    needed = {f"key_bucket={bucket}" for (bucket,) in tuples(offered.select(warehouse.layout.key_bucket("file_name")))}
+    others = [path for path in (tmp_path / "match_sources").rglob("*.parquet") if path.parent.name not in needed]
+    for path in others:
+        path.write_text("made unreadable for this test")
+    found = warehouse.rows_for(MATCH_SOURCES, offered, most_keys=4)
+    assert len(others) >= 24 and re.search(r"PartitionFilters: .*dynamicpruningexpression\(key_bucket", plan_of(found))
+    assert_rows(offered.join(found, "file_name", "left_anti"), [("new",), (None,)])
+
+
+@pytest.mark.parametrize("load", [load_files, apply_revisions])
+def test_a_second_load_shuffles_no_body(spark, sample_dir, tmp_path, load):
+    warehouse, landings = Warehouse(spark, tmp_path), DataFolder(spark, sample_dir).landings
+    first = load(landings.where("hash(file_name) > 0"), warehouse)
+    with executed_plans(spark) as plans:
+        second = load(landings, warehouse)
+    assert second.loaded > 20 and second.already_loaded >= first.loaded > 20
+    assert "file_name" in exchanged_columns(plans) and "body" not in exchanged_columns(plans)
+
+
+def test_replayed_landings_are_parsed_where_they_lie(spark, sample_dir):
+    with executed_plans(spark) as plans:
+        upsert_revised_matches(spark, sample_dir)
+    assert "body" not in exchanged_columns(plans) and not any("/scan-" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("buckets", [3, 0])
+def test_buckets_let_deliveries_meet_their_matches_without_a_shuffle(spark, odd_dir, tmp_path, buckets):
+    warehouse, data = Warehouse(spark, tmp_path, Layout(buckets)), DataFolder(spark, odd_dir)
+    for load in range(2):
+        half = F.pmod(F.xxhash64("*"), 2) == load
+        warehouse.append({table: data.read(table).where(half) for table in data.tables if table.bucketed_by})
+    rates = queries.top_strike_rates(spark, tmp_path)
+    assert_equals_sql(rates, odd_dir, plain_sql(queries.top_strike_rates))
+    by_name = warehouse.sql("SELECT innings_id, venue FROM innings JOIN matches USING (match_id)")
+    for plan in map(plan_of, (rates, by_name)):
+        assert ("Exchange" in plan[plan.rindex("SortMergeJoin") :]) == (buckets == 0)
 
 
 @pytest.mark.parametrize("most_bytes, in_place", [(scans.MAX_BROADCAST_BYTES, True), (1, False)])

@@ -24,7 +24,7 @@ def test_new_tables_are_empty_parquet_with_the_stored_schema(spark, sample_dir,
     warehouse = Warehouse(spark, tmp_path)
     warehouse.create_tables()
     for table in CORE_TABLES:
-        on_disk = spark.read.parquet(str(tmp_path / table.name)).drop("load_id")
+        on_disk = spark.read.parquet(str(tmp_path / table.name)).drop("load_id", "key_bucket")
         assert on_disk.dtypes == spark.read.parquet(f"{sample_dir}/stored_{table.name}.parquet").dtypes
     assert_rows(table_sizes(warehouse).select("row_count"), [(0,)] * 5)
 
@@ -50,7 +50,8 @@ def test_a_failed_load_shows_in_no_table(spark, tmp_path):
     store.append({LEFT: spark.range(7, 8)})
     assert_rows(store.read(LEFT), [(0,), (7,)])
     assert_rows(store.read(RIGHT), [(0,)])
-    assert store.obsolete_paths(LEFT) == [store.folder.path("left/load_id=2")]
+    assert store.folder.names("left/*") == ["load_id=1", "load_id=3"]
+    assert store.obsolete_paths(LEFT) == [store.folder.path("_drafts/2/left")]
 
 
 def test_replacing_hides_earlier_loads_but_not_from_their_readers(spark, tmp_path):
