@@ -23,7 +23,10 @@ LOCATION = (*PLACE, "_split")
 
 @contextmanager
 def as_scan(rows: DataFrame) -> Iterator[DataFrame]:
-    """`rows` themselves if they are rows of a Parquet table, and else a temporary copy that is one."""
+    """`rows` themselves if they are rows of a Parquet table, and else a temporary copy that is one.
+
+    Rows of a table are read more than once, so any choice among them must come out the same each time.
+    """
     try:
         rows.select(rows.metadataColumn("_metadata")["row_index"])
         scan = nullcontext(rows)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from scorebook.sources.landings import as_files
 from scorebook.tables import Table
-from scorebook.warehouse.folder import LITERAL_PATHS, Folder, escape_glob
+from scorebook.warehouse.folder import Folder, escape_glob
 from scorebook.warehouse.scratch import new_location, temporary_location
 
 # Tasks receive this module's functions whole, so executors need no copy of the library.
@@ -128,7 +128,7 @@ def _scan(spark: SparkSession, folder: Folder, names: Sequence[str]) -> DataFram
     if spark.conf.get(_LISTING_TASKS, None) is None:
         # Otherwise a scan starts a task for each of its files, just to look up the file's size.
         spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    scan = spark.read.load([*map(folder.path, names)], "binaryFile", ignoreMissingFiles=True, **LITERAL_PATHS)
+    scan = spark.read.load([*map(folder.pattern, names)], "binaryFile", ignoreMissingFiles=True)
     return scan.selectExpr("substring_index(path, '/', -1) AS file_name", "modificationTime AS landed_at", "content")
 
 

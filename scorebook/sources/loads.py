@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.tables import REPLACED_MATCHES, Table
-from scorebook.warehouse.folder import escape_glob
 from scorebook.warehouse.warehouse import Warehouse
 
 REVISED = "a load has replaced matches, which a stream cannot take back; start again from a compact copy"
@@ -18,13 +17,13 @@ def stream_loaded_rows(warehouse: Warehouse, table: Table) -> DataFrame:
     A table without load records is followed file by file. A load that revises matches is an error.
     """
     if warehouse.is_plain(table):
-        path = escape_glob(warehouse.folder.path(table.name))
+        path = warehouse.folder.pattern(table.name)
         return warehouse.spark.readStream.schema(table.ddl).parquet(path).select(*table.columns)
     if warehouse.folder.exists(REPLACED_MATCHES.name):
         raise ValueError(REVISED)
 
     def follow(name: str) -> DataFrame:
-        pattern = f"{escape_glob(warehouse.folder.path(name))}/load_id=*"
+        pattern = f"{warehouse.folder.pattern(name)}/load_id=*"
         return warehouse.spark.readStream.schema(table.ddl).parquet(pattern, recursiveFileLookup=True)
 
     # A revision publishes its list of matches first, so the batch that would see its rows fails on that list.

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from scorebook.operators.groups import first_per_group
 from scorebook.sources.folder import LISTING
 from scorebook.tables import Table
-from scorebook.warehouse.folder import escape_glob
 from scorebook.warehouse.scratch import staged
 from scorebook.warehouse.store import TableStore
 
@@ -37,7 +36,7 @@ class Manifest(TableStore):
     def stream(self) -> DataFrame:
         """Every version once, a batch at a time, and those of earlier surveys first."""
         reader = self.spark.readStream.schema(LISTING.ddl).option("maxFilesPerTrigger", 1)
-        return reader.parquet(f"{escape_glob(self.folder.path(LISTING.name))}/load_id=*")
+        return reader.parquet(f"{self.folder.pattern(LISTING.name)}/load_id=*")
 
     def _write(self, table: Table, rows: DataFrame, path: str) -> None:
         table.conform(rows).write.option("maxRecordsPerFile", self.batch_size).parquet(path)

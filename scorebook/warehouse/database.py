@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.tables import Table
-from scorebook.warehouse.folder import LITERAL_PATHS, Folder, escape_glob
+from scorebook.warehouse.folder import Folder
+
+# Makes Spark take a table's one path as it is, and not as a pattern. With several paths it would repeat files.
+_LITERAL_PATH = {"__globPaths__": "false"}
 
 
 class Database:
@@ -31,7 +34,7 @@ class Database:
         if not self.refresh(table):
             self._create()
             # Looked up recursively, the folders of the loads are not taken for a partition column.
-            options = {**LITERAL_PATHS, "recursiveFileLookup": "true", "path": self.folder.path(table.name)}
+            options = {**_LITERAL_PATH, "recursiveFileLookup": "true", "path": self.folder.path(table.name)}
             listed = ", ".join(f"'{key}' = {_literal(value)}" for key, value in options.items())
             buckets = f"CLUSTERED BY ({table.bucketed_by}) INTO {self.buckets} BUCKETS"
             storage = f"USING parquet OPTIONS ({listed}) {buckets if self.is_bucketed(table) else ''}"
@@ -54,7 +57,7 @@ class Database:
         """
         source = self.register(table)
         if self._caches_listings():
-            source = f"parquet.`{escape_glob(self.folder.path(table.name)).replace('`', '``')}`"
+            source = f"parquet.`{self.folder.pattern(table.name).replace('`', '``')}`"
         columns = ", ".join(f"`{name}`" for name in table.columns)
         self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {table.name} AS SELECT {columns} FROM {source}")
 
@@ -69,7 +72,7 @@ class Database:
         writer = writer.bucketBy(self.buckets, table.bucketed_by)
         draft = f"{self.name}.draft_{uuid.uuid4().hex}"
         (writer.sortBy(table.sorted_by) if table.sorted_by else writer).saveAsTable(
-            draft, "parquet", path=path, **LITERAL_PATHS
+            draft, "parquet", path=path, **_LITERAL_PATH
         )
         self.spark.sql(f"DROP TABLE {draft}")
 

@@ -10,9 +10,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
-# The option with which Spark takes paths as they are, and not as patterns.
-LITERAL_PATHS = {"__globPaths__": "false"}
-
 
 class Folder:
     """A folder on a Hadoop file system. Names are relative to it."""
@@ -26,6 +23,10 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.uri}/{name}"
 
+    def pattern(self, name: str) -> str:
+        """The `path` as Spark's readers need it."""
+        return escape_glob(self.path(name))
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(name))
 

@@ -58,7 +58,7 @@ class PlainTables(CoreTables):
             added.write.parquet(self.folder.path(table.name), "append", self._partition_columns(table) or None)
 
     def _as_stored(self, table: Table) -> DataFrame:
-        return self.spark.read.parquet(escape_glob(self.folder.path(table.name)))
+        return self.spark.read.parquet(self.folder.pattern(table.name))
 
     def _partition_columns(self, table: Table) -> list[str]:
         columns, path = [], table.name

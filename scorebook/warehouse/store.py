@@ -22,7 +22,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.tables import Table
-from scorebook.warehouse.folder import Folder, escape_glob
+from scorebook.warehouse.folder import Folder
 
 # The record of a load, from its number and its state.
 MARKER = "_loads/{:010d}.{}"
@@ -54,7 +54,7 @@ class TableStore:
         """Like `read`, with the number of the load that wrote each row."""
         if not self.folder.exists(table.name):
             return table.empty(self.spark).selectExpr("*", "0L AS load_id")
-        path = escape_glob(self.folder.path(table.name))
+        path = self.folder.pattern(table.name)
         if self.is_plain(table):
             return table.conform(self.spark.read.schema(table.ddl).parquet(path)).selectExpr("*", "0L AS load_id")
         last = self.last_load()

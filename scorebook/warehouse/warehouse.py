@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from scorebook.tables import CORE_TABLES, MATCH_SOURCES, MATCHES, REJECTED_FILES, REJECTS, REPLACED_MATCHES, Table
 from scorebook.warehouse.access import CoreTables
 from scorebook.warehouse.database import Database
-from scorebook.warehouse.folder import LITERAL_PATHS
 from scorebook.warehouse.layout import KEY_BUCKET, Layout
 from scorebook.warehouse.store import TableStore
 
@@ -94,7 +93,7 @@ class Warehouse(TableStore, CoreTables):
         if REPLACED_MATCHES in rows:
             replaced = rows[REPLACED_MATCHES].select("match_id")
             for table, names in self._files_holding(replaced).items():
-                old = self.spark.read.options(**LITERAL_PATHS).schema(table.ddl).parquet(*map(self.folder.path, names))
+                old = self.spark.read.schema(table.ddl).parquet(*map(self.folder.pattern, names))
                 rest = old.join(replaced, "match_id", "left_anti")
                 rows[table] = table.conform(rows[table]).unionByName(rest) if table in rows else rest
                 rewritten += names
@@ -134,9 +133,9 @@ class Warehouse(TableStore, CoreTables):
         tables = {table.name: table for table in self.tables if "match_id" in table.columns and self._has_loads(table)}
         if not tables:
             return {}
-        reader = self.spark.read.options(**LITERAL_PATHS, recursiveFileLookup=True).schema("match_id string")
+        reader = self.spark.read.option("recursiveFileLookup", True).schema("match_id string")
         name = F.regexp_extract("_metadata.file_path", r".*/(\w+/load_id=.*)", 1)
-        located = reader.parquet(*map(self.folder.path, tables)).select("match_id", name.alias("name"))
+        located = reader.parquet(*map(self.folder.pattern, tables)).select("match_id", name.alias("name"))
         names = [row.name for row in located.join(matches, "match_id", "left_semi").select("name").distinct().collect()]
         by_table = {table: [name for name in names if name.startswith(f"{table.name}/")] for table in tables.values()}
         return {table: found for table, found in by_table.items() if found}

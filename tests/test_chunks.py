@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 from queue import Queue
 
 import pytest
@@ -13,6 +14,7 @@ from scorebook.plans.load import LoadReport, load_folder
 from scorebook.quality import constraints
 from scorebook.sources import folder as folders
 from scorebook.streaming.chunks import load_in_chunks, watch_folder
+from scorebook.warehouse.layout import Layout
 from scorebook.warehouse.warehouse import Warehouse
 from tests.support.compare import assert_rows
 from tests.support.documents import MATCH_TEXT, changed
@@ -54,6 +56,13 @@ def test_mended_files_are_loaded_once_and_unchanged_ones_are_left_alone(spark, t
     assert_holds(warehouse, dict.fromkeys(["1.json", "_2.json", "4.json"], MATCH_TEXT))
 
 
+def test_the_names_of_a_chunk_share_their_partitions(spark, tmp_path):
+    folder = write_files(tmp_path / "inbox", {f"{number}.json": "{" for number in range(90)})
+    assert load_in_chunks(folder, Warehouse(spark, tmp_path / "warehouse"), chunk_size=30) == LoadReport(rejected=90)
+    partitions = Counter(path.parent.name for path in (tmp_path / "warehouse" / "rejects").glob("*/key_bucket=*"))
+    assert len(partitions) == 3 and partitions.total() <= Layout.key_buckets + 2
+
+
 def test_a_watched_folder_takes_over_from_a_run_and_picks_up_mended_files(spark, tmp_path):
     folder, reports = write_files(tmp_path / "inbox", {"_1.json": MATCH_TEXT, "_2.json": "{", "3.json": ""}), Queue()
     warehouse = Warehouse(spark, tmp_path / "warehouse")

@@ -58,6 +58,9 @@ def test_another_session_opens_the_tables_and_sees_later_loads(spark, tmp_path,
     assert by_name(reader) == [0] * 5
     load_files(frame(spark, LANDINGS, FIRST_VERSIONS), Warehouse(spark, location))
     assert by_name(reader) == LOADED
+    again = [{**first, "file_id": 50 + first["file_id"]} for first in FIRST_VERSIONS[:9]]
+    apply_revisions(frame(spark, LANDINGS, again + REVISION), Warehouse(spark, location))
+    assert by_name(reader) == REVISED
 
 
 def test_the_tables_outlive_their_catalog_entries(spark, tmp_path):
