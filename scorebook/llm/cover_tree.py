@@ -20,6 +20,8 @@ RADII = tuple(2.0**-level for level in range(6))
 SLACK = 1e-6
 # A step of the traversal handles about this many pairs of nodes at once.
 PAIRS_AT_ONCE = 1 << 18
+# The children of a node meet each other in so many strips, which cover little more than one triangle.
+TRIANGLE_STRIPS = 8
 
 
 def distance(cosine):
@@ -125,9 +127,11 @@ def _child_pairs(one: CoverTree, other: CoverTree, depth: int, left: np.ndarray,
     wide = sizes >= 1024
     for pair in np.flatnonzero(wide):
         columns = other_starts[pair] + np.arange(other_counts[pair])
-        across = centres(other, columns).T
-        for rows in np.array_split(starts[pair] + np.arange(counts[pair]), -(-sizes[pair] // PAIRS_AT_ONCE)):
-            yield rows[:, None], columns[None, :], centres(one, rows) @ across
+        across, is_twin = centres(other, columns).T, one is other and left[pair] == right[pair]
+        n_strips = max(-(-sizes[pair] // PAIRS_AT_ONCE), TRIANGLE_STRIPS if is_twin else 1)
+        for rows in np.array_split(starts[pair] + np.arange(counts[pair]), min(n_strips, counts[pair])):
+            first = rows[0] - starts[pair] if is_twin else 0
+            yield rows[:, None], columns[None, first:], centres(one, rows) @ across[:, first:]
     narrow = np.flatnonzero(~wide)
     batch_of = np.cumsum(sizes[narrow]) * one.points.shape[1] // PAIRS_AT_ONCE
     for batch in np.split(narrow, np.flatnonzero(np.diff(batch_of)) + 1):

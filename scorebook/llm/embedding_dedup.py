@@ -24,12 +24,14 @@ from pyspark.sql import functions as F
 from scorebook.llm.components import merge_labels, smallest_reachable
 from scorebook.llm.cover_tree import SLACK, CoverTree, close_nodes, close_pairs, distance
 from scorebook.llm.workspace import Stage, result_table, supply_library, workspace
-from scorebook.operators.groups import aggregate, join_groups, top_per_group
+from scorebook.operators.groups import aggregate, join_groups, top_per_group, with_group_totals
 
 # The most children of a node that Spark splits.
 FANOUT = 16
 # If so many of the centres drawn for a node lie together, they mark a group of close copies.
 HUB_CENTRES = 3
+# Cells travel in groups with the vectors of about so many full cells. A task holds two groups.
+CELLS_PER_GROUP = 4
 
 _VECTOR = ["label", "embedding"]
 _USABLE = """vec_id IS NOT NULL AND label IS NOT NULL
@@ -40,7 +42,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93, cell_si
     """(vec_id, n_links, component_id, kept) per (vec_id, embedding, label) row; a component keeps its smallest id.
 
     Rows are linked if their labels and lengths are equal and their cosine, in double precision,
-    reaches `min_cosine`. Equal vectors are collapsed first, and tasks return counts and spanning
+    is `min_cosine` or more. Equal vectors are collapsed first, and tasks return counts and spanning
     forests, so links are never listed. `cell_size` bounds a task and never changes the result.
 
     A row links with nothing if its id, label or vector is null, or if the vector is empty, zero, or
@@ -53,7 +55,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93, cell_si
         points = _distinct_points(rows, stage)
         hierarchy = _split_into_cells(points, min_cosine, cell_size, stage, in_bulk=True)
         schema = "point bigint, n_links bigint, node bigint, other bigint"
-        traversed = hierarchy.traverse(partial(_summarise, min_cosine), schema)
+        traversed = hierarchy.traverse(partial(_summarise, min_cosine), schema, cell_size, stage)
         found = stage(traversed.unionByName(hierarchy.bulk_links()))
         degrees = points.join(aggregate(found, ["point"], n_links=F.sum("n_links")), "point", "left")
         degrees = degrees.selectExpr(*_VECTOR, "vec_id AS other", "coalesce(n_links, 0) + copies - 1 AS n_links")
@@ -75,7 +77,8 @@ def similar_pairs(vectors: DataFrame, min_cosine: float = 0.93, cell_size: int =
     with workspace(vectors.sparkSession, "embeddings") as stage:
         hierarchy = _split_into_cells(_distinct_points(vectors, stage), min_cosine, cell_size, stage, in_bulk=False)
         schema = "vec_id bigint, other_id bigint, cosine double"
-        return result_table(hierarchy.traverse(partial(_list_pairs, min_cosine), schema), "similar-pairs")
+        pairs = hierarchy.traverse(partial(_list_pairs, min_cosine), schema, cell_size, stage)
+        return result_table(pairs, "similar-pairs")
 
 
 def _distinct_points(rows: DataFrame, stage: Stage) -> DataFrame:
@@ -107,16 +110,30 @@ class _Hierarchy:
     undecided: DataFrame
     linked: DataFrame
 
-    def traverse(self, report: Callable, schema: str) -> DataFrame:
-        """What `report` makes of each undecided pair of cells."""
+    def traverse(self, report: Callable, schema: str, cell_size: int, stage: Stage) -> DataFrame:
+        """What `report` makes of each undecided pair of cells.
+
+        All pairs between two groups of cells form one tile, so a cell travels once per group that it
+        meets and not once per cell, and its tree is built as rarely.
+        """
         supply_library(self.placed.sparkSession)
+        sizes = aggregate(self.placed, ["node", "label"], size=F.count("*"))
+        sizes = with_group_totals(sizes, ["label"], n_groups=F.ceil(F.sum("size") / (CELLS_PER_GROUP * cell_size)))
+        groups = stage(sizes.select("node", F.xxhash64("label", F.pmod(F.xxhash64("node"), "n_groups")).alias("group")))
+        pairs = self.undecided.selectExpr("one.node AS one", "other.node AS other")
+        for side in ("one", "other"):
+            pairs = join_groups(pairs, groups.toDF(side, f"{side}_group"), [side])
+        tile = ["least(one_group, other_group) AS low", "greatest(one_group, other_group) AS high"]
+        seats = pairs.selectExpr(*tile, "stack(2, one, other, other, NULL) AS (node, partner)")
+        seats = aggregate(seats, ["low", "high", "node"], partners=F.collect_list("partner"))
+
         member = F.struct("vec_id", "point", "copies", "embedding")
         cells = aggregate(self.placed, ["node"], members=F.sort_array(F.collect_list(member)))
-        pairs = self.undecided.selectExpr("one.node AS one", "other.node AS other")
-        halves = join_groups(pairs, cells.toDF("one", "members"), ["one"])
-        tiles = join_groups(halves, cells.toDF("other", "other_members"), ["other"])
-        tiles = tiles.selectExpr("members", "if(one = other, NULL, other_members) AS other_members")
-        return tiles.mapInArrow(partial(_report_tiles, report), schema)
+
+        def report_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _report_tile(report, batches)
+
+        return seats.join(cells, "node").groupBy("low", "high").applyInArrow(report_tile, schema)
 
     def bulk_links(self) -> DataFrame:
         """(point, n_links, node, other): the links that points have through linked nodes, and a forest over them."""
@@ -228,14 +245,15 @@ class _Cell:
         self.rows_per_node = [np.bincount(level.node_of, self.copies).astype(np.int64) for level in self.tree.levels]
 
 
-def _report_tiles(report: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    recent: dict[int, _Cell] = {}
+def _report_tile(report: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    cells, partners = {}, {}
     for batch in batches:
-        for tile in zip(batch["members"], batch["other_members"]):
-            # Consecutive tiles mostly share a cell, whose tree is then built only once.
-            sides = {side.values.field("point")[0].as_py(): side.values for side in tile if side.is_valid}
-            recent = {first: recent.get(first) or _Cell(members) for first, members in sides.items()}
-            yield from report(list(recent.values()))
+        nodes = batch["node"].to_pylist()
+        cells |= {node: _Cell(members.values) for node, members in zip(nodes, batch["members"])}
+        partners |= zip(nodes, batch["partners"].to_pylist())
+    for node, others in partners.items():
+        for other in others:
+            yield from report([cells[name] for name in dict.fromkeys([node, other])])
 
 
 def _list_pairs(min_cosine: float, cells: list[_Cell]) -> Iterator[pa.RecordBatch]:

@@ -70,7 +70,8 @@ def test_dual_traversal_finds_exactly_the_close_pairs(dimensions, min_cosine):
         assert (times == (one.points @ second.points.T >= min_cosine)).all()
 
 
-def test_most_pairs_are_pruned_in_few_dimensions(monkeypatch):
+@pytest.mark.parametrize("dimensions, most_per_pair", [(3, 0.05), (64, 1.15)])
+def test_pairs_are_mostly_pruned_in_few_dimensions_and_met_once_in_many(monkeypatch, dimensions, most_per_pair):
     compared, child_pairs = [], cover_tree._child_pairs
 
     def counted(*arguments):
@@ -79,10 +80,11 @@ def test_most_pairs_are_pruned_in_few_dimensions(monkeypatch):
             yield batch
 
     monkeypatch.setattr(cover_tree, "_child_pairs", counted)
-    points = np.random.default_rng(3).normal(size=(3000, 3))
+    points = np.random.default_rng(3).normal(size=(3000, dimensions))
+    points[0] = points[-1]
     tree = CoverTree(points / np.linalg.norm(points, axis=1, keepdims=True))
     assert list(close_pairs(tree, tree, 0.9999))
-    assert sum(compared) < 0.05 * 3000**2 / 2
+    assert sum(compared) < most_per_pair * 3000**2 / 2
 
 
 @pytest.mark.parametrize("cell_size", [3, 4096])
@@ -129,10 +131,23 @@ def test_a_hot_group_of_close_copies_is_not_compared_cell_by_cell(spark, monkeyp
     assert tiles[0] < fewest_cells * (fewest_cells + 1) / 2
 
 
+@pytest.mark.parametrize("min_cosine, n_links", [(0.5, 1), (math.nextafter(0.5, 1), 0)])
+def test_a_pair_right_at_the_threshold_is_linked(spark, min_cosine, n_links):
+    vectors = corpus(spark, [(1, [1.0, 0.0, 0.0, 0.0], 1), (2, [1.0, 1.0, 1.0, 1.0], 1)], SCHEMA)
+    assert_rows(near_duplicate_vectors(vectors, min_cosine).select("n_links"), [(n_links,)] * 2)
+
+
 def test_no_vectors(spark):
     assert_rows(near_duplicate_vectors(corpus(spark, [], SCHEMA)), [])
 
 
-def test_query_on_realistic_vectors(spark, sample_dir):
+def test_query_on_realistic_vectors_with_near_copies(spark, sample_dir, tmp_path):
     rows = [(row["vec_id"], row["embedding"], row["label"]) for row in table_rows(sample_dir, "embeddings")]
-    assert_rows(queries.embedding_near_dedup(spark, sample_dir), brute_force(rows))
+    chance = np.random.default_rng(5)
+    for number, (_, vector, label) in enumerate(rows[:60] * 2, start=1):
+        noise = chance.normal(size=len(vector)) * np.std(vector) * chance.uniform(0.1, 0.5)
+        rows.append((-number, (vector + noise).tolist(), label))
+    corpus(spark, rows, SCHEMA).write.parquet(str(tmp_path / "embeddings.parquet"))
+    expected = brute_force(rows)
+    assert 60 < sum(not kept for *_, kept in expected) < 120
+    assert_rows(queries.embedding_near_dedup(spark, str(tmp_path)), expected)
