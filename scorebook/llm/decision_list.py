@@ -55,6 +55,9 @@ def learn_decision_list(statistics: pd.DataFrame, rejected: Sequence[bool], min_
     Each rule is grown on two thirds of the rows that no rule covers yet, and pruned on the other
     third. Learning ends with the first rule that is wrong as often as right, or that is right fewer
     than `min_covered` times. With one class alone there is nothing to tell apart, and so no rule.
+
+    Of equal gains on one side of a statistic, the cut that covers fewer rows counts. Between sides and
+    statistics it is the cut in the wider gap, measured in standard deviations, and then the earlier column.
     """
     rows, bad, rules = statistics.reset_index(drop=True), pd.Series(np.asarray(rejected, bool)), []
     while bad.any() and not bad.all():

@@ -83,6 +83,12 @@ def test_whole_documents_by_named_weights_that_cannot_be_met(spark):
     assert_rows(mixed.select("doc_id", "text", "source"), [rows[0], rows[2]] * 3)
 
 
+def test_a_very_long_text_is_counted_whole_and_taken_in_part(spark):
+    rows = [(1, "w " * 1_000_000, "a"), (2, "w " * 500_000, "b")]
+    taken = plan_mix(corpus(spark, rows, SCHEMA), replace(queries.MIX, block_words=10)).words_taken()
+    assert_rows(taken.select("doc_id", "size", "taken"), [(1, 1_000_000, 1_607_140), (2, 500_000, 642_860)])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, " ", "a")]])
 def test_nothing_to_mix(spark, rows):
     taken = plan_mix(corpus(spark, rows, SCHEMA), queries.MIX).words_taken()

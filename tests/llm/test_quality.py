@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import astuple
+from statistics import pstdev
 
 import numpy as np
 import pandas as pd
@@ -49,6 +53,56 @@ def test_conjunctions_are_recovered_from_noisy_labels_and_run_in_spark(spark):
     assert len(rules.rules) <= 6
 
 
+def covered(rule: list[tuple], rows: list[dict]) -> list[dict]:
+    return [row for row in rows if all((row[name] > threshold) == above for name, above, threshold in rule)]
+
+
+def n_bad(rows: list[dict]) -> int:
+    return sum(row["bad"] for row in rows)
+
+
+def grown_rule(rows: list[dict], names: str) -> list[tuple]:
+    """Try every threshold of every statistic, again and again."""
+    options = []
+    for name, above in itertools.product(names, (True, False)):
+        for inside, outside in itertools.pairwise(sorted({row[name] for row in rows}, reverse=above)):
+            condition = (name, above, (inside + outside) / 2)
+            if hits := n_bad(kept := covered([condition], rows)):
+                gain = hits * math.log2(hits / len(kept) / (n_bad(rows) / len(rows)))
+                options.append((gain, abs(inside - outside) / pstdev(row[name] for row in rows), condition))
+    gain, _, best = max(options, key=lambda option: option[:2], default=(0, 0, None))
+    return [best, *grown_rule(covered([best], rows), names)] if gain > 0 else []
+
+
+def covering_rules(rows: list[dict], names: str) -> list[list[tuple]]:
+    pruning = [row for bad in (False, True) for row in [row for row in rows if row["bad"] == bad][2::3]]
+    grown = grown_rule([row for row in rows if row not in pruning], names)
+    worths = {}
+    for length in range(1, len(grown) + 1):
+        kept = covered(grown[:length], pruning)
+        worths[length] = (2 * n_bad(kept) - len(kept), -length if kept else length)
+    rule = grown[: max(worths, key=worths.get, default=0)]
+    kept = covered(rule, rows)
+    if not rule or n_bad(kept) < 2 or 2 * n_bad(kept) <= len(kept):
+        return []
+    return [rule, *covering_rules([row for row in rows if row not in kept], names)]
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_growing_and_pruning_against_trying_every_threshold(seed):
+    chance = np.random.default_rng(seed)
+    table = pd.DataFrame(chance.random((120, 3)), columns=list("abc"))
+    bad = table.eval("a > 0.8 or (b > 0.5 and c <= 0.4)") ^ (chance.random(120) < 0.1)
+    rules = [[astuple(condition) for condition in rule] for rule in learn_decision_list(table, bad).rules]
+    assert rules and rules == covering_rules(table.assign(bad=bad).to_dict("records"), "abc")
+
+
+def test_equal_gains_go_to_the_wider_gap_and_then_to_the_earlier_column():
+    table = pd.DataFrame({"narrow": [0, 1, 2, 3], "wide": [0, 1, 8, 9], "also_wide": [0, 1, 8, 9]})
+    ((condition,),) = learn_decision_list(table, [False, False, True, True]).rules
+    assert astuple(condition) == ("wide", True, 4.5)
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)], [(1, None), (None, 0), (2, 0), (2, 1), (9, 1)]])
 def test_without_usable_labels_only_the_fixed_rules_apply(spark, labels):
     text = " ".join(invented_words(random.Random(10), 80))
