@@ -4,19 +4,24 @@ A phrase that occurs a times scores a² / (l * r) at its weakest cut into parts
 No part is rarer than the phrase, so nothing that begins with the pair x y scores above f(x y) / f(x).
 That bound orders the frontier of pairs. Each wave lowers a language's *level*, grows the pairs whose
 bound reaches it, and so settles every phrase that scores that much. A language is done once enough
-phrases survive at its level, and its other pairs are never grown. All of it is built-in functions.
+phrases survive at its level, and its other pairs are never grown.
 """
 
 from __future__ import annotations
 
 import itertools
-import string
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorebook.llm.blocks import map_blocks, scramble
 from scorebook.llm.corpus import first_of_each, whole_text
+from scorebook.llm.phrases import COUNTS, Pieces
 from scorebook.llm.workspace import Stage, result_table, workspace
 from scorebook.operators.groups import aggregate, join_groups
 
@@ -24,11 +29,10 @@ from scorebook.operators.groups import aggregate, join_groups
 FULL_SCORE = 1_000_000
 # A wave aims at this many times as many phrases as the wave before.
 WIDENING = 4
-# A frontier of up to so many pairs is broadcast, as 64-bit hashes, and applied in the scan.
-MAX_BROADCAST_PAIRS = 2_000_000
+# The frontier reaches the scan as a bitmap of one 64-bit word per entry, but of no more than so many words.
+MAX_FILTER_WORDS = 1 << 22
 
-# A word, or else a mark that ends a piece of text, for which the group is empty.
-_TOKEN = r"([^\x20\x09.,;:!?\x0A-\x0D]+)|[.,;:!?\x0A-\x0D]"
+_RIGHTWARDS, _LEFTWARDS = 0, 1
 _PHRASE = ["lang", "phrase"]
 _SCORED = [*_PHRASE, "a", "l", "r", "score"]
 
@@ -55,12 +59,12 @@ def mine_collocations(docs: DataFrame, mining: Mining = Mining()) -> DataFrame:
     A null `lang` is `und`, and a null text is empty. Every row counts, so repeated rows count again, and
     ids play no part. Long texts count whole, other columns are ignored, and no rows give no rows.
     """
-    tokens = _tokens(docs)
+    texts = docs.select(F.expr("coalesce(string(lang), 'und') AS lang"), whole_text().alias("text"))
     with workspace(docs.sparkSession, "collocations") as stage:
-        counts = stage(_count_words_and_pairs(tokens, mining))
-        settled = _search(tokens, stage(_scored_pairs(counts, mining)), mining, stage)
+        counts = stage(_frequent(texts, _count_words_and_pairs, mining))
+        settled = _search(texts, stage(_scored_pairs(counts)), mining, stage)
         best = first_of_each(settled, ["lang"], [F.desc("score"), F.desc("a"), "phrase"], mining.top)
-        sizes = aggregate(counts.where("second = ''"), ["lang"], n=F.sum("a"))
+        sizes = counts.where("phrase = ''").selectExpr("lang", "a AS n")
         ranked = best.join(sizes, "lang").withColumn("rank", F.col("place").cast("bigint"))
         return result_table(ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score"), "collocations")
 
@@ -70,53 +74,34 @@ def score(count: str, left: str, right: str) -> Column:
     return F.expr(f"cast({count} AS decimal(20)) * {count} * {FULL_SCORE} div (cast({left} AS decimal(20)) * {right})")
 
 
-def _tokens(docs: DataFrame) -> DataFrame:
-    """Each text's words, with an empty string wherever a piece ends."""
-    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    words = F.regexp_extract_all(F.concat(lowered, F.lit(".")), F.lit(_TOKEN), 1)
-    # Made by a generator, the words are found only once, whatever filters Spark moves around later.
-    return docs.select(F.expr("coalesce(string(lang), 'und') AS lang"), F.explode(F.array(words)).alias("words"))
+def _frequent(texts: DataFrame, count_block: Callable[[pa.RecordBatch], dict], mining: Mining) -> DataFrame:
+    counted = aggregate(map_blocks(texts, count_block, COUNTS), _PHRASE, a=F.sum("a"))
+    return counted.where(F.col("a") >= mining.min_count)
 
 
-def _neighbours(tokens: DataFrame, *names: str) -> DataFrame:
-    """One row for each run of as many tokens as there are `names`."""
-    count = F.greatest(F.size("words") - len(names) + 1, F.lit(0))
-    shifted = (F.slice("words", place, count).alias(name) for place, name in enumerate(names, 1))
-    return tokens.select("lang", F.inline(F.arrays_zip(*shifted)))
+def _count_words_and_pairs(block: pa.RecordBatch) -> dict:
+    """The empty phrase is counted as well, once for every word."""
+    pieces = Pieces(block)
+    return pieces.counts({0: pieces.starts(1), 1: pieces.starts(1), 2: pieces.starts(2)})
 
 
-def _count_words_and_pairs(tokens: DataFrame, mining: Mining) -> DataFrame:
-    """(lang, first, second, a) for the frequent pairs and, with an empty `second`, for all words."""
-    followed = _neighbours(tokens, "first", "second").where("first <> ''")
-    pairs = aggregate(followed, ["lang", F.concat_ws(" ", "first", "second").alias("phrase")], a=F.count("*"))
-    second = F.substring_index("phrase", " ", -1)
-    uses = F.when((F.col("a") >= mining.min_count) & (second != ""), F.array(F.lit(""), second))
-    counted = pairs.select(
-        "lang",
-        F.substring_index("phrase", " ", 1).alias("first"),
-        F.explode(uses.otherwise(F.array(F.lit("")))).alias("second"),
-        "a",
-    )
-    return aggregate(counted, ["lang", "first", "second"], a=F.sum("a"))
-
-
-def _scored_pairs(counts: DataFrame, mining: Mining) -> DataFrame:
+def _scored_pairs(counts: DataFrame) -> DataFrame:
     """The frequent pairs with their scores, and the `bound` on the score of any phrase that they begin."""
-    words = counts.where(f"second = '' AND a >= {mining.min_count}").select("lang", "first", "a")
-    pairs = join_groups(counts.where("second <> ''"), words.toDF("lang", "first", "l"), ["lang", "first"])
-    pairs = join_groups(pairs, words.toDF("lang", "second", "r"), ["lang", "second"])
-    scores = {"phrase": F.concat_ws(" ", "first", "second"), "score": score("a", "l", "r")}
-    return pairs.withColumns(scores).select(*_SCORED, score("a", "l", "a").alias("bound"))
+    pairs, words = counts.where("contains(phrase, ' ')"), counts.where("NOT contains(phrase, ' ')")
+    for name, side in (("l", 1), ("r", -1)):
+        keyed = pairs.withColumn("word", F.substring_index("phrase", " ", side))
+        pairs = join_groups(keyed, words.toDF("lang", "word", name), ["lang", "word"])
+    return pairs.withColumn("score", score("a", "l", "r")).select(*_SCORED, score("a", "l", "a").alias("bound"))
 
 
-def _search(tokens: DataFrame, pairs: DataFrame, mining: Mining, stage: Stage) -> DataFrame:
+def _search(texts: DataFrame, pairs: DataFrame, mining: Mining, stage: Stage) -> DataFrame:
     """Surviving phrases, among them each language's best `mining.top` and all that tie with the last of those."""
     levels = pairs.select("lang", F.lit(FULL_SCORE + 1).alias("level"), F.lit(True).alias("is_open")).distinct()
     hopeful = pairs.select(_SCORED)
     for wave in itertools.count(1):
         levels = stage(_lowered(levels, hopeful, mining.top * WIDENING**wave))
         frontier = stage(_frontier(pairs, levels))
-        triples = stage(_scored_triples(_count_triples(tokens, frontier, mining), pairs, mining))
+        triples = stage(_scored_triples(_count_triples(texts, frontier, mining), pairs, mining))
         covered = triples.select("lang", F.explode("covers").alias("phrase")).distinct()
         hopeful = stage(hopeful.join(covered, _PHRASE, "left_anti").union(triples.select(_SCORED)).distinct())
 
@@ -140,38 +125,49 @@ def _lowered(levels: DataFrame, hopeful: DataFrame, wanted: int) -> DataFrame:
 
 
 def _frontier(pairs: DataFrame, levels: DataFrame) -> DataFrame:
-    """The hashes of the pairs that this wave extends.
+    """(lang, phrase, way) for the pairs that this wave extends.
 
-    A pair grows `rightwards` when the level passes its bound. When the level passes its own score,
-    which is never earlier, it grows `leftwards` as well, to see whether a longer phrase covers it.
+    A pair grows rightwards when the level passes its bound. When the level passes its own score,
+    which is never earlier, it grows leftwards as well, to see whether a longer phrase covers it.
     """
-    passed = {"rightwards": "bound", "leftwards": "score"}
-    passed = {way: F.expr(f"level <= {value} AND {value} < before") for way, value in passed.items()}
-    due = join_groups(pairs, levels, ["lang"]).withColumns(passed).where("rightwards OR leftwards")
-    return aggregate(due, [F.xxhash64(*_PHRASE).alias("key")], **{way: F.bool_or(way) for way in passed})
+    ways = pairs.selectExpr(*_PHRASE, f"stack(2, {_RIGHTWARDS}, bound, {_LEFTWARDS}, score) AS (way, priority)")
+    return join_groups(ways, levels, ["lang"]).where("level <= priority AND priority < before").select(*_PHRASE, "way")
 
 
-def _count_triples(tokens: DataFrame, frontier: DataFrame, mining: Mining) -> DataFrame:
+def _count_triples(texts: DataFrame, frontier: DataFrame, mining: Mining) -> DataFrame:
     """(lang, phrase, a) for the frequent phrases of three words that extend a pair of the frontier.
 
-    Equal hashes can only let a phrase through that is not needed, and its count is then still complete.
-    A frontier that is too large to broadcast is applied after counting.
+    Pairs that share a bit of the filter let a few more phrases through, whose counts are just as complete.
     """
-    is_small = frontier.count() <= MAX_BROADCAST_PAIRS
+    bitmap = np.zeros(min(frontier.count() + 1, MAX_FILTER_WORDS), np.int64)
+    marks = map_blocks(frontier.toDF("lang", "text", "way"), partial(_mark, len(bitmap)), "word bigint, bit bigint")
+    marked = aggregate(marks, ["word"], bits=F.bit_or("bit")).toArrow()
+    bitmap[marked["word"].to_numpy()] = marked["bits"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
+    return _frequent(texts, lambda block: _count_extensions(shared.value, block), mining)
+
+
+def _filter_bits(pair_hashes: np.ndarray, way: np.ndarray | int, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The word of the bitmap, and the bit in it, that stand for growing each pair that way."""
+    word, place = np.divmod(scramble(pair_hashes + np.uint64(way)).view(np.int64) % (64 * n_words), 64)
+    return word, 1 << place
+
+
+def _mark(n_words: int, block: pa.RecordBatch) -> dict:
+    pairs = Pieces(block)
+    word, bit = _filter_bits(pairs.pair_hashes()[pairs.starts(2)], block["way"].to_numpy(), n_words)
+    return {"word": word, "bit": bit}
+
 
-    def wanted(rows: DataFrame) -> DataFrame:
-        for way, side in (("rightwards", 2), ("leftwards", -2)):
-            keys = frontier.where(way).select("key", way)
-            keyed = rows.withColumn("key", F.xxhash64("lang", F.substring_index("phrase", " ", side)))
-            rows = keyed.join(F.broadcast(keys) if is_small else keys, "key", "left")
-        return rows.where("rightwards OR leftwards").drop("key", "rightwards", "leftwards")
+def _count_extensions(bitmap: np.ndarray, block: pa.RecordBatch) -> dict:
+    pieces = Pieces(block)
+    starts, hashes = pieces.starts(3), pieces.pair_hashes()
 
-    def counted(rows: DataFrame) -> DataFrame:
-        return aggregate(rows, _PHRASE, a=F.count("*")).where(F.col("a") >= mining.min_count)
+    def grows(way: int, pair_starts: np.ndarray) -> np.ndarray:
+        word, bit = _filter_bits(hashes[pair_starts], way, len(bitmap))
+        return bitmap[word] & bit != 0
 
-    within = _neighbours(tokens, "first", "second", "third").where("first <> '' AND second <> '' AND third <> ''")
-    triples = within.select("lang", F.concat_ws(" ", "first", "second", "third").alias("phrase"))
-    return counted(wanted(triples)) if is_small else wanted(counted(triples))
+    return pieces.counts({3: starts[grows(_RIGHTWARDS, starts) | grows(_LEFTWARDS, starts + 1)]})
 
 
 def _scored_triples(triples: DataFrame, pairs: DataFrame, mining: Mining) -> DataFrame:

@@ -53,17 +53,17 @@ def frontiers(monkeypatch) -> list[int]:
     """How many pairs each wave grows."""
     sizes, count_triples = [], collocations._count_triples
 
-    def recording(tokens, frontier, mining):
-        sizes.append(frontier.where("rightwards").count())
-        return count_triples(tokens, frontier, mining)
+    def recording(texts, frontier, mining):
+        sizes.append(frontier.select("lang", "phrase").distinct().count())
+        return count_triples(texts, frontier, mining)
 
     monkeypatch.setattr(collocations, "_count_triples", recording)
     return sizes
 
 
-@pytest.mark.parametrize("most_pairs", [collocations.MAX_BROADCAST_PAIRS, 0])
-def test_waves_find_the_best_phrases_without_growing_all_pairs(spark, phrase_rows, frontiers, monkeypatch, most_pairs):
-    monkeypatch.setattr(collocations, "MAX_BROADCAST_PAIRS", most_pairs)
+@pytest.mark.parametrize("most_words", [collocations.MAX_FILTER_WORDS, 1])
+def test_waves_find_the_best_phrases_without_growing_all_pairs(spark, phrase_rows, frontiers, monkeypatch, most_words):
+    monkeypatch.setattr(collocations, "MAX_FILTER_WORDS", most_words)
     mining = Mining(top=8, min_count=3)
     assert_rows(mine_collocations(corpus(spark, phrase_rows, SCHEMA), mining), brute_force(phrase_rows, mining))
     all_pairs = [row for row in brute_force(phrase_rows, Mining(10**6, 3, 101)) if row[2].count(" ") == 1]
