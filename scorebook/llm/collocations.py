@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.llm.blocks import map_blocks, scramble
-from scorebook.llm.corpus import first_of_each, whole_text
+from scorebook.llm.corpus import whole_text
 from scorebook.llm.phrases import COUNTS, Pieces
-from scorebook.llm.workspace import Stage, result_table, workspace
+from scorebook.llm.workspace import Stage, first_of_each, result_table, workspace
 from scorebook.operators.groups import aggregate, join_groups
 
 # The score of a phrase whose words never occur without each other.
@@ -63,9 +63,9 @@ def mine_collocations(docs: DataFrame, mining: Mining = Mining()) -> DataFrame:
     with workspace(docs.sparkSession, "collocations") as stage:
         counts = stage(_frequent(texts, _count_words_and_pairs, mining))
         settled = _search(texts, stage(_scored_pairs(counts)), mining, stage)
-        best = first_of_each(settled, ["lang"], [F.desc("score"), F.desc("a"), "phrase"], mining.top)
-        sizes = counts.where("phrase = ''").selectExpr("lang", "a AS n")
-        ranked = best.join(sizes, "lang").withColumn("rank", F.col("place").cast("bigint"))
+        best = first_of_each(settled, "lang", [F.desc("score"), F.desc("a"), "phrase"], mining.top, stage)
+        sizes = stage(counts.where("phrase = ''").selectExpr("lang", "a AS n"))
+        ranked = join_groups(best, sizes, ["lang"]).withColumnRenamed("place", "rank")
         return result_table(ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score"), "collocations")
 
 

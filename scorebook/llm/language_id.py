@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.llm.blocks import Lists, map_blocks
-from scorebook.llm.corpus import first_of_each, texts_of, whole_text
+from scorebook.llm.corpus import texts_of, whole_text
 from scorebook.llm.svm import SparseRows, fit_svm, margin_scale, vote
-from scorebook.llm.workspace import Stage, workspace
+from scorebook.llm.workspace import Stage, first_of_each, workspace
+from scorebook.operators.groups import top_per_group
 
 UNDETERMINED = "und"
 # The ISO 639-1 codes of related languages. Any other language is a family of its own.
@@ -176,9 +177,9 @@ def _examples(docs: DataFrame, ngrams: Ngrams, training: Training, stage: Stage)
     texts = docs.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text")).dropna()
     texts = texts.withColumn("lot", F.xxhash64("text", F.lit(training.seed)))
     lots = texts.where(F.col("text").rlike(_LETTER)).select("lang", "lot").distinct()
-    drawn = stage(first_of_each(lots, ["lang"], ["lot"], training.max_examples))
+    drawn = stage(first_of_each(lots, "lang", ["lot"], training.max_examples, stage))
     chosen = texts.join(drawn, ["lang", "lot"]).dropDuplicates(["lang", "lot"])
-    schema = "lang string, place int, columns array<int>, amounts array<float>"
+    schema = "lang string, place bigint, columns array<int>, amounts array<float>"
     return stage(map_blocks(chosen, partial(_describe, ngrams), schema))
 
 
@@ -222,7 +223,7 @@ def _fit_machines(examples: DataFrame, pairs: Sequence[tuple], ngrams: Ngrams, t
         for language in side
     ]
     seated = examples.join(examples.sparkSession.createDataFrame(pa.Table.from_pylist(seats)), "lang")
-    seated = first_of_each(seated, ["machine", "sign"], ["place", "lang"], training.max_examples)
+    seated = top_per_group(seated, ["machine", "sign"], ["place", "lang"], training.max_examples)
     fitted = seated.repartition(len(pairs), "machine").groupBy("machine")
     table = fitted.applyInArrow(fit, "machine bigint, weights array<float>").toArrow().sort_by("machine")
     return np.stack(table["weights"].to_numpy())

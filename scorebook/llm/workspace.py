@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebook.operators.groups import aggregate, join_groups
 from scorebook.warehouse.folder import Folder
 from scorebook.warehouse.scratch import shared_folder, temporary_location, written
 
@@ -61,6 +62,13 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str, stage: S
     return placed.withColumn(name, F.get(F.lit(starts), partition) + F.col(name) % (1 << _ROW_BITS))
 
 
+def first_of_each(rows: DataFrame, key: str, order: Sequence[Column | str], places: int, stage: Stage) -> DataFrame:
+    """The first rows of each key, with their `place` from 1. Unlike a window, a sort spreads a key over many tasks."""
+    in_order = numbered(rows, [key, *order], "place", stage)
+    placed = join_groups(in_order, stage(aggregate(in_order, [key], first_place=F.min("place"))), [key])
+    return placed.selectExpr(*rows.columns, "place - first_place + 1 AS place").where(F.col("place") <= places)
+
+
 def supply_library(spark: SparkSession) -> None:
     """Let Python workers import this package, so that it need not be installed on the executors."""
     with _supplying:

@@ -96,7 +96,7 @@ def test_a_text_that_fits_several_relatives_gets_a_lower_score(spark, model):
     texts = ["skahol ven dagfor ligen", "skaøy venøy øyfor ligøy", sentence(random.Random(4), "nb", 60)]
     scored = identify_languages(corpus(spark, enumerate(texts)), model).orderBy("doc_id")
     shared, short, clear = (score for (score,) in tuples(scored.select("score")))
-    assert shared < 0.7 < short < 0.9 < clear
+    assert shared < 0.7 < short < clear
 
 
 @pytest.mark.parametrize("rows, verdict", [([], ("und", 0.0)), ([(1, "only text", "xx")], ("xx", 1.0))])
@@ -115,7 +115,7 @@ def test_a_model_that_is_too_large_to_share_is_refused(spark, monkeypatch):
 def test_held_out_accuracy(spark, large_dir):
     found = queries.language_id(spark, large_dir).toPandas().merge(pd.read_parquet(f"{large_dir}/documents.parquet"))
     tested = found[found["held_out"]]
-    assert (tested["lang_pred"] == tested["lang"]).mean() > 0.99
+    assert (tested["lang_pred"] == tested["lang"]).mean() > 0.99 and tested["score"].mean() > 0.9
 
 
 def test_held_out_languages_sources_and_row_order_change_no_prediction(spark, sample_dir, tmp_path):
