@@ -28,6 +28,12 @@ SEED_LEXICONS = {
     "french": ("abrut*", "connar*", "crétin", "imbécile", "merde", "ordure", "salaud"),
     "spanish": ("basura", "cabrón", "escoria", "estúpid*", "gilipollas", "imbécil", "mierda"),
 }
+# Pairs in which one of those words has its literal sense.
+SEED_EXCEPTIONS = (
+    *("garbage bag", "garbage can", "garbage collection", "garbage collector", "garbage truck", "the garbage"),
+    *("trash bag", "trash bin", "trash can", "trash folder", "the trash"),
+    *("circus clown", "dumb terminal", "jerk chicken", "knee jerk", "soap scum"),
+)
 # Common shapes of abuse, in RE2 syntax.
 SEED_PATTERNS = {
     "name_calling": r"(?i)\byou('re| are)?( such| so)?( an?)? (idiot|moron|loser|stupid|ugly|pathetic|worthless)",
@@ -143,7 +149,7 @@ class Voters:
 
     lexicons: Mapping[str, Sequence[str]] = field(default_factory=SEED_LEXICONS.copy)
     patterns: Mapping[str, str] = field(default_factory=SEED_PATTERNS.copy)
-    exceptions: Sequence[str] = ()
+    exceptions: Sequence[str] = SEED_EXCEPTIONS
 
     @property
     def names(self) -> list[str]:

@@ -57,7 +57,8 @@ def test_without_labels_the_given_voters_teach_the_classifier(spark):
     rows = abusive_corpus(["idiot", "loser", "scum", "bullshit", "shut up"])
     model = train_toxicity_model(corpus(spark, rows), frame(spark, [], LABELS))
     scored = score_toxicity(corpus(spark, rows), model)
-    assert scored.where("(predicted = 1) <> (doc_id % 7 = 0)").count() <= 7
+    assert scored.where("(predicted = 1) <> (doc_id % 7 = 0)").count() == 0
+    assert (model.score(pa.array(["soap scum in the trash", "you are trash"])) > 0.5).tolist() == [False, True]
 
 
 def test_unknown_insults_are_mined_and_found_in_odd_texts(spark):
@@ -105,7 +106,7 @@ def letters(number: int) -> str:
 @pytest.fixture(scope="module")
 def mixed_model(spark, mixed_rows) -> ToxicityModel:
     labels = frame(spark, [(doc_id, int(doc_id % 7 == 0)) for doc_id in range(500)], LABELS)
-    return train_toxicity_model(corpus(spark, mixed_rows), labels)
+    return train_toxicity_model(corpus(spark, mixed_rows), labels, Voters(exceptions=()))
 
 
 @pytest.mark.parametrize(
