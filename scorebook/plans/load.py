@@ -118,10 +118,11 @@ def load_listed(listing: DataFrame, folder: str, warehouse: Warehouse, *, with_o
 def load_zip_file(spark: SparkSession, path: str, location: str, *, with_officials: bool = False) -> LoadReport:
     """Load one ZIP file, shared out among tasks. If it is missing or unreadable, this raises and loads nothing."""
     archive = zip_files(spark, escape_glob(str(path)), pattern="*")
-    members = list_members(archive)
-    if archive.isEmpty() or not members.where("entry_number = 0").isEmpty():
-        raise ValueError(f"{path} is not a readable ZIP file")
-    return _load_members(archive, members, Warehouse(spark, location), with_officials)
+    with temporary_location(spark, "members") as scratch:
+        members = list_members(archive, scratch)
+        if archive.isEmpty() or not members.where("entry_number = 0").isEmpty():
+            raise ValueError(f"{path} is not a readable ZIP file")
+        return _load_members(archive, members, Warehouse(spark, location), with_officials)
 
 
 def load_zip_files(
@@ -129,12 +130,15 @@ def load_zip_files(
 ) -> LoadReport:
     """Load the ZIP archives at a path, folder or glob into the warehouse at `location`, recording unreadable ones."""
     found = zip_files(spark, archives)
-    return _load_members(found, list_members(found), Warehouse(spark, location), with_officials, limit)
+    return load_archives(found, Warehouse(spark, location), limit=limit, with_officials=with_officials)
 
 
-def load_archives(archives: DataFrame, warehouse: Warehouse, *, with_officials: bool = False) -> LoadReport:
+def load_archives(
+    archives: DataFrame, target: Warehouse | PlainTables, *, limit: int | None = None, with_officials: bool = False
+) -> LoadReport:
     """Load a table of downloaded archives. A document in several of them is taken from the latest."""
-    return _load_members(archives, list_members(archives), warehouse, with_officials)
+    with temporary_location(target.spark, "members") as scratch:
+        return _load_members(archives, list_members(archives, scratch), target, with_officials, limit)
 
 
 def append_archives(archives: DataFrame, location: str, *, with_officials: bool = False) -> LoadReport:
@@ -142,8 +146,7 @@ def append_archives(archives: DataFrame, location: str, *, with_officials: bool
 
     A match's id follows from its file name, so `matches` itself tells which files were appended before.
     """
-    tables = PlainTables(archives.sparkSession, location)
-    return _load_members(archives, list_members(archives), tables, with_officials)
+    return load_archives(archives, PlainTables(archives.sparkSession, location), with_officials=with_officials)
 
 
 def load_files(

@@ -49,12 +49,16 @@ def zip_files(spark: SparkSession, location: str, pattern: str = "*.zip") -> Dat
     )
 
 
-def list_members(archives: DataFrame) -> DataFrame:
-    """The files of the archives, without content. An unreadable archive gives one nameless row, numbered 0."""
+def list_members(archives: DataFrame, scratch: str | None = None) -> DataFrame:
+    """The files of the archives, without content. An unreadable archive gives one nameless row, numbered 0.
+
+    The list is kept in the new folder `scratch`, or else in one in the cluster's shared space.
+    """
+    scratch = scratch or new_location(archives.sparkSession, "members")
     if "path" in archives.columns:
-        return list_entries(archives)
+        return list_entries(archives, scratch)
     listing = _map_archives(archives.select(*ARCHIVE_COLUMNS, "content"), archives, _verified_names, _MEMBER_NAMES)
-    return written(listing, new_location(archives.sparkSession, "members"))
+    return written(listing, scratch)
 
 
 def latest_members(members: DataFrame) -> DataFrame:

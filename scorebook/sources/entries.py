@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from scorebook.sources.folder import open_file_system
 from scorebook.tables import ARCHIVE_MEMBERS, Table
-from scorebook.warehouse.scratch import new_location, written
+from scorebook.warehouse.scratch import written
 
 # Tasks receive this module's functions whole, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,17 +38,20 @@ BATCH_BYTES = 16 << 20
 BYTES_PER_TASK = 128 << 20
 ENTRY_BYTES = 4 << 10
 BUFFER_BYTES = 1 << 20
+# A damaged directory can claim any size. In sharing out work, none is believed to be more times the packed size.
+MAX_EXPANSION = 1024
 
 ARCHIVE_COLUMNS = ["archive_id", "archive_name", "fetched_at"]
 MEMBER_COLUMNS = [*ARCHIVE_COLUMNS, "entry_number", "member_name"]
 
-# `bytes_before` is the unpacking work in the archive's earlier entries.
+# `work` is what an entry counts towards a task's share, and `work_before` that of the archive's earlier entries.
 ENTRIES = Table(
     "entries",
     {
         **{name: ARCHIVE_MEMBERS.columns[name] for name in MEMBER_COLUMNS},
         "path": "string",
-        **dict.fromkeys(("offset", "packed_size", "size", "method", "crc", "name_crc", "bytes_before"), "bigint"),
+        **dict.fromkeys(("offset", "packed_size", "size", "method", "crc", "name_crc"), "bigint"),
+        **dict.fromkeys(("work", "work_before"), "bigint"),
     },
 )
 
@@ -63,15 +66,18 @@ _ENCRYPTED_OR_PATCHED_FLAGS, _UTF8_FLAG = 0x0061, 0x0800
 _DAMAGE = (zlib.error, lzma.LZMAError, struct.error, EOFError, OverflowError, RuntimeError, ValueError)
 
 
-def list_entries(archives: DataFrame) -> DataFrame:
-    """The `ENTRIES` rows of the files in the archives at `path`. An unreadable archive gives one row, numbered 0."""
-    spark, schema = archives.sparkSession, ENTRIES.arrow_schema
+def list_entries(archives: DataFrame, scratch: str) -> DataFrame:
+    """The `ENTRIES` rows of the files in the archives at `path`, kept in the new folder `scratch`.
+
+    An unreadable archive gives one row, numbered 0.
+    """
+    schema = ENTRIES.arrow_schema
     found = archives.mapInArrow(lambda batches: in_batches(_list(batches), schema), ENTRIES.ddl)
-    entries = written(found, new_location(spark, "entries"))
+    entries = written(found, f"{scratch}/entries")
     checked = _in_ranges(entries.where("entry_number > 0"))
     damaged = checked.mapInArrow(lambda batches: in_batches(_damaged(batches), schema), ENTRIES.ddl)
     unreadable = damaged.union(entries.where("entry_number = 0")).select(ARCHIVE_COLUMNS).distinct()
-    unreadable = written(unreadable.withColumn("entry_number", F.lit(0)), new_location(spark, "unreadable"))
+    unreadable = written(unreadable.withColumn("entry_number", F.lit(0)), f"{scratch}/unreadable")
     files = entries.where("NOT endswith(member_name, '/')").join(unreadable, "archive_id", "left_anti")
     return files.unionByName(unreadable, allowMissingColumns=True)
 
@@ -116,11 +122,9 @@ def in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBat
 
 def _in_ranges(entries: DataFrame) -> DataFrame:
     """Deal stretches of equal work out to the tasks in turn, each with its entries in the order of the file."""
-    work = entries.selectExpr(f"bigint(least(zeroifnull(sum(double(size) + {ENTRY_BYTES})), 1e18))").first()[0]
-    # A damaged directory can claim any size, so the number of tasks has a ceiling.
-    cores = entries.sparkSession.sparkContext.defaultParallelism
-    tasks = min(max(work // BYTES_PER_TASK, cores), 64 * cores)
-    turn = F.expr(f"int(pmod(hash(archive_id) + bytes_before div {work // tasks + 1}, {tasks}))")
+    work = entries.selectExpr("zeroifnull(sum(work))").first()[0]
+    tasks = max(work // BYTES_PER_TASK, entries.sparkSession.sparkContext.defaultParallelism)
+    turn = F.expr(f"int(pmod(hash(archive_id) + work_before div {work // tasks + 1}, {tasks}))")
     return entries.select(*ENTRIES.columns).repartitionById(tasks, turn).sortWithinPartitions("path", "offset")
 
 
@@ -137,10 +141,11 @@ def _list(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for stream, archive in _with_streams(batches):
         try:
             with damage_as_bad_zip():
-                work = 0
+                so_far = 0
                 for number, entry in enumerate(_directory(stream), start=1):
-                    yield {**archive, **entry, "entry_number": number, "bytes_before": work}
-                    work += min(entry["size"], BYTES_PER_TASK) + ENTRY_BYTES
+                    work = min(entry["size"], MAX_EXPANSION * entry["packed_size"]) + ENTRY_BYTES
+                    yield {**archive, **entry, "entry_number": number, "work": work, "work_before": so_far}
+                    so_far += work
         except zipfile.BadZipFile:
             yield {**archive, "entry_number": 0}
 

@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from scorebook.sources import entries
-from scorebook.sources.archives import unpack, zip_files
+from scorebook.sources.archives import list_members, unpack, zip_files
 from tests.support import plain_loader
 from tests.support.compare import assert_rows, tuples
 from tests.support.documents import zipped
@@ -59,7 +59,7 @@ def test_a_million_entries_need_no_more_memory_than_a_few_batches(tmp_path):
 
 def test_tasks_get_ranges_of_equal_bytes_and_not_of_equal_counts(spark, tmp_path):
     members = [(f"{number}.json", b"x" * (1_000_000 if number < 64 else 10)) for number in range(1000)]
-    listed = entries.list_entries(zip_files(spark, write_files(tmp_path, {"uneven.zip": zipped(*members)})))
+    listed = list_members(zip_files(spark, write_files(tmp_path, {"uneven.zip": zipped(*members)})))
     shares = entries.read_entries(listed).select(F.spark_partition_id().alias("task"), F.length("content").alias("n"))
     largest = max(size for _, size in tuples(shares.groupBy("task").sum("n")))
     assert largest <= 70_000_000 / spark.sparkContext.defaultParallelism + 1_000_000
