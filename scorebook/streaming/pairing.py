@@ -1,7 +1,7 @@
 """Pair a stream of deliveries with a stream of matches, whichever arrives first and however late.
 
-This is Spark's stream-stream join. A watermark would drop late rows, so there is none, and the state
-store keeps the few columns that the join needs of every row. On large data, choose its RocksDB provider.
+This is Spark's stream-stream join. A watermark would drop late rows, so by default there is none, and the
+state store keeps the few columns that the join needs of every row. On large data, choose its RocksDB provider.
 """
 
 from __future__ import annotations
@@ -25,18 +25,33 @@ PAIRS = Table("paired_deliveries", {**_DELIVERY_COLUMNS, **_MATCH_COLUMNS}, key=
 
 
 def pair_deliveries(
-    deliveries: DataFrame, matches: DataFrame, location: str, max_gap: timedelta = MAX_GAP, every: str | None = None
+    deliveries: DataFrame,
+    matches: DataFrame,
+    location: str,
+    max_gap: timedelta = MAX_GAP,
+    every: str | None = None,
+    max_delay: str | None = None,
 ) -> StreamingQuery:
-    """Append each delivery once, with its match's date and gender, if the two were stamped within `max_gap`."""
+    """Append each delivery once, with its match's date and gender, if the two were stamped within `max_gap`.
+
+    If no row arrives more than `max_delay`, such as '30 days', behind the newest, say so: the state then stays bounded.
+    """
     store = TableStore(deliveries.sparkSession, location)
+    deliveries = deliveries.select(*_DELIVERY_COLUMNS, "created_at")
     matches = matches.select(*_MATCH_COLUMNS, F.col("created_at").alias("match_created_at"))
     gap = F.abs(F.unix_micros("created_at") - F.unix_micros("match_created_at"))
-    pairs = deliveries.select(*_DELIVERY_COLUMNS, "created_at").join(matches, "match_id")
+    is_close = gap <= max_gap // timedelta(microseconds=1)
+    if max_delay:
+        deliveries = deliveries.withWatermark("created_at", max_delay)
+        matches = matches.withWatermark("match_created_at", max_delay)
+        # Spark learns from a range when it may forget a row. The extra hour covers a change of the clocks.
+        reach = F.lit(max_gap + timedelta(hours=1))
+        is_close &= F.col("created_at").between(F.col("match_created_at") - reach, F.col("match_created_at") + reach)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         store.append({PAIRS: batch}, batch_id=batch_id)
 
-    return start_loads(pairs.where(gap <= max_gap // timedelta(microseconds=1)), store, load, every)
+    return start_loads(deliveries.join(matches, "match_id").where(is_close), store, load, every)
 
 
 def read_pairs(spark: SparkSession, location: str) -> DataFrame:
