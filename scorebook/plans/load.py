@@ -158,29 +158,29 @@ def load_files(
     The `officials` table is filled only on request.
     """
 
-    def judge(places: DataFrame) -> DataFrame:
+    def mark(places: DataFrame) -> DataFrame:
         latest = first_per_group(places, ["file_name"], [*newest_first(), *PLACE])
         known = warehouse.read(MATCH_SOURCES).selectExpr("file_name", "true AS is_known")
         return latest.join(known, "file_name", "left")
 
     chosen = landings if limit is None else first_files(landings, limit)
-    return load_landings(chosen, judge, warehouse, with_officials=with_officials)
+    return load_landings(chosen, mark, warehouse, with_officials=with_officials)
 
 
 def load_landings(
-    landings: DataFrame, judge: Callable[[DataFrame], DataFrame], warehouse: Warehouse, **options: bool
+    landings: DataFrame, mark: Callable[[DataFrame], DataFrame], warehouse: Warehouse, **options: bool
 ) -> LoadReport:
-    """Store the landed documents that `judge` returns, apart from those to which it adds a true `is_known`.
+    """Store the landed documents that `mark` returns, apart from those to which it adds a true `is_known`.
 
     It sees the landings without their bodies, and its choice is applied in the scan. So bodies are
     parsed where they lie, and one that is skipped takes part in no join.
     """
     warehouse.prepare()
     documents = landings.where(is_document())
-    with as_scan(documents) as scan, staged(judge(located(scan).drop("body")), "landings") as judged:
-        files = with_digest(only_rows(scan, judged.where("is_known IS NOT TRUE")))
+    with as_scan(documents) as scan, staged(mark(located(scan).drop("body")), "landings") as marked:
+        files = with_digest(only_rows(scan, marked.where("is_known IS NOT TRUE")))
         report = store_documents([parse_documents(files)], warehouse, **options)
-        return _reported(report, judged.where("is_known").count(), warehouse)
+        return _reported(report, marked.where("is_known").count(), warehouse)
 
 
 def store_documents(

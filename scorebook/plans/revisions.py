@@ -20,9 +20,9 @@ def apply_revisions(landings: DataFrame, warehouse: Warehouse, *, with_officials
     are taken from all of them, so the tables do not depend on how the landings are cut into loads.
     """
 
-    def judge(places: DataFrame) -> DataFrame:
+    def mark(places: DataFrame) -> DataFrame:
         stored = warehouse.read(MATCH_SOURCES).selectExpr("file_name", "struct(landed_at, file_id) AS stored_version")
         compared = places.join(stored, "file_name", "left")
         return compared.selectExpr(*places.columns, "struct(landed_at, file_id) <= stored_version AS is_known")
 
-    return load_landings(landings, judge, warehouse, with_officials=with_officials, revise=True)
+    return load_landings(landings, mark, warehouse, with_officials=with_officials, revise=True)

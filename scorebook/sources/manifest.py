@@ -1,7 +1,7 @@
 """A stream of the versions of a folder's files.
 
 Spark's file stream offers each path once, and passes over empty files and some names. So it is not
-pointed at the folder, but at a manifest: a table to which every survey of the folder adds the files
+pointed at the folder, but at a manifest: a table to which every poll of the folder adds the files
 that are new or have changed, cut into one Parquet file per batch.
 """
 
@@ -18,7 +18,7 @@ from scorebook.warehouse.store import TableStore
 
 
 class Manifest(TableStore):
-    """The versions that surveys have found, in batches of up to `batch_size` files."""
+    """The versions that polls have found, in batches of up to `batch_size` files."""
 
     def __init__(self, spark: SparkSession, location: str, batch_size: int):
         if batch_size < 1:
@@ -34,7 +34,7 @@ class Manifest(TableStore):
                 self.append({LISTING: changed.orderBy(order, "file_name")})
 
     def stream(self) -> DataFrame:
-        """Every version once, a batch at a time, and those of earlier surveys first."""
+        """Every version once, a batch at a time, and those of earlier polls first."""
         reader = self.spark.readStream.schema(LISTING.ddl).option("maxFilesPerTrigger", 1)
         return reader.parquet(f"{self.folder.pattern(LISTING.name)}/load_id=*")
 

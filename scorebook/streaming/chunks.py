@@ -35,13 +35,13 @@ def watch_folder(
     A rejected file is tried again whenever its time or size has changed, so it can be mended in
     place. A name that is loaded is never read again. Choose chunks large enough to keep the cluster busy.
 
-    The folder is surveyed at the start and, given an interval, whenever the stream has caught up.
+    The folder is polled at the start and, given an interval, whenever the stream has caught up.
     """
     spark = warehouse.spark
     folder_key = hashlib.sha256(Folder(spark, folder).uri.encode()).hexdigest()
     manifest = Manifest(spark, warehouse.folder.path(f"_watched/{folder_key}"), chunk_size)
 
-    def survey() -> None:
+    def poll() -> None:
         with listed(spark, folder) as listing:
             unloaded = listing.join(warehouse.read(MATCH_SOURCES), "file_name", "left_anti")
             # In this order the names of a chunk share a partition or two of the tables that they are looked up in.
@@ -52,10 +52,10 @@ def watch_folder(
         if report.seen and on_chunk:
             on_chunk(report)
         if every and not report.seen:
-            survey()
+            poll()
 
     warehouse.prepare()
-    survey()
+    poll()
     # A clock without rows makes Spark run a batch in each interval, even if the manifest has nothing new.
     clock = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1).where("false")
     versions = manifest.stream().unionByName(clock.select(), allowMissingColumns=True)

@@ -248,7 +248,7 @@ def _text(content: bytes) -> str | None:
         return None
 
 
-def landing_rounds(landings: list[dict]) -> dict[str, list[str]]:
+def bodies_in_turn(landings: list[dict]) -> dict[str, list[str]]:
     """Each document's bodies in the order in which they landed."""
     bodies = {}
     for row in in_landing_order(landings):
@@ -257,7 +257,7 @@ def landing_rounds(landings: list[dict]) -> dict[str, list[str]]:
 
 
 def examined_versions(bodies: list[str]) -> dict[int, Document]:
-    """The different bodies up to the first loadable one, by the round, from 1, in which each first came."""
+    """The different bodies up to the first loadable one, by the number, from 1, of the first landing of each."""
     versions = {}
     for body in dict.fromkeys(bodies):
         versions[bodies.index(body) + 1] = document = Document(body)
@@ -267,9 +267,9 @@ def examined_versions(bodies: list[str]) -> dict[int, Document]:
 
 
 def fault_records(bodies: list[str]) -> list[tuple]:
-    """(first round, innings position, reason, path, problem, status) for a file that has had these bodies in turn."""
+    """(first landing, innings position, reason, path, problem, status) for a file with these bodies in turn."""
     versions, records = examined_versions(bodies), []
-    for first_round, document in versions.items():
+    for first_landing, document in versions.items():
         if not all(version.reason for version in versions.values()):
             status = "mended" if document.reason else "loaded"
         else:
@@ -277,5 +277,5 @@ def fault_records(bodies: list[str]) -> list[tuple]:
         for position, reason in document.rejects():
             inside = {"invalid_info": "info.", "invalid_innings": f"innings.{position - 1}."}.get(reason)
             breaches = [breach for breach in document.breaches if inside and breach[0].startswith(inside)]
-            records += [(first_round, position, reason, *breach, status) for breach in breaches or [(None, None)]]
+            records += [(first_landing, position, reason, *breach, status) for breach in breaches or [(None, None)]]
     return records

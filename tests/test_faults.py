@@ -20,7 +20,7 @@ def sizes(warehouse: Warehouse) -> list[int]:
 
 
 def test_every_version_is_recorded_once_and_keeps_a_true_status(spark, tmp_path):
-    rounds = {
+    histories = {
         "changed.json": [BAD_GENDER, BAD_VENUE, BAD_VENUE],
         "back.json": [BAD_GENDER, "", BAD_GENDER],
         "mended.json": ["{", BAD_INNINGS, BAD_VENUE],
@@ -32,7 +32,7 @@ def test_every_version_is_recorded_once_and_keeps_a_true_status(spark, tmp_path)
     ]
     warehouse = Warehouse(spark, tmp_path / "warehouse")
     for number, faults in enumerate(current):
-        folder = write_files(tmp_path / "inbox", {name: bodies[number] for name, bodies in rounds.items()})
+        folder = write_files(tmp_path / "inbox", {name: bodies[number] for name, bodies in histories.items()})
         load_folder(spark, folder, warehouse.folder.uri)
         assert_rows(current_faults(warehouse).select("file_name", "path"), faults)
 
@@ -40,7 +40,7 @@ def test_every_version_is_recorded_once_and_keeps_a_true_status(spark, tmp_path)
     load_folder(spark, folder, warehouse.folder.uri)
     assert sizes(warehouse) == before
     columns = ("file_name", "load_id", "innings_position", "reason", "path", "problem", "status")
-    expected = [(name, *record) for name, bodies in rounds.items() for record in fault_records(bodies)]
+    expected = [(name, *record) for name, bodies in histories.items() for record in fault_records(bodies)]
     assert_rows(fault_history(warehouse).select(*columns), expected)
 
     copy = Warehouse(spark, tmp_path / "copy")
