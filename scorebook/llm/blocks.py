@@ -24,21 +24,23 @@ BLOCK_BYTES = 4 << 20
 ROW_BYTES = 256
 
 
-def block_slices(texts: pa.Array) -> list[slice]:
-    """Cut texts into blocks of about `BLOCK_BYTES`."""
+def block_slices(texts: pa.Array, block_bytes: int | None = None) -> list[slice]:
+    """Cut texts into blocks of about so many bytes, or else `BLOCK_BYTES`."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + ROW_BYTES, dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // BLOCK_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(ends // (block_bytes or BLOCK_BYTES))) + 1
     return [slice(start, end) for start, end in itertools.pairwise([0, *cuts, len(texts)])]
 
 
-def map_blocks(texts: DataFrame, work: Callable[[pa.RecordBatch], Mapping], schema: str) -> DataFrame:
+def map_blocks(
+    texts: DataFrame, work: Callable[[pa.RecordBatch], Mapping], schema: str, block_bytes: int | None = None
+) -> DataFrame:
     """Apply `work`, which returns the columns of `schema` by name, to blocks of rows, cut by their `text`."""
     supply_library(texts.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            for block in block_slices(batch["text"]):
+            for block in block_slices(batch["text"], block_bytes):
                 yield pa.RecordBatch.from_pydict(work(batch[block]), schema=arrow_schema)
 
     return texts.mapInArrow(run, schema)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from scorebook.llm.blocks import map_blocks, scramble
 from scorebook.llm.corpus import whole_text
-from scorebook.llm.phrases import COUNTS, Pieces
+from scorebook.llm.phrases import COUNTS, PHRASE_BLOCK_BYTES, Pieces
 from scorebook.llm.workspace import Stage, first_of_each, result_table, workspace
 from scorebook.operators.groups import aggregate, join_groups
 
@@ -75,7 +75,7 @@ def score(count: str, left: str, right: str) -> Column:
 
 
 def _frequent(texts: DataFrame, count_block: Callable[[pa.RecordBatch], dict], mining: Mining) -> DataFrame:
-    counted = aggregate(map_blocks(texts, count_block, COUNTS), _PHRASE, a=F.sum("a"))
+    counted = aggregate(map_blocks(texts, count_block, COUNTS, PHRASE_BLOCK_BYTES), _PHRASE, a=F.sum("a"))
     return counted.where(F.col("a") >= mining.min_count)
 
 

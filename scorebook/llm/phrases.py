@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from scorebook.llm.blocks import Lists, Words, hash_pairs, number_pairs
 
 COUNTS = "lang string, phrase string, a bigint"
+# A block's counts are larger than its text, and Spark needs the memory to add them up, so blocks are small here.
+PHRASE_BLOCK_BYTES = 1 << 20
 
 # Lowers A-Z, and makes a full stop of every mark that ends a piece.
 _NORMAL_FORM = bytes(ord(".") if byte in b".,;:!?\n\v\f\r" else byte for byte in range(256)).lower()
