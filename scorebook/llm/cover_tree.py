@@ -88,12 +88,16 @@ def close_nodes(one: CoverTree, other: CoverTree, min_cosine: float, in_bulk: bo
     def descend(depth: int, left: np.ndarray, right: np.ndarray) -> Iterator[tuple]:
         radii, other_radii = one.levels[depth + 1].radii, other.levels[depth + 1].radii
         at_leaves = depth == len(RADII)
-        for left_nodes, right_nodes, cosines in _child_pairs(one, other, depth, left, right):
-            bound = limit + SLACK + radii[left_nodes] + other_radii[right_nodes]
+        for lefts, rights, cosines in _child_pairs(one, other, depth, left, right):
+            # One bound for the whole batch rules out most pairs before each gets its own.
+            widest = limit + SLACK + radii[lefts].max(initial=0) + other_radii[rights].max(initial=0)
+            likely = np.unravel_index(np.flatnonzero(cosines >= 1 - widest**2 / 2), cosines.shape)
+            lefts, rights, cosines = (part[likely] for part in np.broadcast_arrays(lefts, rights, cosines))
+            bound = limit + SLACK + radii[lefts] + other_radii[rights]
             alive = cosines >= (min_cosine if at_leaves else 1 - bound**2 / 2)
             if one is other:
-                alive &= left_nodes < right_nodes if at_leaves else left_nodes <= right_nodes
-            lefts, rights, cosines = (part[alive] for part in np.broadcast_arrays(left_nodes, right_nodes, cosines))
+                alive &= lefts < rights if at_leaves else lefts <= rights
+            lefts, rights, cosines = lefts[alive], rights[alive], cosines[alive]
             furthest = distance(cosines) + radii[lefts] + other_radii[rights]
             settled = at_leaves | (in_bulk & (furthest <= limit - SLACK))
             if settled.any():

@@ -31,7 +31,7 @@ FANOUT = 16
 # If so many of the centres drawn for a node lie together, they mark a group of close copies.
 HUB_CENTRES = 3
 # Cells travel in groups with the vectors of about so many full cells. A task holds two groups.
-CELLS_PER_GROUP = 4
+CELLS_PER_GROUP = 3
 
 _VECTOR = ["label", "embedding"]
 _USABLE = """vec_id IS NOT NULL AND label IS NOT NULL
