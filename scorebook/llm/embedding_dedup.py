@@ -118,7 +118,10 @@ class _Hierarchy:
         """
         supply_library(self.placed.sparkSession)
         sizes = aggregate(self.placed, ["node", "label"], size=F.count("*"))
-        sizes = with_group_totals(sizes, ["label"], n_groups=F.ceil(F.sum("size") / (CELLS_PER_GROUP * cell_size)))
+        # With fewer groups than this, a lone label would have too few tiles to keep the cores busy.
+        fewest = F.lit(4 * self.placed.sparkSession.sparkContext.defaultParallelism**0.5)
+        n_groups = F.ceil(F.greatest(F.sum("size") / (CELLS_PER_GROUP * cell_size), fewest))
+        sizes = with_group_totals(sizes, ["label"], n_groups=n_groups)
         groups = stage(sizes.select("node", F.xxhash64("label", F.pmod(F.xxhash64("node"), "n_groups")).alias("group")))
         pairs = self.undecided.selectExpr("one.node AS one", "other.node AS other")
         for side in ("one", "other"):
