@@ -20,7 +20,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from scorebook.llm.blocks import scramble
 from scorebook.llm.components import merge_labels, smallest_reachable
 from scorebook.llm.cover_tree import SLACK, CoverTree, close_nodes, close_pairs, distance
 from scorebook.llm.workspace import Stage, result_table, supply_library, workspace
@@ -32,6 +34,8 @@ FANOUT = 16
 HUB_CENTRES = 3
 # Cells travel in groups with the vectors of about so many full cells. A task holds two groups.
 CELLS_PER_GROUP = 3
+# The points of a node meet its centres in blocks of about this many, so a large node is spread over many tasks.
+POINTS_PER_BLOCK = 4096
 
 _VECTOR = ["label", "embedding"]
 _USABLE = """vec_id IS NOT NULL AND label IS NOT NULL
@@ -178,49 +182,76 @@ def _ball() -> Column:
 
 
 def _draw_centres(crowd: DataFrame, cell_size: int, hub_radius: float) -> DataFrame:
-    """(node, hub, centres): a node's first points in a hashed order, so that a centre stays one in its child.
+    """(node, size, hub, centres): a node's first points in a hashed order, so that a centre stays one in its child.
 
     If several lie within `hub_radius` of one, and the node is wider than that, that one replaces them as the `hub`.
     """
     firsts = top_per_group(crowd, ["node"], [F.xxhash64("embedding"), "point"], FANOUT)
     firsts = firsts.where(F.col("place") <= F.ceil(2 * F.col("size") / cell_size))
-    centres = F.sort_array(F.collect_list(F.struct("place", "point", "unit")))
+    centres = F.sort_array(F.collect_list(F.struct("place", "point", _unit("embedding").alias("unit"))))
 
     def around(centre: Column) -> Column:
         return F.filter("centres", lambda other: _distance(centre["unit"], other["unit"]) <= hub_radius)
 
     hubs = F.filter("centres", lambda centre: F.size(around(centre)) >= HUB_CENTRES)
-    drawn = aggregate(firsts, ["node"], centres=centres, radius=F.max("radius"))
+    drawn = aggregate(firsts, ["node", "size"], centres=centres, radius=F.max("radius"))
     drawn = drawn.withColumn("hub", F.when(F.col("radius") > hub_radius, F.get(hubs, 0)))
-    return drawn.select("node", "hub", F.array_except("centres", around(F.col("hub"))).alias("centres"))
+    return drawn.select("node", "size", "hub", F.array_except("centres", around(F.col("hub"))).alias("centres"))
 
 
 def _split(crowd: DataFrame, cell_size: int, hub_radius: float) -> DataFrame:
-    """Move each point to a child: that of the hub if it is within `hub_radius`, and else that of the nearest centre.
-
-    Distances count as tied within the slack and are then told apart by a hash, which splits even
-    vectors that all point the same way. If the hub has replaced all centres, the rest form a child without one.
-    """
-    crowd = crowd.withColumn("unit", _unit("embedding"))
+    """Move each point from its `parent` to a child `node`, with its `gap` to the point that is the `centre` there."""
+    supply_library(crowd.sparkSession)
+    n_blocks = F.ceil(F.col("size") / POINTS_PER_BLOCK)
+    blocks = crowd.withColumn("block", F.pmod(F.xxhash64("point"), n_blocks)).drop("size", "radius")
+    offers = _draw_centres(crowd, cell_size, hub_radius).select(
+        F.col("node").alias("parent"), F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block"), "hub", "centres"
+    )
 
-    def option(centre: Column) -> Column:
-        gap, is_centre = _distance("unit", centre["unit"]), F.col("point") == centre["point"]
-        jitter = SLACK * F.pmod(F.xxhash64("point", centre["point"]), 1024) / 1024
-        order = F.when(is_centre, -1.0).otherwise(gap + jitter)
-        return F.struct(order.alias("order"), centre["place"].alias("place"), gap.alias("gap"))
+    def choose(points: pa.Table, offer: pa.Table) -> pa.Table:
+        (drawn,), units = offer.to_pylist(), _units(points["embedding"].combine_chunks())
+        chosen = _choose_centres(points["point"].to_numpy(), units, drawn["centres"], drawn["hub"], hub_radius)
+        return pa.table(dict(zip(points.column_names, points.columns)) | chosen)
 
-    to_hub = F.when(_distance("unit", "hub.unit") <= hub_radius, option(F.col("hub")))
-    moved = join_groups(crowd, _draw_centres(crowd, cell_size, hub_radius), ["node"])
-    moved = moved.withColumn("best", F.coalesce(to_hub, F.array_min(F.transform("centres", option))))
+    schema = StructType([*blocks.schema, *StructType.fromDDL("place bigint, gap double, is_centre boolean")])
+    moved = blocks.groupBy("node", "block").cogroup(offers.groupBy("parent", "block")).applyInArrow(choose, schema)
     return moved.select(
-        *(name for name in crowd.columns if name not in ("node", "size", "radius", "unit")),
+        *(name for name in blocks.columns if name not in ("node", "block")),
         F.col("node").alias("parent"),
-        F.concat_ws("/", "node", F.zeroifnull("best.place")).alias("node"),
-        F.when(F.col("best.order") < 0, F.col("unit")).alias("centre"),
-        "best.gap",
+        F.concat_ws("/", "node", "place").alias("node"),
+        F.when(F.col("is_centre"), _unit("embedding")).alias("centre"),
+        "gap",
     )
 
 
+def _units(embeddings: pa.Array) -> np.ndarray:
+    """Within a task: vectors of one length as the rows of a matrix, scaled like `_unit`."""
+    vectors = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _choose_centres(points: np.ndarray, units: np.ndarray, centres: list, hub: dict | None, hub_radius: float) -> dict:
+    """The (place, gap, is_centre) of each point: with the hub if that is within `hub_radius`, else the nearest centre.
+
+    Distances count as tied within the slack and are then told apart by a hash, which splits even vectors
+    that all point the same way. If the hub has replaced all centres, the rest get place 0 and no gap.
+    """
+    options = [*centres, hub] if hub else centres
+    places, own_points, own_units = (np.array([one[name] for one in options]) for name in ("place", "point", "unit"))
+    lots = scramble(scramble(points.astype(np.uint64))[:, None] + own_points.astype(np.uint64))
+    order = distance(units @ own_units.T) + SLACK * (lots % 1024) / 1024
+    if hub:
+        order[:, -1] = np.where(np.linalg.norm(units - own_units[-1], axis=1) <= hub_radius, -1, np.inf)
+    order[points[:, None] == own_points] = -2
+    best, is_stray = order.argmin(axis=1), np.isinf(order).all(axis=1)
+    return {
+        "place": np.where(is_stray, 0, places[best]),
+        "gap": pa.array(np.linalg.norm(units - own_units[best], axis=1), mask=is_stray),
+        "is_centre": points == own_points[best],
+    }
+
+
 def _descend(pairs: DataFrame, nodes: DataFrame, reach: float, sure_reach: float) -> DataFrame:
     """Replace the nodes that were split by their children, and keep the pairs whose balls are within reach.
 
@@ -242,9 +273,7 @@ class _Cell:
 
     def __init__(self, members: pa.StructArray):
         self.ids, self.points, self.copies = (members.field(name).to_numpy() for name in ("vec_id", "point", "copies"))
-        vectors = members.field("embedding").flatten().to_numpy().astype(np.float64).reshape(len(members), -1)
-        vectors /= np.abs(vectors).max(axis=1, keepdims=True)
-        self.tree = CoverTree(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+        self.tree = CoverTree(_units(members.field("embedding")))
         self.rows_per_node = [np.bincount(level.node_of, self.copies).astype(np.int64) for level in self.tree.levels]
 
 

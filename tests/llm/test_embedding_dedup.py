@@ -97,7 +97,21 @@ def test_odd_rows(spark, cell_size):
     assert_rows(near_duplicate_vectors(corpus(spark, rows, SCHEMA), cell_size=cell_size), brute_force(rows))
 
 
-def test_a_hot_label_split_into_many_cells(spark):
+@pytest.mark.parametrize("n_centres, with_hub", [(6, False), (6, True), (0, True)])
+def test_points_go_to_a_close_hub_and_else_to_their_nearest_centre(n_centres, with_hub):
+    units = np.unique(unit_vectors(300, 4), axis=0)
+    hub, *centres = ({"place": n + 1, "point": 30 * n, "unit": units[30 * n]} for n in range(n_centres + 1))
+    chosen = embedding_dedup._choose_centres(np.arange(len(units)), units, centres, hub if with_hub else None, 0.4)
+    for point, unit in enumerate(units):
+        options = [hub] if with_hub and math.dist(unit, hub["unit"]) <= 0.4 else centres
+        scored = [(math.dist(unit, option["unit"]), option["place"], option["point"]) for option in options]
+        gap, place, centre = min(scored, default=(None, 0, None))
+        assert (chosen["place"][point], chosen["is_centre"][point]) == (place, point == centre)
+        assert chosen["gap"][point].as_py() == pytest.approx(gap)
+
+
+def test_a_hot_label_split_into_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "POINTS_PER_BLOCK", 64)
     rows = [(vec_id, vector, min(vec_id % 5, 1)) for vec_id, vector in enumerate(unit_vectors(500, 6).tolist())]
     assert_rows(near_duplicate_vectors(corpus(spark, rows, SCHEMA), cell_size=20), brute_force(rows))
     distinct = sorted({(tuple(row[1]), row[2]): row for row in reversed(rows)}.values())
