@@ -33,6 +33,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FILES_PER_PAGE = 100_000
 BYTES_PER_TASK = 64 << 20
+# Each task sets up the whole validation anew, which takes about as long as validating this much.
+MIN_BYTES_PER_TASK = 1 << 20
 
 # A file's name, time and size together stand for one version of it.
 LISTING = Table("listing", {"file_name": "string", "landed_at": "timestamp", "size": "bigint"}, key=("file_name",))
@@ -89,7 +91,8 @@ def read_page(spark: SparkSession, page: pa.Table, location: str) -> DataFrame:
         empty = spark.createDataFrame(page.filter(pc.field("size") == 0))
         contents = contents.unionByName(empty.selectExpr("file_name", "landed_at", "X'' AS content").coalesce(1))
     # By default Spark counts 4 MB for opening a file, which would give each task only a few documents.
-    tasks = max(pc.sum(page["size"], min_count=0).as_py() // BYTES_PER_TASK, 2 * spark.sparkContext.defaultParallelism)
+    size, cores = pc.sum(page["size"], min_count=0).as_py(), spark.sparkContext.defaultParallelism
+    tasks = max(size // BYTES_PER_TASK, min(size // MIN_BYTES_PER_TASK, 2 * cores), 1)
     return as_files(contents.coalesce(tasks).withColumn("file_id", F.lit(None)))
 
 

@@ -90,6 +90,15 @@ def test_only_files_that_spark_cannot_open_go_through_python_and_vanished_ones_s
     assert_rows(everything.select("file_name", "body"), bodies.items())
 
 
+def test_a_small_page_gets_only_as_many_tasks_as_its_bytes_are_worth(spark, tmp_path, monkeypatch):
+    folder = write_files(tmp_path, {f"{number}.json": " " * 100 for number in range(40)})
+    with folders.listed(spark, folder) as listing:
+        page = listing.toArrow()
+    assert folders.read_page(spark, page, folder).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(folders, "MIN_BYTES_PER_TASK", 2000)
+    assert folders.read_page(spark, page, folder).rdd.getNumPartitions() == 2
+
+
 def test_a_folder_of_several_pages_is_one_load(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(folders, "FILES_PER_PAGE", 4)
     bodies = {f"{number}.json": MATCH_TEXT if number % 5 else "{" for number in range(12)}
