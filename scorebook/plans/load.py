@@ -3,6 +3,7 @@
 A load chooses its files by name, parses each of them once into a staging table, and then writes all
 warehouse tables from that, side by side, as one all-or-nothing step. A file whose name is already
 loaded is skipped, so any load can be repeated. Bad files are recorded in `rejects` and stop nothing.
+If another load is completed meanwhile, this one stores nothing and raises `LoadConflict`.
 """
 
 from __future__ import annotations
@@ -99,7 +100,7 @@ def load_folder(
 
 def load_listed(listing: DataFrame, folder: str, warehouse: Warehouse, *, with_officials: bool = False) -> LoadReport:
     """Load the listed files of a folder. Those whose name is loaded are not opened."""
-    warehouse.prepare()
+    based_on = warehouse.prepare()
     seen, unloaded = listing.count(), 0
     if not seen:
         return LoadReport()
@@ -111,7 +112,7 @@ def load_listed(listing: DataFrame, folder: str, warehouse: Warehouse, *, with_o
             unloaded += len(page)
             yield parse_documents(read_page(warehouse.spark, page, folder))
 
-    report = store_documents(parsed_pages(), warehouse, with_officials=with_officials)
+    report = store_documents(parsed_pages(), warehouse, based_on, with_officials=with_officials)
     return _reported(report, seen - unloaded, warehouse)
 
 
@@ -175,18 +176,23 @@ def load_landings(
     It sees the landings without their bodies, and its choice is applied in the scan. So bodies are
     parsed where they lie, and one that is skipped takes part in no join.
     """
-    warehouse.prepare()
+    based_on = warehouse.prepare()
     documents = landings.where(is_document())
     with as_scan(documents) as scan, staged(mark(located(scan).drop("body")), "landings") as marked:
         files = with_digest(only_rows(scan, marked.where("is_known IS NOT TRUE")))
-        report = store_documents([parse_documents(files)], warehouse, **options)
+        report = store_documents([parse_documents(files)], warehouse, based_on, **options)
         return _reported(report, marked.where("is_known").count(), warehouse)
 
 
 def store_documents(
-    parts: Iterable[DataFrame], warehouse: Warehouse | PlainTables, *, with_officials: bool, revise: bool = False
+    parts: Iterable[DataFrame],
+    warehouse: Warehouse | PlainTables,
+    based_on: int | None,
+    *,
+    with_officials: bool,
+    revise: bool = False,
 ) -> LoadReport:
-    """Write parsed documents, which may come in several parts, to a prepared warehouse as one load.
+    """Write parsed documents, which may come in several parts, as one load `based_on` what `prepare` returned.
 
     To `revise` they are landings, whose names may repeat or be loaded. The last loadable one of each
     name is then stored, in place of the match of that name.
@@ -220,7 +226,7 @@ def store_documents(
                 rows[OFFICIALS] = _new_officials(accepted, known_officials, rows.get(REPLACED_MATCHES))
             highest_id += found["tasks"] * found["files_per_task"] * found["ids_per_file"]
         if rows:
-            warehouse.append(stamped(rows), highest_innings_id=highest_id)
+            warehouse.append(stamped(rows), based_on=based_on, highest_innings_id=highest_id)
     unreadable = found["unreadable_archives"]
     return LoadReport(loaded, found["unloadable"] - unreadable, unreadable_archives=unreadable)
 
@@ -251,7 +257,7 @@ def _load_members(
     limit: int | None = None,
 ) -> LoadReport:
     """Unpack and store the latest members whose match is not loaded. Only names take part in that join."""
-    target.prepare()
+    based_on = target.prepare()
     loaded, latest = target.read(MATCHES if isinstance(target, PlainTables) else MATCH_SOURCES), latest_members(members)
     named = (latest if limit is None else first_files(latest, limit)).withColumn("match_id", flatten.match_id())
     already_loaded = named.join(loaded, "match_id", "left_semi").count()
@@ -265,7 +271,8 @@ def _load_members(
     )
     documents = parse_documents(read_members(archives, named.join(loaded, "match_id", "left_anti")))
     documents = documents.unionByName(unreadable, allowMissingColumns=True)
-    return _reported(store_documents([documents], target, with_officials=with_officials), already_loaded, target)
+    report = store_documents([documents], target, based_on, with_officials=with_officials)
+    return _reported(report, already_loaded, target)
 
 
 def _stage(parts: Iterable[DataFrame], path: str) -> tuple[DataFrame | None, Counter]:

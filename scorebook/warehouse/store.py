@@ -6,8 +6,8 @@
     <location>/_loads/0000000007.json              the record of load 7 (.pending and then .ready before that)
 
 So a table's folder never holds rows of a load that is under way or was interrupted, and a retry is
-simply the next load. No file is ever changed or deleted. A location takes one writer at a time and
-any number of readers.
+simply the next load. No file is ever changed or deleted. A location takes any number of readers. Of
+writers that overlap, the one that was overtaken fails with `LoadConflict` and leaves no row behind.
 """
 
 from __future__ import annotations
@@ -29,6 +29,10 @@ MARKER = "_loads/{:010d}.{}"
 PENDING, READY, COMPLETE = STATES = ("pending", "ready", "json")
 
 
+class LoadConflict(RuntimeError):
+    """Another writer came between the start of a load and its end. Nothing was stored, so the load can be run again."""
+
+
 class TableStore:
     """The tables under one location."""
 
@@ -119,12 +123,14 @@ class TableStore:
         notes: Mapping[str, Any],
         is_fresh_start: bool = False,
         rewritten_files: Sequence[str] = (),
+        based_on: int | None = None,
     ) -> None:
         for table in rows:
             # Spark would stop seeing such files once partition folders lay beside them.
             if self.is_plain(table):
                 raise ValueError(f"{table.name} holds files that no load wrote; append to them as plain tables")
         self.finish_last_load()
+        self._require_no_load_since(based_on)
         load_id = self._last_started_load() + 1
         record = {
             **notes,
@@ -136,10 +142,17 @@ class TableStore:
         self.folder.create_text(MARKER.format(load_id, PENDING), json.dumps(record))
         self._write_all(rows, load_id)
         if self._last_started_load() != load_id:
-            raise RuntimeError(f"another writer has taken over {self.folder.uri}")
+            raise LoadConflict(f"another writer has taken over {self.folder.uri}")
+        self._require_no_load_since(based_on)
         self.folder.rename(MARKER.format(load_id, PENDING), MARKER.format(load_id, READY))
         self._publish(load_id)
 
+    def _require_no_load_since(self, based_on: int | None) -> None:
+        """Loads that broke off before they were whole do not count."""
+        later = () if based_on is None else range(based_on + 1, self._last_started_load() + 1)
+        if any(self.folder.exists(MARKER.format(number, state)) for number in later for state in (READY, COMPLETE)):
+            raise LoadConflict(f"another writer has added to {self.folder.uri} since load {based_on}")
+
     def _write_all(self, rows: Mapping[Table, DataFrame], load_id: int) -> None:
         """Write the drafts side by side, so that the small tables do not leave the cluster idle."""
         with ThreadPoolExecutor() as pool:

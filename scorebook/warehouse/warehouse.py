@@ -47,10 +47,11 @@ class Warehouse(TableStore, CoreTables):
         self.prepare()
         self.register_views()
 
-    def prepare(self) -> None:
-        """Create those of the five tables that are absent. Raises if one cannot be written."""
+    def prepare(self) -> int:
+        """Create those of the five tables that are absent, or raise, and return the last complete load's number."""
         self._fix_layout()
         self.create(CORE_TABLES)
+        return self.last_load().get("load_id", 0)
 
     def register_views(self) -> None:
         """Open the five tables under their names, without changing any. Later loads show there by themselves."""
@@ -81,11 +82,14 @@ class Warehouse(TableStore, CoreTables):
         stored = self.read_with_load_id(table).select("*", key_hash)
         return stored.join(F.broadcast(probe), probe.columns, "left_semi").select(*table.columns)
 
-    def append(self, rows: Mapping[Table, DataFrame], **notes: Any) -> None:
+    def append(self, rows: Mapping[Table, DataFrame], based_on: int | None = None, **notes: Any) -> None:
         """Add rows as one load, with `matches` published last, so that no match shows before its rows.
 
         The matches in `rows[REPLACED_MATCHES]` lose all their stored rows. Just the files that hold
         any are rewritten, as part of this load.
+
+        Rows that were chosen by looking at the tables name the load that they are `based_on`, as `prepare`
+        returned it. If another has been completed since, they might repeat its rows, and are refused.
         """
         self._fix_layout()
         self.finish_last_load()
@@ -98,7 +102,7 @@ class Warehouse(TableStore, CoreTables):
                 rows[table] = table.conform(rows[table]).unionByName(rest) if table in rows else rest
                 rewritten += names
         order = sorted(rows, key=lambda one: (one is not REPLACED_MATCHES, one is MATCHES, len(one.foreign_keys)))
-        self._load({table: rows[table] for table in order}, notes, rewritten_files=rewritten)
+        self._load({table: rows[table] for table in order}, notes, rewritten_files=rewritten, based_on=based_on)
 
     def highest_innings_id(self) -> int:
         """No stored delivery has a higher id. Loads note it, so only imported tables are scanned."""
