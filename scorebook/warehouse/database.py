@@ -8,7 +8,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.tables import Table
@@ -16,6 +16,8 @@ from scorebook.warehouse.folder import Folder
 
 # Makes Spark take a table's one path as it is, and not as a pattern. With several paths it would repeat files.
 _LITERAL_PATH = {"__globPaths__": "false"}
+# Where Spark puts the number of a bucket in the names of its files.
+_BUCKET_IN_NAME = r"_(\d+)\."
 
 
 class Database:
@@ -67,7 +69,7 @@ class Database:
         Rebalancing by bucket merges small buckets into one task and splits a large one over many.
         """
         self._create()
-        bucket = F.pmod(F.hash(table.bucketed_by), self.buckets)
+        bucket = self._bucket(table)
         writer = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket").write
         writer = writer.bucketBy(self.buckets, table.bucketed_by)
         draft = f"{self.name}.draft_{uuid.uuid4().hex}"
@@ -76,6 +78,20 @@ class Database:
         )
         self.spark.sql(f"DROP TABLE {draft}")
 
+    def may_hold(self, table: Table, keys: DataFrame) -> Column:
+        """A filter by which a scan skips, unopened, the files of those buckets in which none of the `keys` can lie.
+
+        Files without a bucket pass. At most one number per bucket is collected, however many keys there are.
+        """
+        if not self.is_bucketed(table):
+            return F.lit(True)
+        wanted = keys.select(F.collect_set(self._bucket(table))).first()[0]
+        bucket = F.regexp_extract("_metadata.file_name", _BUCKET_IN_NAME, 1).try_cast("int")
+        return bucket.isNull() | bucket.isin(wanted)
+
+    def _bucket(self, table: Table) -> Column:
+        return F.pmod(F.hash(table.bucketed_by), self.buckets)
+
     def _caches_listings(self) -> bool:
         return self.spark.conf.get("spark.sql.filesourceTableRelationCacheSize") != "0"
 

@@ -133,13 +133,17 @@ class Warehouse(TableStore, CoreTables):
         return self.folder.exists(table.name) and not self.is_plain(table)
 
     def _files_holding(self, matches: DataFrame) -> dict[Table, list[str]]:
-        """The files with rows of these matches, by table and beginning with `matches`. Only `match_id` is read."""
+        """The files with rows of these matches, by table and beginning with `matches`.
+
+        Only `match_id` is read, and of the bucketed tables only in the buckets of these matches.
+        """
         tables = {table.name: table for table in self.tables if "match_id" in table.columns and self._has_loads(table)}
         if not tables:
             return {}
         reader = self.spark.read.option("recursiveFileLookup", True).schema("match_id string")
         name = F.regexp_extract("_metadata.file_path", r".*/(\w+/load_id=.*)", 1)
-        located = reader.parquet(*map(self.folder.pattern, tables)).select("match_id", name.alias("name"))
+        scan = reader.parquet(*map(self.folder.pattern, tables)).where(self.database.may_hold(MATCHES, matches))
+        located = scan.select("match_id", name.alias("name"))
         names = [row.name for row in located.join(matches, "match_id", "left_semi").select("name").distinct().collect()]
         by_table = {table: [name for name in names if name.startswith(f"{table.name}/")] for table in tables.values()}
         return {table: found for table, found in by_table.items() if found}

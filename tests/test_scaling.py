@@ -22,11 +22,12 @@ from scorebook.sources.archives import latest_members, list_members, read_member
 from scorebook.sources.export import DataFolder
 from scorebook.sources.folder import listed, read_page
 from scorebook.sources.landings import first_files
-from scorebook.tables import MATCH_SOURCES
+from scorebook.tables import LANDINGS, MATCH_SOURCES
 from scorebook.warehouse import warehouse as warehouses
 from scorebook.warehouse.layout import Layout
 from scorebook.warehouse.warehouse import Warehouse
 from tests.support.compare import assert_equals_sql, assert_rows, tuples
+from tests.support.documents import MATCH_TEXT, changed, landing
 from tests.support.spark import executed_plans, plan_of, settings_changed
 from tests.support.warehouses import write_files
 
@@ -130,6 +131,26 @@ def test_a_second_load_shuffles_no_body(spark, sample_dir, tmp_path, load):
     assert "file_name" in exchanged_columns(plans) and "body" not in exchanged_columns(plans)
 
 
+def test_a_revision_opens_only_the_buckets_of_its_matches(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path, Layout(match_buckets=5, key_buckets=1))
+    firsts = [landing(number, f"{number}.json", MATCH_TEXT) for number in range(30)]
+    apply_revisions(spark.createDataFrame(firsts, LANDINGS.ddl), warehouse)
+    n_deliveries, source = warehouse.deliveries.count(), warehouse.read(MATCH_SOURCES).where("file_name = '7.json'")
+    own_bucket = f"_{source.selectExpr('pmod(hash(match_id), 5)').first()[0]:05d}."
+    files = [*tmp_path.glob("innings/load_id=1/*.parquet"), *tmp_path.glob("matches/load_id=1/*.parquet")]
+    others = {path: path.read_bytes() for path in files if own_bucket not in path.name}
+    assert len(others) >= 8
+    for path in others:
+        path.write_text("made unreadable for this test")
+
+    revision = [landing(30, "7.json", changed({"info.venue": "Elsewhere"}))]
+    assert apply_revisions(spark.createDataFrame(revision, LANDINGS.ddl), warehouse).loaded == 1
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert_rows(warehouse.matches.selectExpr("count(*)", "count_if(venue = 'Elsewhere')"), [(30, 1)])
+    assert warehouse.deliveries.count() == n_deliveries
+
+
 def test_replayed_landings_are_parsed_where_they_lie(spark, sample_dir):
     with executed_plans(spark) as plans:
         upsert_revised_matches(spark, sample_dir)
