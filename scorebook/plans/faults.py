@@ -17,9 +17,9 @@ from scorebook.warehouse.warehouse import Warehouse
 LOADED, MENDED, CURRENT, SUPERSEDED = "loaded", "mended", "current", "superseded"
 
 
-def new_rejects(documents: DataFrame, rejects: DataFrame) -> DataFrame:
+def new_rejects(documents: DataFrame, rejects: DataFrame, *keep: str) -> DataFrame:
     """The faults of those versions that `rejects` lacks, each from the version's first landing."""
-    found = reject_rows(documents, "file_id", "landed_at", "body_sha256")
+    found = reject_rows(documents, "file_id", "landed_at", "body_sha256", *keep)
     return join_groups(first_per_group(found, REJECTS.key, ["landed_at", "file_id"]), rejects, REJECTS.key, "left_anti")
 
 

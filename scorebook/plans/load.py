@@ -38,6 +38,7 @@ from scorebook.tables import (
     Table,
 )
 from scorebook.warehouse.folder import escape_glob
+from scorebook.warehouse.layout import CHUNK
 from scorebook.warehouse.plain import PlainTables
 from scorebook.warehouse.scratch import staged, temporary_location, written
 from scorebook.warehouse.warehouse import Warehouse
@@ -116,6 +117,30 @@ def load_listed(listing: DataFrame, folder: str, warehouse: Warehouse, *, with_o
     return _reported(report, seen - unloaded, warehouse)
 
 
+def load_chunks(
+    listing: DataFrame, sizes: dict[str, int], folder: str, warehouse: Warehouse, *, with_officials: bool = False
+) -> Iterator[LoadReport]:
+    """Load listed files of distinct names chunk by chunk, and yield each chunk's report once it is complete.
+
+    `sizes` has the name and the number of files of each chunk, and the column `CHUNK` a file's place in it.
+    Every chunk is a load of its own, but they are validated and written side by side, by the same few jobs.
+    """
+    based_on, seen = warehouse.prepare(), sum(sizes.values())
+    unloaded = listing.join(warehouse.rows_for(MATCH_SOURCES, listing, seen), "file_name", "left_anti")
+    chunk_of = F.broadcast(listing.select("file_name", CHUNK))
+    pages = (read_page(warehouse.spark, page, folder) for page in filter(len, pages_of(unloaded, seen)))
+    with temporary_location(warehouse.spark, "load") as scratch:
+        parts = (parse_documents(files.join(chunk_of, "file_name")) for files in pages)
+        parsed, found = _stage(parts, f"{scratch}/documents")
+        rows, _, highest_id = _new_rows(parsed, found, warehouse, scratch, with_officials, keep=[CHUNK])
+        verdicts = parsed.groupBy(CHUNK, F.isnull("reason")).count().collect() if rows else []
+        counts = Counter({(number, is_loaded): count for number, is_loaded, count in verdicts})
+        completed = warehouse.append_chunks(stamped(rows), list(sizes), based_on, highest_innings_id=highest_id)
+        for number, size in zip(completed, sizes.values(), strict=True):
+            report = LoadReport(counts[number, True], counts[number, False])
+            yield _reported(report, size - report.seen, warehouse)
+
+
 def load_zip_file(spark: SparkSession, path: str, location: str, *, with_officials: bool = False) -> LoadReport:
     """Load one ZIP file, shared out among tasks. If it is missing or unreadable, this raises and loads nothing."""
     archive = zip_files(spark, escape_glob(str(path)), pattern="*")
@@ -199,32 +224,7 @@ def store_documents(
     """
     with temporary_location(warehouse.spark, "load") as scratch:
         parsed, found = _stage(parts, f"{scratch}/documents")
-        loaded, highest_id, rows = found["loadable"], warehouse.highest_innings_id(), {}
-        if found["faulty"]:
-            faulty = parsed.where("reason IS NOT NULL OR size(dropped_innings) > 0")
-            rows[REJECTS] = new_rejects(faulty, warehouse.rows_for(REJECTS, faulty, found["faulty"]))
-            if found["unloadable"]:
-                earlier = warehouse.rows_for(REJECTED_FILES, faulty, found["faulty"])
-                latest = first_per_group(parsed, ["file_name"], newest_first()) if revise else parsed
-                rows[REJECTED_FILES] = newly_rejected_files(latest, earlier)
-        if loaded:
-            accepted = loadable(parsed)
-            known_players = warehouse.rows_for(PLAYERS, flatten.roster_rows(accepted), found["rostered"])
-            rows[PLAYERS] = unseen_players(accepted, known_players, LANDING_ORDER if revise else ["file_name"])
-            if revise:
-                accepted = first_per_group_in_place(accepted, ["file_name"], newest_first(), spread=False)
-                stored = accepted.select("match_id").join(warehouse.read(MATCH_SOURCES), "match_id", "left_semi")
-                loaded, replaced = accepted.count(), written(stored.hint("rebalance"), f"{scratch}/replaced")
-                if not replaced.isEmpty():
-                    rows[REPLACED_MATCHES] = replaced
-            # Each file gets a range of delivery ids of its own, which needs no sort and no shuffle.
-            file_number = f"{_TASK} * {found['files_per_task']} + {_PLACE_IN_TASK}"
-            ids_before = F.expr(f"{highest_id} + ({file_number}) * {found['ids_per_file']}")
-            rows |= _match_tables(accepted.withColumn("ids_before", ids_before))
-            if with_officials:
-                known_officials = warehouse.rows_for(OFFICIALS, accepted, loaded)
-                rows[OFFICIALS] = _new_officials(accepted, known_officials, rows.get(REPLACED_MATCHES))
-            highest_id += found["tasks"] * found["files_per_task"] * found["ids_per_file"]
+        rows, loaded, highest_id = _new_rows(parsed, found, warehouse, scratch, with_officials, revise=revise)
         if rows:
             warehouse.append(stamped(rows), based_on=based_on, highest_innings_id=highest_id)
     unreadable = found["unreadable_archives"]
@@ -294,19 +294,61 @@ def _stage(parts: Iterable[DataFrame], path: str) -> tuple[DataFrame | None, Cou
     return documents.sparkSession.read.schema(documents.schema).parquet(escape_glob(path)), found
 
 
-def _match_tables(accepted: DataFrame) -> dict[Table, DataFrame]:
+def _new_rows(
+    parsed: DataFrame | None,
+    found: Counter,
+    warehouse: Warehouse | PlainTables,
+    scratch: str,
+    with_officials: bool,
+    revise: bool = False,
+    keep: Sequence[str] = (),
+) -> tuple[dict[Table, DataFrame], int, int]:
+    """What staged documents add to each table, the number of their matches, and the highest delivery id after them.
+
+    All rows `keep` these columns of their document, and a new player goes with the document that is first by them.
+    """
+    loaded, highest_id, rows = found["loadable"], warehouse.highest_innings_id(), {}
+    if found["faulty"]:
+        faulty = parsed.where("reason IS NOT NULL OR size(dropped_innings) > 0")
+        rows[REJECTS] = new_rejects(faulty, warehouse.rows_for(REJECTS, faulty, found["faulty"]), *keep)
+        if found["unloadable"]:
+            earlier = warehouse.rows_for(REJECTED_FILES, faulty, found["faulty"])
+            latest = first_per_group(parsed, ["file_name"], newest_first()) if revise else parsed
+            rows[REJECTED_FILES] = newly_rejected_files(latest, earlier)
+    if loaded:
+        accepted = loadable(parsed)
+        known_players = warehouse.rows_for(PLAYERS, flatten.roster_rows(accepted), found["rostered"])
+        rows[PLAYERS] = unseen_players(accepted, known_players, LANDING_ORDER if revise else [*keep, "file_name"])
+        if revise:
+            accepted = first_per_group_in_place(accepted, ["file_name"], newest_first(), spread=False)
+            stored = accepted.select("match_id").join(warehouse.read(MATCH_SOURCES), "match_id", "left_semi")
+            loaded, replaced = accepted.count(), written(stored.hint("rebalance"), f"{scratch}/replaced")
+            if not replaced.isEmpty():
+                rows[REPLACED_MATCHES] = replaced
+        # Each file gets a range of delivery ids of its own, which needs no sort and no shuffle.
+        file_number = f"{_TASK} * {found['files_per_task']} + {_PLACE_IN_TASK}"
+        ids_before = F.expr(f"{highest_id} + ({file_number}) * {found['ids_per_file']}")
+        rows |= _match_tables(accepted.withColumn("ids_before", ids_before), *keep)
+        if with_officials:
+            known_officials = warehouse.rows_for(OFFICIALS, accepted, loaded)
+            rows[OFFICIALS] = _new_officials(accepted, known_officials, rows.get(REPLACED_MATCHES), *keep)
+        highest_id += found["tasks"] * found["files_per_task"] * found["ids_per_file"]
+    return rows, loaded, highest_id
+
+
+def _match_tables(accepted: DataFrame, *keep: str) -> dict[Table, DataFrame]:
     """The rows of the accepted documents. The rosters are rebalanced into files of a useful size."""
-    deliveries = flatten.delivery_rows(accepted, "match_id", "ids_before")
+    deliveries = flatten.delivery_rows(accepted, "match_id", "ids_before", *keep)
     return {
         INNINGS: deliveries.withColumn("innings_id", F.expr("ids_before + delivery_number")),
-        MATCHES: flatten.match_rows(accepted, "match_id"),
-        MATCH_PLAYERS: flatten.roster_rows(accepted, "match_id").hint("rebalance"),
+        MATCHES: flatten.match_rows(accepted, "match_id", *keep),
+        MATCH_PLAYERS: flatten.roster_rows(accepted, "match_id", *keep).hint("rebalance"),
         MATCH_SOURCES: accepted,
     }
 
 
-def _new_officials(accepted: DataFrame, officials: DataFrame, replaced: DataFrame | None) -> DataFrame:
+def _new_officials(accepted: DataFrame, officials: DataFrame, replaced: DataFrame | None, *keep: str) -> DataFrame:
     """Officials may have been extracted ahead of their match. Those of a revised match are replaced with it."""
     if replaced is not None:
         officials = officials.join(replaced, "match_id", "left_anti")
-    return flatten.official_rows(accepted, "match_id").join(officials, list(OFFICIALS.key), "left_anti")
+    return flatten.official_rows(accepted, "match_id", *keep).join(officials, list(OFFICIALS.key), "left_anti")

@@ -33,10 +33,12 @@ class Manifest(TableStore):
             if not changed.isEmpty():
                 self.append({LISTING: changed.orderBy(order, "file_name")})
 
-    def stream(self) -> DataFrame:
-        """Every version once, a batch at a time, and those of earlier polls first."""
-        reader = self.spark.readStream.schema(LISTING.ddl).option("maxFilesPerTrigger", 1)
-        return reader.parquet(f"{self.folder.pattern(LISTING.name)}/load_id=*")
+    def stream(self, batches: int = 1) -> DataFrame:
+        """Every version once, with its `poll` and `batch`: so many `batches` at a time, and earlier polls first."""
+        reader = self.spark.readStream.schema(LISTING.ddl).option("maxFilesPerTrigger", batches)
+        poll = F.regexp_extract("_metadata.file_path", r".*/load_id=(\d+)/", 1).cast("bigint")
+        versions = reader.parquet(f"{self.folder.pattern(LISTING.name)}/load_id=*")
+        return versions.select("*", poll.alias("poll"), F.col("_metadata.file_name").alias("batch"))
 
     def _write(self, table: Table, rows: DataFrame, path: str) -> None:
         table.conform(rows).write.option("maxRecordsPerFile", self.batch_size).parquet(path)

@@ -1,22 +1,27 @@
-"""Load the files that arrive in a folder in chunks, each of which is complete before the next starts."""
+"""Load the files that arrive in a folder in chunks, each of which is committed before the next."""
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scorebook.plans.load import LoadReport, load_listed
+from scorebook.operators.groups import first_per_group
+from scorebook.plans.load import LoadReport, load_chunks, load_listed
 from scorebook.sources.folder import listed
 from scorebook.sources.manifest import Manifest
 from scorebook.streaming.sink import start_batches
 from scorebook.tables import MATCH_SOURCES
 from scorebook.warehouse.folder import Folder
+from scorebook.warehouse.layout import CHUNK
 from scorebook.warehouse.warehouse import Warehouse
 
 CHUNK_SIZE = 100
+# Starting the jobs of a load takes about as long as a core needs for so many files.
+FILES_PER_CORE = 400
 
 
 def watch_folder(
@@ -33,7 +38,10 @@ def watch_folder(
     Every chunk is one load, so finished chunks survive a failure and no match is ever seen in
     part. After a restart Spark offers the unfinished chunk again, and the load skips what it has.
     A rejected file is tried again whenever its time or size has changed, so it can be mended in
-    place. A name that is loaded is never read again. Choose chunks large enough to keep the cluster busy.
+    place. A name that is loaded is never read again.
+
+    Small chunks would leave the cluster idle, so as many as keep it busy are validated and written
+    side by side, and then committed in turn. A failure loses the work on those that are not committed.
 
     The folder is polled at the start and, given an interval, whenever the stream has caught up.
     """
@@ -48,17 +56,20 @@ def watch_folder(
             manifest.add_new_versions(unloaded, warehouse.layout.key_bucket("file_name"))
 
     def handle(versions: DataFrame, _batch_id: int) -> None:
-        report = load_listed(versions, folder, warehouse, with_officials=with_officials)
-        if report.seen and on_chunk:
-            on_chunk(report)
-        if every and not report.seen:
+        seen = 0
+        for report in _load_versions(versions, folder, warehouse, with_officials):
+            seen += report.seen
+            if report.seen and on_chunk:
+                on_chunk(report)
+        if every and not seen:
             poll()
 
     warehouse.prepare()
     poll()
     # A clock without rows makes Spark run a batch in each interval, even if the manifest has nothing new.
     clock = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1).where("false")
-    versions = manifest.stream().unionByName(clock.select(), allowMissingColumns=True)
+    chunks_at_once = max(FILES_PER_CORE * spark.sparkContext.defaultParallelism // chunk_size, 1)
+    versions = manifest.stream(chunks_at_once).unionByName(clock.select(), allowMissingColumns=True)
     return start_batches(versions, manifest.folder.path("_checkpoint"), handle, every)
 
 
@@ -70,3 +81,21 @@ def load_in_chunks(
     stream = watch_folder(folder, warehouse, chunk_size, with_officials=with_officials, on_chunk=reports.append)
     stream.awaitTermination()
     return sum(reports, LoadReport())
+
+
+def _load_versions(
+    versions: DataFrame, folder: str, warehouse: Warehouse, with_officials: bool
+) -> Iterator[LoadReport]:
+    """Load some chunks of the manifest. A name that several polls have found goes with the last of them."""
+    warehouse.finish_last_load()
+    latest = first_per_group(versions, ["file_name"], [F.desc("poll")])
+    sizes = {batch: size for _, batch, size in sorted(latest.groupBy("poll", "batch").count().collect())}
+    chunks, last_done = list(sizes), warehouse.last_load().get(CHUNK)
+    if last_done in sizes:
+        chunks = chunks[chunks.index(last_done) + 1 :]
+    if len(chunks) == 1:
+        yield load_listed(latest.where(F.col("batch") == chunks[0]), folder, warehouse, with_officials=with_officials)
+    elif chunks:
+        place = F.array_position(F.lit(chunks), F.col("batch")).cast("int") - 1
+        listing, due = latest.withColumn(CHUNK, place).where(F.col(CHUNK) >= 0), {name: sizes[name] for name in chunks}
+        yield from load_chunks(listing, due, folder, warehouse, with_officials=with_officials)

@@ -14,12 +14,13 @@ from scorebook.plans.load import LoadReport, load_folder
 from scorebook.quality import constraints
 from scorebook.sources import folder as folders
 from scorebook.streaming.chunks import load_in_chunks, watch_folder
+from scorebook.tables import INNINGS, MATCH_SOURCES, OFFICIALS, PLAYERS, REJECTS
 from scorebook.warehouse.layout import Layout
 from scorebook.warehouse.warehouse import Warehouse
 from tests.support.compare import assert_rows
 from tests.support.documents import MATCH_TEXT, changed
 from tests.support.plain_loader import Document
-from tests.support.spark import plan_of
+from tests.support.spark import executed_plans, plan_of
 from tests.support.warehouses import InterruptedWarehouse, digests, expected_digests, write_files
 
 
@@ -42,6 +43,35 @@ def test_chunked_load_resumes_in_the_middle_of_a_chunk(spark, tmp_path):
     assert_holds(warehouse, bodies | arrivals)
 
 
+def test_chunks_share_their_jobs_and_are_still_loads_of_their_own(spark, tmp_path):
+    umpired = changed({"info.officials": {"umpires": ["Uma"]}})
+    bodies = {f"{number}.json": umpired for number in range(12)}
+    folder, warehouse = write_files(tmp_path / "inbox", bodies), Warehouse(spark, tmp_path / "ware [house]")
+    with executed_plans(spark) as plans:
+        assert load_in_chunks(folder, warehouse, chunk_size=2, with_officials=True) == LoadReport(loaded=12)
+    assert sum("binaryFile" in plan for plan in plans) == 1
+    sources = warehouse.read_with_load_id(MATCH_SOURCES)
+    for table, per_load in {MATCH_SOURCES: 2, INNINGS: 12, OFFICIALS: 2}.items():
+        rows = warehouse.read_with_load_id(table).join(sources, ["match_id", "load_id"], "left_semi")
+        assert_rows(rows.groupBy("load_id").count(), [(load_id, per_load) for load_id in range(1, 7)])
+    assert_rows(warehouse.read_with_load_id(PLAYERS).groupBy("load_id").count(), [(1, 4)])
+    assert constraints.key_violations(warehouse).isEmpty()
+    assert_holds(warehouse, bodies)
+
+
+def test_a_file_mended_before_its_chunk_is_due_is_loaded_once(spark, tmp_path):
+    folder, location = write_files(tmp_path / "inbox", {"1.json": MATCH_TEXT}), tmp_path / "warehouse"
+    for body in ("{", MATCH_TEXT):
+        failing_load = len(list(location.glob("_loads/*.pending"))) + 1
+        with pytest.raises(StreamingQueryException, match="interrupted"):
+            load_in_chunks(folder, InterruptedWarehouse(spark, location, failing_load))
+        write_files(tmp_path / "inbox", {"2.json": body})
+    warehouse = Warehouse(spark, location)
+    assert load_in_chunks(folder, warehouse) == LoadReport(loaded=2)
+    assert warehouse.read(REJECTS).isEmpty()
+    assert_holds(warehouse, dict.fromkeys(["1.json", "2.json"], MATCH_TEXT))
+
+
 def test_mended_files_are_loaded_once_and_unchanged_ones_are_left_alone(spark, tmp_path):
     same_size = MATCH_TEXT.replace('"gender"', '"gendre"')
     folder = write_files(tmp_path / "inbox", {"1.json": same_size, "_2.json": "{", "3.json": "", "4.json": MATCH_TEXT})
