@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.groups import first_per_group, join_groups
+from scorebook.operators.groups import broadcast_if_few, first_per_group, join_groups, repeated_keys, tasks_for
 from scorebook.tables import CORE_TABLES, Table
 from scorebook.warehouse.access import CoreTables
 from scorebook.warehouse.scratch import temporary_location, written
@@ -25,36 +25,42 @@ def enforce_constraints(source: CoreTables, target: Warehouse) -> None:
     A row is quarantined for the first reason that applies: a null in a key or required column, a
     parent that the clean tables lack, or a key that an earlier row has. Earlier means by
     `created_at` and then by the other columns.
+
+    Missing parents and shared keys are found from the key columns alone. While they are few enough
+    to broadcast, only rows that share a key are shuffled whole before they are written.
     """
     target.require_unused()
     rows: dict[Table, DataFrame] = {}
     with temporary_location(source.spark, "constraints") as folder:
         for table in sorted(CORE_TABLES, key=lambda table: len(table.foreign_keys)):
-            judged = _with_first_fault(source.read(table), table, rows)
-            # Once they are written, the rows' numbers no longer change, and tell even equal rows apart.
-            judged = written(judged.withColumn("row", F.monotonically_increasing_id()), f"{folder}/{table.name}")
+            stored, scratch = source.read(table), f"{folder}/{table.name}"
+            judged = _with_first_fault(stored, table, rows, scratch)
             sound = judged.where("reason IS NULL")
-            repeats = written(_repeats(sound, table), f"{folder}/{table.name}-repeats")
-            repeated = sound.join(repeats, "row", "left_semi").withColumn("reason", F.lit(REPEATED_KEY))
-            rows[table] = sound.join(repeats, "row", "left_anti")
-            rows[QUARANTINE[table]] = judged.where("reason IS NOT NULL").unionByName(repeated)
+            shared = repeated_keys(sound, table.key, tasks_for(stored)).select(*table.key)
+            shared = broadcast_if_few(written(shared.hint("rebalance"), f"{scratch}/shared"))
+            firsts, repeats = _firsts_and_repeats(join_groups(sound, shared, table.key, "left_semi"), table, scratch)
+            rows[table] = join_groups(sound, shared, table.key, "left_anti").unionByName(firsts)
+            rows[QUARANTINE[table]] = judged.where("reason IS NOT NULL").unionByName(repeats)
         target.append(rows)
 
 
-def _with_first_fault(rows: DataFrame, table: Table, clean: dict[Table, DataFrame]) -> DataFrame:
+def _with_first_fault(rows: DataFrame, table: Table, clean: dict[Table, DataFrame], scratch: str) -> DataFrame:
     """Add the `reason`, unless it is a repeated key. The rows meet only the missing parents, which are usually few."""
     reason = F.when(F.expr(" OR ".join(f"`{name}` IS NULL" for name in table.key + table.required)), NULL_VALUE)
     marked = rows
     for column, parent in table.foreign_keys.items():
         missing = rows.select(column).dropna().distinct().join(clean[parent], column, "left_anti")
-        marked = join_groups(marked, missing.withColumn(f"lacks_{column}", F.lit(True)), [column], "left")
+        missing = written(missing.withColumn(f"lacks_{column}", F.lit(True)), f"{scratch}/missing-{column}")
+        marked = join_groups(marked, broadcast_if_few(missing), [column], "left")
         reason = reason.when(F.col(f"lacks_{column}"), MISSING_PARENT[column])
     return marked.select(*table.columns, reason.alias("reason"))
 
 
-def _repeats(sound: DataFrame, table: Table) -> DataFrame:
-    """The `row` of all but the first row of each key. Only rows whose key is shared are ranked."""
-    shared = sound.groupBy(*table.key).count().where("count > 1")
-    rivals = join_groups(sound, shared, table.key, "left_semi")
+def _firsts_and_repeats(rivals: DataFrame, table: Table, scratch: str) -> tuple[DataFrame, DataFrame]:
+    """Of rows that share their keys, the first of each key, and all others with their `reason`."""
+    # Once they are written, the rows' numbers no longer change, and tell even equal rows apart.
+    rivals = written(rivals.withColumn("row", F.monotonically_increasing_id()), f"{scratch}/rivals")
     order = ["created_at", *(name for name in table.columns if name not in table.key), "row"]
-    return rivals.select("row").join(first_per_group(rivals, table.key, order), "row", "left_anti")
+    firsts = written(first_per_group(rivals, table.key, order), f"{scratch}/firsts")
+    repeats = rivals.join(firsts.select("row"), "row", "left_anti").withColumn("reason", F.lit(REPEATED_KEY))
+    return firsts.drop("row"), repeats.drop("row")
