@@ -1,20 +1,23 @@
 """Pair a stream of deliveries with a stream of matches, whichever arrives first and however late.
 
-This is Spark's stream-stream join. A watermark would drop late rows, so by default there is none, and the
-state store keeps the few columns that the join needs of every row. On large data, choose its RocksDB provider.
+If rows may be late without bound, none can be forgotten, and a state store would have to hold every delivery.
+So the few columns that pairing needs are kept in a Parquet table, and each batch is paired by ordinary joins
+and committed with its pairs. Given a bound on the delay, this is Spark's stream-stream join with watermarks.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scorebook.streaming.sink import CHECKPOINT, start_loads
 from scorebook.tables import Table
-from scorebook.warehouse.store import TableStore
+from scorebook.warehouse.scratch import written
+from scorebook.warehouse.store import Draft, TableStore
 
 MAX_GAP = timedelta(hours=1)
 
@@ -22,6 +25,10 @@ _DELIVERY_COLUMNS = {"innings_id": "bigint", "match_id": "string", "batter": "st
 _MATCH_COLUMNS = {"match_id": "string", "date": "string", "gender": "string"}
 
 PAIRS = Table("paired_deliveries", {**_DELIVERY_COLUMNS, **_MATCH_COLUMNS}, key=("innings_id",))
+# Every delivery and match that has arrived, with its `created_at` in microseconds.
+ARRIVALS = Table("arrivals", {**PAIRS.columns, "is_match": "boolean", "stamp": "bigint"})
+
+_JOIN_STATE = f"{CHECKPOINT}/state"
 
 
 def pair_deliveries(
@@ -37,10 +44,19 @@ def pair_deliveries(
     If no row arrives more than `max_delay`, such as '30 days', behind the newest, say so: the state then stays bounded.
     """
     store = TableStore(deliveries.sparkSession, location)
+    most_apart = max_gap // timedelta(microseconds=1)
+    # A job whose waiting rows are in a state store has to go on with it.
+    if not max_delay and not store.folder.exists(_JOIN_STATE):
+        stamp = "unix_micros(created_at) AS stamp"
+        arrivals = deliveries.selectExpr(*_DELIVERY_COLUMNS, "false AS is_match", stamp).unionByName(
+            matches.selectExpr(*_MATCH_COLUMNS, "true AS is_match", stamp), allowMissingColumns=True
+        )
+        return start_loads(ARRIVALS.conform(arrivals), store, partial(_pair_batch, store, most_apart), every)
+
     deliveries = deliveries.select(*_DELIVERY_COLUMNS, "created_at")
     matches = matches.select(*_MATCH_COLUMNS, F.col("created_at").alias("match_created_at"))
     gap = F.abs(F.unix_micros("created_at") - F.unix_micros("match_created_at"))
-    is_close = gap <= max_gap // timedelta(microseconds=1)
+    is_close = gap <= most_apart
     if max_delay:
         deliveries = deliveries.withWatermark("created_at", max_delay)
         matches = matches.withWatermark("match_created_at", max_delay)
@@ -60,9 +76,37 @@ def read_pairs(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_waiting(spark: SparkSession, location: str) -> DataFrame:
-    """The deliveries whose match `pair_deliveries` has not seen yet, read from the join's state."""
-    checkpoint = TableStore(spark, location).folder.path(CHECKPOINT)
-    deliveries, matches = (
-        spark.read.load(checkpoint, "statestore", joinSide=side).select("value.*") for side in ("left", "right")
-    )
+    """The deliveries whose match `pair_deliveries` has not seen yet."""
+    store = TableStore(spark, location)
+    if store.folder.exists(_JOIN_STATE):
+        checkpoint = store.folder.path(CHECKPOINT)
+        deliveries, matches = (
+            spark.read.load(checkpoint, "statestore", joinSide=side).select("value.*") for side in ("left", "right")
+        )
+    else:
+        arrived = store.read(ARRIVALS).withColumn("created_at", F.timestamp_micros("stamp"))
+        deliveries = arrived.where("NOT is_match").select(*_DELIVERY_COLUMNS, "created_at")
+        matches = arrived.where("is_match").select("match_id")
     return deliveries.join(matches, "match_id", "left_anti")
+
+
+def _pair_batch(store: TableStore, most_apart: int, batch: DataFrame, batch_id: int) -> None:
+    """Store, as one load, a batch of arrivals and the pairs that they form with each other and with earlier ones."""
+    with store.drafting() as ahead:
+        new_rows, new_pairs, span = Draft(f"{ahead}/arrivals"), Draft(f"{ahead}/pairs"), Observation()
+        batch = batch.observe(span, F.min("stamp").alias("first"), F.max("stamp").alias("last"))
+        new = written(batch, store.folder.path(new_rows.name))
+        first, last = (span.get[end] or 0 for end in ("first", "last"))
+        # By its statistics, the scan skips what was stamped too far from the whole batch.
+        earlier = store.read(ARRIVALS).where(F.col("stamp").between(first - most_apart, last + most_apart))
+        pairs = _pairs(new, new.unionByName(earlier), most_apart).union(_pairs(earlier, new, most_apart))
+        pairs.write.parquet(store.folder.path(new_pairs.name))
+        store.append({ARRIVALS: new_rows, PAIRS: new_pairs}, batch_id=batch_id)
+
+
+def _pairs(with_deliveries: DataFrame, with_matches: DataFrame, most_apart: int) -> DataFrame:
+    """Pair the deliveries among some arrivals with the matches among others. Hashing the matches spares a sort."""
+    deliveries = with_deliveries.where("NOT is_match").select(*_DELIVERY_COLUMNS, "stamp")
+    matches = with_matches.where("is_match").selectExpr(*_MATCH_COLUMNS, "stamp AS match_stamp")
+    joined = deliveries.join(matches.hint("shuffle_hash"), "match_id")
+    return PAIRS.conform(joined.where(F.expr("abs(stamp - match_stamp)") <= most_apart))
