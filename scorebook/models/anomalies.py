@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions.cricket import INNINGS_KEY, extras_of, is_bowler_wicket, is_dismissal
-from scorebook.operators.groups import aggregate, join_groups, sums, with_group_totals
-from scorebook.warehouse.scratch import checkpointed, staged
+from scorebook.operators.groups import aggregate, sums, tasks_for, with_group_totals
+from scorebook.warehouse.scratch import checkpointed
 
 # In standard deviations; far beyond what chance gives, even with many signals per match.
 UNUSUAL_SCORE = 4.5
@@ -40,29 +38,46 @@ def _signals() -> dict[str, Column]:
     }
 
 
-def _pattern_counts(pieces: DataFrame) -> DataFrame:
-    """Per match, the deliveries that show each pattern of order or of concentration on one player."""
-    totals = {**sums("deliveries", "scoring"), "content": F.bit_xor("content")}
-    overs = aggregate(pieces, [*_INNINGS, "over", "bowler"], **totals)
-    next_overs = overs.select(*_INNINGS, "bowler", F.expr("`over` + 1L AS `over`"))
-    telling = overs.where(F.col("scoring") >= TELLING_OVER_SCORES)
-    equal_overs = aggregate(telling, [*_INNINGS, "content"], **sums("deliveries"), times=F.count("*"))
-    dismissed = pieces.where("player_out IS NOT NULL").withColumn("batter", F.col("player_out"))
-    exits = aggregate(dismissed, [*_INNINGS, "batter"], out_at=F.min("last_id"))
-
-    def busiest(role: str) -> DataFrame:
-        per_player = aggregate(pieces, [*_INNINGS, role], **sums("deliveries"))
-        return aggregate(per_player, _INNINGS, deliveries=F.max("deliveries"))
-
+def _with_batter_totals(pieces: DataFrame) -> DataFrame:
+    """Add how many deliveries the piece's batter `faced` in the innings, and where they were first `out_at`."""
+    # The player who is out need not be on strike, so a dismissal is also filed under that player's name.
+    filed = pieces.withColumn("is_exit", F.expr("explode(if(player_out IS NULL, array(false), array(false, true)))"))
+    filed = filed.withColumn("player", F.expr("if(is_exit, player_out, batter)"))
+    player = Window.partitionBy(*_INNINGS, "player")
+    faced, out_at = F.expr("sum(if(is_exit, 0, deliveries))"), F.expr("min(if(is_exit, last_id, NULL))")
+    return filed.withColumns({"faced": faced.over(player), "out_at": out_at.over(player)}).where("NOT is_exit")
+
+
+def _match_counts(pieces: DataFrame, counted: list[str]) -> DataFrame:
+    """Per match, the `counted` sums and the deliveries in each pattern of order or of concentration on one player."""
+    overs = aggregate(
+        _with_batter_totals(pieces),
+        [*_INNINGS, "over", "bowler"],
+        **sums(*counted, "scoring"),
+        content=F.bit_xor("content"),
+        after_dismissal=F.expr("sum(if(last_id > out_at, deliveries, 0))"),
+        faced=F.max("faced"),
+    )
+    spell = Window.partitionBy(*_INNINGS, "bowler").orderBy("over")
+    whole_spell = spell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_known = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in [*_INNINGS, "bowler"]))
+    is_telling = F.col("scoring") >= TELLING_OVER_SCORES
+    compared = overs.withColumns(
+        {
+            "bowled": F.sum("deliveries").over(whole_spell),
+            "follows_own": is_known & (F.lag("over").over(spell).cast("bigint") + 1 == F.col("over")),
+            "is_copy": is_telling & (F.sum(is_telling.cast("int")).over(Window.partitionBy("content", *_INNINGS)) > 1),
+        }
+    )
     patterns = {
-        "bowler_in_consecutive_overs": overs.join(next_overs, next_overs.columns, "left_semi"),
-        "copied_overs": equal_overs.where("times > 1"),
-        "batting_after_dismissal": join_groups(pieces, exits, [*_INNINGS, "batter"]).where("last_id > out_at"),
-        "busiest_bowler": busiest("bowler"),
-        "busiest_batter": busiest("batter"),
+        "bowler_in_consecutive_overs": F.expr("sum(if(follows_own, deliveries, 0))"),
+        "copied_overs": F.expr("sum(if(is_copy, deliveries, 0))"),
+        "batting_after_dismissal": F.sum("after_dismissal"),
+        "busiest_bowler": F.max("bowled"),
+        "busiest_batter": F.max("faced"),
     }
-    found = [rows.select("match_id", "deliveries", F.lit(name).alias("pattern")) for name, rows in patterns.items()]
-    return reduce(DataFrame.union, found).groupBy("match_id").pivot("pattern", list(patterns)).sum("deliveries")
+    innings = aggregate(compared, _INNINGS, **sums(*counted), **patterns)
+    return aggregate(innings, ["match_id"], **sums(*counted, *patterns))
 
 
 def unusual_matches(deliveries: DataFrame, matches: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
@@ -74,9 +89,9 @@ def unusual_matches(deliveries: DataFrame, matches: DataFrame, threshold: float
     spread is widened to the peers' own, measured by a median that the outliers cannot move.
     """
     signals = _signals()
-    # The only pass over the deliveries leaves a few rows per over.
+    # Every pattern lies within an innings, so this is the only shuffle of the deliveries. A few rows per over remain.
     pieces = aggregate(
-        deliveries,
+        deliveries.where("match_id IS NOT NULL").repartition(tasks_for(deliveries), *_INNINGS),
         [*_INNINGS, "over", "bowler", "batter", F.when(is_dismissal(), F.col("player_out")).alias("player_out")],
         deliveries=F.count("*"),
         scoring=F.count_if(F.col("runs_total") > 1),
@@ -84,10 +99,8 @@ def unusual_matches(deliveries: DataFrame, matches: DataFrame, threshold: float
         content=F.bit_xor(F.xxhash64("ball", "batter", "bowler", "non_striker", "runs_batter", "runs_total")),
         **{name: F.count_if(test) for name, test in signals.items()},
     )
-    with staged(pieces, "over-pieces") as pieces:
-        counts = aggregate(pieces, ["match_id"], **sums("deliveries", *signals))
-        counts = counts.join(_pattern_counts(pieces), "match_id").fillna(0)
-        typed = checkpointed(counts.join(matches.select("match_id", "match_type"), "match_id"))
+    counts = _match_counts(pieces, ["deliveries", *signals])
+    typed = checkpointed(counts.join(matches.select("match_id", "match_type"), "match_id"))
     observed = typed.unpivot(["match_id", "match_type", "deliveries"], None, "signal", "hits")
 
     peers = ["match_type", "signal"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from scorebook.models.anomalies import unusual_matches
 from scorebook.plans.quarantine import QUARANTINE, enforce_constraints
 from scorebook.sources.export import DataFolder
 from scorebook.tables import CORE_TABLES, INNINGS, MATCHES
@@ -49,3 +50,7 @@ def test_enforcing_constraints_moves_whole_deliveries_once(spark, tables, one_sh
     reasons = clean.read(QUARANTINE[INNINGS]).groupBy("reason").count()
     assert_rows(reasons, [("missing_match", 240), ("repeated_key", 1)])
     assert clean.deliveries.count() == DELIVERIES - 241
+
+
+def test_all_patterns_of_a_match_come_from_one_shuffle(spark, tables, one_shuffle):
+    assert shuffled_bytes(spark, lambda: unusual_matches(tables.deliveries, tables.matches).count()) < 1.3 * one_shuffle
