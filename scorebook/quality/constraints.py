@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.groups import aggregate
+from scorebook.operators.groups import aggregate, repeated_keys, tasks_for
 from scorebook.tables import CORE_TABLES, Table
 from scorebook.warehouse.access import CoreTables
 
@@ -35,9 +35,10 @@ def key_violations(tables: CoreTables) -> DataFrame:
     def check(table: Table) -> DataFrame:
         has_null = " OR ".join(f"{column} IS NULL" for column in table.key)
         parts = table.key + ("NULL",) * (_LONGEST_KEY - len(table.key))
+        rows = tables.read(table)
         return (
-            aggregate(tables.read(table), table.key, row_count=F.count("*"))
-            .where(f"row_count > 1 OR {has_null}")
+            repeated_keys(rows.where(f"NOT ({has_null})"), table.key, tasks_for(rows))
+            .unionByName(aggregate(rows.where(has_null), table.key, row_count=F.count("*")))
             .selectExpr(
                 f"'{tables.name_of(table)}' AS table_name",
                 *(f"string({part}) AS key_{number}" for number, part in enumerate(parts, start=1)),

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from scorebook.models.anomalies import unusual_matches
+from scorebook.operators import groups
 from scorebook.plans.quarantine import QUARANTINE, enforce_constraints
+from scorebook.quality.constraints import key_violations
 from scorebook.sources.export import DataFolder
 from scorebook.tables import CORE_TABLES, INNINGS, MATCHES
 from scorebook.warehouse.warehouse import Warehouse
 from tests.support.compare import assert_rows
-from tests.support.spark import shuffled_bytes
+from tests.support.spark import plan_of, shuffled_bytes
 
 DELIVERIES = 24_000
 
@@ -54,3 +58,10 @@ def test_enforcing_constraints_moves_whole_deliveries_once(spark, tables, one_sh
 
 def test_all_patterns_of_a_match_come_from_one_shuffle(spark, tables, one_shuffle):
     assert shuffled_bytes(spark, lambda: unusual_matches(tables.deliveries, tables.matches).count()) < 1.3 * one_shuffle
+
+
+def test_keys_are_counted_in_as_many_tasks_as_their_number_needs(tables, monkeypatch):
+    monkeypatch.setattr(groups, "ROWS_PER_TASK", DELIVERIES // 150)
+    violations = key_violations(tables)
+    assert re.search(r"hashpartitioning\(innings_id#\w+, 150\), REPARTITION_BY_NUM", plan_of(violations))
+    assert_rows(violations, [("stored_innings", "1", None, None, 2, False)])
