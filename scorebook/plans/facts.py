@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.dates import match_year
+from scorebook.operators.groups import broadcast_if_few, tasks_for
 from scorebook.tables import INNINGS, MATCHES, Table
 from scorebook.warehouse.access import CoreTables
+from scorebook.warehouse.scratch import staged
 from scorebook.warehouse.store import TableStore
 
 DELIVERY_FACTS = Table(
@@ -29,13 +31,24 @@ def _store(spark: SparkSession, location: str) -> TableStore:
 
 
 def publish_facts(source: CoreTables, location: str) -> None:
-    """Write the facts of all deliveries that have a match. Readers see the last edition until this one is whole."""
+    """Write the facts of all deliveries that have a match. Readers see the last edition until this one is whole.
+
+    The matches are dealt out to tasks in the order of their folders, so that a task writes few files and
+    a large folder is split over many tasks. A delivery moves once, to its match's task, and is widened only there.
+    """
     matches = source.matches.drop("created_at").withColumns(
         {"year": match_year(), "gender_folder": _gender_folder(F.col("gender"))}
     )
-    # Rebalancing gives each folder files of a useful size, and splits a large one over many tasks.
-    facts = source.deliveries.join(matches, "match_id").hint("rebalance", *DELIVERY_FACTS.partitioned_by)
-    _store(source.spark, location).replace({DELIVERY_FACTS: facts})
+    deliveries = source.deliveries
+    tasks, match_hash = tasks_for(deliveries), F.xxhash64("match_id").alias("match_hash")
+    in_order = matches.repartitionByRange(tasks, *DELIVERY_FACTS.partitioned_by, "match_id")
+    with staged(in_order.withColumn("task", F.spark_partition_id()), "fact-matches") as dealt:
+        # A hash that two matches share only sends a delivery to one more task, where it finds no match.
+        routes = broadcast_if_few(dealt.where("match_id IS NOT NULL").select(match_hash, "task").distinct())
+        routed = deliveries.select("*", match_hash).join(routes, "match_hash").drop("match_hash")
+        routed, dealt = (rows.repartitionById(tasks, F.col("task")) for rows in (routed, dealt))
+        facts = routed.join(dealt.hint("shuffle_hash"), ["task", "match_id"])
+        _store(source.spark, location).replace({DELIVERY_FACTS: facts})
 
 
 def read_facts(spark: SparkSession, location: str, year: int | None = None, gender: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scorebook.models.anomalies import unusual_matches
 from scorebook.operators import groups
+from scorebook.plans.facts import publish_facts, read_facts
 from scorebook.plans.quarantine import QUARANTINE, enforce_constraints
 from scorebook.quality.constraints import key_violations
 from scorebook.sources.export import DataFolder
@@ -65,3 +66,10 @@ def test_keys_are_counted_in_as_many_tasks_as_their_number_needs(tables, monkeyp
     violations = key_violations(tables)
     assert re.search(r"hashpartitioning\(innings_id#\w+, 150\), REPARTITION_BY_NUM", plan_of(violations))
     assert_rows(violations, [("stored_innings", "1", None, None, 2, False)])
+
+
+def test_facts_are_widened_after_their_only_shuffle_and_fill_few_files(spark, tables, one_shuffle, tmp_path):
+    assert shuffled_bytes(spark, lambda: publish_facts(tables, tmp_path)) < 1.5 * one_shuffle
+    years = read_facts(spark, tmp_path).groupBy("year").count()
+    assert_rows(years, [(2010, 6000), (2011, 6000), (2012, 6000), (2013, 5760)])
+    assert len(list(tmp_path.rglob("*.parquet"))) < groups.tasks_for(tables.deliveries) + 4
