@@ -22,6 +22,7 @@ from scorebook.documents.parsing import loadable, parse_documents
 from scorebook.operators.groups import first_per_group
 from scorebook.operators.scans import PLACE, as_scan, first_per_group_in_place, located, only_rows
 from scorebook.plans.faults import new_rejects, newly_rejected_files
+from scorebook.session import document_batches
 from scorebook.sources.archives import latest_members, list_members, read_members, zip_files
 from scorebook.sources.folder import listed, pages_of, read_page
 from scorebook.sources.landings import LANDING_ORDER, first_files, is_document, newest_first, with_digest
@@ -129,7 +130,7 @@ def load_chunks(
     unloaded = listing.join(warehouse.rows_for(MATCH_SOURCES, listing, seen), "file_name", "left_anti")
     chunk_of = F.broadcast(listing.select("file_name", CHUNK))
     pages = (read_page(warehouse.spark, page, folder) for page in filter(len, pages_of(unloaded, seen)))
-    with temporary_location(warehouse.spark, "load") as scratch:
+    with document_batches(warehouse.spark), temporary_location(warehouse.spark, "load") as scratch:
         parts = (parse_documents(files.join(chunk_of, "file_name")) for files in pages)
         parsed, found = _stage(parts, f"{scratch}/documents")
         rows, _, highest_id = _new_rows(parsed, found, warehouse, scratch, with_officials, keep=[CHUNK])
@@ -222,7 +223,7 @@ def store_documents(
     To `revise` they are landings, whose names may repeat or be loaded. The last loadable one of each
     name is then stored, in place of the match of that name.
     """
-    with temporary_location(warehouse.spark, "load") as scratch:
+    with document_batches(warehouse.spark), temporary_location(warehouse.spark, "load") as scratch:
         parsed, found = _stage(parts, f"{scratch}/documents")
         rows, loaded, highest_id = _new_rows(parsed, found, warehouse, scratch, with_officials, revise=revise)
         if rows:
