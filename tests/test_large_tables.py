@@ -13,7 +13,8 @@ from scorebook.plans.facts import publish_facts, read_facts
 from scorebook.plans.quarantine import QUARANTINE, enforce_constraints
 from scorebook.quality.constraints import key_violations
 from scorebook.sources.export import DataFolder
-from scorebook.tables import CORE_TABLES, INNINGS, MATCHES
+from scorebook.tables import CORE_TABLES, INNINGS, MATCHES, REPLACED_MATCHES
+from scorebook.warehouse.layout import Layout
 from scorebook.warehouse.warehouse import Warehouse
 from tests.support.compare import assert_rows
 from tests.support.spark import plan_of, shuffled_bytes
@@ -73,3 +74,11 @@ def test_facts_are_widened_after_their_only_shuffle_and_fill_few_files(spark, ta
     years = read_facts(spark, tmp_path).groupBy("year").count()
     assert_rows(years, [(2010, 6000), (2011, 6000), (2012, 6000), (2013, 5760)])
     assert len(list(tmp_path.rglob("*.parquet"))) < groups.tasks_for(tables.deliveries) + 4
+
+
+def test_a_revision_in_every_bucket_moves_the_other_deliveries_once(spark, tables, one_shuffle, tmp_path):
+    warehouse, revised = Warehouse(spark, tmp_path, Layout(2)), tables.matches.where("date LIKE '2010%'")
+    warehouse.import_tables(tables, [MATCHES, INNINGS])
+    assert "regexp" not in str(warehouse.database.may_hold(MATCHES, revised))
+    assert shuffled_bytes(spark, lambda: warehouse.append({REPLACED_MATCHES: revised})) < 1.1 * one_shuffle
+    assert (warehouse.matches.count(), warehouse.deliveries.count()) == (74, DELIVERIES - 6000)
