@@ -26,12 +26,12 @@ class Manifest(TableStore):
         super().__init__(spark, location)
         self.batch_size = batch_size
 
-    def add_new_versions(self, listing: DataFrame, order: Column) -> None:
+    def add_new_versions(self, listing: DataFrame, *order: Column) -> None:
         """Add, in this order, the files whose time or size is not what the manifest last said of their name."""
         latest = first_per_group(self.read_with_load_id(LISTING), ["file_name"], [F.desc("load_id")])
         with staged(listing.join(latest, list(LISTING.columns), "left_anti"), "versions") as changed:
             if not changed.isEmpty():
-                self.append({LISTING: changed.orderBy(order, "file_name")})
+                self.append({LISTING: changed.orderBy(*order, "file_name")})
 
     def stream(self, batches: int = 1) -> DataFrame:
         """Every version once, with its `poll` and `batch`: so many `batches` at a time, and earlier polls first."""

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from scorebook.documents import flatten
 from scorebook.operators.groups import first_per_group
 from scorebook.plans.load import LoadReport, load_chunks, load_listed
-from scorebook.sources.folder import listed
+from scorebook.sources.folder import FILES_PER_PAGE, listed
 from scorebook.sources.manifest import Manifest
 from scorebook.streaming.sink import start_batches
 from scorebook.tables import MATCH_SOURCES
@@ -22,6 +23,8 @@ from scorebook.warehouse.warehouse import Warehouse
 CHUNK_SIZE = 100
 # Starting the jobs of a load takes about as long as a core needs for so many files.
 FILES_PER_CORE = 400
+# Each batch of chunks looks up its keys in the files of all earlier chunks, so a large folder gets only so many.
+BATCHES_PER_FOLDER = 3
 
 
 def watch_folder(
@@ -40,8 +43,9 @@ def watch_folder(
     A rejected file is tried again whenever its time or size has changed, so it can be mended in
     place. A name that is loaded is never read again.
 
-    Small chunks would leave the cluster idle, so as many as keep it busy are validated and written
-    side by side, and then committed in turn. A failure loses the work on those that are not committed.
+    Small chunks would leave the cluster idle, so several are validated and written side by side, and
+    then committed in turn: as many as keep it busy, or a share of a large folder of up to a page of
+    files. A failure loses the work on those that are not committed.
 
     The folder is polled at the start and, given an interval, whenever the stream has caught up.
     """
@@ -49,11 +53,13 @@ def watch_folder(
     folder_key = hashlib.sha256(Folder(spark, folder).uri.encode()).hexdigest()
     manifest = Manifest(spark, warehouse.folder.path(f"_watched/{folder_key}"), chunk_size)
 
-    def poll() -> None:
+    def poll() -> int:
         with listed(spark, folder) as listing:
             unloaded = listing.join(warehouse.read(MATCH_SOURCES), "file_name", "left_anti")
-            # In this order the names of a chunk share a partition or two of the tables that they are looked up in.
-            manifest.add_new_versions(unloaded, warehouse.layout.key_bucket("file_name"))
+            # In this order the matches of a chunk share few partitions and buckets, each of which takes a file.
+            order = warehouse.layout.key_bucket("file_name"), warehouse.layout.match_bucket(flatten.match_id())
+            manifest.add_new_versions(unloaded, *order)
+            return listing.count()
 
     def handle(versions: DataFrame, _batch_id: int) -> None:
         seen = 0
@@ -65,10 +71,10 @@ def watch_folder(
             poll()
 
     warehouse.prepare()
-    poll()
+    share = min(poll() // BATCHES_PER_FOLDER + chunk_size, FILES_PER_PAGE)
     # A clock without rows makes Spark run a batch in each interval, even if the manifest has nothing new.
     clock = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1).where("false")
-    chunks_at_once = max(FILES_PER_CORE * spark.sparkContext.defaultParallelism // chunk_size, 1)
+    chunks_at_once = max(FILES_PER_CORE * spark.sparkContext.defaultParallelism, share, chunk_size) // chunk_size
     versions = manifest.stream(chunks_at_once).unionByName(clock.select(), allowMissingColumns=True)
     return start_batches(versions, manifest.folder.path("_checkpoint"), handle, every)
 

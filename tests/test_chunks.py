@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from scorebook.plans.load import LoadReport, load_folder
 from scorebook.quality import constraints
 from scorebook.sources import folder as folders
+from scorebook.streaming import chunks
 from scorebook.streaming.chunks import load_in_chunks, watch_folder
 from scorebook.tables import INNINGS, MATCH_SOURCES, OFFICIALS, PLAYERS, REJECTS
 from scorebook.warehouse.layout import Layout
@@ -93,6 +94,38 @@ def test_the_names_of_a_chunk_share_their_partitions(spark, tmp_path):
     assert len(partitions) == 3 and partitions.total() <= Layout.key_buckets + 2
 
 
+def test_a_chunk_does_not_take_a_file_in_every_bucket(spark, tmp_path):
+    bodies = {f"{number}.json": MATCH_TEXT for number in range(60)}
+    warehouse = Warehouse(spark, tmp_path / "warehouse", Layout(match_buckets=6, key_buckets=1))
+    assert load_in_chunks(write_files(tmp_path / "inbox", bodies), warehouse, chunk_size=15) == LoadReport(loaded=60)
+    for table in ("matches", "innings"):
+        assert 6 <= len(list((tmp_path / "warehouse" / table).glob("load_id=[1-4]/*.parquet"))) <= 6 + 3
+    assert constraints.key_violations(warehouse).isEmpty()
+    assert_holds(warehouse, bodies)
+
+
+def test_the_players_of_a_chunk_share_one_file_in_which_later_loads_find_them(spark, tmp_path):
+    folder = write_files(tmp_path / "inbox", {"1.json": MATCH_TEXT, "2.json": MATCH_TEXT})
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    assert load_in_chunks(folder, warehouse, chunk_size=1) == LoadReport(loaded=2)
+    assert len(list((tmp_path / "warehouse" / "players" / "load_id=1").rglob("*.parquet"))) == 1
+
+    write_files(tmp_path / "inbox", {"3.json": MATCH_TEXT})
+    assert load_folder(spark, folder, warehouse.folder.uri) == LoadReport(loaded=1, already_loaded=2)
+    assert_rows(warehouse.read_with_load_id(PLAYERS).groupBy("load_id").count(), [(1, 4)])
+
+
+def test_a_larger_folder_does_not_take_more_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(chunks, "FILES_PER_CORE", 1)
+    count = 4 * spark.sparkContext.defaultParallelism
+    folder = write_files(tmp_path / "inbox", {f"{number}.json": "{" for number in range(count)})
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    with executed_plans(spark) as plans:
+        assert load_in_chunks(folder, warehouse, chunk_size=1) == LoadReport(rejected=count)
+    assert sum("binaryFile" in plan for plan in plans) <= 3
+    assert warehouse.last_load()["load_id"] == count
+
+
 def test_a_watched_folder_takes_over_from_a_run_and_picks_up_mended_files(spark, tmp_path):
     folder, reports = write_files(tmp_path / "inbox", {"_1.json": MATCH_TEXT, "_2.json": "{", "3.json": ""}), Queue()
     warehouse = Warehouse(spark, tmp_path / "warehouse")
