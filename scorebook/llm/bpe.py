@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.llm.blocks import Lists, map_blocks
+from scorebook.llm.blocks import SMALL_BLOCK_BYTES, Lists, map_blocks
 from scorebook.llm.corpus import texts_of
 from scorebook.llm.pretokens import SPECIAL_MARK, pre_tokenizer, shared_tokenizer
 from scorebook.llm.workspace import supply_library
@@ -43,7 +43,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     Long texts are encoded whole, other columns are ignored, and no rows give no rows.
     """
     tokenizer = shared_tokenizer(docs.sparkSession, tokenizer_file)
-    return map_blocks(texts_of(docs), partial(_encode_block, tokenizer), _ENCODED)
+    return map_blocks(texts_of(docs), partial(_encode_block, tokenizer), _ENCODED, SMALL_BLOCK_BYTES)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -62,7 +62,7 @@ def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """`encode`, and in the same pass the ids `packed` as little-endian 32-bit integers and their `decoded` text."""
     tokenizer = shared_tokenizer(docs.sparkSession, tokenizer_file)
     schema = f"{_ENCODED}, packed binary, decoded string"
-    return map_blocks(texts_of(docs), partial(_round_trip_block, tokenizer), schema)
+    return map_blocks(texts_of(docs), partial(_round_trip_block, tokenizer), schema, SMALL_BLOCK_BYTES)
 
 
 class PrefixEncoder:

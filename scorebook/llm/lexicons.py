@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.llm.blocks import map_blocks
+from scorebook.llm.blocks import SMALL_BLOCK_BYTES, map_blocks
 from scorebook.llm.voters import Voters, terms_of, uses_of
 from scorebook.llm.workspace import Stage
 from scorebook.operators.groups import aggregate, join_groups
@@ -22,6 +22,8 @@ from scorebook.operators.groups import aggregate, join_groups
 MAX_TERM_BYTES = 16 << 20
 # Up to so many candidate terms are broadcast, as hashes, to spare the shuffle of all others.
 MAX_BROADCAST_TERMS = 2_000_000
+# Listing all words, stems and pairs of a block takes some seventy times its text.
+TERM_BLOCK_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,7 @@ def without_harmless_uses(examples: DataFrame, voters: Voters, evidence: Evidenc
     """
     totals = {"toxic": F.sum("label"), "clean": F.sum(1 - F.col("label"))}
     schema = "doc_id bigint, label double, term string, before string, after string"
-    uses = stage(map_blocks(examples, partial(_list_uses, voters), schema).distinct())
+    uses = stage(map_blocks(examples, partial(_list_uses, voters), schema, SMALL_BLOCK_BYTES).distinct())
     in_pairs = uses.selectExpr("doc_id", "label", "explode(array(before, after)) AS term").dropna().distinct()
     harmless = stage(aggregate(in_pairs, ["term"], **totals).where(evidence.suffices("clean", "toxic")).select("term"))
     exceptions = _collected(harmless)
@@ -65,7 +67,7 @@ def mine_terms(examples: DataFrame, voters: Voters, evidence: Evidence, stage: S
     words of a toxic text that happens to have many near copies.
     """
     schema = "doc_id bigint, label double, known_cause string, term string"
-    held = stage(map_blocks(examples.where("label >= 0.5"), partial(_list_terms, voters), schema))
+    held = stage(map_blocks(examples.where("label >= 0.5"), partial(_list_terms, voters), schema, TERM_BLOCK_BYTES))
     meetings = stage(join_groups(held, _telling_terms(examples, held, evidence, stage), ["term"]))
     # Of terms that explain as much, a stem reaches further than a word and a word further than a pair.
     # A long stem risks less than a short one.
@@ -87,7 +89,7 @@ def mine_terms(examples: DataFrame, voters: Voters, evidence: Evidence, stage: S
 def _telling_terms(examples: DataFrame, held: DataFrame, evidence: Evidence, stage: Stage) -> DataFrame:
     """(term, toxic, clean) for the terms that enough toxic examples have, and few clean ones."""
     frequent = stage(aggregate(held, ["term"], toxic=F.sum("label")).where(F.col("toxic") >= evidence.min_support))
-    counts = map_blocks(examples.where("label < 1"), _count_clean, "term string, clean double")
+    counts = map_blocks(examples.where("label < 1"), _count_clean, "term string, clean double", TERM_BLOCK_BYTES)
     if frequent.count() <= MAX_BROADCAST_TERMS:
         keys = F.broadcast(frequent.select(F.xxhash64("term").alias("key")))
         counts = counts.join(keys, F.xxhash64("term") == F.col("key"), "left_semi")

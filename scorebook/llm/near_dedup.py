@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorebook.llm.blocks import Lists, Words, block_slices, hash_pairs, map_blocks, number_pairs
+from scorebook.llm.blocks import SMALL_BLOCK_BYTES, Lists, Words, block_slices, hash_pairs, map_blocks, number_pairs
 from scorebook.llm.components import merge_labels, smallest_reachable
 from scorebook.llm.corpus import texts_of
 from scorebook.llm.sketches import band_keys, fast_sketches, shingle_sets
@@ -122,7 +122,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     texts = texts_of(docs)
     with workspace(docs.sparkSession, "near-duplicates") as stage:
         schema = "doc_id bigint, n_shingles bigint, fingerprint binary, buckets array<bigint>"
-        sketched = stage(map_blocks(texts, similarity.sketch, schema))
+        sketched = stage(map_blocks(texts, similarity.sketch, schema, SMALL_BLOCK_BYTES))
         linkable = sketched.where("doc_id IS NOT NULL AND n_shingles > 0")
         holders = {"other": F.min("doc_id"), "last": F.max("doc_id")}
         originals = stage(aggregate(linkable, ["fingerprint"], **holders, buckets=F.first("buckets")))
@@ -214,7 +214,8 @@ def _with_slack(members: DataFrame, similarity: Similarity) -> DataFrame:
 
     @F.arrow_udf("bigint")
     def n_shingles(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([similarity.hashed_sets(texts[part]).lengths for part in block_slices(texts)]))
+        parts = block_slices(texts, SMALL_BLOCK_BYTES)
+        return pa.array(np.concatenate([similarity.hashed_sets(texts[part]).lengths for part in parts]))
 
     schema = "cluster bigint, shingle bigint, row bigint, times bigint"
     holders = map_blocks(members.select("cluster", "row", "text"), similarity.shingle_holders, schema)

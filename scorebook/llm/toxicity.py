@@ -13,12 +13,12 @@ from pyspark.ml.linalg import Matrices, Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.llm.blocks import block_slices, map_blocks
+from scorebook.llm.blocks import SMALL_BLOCK_BYTES, block_slices, map_blocks, prepare_workers
 from scorebook.llm.corpus import known_labels, texts_of, training_sample, whole_text
 from scorebook.llm.label_model import LabelModel, fit_label_model, sigmoid
 from scorebook.llm.lexicons import Evidence, mine_terms, without_harmless_uses
 from scorebook.llm.voters import Voters
-from scorebook.llm.workspace import Stage, supply_library, workspace
+from scorebook.llm.workspace import Stage, workspace
 from scorebook.operators.groups import aggregate, join_groups
 
 THRESHOLD = 0.5
@@ -72,11 +72,12 @@ class ToxicityModel:
 
     def score_column(self) -> Column:
         """The score of the whole `text`. A null or empty text gets that of a text without any sign."""
-        supply_library(SparkSession.active())
+        prepare_workers(SparkSession.active())
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([self.score(texts[block]) for block in block_slices(texts)]))
+            blocks = block_slices(texts, SMALL_BLOCK_BYTES)
+            return pa.array(np.concatenate([self.score(texts[block]) for block in blocks]))
 
         return toxicity(whole_text())
 
@@ -105,7 +106,7 @@ def train_toxicity_model(
         mined, n_mined = mine_terms(labelled, voters, training.from_labels, stage), training.mined_lexicons
         voters = voters.with_lexicons({f"mined_{number}": mined[number::n_mined] for number in range(n_mined)})
 
-        votes = stage(map_blocks(texts, partial(_vote, voters), "doc_id bigint, votes bigint"))
+        votes = stage(map_blocks(texts, partial(_vote, voters), "doc_id bigint, votes bigint", SMALL_BLOCK_BYTES))
         # Both samples are bounded, so they are broadcast.
         votes = votes.join(F.broadcast(known), "doc_id", "left")
         label_model, posteriors = _fit_to_votes(votes, len(voters.names), training)
@@ -156,7 +157,8 @@ def _training_cases(examples: DataFrame, voters: Voters, further_terms: Sequence
     An example with further terms also counts without the voters' signs, or those would explain it all.
     One more case per voter has its lone vote, so that a voter that no example shows keeps its posterior.
     """
-    described = map_blocks(examples, partial(_describe, voters, further_terms), "signs array<int>, label double")
+    describe = partial(_describe, voters, further_terms)
+    described = map_blocks(examples, describe, "signs array<int>, label double", SMALL_BLOCK_BYTES)
     further = F.expr(f"filter(signs, sign -> sign >= {len(voters.names) + len(voters.terms)})")
     unaided = F.when(F.size(further).between(1, F.size("signs") - 1), further)
     described = described.select(F.explode(F.array_compact(F.array("signs", unaided))).alias("signs"), "label")
